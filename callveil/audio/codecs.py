@@ -1,0 +1,62 @@
+"""Compressed recordings are decoded to PCM, muted like any WAV file, and encoded in their own format again."""
+
+import os
+import re
+import subprocess
+from dataclasses import dataclass
+
+from callveil.audio.wav import NotPlayable, Wav
+
+# How the files of each compressed format begin.
+_SIGNATURES = {
+    "mp3": rb"ID3|\xff[\xe2\xe3\xf2\xf3\xfa\xfb]",
+    "mp4": rb"....ftyp",
+    "flac": rb"fLaC",
+    "amr": rb"#!AMR",
+    "ogg": rb"OggS",
+    "webm": rb"\x1a\x45\xdf\xa3",
+}
+
+
+def compressed_format(content: bytes) -> str | None:
+    """The compressed format that a file's first bytes announce, whatever its key says."""
+    return next((name for name, start in _SIGNATURES.items() if re.match(start, content, re.DOTALL)), None)
+
+
+@dataclass(frozen=True)
+class Codec:
+    """Opens and saves recordings. Without `ffmpeg`, the path of that program on the executors, only WAV plays."""
+
+    ffmpeg: str = ""
+    timeout_seconds: float = 600
+
+    def decode(self, content: bytes) -> Wav:
+        """The samples of a recording, or `NotPlayable`."""
+        source = compressed_format(content) if self.ffmpeg else None
+        return Wav.parse(self._convert(content, source, "wav") if source else content)
+
+    def encode(self, wav: Wav, original: bytes) -> bytes | bytearray:
+        """The samples as a file in the format of `original`."""
+        target = compressed_format(original)
+        return self._convert(wav.content, "wav", target) if target else wav.content
+
+    def _convert(self, content: bytes | bytearray, source: str, target: str) -> bytes:
+        """Convert between files in memory: some formats need to seek, and unmuted audio should not touch a disk."""
+        with open(os.memfd_create("source"), "wb") as given, open(os.memfd_create("target"), "rb") as made:
+            given.write(content)
+            given.flush()
+            reading = ["-f", source, "-i", f"/dev/fd/{given.fileno()}"]
+            writing = ["-vn", "-f", target, "-y", f"/dev/fd/{made.fileno()}"]
+            conversion = subprocess.run(
+                [self.ffmpeg, "-nostdin", "-xerror", *reading, *writing],
+                pass_fds=(given.fileno(), made.fileno()),
+                capture_output=True,
+                timeout=self.timeout_seconds,
+                check=False,
+            )
+            if conversion.returncode:
+                raise NotPlayable(f"BAD_{source.upper()}")
+            return made.read()
+
+
+WAV_ONLY = Codec()

@@ -1,8 +1,13 @@
-"""Strict JSON parsing, and the parts of a transcript document."""
+"""Strict JSON parsing, and the parts of a transcript document.
+
+`items` are a transcript's items, each still as JSON text. Only a few in a hundred are tags, so the functions here
+pick by a substring test first and parse just those.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from callveil import schemas
 from callveil.functions.arrays import bind, or_empty
 from callveil.vocabulary import TAG
 
@@ -54,18 +59,18 @@ def text_of(document: Column) -> Column:
     return F.get(document["results"]["transcripts"], 0)["transcript"]
 
 
-def is_tag_item(item: Column) -> Column:
-    """Whether any alternative of a transcript item is exactly the tag."""
-    return F.coalesce(F.array_contains(item["alternatives"]["content"], TAG), F.lit(False))
+def parse_item(item_json: Column) -> Column:
+    """One of the `items` as a struct."""
+    return F.from_json(item_json, schemas.TRANSCRIPT_ITEM)
 
 
-def tagged_alternatives(item: Column) -> Column:
-    """The alternatives of an item that are exactly the tag."""
-    return F.filter(item["alternatives"], lambda alternative: alternative["content"] == TAG)
+def is_tag_item(item: Column) -> Column:
+    """Whether any alternative of a parsed item is exactly the tag; never null."""
+    return F.array_contains(item["alternatives"]["content"], TAG).eqNullSafe(True)
 
 
 def content_of(item: Column) -> Column:
-    """The content of an item's first alternative."""
+    """The content of a parsed item's first alternative."""
     return F.get(item["alternatives"], 0)["content"]
 
 
@@ -74,27 +79,46 @@ def first_type_of(alternative: Column) -> Column:
     return F.get(alternative["redactions"], 0)["type"]
 
 
+def tag_items(items: Column) -> Column:
+    """The items with a tag: their `place` from 0, their raw times, and the alternatives that are `tags`."""
+
+    def describe(item: Column, place: Column) -> Column:
+        return F.struct(
+            place.alias("place"),
+            item["start_time"].alias("start_time"),
+            item["end_time"].alias("end_time"),
+            F.filter(item["alternatives"], lambda alternative: alternative["content"] == TAG).alias("tags"),
+        )
+
+    def candidate(item_json: Column, place: Column) -> Column:
+        return F.when(may_hold_tag(item_json), bind(parse_item(item_json), lambda item: describe(item, place)))
+
+    return or_empty(F.filter(F.transform(items, candidate), lambda item: F.array_size(item["tags"]) > 0))
+
+
 def detections_in(items: Column) -> Column:
     """One detection per tagged alternative, in order and with repeats, holding its item's raw times."""
 
     def of_item(item: Column) -> Column:
         return F.transform(
-            tagged_alternatives(item),
-            lambda alternative: F.struct(
-                alternative["content"].alias("type"),
+            item["tags"],
+            lambda tag: F.struct(
+                tag["content"].alias("type"),
                 item["start_time"].alias("start_time"),
                 item["end_time"].alias("end_time"),
-                alternative["redactions"].alias("redactions"),
+                tag["redactions"].alias("redactions"),
             ),
         )
 
-    return or_empty(F.flatten(F.transform(F.filter(items, is_tag_item), of_item)))
+    return F.flatten(F.transform(tag_items(items), of_item))
 
 
 def has_holes(items: Column) -> Column:
     """Whether the list, an item, its alternatives or one of them is missing."""
 
-    def incomplete(alternatives: Column) -> Column:
-        return alternatives.isNull() | F.exists(alternatives, lambda alternative: alternative.isNull())
+    def incomplete(item_json: Column) -> Column:
+        plainly_whole = item_json.contains('"alternatives":[{') & ~item_json.contains("null")
+        lacks_one = F.exists(parse_item(item_json)["alternatives"], lambda alternative: alternative.isNull())
+        return F.when(plainly_whole, False).otherwise(F.coalesce(lacks_one, F.lit(True)))
 
-    return items.isNull() | F.exists(items["alternatives"], incomplete)
+    return items.isNull() | F.exists(items, incomplete)

@@ -7,8 +7,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callveil.functions.arrays import bind, closed_range, gaps, running_totals
-from callveil.rules import Rule
+from callveil.functions.arrays import bind, closed_range, gaps, or_empty, running_totals
+from callveil.rules import DIGIT, Rule
 from callveil.vocabulary import TAG
 
 # Two Unicode noncharacters. The first delimits matches; the second stands in if the text already holds it.
@@ -23,12 +23,17 @@ _DOUBTFUL = 0.5
 def find_spans(text: Column, rules: Sequence[Rule]) -> Column:
     """The leftmost non-overlapping matches of each rule, as ranges `(first, last, entity_type, value)`.
 
-    Positions count code points from 0. Spans of different rules may overlap. A null text has none.
+    Positions count code points from 0. Spans of different rules may overlap. A null text has none. Most rules
+    fail on most texts, so each runs only after cheaper tests: for its clues, and for its screening pattern.
     """
 
+    def attempt(clean: Column, group: Sequence[Rule]) -> Column:
+        return F.array(*(_mark_matches(clean, rule) for rule in group))
+
     def search(clean: Column) -> Column:
-        marked = F.array_compact(F.array(*(_mark_matches(clean, rule) for rule in rules)))
-        return F.flatten(F.transform(marked, _locate_matches))
+        numeric = F.when(clean.rlike(DIGIT), attempt(clean, [rule for rule in rules if DIGIT in rule.clues]))
+        marked = F.concat(or_empty(numeric), attempt(clean, [rule for rule in rules if DIGIT not in rule.clues]))
+        return F.flatten(F.transform(F.array_compact(marked), _locate_matches))
 
     spans = bind(F.replace(text, F.lit(_MARK), F.lit(_MARK_STAND_IN)), search)
     return F.filter(spans, lambda span: span["value"] != "")
@@ -41,8 +46,9 @@ def _mark_matches(text: Column, rule: Rule) -> Column:
     them after a single pass of the pattern.
     """
     marked = F.regexp_replace(text, rule.exact_pattern, f"{_MARK}$1{_MARK}$2{_MARK}$0")
+    tests = [*(text.contains(clue) for clue in sorted(rule.clues - {DIGIT})), text.rlike(rule.screening_pattern)]
     return F.when(
-        text.rlike(rule.screening_pattern),
+        reduce(and_, tests),
         F.struct(F.lit(rule.entity_type).alias("entity_type"), F.split(marked, _MARK).alias("pieces")),
     )
 

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callveil.functions.arrays import once
 from callveil.objects import ObjectFolder
 from callveil.session import materialize, run_together
 from callveil.sinks.outputs import Outputs
@@ -25,7 +26,7 @@ MAX_LABELS = 256
 HELD_OUT_DAYS = 7
 
 # Sums over partitions differ in their last digits from run to run. Rounding keeps that from flipping a tie.
-_SCORE_DECIMALS = 7
+_SCORE_STEPS = 1e7
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,8 @@ class Classifier:
             scored = rows.withColumn("scores", F.lit([1.0]))
         else:
             applied = self.model.transform(_vectorize(rows, self.model.numFeatures))
-            rounded = F.transform(vector_to_array("probability"), lambda p: F.round(p, _SCORE_DECIMALS))
-            scored = applied.withColumn("scores", rounded)
+            rounded = F.transform(vector_to_array("probability"), lambda p: F.rint(p * _SCORE_STEPS) / _SCORE_STEPS)
+            scored = applied.select(*rows.columns, once(rounded).alias("scores"))
         labels = F.lit(list(self.labels))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select(

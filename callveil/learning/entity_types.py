@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import runs
-from callveil.functions.documents import content_of, first_type_of, is_tag_item, tagged_alternatives
+from callveil.functions.documents import content_of, first_type_of, parse_item, tag_items
 from callveil.functions.times import length_ms, to_millis
 from callveil.learning.classifier import Classifier, Training, feature, in_last_week, publish
 from callveil.operators.transcripts import read_tagged_transcripts
@@ -12,7 +12,7 @@ from callveil.session import materialize
 from callveil.sinks.outputs import Outputs
 from callveil.vocabulary import UNKNOWN_TYPE
 
-TRAINING = Training(buckets=1 << 12, iterations=25, penalty=1e-4)
+TRAINING = Training(buckets=1 << 12, iterations=15, penalty=1e-4)
 
 
 def detections_in_context(files: DataFrame, *keep: str) -> DataFrame:
@@ -20,34 +20,36 @@ def detections_in_context(files: DataFrame, *keep: str) -> DataFrame:
 
     A value may be split over several tags, so the context is that of the whole run of tags.
     """
-    items = F.col("items")
 
     def word(place: Column) -> Column:
-        return F.lower(content_of(F.get(items, place)))
+        return F.lower(content_of(parse_item(F.get("items", place))))
 
-    def describe(run: Column, place: Column) -> Column:
-        item, before, after = items[place], run[0] - 1, run[0] + F.size(run)
-        length = length_ms(to_millis(item["start_time"]), to_millis(item["end_time"]))
-        features = F.array(
-            feature("before", word(before)),
-            feature("two before", word(before - 1)),
-            feature("pair before", word(before - 1), word(before)),
-            feature("three before", word(before - 2), word(before - 1), word(before)),
-            feature("after", word(after)),
-            feature("place in run", word(before), place - run[0], F.size(run)),
-            feature("length", F.floor(2 * F.log2(length + 1))),
-        )
-        return F.transform(
-            tagged_alternatives(item),
-            lambda tag: F.struct(first_type_of(tag).alias("known_type"), features.alias("features")),
+    def describe(run: Column, item: Column) -> Column:
+        first = run[0]["place"]
+        context = F.struct(
+            F.array(*(word(first - back) for back in (1, 2, 3))).alias("before"),
+            word(first + F.size(run)).alias("after"),
+            (item["place"] - first).alias("place_in_run"),
+            F.size(run).alias("run_length"),
+            length_ms(to_millis(item["start_time"]), to_millis(item["end_time"])).alias("length"),
         )
+        return F.transform(item["tags"], lambda tag: context.withField("known_type", first_type_of(tag)))
 
-    places = F.array_compact(F.transform(items, lambda item, place: F.when(is_tag_item(item), place)))
-    tag_runs = runs(places, lambda previous, place: place == previous + 1)
-    described = F.transform(tag_runs, lambda run: F.flatten(F.transform(run, lambda place: describe(run, place))))
-    detections = F.posexplode(F.flatten(described)).alias("detection_pos", "detection")
+    tag_runs = runs(tag_items(F.col("items")), lambda previous, item: item["place"] == previous["place"] + 1)
+    described = F.transform(tag_runs, lambda run: F.flatten(F.transform(run, lambda item: describe(run, item))))
+    detections = F.posexplode(F.flatten(described)).alias("detection_pos", "tag")
+    before = F.col("tag.before")
+    features = F.array(
+        feature("before", before[0]),
+        feature("two before", before[1]),
+        feature("pair before", before[1], before[0]),
+        feature("three before", before[2], before[1], before[0]),
+        feature("after", F.col("tag.after")),
+        feature("place in run", before[0], F.col("tag.place_in_run"), F.col("tag.run_length")),
+        feature("length", F.floor(2 * F.log2(F.col("tag.length") + 1))),
+    )
     rows = read_tagged_transcripts(files).select("transcript_key", *keep, detections)
-    return rows.select("transcript_key", "detection_pos", "detection.*", *keep)
+    return rows.select("transcript_key", "detection_pos", "tag.known_type", *keep, features.alias("features"))
 
 
 def learn_entity_types(files: DataFrame, outputs: Outputs, training: Training = TRAINING) -> DataFrame:

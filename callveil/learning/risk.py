@@ -10,7 +10,7 @@ from callveil.session import materialize
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
 
-TRAINING = Training(buckets=1 << 12, iterations=20, penalty=5e-3)
+TRAINING = Training(buckets=1 << 12, iterations=12, penalty=2e-3)
 
 # Risks are given to four decimals, so the ROC curve has at most 10,001 points whatever the number of rows.
 _RISK_DECIMALS = 4

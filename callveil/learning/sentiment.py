@@ -9,7 +9,7 @@ from callveil.operators.sentiment import Scorer
 from callveil.sinks.outputs import Outputs
 
 SENTIMENTS = ("MIXED", "NEGATIVE", "NEUTRAL", "POSITIVE")
-TRAINING = Training(buckets=1 << 15, iterations=40, penalty=1e-3)
+TRAINING = Training(buckets=1 << 14, iterations=25, penalty=1e-3)
 
 
 def _features(text: Column) -> Column:

@@ -1,17 +1,22 @@
 """A word tagger that finds personal data by shape and context, also where no rule has a cue for it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import once
 from callveil.functions.spans import labelled_spans
 from callveil.learning.classifier import Classifier, Training, feature, publish
+from callveil.operators.calls import CALL_KEY
 from callveil.operators.detection import is_digit_word
+from callveil.operators.redaction import mark_hidden_words
+from callveil.rules import Rule
 from callveil.session import materialize
 from callveil.sinks.outputs import Outputs
 
 NOT_PII = "NONE"
-TRAINING = Training(buckets=1 << 14, iterations=40, penalty=1e-6)
+TRAINING = Training(buckets=1 << 14, iterations=20, penalty=1e-6)
 
 
 def _shape(token: Column) -> Column:
@@ -27,13 +32,17 @@ def _word(token: Column) -> Column:
 
 
 def tokenize(texts: DataFrame, text_id: str, text: str) -> DataFrame:
-    """One row per run of non-spaces: `text_id`, `token_start`, `token_end` and its `features`."""
-    pieces = texts.select(text_id, F.posexplode(F.split(text, " ")).alias("place", "token"))
-    in_text = Window.partitionBy(text_id).orderBy("place")
-    token = F.col("token")
-    token_end = F.sum(F.length(token)).over(in_text) + F.col("place")
-    tokens = pieces.withColumn("token_end", token_end.cast("int")).where(token != "")
-    described = tokens.withColumns({"word": _word(token), "shape": _shape(token)})
+    """One row per run of non-spaces: `text_id`, `pos`, `token`, `token_start` and `token_end`."""
+    pieces = texts.select(text_id, F.posexplode(F.split(text, " ")).alias("pos", "token"))
+    token_end = F.sum(F.length("token")).over(Window.partitionBy(text_id).orderBy("pos")).cast("int") + F.col("pos")
+    placed = pieces.withColumns({"token_start": token_end - F.length("token"), "token_end": token_end})
+    return placed.where(F.col("token") != "")
+
+
+def with_features(tokens: DataFrame, *text_key: str) -> DataFrame:
+    """Replace each `token` by `features` of itself and of its neighbours by `pos` in the same text."""
+    in_text = Window.partitionBy(*text_key).orderBy("pos")
+    described = tokens.withColumns({"word": _word(F.col("token")), "shape": _shape(F.col("token"))})
 
     def word(offset: int) -> Column:
         return F.lead("word", offset).over(in_text)
@@ -58,23 +67,49 @@ def tokenize(texts: DataFrame, text_id: str, text: str) -> DataFrame:
         feature("shapes around", shape(-1), own, shape(1)),
         feature("shapes after", own, shape(1), shape(2)),
     )
-    token_start = F.col("token_end") - F.length(token)
-    return paired.select(text_id, token_start.alias("token_start"), "token_end", features.alias("features"))
+    return paired.select(*(name for name in tokens.columns if name != "token"), features.alias("features"))
 
 
 def tag_tokens(tokens: DataFrame, classifier: Classifier) -> DataFrame:
-    """Replace the `features` of `tokenize` by `predicted_type`, an entity type or `NONE`."""
+    """Replace `features` by `predicted_type`, an entity type or `NONE`."""
     return classifier.predict(tokens).withColumnRenamed("predicted", "predicted_type").drop("scores")
 
 
-def learn_pii_tagger(reviews: DataFrame, outputs: Outputs, training: Training = TRAINING) -> DataFrame:
-    """Train on the marked excerpts that are not held out, and tag the tokens of all excerpts into `predictions`."""
+def _labelled_tokens(reviews: DataFrame) -> DataFrame:
+    """The tokens of the excerpts with their features and `label`, which is null where nobody marked spans."""
     marks = reviews.select("review_id", "held_out", once(labelled_spans(F.col("pii_spans"))).alias("spans"))
     covering = F.filter("spans", lambda s: (s["first"] < F.col("token_end")) & (s["last"] >= F.col("token_start")))
     label = F.when(F.isnotnull("spans"), F.coalesce(F.array_min(covering["entity_type"]), F.lit(NOT_PII)))
-    marked = tokenize(reviews, "review_id", "excerpt").join(marks, "review_id")
-    tokens = materialize(marked.withColumn("label", label).drop("spans"))
+    tokens = with_features(tokenize(reviews, "review_id", "excerpt"), "review_id")
+    return tokens.join(marks, "review_id").withColumn("label", label).drop("pos", "spans")
+
+
+def train_tagger(reviews: DataFrame, training: Training = TRAINING) -> Classifier:
+    """Train on all marked excerpts, for use on other calls."""
+    return Classifier.fit(_labelled_tokens(reviews.where(F.isnotnull("pii_spans"))), training, NOT_PII)
 
+
+def find_missed_pii(calls: DataFrame, rules: Sequence[Rule], classifier: Classifier) -> DataFrame:
+    """Timed runs of words that the tagger takes for personal data although the rules leave them readable.
+
+    They show where rules are missing, and can be muted as they are. No word is output.
+    """
+    words = mark_hidden_words(calls, rules).withColumn("token", F.trim("content")).drop("content")
+    featured = with_features(words, *CALL_KEY)
+    missed = tag_tokens(featured.where(~F.col("is_hidden")), classifier).where(F.col("predicted_type") != NOT_PII)
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*CALL_KEY, "predicted_type").orderBy("place"))
+    runs = missed.withColumn("run", run).groupBy(*CALL_KEY, F.col("predicted_type").alias("entity_type"), "run")
+    return runs.agg(
+        F.min("pos").alias("first_pos"),
+        F.max("pos").alias("last_pos"),
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+    ).drop("run")
+
+
+def learn_pii_tagger(reviews: DataFrame, outputs: Outputs, training: Training = TRAINING) -> DataFrame:
+    """Train on the marked excerpts that are not held out, and tag the tokens of all excerpts into `predictions`."""
+    tokens = materialize(_labelled_tokens(reviews))
     classifier = Classifier.fit(tokens.where(F.isnotnull("label") & ~F.col("held_out")), training, NOT_PII)
     predictions = outputs.table("predictions").refresh(tag_tokens(tokens, classifier))
     true, predicted = F.col("label") != NOT_PII, F.col("predicted_type") != NOT_PII

@@ -4,17 +4,17 @@ Audio goes into Python once per row and does not come back: tasks store their re
 only counts and digests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callveil.audio.codecs import WAV_ONLY, Codec
 from callveil.audio.wav import NotPlayable, Wav
 from callveil.objects import ObjectFolder
-from callveil.operators.mute_requests import accepted
 from callveil.scale.tasks import extend_rows
 from callveil.sources.buckets import Bucket
-from callveil.vocabulary import MUTED, NOT_FOUND, OK, UNSUPPORTED_FORMAT
+from callveil.vocabulary import MUTED, OK, UNSUPPORTED_FORMAT
 
 MUTE_RESULT = ("output_key", "muted_frames", "pcm_sha256")
 
@@ -44,14 +44,14 @@ def probe_recordings(recordings: DataFrame) -> DataFrame:
     return extend_rows(recordings, probe, ["content"], _PROBED, drop=["content"])
 
 
-def recording_durations(recordings: DataFrame) -> DataFrame:
-    """Replace `content` by `duration_ms`, null unless playable. Only the header is looked at."""
-    return _measure(recordings, "duration_ms", "bigint", lambda wav: wav.duration_ms)
+def recording_durations(recordings: DataFrame, codec: Codec = WAV_ONLY) -> DataFrame:
+    """Replace `content` by `duration_ms`, null unless playable."""
+    return _measure(recordings, "duration_ms", "bigint", lambda content: codec.decode(content).duration_ms)
 
 
 def sample_digests(recordings: DataFrame) -> DataFrame:
     """Replace `content` by `pcm_sha256`, the digest of its samples, null unless playable."""
-    return _measure(recordings, "pcm_sha256", "string", Wav.sample_digest)
+    return _measure(recordings, "pcm_sha256", "string", lambda content: Wav.parse(content).sample_digest())
 
 
 def file_digests(recordings: DataFrame) -> DataFrame:
@@ -60,10 +60,10 @@ def file_digests(recordings: DataFrame) -> DataFrame:
     return recordings.select("audio_key", length.alias("file_bytes"), F.sha2("content", 256).alias("sha256"))
 
 
-def _measure(recordings: DataFrame, name: str, data_type: str, measure) -> DataFrame:
+def _measure(recordings: DataFrame, name: str, data_type: str, measure: Callable[[bytes], object]) -> DataFrame:
     def compute(content: bytes) -> dict:
         try:
-            return {name: measure(Wav.parse(content))}
+            return {name: measure(content)}
         except NotPlayable:
             return {}
 
@@ -75,7 +75,9 @@ def attach_audio(requests: DataFrame, recordings: Bucket, spread_by: Sequence[st
     return recordings.fetch(requests, "audio_key", spread_by)
 
 
-def mute_audio(work: DataFrame, target: ObjectFolder, keep_existing: bool = False) -> DataFrame:
+def mute_audio(
+    work: DataFrame, target: ObjectFolder, codec: Codec = WAV_ONLY, keep_existing: bool = False
+) -> DataFrame:
     """Silence each row's `intervals` in its `content`, and store the file under `output_key` if `store` is set.
 
     Adds `status`, `muted_frames` and `pcm_sha256`. A recording that is not playable gets no file. With
@@ -85,33 +87,15 @@ def mute_audio(work: DataFrame, target: ObjectFolder, keep_existing: bool = Fals
 
     def mute(content: bytes, intervals: list[dict], output_key: str, store: bool) -> dict:
         try:
-            wav = Wav.parse(content)
+            wav = codec.decode(content)
+            mask = wav.covered(intervals)
+            muted = wav.silenced(mask)
+            if store and not (keep_existing and target.exists(output_key)):
+                target.write(output_key, codec.encode(muted, content))
         except NotPlayable:
             return {"status": UNSUPPORTED_FORMAT}
-        mask = wav.covered(intervals)
-        muted = wav.silenced(mask)
-        if store and not (keep_existing and target.exists(output_key)):
-            target.write(output_key, muted.content)
         return {"status": MUTED, "muted_frames": mask.sum(), "pcm_sha256": muted.sample_digest()}
 
     inputs = ["content", "intervals", "output_key", "store"]
     added = "status string, muted_frames bigint, pcm_sha256 string"
     return extend_rows(work, mute, inputs, added, drop=["content", "intervals"])
-
-
-def apply_mute_requests(
-    requests: DataFrame, recordings: Bucket, target: ObjectFolder, hot_keys: bool, keep_existing: bool = False
-) -> DataFrame:
-    """Give every validated request a `status` and the `MUTE_RESULT`, which is null unless it is `MUTED`.
-
-    `requests` has unique `request_id`s and the columns `output_key` and `store`; it is read several times. Set
-    `hot_keys` if many requests can name the same recording.
-    """
-    work = accepted(requests).select("request_id", "audio_key", "intervals", "output_key", "store")
-    with_audio = attach_audio(work, recordings, ["request_id"] if hot_keys else ())
-    results = mute_audio(with_audio, target, keep_existing).drop("audio_key", "output_key", "store")
-    outcome = {
-        "output_key": F.when(F.col("status") == MUTED, F.col("output_key")),
-        "status": F.coalesce("error_code", "status", F.lit(NOT_FOUND)),
-    }
-    return requests.join(results, "request_id", "left").withColumns(outcome).drop("intervals", "error_code")

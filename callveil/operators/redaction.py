@@ -3,7 +3,7 @@
 Everything here works within one row, so it adds no shuffle to `gather_calls`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def _with_hidden(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_spans(calls, rules).select(*CALL_KEY, "words", once(hidden).alias("hidden"))
 
 
-def _items(of_word, of_stretch) -> Column:
+def _items(of_word: Callable[[Column], Column], of_stretch: Callable[[Column], Column]) -> Column:
     """Walk a row's `words` and `hidden` in order: one element per readable word and per hidden stretch."""
 
     def gap_then_stretch(gap: Column, stretch: Column) -> Column:
@@ -128,18 +128,26 @@ def redact_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def hidden_items(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per call with its `hidden_items`: which words to hide and when they were said, without content."""
-    positions = F.col("words")
+    words = F.col("words")
     items = F.transform(
         "hidden",
         lambda stretch: F.struct(
-            positions[stretch["first"]]["pos"].alias("first_pos"),
-            positions[stretch["last"]]["pos"].alias("last_pos"),
+            words[stretch["first"]]["pos"].alias("first_pos"),
+            words[stretch["last"]]["pos"].alias("last_pos"),
             *(stretch[name].alias(name) for name in ("start_ms", "end_ms", "entity_types")),
         ),
     )
     return _with_hidden(calls, rules).select(*CALL_KEY, items.alias("hidden_items"))
 
 
+def mark_hidden_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per word, still readable, with its `place` among the call's words and whether it `is_hidden`."""
+    flags = F.flatten(_items(lambda _: F.lit([False]), lambda stretch: F.array_repeat(F.lit(True), _word_count(stretch))))
+    marked = F.zip_with("words", flags, lambda word, is_hidden: word.withField("is_hidden", is_hidden))
+    rows = _with_hidden(calls, rules).select(*CALL_KEY, F.posexplode(marked).alias("place", "word"))
+    return rows.select(*CALL_KEY, "place", "word.*")
+
+
 def compare_profiles(calls: DataFrame, rules: Sequence[Rule], profiles: Mapping[str, Iterable[str]]) -> DataFrame:
     """Redact each call under several named selections of entity types, and measure what each one hides.
 

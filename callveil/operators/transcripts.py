@@ -25,8 +25,11 @@ def _parse(files: DataFrame, body: Column, schema: str) -> DataFrame:
 
 
 def read_transcripts(files: DataFrame) -> DataFrame:
-    """Replace each file's `body` by `parsed`, `transcript_text` and `items`. A broken body gives nulls."""
-    parsed = _parse(files, documents.quote_confidences(F.col("body")), schemas.TRANSCRIPT)
+    """Replace each file's `body` by `parsed`, `transcript_text` and `items`, the JSON of each item.
+
+    A body that is not a JSON object has neither text nor items.
+    """
+    parsed = _parse(files, documents.quote_confidences(F.col("body")), schemas.TRANSCRIPT_OUTLINE)
     return parsed.withColumn("items", F.col("document.results.items")).drop("document")
 
 
@@ -80,7 +83,8 @@ def resolve_keys(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def flatten_items(files: DataFrame) -> DataFrame:
     """One row per item of each transcript, with its times in milliseconds and its first alternative."""
-    items = read_transcripts(files).select("transcript_key", F.posexplode("items").alias("item_pos", "item"))
+    parsed_items = documents.parse_object(F.col("body"), schemas.TRANSCRIPT)["results"]["items"]
+    items = files.select("transcript_key", F.posexplode(parsed_items).alias("item_pos", "item"))
     item = F.col("item")
     return items.select(
         "transcript_key",
@@ -140,21 +144,19 @@ def redactions_by_type(files: DataFrame) -> DataFrame:
 def mentions_in(items: Column) -> Column:
     """The runs of directly consecutive tag items of one entity type: one spoken value each."""
 
-    def describe(item: Column, place: Column) -> Column:
-        entity_type = documents.first_type_of(documents.tagged_alternatives(item)[0])
-        tag = F.struct(
-            place.alias("place"),
-            F.coalesce(entity_type, F.lit(UNKNOWN_TYPE)).alias("entity_type"),
+    def describe(item: Column) -> Column:
+        return F.struct(
+            item["place"].alias("place"),
+            F.coalesce(documents.first_type_of(item["tags"][0]), F.lit(UNKNOWN_TYPE)).alias("entity_type"),
             to_millis(item["start_time"]).alias("start_ms"),
             to_millis(item["end_time"]).alias("end_ms"),
         )
-        return F.when(documents.is_tag_item(item), tag)
 
     def continues(previous: Column, tag: Column) -> Column:
         return (tag["place"] == previous["place"] + 1) & (tag["entity_type"] == previous["entity_type"])
 
     return F.transform(
-        runs(F.array_compact(F.transform(items, describe)), continues),
+        runs(F.transform(documents.tag_items(items), describe), continues),
         lambda run: F.struct(
             run[0]["place"].alias("first_item_pos"),
             run[0]["entity_type"].alias("entity_type"),

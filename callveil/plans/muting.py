@@ -4,10 +4,13 @@ Every job here writes `mute_outcomes` (one row per request), `manifest` (one row
 `mute_quarantine` (rejected and failed requests with their reason).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
+from callveil.audio.codecs import Codec
 from callveil.functions.arrays import closed_range, or_empty
 from callveil.functions.keys import copy_key_of, is_original
 from callveil.objects import ObjectFolder
@@ -19,15 +22,9 @@ from callveil.operators.mute_requests import (
     requested_intervals,
     validate_mute_requests,
 )
-from callveil.operators.muting import (
-    MUTE_RESULT,
-    apply_mute_requests,
-    attach_audio,
-    mute_audio,
-    recording_durations,
-    sample_digests,
-)
+from callveil.operators.muting import MUTE_RESULT, attach_audio, mute_audio, recording_durations, sample_digests
 from callveil.operators.transcripts import by_recording, read_tagged_transcripts
+from callveil.reports.assurance import verify_muted_copies
 from callveil.scale.joins import lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
@@ -39,38 +36,42 @@ _REQUEST = ("request_id", "received_at", "audio_key")
 
 
 def mute_recordings(
-    requests: DataFrame, recordings: Bucket, outputs: Outputs, target: ObjectFolder | None = None
+    requests: DataFrame, recordings: Bucket, outputs: Outputs, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Mute a copy of the original for each request, and return the outcomes.
+    """Mute a copy of the original for each request, store it in `outputs.muted_audio`, and return the outcomes.
 
-    Copies go to `target`, by default `files/audio` of the outputs. Every request is carried out, but only the
-    latest one of a recording stores its result, so no two tasks write the same file.
+    Every request is carried out, but only the latest one of a recording stores its result, so no two tasks write
+    the same file. The requests of a much-requested recording are spread over tasks.
     """
     validated = validate_mute_requests(distinct_requests(requests))
-    return _mute_copies(validated, recordings, outputs, target, load=None, hot_keys=True)
+    return _mute_copies(validated, recordings, outputs, settings, spread_by=["request_id"])
 
 
-def mute_backlog(
-    recordings: Bucket,
-    files: DataFrame,
-    outputs: Outputs,
-    settings: Settings = DEFAULTS,
-    target: ObjectFolder | None = None,
-) -> DataFrame:
+def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Mute the recordings whose transcript shows personal data but which have no copy; return the outcomes.
 
     Recordings in the manifest of an earlier run are left out, and no existing file is written again.
     """
-    key = F.col("audio_key")
-    reports = classify(read_tagged_transcripts(by_recording(files, settings).where(is_original(key, settings))))
-    due = _requests_of(reports.withColumnRenamed("modified_at", "received_at"), settings)
+    due = _requests_for_originals(files, settings)
     present = recordings.mark_stored(due, "audio_key").where("stored").drop("stored")
-    checked = recordings.mark_stored(present.withColumn("copy_key", copy_key_of(key)), "copy_key")
+    checked = recordings.mark_stored(present.withColumn("copy_key", copy_key_of(F.col("audio_key"))), "copy_key")
     backlog = checked.where(~F.col("stored")).select(*due.columns, F.size("mute_time_stamps").alias("detections"))
     if _manifest(outputs).exists():
         backlog = backlog.join(_manifest(outputs).read(), "audio_key", "left_anti")
     validated = materialize(validate_mute_requests(backlog))
-    return _mute_copies(validated, recordings, outputs, target, load=None, keep_existing=True)
+    return _mute_copies(validated, recordings, outputs, settings, keep_existing=True)
+
+
+def repair_muted_copies(
+    recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Mute again, from the original, each recording with personal data whose copy leaks or cannot be checked.
+
+    The outcomes carry the `verdict` on the old copy.
+    """
+    faulty = verify_muted_copies(recordings, files, settings).where(F.col("verdict") != v.OK)
+    due = _requests_for_originals(files, settings).join(faulty.select("audio_key", "verdict"), "audio_key")
+    return _mute_copies(materialize(validate_mute_requests(due)), recordings, outputs, settings)
 
 
 def mute_recordings_in_place(
@@ -85,7 +86,7 @@ def mute_recordings_in_place(
     if not settings.overwrite_original:
         raise ValueError("muting in place destroys the originals; switch overwrite_original on to allow it")
     check_mutable(recordings, settings)
-    return _mute_in_place(validate_mute_requests(distinct_requests(requests)), recordings, outputs, load=None)
+    return _mute_in_place(validate_mute_requests(distinct_requests(requests)), recordings, outputs, settings)
 
 
 def describe_store(keys: DataFrame, recordings: Bucket, outcomes: DataFrame) -> DataFrame:
@@ -112,10 +113,8 @@ def mute_reported(
     `reports` is materialized and has one row per transcript, with its `received_at`.
     """
     validated = validate_mute_requests(_requests_of(reports, settings))
-    if settings.redact_audio and settings.overwrite_original:
-        outcomes = _mute_in_place(validated, recordings, outputs, load)
-    else:
-        outcomes = _mute_copies(validated, recordings, outputs, None, load)
+    mute = _mute_in_place if settings.redact_audio and settings.overwrite_original else _mute_copies
+    outcomes = mute(validated, recordings, outputs, settings, load)
     names = {"request_id": "transcript_key", "status": "mute_status"}
     return outcomes.select(*names, *MUTE_RESULT).withColumnsRenamed(names)
 
@@ -125,6 +124,12 @@ def _requests_of(reports: DataFrame, settings: Settings) -> DataFrame:
     return requests.withColumnRenamed("transcript_key", "request_id")
 
 
+def _requests_for_originals(files: DataFrame, settings: Settings) -> DataFrame:
+    of_originals = by_recording(files, settings).where(is_original(F.col("audio_key"), settings))
+    reports = classify(read_tagged_transcripts(of_originals))
+    return _requests_of(reports.withColumnRenamed("modified_at", "received_at"), settings)
+
+
 def _manifest(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("manifest", "output_key")
 
@@ -133,9 +138,9 @@ def _mute_copies(
     validated: DataFrame,
     recordings: Bucket,
     outputs: Outputs,
-    target: ObjectFolder | None,
-    load: int | None,
-    hot_keys: bool = False,
+    settings: Settings,
+    load: int | None = None,
+    spread_by: Sequence[str] = (),
     keep_existing: bool = False,
 ) -> DataFrame:
     # The requests behind earlier copies compete too, so that a late request does not undo a newer one.
@@ -145,19 +150,23 @@ def _mute_copies(
         contenders = contenders.unionByName(_manifest(outputs).read(before=load, among=touched).select(*_REQUEST))
     latest = contenders.groupBy("audio_key").agg(F.max(F.struct("received_at", "request_id")).alias("latest"))
     winners = latest.select("latest.request_id", F.lit(True).alias("store"))
-    planned = validated.join(winners, "request_id", "left").withColumns(
-        {"store": F.isnotnull("store"), "output_key": copy_key_of(F.col("audio_key"))}
-    )
-    target = target or outputs.files("audio")
-    outcomes = apply_mute_requests(materialize(planned), recordings, target, hot_keys, keep_existing)
-    return _record(outcomes, target, outputs, load)
+    destination = {"store": F.isnotnull("store"), "output_key": copy_key_of(F.col("audio_key"))}
+    planned = materialize(validated.join(winners, "request_id", "left").withColumns(destination))
 
+    work = accepted(planned).select("request_id", "audio_key", "intervals", *destination)
+    target, codec = outputs.muted_audio, Codec(settings.ffmpeg)
+    results = mute_audio(attach_audio(work, recordings, spread_by), target, codec, keep_existing)
+    return _record(planned.join(results.drop("audio_key", *destination), "request_id", "left"), target, outputs, load)
 
-def _mute_in_place(validated: DataFrame, recordings: FolderBucket, outputs: Outputs, load: int | None) -> DataFrame:
+
+def _mute_in_place(
+    validated: DataFrame, recordings: FolderBucket, outputs: Outputs, settings: Settings, load: int | None = None
+) -> DataFrame:
+    codec = Codec(settings.ffmpeg)
     validated = materialize(validated)
     newest = F.max(F.struct("received_at", "request_id"))["request_id"].alias("latest_id")
     keys = accepted(validated).groupBy("audio_key").agg(newest)
-    found = materialize(recording_durations(attach_audio(keys, recordings)))
+    found = materialize(recording_durations(attach_audio(keys, recordings), codec))
 
     # Merged and cut off at the end of the recording, a key's stretches are fewer than its milliseconds,
     # however many requests name it. Only then are they collected into one row.
@@ -175,22 +184,21 @@ def _mute_in_place(validated: DataFrame, recordings: FolderBucket, outputs: Outp
         F.col("audio_key").alias("output_key"),
         F.lit(True).alias("store"),
     )
-    results = materialize(mute_audio(attach_audio(work, recordings), recordings.folder).drop("store"))
-
-    applied = lookup(accepted(validated).select(*_REQUEST), results, "audio_key", ["request_id"]).select(
-        *_REQUEST,
-        F.coalesce("status", F.lit(v.NOT_FOUND)).alias("status"),
-        *(F.when(F.col("status") == v.MUTED, F.col(name)).alias(name) for name in MUTE_RESULT),
-        F.col("request_id").eqNullSafe(F.col("latest_id")).alias("store"),
-    )
-    rejected = validated.where(F.isnotnull("error_code")).select(*_REQUEST, F.col("error_code").alias("status"))
-    return _record(applied.unionByName(rejected, allowMissingColumns=True), recordings.folder, outputs, load)
+    results = mute_audio(attach_audio(work, recordings), recordings.folder, codec)
+    applied = lookup(validated.drop("intervals"), results, "audio_key", ["request_id"])
+    is_latest = F.col("request_id").eqNullSafe(F.col("latest_id"))
+    return _record(applied.withColumn("store", is_latest).drop("latest_id"), recordings.folder, outputs, load)
 
 
-def _record(outcomes: DataFrame, target: ObjectFolder, outputs: Outputs, load: int | None) -> DataFrame:
-    """Store the outcomes, and from them the manifest and the quarantine."""
-    stored = outputs.keyed_table("mute_outcomes", "request_id").upsert(outcomes, load)
+def _record(results: DataFrame, target: ObjectFolder, outputs: Outputs, load: int | None) -> DataFrame:
+    """Settle each request's status and store the outcomes, and from them the manifest and the quarantine."""
     is_muted = F.col("status") == v.MUTED
+    outcomes = (
+        results.withColumn("status", F.coalesce("error_code", "status", F.lit(v.NOT_FOUND)))
+        .withColumns({name: F.when(is_muted, F.col(name)) for name in MUTE_RESULT})
+        .drop("error_code", "intervals")
+    )
+    stored = outputs.keyed_table("mute_outcomes", "request_id").upsert(outcomes, load)
     written = stored.where(is_muted & F.col("store")).select(
         *_REQUEST, *MUTE_RESULT, F.lit(target.root).alias("folder"), F.lit(v.MUTED_MESSAGE).alias("message")
     )

@@ -21,6 +21,17 @@ def resolve_transcript_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.resolve_keys(Warehouse(spark, data_dir).table("transcript_files"))
 
 
+def flag_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick triage by text alone: whether each transcript holds personal data, null if it cannot be told."""
+    texts = transcripts.read_texts(Warehouse(spark, data_dir).transcript_files())
+    return transcripts.flag_pii(texts).select("transcript_key", "contains_pii")
+
+
+def analysis_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcripts that cannot be analyzed, with the reason; their recordings need transcribing again."""
+    return analysis.analysis_errors(analysis.analyze_files(Warehouse(spark, data_dir).transcript_files()))
+
+
 def pii_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recordings hold personal data, of what type, and when it was said."""
     return transcripts.pii_detections(Warehouse(spark, data_dir).transcript_files())

@@ -49,28 +49,32 @@ def backfill_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storage event once, however often it was delivered."""
     outputs = Outputs.fresh(spark, "event-dedup")
-    events.start_event_dedup(Warehouse(spark, data_dir).stream("object_events"), outputs).awaitTermination()
+    deliveries = Warehouse(spark, data_dir).stream("object_events", spread=True)
+    events.start_event_dedup(deliveries, outputs).awaitTermination()
     return outputs.table("events").read()
 
 
 def stream_overdue_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose transcript did not appear within fifteen minutes."""
     outputs = Outputs.fresh(spark, "overdue")
-    events.start_overdue_watch(Warehouse(spark, data_dir).stream("object_events"), outputs).awaitTermination()
+    deliveries = Warehouse(spark, data_dir).stream("object_events", spread=True)
+    events.start_overdue_watch(deliveries, outputs).awaitTermination()
     return events.overdue_uploads(outputs)
 
 
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which one key was overwritten again and again."""
     outputs = Outputs.fresh(spark, "bursts")
-    events.start_burst_watch(Warehouse(spark, data_dir).stream("object_events"), outputs).awaitTermination()
+    deliveries = Warehouse(spark, data_dir).stream("object_events", spread=True)
+    events.start_burst_watch(deliveries, outputs).awaitTermination()
     return events.upload_bursts(outputs)
 
 
 def stream_hourly_pii_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per hour and entity type, counted as transcripts come in."""
     outputs = Outputs.fresh(spark, "hourly-counts")
-    live.start_hourly_counts(Warehouse(spark, data_dir).stream("transcript_files"), outputs).awaitTermination()
+    files = Warehouse(spark, data_dir).stream("transcript_files", spread=True)
+    live.start_hourly_counts(files, outputs).awaitTermination()
     return live.hourly_counts_table(outputs).read()
 
 

@@ -16,13 +16,13 @@ SAMPLE_PERCENTS = (0, 10, 30, 100)
 
 def read_object_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the storage notifications into a typed table with one row per record."""
-    deliveries = Warehouse(spark, data_dir).table("object_events")
+    deliveries = Warehouse(spark, data_dir).deliveries()
     return ingest.ingest_object_events(deliveries, Outputs.fresh(spark, "object-events"))
 
 
 def route_object_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each record to transcription or analysis, or reject or ignore it."""
-    records = events.read_object_events(Warehouse(spark, data_dir).table("object_events"))
+    records = events.read_object_events(Warehouse(spark, data_dir).deliveries())
     return events.route_events(records).select(*events.RECORD_KEY, "object_key", "route")
 
 
@@ -42,7 +42,7 @@ def sample_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_self_written_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored recordings the muting step wrote itself, and which ones no event announced."""
     tables = Warehouse(spark, data_dir)
-    return intake.recording_origins(tables.table("recordings"), events.event_records(tables.table("object_events")))
+    return intake.recording_origins(tables.table("recordings"), events.event_records(tables.deliveries()))
 
 
 def plan_transcription_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,13 @@ def plan_transcription_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.withColumn("entity_types", ruled_types).select(*intake.ENTRY_KEY, *intake.JOB_COLUMNS)
 
 
+def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the backfill requests: which jobs would start and which would fail."""
+    tables = Warehouse(spark, data_dir)
+    jobs = intake.jobs_for_requests(tables.table("transcribe_requests"), tables.audio_bucket())
+    return jobs.select(*intake.ENTRY_KEY, "audio_key", "outcome")
+
+
 def backfill_transcriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the jobs of each backfill request, and list the started and failed ones in request order."""
     tables = Warehouse(spark, data_dir)
@@ -84,7 +91,7 @@ def transcribe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event history, load by load, into a table of the objects in each bucket."""
     outputs = Outputs.fresh(spark, "bucket-state")
-    loads = merging.loads_by_time(Warehouse(spark, data_dir).table("object_events"), "received_at", CATCH_UP_LOADS)
+    loads = merging.loads_by_time(Warehouse(spark, data_dir).deliveries(), "received_at", CATCH_UP_LOADS)
     for load in loads:
         merging.merge_bucket_state(load, outputs)
     return merging.bucket_state(outputs)
@@ -94,7 +101,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of skips, job outcomes and failures of all stages."""
     tables = Warehouse(spark, data_dir)
     return auditing.audit_log(
-        records=events.event_records(tables.table("object_events")),
+        records=events.event_records(tables.deliveries()),
         transcribe_requests=tables.table("transcribe_requests"),
         analyze_requests=tables.table("analyze_requests"),
         mute_requests=tables.table("mute_requests"),

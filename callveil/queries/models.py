@@ -3,22 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callveil.learning import entity_types, risk, sentiment, tagger
+from callveil.operators.calls import gather_calls
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
 
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned sentiment of every excerpt."""
-    reviews = Warehouse(spark, data_dir).table("reviewed_calls")
+    reviews = Warehouse(spark, data_dir).spread("reviewed_calls")
     return sentiment.learn_sentiment(reviews, Outputs.fresh(spark, "sentiment-model"))
 
 
 def learn_pii_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned entity type of every token of every excerpt."""
-    reviews = Warehouse(spark, data_dir).table("reviewed_calls")
+    reviews = Warehouse(spark, data_dir).spread("reviewed_calls")
     return tagger.learn_pii_tagger(reviews, Outputs.fresh(spark, "tagger-model"))
 
 
+def find_missed_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of every call that a trained tagger would mute and the rules do not."""
+    tables = Warehouse(spark, data_dir)
+    classifier = tagger.train_tagger(tables.spread("reviewed_calls"))
+    return tagger.find_missed_pii(gather_calls(tables.table("spoken_words")), tables.rules(), classifier)
+
+
 def learn_entity_type_from_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity type of every detection, as its context suggests it."""
     files = Warehouse(spark, data_dir).transcript_files()

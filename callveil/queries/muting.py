@@ -44,3 +44,10 @@ def mute_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "backlog")
     outcomes = muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs)
     return outcomes.select("audio_key", F.col("detections").alias("intervals"), "status", *audio.MUTE_RESULT)
+
+
+def repair_muted_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mute again every recording whose existing copy leaks personal data or cannot be checked."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "repair")
+    outcomes = muting.repair_muted_copies(tables.audio_bucket(), tables.transcript_files(), outputs)
+    return outcomes.select("audio_key", "verdict", "status", *audio.MUTE_RESULT)

@@ -48,7 +48,7 @@ def intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's new uploads drop out on their way to a notification."""
     tables = Warehouse(spark, data_dir)
     return traffic.intake_funnel(
-        event_records(tables.table("object_events")),
+        event_records(tables.deliveries()),
         tables.table("recordings"),
         tables.transcript_files(),
         tables.table("delivery_attempts"),
@@ -57,19 +57,19 @@ def intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcription_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each upload waited for its transcript."""
-    return traffic.transcription_latency(event_records(Warehouse(spark, data_dir).table("object_events")))
+    return traffic.transcription_latency(event_records(Warehouse(spark, data_dir).deliveries()))
 
 
 def transcription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audio time sent for transcription each day, and how much of it was a repeat."""
     tables = Warehouse(spark, data_dir)
-    records = event_records(tables.table("object_events"))
+    records = event_records(tables.deliveries())
     return traffic.transcription_usage(records, tables.table("transcribe_requests"), tables.table("recordings"))
 
 
 def approx_distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different recordings were uploaded each day and over the trailing week."""
-    return estimates.distinct_uploads(event_records(Warehouse(spark, data_dir).table("object_events")))
+    return estimates.distinct_uploads(event_records(Warehouse(spark, data_dir).deliveries()))
 
 
 def approx_heavy_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,4 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_pii_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against hand-marked spans."""
     tables = Warehouse(spark, data_dir)
-    return quality.evaluate_rules(tables.table("reviewed_calls"), tables.rules())
+    return quality.evaluate_rules(tables.spread("reviewed_calls"), tables.rules())

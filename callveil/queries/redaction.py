@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callveil.operators import calls, detection, identifiers, redaction
+from callveil.operators import calls, detection, identifiers, multilingual, redaction
 from callveil.plans import indexing, transcribing
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
@@ -37,6 +37,13 @@ def detect_pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.detect_pii(calls.gather_calls(tables.table("spoken_words")), tables.rules(), calls.CALL_KEY)
 
 
+def detect_pii_in_any_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each call's requested and spoken languages, including names without a cue."""
+    tables = Warehouse(spark, data_dir)
+    spoken = calls.gather_calls(tables.table("spoken_words"))
+    return multilingual.detect_in_any_language(spoken, tables.table("transcribe_requests"))
+
+
 def detect_spelled_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that callers read out digit by digit."""
     return detection.detect_spelled_digits(calls.gather_calls(Warehouse(spark, data_dir).table("spoken_words")))
@@ -45,7 +52,7 @@ def detect_spelled_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with tags in place of its personal data."""
     tables = Warehouse(spark, data_dir)
-    return redaction.redact_text(tables.documents(), tables.rules())
+    return redaction.redact_text(tables.spread("documents"), tables.rules())
 
 
 def redact_timed_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.functions.arrays import once, sorted_set, total
-from callveil.functions.documents import content_of, detections_in, is_tag_item, to_number
+from callveil.functions.arrays import bind, once, sorted_set, total
+from callveil.functions.documents import content_of, detections_in, is_tag_item, parse_item, to_number
 from callveil.functions.times import length_ms, to_millis
 from callveil.operators.sentiment import score_sentiment
 from callveil.operators.transcripts import (
@@ -96,8 +96,7 @@ def pii_cue_phrases(files: DataFrame, places: int = 10) -> DataFrame:
     """The two-word phrases that most often come right before each entity type: candidates for new rules."""
 
     def readable_word(place: Column) -> Column:
-        item = F.get("items", place)
-        return F.when(~is_tag_item(item), F.lower(content_of(item)))
+        return bind(parse_item(F.get("items", place)), lambda it: F.when(~is_tag_item(it), F.lower(content_of(it))))
 
     def cued(mention: Column) -> Column:
         first = mention["first_item_pos"]

@@ -10,11 +10,11 @@ from callveil.functions.documents import detections_in
 from callveil.functions.edit_distance import edit_distance
 from callveil.functions.spans import find_spans, labelled_spans
 from callveil.functions.times import length_ms, valid_intervals
-from callveil.operators.calls import gather_newest_calls, is_word
+from callveil.operators.calls import CALL_KEY, gather_newest_calls, is_word
 from callveil.operators.redaction import hidden_items
 from callveil.operators.transcripts import by_recording, flag_pii, having_text, read_texts, read_transcripts
 from callveil.rules import Rule
-from callveil.scale.running import exact_medians
+from callveil.scale.running import Ordering
 from callveil.scale.tasks import extend_rows
 from callveil.settings import DEFAULTS, Settings
 
@@ -22,25 +22,35 @@ UNSURE_BELOW = 0.5
 
 
 def recognizer_quality(spoken_words: DataFrame) -> DataFrame:
-    """Per key, over all its runs: how many words are missing, badly timed or unsure, and their median confidence."""
-    word, confidence = F.col("is_word"), F.col("confidence")
+    """Per key, over all its runs: how many words are missing, badly timed or unsure, and their median confidence.
+
+    Spark's `median` would hold all confidences of a key in one task. Here they are counted by value, and the
+    exact middle is found by running sums over those counts.
+    """
+    word, confidence = is_word(F.col("content")), F.col("confidence")
     rows = spoken_words.select(
-        "audio_key",
-        "job_id",
+        *CALL_KEY,
         "pos",
-        is_word(F.col("content")).alias("is_word"),
-        length_ms(F.col("start_ms"), F.col("end_ms")).isNull().alias("is_untimed"),
-        F.when(~F.isnan(confidence), confidence).alias("confidence"),
+        word.alias("is_word"),
+        (word & length_ms(F.col("start_ms"), F.col("end_ms")).isNull()).alias("is_untimed"),
+        F.when(word & ~F.isnan(confidence), confidence).alias("confidence"),
     ).distinct()
-    counts = rows.groupBy("audio_key").agg(
-        F.count_distinct("job_id").alias("jobs"),
-        F.count_if(word).alias("word_count"),
-        F.count_if(~word).alias("blank_rows"),
-        F.count_if(word & F.col("is_untimed")).alias("untimed"),
-        F.count_if(word & (confidence < UNSURE_BELOW)).alias("unsure"),
+    counts = {
+        "word_count": F.count_if("is_word"),
+        "blank_rows": F.count_if(~F.col("is_word")),
+        "untimed": F.count_if("is_untimed"),
+        "unsure": F.count_if(confidence < UNSURE_BELOW),
+    }
+    histogram = rows.groupBy("audio_key", "confidence").agg(
+        F.count(confidence).alias("scored"), *(count.alias(name) for name, count in counts.items())
+    )
+    by_confidence = Ordering("audio_key", ["confidence"])
+    marked = by_confidence.mark_middle(by_confidence.arrange(histogram), F.col("scored"), "is_middle")
+    totals = marked.groupBy("audio_key").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.avg(F.when(F.col("is_middle"), confidence)).alias("median_confidence"),
     )
-    medians = exact_medians(rows.where(word), "audio_key", "confidence", "median_confidence")
-    return counts.join(medians, "audio_key", "left")
+    return spoken_words.groupBy("audio_key").agg(F.count_distinct("job_id").alias("jobs")).join(totals, "audio_key")
 
 
 def word_error_rate(spoken_words: DataFrame, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,12 @@ MAX_RULES = 256
 
 _ESCAPE = re.compile(r"\\.", re.DOTALL)
 _ASCII_BOUNDARY = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
+_TOKEN = re.compile(r"\\.|\[(?:\\.|[^\[\]\\])+\]|\((?:\?i?:)?|\{0|.", re.DOTALL)
+_OPTIONAL = ("?", "*", "{0")
+
+# Characters that most sentences lack, so that their absence rules a pattern out quickly.
+DIGIT = "[0-9]"
+_CLUES = (DIGIT, "@", "/", "-")
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,24 @@ class Rule:
         """The regex without boundaries: cheaper, and found in every text that holds an exact match."""
         return self._with_boundary("")
 
+    @property
+    def clues(self) -> frozenset[str]:
+        """Rare characters that every match contains; `DIGIT` stands for any digit. When in doubt, none."""
+        tokens = _TOKEN.findall(self.regex)
+        if "[" in tokens or ("(", "?") in pairwise(tokens):
+            return frozenset()
+        groups = [[set()]]
+        for token, following in pairwise([*tokens, ""]):
+            if token.startswith("("):
+                groups.append([set()])
+            elif token == "|":
+                groups[-1].append(set())
+            else:
+                found = set.intersection(*groups.pop()) if token == ")" else {token}
+                if following not in _OPTIONAL:
+                    groups[-1][-1] |= found
+        return frozenset(_CLUES).intersection(*groups[0])
+
     def _with_boundary(self, boundary: str) -> str:
         return _ESCAPE.sub(lambda escape: boundary if escape[0] == r"\b" else escape[0], self.regex)
 

@@ -8,7 +8,7 @@ segment, combined with one carried value that sums up the group's other segments
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callveil.session import materialize
@@ -33,7 +33,7 @@ class Ordering:
 
     def sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of `value` over the group's earlier rows, 0 for the first."""
-        return self._scan(rows, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.asc)
+        return self._scan(rows, value, name, F.sum, _add, F.asc)
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the greatest `value` of the group's earlier rows, null if there is none."""
@@ -43,6 +43,13 @@ class Ordering:
         """Add the least `value` of the group's later rows, null if there is none."""
         return self._scan(rows, value, name, F.min, F.least, F.desc)
 
+    def mark_middle(self, rows: DataFrame, weight: Column, name: str) -> DataFrame:
+        """Add whether a row holds a middle place of its group, where it stands for `weight` equal values."""
+        after = self._scan(rows, weight, "_after", F.sum, _add, F.desc)
+        balance = F.abs(F.col("_before") - F.col("_after"))
+        is_middle = (weight > 0) & (balance <= weight)
+        return self.sum_before(after, weight, "_before").select(*rows.columns, is_middle.alias(name))
+
     def _scan(
         self,
         rows: DataFrame,
@@ -52,7 +59,7 @@ class Ordering:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column],
     ) -> DataFrame:
-        def passed(partition: Sequence[str], order: Sequence[str]):
+        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -71,19 +78,8 @@ class Ordering:
         )
 
 
-def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """The exact median of each group's non-null values; the mean of the middle two for an even number.
-
-    Spark's `median` holds all distinct values of a group in one task. Here they are counted, and the middle is
-    found by a running sum over the counts.
-    """
-    ordering = Ordering(group, [value])
-    histogram = ordering.arrange(rows.where(F.isnotnull(value)).groupBy(group, value).count())
-    size = F.sum(F.sum("count")).over(Window.partitionBy(group))
-    sizes = histogram.groupBy(group, _SEGMENT).agg(size.alias("size"))
-    ranked = ordering.sum_before(histogram, F.col("count"), "below").join(sizes, [group, _SEGMENT])
-    is_middle = F.col("size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count")))
-    return ranked.where(is_middle).groupBy(group).agg(F.avg(value).alias(name))
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], places: int) -> DataFrame:

@@ -25,20 +25,22 @@ TABLES = {
 }
 
 # Leaves are read as text and converted afterwards, so that one odd value cannot spoil its whole document.
-TRANSCRIPT = """
-    struct<results: struct<
-        transcripts: array<struct<transcript: string>>,
-        items: array<struct<
-            type: string,
-            start_time: string,
-            end_time: string,
-            alternatives: array<struct<
-                content: string,
-                confidence: string,
-                redactions: array<struct<confidence: string, type: string, category: string>>>>>>>>"""
+TRANSCRIPT_ITEM = """
+    struct<
+        type: string,
+        start_time: string,
+        end_time: string,
+        alternatives: array<struct<
+            content: string,
+            confidence: string,
+            redactions: array<struct<confidence: string, type: string, category: string>>>>>"""
 
-# The items are most of a transcript. Jobs that need only the text let the parser skip them.
-TRANSCRIPT_TEXT = "struct<results: struct<transcripts: array<struct<transcript: string>>>>"
+# Building the items takes most of the time to parse a transcript, and few jobs need all of them. So there are
+# three depths: the text alone, the text with each item left as JSON, and everything.
+_VERSIONS = "transcripts: array<struct<transcript: string>>"
+TRANSCRIPT_TEXT = f"struct<results: struct<{_VERSIONS}>>"
+TRANSCRIPT_OUTLINE = f"struct<results: struct<{_VERSIONS}, items: array<string>>>"
+TRANSCRIPT = f"struct<results: struct<{_VERSIONS}, items: array<{TRANSCRIPT_ITEM}>>>"
 
 STORAGE_NOTIFICATION = """
     struct<Records: array<struct<

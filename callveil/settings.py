@@ -52,6 +52,7 @@ class Settings:
         entity_types: The kinds of personal data to hide, or `ALL`.
         redact_audio: Whether recordings with personal data are muted.
         overwrite_original: Replace a recording instead of storing a muted copy.
+        ffmpeg: Path of FFmpeg on the executors, for muting compressed formats; empty mutes only WAV.
         sentiment: Whether on-demand reports carry a sentiment.
         webhook_url: Receiver of whole reports; empty switches the channel off.
         chat_url: Receiver of short chat alerts; empty switches the channel off.
@@ -71,6 +72,7 @@ class Settings:
     entity_types: tuple[str, ...] = ENTITY_TYPES
     redact_audio: bool = True
     overwrite_original: bool = False
+    ffmpeg: str = ""
     sentiment: bool = True
     webhook_url: str = ""
     chat_url: str = ""

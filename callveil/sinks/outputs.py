@@ -10,11 +10,13 @@ from callveil.sinks.tables import KeyedTable, Table
 class Outputs:
     """Everything one job writes: `tables/<name>`, `files/<name>` and a stream's `checkpoint`.
 
-    Run a job again with the same folder to resume it. Different jobs need different folders.
+    Run a job again with the same folder to resume it. Different jobs need different folders. Muted copies go to
+    `files/audio`, or to `audio_root`, which may be the folder of the originals.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, audio_root: str | None = None):
         self.spark, self.root = spark, qualify(spark, root)
+        self.muted_audio = ObjectFolder(qualify(spark, audio_root)) if audio_root else self.files("audio")
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Outputs":

@@ -8,7 +8,7 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from callveil.objects import ObjectFolder
+from callveil.scale.joins import lookup
 
 LOADS_PER_SNAPSHOT = 16
 
@@ -42,32 +43,41 @@ class _Loads:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any load is complete, optionally among those numbered below `before`."""
-        return bool(self._loads(before))
+        return self._newest(before) is not None
 
     def holds(self, load: int) -> bool:
         """Whether load number `load` is complete."""
-        return any(complete.number == load for complete in self._loads())
+        newest = self._newest(before=load + 1)
+        return newest is not None and newest.number == load
 
-    def _loads(self, before: int | None = None) -> list[_Load]:
-        folder, complete = ObjectFolder(self.path), {}
-        for name in folder.children():
+    def _complete_loads(self, before: int | None) -> Iterator[_Load]:
+        """Newest first, and lazily, so that a long history costs one listing and few further requests."""
+        folder = ObjectFolder(self.path)
+        for name in reversed(folder.children()):
             match = _LOAD_FOLDER.fullmatch(name)
             if match and (before is None or int(match[1]) < before) and folder.exists(f"{name}/_SUCCESS"):
-                complete.setdefault(int(match[1]), _Load(int(match[1]), match[2], f"{self.path}/{name}"))
-        return sorted(complete.values())
+                before = int(match[1])
+                yield _Load(before, match[2], f"{self.path}/{name}")
+
+    def _newest(self, before: int | None = None) -> _Load | None:
+        return next(self._complete_loads(before), None)
 
     def _live_loads(self, before: int | None) -> list[_Load]:
         """The latest snapshot and the loads after it."""
-        loads = self._loads(before)
-        return loads[max((at for at, load in enumerate(loads) if load.kind == "snapshot"), default=0) :]
+        live = []
+        for load in self._complete_loads(before):
+            live.append(load)
+            if load.kind == "snapshot":
+                break
+        return live
 
     def _next_number(self) -> int:
-        return max((load.number + 1 for load in self._loads()), default=0)
+        newest = self._newest()
+        return newest.number + 1 if newest else 0
 
     def _write_once(self, rows: DataFrame, number: int, kind: str = "rows") -> _Load:
-        for load in self._loads():
-            if load.number == number:
-                return load
+        if self.holds(number):
+            return self._newest(before=number + 1)
         load = _Load(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex}")
         writer = rows.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(load.path)
@@ -154,17 +164,22 @@ class KeyedTable(_Loads):
     ) -> DataFrame:
         """The current rows, or those before load `before`. With a `schema`, no loads read as empty.
 
-        `among` holds distinct values of some key columns, and narrows the rows before they are shuffled.
+        `among` narrows the result to some keys, or to the distinct values of one key column.
         """
         if schema is not None:
             schema = StructType(_fields(schema)).add("_removed", "boolean").add("_load", "long")
         live = self._live_loads(before)
         versions = self._scan(live, schema)
-        if among is not None:
-            versions = versions.join(among, among.columns, "left_semi").select(*versions.columns)
+        if among is not None and live:
+            versions = self._narrow(versions, among)
         current = self._latest(versions) if len(live) > 1 else versions.where(~F.col("_removed"))
         return current.drop("_removed", "_load")
 
+    def _narrow(self, versions: DataFrame, among: DataFrame) -> DataFrame:
+        if among.columns == self.key:
+            return versions.join(among, self.key, "left_semi").select(*versions.columns)
+        return lookup(versions, among, among.columns[0], self.key, "inner")
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*versions.columns), "_load").alias("row"))
         return newest.select("row.*").where(~F.col("_removed"))

@@ -73,4 +73,4 @@ class FolderBucket:
     @staticmethod
     def _dealt(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
         """Keys are tiny beside the files behind them, so Spark must not size these tasks by their input."""
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, *spread_by)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key, *spread_by))

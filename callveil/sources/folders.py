@@ -4,10 +4,12 @@ Spark's file scan passes over empty files and names that start with `.` or `_`.
 too, by key.
 """
 
+import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from callveil.functions.times import in_utc
 from callveil.session import qualify
@@ -15,6 +17,8 @@ from callveil.settings import DEFAULTS, Settings
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A file stream normally ignores files more than a week older than the newest one.
 _ANY_AGE = "100000d"
@@ -22,14 +26,14 @@ _ANY_AGE = "100000d"
 
 def read_recordings(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The files of the configured media format, shaped like the `recordings` table."""
-    return _as_recordings(_files(spark.read, qualify(spark, root), settings.audio_suffix))
+    return _as_recordings(_scan(spark, spark.read, root, settings.audio_suffix))
 
 
 def watch_recordings(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_recordings` as a stream that gives each new file once, however old its timestamp is."""
-    return _as_recordings(_files(_watcher(spark, files_per_batch), qualify(spark, root), settings.audio_suffix))
+    return _as_recordings(_scan(spark, _watcher(spark, files_per_batch), root, settings.audio_suffix))
 
 
 def read_transcript_files(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,27 +41,32 @@ def read_transcript_files(spark: SparkSession, root: str, settings: Settings = D
 
     Files are read whole. The JSON reader would split them by line or by array element, and hide broken ones.
     """
-    return _as_transcript_files(_files(spark.read, qualify(spark, root), settings.transcript_suffix))
+    return _as_transcript_files(_scan(spark, spark.read, root, settings.transcript_suffix))
 
 
 def watch_transcript_files(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_transcript_files` as a stream that gives each new file once."""
-    files = _files(_watcher(spark, files_per_batch), qualify(spark, root), settings.transcript_suffix)
-    return _as_transcript_files(files)
+    return _as_transcript_files(_scan(spark, _watcher(spark, files_per_batch), root, settings.transcript_suffix))
 
 
-def _watcher(spark: SparkSession, files_per_batch: int | None):
-    reader = spark.readStream.schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
+def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader. Unless the session says otherwise, it is set to list files with one task per core.
+
+    Spark looks up the files of each micro-batch again with one task per file, which takes longer than reading them.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return reader.options(maxFileAge=_ANY_AGE, **limits)
+    return spark.readStream.schema(_FILE).options(maxFileAge=_ANY_AGE, **limits)
 
 
-def _files(reader, root: str, suffix: str) -> DataFrame:
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
     """Scan by suffix, and take each key from `path`, which unlike the file metadata is not URL-encoded."""
+    root = qualify(spark, root)
+    base = posixpath.normpath(re.sub(_SCHEME_AND_HOST, "", root) or "/").rstrip("/")
     scan = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*" + _literal(suffix))
-    base = re.sub(_SCHEME_AND_HOST, "", root)
     return scan.load(_literal(root)).select(
         F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
         in_utc(F.col("modificationTime")).alias("modified_at"),

@@ -20,19 +20,24 @@ class Warehouse:
         """A table, read with its declared schema."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows take far longer to process than to read, ready for work on all cores."""
+        return self._on_all_cores(self.table(name), name)
+
     def transcript_files(self) -> DataFrame:
-        """The transcript files, ready for parsing on all cores."""
-        return self._on_all_cores(self.table("transcript_files"), "transcript_key")
+        """The transcript files, ready for parsing."""
+        return self.spread("transcript_files")
 
-    def documents(self) -> DataFrame:
-        """The untimed texts, ready for searching on all cores."""
-        return self._on_all_cores(self.table("documents"), "doc_id")
+    def deliveries(self) -> DataFrame:
+        """The storage notifications, ready for parsing."""
+        return self.spread("object_events")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
         """A table as a stream of its files. The braces make a pattern, which also matches a single file."""
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**limits)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._on_all_cores(rows, name) if spread else rows
 
     def rules(self) -> tuple[Rule, ...]:
         """The detection rules."""
@@ -46,7 +51,8 @@ class Warehouse:
         """The transcript files, by key."""
         return TableBucket(self.transcript_files, "transcript_key", "body")
 
-    def _on_all_cores(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal out a table that has too few splits to occupy the cluster. A large one is never shuffled."""
+    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out, by its id, a table with too few splits to occupy the cluster. A large one is not shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+        splits = self.table(name).rdd.getNumPartitions()
+        return rows if 2 * splits > cores else rows.repartition(cores, rows.columns[0])
