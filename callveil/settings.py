@@ -1,7 +1,7 @@
 """The settings of one deployment, checked once when they are created."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from numbers import Real
 
 from callveil.vocabulary import ALL_TYPES, ENTITY_TYPES, MEDIA_FORMATS
@@ -81,6 +81,10 @@ class Settings:
         check_percentage(self.sample_percent)
         check_media_format(self.media_format)
         object.__setattr__(self, "entity_types", resolve_entity_types(self.entity_types))
+        # The text "false" in a settings file would otherwise switch overwriting on.
+        for field in fields(self):
+            if field.type in (bool, str) and not isinstance(getattr(self, field.name), field.type):
+                raise ValueError(f"{field.name} must be a {field.type.__name__}")
         names = ("audio_bucket", "transcripts_bucket", "transcript_suffix", "default_language", "writer_name")
         for name in names:
             if not getattr(self, name):

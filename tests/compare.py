@@ -50,3 +50,13 @@ def files_in(folder) -> dict[str, bytes]:
 def plan_of(frame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def table_distance(source, target) -> int:
+    """Edit distance by the textbook table."""
+    row = list(range(len(target) + 1))
+    for done, left in enumerate(source, start=1):
+        above, row = row, [done]
+        for place, right in enumerate(target):
+            row.append(min(above[place] + (left != right), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]

@@ -16,11 +16,12 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # The clocks go forward in this zone within the sample data, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -56,17 +57,11 @@ def warehouse(spark, sample_dir, tmp_path):
     return lambda **tables: Warehouse(spark, write_warehouse(tmp_path / "in", sample_dir, **tables))
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Keeps small data spread out: no automatic broadcasts, and no merging of shuffle partitions."""
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "12",
-    }
-    before = {name: spark.conf.get(name) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def spread_spark(spark):
+    """A session that treats small data like large: no automatic broadcasts, no merging of shuffle partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    return session

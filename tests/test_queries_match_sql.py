@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from callveil.queries.catalog import QUERIES
@@ -7,15 +9,24 @@ from callveil.queries.sql import stated_queries, statement
 from tests.compare import ask_duckdb, assert_same_rows
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_data(spark, sample_dir, name):
-    expected = ask_duckdb(sample_dir, statement(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def answers(request, spark, sample_dir, spread_spark, awkward_dir):
+    """Both answers for each selected test. Queries this small mostly wait, so a few run side by side."""
+    inputs = {"sample": (spark, sample_dir), "awkward": (spread_spark, awkward_dir)}
+
+    def answer(data, name):
+        session, data_dir = inputs[data]
+        return QUERIES[name](session, data_dir).toArrow(), ask_duckdb(data_dir, statement(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["data"], case["name"]): pool.submit(answer, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_data_spread_over_many_partitions(spark, awkward_dir, as_if_large, name):
-    expected = ask_duckdb(awkward_dir, statement(name))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_matches_its_statement(answers, data, name):
+    actual, expected = answers[data, name].result()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(actual, expected)
