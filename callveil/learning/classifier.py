@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import once
-from callveil.objects import ObjectFolder
 from callveil.session import materialize, run_together
 from callveil.sinks.outputs import Outputs
 

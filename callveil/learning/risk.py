@@ -1,6 +1,7 @@
 """Predict from the bucket listing alone which recordings hold personal data, to transcribe those first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.functions.keys import folder_of, is_original
@@ -12,9 +13,6 @@ from callveil.sinks.outputs import Outputs
 
 TRAINING = Training(buckets=1 << 12, iterations=12, penalty=2e-3)
 
-# Risks are given to four decimals, so the ROC curve has at most 10,001 points whatever the number of rows.
-_RISK_DECIMALS = 4
-
 
 def _with_features(recordings: DataFrame) -> DataFrame:
     """Folder, time and size. A size sets every step up to its own, so that similar sizes share features."""
@@ -31,7 +29,7 @@ def _with_features(recordings: DataFrame) -> DataFrame:
 def predict_risk(recordings: DataFrame, classifier: Classifier) -> DataFrame:
     """Add `risk`, the probability that a recording holds personal data."""
     scored = classifier.predict(_with_features(recordings))
-    return scored.select(*recordings.columns, F.round(score_of("true"), _RISK_DECIMALS).alias("risk"))
+    return scored.select(*recordings.columns, score_of("true").alias("risk"))
 
 
 def learn_recording_risk(
@@ -61,10 +59,7 @@ def learn_recording_risk(
 
 def _area_under_roc(tested: DataFrame) -> DataFrame:
     """The chance that a recording with personal data outranks one without, ties counting half."""
-    points = tested.groupBy("risk").agg(
-        F.count_if("contains_pii").alias("hits"), F.count_if(~F.col("contains_pii")).alias("misses")
-    )
-    outranked = F.sum("misses").over(Window.orderBy("risk")) - F.col("misses") / 2
-    area = F.try_divide(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits").cast("double") * F.sum("misses"))
-    rows = F.zeroifnull(F.sum(F.col("hits") + F.col("misses")))
-    return points.withColumn("outranked", outranked).agg(rows.alias("rows"), area.alias("area_under_roc"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    area = evaluator.evaluate(tested.withColumn("label", F.col("contains_pii").cast("double")))
+    has_both = F.bool_or("contains_pii") & ~F.bool_and("contains_pii")
+    return tested.agg(F.count("*").alias("rows"), F.when(has_both, area).alias("area_under_roc"))

@@ -110,7 +110,7 @@ def announced_key(settings: Settings = DEFAULTS) -> Column:
 
 
 def route_events(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `route`: `rejected`, `transcribe`, `analyze` or `ignored`. Each record is judged by itself."""
+    """Add `route`: `rejected`, `transcribe`, `analyze` or `ignored`. No record affects another."""
     route = (
         F.when(~is_from_storage(), "rejected")
         .when(is_upload(settings) & F.lit(settings.auto_transcribe), "transcribe")

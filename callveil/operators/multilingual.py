@@ -1,5 +1,6 @@
 """Detect personal data in each call's own languages, including names that no cue announces."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -42,15 +43,17 @@ def detect_in_any_language(
     callers switch and requests can be wrong. Capitalized words that no `pattern` claims are names if several
     stand together (`capitals`), or if callers have mostly introduced themselves by that word (`known_name`).
     """
-    asked = lookup(materialize(calls.select(*CALL_KEY, "text")), requested_languages(requests), "audio_key", ["job_id"])
+    asked = lookup(calls.select(*CALL_KEY, "text"), requested_languages(requests), "audio_key", ["job_id"])
     spoken = asked.fillna({"language": settings.default_language.partition("-")[0].lower()})
-    found = materialize(
-        spoken.select("*", once(_patterns(languages)).alias("patterns")).select(
-            *CALL_KEY, "language", F.inline(F.concat("patterns", _unclaimed_capitals(F.col("patterns"))))
-        )
+    candidates = spoken.select("*", once(_patterns(languages)).alias("patterns")).select(
+        *CALL_KEY, "language", F.inline(F.concat("patterns", _unclaimed_capitals(F.col("patterns"))))
     )
+    # Names are compared by hash, so that nothing readable reaches the shared folder.
+    words = F.transform(F.split("value", " +"), lambda word: F.xxhash64(F.lit(secrets.token_hex(16)), word))
+    found = materialize(candidates.withColumn("words", words).drop("value"))
     is_undecided = F.isnull("evidence")
-    recognized = lookup(found.where(is_undecided), _known_names(found), "value", ["job_id"], "inner")
+    undecided = found.where(is_undecided).withColumn("word", F.col("words")[0])
+    recognized = lookup(undecided, _known_names(found), "word", ["job_id"], "inner").drop("word")
     spans = found.where(~is_undecided).unionByName(recognized.fillna({"evidence": "known_name"}))
     return spans.where(F.col("entity_type").isin(*settings.entity_types)).select(
         *CALL_KEY,
@@ -93,7 +96,7 @@ def _unclaimed_capitals(patterns: Column) -> Column:
 def _known_names(found: DataFrame) -> DataFrame:
     """The words that, over all calls, mostly stand behind a cue for a name."""
     announced = F.count_if(F.col("evidence") == "pattern")
-    words = found.select(F.explode(F.split("value", " +")).alias("value"), "evidence")
-    counted = words.groupBy("value").agg(announced.alias("announced"), F.count("*").alias("seen"))
+    words = found.select(F.explode("words").alias("word"), "evidence")
+    counted = words.groupBy("word").agg(announced.alias("announced"), F.count("*").alias("seen"))
     enough = F.greatest(F.lit(MIN_ANNOUNCEMENTS), MIN_ANNOUNCED_SHARE * F.col("seen"))
-    return counted.where(F.col("announced") >= enough).select("value")
+    return counted.where(F.col("announced") >= enough).select("word")

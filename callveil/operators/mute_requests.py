@@ -1,6 +1,6 @@
 """Check mute requests, and reduce them to the stretches that must be silent. No audio is read here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
@@ -63,7 +63,7 @@ def number_stretches(intervals: DataFrame) -> DataFrame:
     return counted.select(*intervals.columns, (F.col("gaps") + after_gap).cast("int").alias("stretch_pos"))
 
 
-def merge_stretches(intervals: DataFrame, *measures) -> DataFrame:
+def merge_stretches(intervals: DataFrame, *measures: Column) -> DataFrame:
     """The disjoint stretches that the closed intervals of each key cover, with any further aggregates."""
     bounds = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
     return number_stretches(intervals).groupBy("audio_key", "stretch_pos").agg(*bounds, *measures)

@@ -33,6 +33,11 @@ def open_channels(settings: Settings) -> list[str]:
     return [channel for channel, url in ((WEBHOOK, settings.webhook_url), (CHAT, settings.chat_url)) if url]
 
 
+def is_notified(settings: Settings) -> Column:
+    """The column `notified`: whether a row's `status` puts anything into the outbox; never null."""
+    return (is_pii().eqNullSafe(True) & F.lit(bool(open_channels(settings)))).alias("notified")
+
+
 def webhook_payloads(reports: DataFrame, settings: Settings) -> DataFrame:
     """The whole report as JSON for each transcript with personal data; no rows without a webhook address."""
     due = reports.where(is_pii() & F.lit(WEBHOOK in open_channels(settings)))

@@ -142,8 +142,8 @@ def hidden_items(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def mark_hidden_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per word, still readable, with its `place` among the call's words and whether it `is_hidden`."""
-    flags = F.flatten(_items(lambda _: F.lit([False]), lambda stretch: F.array_repeat(F.lit(True), _word_count(stretch))))
-    marked = F.zip_with("words", flags, lambda word, is_hidden: word.withField("is_hidden", is_hidden))
+    flags = _items(lambda _: F.lit([False]), lambda stretch: F.array_repeat(F.lit(True), _word_count(stretch)))
+    marked = F.zip_with("words", F.flatten(flags), lambda word, is_hidden: word.withField("is_hidden", is_hidden))
     rows = _with_hidden(calls, rules).select(*CALL_KEY, F.posexplode(marked).alias("place", "word"))
     return rows.select(*CALL_KEY, "place", "word.*")
 

@@ -62,12 +62,12 @@ def merge_bucket_state(deliveries: DataFrame, outputs: Outputs) -> None:
 
     touched = changes.select(*_OBJECT).distinct()
     contenders = changes.unionByName(objects.read(changes.schema, among=touched))
-    counted = creations.read(created.schema).join(touched, _OBJECT, "left_semi").select(*_OBJECT, F.lit(1).alias("version"))
+    counted = creations.read(created.schema).groupBy(*_OBJECT).count().join(touched, _OBJECT, "left_semi")
     rank = F.struct("last_event_time", (~F.col("present")).alias("removed"), "size_bytes", "present")
     merged = (
         contenders.unionByName(counted, allowMissingColumns=True)
         .groupBy(*_OBJECT)
-        .agg(F.max(rank).alias("decided"), F.count("version").alias("versions"))
+        .agg(F.max(rank).alias("decided"), F.zeroifnull(F.max("count")).alias("versions"))
         .select(*_OBJECT, "decided.present", "decided.last_event_time", "decided.size_bytes", "versions")
     )
     objects.upsert(merged)

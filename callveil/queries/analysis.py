@@ -98,7 +98,8 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment label and four scores for every transcript with a text."""
     tables = Warehouse(spark, data_dir)
     texts = transcripts.having_text(transcripts.read_texts(tables.transcript_files()))
-    return sentiment.score_sentiment(texts.select("transcript_key", "transcript_text"), tables.table("sentiment_lexicon"))
+    lexicon = tables.table("sentiment_lexicon")
+    return sentiment.score_sentiment(texts.select("transcript_key", "transcript_text"), lexicon)
 
 
 def webhook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

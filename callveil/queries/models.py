@@ -34,6 +34,6 @@ def learn_entity_type_from_context(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def learn_recording_pii_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recording's chance of holding personal data, judged before transcribing it."""
+    """Each recording's chance of holding personal data, estimated before transcribing it."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "risk-model")
     return risk.learn_recording_risk(tables.table("recordings"), tables.transcript_files(), outputs)

@@ -1,4 +1,6 @@
-SELECT 'intake' AS stage, delivery_id AS source_id, record_pos AS pos, audio_key, outcome AS event, received_at AS logged_at
+SELECT
+    'intake' AS stage, delivery_id AS source_id, record_pos AS pos,
+    audio_key, outcome AS event, received_at AS logged_at
 FROM auto_transcribe_stream JOIN storage_records USING (delivery_id, record_pos)
 UNION ALL
 SELECT 'backfill', request_id, key_pos, audio_key, if(is_stored, 'STARTED', 'ERROR'), received_at

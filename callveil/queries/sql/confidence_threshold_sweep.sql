@@ -1,5 +1,7 @@
 WITH best AS (
-    SELECT transcript_key, detection_pos, start_ms, end_ms, max(confidence) AS confidence FROM pii_detections GROUP BY ALL
+    SELECT transcript_key, detection_pos, start_ms, end_ms, max(confidence) AS confidence
+    FROM pii_detections
+    GROUP BY ALL
 ), per_file AS (
     SELECT
         threshold_percent,

@@ -1,5 +1,7 @@
 WITH paused AS (
-    SELECT *, event_time >= lag(event_time) OVER (PARTITION BY audio_key ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+    SELECT
+        *,
+        event_time >= lag(event_time) OVER (PARTITION BY audio_key ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
     FROM (SELECT DISTINCT object_key AS audio_key, event_time FROM storage_records WHERE is_upload)
     WHERE event_time IS NOT NULL
 )

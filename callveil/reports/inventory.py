@@ -38,7 +38,8 @@ def missing_backfill_batches(
     recordings: DataFrame, files: DataFrame, batch_size: int = 25, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The non-empty recordings without any transcript, in batches per folder, oldest first."""
-    transcribed = with_suffix(files, settings).select(audio_key_of(F.col("transcript_key"), settings).alias("audio_key"))
+    audio_key = audio_key_of(F.col("transcript_key"), settings)
+    transcribed = with_suffix(files, settings).select(audio_key.alias("audio_key"))
     pending = (
         recordings.where(is_original(F.col("audio_key"), settings) & (F.col("size_bytes") > 0))
         .join(transcribed, "audio_key", "left_anti")

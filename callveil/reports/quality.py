@@ -116,8 +116,8 @@ def evaluate_rules(reviews: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     kinds = {"predicted": F.col("predicted"), "labelled": F.col("labelled")}
     kinds["hits"] = F.array_intersect(*kinds.values())
-    by_kind = F.map_from_arrays(F.lit(list(kinds)), F.array(*(of_kind["entity_type"] for of_kind in kinds.values())))
-    tallies = spans.select(F.explode(by_kind).alias("kind", "types")).select("kind", F.explode("types").alias("entity_type"))
+    by_kind = spans.select(*(of_kind["entity_type"].alias(kind) for kind, of_kind in kinds.items()))
+    tallies = by_kind.unpivot([], list(kinds), "kind", "types").select("kind", F.explode("types").alias("entity_type"))
     # A rule that never fires still gets its row.
     rule_types = F.explode(F.lit([rule.entity_type for rule in rules])).alias("entity_type")
     known = reviews.sparkSession.range(1, numPartitions=1).select(rule_types)

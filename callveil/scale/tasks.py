@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,16 @@ from pyspark.sql.types import StructType
 FLUSH_BYTES = 32 * 1024 * 1024
 
 
+def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows over the whole cluster by `columns`, however few bytes they have.
+
+    For rows that stand for a file to open or a message to send, which Spark would pack into one task by size.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, F.xxhash64(*columns))
+
+
 def extend_rows(
     rows: DataFrame,
     compute: Callable[..., dict],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callveil.objects import ObjectFolder
 from callveil.scale.joins import as_build_side, lookup
-from callveil.scale.tasks import extend_rows
+from callveil.scale.tasks import deal_out, extend_rows
 
 # Each row that asks for an object costs a pass over the whole file, so a key turns hot early.
 _FETCHES_PER_SHARD = 64
@@ -63,14 +63,9 @@ class FolderBucket:
         def check(name: str | None) -> dict:
             return {"stored": name is not None and self.folder.exists(name)}
 
-        return extend_rows(self._dealt(rows, key, spread_by), check, [key], "stored boolean")
+        return extend_rows(deal_out(rows, key, *spread_by), check, [key], "stored boolean")
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        named = self._dealt(rows.where(F.col(key).isNotNull()), key, spread_by)
+        named = deal_out(rows.where(F.isnotnull(key)), key, *spread_by)
         read = extend_rows(named, lambda name: {"content": self.folder.read(name)}, [key], "content binary")
         return read.where(F.col("content").isNotNull())
-
-    @staticmethod
-    def _dealt(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-        """Keys are tiny beside the files behind them, so Spark must not size these tasks by their input."""
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key, *spread_by))

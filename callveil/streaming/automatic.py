@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callveil.operators.analysis import analysis_errors, analysis_report, is_analyzed, is_pii, lookup_transcripts
+from callveil.operators.analysis import analysis_errors, analysis_report, is_analyzed, lookup_transcripts
 from callveil.operators.audit import intake_entries, log_entries
 from callveil.operators.events import (
     RECORD_KEY,
@@ -20,7 +20,7 @@ from callveil.operators.events import (
     unpack_deliveries,
 )
 from callveil.operators.intake import JOB_COLUMNS, jobs_for_uploads, screen_uploads
-from callveil.operators.notifications import open_channels, outbox
+from callveil.operators.notifications import is_notified, outbox
 from callveil.plans.muting import check_mutable, mute_reported
 from callveil.plans.protecting import Protection
 from callveil.scale.joins import lookup
@@ -98,8 +98,7 @@ def start_auto_analyze(
         muted = mute_reported(analyzed, recordings, outputs, settings, number)
         handled = analyzed.drop("received_at").join(muted, "transcript_key", "left")
         per_record = lookup(arrivals, handled, "transcript_key", RECORD_KEY, "inner")
-        notified = is_pii() & F.lit(bool(open_channels(settings)))
-        reports = outputs.table("reports").append(per_record.withColumn("notified", notified), number)
+        reports = outputs.table("reports").append(per_record.select("*", is_notified(settings)), number)
 
         unreadable = log_entries(reports.where(~is_analyzed()), "analysis", "status", *RECORD_KEY)
         unmuted = log_entries(reports.where(F.col("mute_status") != MUTED), "mute", "mute_status", *RECORD_KEY)
@@ -128,8 +127,8 @@ def start_protecting_uploads(deliveries: DataFrame, protection: Protection, ever
         )
         outcomes = protection.run(keys, number)
         failures = outcomes.where(~F.col("outcome").isin(CLEAN, MUTED, MUTING_OFF)).select("audio_key", "outcome")
-        judged = lookup(uploads, failures, "audio_key", RECORD_KEY)
-        noteworthy = judged.withColumn("outcome", F.coalesce("skip_reason", "outcome")).where(F.isnotnull("outcome"))
+        matched = lookup(uploads, failures, "audio_key", RECORD_KEY)
+        noteworthy = matched.withColumn("outcome", F.coalesce("skip_reason", "outcome")).where(F.isnotnull("outcome"))
         outputs.table("audit_log").append(intake_entries(noteworthy), number)
 
     return _on_records(deliveries, outputs, handle, every)

@@ -34,7 +34,8 @@ def start_event_dedup(deliveries: DataFrame, outputs: Outputs, every: str | None
 
     Unusable records go to `quarantine`, also once each.
     """
-    records = unpack_deliveries(deliveries).select(*RECORD_KEY, "received_at", *EVENT_KEY, event_problem().alias("problem"))
+    problem = event_problem().alias("problem")
+    records = unpack_deliveries(deliveries).select(*RECORD_KEY, "received_at", *EVENT_KEY, problem)
     origin = F.when(F.isnotnull("problem"), F.concat_ws("/", *RECORD_KEY))
     first_seen = records.withColumn("origin", origin).dropDuplicates([*EVENT_KEY, "origin"])
 

@@ -52,8 +52,8 @@ TYPES = ["NAME", "PIN", "CREDIT_DEBIT_NUMBER", "CREDIT_DEBIT_NUMBER", "CREDIT_DE
 BAD_TIMES = [None, "", "-1", "1.", ".5", "1e1", " 1", "1\n", "1,5", "1234567890", "١"]
 
 
-def tables() -> dict[str, list[tuple]]:
-    dice = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    dice = random.Random(seed)
     return {
         "recordings": _recordings(dice),
         "transcript_files": _transcript_files(dice),
@@ -147,9 +147,14 @@ def _transcript_files(dice):
     ]
     files = [stored(key, transcript(_items(dice)), dice.choice([70, 1500, 1501, 11600])) for key in KEYS[1:]]
     files += [stored(f"queue/{n}.wav", body) for n, body in enumerate(odd_bodies)]
-    namesakes = ["ivr/redacted-hot.wav.json", "ivr/hot.wav.json", "redacted-ivr/hot.wav.txt", "b/redacted-call-1.wav.json"]
-    bodies = [transcript([tag("2", "2.5", "NAME")]), "broken", good, good]
-    return [*files, stored(HOT, good), *zip(namesakes, map(at, [0, 9, 0, 70]), bodies), ("redacted-.JSON", at(0), good)]
+    oddly_named = [
+        ("ivr/redacted-hot.wav.json", at(0), transcript([tag("2", "2.5", "NAME")])),
+        ("ivr/hot.wav.json", at(9), "broken"),
+        ("redacted-ivr/hot.wav.txt", at(0), good),
+        ("b/redacted-call-1.wav.json", at(70), good),
+        ("redacted-.JSON", at(0), good),
+    ]
+    return [*files, stored(HOT, good), *oddly_named]
 
 
 def _spoken_words(dice):
@@ -158,7 +163,8 @@ def _spoken_words(dice):
         contents = " ".join(dice.sample(SAYINGS, dice.choice([1, 1, 2]))).split(" ")
         contents.insert(dice.randrange(len(contents)), dice.choice([None, "", "", " ", "um "]))
         for place, content in enumerate([None, ""] if job_id % 23 == 0 else contents):
-            start, end = dice.choice([(400 * place, 400 * place + 300)] * 30 + [(None, 5), (9, None), (9, 5), (700, 700)])
+            odd_times = [(None, 5), (9, None), (9, 5), (700, 700)]
+            start, end = dice.choice([(400 * place, 400 * place + 300)] * 30 + odd_times)
             confidence = dice.choice([None, float("nan"), 0.5, 0.25, dice.random()])
             pos = place + place // 6
             rows.append((job_id, key, pos, start, end, content, confidence, at(dice.randrange(3))))
@@ -215,10 +221,12 @@ def _mute_requests(dice):
 def _delivery_attempts(dice):
     statuses = [200, 299, 199, 300, 500, 500, 503, None, None]
     channels = ["webhook", "chat", "chat", "pager"]
-    return [
-        (n, at(dice.randrange(60) * 50.01), f"redacted-{_any_key(dice)}.json", *map(dice.choice, (channels, statuses)), None)
-        for n in range(260)
-    ]
+
+    def attempt(attempt_id):
+        time, key = at(dice.randrange(60) * 50.01), f"redacted-{_any_key(dice)}.json"
+        return attempt_id, time, key, dice.choice(channels), dice.choice(statuses), None
+
+    return [attempt(n) for n in range(260)]
 
 
 def _reviewed_calls():

@@ -83,7 +83,8 @@ def test_one_call_from_transcript_to_report_and_muted_audio(warehouse, outputs):
 @pytest.mark.parametrize("settings", [Settings(), Settings(sentiment=False)])
 def test_reports_survive_without_sentiment(warehouse, outputs, settings):
     def failing(texts):
-        return texts.withColumns({name: F.raise_error("made-up failure") for name in ("sentiment", *sentiment.SCORE_COLUMNS)})
+        columns = ("sentiment", *sentiment.SCORE_COLUMNS)
+        return texts.withColumns(dict.fromkeys(columns, F.raise_error("made-up failure")))
 
     tables = warehouse(transcript_files=[stored("a.wav", PIN_CALL)], analyze_requests=[(1, at(0), "a.wav")])
     requests = tables.table("analyze_requests")
@@ -93,7 +94,8 @@ def test_reports_survive_without_sentiment(warehouse, outputs, settings):
 
 def test_a_long_word_list_scores_like_a_short_one(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sentiment, "MAX_INLINE_TERMS", 5)
-    assert_same_rows(QUERIES["score_sentiment"](spark, awkward_dir), ask_duckdb(awkward_dir, statement("score_sentiment")))
+    expected = ask_duckdb(awkward_dir, statement("score_sentiment"))
+    assert_same_rows(QUERIES["score_sentiment"](spark, awkward_dir), expected)
 
 
 def test_switched_off_steps_give_no_rows_and_numbers_keep_their_spelling(warehouse):
@@ -154,7 +156,8 @@ def test_a_newer_run_replaces_the_stored_transcript_and_hidden_words_are_gone(wa
     older, newer = spoken(9, "a/x.wav", "pin 4821"), spoken(1, "a/x.wav", "pin 7777 or 000-12-3456.", minutes=5)
     words = warehouse(spoken_words=older + newer).table("spoken_words")
     for so_far in (words.where("job_id = 9"), words):
-        transcribing.store_redacted_transcripts(gather_newest_calls(so_far), rules, outputs, Settings(entity_types="SSN"))
+        calls = gather_newest_calls(so_far)
+        transcribing.store_redacted_transcripts(calls, rules, outputs, Settings(entity_types="SSN"))
     ((key, body),) = rows(outputs.keyed_table("transcripts", "transcript_key").read(), "transcript_key", "body")
     assert files_in(outputs.files("transcripts")) == {key: body.encode()} and "3456" not in body
     results = json.loads(body)["results"]
@@ -165,7 +168,8 @@ def test_a_newer_run_replaces_the_stored_transcript_and_hidden_words_are_gone(wa
 def test_the_latest_request_owns_the_copy_even_if_an_older_one_comes_later(warehouse, outputs):
     requests = [(1, at(9), "a.wav", [("0", "0")]), (2, at(1), "a.wav", [("0.001", "9")]), (3, at(9), "a.wav", [])]
     requests += [(4, at(0), "broken.wav", [("0", "1")]), (5, at(0), "../a.wav", [("0", "1")])]
-    tables = warehouse(mute_requests=requests, recordings=[recording("a.wav", wav([5, 5])), recording("broken.wav", b"?")])
+    recordings = [recording("a.wav", wav([5, 5])), recording("broken.wav", b"?")]
+    tables = warehouse(mute_requests=requests, recordings=recordings)
     everything = tables.table("mute_requests")
     for received in (everything, everything.where("request_id > 1")):
         muting.mute_recordings(received, tables.audio_bucket(), outputs)
@@ -212,7 +216,11 @@ def test_a_backfill_runs_from_audio_to_alerts_with_a_recognizer_of_ones_own(ware
 
     tables = warehouse(
         recordings=[recording("a.wav", wav([5] * 4)), recording("broken.wav", b"?")],
-        transcribe_requests=[(1, at(0), ["a.wav", "broken.wav"], "es-US"), (2, at(1), ["a.wav"], "es-US"), (3, at(2), None, "")],
+        transcribe_requests=[
+            (1, at(0), ["a.wav", "broken.wav"], "es-US"),
+            (2, at(1), ["a.wav"], "es-US"),
+            (3, at(2), None, ""),
+        ],
     )
     bucket, requests = tables.audio_bucket(), tables.table("transcribe_requests")
     flow = protecting.Protection(bucket, protecting.calls_from_audio(bucket, recognizer), rules, outputs, BOTH_CHANNELS)
@@ -256,22 +264,28 @@ def test_the_http_transport_posts_json_and_reports_refusals(monkeypatch):
 
 
 def test_the_index_finds_calls_by_value_but_only_with_its_secret(spark, warehouse, outputs, rules):
-    calls = spoken(1, "a.wav", "+1 (202) 555-0143") + spoken(2, "b.wav", "202-555-0143") + spoken(3, "c.wav", "202-555-0144")
+    calls = spoken(1, "a.wav", "+1 (202) 555-0143") + spoken(2, "b.wav", "202-555-0143")
+    calls += spoken(3, "c.wav", "202-555-0144")
     index = indexing.index_identifiers(warehouse(spoken_words=calls).table("spoken_words"), rules, "made-up", outputs)
     asked = spark.createDataFrame([("PHONE", "202 555 0143")], "entity_type string, value string")
     assert rows(find_calls(index, asked, "made-up"), "audio_key") == [("a.wav",), ("b.wav",)]
     assert find_calls(index, asked, "another").isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "time", "merge", "read"),
-    [
-        ("merge_bucket_state", "object_events", "received_at", merging.merge_bucket_state, merging.bucket_state),
-        ("upsert_report_table", "transcript_files", "modified_at", merging.upsert_report_table, merging.current_reports),
-    ],
-)
-def test_state_does_not_depend_on_the_order_or_repeats_of_loads(spark, awkward_dir, outputs, name, table, time, merge, read):
-    early, late = merging.loads_by_time(Warehouse(spark, awkward_dir).table(table), time, 2)
-    for load in (late, early, early):
-        merge(load, outputs)
-    assert_same_rows(read(outputs), ask_duckdb(awkward_dir, statement(name)))
+def shuffled_loads(table, time):
+    early, late = merging.loads_by_time(table, time, 2)
+    return late, early, early
+
+
+def test_bucket_state_does_not_depend_on_the_order_or_repeats_of_loads(spark, awkward_dir, outputs):
+    for load in shuffled_loads(Warehouse(spark, awkward_dir).deliveries(), "received_at"):
+        merging.merge_bucket_state(load, outputs)
+    assert_same_rows(merging.bucket_state(outputs), ask_duckdb(awkward_dir, statement("merge_bucket_state")))
+    rejected = rows(outputs.table("quarantine").read())
+    assert len(set(rejected)) == len(rejected) > 0
+
+
+def test_current_reports_do_not_depend_on_the_order_or_repeats_of_loads(spark, awkward_dir, outputs):
+    for load in shuffled_loads(Warehouse(spark, awkward_dir).transcript_files(), "modified_at"):
+        merging.upsert_report_table(load, outputs)
+    assert_same_rows(merging.current_reports(outputs), ask_duckdb(awkward_dir, statement("upsert_report_table")))

@@ -58,7 +58,7 @@ def test_tagger(sample, outputs, warehouse, rules):
         for start, end in (match.span() for match in re.finditer("[^ ]+", review.excerpt or "")):
             tokens.append((review.review_id, start, end))
             if review.held_out and review.pii_spans is not None:
-                types = [span.entity_type for span in review.pii_spans if span.span_start < end and start < span.span_end]
+                types = [entity_type for first, past, entity_type in review.pii_spans if first < end and start < past]
                 pairs.append((min(types, default="NONE"), predicted[tokens[-1]]))
     f1 = 2 * sum(true == guess != "NONE" for true, guess in pairs) / sum(2 - pair.count("NONE") for pair in pairs)
     assert sorted(predicted) == sorted(tokens)
@@ -82,7 +82,8 @@ def test_entity_types(sample, outputs):
 def test_entity_types_are_predicted_for_every_detection_of_awkward_files(spark, awkward_dir):
     expected = ask_duckdb(awkward_dir, statement("pii_detections") + " WHERE redaction_pos = 0").to_pylist()
     predictions = QUERIES["learn_entity_type_from_context"](spark, awkward_dir)
-    assert rows(predictions.where("predicted_type IS NOT NULL"), "transcript_key", "detection_pos", "known_type") == sorted(
+    assert predictions.where("predicted_type IS NULL").isEmpty()
+    assert rows(predictions, "transcript_key", "detection_pos", "known_type") == sorted(
         ((row["transcript_key"], row["detection_pos"], row["entity_type"]) for row in expected), key=repr
     )
 

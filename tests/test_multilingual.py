@@ -24,8 +24,8 @@ def test_calls_are_searched_in_their_requested_and_spoken_languages(warehouse):
     )
     calls, asked = gather_calls(tables.table("spoken_words")), tables.table("transcribe_requests")
     found = [
-        (row.audio_key, row.language, row.entity_type, CALLS[row.audio_key][row.span_start : row.span_end], row.evidence)
-        for row in detect_in_any_language(calls, asked).collect()
+        (key, language, entity_type, CALLS[key][start:end], evidence)
+        for _, key, language, entity_type, start, end, evidence in detect_in_any_language(calls, asked).collect()
     ]
     assert sorted(found) == [
         ("cued.wav", "en", "NAME", "Zelda", "pattern"),

@@ -85,7 +85,8 @@ def test_auto_transcribe(in_waves, static, outputs):
 
 def test_auto_analyze(in_waves, static, outputs):
     def start(new):
-        return automatic.start_auto_analyze(new, static.transcript_bucket(), static.audio_bucket(), outputs, BOTH_CHANNELS)
+        buckets = static.transcript_bucket(), static.audio_bucket()
+        return automatic.start_auto_analyze(new, *buckets, outputs, BOTH_CHANNELS)
 
     in_waves("object_events", start, "quarantine")
     reports = outputs.table("reports").read()
@@ -210,7 +211,8 @@ def test_a_watched_folder_of_transcripts_feeds_the_muting_job(spark, tmp_path, o
     folder.write("a b.wav", wav([5, 5, 5]))
     for key, body in [("redacted-a b.wav.json", transcript([tag("0", "0.001", "PIN")])), ("cut.json", "{")]:
         folder.write(key, body.encode())
-        folders.stream_transcripts(watch_transcript_files(spark, folder.root), outputs, BOTH_CHANNELS).awaitTermination()
+        new_files = watch_transcript_files(spark, folder.root)
+        folders.stream_transcripts(new_files, outputs, BOTH_CHANNELS).awaitTermination()
     assert rows(outputs.table("reports").read(), "audio_key", "status") == [("a b.wav", "PII"), ("cut", "BAD_JSON")]
     assert rows(outputs.table("quarantine").read(), "transcript_key") == [("cut.json",)]
     assert rows(outputs.table("outbox").read(), "channel") == [("chat",), ("webhook",)]
