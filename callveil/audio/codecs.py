@@ -2,25 +2,32 @@
 
 import os
 import re
+import shutil
 import subprocess
 from dataclasses import dataclass
 
 from callveil.audio.wav import NotPlayable, Wav
 
-# How the files of each compressed format begin.
-_SIGNATURES = {
-    "mp3": rb"ID3|\xff[\xe2\xe3\xf2\xf3\xfa\xfb]",
-    "mp4": rb"....ftyp",
-    "flac": rb"fLaC",
-    "amr": rb"#!AMR",
-    "ogg": rb"OggS",
-    "webm": rb"\x1a\x45\xdf\xa3",
+# How the files of each compressed format begin: patterns over their first bytes in hexadecimal.
+SIGNATURE_BYTES = 8
+SIGNATURES = {
+    "mp3": "^(494433|FF(E2|E3|F2|F3|FA|FB))",
+    "mp4": "^.{8}66747970",
+    "flac": "^664C6143",
+    "amr": "^2321414D52",
+    "ogg": "^4F676753",
+    "webm": "^1A45DFA3",
 }
 
 
+class CodecMissing(NotPlayable):
+    """The recording is compressed, and the program that should convert it is not installed."""
+
+
 def compressed_format(content: bytes) -> str | None:
     """The compressed format that a file's first bytes announce, whatever its key says."""
-    return next((name for name, start in _SIGNATURES.items() if re.match(start, content, re.DOTALL)), None)
+    start = content[:SIGNATURE_BYTES].hex().upper()
+    return next((name for name, signature in SIGNATURES.items() if re.match(signature, start)), None)
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,8 @@ class Codec:
 
     def _convert(self, content: bytes | bytearray, source: str, target: str) -> bytes:
         """Convert between files in memory: some formats need to seek, and unmuted audio should not touch a disk."""
+        if not shutil.which(self.ffmpeg):
+            raise CodecMissing(self.ffmpeg)
         with open(os.memfd_create("source"), "wb") as given, open(os.memfd_create("target"), "rb") as made:
             given.write(content)
             given.flush()

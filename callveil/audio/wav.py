@@ -16,7 +16,7 @@ _SAMPLE_BITS = (8, 16, 24, 32)
 
 
 class NotPlayable(ValueError):
-    """The bytes are not a whole PCM WAV file. The message is `EMPTY`, `NOT_WAV` or `BAD_WAV`."""
+    """The bytes give no samples. From `Wav.parse`, the message is `EMPTY`, `NOT_WAV` or `BAD_WAV`."""
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class Wav:
         header = content[chunks[b"fmt "]]
         if len(header) < 16:
             raise NotPlayable("BAD_WAV")
-        encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", header)
-        if encoding != _INTEGER_PCM or bits not in _SAMPLE_BITS or not rate or not channels:
+        encoding, channels, rate, _, _, bits = struct.unpack_from("<HHiIHH", header)
+        if encoding != _INTEGER_PCM or bits not in _SAMPLE_BITS or rate <= 0 or channels == 0:
             raise NotPlayable("BAD_WAV")
         return cls(content, rate, channels, bits, chunks[b"data"])
 

@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.audio.codecs import WAV_ONLY, Codec
+from callveil.audio.codecs import SIGNATURE_BYTES, SIGNATURES, WAV_ONLY, Codec, CodecMissing
 from callveil.audio.wav import NotPlayable, Wav
+from callveil.functions.arrays import once
 from callveil.objects import ObjectFolder
 from callveil.scale.tasks import extend_rows
 from callveil.sources.buckets import Bucket
-from callveil.vocabulary import MUTED, OK, UNSUPPORTED_FORMAT
+from callveil.vocabulary import MUTED, NO_CODEC, OK, UNSUPPORTED_FORMAT
 
 MUTE_RESULT = ("output_key", "muted_frames", "pcm_sha256")
 
@@ -60,6 +61,13 @@ def file_digests(recordings: DataFrame) -> DataFrame:
     return recordings.select("audio_key", length.alias("file_bytes"), F.sha2("content", 256).alias("sha256"))
 
 
+def compressed_recordings(recordings: DataFrame) -> DataFrame:
+    """The `audio_key` and `media_format` of the recordings whose first bytes announce a compressed format."""
+    start = F.hex(F.substring("content", 1, SIGNATURE_BYTES))
+    media_format = F.coalesce(*(F.when(start.rlike(signature), name) for name, signature in SIGNATURES.items()))
+    return recordings.select("audio_key", once(media_format).alias("media_format")).where(F.isnotnull("media_format"))
+
+
 def _measure(recordings: DataFrame, name: str, data_type: str, measure: Callable[[bytes], object]) -> DataFrame:
     def compute(content: bytes) -> dict:
         try:
@@ -92,8 +100,8 @@ def mute_audio(
             muted = wav.silenced(mask)
             if store and not (keep_existing and target.exists(output_key)):
                 target.write(output_key, codec.encode(muted, content))
-        except NotPlayable:
-            return {"status": UNSUPPORTED_FORMAT}
+        except NotPlayable as problem:
+            return {"status": NO_CODEC if isinstance(problem, CodecMissing) else UNSUPPORTED_FORMAT}
         return {"status": MUTED, "muted_frames": mask.sum(), "pcm_sha256": muted.sample_digest()}
 
     inputs = ["content", "intervals", "output_key", "store"]

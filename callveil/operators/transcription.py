@@ -24,13 +24,18 @@ def transcribe(recordings: DataFrame, recognizer: Recognizer, settings: Settings
 
     def recognize(content: bytes, language_code: str) -> dict:
         try:
-            return {"words": [Word(*word) for word in recognizer(content, language_code, media_format)]}
+            return {"words": [_checked(*word) for word in recognizer(content, language_code, media_format)]}
         except Exception as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
 
     return extend_rows(recordings, recognize, ["content", "language_code"], _RECOGNIZED, drop=["content"])
 
 
+def _checked(start_ms: float, end_ms: float, content: str, confidence: float | None = None) -> Word:
+    """Convert a word while a wrong value is still its own recording's error, and not its whole task's."""
+    return Word(int(start_ms), int(end_ms), str(content), None if confidence is None else float(confidence))
+
+
 def word_rows(transcribed: DataFrame) -> DataFrame:
     """One `WORD` row per word. A recording without any keeps one `SILENT` or `ERROR` row, at `pos` -1."""
     words = transcribed.select("audio_key", "language_code", "error", F.posexplode_outer("words"))

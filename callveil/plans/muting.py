@@ -5,6 +5,7 @@ Every job here writes `mute_outcomes` (one row per request), `manifest` (one row
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ from callveil.operators.mute_requests import (
     requested_intervals,
     validate_mute_requests,
 )
-from callveil.operators.muting import MUTE_RESULT, attach_audio, mute_audio, recording_durations, sample_digests
+from callveil.operators.muting import (
+    MUTE_RESULT,
+    attach_audio,
+    compressed_recordings,
+    mute_audio,
+    recording_durations,
+    sample_digests,
+)
 from callveil.operators.transcripts import by_recording, read_tagged_transcripts
 from callveil.reports.assurance import verify_muted_copies
 from callveil.scale.joins import lookup
@@ -30,7 +38,7 @@ from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable
-from callveil.sources.buckets import Bucket, FolderBucket
+from callveil.sources.buckets import Bucket, FolderBucket, TableBucket
 
 _REQUEST = ("request_id", "received_at", "audio_key")
 
@@ -47,6 +55,19 @@ def mute_recordings(
     return _mute_copies(validated, recordings, outputs, settings, spread_by=["request_id"])
 
 
+def mute_compressed_recordings(
+    requests: DataFrame, recordings: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`mute_recordings` for just the requests that name a compressed recording; outcomes carry its `media_format`.
+
+    Converting costs far more than muting WAV and needs FFmpeg, so it can pay to run this as a job of its own. On
+    executors without that program, the requests end as `NO_CODEC` and no file is written.
+    """
+    named = lookup(requests, compressed_recordings(recordings), "audio_key", ["request_id"], "inner")
+    converting = replace(settings, ffmpeg=settings.ffmpeg or "ffmpeg")
+    return mute_recordings(materialize(named), TableBucket(recordings, "audio_key", "content"), outputs, converting)
+
+
 def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Mute the recordings whose transcript shows personal data but which have no copy; return the outcomes.
 

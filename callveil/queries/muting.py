@@ -39,6 +39,13 @@ def mute_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("request_id", "audio_key", "status", *audio.MUTE_RESULT)
 
 
+def mute_compressed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the mute requests for compressed recordings, keeping their format. Needs FFmpeg on the executors."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "muted-compressed")
+    outcomes = muting.mute_compressed_recordings(tables.table("mute_requests"), tables.table("recordings"), outputs)
+    return outcomes.select("request_id", "audio_key", "media_format", "status", *audio.MUTE_RESULT)
+
+
 def mute_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mute every recording whose transcript shows personal data but which has no muted copy."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "backlog")

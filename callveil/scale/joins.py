@@ -28,7 +28,8 @@ def lookup(
     copied once per shard. Other keys are joined as usual, so the result is that of a plain join. Adaptive
     execution alone would not do, as it cannot split a join whose other side has just been aggregated.
 
-    `rows` is read twice and should be cheap or materialized. `hint` is a join hint for that side.
+    `key` has the same type on both sides. `rows` is read twice and should be cheap or materialized; `hint` is a
+    join hint for that side.
     """
     fingerprint = F.xxhash64(key).alias("_fingerprint")
     # Two numbers for each of at most MAX_HOT_KEYS keys, whatever the input: safe to broadcast.

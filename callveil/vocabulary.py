@@ -64,6 +64,7 @@ NO_INTERVALS = "NO_INTERVALS"
 BAD_KEY = "BAD_KEY"
 BAD_INTERVAL = "BAD_INTERVAL"
 UNSUPPORTED_FORMAT = "UNSUPPORTED_FORMAT"
+NO_CODEC = "NO_CODEC"
 MUTING_OFF = "MUTING_OFF"
 
 # Notification channels.

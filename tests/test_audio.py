@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from callveil.audio.codecs import WAV_ONLY, Codec, compressed_format
 from callveil.audio.recognizers import find_sound_bursts
 from callveil.audio.wav import NotPlayable, Wav
-from callveil.plans.muting import mute_recordings
+from callveil.plans.muting import mute_compressed_recordings, mute_recordings
 from callveil.settings import Settings
 from tests.builders import at, chunk, hum, recording, wav
 from tests.compare import files_in, rows
@@ -60,6 +60,7 @@ def test_a_corrupted_file_is_playable_or_refused_and_nothing_else(place, noise,
     except NotPlayable as problem:
         assert str(problem) in ("EMPTY", "NOT_WAV", "BAD_WAV")
     else:
+        assert 0 < audio.rate < 2**31
         assert len(audio.audible()) == len(audio.first_channel()) == len(audio.frames)
 
 
@@ -87,8 +88,12 @@ def test_compressed_recordings_go_through_the_converter_and_keep_their_format(wa
         recordings=[recording(*entry) for entry in contents.items()],
         mute_requests=[(n, at(0), key, [("0", "0.5")]) for n, key in enumerate(contents)],
     )
-    with_converter = Settings(ffmpeg=str(program))
-    outcomes = mute_recordings(tables.table("mute_requests"), tables.audio_bucket(), outputs, with_converter)
+    requests, not_installed = tables.table("mute_requests"), Settings(ffmpeg=str(tmp_path / "absent"))
+    refused = mute_compressed_recordings(requests, tables.table("recordings"), outputs, not_installed)
+    assert rows(refused, "request_id", "media_format", "status") == [(0, "flac", "NO_CODEC"), (1, "flac", "NO_CODEC")]
+    assert not files_in(outputs.muted_audio)
+
+    outcomes = mute_recordings(requests, tables.audio_bucket(), outputs, Settings(ffmpeg=str(program)))
     assert rows(outcomes, "request_id", "status") == [(0, "MUTED"), (1, "UNSUPPORTED_FORMAT"), (2, "MUTED")]
     muted = mute(hum(1), [(0, 500)])
     assert files_in(outputs.muted_audio) == {"a-redacted.flac": b"fLaC" + muted, "c-redacted.wav": muted}

@@ -150,6 +150,7 @@ def test_late_words_create_and_withdraw_items_across_a_replayed_batch(feed, outp
         feed("spoken_words", wave, lambda new: live.start_live_redaction(new, rules, outputs))
         return rows(live.hidden_items_table(outputs).read().select(F.inline("hidden_items")), "first_pos", "last_pos")
 
+    # A made-up card number, until the missing word turns out to stand in its middle.
     words = spoken(1, "a.wav", "4111 1111 um 1111 1111")
     assert hidden_after(words[:2]) == []
     # As if the stream had stopped after writing its first batch but before recording that.
