@@ -75,6 +75,17 @@ def labelled_spans(pii_spans: Column) -> Column:
     )
 
 
+def given_spans(text: Column, pii_spans: Column) -> Column:
+    """Spans that were found elsewhere, cut to the text and shaped like those of `find_spans`."""
+
+    def with_value(span: Column) -> Column:
+        first, last = F.greatest(span["first"], F.lit(0)), F.least(span["last"], F.length(text) - 1)
+        value = text.substr(first + 1, last - first + 1)
+        return closed_range(first, last, span["entity_type"].alias("entity_type"), value.alias("value"))
+
+    return or_empty(F.filter(F.transform(labelled_spans(pii_spans), with_value), lambda span: span["value"] != ""))
+
+
 def digits_of(value: Column) -> Column:
     """A value without anything but its ASCII digits."""
     return F.regexp_replace(value, "[^0-9]", "")

@@ -112,3 +112,8 @@ LANGUAGES = {
         },
     ),
 }
+
+
+def builtin_rules(*codes: str) -> tuple[Rule, ...]:
+    """Rules for all entity types in the given `LANGUAGES`, for deployments without a rule table of their own."""
+    return (*SHAPE_RULES, *(rule for code in codes for rule in LANGUAGES[code].rules()))

@@ -20,7 +20,7 @@ from callveil.functions.arrays import (
     total,
 )
 from callveil.functions.keys import transcript_key_of
-from callveil.functions.spans import find_spans, replace_with_tags, span_confidence
+from callveil.functions.spans import find_spans, given_spans, replace_with_tags, span_confidence
 from callveil.functions.times import length_ms, to_seconds_text
 from callveil.operators.calls import CALL_KEY
 from callveil.rules import Rule, select_rules
@@ -29,8 +29,15 @@ from callveil.vocabulary import REDACTION_CATEGORY, TAG
 
 
 def with_spans(texts: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
-    """Add `spans`, the matches of the rules. Another detector can append its own to that column."""
-    return texts.select("*", once(find_spans(F.col(text), rules)).alias("spans"))
+    """Add `spans`: the matches of the rules, and the entries of a column `pii_spans` if there is one.
+
+    That column is how another detector, or a person, has a say in every kind of redaction here. It holds
+    `(span_start, span_end, entity_type)` in code points from 0, end exclusive.
+    """
+    spans = find_spans(F.col(text), rules)
+    if "pii_spans" in texts.columns:
+        spans = F.concat(spans, given_spans(F.col(text), F.col("pii_spans")))
+    return texts.select("*", once(spans).alias("spans"))
 
 
 def redact_text(texts: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:

@@ -62,12 +62,7 @@ def flag_matches(rows: DataFrame, key: Column, listing: DataFrame, name: str) ->
     return joined.select(*rows.columns, F.isnotnull("_match").alias(name))
 
 
-def as_build_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark the light side of a join against whole files: broadcast if measured to fit, else hash-joined.
-
-    A broadcast keeps the files out of the shuffle. Either hint stops Spark from broadcasting the files, whose
-    size on disk understates their size in memory many times over. Measuring reads `rows` once.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure, in one pass, whether `rows` take at most `BROADCAST_BYTES`."""
     width = F.octet_length(F.to_json(F.struct(*rows.columns))) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows.hint("shuffle_hash")
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES

@@ -3,7 +3,9 @@
 A table is a folder of numbered *loads*. Each is an ordinary Spark output folder, and it counts once Spark has
 marked it with `_SUCCESS`. A load is never rewritten and nothing is deleted, so a stop at any moment leaves the
 previous state readable. A stream uses its batch id as the load number, which makes a replayed batch a no-op.
-A table has one writer at a time.
+
+So that a long-running stream does not leave readers thousands of small folders, every 16 loads are merged into
+one, every 16 of those into one, and so on. A table has one writer at a time.
 """
 
 import re
@@ -18,81 +20,98 @@ from pyspark.sql.types import StructField, StructType
 from callveil.objects import ObjectFolder
 from callveil.scale.joins import lookup
 
-LOADS_PER_SNAPSHOT = 16
+LOADS_PER_MERGE = 16
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(rows|snapshot)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Schema = StructType | str
 
 
-def _fields(schema: Schema) -> list[StructField]:
-    return list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
+class _Part(NamedTuple):
+    """One output folder, which stands for the loads from `first` to `last`."""
 
-class _Load(NamedTuple):
-    number: int
-    kind: str
-    path: str
+    first: int
+    last: int
+    name: str
 
 
-class _Loads:
-    """What both kinds of table share: listing, writing and reading loads."""
+class _LoadedTable:
+    """What both kinds of table share: listing, writing, merging and reading loads."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark, self.path, self._format = spark, path, file_format
+        self.spark, self.path = spark, path
+        self._format, self._folder = file_format, ObjectFolder(path)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any load is complete, optionally among those numbered below `before`."""
-        return self._newest(before) is not None
+        return any(self._live_parts(before))
 
     def holds(self, load: int) -> bool:
         """Whether load number `load` is complete."""
-        newest = self._newest(before=load + 1)
-        return newest is not None and newest.number == load
-
-    def _complete_loads(self, before: int | None) -> Iterator[_Load]:
-        """Newest first, and lazily, so that a long history costs one listing and few further requests."""
-        folder = ObjectFolder(self.path)
-        for name in reversed(folder.children()):
-            match = _LOAD_FOLDER.fullmatch(name)
-            if match and (before is None or int(match[1]) < before) and folder.exists(f"{name}/_SUCCESS"):
-                before = int(match[1])
-                yield _Load(before, match[2], f"{self.path}/{name}")
-
-    def _newest(self, before: int | None = None) -> _Load | None:
-        return next(self._complete_loads(before), None)
-
-    def _live_loads(self, before: int | None) -> list[_Load]:
-        """The latest snapshot and the loads after it."""
-        live = []
-        for load in self._complete_loads(before):
-            live.append(load)
-            if load.kind == "snapshot":
-                break
-        return live
-
-    def _next_number(self) -> int:
-        newest = self._newest()
-        return newest.number + 1 if newest else 0
-
-    def _write_once(self, rows: DataFrame, number: int, kind: str = "rows") -> _Load:
-        if self.holds(number):
-            return self._newest(before=number + 1)
-        load = _Load(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex}")
-        writer = rows.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(load.path)
-        return load
-
-    def _scan(self, loads: Sequence[_Load], schema: Schema | None) -> DataFrame:
-        if not loads and schema is None:
+        return self._part_of(load) is not None
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that are no longer read: merged, replaced or never finished. Remove them between runs."""
+        return sorted(f"{self.path}/{part.name}" for part in set(self._parts()) - set(self._live_parts()))
+
+    def _parts(self) -> list[_Part]:
+        """All folders, complete or not: the newest first, and of those the widest first."""
+        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.children()))
+        parts = (_Part(int(match[1]), int(match[2]), match[0]) for match in matches)
+        return sorted(parts, key=lambda part: (-part.last, part.first))
+
+    def _is_complete(self, part: _Part) -> bool:
+        return self._folder.exists(f"{part.name}/_SUCCESS")
+
+    def _part_of(self, load: int) -> _Part | None:
+        return next((p for p in self._parts() if p.first == p.last == load and self._is_complete(p)), None)
+
+    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
+        for part in self._parts():
+            if (before is None or part.last < before) and self._is_complete(part):
+                before = part.first
+                yield part
+
+    def _next_load(self) -> int:
+        return next((part.last + 1 for part in self._live_parts()), 0)
+
+    def _store(self, rows: DataFrame, load: int) -> DataFrame:
+        """Write a load unless it is there, and read it back."""
+        part = self._part_of(load)
+        if part is None:
+            self._merge_before(load, rows.schema)
+            part = self._write(rows, load, load)
+        return self._scan([part], rows.schema)
+
+    def _merge_before(self, load: int, schema: Schema) -> None:
+        """Merge the loads of a just completed block. JSON is left as it is, for readers outside Spark."""
+        block = 1
+        while load and load % (block * LOADS_PER_MERGE) == 0:
+            block *= LOADS_PER_MERGE
+        if block > 1 and self._format == "parquet":
+            parts = [part for part in self._live_parts(load) if part.last >= load - block]
+            if len(parts) > 1:
+                self._write(self._condense(self._scan(parts, schema)), parts[-1].first, parts[0].last)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
+        part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid.uuid4().hex}")
+        rows.write.format(self._format).option(_MARK_SUCCESS, True).save(f"{self.path}/{part.name}")
+        return part
+
+    def _scan(self, parts: Sequence[_Part], schema: Schema | None) -> DataFrame:
+        if parts:
+            return self.spark.read.load([f"{self.path}/{part.name}" for part in parts], self._format, schema)
+        if schema is None:
             raise FileNotFoundError(f"no complete load in {self.path}")
-        if not loads:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _fields(schema))
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.load([load.path for load in loads], self._format, schema)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _fields(schema))
+        return self.spark.range(0).select(*nulls).limit(0)
 
 
-class Table(_Loads):
+class Table(_LoadedTable):
     """A table that grows, or is replaced as a whole."""
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -100,16 +119,16 @@ class Table(_Loads):
 
         Returns the load as stored, so later steps neither recompute it nor repeat its side effects.
         """
-        return self._scan([self._write_once(rows, self._next_number() if load is None else load)], rows.schema)
-
-    def refresh(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` in place of everything before, which stays readable until they are complete."""
-        return self._scan([self._write_once(rows, self._next_number(), "snapshot")], rows.schema)
+        return self._store(rows, self._next_load() if load is None else load)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: int | None = None) -> DataFrame:
         """`append` only the rows whose `key` no earlier load holds."""
         return self.append(self.unseen(rows, key, load), load)
 
+    def refresh(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of everything before, which stays readable until they are complete."""
+        return self._scan([self._write(rows, 0, self._next_load())], rows.schema)
+
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows whose `key` the table does not hold. Null equals null here."""
         if not self.exists(before):
@@ -118,16 +137,15 @@ class Table(_Loads):
         return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in key], "left_anti")
 
     def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
-        """All rows. With a `schema`, a table without loads reads as empty."""
-        return self._scan(self._live_loads(before), schema)
+        """All rows, or those before load `before`. With a `schema`, a table without loads reads as empty."""
+        return self._scan(list(self._live_parts(before)), schema)
 
 
-class KeyedTable(_Loads):
+class KeyedTable(_LoadedTable):
     """A table with one current row per key.
 
-    A load holds only the rows that changed, so its cost follows the batch and not the table; readers take each
-    key's row from its latest load. Every `LOADS_PER_SNAPSHOT` loads the whole table is written, after which the
-    earlier folders are no longer read and can be left to a retention rule.
+    A load holds only the rows that changed, so writing costs as much as the batch and not as the table. Readers
+    take each key's row from its latest load.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -139,47 +157,46 @@ class KeyedTable(_Loads):
 
         Returns `rows` as stored.
         """
-        number = self._next_number() if load is None else load
+        load = self._next_load() if load is None else load
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             marks = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        changes = changes.withColumn("_load", F.lit(number).cast("bigint"))
-        live = self._live_loads(number)
-        if len(live) < LOADS_PER_SNAPSHOT:
-            written = self._write_once(changes, number)
-        else:
-            whole = self._latest(self._scan(live, changes.schema).unionByName(changes))
-            written = self._write_once(whole, number, "snapshot")
-        stored = self._scan([written], changes.schema)
-        return stored.where((F.col("_load") == number) & ~F.col("_removed")).select(*rows.columns)
+        return _visible(self._store(changes.withColumn("_load", F.lit(load).cast("bigint")), load))
 
     def replace(self, old: DataFrame, new: DataFrame, load: int | None = None) -> None:
-        """Turn the part `old` of the table into `new`, writing only the difference. Both are read twice."""
+        """Turn the rows `old` of the table into `new`, writing only the difference. Both are read twice."""
         gone = old.join(new, self.key, "left_anti")
         self.upsert(new.subtract(old.select(*new.columns)), load, removed=gone)
 
     def read(
         self, schema: Schema | None = None, before: int | None = None, among: DataFrame | None = None
     ) -> DataFrame:
-        """The current rows, or those before load `before`. With a `schema`, no loads read as empty.
+        """The current rows, or those before load `before`. With a `schema`, a table without loads reads as empty.
 
         `among` narrows the result to some keys, or to the distinct values of one key column.
         """
         if schema is not None:
             schema = StructType(_fields(schema)).add("_removed", "boolean").add("_load", "long")
-        live = self._live_loads(before)
-        versions = self._scan(live, schema)
-        if among is not None and live:
+        parts = list(self._live_parts(before))
+        versions = self._scan(parts, schema)
+        if among is not None and parts:
             versions = self._narrow(versions, among)
-        current = self._latest(versions) if len(live) > 1 else versions.where(~F.col("_removed"))
-        return current.drop("_removed", "_load")
+        return _visible(self._condense(versions) if len(parts) > 1 else versions)
 
     def _narrow(self, versions: DataFrame, among: DataFrame) -> DataFrame:
         if among.columns == self.key:
             return versions.join(among, self.key, "left_semi").select(*versions.columns)
         return lookup(versions, among, among.columns[0], self.key, "inner")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(*self.key).agg(F.max_by(F.struct(*versions.columns), "_load").alias("row"))
-        return newest.select("row.*").where(~F.col("_removed"))
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "_load")
+        return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+
+
+def _visible(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("_removed")).drop("_removed", "_load")
+
+
+def _fields(schema: Schema) -> list[StructField]:
+    return list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.objects import ObjectFolder
-from callveil.scale.joins import as_build_side, lookup
+from callveil.scale.joins import fits_broadcast, lookup
 from callveil.scale.tasks import deal_out, extend_rows
 
 # Each row that asks for an object costs a pass over the whole file, so a key turns hot early.
@@ -43,9 +43,17 @@ class TableBucket:
         return marked.withColumn("stored", F.col("stored").isNotNull())
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Bring the rows to the files while the rows fit a broadcast; beyond that, shuffle the files once.
+
+        Every join names its build side. Left alone, Spark might broadcast the files, whose size on disk
+        understates their size in memory many times over.
+        """
+        files = self._read(key)
         if not spread_by:
-            return self._read(key).join(as_build_side(rows), key).select(*rows.columns, "content")
-        wanted = self._read(key).join(as_build_side(rows.select(key).distinct()), key, "left_semi")
+            light_side = F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
+            return files.join(light_side, key).select(*rows.columns, "content")
+        keys = rows.select(key).distinct()
+        wanted = files.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else files
         return lookup(rows, wanted, key, spread_by, "inner", _FETCHES_PER_SHARD, hint="shuffle_hash")
 
     def _read(self, key: str) -> DataFrame:

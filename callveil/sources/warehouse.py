@@ -22,7 +22,8 @@ class Warehouse:
 
     def spread(self, name: str) -> DataFrame:
         """A table whose rows take far longer to process than to read, ready for work on all cores."""
-        return self._on_all_cores(self.table(name), name)
+        rows = self.table(name)
+        return self._on_all_cores(rows, like=rows)
 
     def transcript_files(self) -> DataFrame:
         """The transcript files, ready for parsing."""
@@ -37,7 +38,7 @@ class Warehouse:
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**limits)
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        return self._on_all_cores(rows, name) if spread else rows
+        return self._on_all_cores(rows, like=self.table(name)) if spread else rows
 
     def rules(self) -> tuple[Rule, ...]:
         """The detection rules."""
@@ -51,8 +52,7 @@ class Warehouse:
         """The transcript files, by key."""
         return TableBucket(self.transcript_files, "transcript_key", "body")
 
-    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
+    def _on_all_cores(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         """Deal out, by its id, a table with too few splits to occupy the cluster. A large one is not shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        splits = self.table(name).rdd.getNumPartitions()
-        return rows if 2 * splits > cores else rows.repartition(cores, rows.columns[0])
+        return rows if 2 * like.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])

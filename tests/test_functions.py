@@ -16,11 +16,14 @@ from callveil.functions import arrays, documents, keys, times
 from callveil.functions.edit_distance import edit_distance
 from callveil.functions.sampling import is_sampled
 from callveil.functions.spans import find_spans
-from callveil.operators.redaction import redact_text
+from callveil.languages import builtin_rules
+from callveil.operators.calls import gather_calls
+from callveil.operators.redaction import redact_text, redact_words
 from callveil.rules import Rule
 from callveil.settings import Settings
 from tests.awkward import SAYINGS
-from tests.compare import table_distance
+from tests.builders import spoken
+from tests.compare import rows, table_distance
 
 
 @pytest.fixture
@@ -92,6 +95,16 @@ def test_a_long_text_is_redacted_to_its_end(spark, rules):
     assert redacted == ("réf [PII], then some words. " * 3000, 3000, ["SSN"])
 
 
+def test_spans_of_another_detector_are_hidden_with_those_of_the_builtin_rules(warehouse):
+    calls = gather_calls(warehouse(spoken_words=spoken(1, "a.wav", "ada clave 4821 ok bye")).table("spoken_words"))
+    given = F.expr("array((-2, 3, 'NAME'), (12, 16, 'PIN'), (90, 99, 'SSN'))")
+    marked = calls.withColumn("pii_spans", given.cast("array<struct<span_start:int,span_end:int,entity_type:string>>"))
+    spanish = builtin_rules("es")
+    assert rows(redact_text(marked, spanish), "redacted_text") == [("[PII] clave [PII]k bye",)]
+    items = rows(redact_words(marked, spanish), "item_pos", "content", "word_count")
+    assert items == [(0, "[PII]", 1), (1, "clave", 1), (2, "[PII]", 2), (3, "bye", 1)]
+
+
 def test_a_field_of_another_type_does_not_break_its_document(apply):
     bodies = ['{"results":{"transcripts":[{"transcript":"a"}],"items":{"no":"list"}}}', '{"results":5}', '{"a":NaN}']
     parsed = apply(lambda body: documents.parse_object(body, schemas.TRANSCRIPT_OUTLINE), bodies)

@@ -41,10 +41,17 @@ def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(lopsided, monkeypa
     assert_same_rows(joined, lopsided.join(table, "key", "left").select(*joined.columns))
 
 
-def test_a_side_is_broadcast_only_if_it_is_measured_to_fit(spark):
-    files, wanted = spark.range(10), spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(files.join(joins.as_build_side(wanted), "id"))
-    assert "Broadcast" not in plan_of(files.join(joins.as_build_side(wanted, limit=1000), "id"))
+@pytest.mark.parametrize("spread_by", [(), ["request_id"]])
+def test_keys_too_many_to_broadcast_fetch_the_same_audio(sample, monkeypatch, spread_by):
+    def fetched():
+        audio = sample.audio_bucket().fetch(sample.table("analyze_requests"), "audio_key", spread_by)
+        return audio.select("request_id", F.md5("content"))
+
+    with_broadcast = fetched()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert "BroadcastHashJoin [audio_key" in plan_of(with_broadcast)
+    assert "BroadcastHashJoin [audio_key" not in plan_of(fetched())
+    assert_same_rows(fetched(), with_broadcast)
 
 
 def test_running_aggregates_equal_windows_and_spread_a_hot_group(lopsided):

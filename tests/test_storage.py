@@ -95,18 +95,22 @@ def test_a_load_is_written_once_and_a_failed_one_does_not_count(spark, outputs):
     assert rows(table.read()) == [(7,)]
 
 
-def test_a_keyed_table_follows_a_dict_across_snapshots(spark, outputs, monkeypatch):
-    monkeypatch.setattr(tables, "LOADS_PER_SNAPSHOT", 2)
-    table, expected = outputs.keyed_table("state", "id"), {}
-    for load in range(5):
+def test_tables_keep_their_rows_while_loads_are_merged(spark, outputs, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
+    table, log, expected = outputs.keyed_table("state", "id"), outputs.table("log"), {}
+    for load in range(7):
         changed = spark.range(load, load + 2).withColumn("value", F.lit(load))
-        removed = spark.range(load - 1, load) if load % 2 else None
+        removed = spark.range(load - 3, load - 2) if load % 2 else None
         assert rows(table.upsert(changed, removed=removed)) == [(load, load), (load + 1, load)]
         assert rows(table.read(changed.schema, before=load)) == sorted(expected.items())
         expected.update({load: load, load + 1: load})
-        expected.pop(load - 1 if load % 2 else None, None)
+        expected.pop(load - 3 if load % 2 else None, None)
+        log.append(spark.range(load, load + 1))
     assert rows(table.read()) == sorted(expected.items())
-    assert any("snapshot" in name for name in ObjectFolder(table.path).children())
+    assert rows(log.read()) == [(load,) for load in range(7)]
+    obsolete = {Path(path).name for path in log.obsolete_folders()}
+    in_use = [name.rpartition("-")[0] for name in ObjectFolder(log.path).children() if name not in obsolete]
+    assert in_use == ["00000000-00000003", "00000004-00000005", "00000006-00000006"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
