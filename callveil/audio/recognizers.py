@@ -31,7 +31,8 @@ def find_sound_bursts(content: bytes, language_code: str, media_format: str) ->
     A frame is loud from an eighth of full scale on the first channel, and 40 ms without one end a burst.
     """
     wav = Wav.parse(content)
-    loud = np.flatnonzero(np.abs(wav.first_channel()) >= 2 ** (wav.bits - _LOUD_BITS_BELOW_FULL))
+    level, limit = wav.levels()[:, 0], 2 ** (wav.bits - _LOUD_BITS_BELOW_FULL)
+    loud = np.flatnonzero((level >= limit) | (level <= -limit))
     if not len(loud):
         return []
     pauses = np.flatnonzero(np.diff(loud) * 1000 >= _WORD_GAP_MS * wav.rate)

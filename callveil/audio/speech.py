@@ -1,0 +1,84 @@
+"""A recognizer for character-level CTC speech models in ONNX format, such as exports of wav2vec 2.0."""
+
+import json
+from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+
+from callveil.audio.codecs import WAV_ONLY, Codec
+from callveil.audio.recognizers import Word
+from callveil.audio.wav import Wav
+from callveil.objects import ObjectFolder
+
+# What such models expect and emit: their sample rate, the symbol for "nothing new", and the one between words.
+MODEL_RATE = 16_000
+BLANK = "<pad>"
+WORD_BREAK = "|"
+
+# A recording is heard in windows, each with a margin of context on both sides whose output is dropped.
+WINDOW_SECONDS = 20
+MARGIN_SECONDS = 2
+
+# A model marks the middle of a sound. Words are widened by this much, so that muting covers their edges.
+PADDING_MS = 100
+
+
+class _Step(NamedTuple):
+    symbol: str
+    time_ms: float
+    probability: float
+
+
+class CtcRecognizer:
+    """Recognizes speech with the model of each job's language. Needs `onnxruntime` on the executors.
+
+    `models` holds `<language>/model.onnx` and `<language>/vocab.json`, a map from symbols to ids, where the
+    language is a code such as `en`. A task loads each model once.
+    """
+
+    def __init__(self, models: ObjectFolder, codec: Codec = WAV_ONLY):
+        self._models, self._codec, self._loaded = models, codec, {}
+
+    def __call__(self, content: bytes, language_code: str, media_format: str) -> Iterator[Word]:
+        wav = self._codec.decode(content)
+        steps = self._listen(wav, language_code.strip().lower().partition("-")[0])
+        for is_break, between in groupby(steps, lambda step: step.symbol == WORD_BREAK):
+            letters = [list(held) for symbol, held in groupby(between, lambda step: step.symbol) if symbol != BLANK]
+            if letters and not is_break:
+                yield Word(
+                    max(int(letters[0][0].time_ms) - PADDING_MS, 0),
+                    min(int(letters[-1][-1].time_ms) + PADDING_MS, wav.duration_ms),
+                    "".join(held[0].symbol for held in letters).lower(),
+                    min(max(step.probability for step in held) for held in letters),
+                )
+
+    def _listen(self, wav: Wav, language: str) -> Iterator[_Step]:
+        """The most likely symbol at every step of the whole recording, with all channels mixed."""
+        session, symbols = self._model(language)
+        for second in range(0, -(-wav.duration_ms // 1000), WINDOW_SECONDS):
+            opening, closing = max(second - MARGIN_SECONDS, 0), second + WINDOW_SECONDS + MARGIN_SECONDS
+            heard = wav.levels(slice(opening * wav.rate, closing * wav.rate)).mean(axis=1)
+            signal = np.interp(np.arange(0, len(heard), wav.rate / MODEL_RATE), np.arange(len(heard)), heard)
+            signal = (signal - signal.mean()) / (signal.std() or 1)
+            logits = session.run(None, {session.get_inputs()[0].name: signal[None].astype(np.float32)})[0][0]
+            times = 1000 * (opening + (np.arange(len(logits)) + 0.5) * len(signal) / len(logits) / MODEL_RATE)
+            certainty = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+            for best, time_ms, probability in zip(logits.argmax(axis=1), times, certainty):
+                if second <= time_ms / 1000 < second + WINDOW_SECONDS:
+                    yield _Step(symbols[best], time_ms, probability)
+
+    def _model(self, language: str) -> tuple:
+        if language not in self._loaded:
+            import onnxruntime
+
+            weights, vocabulary = (self._models.read(f"{language}/{name}") for name in ("model.onnx", "vocab.json"))
+            if weights is None or vocabulary is None:
+                raise LookupError(f"no speech model for the language {language!r}")
+            # Spark already runs one task per core.
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            symbols = {number: symbol for symbol, number in json.loads(vocabulary).items()}
+            self._loaded[language] = onnxruntime.InferenceSession(weights, options), symbols
+        return self._loaded[language]

@@ -75,14 +75,14 @@ class Wav:
         """For each frame, whether any channel is not silent."""
         return (self.frames != self.silence).any(axis=1)
 
-    def first_channel(self) -> np.ndarray:
-        """The first channel's samples as signed integers around 0."""
-        width = self.bits // 8
+    def levels(self, part: slice = slice(None)) -> np.ndarray:
+        """The samples of some frames as signed integers around 0, with one column per channel."""
+        frames, width = self.frames[part], self.bits // 8
         if width == 1:
-            return self.frames[:, 0].astype(np.int64) - self.silence
-        widened = np.zeros((len(self.frames), 4), np.uint8)
-        widened[:, 4 - width :] = self.frames[:, :width]
-        return widened.view("<i4")[:, 0].astype(np.int64) >> (32 - self.bits)
+            return frames.astype(np.int32) - self.silence
+        widened = np.zeros((len(frames), self.channels, 4), np.uint8)
+        widened[:, :, 4 - width :] = frames.reshape(len(frames), self.channels, width)
+        return widened.view("<i4")[:, :, 0] >> (32 - self.bits)
 
     def covered(self, intervals: Iterable[Mapping[str, int]]) -> np.ndarray:
         """For each frame, whether it lies in one of the closed ranges of milliseconds. The test is exact."""

@@ -30,11 +30,12 @@ def analyze_on_demand(
 ) -> DataFrame:
     """Answer each request with its recording's report. Nothing is muted and nobody is notified.
 
-    A transcript is parsed and scored once, however often it is asked for. One JSON line per request goes to
-    `responses`, and every error to `audit_log`.
+    A transcript is parsed and scored once, however often it is asked for. The answers go to the table `answers`
+    and, as one JSON line per request, to `responses`; every error goes to `audit_log`.
     """
     reports = _with_sentiment(materialize(requested_reports(requests, transcripts, settings)), scorer, settings)
-    answers = lookup(requests, reports, "audio_key", ["request_id"], "inner")
+    matched = lookup(requests, reports, "audio_key", ["request_id"], "inner")
+    answers = outputs.keyed_table("answers", "request_id").upsert(matched)
     responses = answers.select("request_id", report_document(intelligence()).alias("report"))
     run_together(
         outputs.spark,
@@ -50,7 +51,7 @@ def _with_sentiment(reports: DataFrame, scorer: Scorer, settings: Settings) -> D
         texts = reports.where(F.isnotnull("transcript_text")).select("transcript_key", "transcript_text")
         try:
             scores = scorer(texts).select("transcript_key", "sentiment", *SCORE_COLUMNS)
-            return materialize(reports.join(scores, "transcript_key", "left"))
+            return reports.join(materialize(scores), "transcript_key", "left")
         except Exception as failure:
             logger.error("Sentiment scoring failed with %s; the reports go without it", type(failure).__name__)
     blank = {name: F.lit(None).cast("double") for name in SCORE_COLUMNS}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import sorted_set
+from callveil.functions.keys import audio_key_of
 from callveil.functions.times import time_slot
 from callveil.operators.analysis import analyze_files, is_analyzed
 from callveil.operators.events import (
@@ -20,6 +21,7 @@ from callveil.operators.events import (
     rejected_records,
     unpack_deliveries,
 )
+from callveil.operators.transcripts import with_suffix
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
@@ -84,18 +86,17 @@ def upsert_report_table(files: DataFrame, outputs: Outputs, settings: Settings =
     Each recording keeps one report: a result beats an error, then the later file wins, then the greater key.
     `file_keys` remembers which files were seen; the naming convention allows only a few per recording.
     """
-    reports = materialize(
-        analyze_files(files, settings).select(
-            "audio_key",
-            "transcript_key",
-            "modified_at",
-            "status",
-            F.array_size("pii_detections").alias("detections"),
-            F.array("transcript_key").alias("file_keys"),
-        )
+    reports = analyze_files(files, settings).select(
+        "audio_key",
+        "transcript_key",
+        "modified_at",
+        "status",
+        F.array_size("pii_detections").alias("detections"),
+        F.array("transcript_key").alias("file_keys"),
     )
+    touched = with_suffix(files, settings).select(audio_key_of(F.col("transcript_key"), settings).alias("audio_key"))
     table = outputs.keyed_table("current_reports", "audio_key")
-    contenders = reports.unionByName(table.read(reports.schema, among=reports.select("audio_key")))
+    contenders = reports.unionByName(table.read(reports.schema, among=touched))
     rank = F.struct(is_analyzed().alias("analyzed"), "modified_at", "transcript_key", "status", "detections")
     merged = (
         contenders.groupBy("audio_key")

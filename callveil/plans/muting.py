@@ -33,7 +33,7 @@ from callveil.operators.muting import (
 )
 from callveil.operators.transcripts import by_recording, read_tagged_transcripts
 from callveil.reports.assurance import verify_muted_copies
-from callveil.scale.joins import lookup
+from callveil.scale.joins import flag_matches, lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
@@ -51,7 +51,7 @@ def mute_recordings(
     Every request is carried out, but only the latest one of a recording stores its result, so no two tasks write
     the same file. The requests of a much-requested recording are spread over tasks.
     """
-    validated = validate_mute_requests(distinct_requests(requests))
+    validated = _store_latest(validate_mute_requests(distinct_requests(requests)), outputs)
     return _mute_copies(validated, recordings, outputs, settings, spread_by=["request_id"])
 
 
@@ -79,8 +79,7 @@ def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, setting
     backlog = checked.where(~F.col("stored")).select(*due.columns, F.size("mute_time_stamps").alias("detections"))
     if _manifest(outputs).exists():
         backlog = backlog.join(_manifest(outputs).read(), "audio_key", "left_anti")
-    validated = materialize(validate_mute_requests(backlog))
-    return _mute_copies(validated, recordings, outputs, settings, keep_existing=True)
+    return _mute_copies(_store_all(validate_mute_requests(backlog)), recordings, outputs, settings, keep_existing=True)
 
 
 def repair_muted_copies(
@@ -92,7 +91,7 @@ def repair_muted_copies(
     """
     faulty = verify_muted_copies(recordings, files, settings).where(F.col("verdict") != v.OK)
     due = _requests_for_originals(files, settings).join(faulty.select("audio_key", "verdict"), "audio_key")
-    return _mute_copies(materialize(validate_mute_requests(due)), recordings, outputs, settings)
+    return _mute_copies(_store_all(validate_mute_requests(due)), recordings, outputs, settings)
 
 
 def mute_recordings_in_place(
@@ -134,8 +133,10 @@ def mute_reported(
     `reports` is materialized and has one row per transcript, with its `received_at`.
     """
     validated = validate_mute_requests(_requests_of(reports, settings))
-    mute = _mute_in_place if settings.redact_audio and settings.overwrite_original else _mute_copies
-    outcomes = mute(validated, recordings, outputs, settings, load)
+    if settings.redact_audio and settings.overwrite_original:
+        outcomes = _mute_in_place(validated, recordings, outputs, settings, load)
+    else:
+        outcomes = _mute_copies(_store_latest(validated, outputs, load), recordings, outputs, settings, load)
     names = {"request_id": "transcript_key", "status": "mute_status"}
     return outcomes.select(*names, *MUTE_RESULT).withColumnsRenamed(names)
 
@@ -155,6 +156,25 @@ def _manifest(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("manifest", "output_key")
 
 
+def _store_all(validated: DataFrame) -> DataFrame:
+    """For requests of which no two name the same recording."""
+    return validated.withColumn("store", F.lit(True))
+
+
+def _store_latest(validated: DataFrame, outputs: Outputs, load: int | None = None) -> DataFrame:
+    """Set `store` for the latest accepted request of each recording.
+
+    The requests behind earlier copies compete too, so that a late request does not undo a newer one.
+    """
+    contenders = accepted(validated).select(*_REQUEST)
+    if _manifest(outputs).exists(load):
+        touched = contenders.select(copy_key_of(F.col("audio_key")).alias("output_key")).distinct()
+        contenders = contenders.unionByName(_manifest(outputs).read(before=load, among=touched).select(*_REQUEST))
+    latest = contenders.groupBy("audio_key").agg(F.max(F.struct("received_at", "request_id")).alias("latest"))
+    winners = latest.select("latest.request_id")
+    return flag_matches(validated, F.col("request_id"), winners, "store")
+
+
 def _mute_copies(
     validated: DataFrame,
     recordings: Bucket,
@@ -164,25 +184,19 @@ def _mute_copies(
     spread_by: Sequence[str] = (),
     keep_existing: bool = False,
 ) -> DataFrame:
-    # The requests behind earlier copies compete too, so that a late request does not undo a newer one.
-    contenders = accepted(validated).select(*_REQUEST)
-    if _manifest(outputs).exists(load):
-        touched = contenders.select(copy_key_of(F.col("audio_key")).alias("output_key")).distinct()
-        contenders = contenders.unionByName(_manifest(outputs).read(before=load, among=touched).select(*_REQUEST))
-    latest = contenders.groupBy("audio_key").agg(F.max(F.struct("received_at", "request_id")).alias("latest"))
-    winners = latest.select("latest.request_id", F.lit(True).alias("store"))
-    destination = {"store": F.isnotnull("store"), "output_key": copy_key_of(F.col("audio_key"))}
-    planned = materialize(validated.join(winners, "request_id", "left").withColumns(destination))
-
-    work = accepted(planned).select("request_id", "audio_key", "intervals", *destination)
+    """Carry out each accepted request on its own copy of the original, and write those marked `store`."""
+    planned = materialize(validated.withColumn("output_key", copy_key_of(F.col("audio_key"))))
+    work = accepted(planned).select("request_id", "audio_key", "intervals", "output_key", "store")
     target, codec = outputs.muted_audio, Codec(settings.ffmpeg)
-    results = mute_audio(attach_audio(work, recordings, spread_by), target, codec, keep_existing)
-    return _record(planned.join(results.drop("audio_key", *destination), "request_id", "left"), target, outputs, load)
+    muted = mute_audio(attach_audio(work, recordings, spread_by), target, codec, keep_existing)
+    results = planned.join(muted.drop("audio_key", "output_key", "store"), "request_id", "left")
+    return _record(results, target, outputs, load)
 
 
 def _mute_in_place(
     validated: DataFrame, recordings: FolderBucket, outputs: Outputs, settings: Settings, load: int | None = None
 ) -> DataFrame:
+    """Rewrite each recording once, with the intervals of all its accepted requests."""
     codec = Codec(settings.ffmpeg)
     validated = materialize(validated)
     newest = F.max(F.struct("received_at", "request_id"))["request_id"].alias("latest_id")

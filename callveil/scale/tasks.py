@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callveil.session import parallelism
+
 # Results that hold whole files are handed back as soon as they reach this size.
 FLUSH_BYTES = 32 * 1024 * 1024
 
@@ -17,9 +19,7 @@ def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
 
     For rows that stand for a file to open or a message to send, which Spark would pack into one task by size.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, F.xxhash64(*columns))
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*columns))
 
 
 def extend_rows(

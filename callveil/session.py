@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -60,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks occupy the cluster: one per core, or more if the session asks for that or can still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if elastic or spark.conf.get(PARTITIONS_SETTING, None):
+        return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+    return cores
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent writes side by side, so that small ones do not leave the cluster idle in turn.
 

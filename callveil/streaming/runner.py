@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from callveil.session import PARTITIONS_SETTING, parallelism
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable, Table
 
@@ -48,7 +49,8 @@ def start_stream(
         .option("checkpointLocation", outputs.checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(rows.sparkSession, STATE_DEFAULTS):
+    spark = rows.sparkSession
+    with _defaults(spark, {**STATE_DEFAULTS, PARTITIONS_SETTING: str(parallelism(spark))}):
         return writer.start()
 
 

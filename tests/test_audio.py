@@ -61,7 +61,7 @@ def test_a_corrupted_file_is_playable_or_refused_and_nothing_else(place, noise,
         assert str(problem) in ("EMPTY", "NOT_WAV", "BAD_WAV")
     else:
         assert 0 < audio.rate < 2**31
-        assert len(audio.audible()) == len(audio.first_channel()) == len(audio.frames)
+        assert len(audio.audible()) == len(audio.levels()) == len(audio.frames)
 
 
 @pytest.mark.parametrize("bits", [8, 16, 24, 32])

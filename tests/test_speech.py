@@ -1,0 +1,117 @@
+"""Speech recognition with a made-up language whose two letters are tones, and a tiny ONNX model that hears them."""
+
+import json
+
+import numpy as np
+import pytest
+
+from callveil.audio.speech import PADDING_MS, CtcRecognizer
+from callveil.objects import ObjectFolder
+from callveil.plans.transcribing import recognize_speech, transcribe_recordings
+from tests.builders import at, hum, recording, wav
+from tests.compare import rows
+
+pytest.importorskip("onnxruntime")
+
+TONES = {"a": 500, "b": 1000}
+LETTER_MS = 100
+
+
+def message(*fields) -> bytes:
+    """A protobuf message of `(field number, value)`, since only the ONNX runtime is needed otherwise."""
+
+    def varint(number):
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        data = value.encode() if isinstance(value, str) else value
+        return varint(number << 3 | 2) + varint(len(data)) + data
+
+    return b"".join(field(*entry) for entry in fields)
+
+
+def tone_model() -> bytes:
+    """Every 20 ms, the energy at each letter's tone and at a tone for the blank; silence is a word break."""
+
+    def tensor(name, values):
+        kind = 1 if values.dtype == np.float32 else 7
+        return 5, message(*((1, size) for size in values.shape), (2, kind), (8, name), (9, values.tobytes()))
+
+    def node(operator, inputs, output):
+        return 1, message(*((1, name) for name in inputs), (2, output), (4, operator))
+
+    phases = 2 * np.pi * np.outer(np.arange(320) / 16_000, [1500, *TONES.values()])
+    any_floats = (2, message((1, message((1, 1)))))
+    graph = message(
+        node("Reshape", ["signal", "shape"], "steps"),
+        node("MatMul", ["steps", "waves"], "amplitudes"),
+        node("Mul", ["amplitudes", "amplitudes"], "squares"),
+        node("MatMul", ["squares", "pairs"], "energies"),
+        node("Add", ["energies", "floor"], "logits"),
+        (2, "tones"),
+        tensor("shape", np.array([1, -1, 320], np.int64)),
+        tensor("waves", np.hstack([np.sin(phases), np.cos(phases)]).astype(np.float32) / 32),
+        tensor("pairs", np.vstack([np.eye(3, 4, dtype=np.float32)] * 2)),
+        tensor("floor", np.array([0, 0, 0, 5], np.float32)),
+        (11, message((1, "signal"), any_floats)),
+        (12, message((1, "logits"), any_floats)),
+    )
+    return message((1, 8), (7, graph), (8, message((2, 13))))
+
+
+def say(text: str, channels: int = 1) -> bytes:
+    """A telephone-rate recording of `text`, on its last channel. A dash is the blank, and a space is silence."""
+    seconds = np.arange(8 * LETTER_MS) / 8000
+    pitches = {**TONES, "-": 1500, " ": 0}
+    levels = np.concatenate([9000 * np.sin(2 * np.pi * pitches[letter] * seconds) for letter in text]).astype(int)
+    return wav(np.pad(levels[:, None], ((0, 0), (channels - 1, 0))).ravel().tolist(), 8000, channels=channels)
+
+
+@pytest.fixture
+def recognizer(tmp_path):
+    models = ObjectFolder(str(tmp_path / "models"))
+    for language, (first, second) in {"en": "AB", "es": "XY"}.items():
+        models.write(f"{language}/model.onnx", tone_model())
+        models.write(f"{language}/vocab.json", json.dumps({"<pad>": 0, first: 1, second: 2, "|": 3}).encode())
+    return CtcRecognizer(models)
+
+
+def test_words_and_times_survive_window_borders(recognizer):
+    text = "  aab-b".ljust(198) + "baba".ljust(220) + "b  "
+    words = list(recognizer(say(text, channels=2), "EN-us", "wav"))
+    assert [word.content for word in words] == ["abb", "baba", "b"]
+    for word, (first, past) in zip(words, [(2, 7), (198, 202), (418, 419)]):
+        assert word.start_ms == pytest.approx(first * LETTER_MS - PADDING_MS, abs=20)
+        assert word.end_ms == pytest.approx(past * LETTER_MS + PADDING_MS, abs=20)
+        assert word.confidence > 0.99
+
+
+def test_each_recording_is_recognized_once_per_requested_language(recognizer, warehouse, outputs):
+    tables = warehouse(
+        recordings=[recording("asked.wav", say("ab")), recording("unasked.wav", say("ba")), recording("bad.wav", b"?")],
+        transcribe_requests=[
+            (1, at(0), ["asked.wav", "asked.wav", "missing.wav", None], "es-US"),
+            (2, at(0), ["asked.wav"], ""),
+            (3, at(0), ["asked.wav"], "fr-CA"),
+        ],
+    )
+    listing, requests = tables.table("recordings"), tables.table("transcribe_requests")
+    words = recognize_speech(listing, requests, tables.audio_bucket(), recognizer, outputs)
+    assert rows(words, "audio_key", "language_code", "status", "content") == [
+        ("asked.wav", "en-US", "WORD", "ab"),
+        ("asked.wav", "es-US", "WORD", "xy"),
+        ("asked.wav", "fr-CA", "ERROR", None),
+        ("bad.wav", "en-US", "ERROR", None),
+        ("unasked.wav", "en-US", "WORD", "ba"),
+    ]
+
+
+def test_a_recognizer_that_returns_nonsense_fails_only_its_own_recording(warehouse, outputs):
+    def unreliable(content, language_code, media_format):
+        return [(0.5, 2.5, "fine")] if content else [("never", None, 7)]
+
+    recordings = warehouse(recordings=[recording("a.wav", hum(1)), recording("b.wav", b"")]).table("recordings")
+    words = transcribe_recordings(recordings, unreliable, outputs)
+    assert rows(words, "audio_key", "status", "end_ms") == [("a.wav", "WORD", 2), ("b.wav", "ERROR", None)]
