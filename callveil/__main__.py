@@ -1,4 +1,4 @@
-"""Makes `python -m callveil` and `spark-submit callveil/__main__.py` run the command line."""
+"""Makes `python -m callveil` run the command line."""
 
 from callveil.cli import main
 

@@ -45,7 +45,7 @@ def _mark_matches(text: Column, rule: Rule) -> Column:
     No built-in function returns the offsets of all matches. The pieces `text, cue, value, text, ...` give
     them after a single pass of the pattern.
     """
-    marked = F.regexp_replace(text, rule.exact_pattern, f"{_MARK}$1{_MARK}$2{_MARK}$0")
+    marked = F.regexp_replace(text, rule.exact_pattern, f"{_MARK}$1{_MARK}$3{_MARK}$0")
     tests = [*(text.contains(clue) for clue in sorted(rule.clues - {DIGIT})), text.rlike(rule.screening_pattern)]
     return F.when(
         reduce(and_, tests),

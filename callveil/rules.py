@@ -13,9 +13,10 @@ from callveil.vocabulary import ENTITY_TYPES
 # Rules are configuration: they become literals of the query plan, so their number is checked.
 MAX_RULES = 256
 
-_ESCAPE = re.compile(r"\\.", re.DOTALL)
 _ASCII_BOUNDARY = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
-_TOKEN = re.compile(r"\\.|\[(?:\\.|[^\[\]\\])+\]|\((?:\?i?:)?|\{0|.", re.DOTALL)
+
+# An escape, a character class, the opening of a group or of a repeat from zero, or any other single character.
+_TOKEN = re.compile(r"\\.|\[(?:\\.|[^\[\]\\])+\]|\((?:\?[isu]*:)?|\{0|.", re.DOTALL)
 _OPTIONAL = ("?", "*", "{0")
 
 # Characters that most sentences lack, so that their absence rules a pattern out quickly.
@@ -27,28 +28,36 @@ _CLUES = (DIGIT, "@", "/", "-")
 class Rule:
     """A pattern for one entity type.
 
-    `regex` uses no lookaround. It opens with group 1, a cue that stays readable and may be empty, directly
-    followed by group 2, the personal data. `\\b` is an ASCII word boundary.
+    `regex` uses no lookaround. Group 2 is the personal data and must stand outside all other groups and
+    alternatives; the rest of a match, such as the cue in group 1, stays readable. `\\b` is an ASCII word boundary.
     """
 
     entity_type: str
     regex: str
 
+    def __post_init__(self) -> None:
+        self._value_start()
+
     @property
     def exact_pattern(self) -> str:
-        """The regex with its boundaries spelled out, because `\\b` differs between Java versions."""
-        return self._with_boundary(_ASCII_BOUNDARY)
+        """The regex with everything before the value in a new group 1, which makes the value group 3.
+
+        Boundaries are spelled out, because `\\b` differs between Java versions.
+        """
+        tokens = [_ASCII_BOUNDARY if token == r"\b" else token for token in _TOKEN.findall(self.regex)]
+        start = self._value_start()
+        return "".join(["(", *tokens[:start], ")", *tokens[start:]])
 
     @property
     def screening_pattern(self) -> str:
         """The regex without boundaries: cheaper, and found in every text that holds an exact match."""
-        return self._with_boundary("")
+        return "".join(token for token in _TOKEN.findall(self.regex) if token != r"\b")
 
     @property
     def clues(self) -> frozenset[str]:
         """Rare characters that every match contains; `DIGIT` stands for any digit. When in doubt, none."""
         tokens = _TOKEN.findall(self.regex)
-        if "[" in tokens or ("(", "?") in pairwise(tokens):
+        if "[" in tokens:
             return frozenset()
         groups = [[set()]]
         for token, following in pairwise([*tokens, ""]):
@@ -62,8 +71,19 @@ class Rule:
                     groups[-1][-1] |= found
         return frozenset(_CLUES).intersection(*groups[0])
 
-    def _with_boundary(self, boundary: str) -> str:
-        return _ESCAPE.sub(lambda escape: boundary if escape[0] == r"\b" else escape[0], self.regex)
+    def _value_start(self) -> int:
+        """The place of the token that opens group 2. Any other shape would hide the wrong text, and is refused."""
+        depth, captures, has_alternatives = 0, [], False
+        for place, (token, following) in enumerate(pairwise([*_TOKEN.findall(self.regex), ""])):
+            if (token, following) == ("(", "?"):
+                raise ValueError(f"the rule for {self.entity_type} may use only the groups (...), (?:...) and (?i:...)")
+            if token == "(":
+                captures.append((place, depth))
+            has_alternatives |= token == "|" and depth == 0
+            depth += token.startswith("(") - (token == ")")
+        if has_alternatives or len(captures) < 2 or captures[1][1] > 0:
+            raise ValueError(f"the rule for {self.entity_type} needs a group 2 outside other groups and alternatives")
+        return captures[1][0]
 
 
 def load_rules(table: DataFrame) -> tuple[Rule, ...]:

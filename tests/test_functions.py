@@ -78,12 +78,12 @@ def test_merged_ranges_cover_the_same_points(apply):
 
 
 def test_spans_are_those_of_a_plain_regex_search(apply, rules):
-    with_trailing_text = (*rules, Rule("OTHER", "(card )([0-9]+) 1111"))
+    with_loose_text = (*rules, Rule("OTHER", "ca(rd) ([0-9]+) 1111"))
     texts = jumbled_texts(300)
-    for text, spans in zip(texts, apply(lambda column: find_spans(column, with_trailing_text), texts)):
+    for text, spans in zip(texts, apply(lambda column: find_spans(column, with_loose_text), texts)):
         expected = [
             (match.start(2), match.end(2) - 1, rule.entity_type, match[2])
-            for rule in with_trailing_text
+            for rule in with_loose_text
             for match in re.finditer(rule.regex, text, re.ASCII)
         ]
         assert sorted(tuple(span.values()) for span in spans) == sorted(expected)

@@ -99,7 +99,7 @@ def test_each_body_is_parsed_once(spark, sample_dir, name):
 def test_redaction_is_one_shuffle_by_call_and_one_pass_of_the_rules_in_the_jvm(spark, sample_dir, rules, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(job_id"]
-    assert plan.count("$2") == len(rules)
+    assert plan.count("$3") == len(rules)
     assert "Python" not in plan and "Arrow" not in plan
 
 

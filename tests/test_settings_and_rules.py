@@ -44,6 +44,12 @@ def test_a_selected_type_needs_a_rule(rules):
         select_rules(rules[:2], ["SSN"])
 
 
+@pytest.mark.parametrize("regex", ["a", "(a)", "((pin|code) )(a)", "(?:()(a))+", "()(a@)|b", "()(a(?!@))", "(?i)()(a)"])
+def test_a_rule_whose_value_cannot_be_placed_is_refused(regex):
+    with pytest.raises(ValueError, match="the rule for PIN"):
+        Rule("PIN", regex)
+
+
 def test_an_oversized_rule_table_is_refused(spark):
     with pytest.raises(ValueError):
         load_rules(spark.range(MAX_RULES + 1).selectExpr("string(id) AS entity_type", "'()(a)' AS regex"))
@@ -57,8 +63,7 @@ def test_an_oversized_rule_table_is_refused(spark):
         ("()(a@?b-*c/{0,2})", set()),
         ("()((?:a@b)?c)", set()),
         ("()(a@b|c-@)", {"@"}),
-        ("()(a@)|b", set()),
-        ("()(a(?!@))", set()),
+        ("()(a@|b)", set()),
         ("()([a[b]@])", set()),
         (r"()(\[0-9]?)", {"-"}),
     ],
