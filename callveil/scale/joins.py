@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_SHARD = 10_000
+ROWS_PER_SHARD = 2000
 MAX_SHARDS = 4096
 MAX_HOT_KEYS = 10_000
 
