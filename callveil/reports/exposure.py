@@ -1,6 +1,6 @@
 """Where personal data is spoken: by folder, by day and by call."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import merge_ranges, once, total
@@ -19,7 +19,7 @@ MIN_FILES_FOR_SPIKE = 3
 SPIKE_RATIO = (3, 2)
 
 
-def _by_folder_and_day(reports: DataFrame):
+def _by_folder_and_day(reports: DataFrame) -> GroupedData:
     folder = folder_of(F.col("audio_key")).alias("folder")
     return reports.groupBy(folder, F.col("modified_at").cast("date").alias("report_day"))
 

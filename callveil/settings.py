@@ -1,7 +1,7 @@
 """The settings of one deployment, checked once when they are created."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from numbers import Real
 
 from callveil.vocabulary import ALL_TYPES, ENTITY_TYPES, MEDIA_FORMATS
@@ -74,17 +74,18 @@ class Settings:
     overwrite_original: bool = False
     ffmpeg: str = ""
     sentiment: bool = True
-    webhook_url: str = ""
-    chat_url: str = ""
+    # Such addresses often carry a token, so they stay out of logs.
+    webhook_url: str = field(default="", repr=False)
+    chat_url: str = field(default="", repr=False)
 
     def __post_init__(self) -> None:
         check_percentage(self.sample_percent)
         check_media_format(self.media_format)
         object.__setattr__(self, "entity_types", resolve_entity_types(self.entity_types))
         # The text "false" in a settings file would otherwise switch overwriting on.
-        for field in fields(self):
-            if field.type in (bool, str) and not isinstance(getattr(self, field.name), field.type):
-                raise ValueError(f"{field.name} must be a {field.type.__name__}")
+        for setting in fields(self):
+            if setting.type in (bool, str) and not isinstance(getattr(self, setting.name), setting.type):
+                raise ValueError(f"{setting.name} must be a {setting.type.__name__}")
         names = ("audio_bucket", "transcripts_bucket", "transcript_suffix", "default_language", "writer_name")
         for name in names:
             if not getattr(self, name):

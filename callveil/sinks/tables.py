@@ -51,6 +51,10 @@ class _LoadedTable:
         """Whether load number `load` is complete."""
         return self._part_of(load) is not None
 
+    def next_load(self) -> int:
+        """The number after that of the last complete load."""
+        return next((part.last + 1 for part in self._live_parts()), 0)
+
     def obsolete_folders(self) -> list[str]:
         """The folders that are no longer read: merged, replaced or never finished. Remove them between runs."""
         return sorted(f"{self.path}/{part.name}" for part in set(self._parts()) - set(self._live_parts()))
@@ -73,9 +77,6 @@ class _LoadedTable:
                 before = part.first
                 yield part
 
-    def _next_load(self) -> int:
-        return next((part.last + 1 for part in self._live_parts()), 0)
-
     def _store(self, rows: DataFrame, load: int) -> DataFrame:
         """Write a load unless it is there, and read it back."""
         part = self._part_of(load)
@@ -119,7 +120,7 @@ class Table(_LoadedTable):
 
         Returns the load as stored, so later steps neither recompute it nor repeat its side effects.
         """
-        return self._store(rows, self._next_load() if load is None else load)
+        return self._store(rows, self.next_load() if load is None else load)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: int | None = None) -> DataFrame:
         """`append` only the rows whose `key` no earlier load holds."""
@@ -127,7 +128,7 @@ class Table(_LoadedTable):
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of everything before, which stays readable until they are complete."""
-        return self._scan([self._write(rows, 0, self._next_load())], rows.schema)
+        return self._scan([self._write(rows, 0, self.next_load())], rows.schema)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows whose `key` the table does not hold. Null equals null here."""
@@ -157,7 +158,7 @@ class KeyedTable(_LoadedTable):
 
         Returns `rows` as stored.
         """
-        load = self._next_load() if load is None else load
+        load = self.next_load() if load is None else load
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             marks = removed.select(*self.key, F.lit(True).alias("_removed"))

@@ -93,7 +93,8 @@ def land(folder, name: str, rows: list[tuple]) -> None:
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, path / "_unfinished")
+    (path / "_unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_warehouse(folder, sample_dir: str, **tables: list[tuple]) -> str:

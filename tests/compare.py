@@ -21,6 +21,7 @@ def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
 
 def _hashable(value):
     if isinstance(value, float):
+        # The nudge moves short decimals off the rounding limit, where the last bit of a sum would decide.
         return round(value + 1.7e-11, 8)
     if isinstance(value, dict):
         return tuple((name, _hashable(field)) for name, field in value.items())

@@ -21,7 +21,8 @@ def spark():
         # The clocks go forward in this zone within the sample data, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[8]", conf)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[8,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

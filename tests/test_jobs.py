@@ -5,9 +5,11 @@ import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from callveil.audio.wav import Wav
@@ -180,6 +182,24 @@ def test_the_latest_request_owns_the_copy_even_if_an_older_one_comes_later(wareh
     assert reasons == [(3, "NO_INTERVALS"), (4, "UNSUPPORTED_FORMAT"), (5, "BAD_KEY")]
 
 
+def test_a_task_that_dies_after_writing_leaves_no_trace_in_the_result(warehouse, outputs):
+    class DiesOnce(ObjectFolder):
+        def write(self, key, content):
+            super().write(key, content)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    keys = [f"{n}.wav" for n in range(3)]
+    tables = warehouse(
+        recordings=[recording(key, wav([5, 5])) for key in keys],
+        mute_requests=[(n, at(0), key, [("0", "0")]) for n, key in enumerate(keys)],
+    )
+    outputs.muted_audio = DiesOnce(outputs.muted_audio.root)
+    outcomes = muting.mute_recordings(tables.table("mute_requests"), tables.audio_bucket(), outputs)
+    assert rows(outcomes, "request_id", "status") == [(n, "MUTED") for n in range(3)]
+    assert files_in(outputs.muted_audio) == {f"{n}-redacted.wav": wav([0, 5]) for n in range(3)}
+
+
 def test_muting_in_place_is_opt_in_and_accumulates(warehouse, outputs, tmp_path):
     tables = warehouse(mute_requests=[(1, at(0), "a.wav", [("0", "0")]), (2, at(0), "a.wav", [("0.002", "9")])])
     requests, store = tables.table("mute_requests"), FolderBucket(ObjectFolder(str(tmp_path / "audio")))
@@ -233,6 +253,24 @@ def test_a_backfill_runs_from_audio_to_alerts_with_a_recognizer_of_ones_own(ware
     assert rows(outputs.table("quarantine").read()) == [(3, "NO_KEY_LIST")]
 
 
+def test_an_interrupted_backfill_keeps_its_transcripts_and_then_takes_new_requests(warehouse, outputs, monkeypatch):
+    tables = warehouse(
+        recordings=[recording(key, hum(1)) for key in ("a.wav", "b.wav")],
+        spoken_words=spoken(1, "a.wav", "pin 4821") + spoken(2, "b.wav", "hello"),
+        transcribe_requests=[(1, at(0), ["a.wav"], None), (2, at(1), ["b.wav"], None)],
+    )
+    requests, flow = tables.table("transcribe_requests"), protecting.Protection.over(tables, outputs, BOTH_CHANNELS)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(protecting, "mute_reported", lambda *_: 1 / 0)
+        protecting.backfill_end_to_end(requests.where("request_id = 1"), flow)
+
+    # The first call's words are gone by now, so it can only be finished from its stored transcript.
+    remaining = protecting.calls_from_table(lambda: tables.table("spoken_words").where("job_id = 2"))
+    tallies = protecting.backfill_end_to_end(requests, replace(flow, calls=remaining))
+    assert rows(tallies, "request_id", "clean", "muted") == [(1, 0, 1), (2, 1, 0)]
+    assert rows(outputs.table("outbox").read(), "channel") == [("chat",), ("webhook",)]
+
+
 def test_delivery_retries_only_what_failed(warehouse, outputs):
     files = warehouse(transcript_files=[stored("a.wav", PIN_CALL)]).transcript_files()
     due = notifications.outbox(analysis.pii_reports(files), BOTH_CHANNELS)

@@ -160,6 +160,20 @@ def test_late_words_create_and_withdraw_items_across_a_replayed_batch(feed, outp
     assert hidden_after(words[2:3]) == []
 
 
+def test_a_running_stream_sees_recordings_that_were_stored_after_its_start(warehouse, outputs):
+    tables = warehouse(object_events=[delivery(1, upload("a.wav"))])
+    deliveries = tables.stream("object_events", files_per_batch=1)
+    query = automatic.start_auto_transcribe(deliveries, tables.audio_bucket(), outputs, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tables.folder, "recordings", [recording("a.wav", hum(1))])
+        land(tables.folder, "object_events", [delivery(2, upload("a.wav"))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(outputs.table("upload_outcomes").read(), "delivery_id", "outcome") == [(1, "ERROR"), (2, "STARTED")]
+
+
 @pytest.mark.parametrize(
     ("settings", "expected"),
     [
