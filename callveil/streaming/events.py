@@ -20,7 +20,7 @@ from callveil.operators.events import (
 from callveil.session import run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
-from callveil.streaming.runner import start_stream
+from callveil.streaming.runner import first_sightings, start_stream
 
 TRANSCRIPT_PATIENCE = timedelta(minutes=15)
 BURST_GAP = timedelta(minutes=30)
@@ -34,10 +34,9 @@ def start_event_dedup(deliveries: DataFrame, outputs: Outputs, every: str | None
 
     Unusable records go to `quarantine`, also once each.
     """
-    problem = event_problem().alias("problem")
-    records = unpack_deliveries(deliveries).select(*RECORD_KEY, "received_at", *EVENT_KEY, problem)
-    origin = F.when(F.isnotnull("problem"), F.concat_ws("/", *RECORD_KEY))
-    first_seen = records.withColumn("origin", origin).dropDuplicates([*EVENT_KEY, "origin"])
+    records = unpack_deliveries(deliveries).withColumn("problem", event_problem())
+    origin = (F.when(F.isnotnull("problem"), F.col(name)).alias(name) for name in (*RECORD_KEY, "received_at"))
+    first_seen = first_sightings(records.select(*EVENT_KEY, "problem", *origin))
 
     def handle(batch: DataFrame, number: int) -> None:
         run_together(
@@ -130,7 +129,7 @@ def start_burst_watch(
         series.replace(stored, _unite(pieces.drop("slot").unionByName(stored), gap), number)
 
     uploads = unpack_deliveries(deliveries).where(is_upload(settings) & F.isnotnull("event_time"))
-    new_writes = uploads.select(announced_key(settings).alias("audio_key"), "event_time").dropDuplicates()
+    new_writes = first_sightings(uploads.select(announced_key(settings).alias("audio_key"), "event_time"))
     return start_stream(new_writes, outputs.table("writes"), outputs, handle, every)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callveil.session import PARTITIONS_SETTING, parallelism
@@ -32,8 +33,7 @@ def start_stream(
     running again, and it sees the same rows in a replay. It should write under the batch's number. A keyed
     `landing` takes the updates of a streaming aggregation.
     """
-    updates = isinstance(landing, KeyedTable)
-    store = landing.upsert if updates else landing.append
+    store = landing.upsert if isinstance(landing, KeyedTable) else landing.append
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if landing.holds(number):
@@ -45,7 +45,7 @@ def start_stream(
 
     writer = (
         rows.writeStream.foreachBatch(on_batch)
-        .outputMode("update" if updates else "append")
+        .outputMode("update")
         .option("checkpointLocation", outputs.checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
@@ -54,6 +54,16 @@ def start_stream(
         return writer.start()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch in which it first appears.
+
+    A stream's `dropDuplicates` sends all copies of a row to one task, whereas an aggregation combines them before
+    the shuffle. In a stream, the current time is that of the micro-batch, also when it is replayed.
+    """
+    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset options for as long as it takes a starting query to copy the session."""
