@@ -1,7 +1,7 @@
 """A linear classifier over hashed text features, which all learning jobs share.
 
 Features are hashed instead of being listed in a vocabulary. The model's size is then fixed whatever the amount
-of data, and a saved model cannot leak a name or number from the calls it was trained on.
+of data, and a saved model spells out no name or number from the calls it was trained on.
 """
 
 import json

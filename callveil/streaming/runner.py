@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callveil.objects import ObjectFolder
 from callveil.session import PARTITIONS_SETTING, parallelism
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable, Table
@@ -33,6 +34,9 @@ def start_stream(
     running again, and it sees the same rows in a replay. It should write under the batch's number. A keyed
     `landing` takes the updates of a streaming aggregation.
     """
+    if landing.exists() and not ObjectFolder(outputs.checkpoint).children():
+        # Batches would be numbered from 0 again, and new rows would be dropped as replays of the old loads.
+        raise ValueError(f"{outputs.root} holds tables but no checkpoint; restore it or use a new output folder")
     store = landing.upsert if isinstance(landing, KeyedTable) else landing.append
 
     def on_batch(batch: DataFrame, number: int) -> None:

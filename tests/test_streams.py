@@ -160,6 +160,12 @@ def test_late_words_create_and_withdraw_items_across_a_replayed_batch(feed, outp
     assert hidden_after(words[2:3]) == []
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_lost(spark, static, outputs):
+    outputs.table("records").append(spark.range(1))
+    with pytest.raises(ValueError, match="no checkpoint"):
+        events.start_event_dedup(static.stream("object_events"), outputs)
+
+
 def test_a_running_stream_sees_recordings_that_were_stored_after_its_start(warehouse, outputs):
     tables = warehouse(object_events=[delivery(1, upload("a.wav"))])
     deliveries = tables.stream("object_events", files_per_batch=1)
