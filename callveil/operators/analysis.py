@@ -50,7 +50,7 @@ def lookup_transcripts(keys: DataFrame, transcripts: Bucket) -> DataFrame:
     """
     files = transcripts.fetch(keys.select("transcript_key"), "transcript_key")
     bodies = files.select("transcript_key", F.col("content").cast("string").alias("body"))
-    found = keys.join(classify(read_transcripts(bodies)), "transcript_key", "left")
+    found = keys.join(classify(read_transcripts(bodies, verbatim=True)), "transcript_key", "left")
     return found.withColumn("status", F.coalesce("status", F.lit(v.NOT_FOUND)))
 
 
@@ -76,12 +76,12 @@ def analysis_report(classified: DataFrame, settings: Settings = DEFAULTS, on_dem
 
 def analyze_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The report of every file with the transcript suffix, without a shuffle. Works on streams too."""
-    return analysis_report(classify(read_transcripts(with_suffix(files, settings))), settings)
+    return analysis_report(classify(read_transcripts(with_suffix(files, settings), verbatim=True)), settings)
 
 
 def pii_reports(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Just the reports with status PII, found without parsing the files that hold no tag."""
-    classified = classify(read_tagged_transcripts(with_suffix(files, settings)))
+    classified = classify(read_tagged_transcripts(with_suffix(files, settings), verbatim=True))
     return analysis_report(classified.where(is_pii()), settings)
 
 

@@ -24,12 +24,14 @@ def _parse(files: DataFrame, body: Column, schema: str) -> DataFrame:
     )
 
 
-def read_transcripts(files: DataFrame) -> DataFrame:
+def read_transcripts(files: DataFrame, verbatim: bool = False) -> DataFrame:
     """Replace each file's `body` by `parsed`, `transcript_text` and `items`, the JSON of each item.
 
-    A body that is not a JSON object has neither text nor items.
+    A body that is not a JSON object has neither text nor items. With `verbatim`, a confidence written as a JSON
+    number keeps its spelling and not just its value, which costs a further pass and matters only to reports.
     """
-    parsed = _parse(files, documents.quote_confidences(F.col("body")), schemas.TRANSCRIPT_OUTLINE)
+    body = documents.quote_confidences(F.col("body")) if verbatim else F.col("body")
+    parsed = _parse(files, body, schemas.TRANSCRIPT_OUTLINE)
     return parsed.withColumn("items", F.col("document.results.items")).drop("document")
 
 
@@ -38,9 +40,9 @@ def read_texts(files: DataFrame) -> DataFrame:
     return _parse(files, F.col("body"), schemas.TRANSCRIPT_TEXT).drop("document")
 
 
-def read_tagged_transcripts(files: DataFrame) -> DataFrame:
+def read_tagged_transcripts(files: DataFrame, verbatim: bool = False) -> DataFrame:
     """`read_transcripts` for jobs that look only at tags: files that cannot hold one are not parsed."""
-    return read_transcripts(files.where(documents.may_hold_tag(F.col("body"))))
+    return read_transcripts(files.where(documents.may_hold_tag(F.col("body"))), verbatim)
 
 
 def having_text(transcripts: DataFrame) -> DataFrame:

@@ -42,16 +42,17 @@ class Rule:
     def exact_pattern(self) -> str:
         """The regex with everything before the value in a new group 1, which makes the value group 3.
 
-        Boundaries are spelled out, because `\\b` differs between Java versions.
+        Boundaries are spelled out, because `\\b` differs between Java versions. That makes them slow, so a look
+        ahead for the screening pattern comes first.
         """
         tokens = [_ASCII_BOUNDARY if token == r"\b" else token for token in _TOKEN.findall(self.regex)]
         start = self._value_start()
-        return "".join(["(", *tokens[:start], ")", *tokens[start:]])
+        return "".join([f"(?={self.screening_pattern})(", *tokens[:start], ")", *tokens[start:]])
 
     @property
     def screening_pattern(self) -> str:
-        """The regex without boundaries: cheaper, and found in every text that holds an exact match."""
-        return "".join(token for token in _TOKEN.findall(self.regex) if token != r"\b")
+        """The regex without boundaries and captures: cheaper, and it matches wherever the regex does."""
+        return "".join("(?:" if token == "(" else token for token in _TOKEN.findall(self.regex) if token != r"\b")
 
     @property
     def clues(self) -> frozenset[str]:
