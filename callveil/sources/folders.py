@@ -63,12 +63,14 @@ def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamRead
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
-    """Scan by suffix, and take each key from `path`, which unlike the file metadata is not URL-encoded."""
+    """Scan by suffix. Keys come from the file metadata, so a filter on them drops files before they are read."""
     root = qualify(spark, root)
     base = posixpath.normpath(re.sub(_SCHEME_AND_HOST, "", root) or "/").rstrip("/")
     scan = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*" + _literal(suffix))
+    # That path is percent-encoded, but a plus sign in it is no space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return scan.load(_literal(root)).select(
-        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
+        F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         "length",
         "content",

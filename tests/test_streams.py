@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -227,6 +228,18 @@ def test_a_watched_folder_of_recordings(spark, tmp_path, outputs):
     ]
 
 
+def test_muted_copies_and_unsampled_files_are_never_opened(spark, tmp_path, outputs):
+    folder = ObjectFolder(str(tmp_path / "audio"))
+    # The sampled half holds c.wav and its copy, but not b.wav. Reading a long file would fail the stream.
+    for key, content in {"c.wav": wav([1]), "c-redacted.wav": hum(9), "b.wav": hum(9)}.items():
+        folder.write(key, content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    new_files = watch_recordings(session, folder.root)
+    folders.stream_recordings(new_files, find_sound_bursts, outputs, Settings(sample_percent=50)).awaitTermination()
+    assert rows(outputs.table("words").read(), "audio_key") == [("c.wav",)]
+
+
 def test_a_watched_folder_of_transcripts_feeds_the_muting_job(spark, tmp_path, outputs):
     folder = ObjectFolder(str(tmp_path / "bucket"))
     folder.write("a b.wav", wav([5, 5, 5]))
