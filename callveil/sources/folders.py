@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from callveil.functions.times import in_utc
-from callveil.session import qualify
+from callveil.session import parallelism, qualify
 from callveil.settings import DEFAULTS, Settings
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
@@ -20,6 +20,9 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark gives a task at most 32 files, however small. Thousands of such tasks would each write a tiny output file.
+_TASKS_PER_CORE = 4
+
 # A file stream normally ignores files more than a week older than the newest one.
 _ANY_AGE = "100000d"
 
@@ -69,7 +72,8 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root:
     scan = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*" + _literal(suffix))
     # That path is percent-encoded, but a plus sign in it is no space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return scan.load(_literal(root)).select(
+    files = scan.load(_literal(root)).coalesce(_TASKS_PER_CORE * parallelism(spark))
+    return files.select(
         F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         "length",

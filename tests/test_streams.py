@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import replace
-from hashlib import md5
 from pathlib import Path
 
 import pytest
