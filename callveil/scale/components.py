@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.scale.joins import lookup
-from callveil.session import fresh_folder
+from callveil.session import store
 
 _EDGES = "node bigint, parent bigint"
 _BATCHES_PER_CONTRACTION = 200
@@ -27,17 +27,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "parent")
     while True:
-        links = _stored(links.mapInArrow(_contract_locally, _EDGES))
+        # A checkpoint would keep the size estimates, which each join inflates.
+        links = store(links.mapInArrow(_contract_locally, _EDGES), "components")
         if _forms_stars(links):
             return links
-        links = _small_star(_stored(_large_star(links)))
+        links = _small_star(store(_large_star(links), "components"))
 
 
-def _stored(links: DataFrame) -> DataFrame:
-    """Cut the lineage with a table. A checkpoint would keep the size estimates, which each join inflates."""
-    path = fresh_folder(links.sparkSession, "components")
-    links.write.parquet(path)
-    return links.sparkSession.read.schema(_EDGES).parquet(path)
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """Replace edges in memory, given as two rows, by one edge from each node to the least node that it can reach."""
+    nodes, places = np.unique(edges, return_inverse=True)
+    left, right = places.reshape(edges.shape)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = nodes != nodes[root]
+    return np.stack([nodes[moved], nodes[root][moved]])
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -71,13 +78,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Flatten, a bounded lot at a time, the chains whose edges share a partition. This saves whole passes."""
     while lot := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(lot).columns])
-        nodes, places = np.unique(ends, return_inverse=True)
-        left, right = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+        nodes, parents = spanning_stars(np.stack([ends.to_numpy() for ends in pa.Table.from_batches(lot).columns]))
+        yield pa.record_batch({"node": nodes, "parent": parents})

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SHARD = 2000
@@ -11,6 +12,7 @@ MAX_SHARDS = 4096
 MAX_HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 64
+_SLOT_BYTES = 8
 
 
 def lookup(
@@ -62,7 +64,32 @@ def flag_matches(rows: DataFrame, key: Column, listing: DataFrame, name: str) ->
     return joined.select(*rows.columns, F.isnotnull("_match").alias(name))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure, in one pass, whether `rows` take at most `BROADCAST_BYTES`."""
-    width = F.octet_length(F.to_json(F.struct(*rows.columns))) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
+def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` that leaves `rows` where they are if the materialized `table` is measured to fit a broadcast."""
+    if not fits_broadcast(table):
+        return lookup(rows, table, key, spread_by, how)
+    joined = rows.join(F.broadcast(table), key, how)
+    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialized `table` for broadcast if it is measured to fit. A larger one is joined by a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether `table` takes at most `BROADCAST_BYTES`. That is one pass, so it should be materialized."""
+    width = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in one of Spark's rows: a slot, and its content if that has no fixed size."""
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        content += F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, element: total + _bytes_of(element, kind.elementType))
+    return F.zeroifnull(content) + _SLOT_BYTES

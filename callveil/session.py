@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -61,6 +62,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, but as a compressed table of which later steps can read single columns.
+
+    The table has true size statistics, and the shuffle files behind it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, name)
+    releases = spark.conf.get(RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES_SETTING, releases)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks occupy the cluster: one per core, or more if the session asks for that or can still grow."""
     cores = spark.sparkContext.defaultParallelism
