@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callveil.audio.recognizers import find_sound_bursts
-from callveil.audio.speech import CtcRecognizer
-from callveil.objects import ObjectFolder
 from callveil.operators import events, intake
 from callveil.plans import auditing, ingest, merging, transcribing
 from callveil.queries import CATCH_UP_LOADS
-from callveil.session import qualify
 from callveil.settings import DEFAULTS
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
@@ -91,22 +88,6 @@ def transcribe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.select("audio_key", "pos", "status", "start_ms", "end_ms", "content")
 
 
-def recognize_speech(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed words of every recording, in each language that was requested for it.
-
-    The session setting `spark.callveil.speechModels` names the folder of models for `CtcRecognizer`. Without it,
-    words are only located by their loudness, and their content is `<sound>`.
-    """
-    tables, models = Warehouse(spark, data_dir), spark.conf.get("spark.callveil.speechModels", None)
-    return transcribing.recognize_speech(
-        tables.table("recordings"),
-        tables.table("transcribe_requests"),
-        tables.audio_bucket(),
-        CtcRecognizer(ObjectFolder(qualify(spark, models))) if models else find_sound_bursts,
-        Outputs.fresh(spark, "speech"),
-    )
-
-
 def merge_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event history, load by load, into a table of the objects in each bucket."""
     outputs = Outputs.fresh(spark, "bucket-state")

@@ -1,9 +1,6 @@
 """Muting changes exactly the due frames, whatever the format."""
 
 import io
-import shutil
-import subprocess
-import sys
 import wave
 from fractions import Fraction
 
@@ -11,25 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callveil.audio.codecs import WAV_ONLY, Codec, compressed_format
 from callveil.audio.recognizers import find_sound_bursts
 from callveil.audio.wav import NotPlayable, Wav
-from callveil.plans.muting import mute_compressed_recordings, mute_recordings
-from callveil.settings import Settings
+from callveil.plans.muting import mute_recordings
+from callveil.plans.transcribing import transcribe_recordings
 from tests.builders import at, chunk, hum, recording, wav
 from tests.compare import files_in, rows
 
 INTERVALS = st.lists(st.lists(st.integers(0, 400), min_size=2, max_size=2).map(sorted), max_size=4)
 
-# Stands in for FFmpeg. Its made-up "FLAC" is a WAV file behind the FLAC signature.
-FAKE_FFMPEG = f"""#!{sys.executable}
-import sys
-content = open(sys.argv[sys.argv.index("-i") + 1], "rb").read()
-if b"RIFF" not in content:
-    sys.exit(1)
-open(sys.argv[-1], "wb").write(content[4:] if sys.argv[-3] == "wav" else b"fLaC" + content)
-"""
-
 
 def mute(content, intervals):
     audio = Wav.parse(content)
@@ -72,37 +59,19 @@ def test_bursts_end_after_exactly_forty_milliseconds(bits):
     assert [word[:2] for word in words] == [(0, 39), (79, 79)]
 
 
-def test_formats_are_told_by_content():
-    starts = [b"ID3\4", b"\xff\xfb\x90", b"\0\0\n\x18ftypmp42", b"fLaC", b"#!AMR\n", b"OggS", b"\x1aE\xdf\xa3", hum(1)]
-    assert list(map(compressed_format, starts)) == ["mp3", "mp3", "mp4", "flac", "amr", "ogg", "webm", None]
-    with pytest.raises(NotPlayable):
-        WAV_ONLY.decode(b"fLaC" + hum(1))
-
-
-def test_compressed_recordings_go_through_the_converter_and_keep_their_format(warehouse, outputs, tmp_path):
-    program = tmp_path / "ffmpeg"
-    program.write_text(FAKE_FFMPEG)
-    program.chmod(0o700)
-    contents = {"a.flac": b"fLaC" + hum(1), "b.flac": b"fLaC broken", "c.wav": hum(1)}
+def test_compressed_recordings_are_refused_and_get_no_file(warehouse, outputs):
+    # A made-up file behind the FLAC signature.
     tables = warehouse(
-        recordings=[recording(*entry) for entry in contents.items()],
-        mute_requests=[(n, at(0), key, [("0", "0.5")]) for n, key in enumerate(contents)],
+        recordings=[recording("a.flac", b"fLaC" + hum(1))], mute_requests=[(1, at(0), "a.flac", [("0", "0.5")])]
     )
-    requests, not_installed = tables.table("mute_requests"), Settings(ffmpeg=str(tmp_path / "absent"))
-    refused = mute_compressed_recordings(requests, tables.table("recordings"), outputs, not_installed)
-    assert rows(refused, "request_id", "media_format", "status") == [(0, "flac", "NO_CODEC"), (1, "flac", "NO_CODEC")]
-    assert not files_in(outputs.muted_audio)
-
-    outcomes = mute_recordings(requests, tables.audio_bucket(), outputs, Settings(ffmpeg=str(program)))
-    assert rows(outcomes, "request_id", "status") == [(0, "MUTED"), (1, "UNSUPPORTED_FORMAT"), (2, "MUTED")]
-    muted = mute(hum(1), [(0, 500)])
-    assert files_in(outputs.muted_audio) == {"a-redacted.flac": b"fLaC" + muted, "c-redacted.wav": muted}
-
-
-@pytest.mark.skipif(not shutil.which("ffmpeg"), reason="FFmpeg is not installed")
-def test_flac_survives_a_trip_through_real_ffmpeg():
-    codec, original = Codec("ffmpeg"), hum(1, rate=8000)
-    command = ["ffmpeg", "-f", "wav", "-i", "-", "-f", "flac", "-"]
-    flac = subprocess.run(command, input=original, capture_output=True, check=True).stdout
-    again = codec.encode(codec.decode(flac), flac)
-    assert codec.decode(again).sample_digest() == Wav.parse(original).sample_digest()
+    outcomes = mute_recordings(tables.table("mute_requests"), tables.audio_bucket(), outputs)
+    assert rows(outcomes, "status") == [("UNSUPPORTED_FORMAT",)] and not files_in(outputs.muted_audio)
+
+
+def test_a_recognizer_that_returns_nonsense_fails_only_its_own_recording(warehouse, outputs):
+    def unreliable(content, language_code, media_format):
+        return [(0.5, 2.5, "fine")] if content else [("never", None, 7)]
+
+    recordings = warehouse(recordings=[recording("a.wav", hum(1)), recording("b.wav", b"")]).table("recordings")
+    words = transcribe_recordings(recordings, unreliable, outputs)
+    assert rows(words, "audio_key", "status", "end_ms") == [("a.wav", "WORD", 2), ("b.wav", "ERROR", None)]
