@@ -1,8 +1,10 @@
 """A folder of whole files addressed by object key, on any file system that PyArrow can reach."""
 
-import hashlib
+import errno
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 
@@ -11,8 +13,21 @@ _HADOOP_S3_SCHEME = re.compile(r"^s3[an]://")
 
 # A file written to one of these stores appears whole or not at all, so it needs no rename.
 _OBJECT_STORES = ("s3", "gcs")
-_MAX_NAME_BYTES = 255
-_MAX_KEY_BYTES = 1024
+_OBJECT_STORE_KEY_BYTES = 1024
+_FILE_SYSTEMS = ("local", "hdfs")
+_FILE_NAME_BYTES = 255
+
+# The errors by which a file system says that no file can have this name.
+_REFUSALS = {
+    errno.ENAMETOOLONG: "KEY_TOO_LONG",
+    errno.EEXIST: "KEY_CLASH",
+    errno.EISDIR: "KEY_CLASH",
+    errno.ENOTDIR: "KEY_CLASH",
+}
+
+
+class RefusedKey(ValueError):
+    """No file can lie at this key. The message is `KEY_TOO_LONG`, `KEY_CLASH` with a folder, or `NOT_A_PATH`."""
 
 
 class ObjectFolder:
@@ -26,21 +41,27 @@ class ObjectFolder:
         else:
             self._files, self._base = fs.FileSystem.from_uri(_HADOOP_S3_SCHEME.sub("s3://", self.root))
 
-    @staticmethod
-    def relative_path(key: str) -> str:
-        """Where `key` lies below the root: at the key itself, as long as that is a plain path.
+    def check(self, key: str) -> None:
+        """Raise `RefusedKey` if it is plain, without asking the store, that no file can lie at `key`.
 
-        A key that would leave the folder, or that no file can be named by, lies under its hash instead.
+        That is so if it is too long, would leave the folder, or would name the same file as another key.
         """
         names = key.encode().split(b"/")
-        plain = all(name not in (b"", b".", b"..") and len(name) <= _MAX_NAME_BYTES for name in names)
-        if plain and "\0" not in key and len(key.encode()) <= _MAX_KEY_BYTES:
-            return key
-        return f"_by_hash/{hashlib.sha256(key.encode()).hexdigest()}"
+        if "\0" in key or {b"", b".", b".."} & set(names):
+            raise RefusedKey("NOT_A_PATH")
+        in_bucket = f"{self._base}/{key}".partition("/")[2].encode()
+        if self._files.type_name in _OBJECT_STORES and len(in_bucket) > _OBJECT_STORE_KEY_BYTES:
+            raise RefusedKey("KEY_TOO_LONG")
+        if self._files.type_name in _FILE_SYSTEMS and max(map(len, names)) > _FILE_NAME_BYTES:
+            raise RefusedKey("KEY_TOO_LONG")
 
     def exists(self, key: str) -> bool:
         """Whether a file is stored under `key`."""
-        return self._files.get_file_info(self._path(key)).is_file
+        try:
+            with _naming_refusals():
+                return self._files.get_file_info(self._path(key)).is_file
+        except RefusedKey:
+            return False
 
     def read(self, key: str) -> bytes | None:
         """The file's bytes, or None if there is no such file."""
@@ -50,21 +71,22 @@ class ObjectFolder:
             return file.read()
 
     def write(self, key: str, content: bytes | bytearray) -> None:
-        """Store a file so that readers see either the previous or the new one, always whole."""
+        """Store a file at exactly its key, or raise `RefusedKey`. Readers see the previous or the new file, whole."""
         path = self._path(key)
         if self._files.type_name in _OBJECT_STORES:
             self._put(path, content)
             return
         folder = path.rpartition("/")[0]
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-        self._files.create_dir(folder)
-        try:
-            self._put(unfinished, content)
-            self._files.move(unfinished, path)
-        except OSError:
-            if self._files.get_file_info(unfinished).is_file:
-                self._files.delete_file(unfinished)
-            raise
+        with _naming_refusals():
+            self._files.create_dir(folder)
+            try:
+                self._put(unfinished, content)
+                self._files.move(unfinished, path)
+            except OSError:
+                if self._files.get_file_info(unfinished).is_file:
+                    self._files.delete_file(unfinished)
+                raise
 
     def children(self) -> list[str]:
         """The names directly below the root; none if the root does not exist yet."""
@@ -72,8 +94,20 @@ class ObjectFolder:
         return sorted(entry.base_name for entry in entries)
 
     def _path(self, key: str) -> str:
-        return f"{self._base}/{self.relative_path(key)}"
+        self.check(key)
+        return f"{self._base}/{key}"
 
     def _put(self, path: str, content: bytes | bytearray) -> None:
         with self._files.open_output_stream(path, compression=None) as file:
             file.write(content)
+
+
+@contextmanager
+def _naming_refusals() -> Iterator[None]:
+    """Tell a name that can never work from a failure that a retry may cure."""
+    try:
+        yield
+    except OSError as failure:
+        if failure.errno in _REFUSALS:
+            raise RefusedKey(_REFUSALS[failure.errno]) from failure
+        raise

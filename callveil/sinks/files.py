@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.objects import ObjectFolder
+from callveil.objects import ObjectFolder, RefusedKey
 from callveil.scale.tasks import extend_rows
+from callveil.sinks.outputs import Outputs
 
 
-def write_objects(rows: DataFrame, folder: ObjectFolder, key: str, content: str) -> int:
-    """Store each row's `content`, text or bytes, under its unique `key`. Returns the number of bytes written.
+def write_objects(
+    rows: DataFrame, folder: ObjectFolder, key: str, content: str, outputs: Outputs, load: int | None = None
+) -> None:
+    """Store each row's `content`, text or bytes, under its unique `key`.
 
+    A key that the file system refuses gets no file, and a row with the `reason` in the table `file_quarantine`.
     Every file appears whole, so a retried task or a rerun just writes the same files again.
     """
 
     def store(name: str, data: bytes) -> dict:
-        folder.write(name, data)
-        return {"written": len(data)}
+        try:
+            folder.write(name, data)
+        except RefusedKey as refusal:
+            return {"reason": str(refusal)}
+        return {}
 
-    files = rows.select(key, F.col(content).cast("binary").alias(content))
-    written = extend_rows(files, store, [key, content], "written bigint", drop=[key, content])
-    return written.agg(F.sum("written")).first()[0] or 0
+    files = rows.select(F.col(key).alias("key"), F.col(content).cast("binary").alias("content"))
+    written = extend_rows(files, store, ["key", "content"], "reason string", drop=["content"])
+    refused = written.where(F.isnotnull("reason")).withColumn("folder", F.lit(folder.root))
+    outputs.table("file_quarantine").append_new(refused, refused.columns, load)
 
 
-def write_transcripts(documents: DataFrame, folder: ObjectFolder) -> int:
-    """Export each transcript document as a JSON file named by its `transcript_key`."""
-    return write_objects(documents, folder, "transcript_key", "body")
+def write_transcripts(documents: DataFrame, outputs: Outputs, load: int | None = None) -> None:
+    """Export each transcript document to `files/transcripts`, as a JSON file named by its `transcript_key`."""
+    write_objects(documents, outputs.files("transcripts"), "transcript_key", "body", outputs, load)

@@ -4,6 +4,7 @@ Spark's file scan passes over empty files and names that start with `.` or `_`.
 too, by key.
 """
 
+import math
 import posixpath
 import re
 
@@ -20,7 +21,9 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Spark gives a task at most 32 files, however small. Thousands of such tasks would each write a tiny output file.
+# Spark gives a task at most 32 files, however small. Thousands of such tasks would each write a tiny output file, so
+# they are combined up to this many bytes each, or until every core has a few.
+BYTES_PER_TASK = 128 * 1024 * 1024
 _TASKS_PER_CORE = 4
 
 # A file stream normally ignores files more than a week older than the newest one.
@@ -29,14 +32,14 @@ _ANY_AGE = "100000d"
 
 def read_recordings(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The files of the configured media format, shaped like the `recordings` table."""
-    return _as_recordings(_scan(spark, spark.read, root, settings.audio_suffix))
+    return _as_recordings(_read(spark, root, settings.audio_suffix))
 
 
 def watch_recordings(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_recordings` as a stream that gives each new file once, however old its timestamp is."""
-    return _as_recordings(_scan(spark, _watcher(spark, files_per_batch), root, settings.audio_suffix))
+    return _as_recordings(_watch(spark, root, settings.audio_suffix, files_per_batch))
 
 
 def read_transcript_files(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,25 +47,35 @@ def read_transcript_files(spark: SparkSession, root: str, settings: Settings = D
 
     Files are read whole. The JSON reader would split them by line or by array element, and hide broken ones.
     """
-    return _as_transcript_files(_scan(spark, spark.read, root, settings.transcript_suffix))
+    return _as_transcript_files(_read(spark, root, settings.transcript_suffix))
 
 
 def watch_transcript_files(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_transcript_files` as a stream that gives each new file once."""
-    return _as_transcript_files(_scan(spark, _watcher(spark, files_per_batch), root, settings.transcript_suffix))
+    return _as_transcript_files(_watch(spark, root, settings.transcript_suffix, files_per_batch))
 
 
-def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader. Unless the session says otherwise, it is set to list files with one task per core.
+def _read(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    files = _scan(spark, spark.read, root, suffix)
+    fewest = _TASKS_PER_CORE * parallelism(spark)
+    size = files.coalesce(fewest).agg(F.sum("length")).first()[0] or 0
+    return files.coalesce(max(fewest, math.ceil(size / BYTES_PER_TASK)))
+
+
+def _watch(spark: SparkSession, root: str, suffix: str, files_per_batch: int | None) -> DataFrame:
+    """A stream whose micro-batches hold `files_per_batch` files, or else as many bytes as its tasks should take.
 
     Spark looks up the files of each micro-batch again with one task per file, which takes longer than reading them.
+    So unless the session says otherwise, it is set to use one task per core for that.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(_FILE).options(maxFileAge=_ANY_AGE, **limits)
+    tasks = _TASKS_PER_CORE * parallelism(spark)
+    unit, limit = ("Files", files_per_batch) if files_per_batch else ("Bytes", tasks * BYTES_PER_TASK)
+    reader = spark.readStream.schema(_FILE).option("maxFileAge", _ANY_AGE).option(f"max{unit}PerTrigger", limit)
+    return _scan(spark, reader, root, suffix).coalesce(tasks)
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
@@ -72,8 +85,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root:
     scan = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*" + _literal(suffix))
     # That path is percent-encoded, but a plus sign in it is no space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    files = scan.load(_literal(root)).coalesce(_TASKS_PER_CORE * parallelism(spark))
-    return files.select(
+    return scan.load(_literal(root)).select(
         F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         "length",

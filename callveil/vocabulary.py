@@ -3,7 +3,7 @@
 Other systems match on these values, so they are part of the public interface.
 """
 
-# The tag that stands in for personal data in a transcript, and the category of its redactions.
+# The usual tag that stands in for personal data in a transcript, and the category of its redactions.
 TAG = "[PII]"
 REDACTION_CATEGORY = "PII"
 
@@ -57,6 +57,10 @@ BAD_JSON = "BAD_JSON"
 NO_TRANSCRIPT = "NO_TRANSCRIPT"
 BAD_ITEMS = "BAD_ITEMS"
 
+# Ways in which a transcript's text and items can disagree about tags.
+TEXT_ONLY = "TEXT_ONLY"
+ITEMS_ONLY = "ITEMS_ONLY"
+
 # Statuses of a mute request, besides NOT_FOUND.
 MUTED = "MUTED"
 NO_KEY = "NO_KEY"
@@ -64,7 +68,9 @@ NO_INTERVALS = "NO_INTERVALS"
 BAD_KEY = "BAD_KEY"
 BAD_INTERVAL = "BAD_INTERVAL"
 UNSUPPORTED_FORMAT = "UNSUPPORTED_FORMAT"
-NO_CODEC = "NO_CODEC"
+REFUSED_KEY = "REFUSED_KEY"
+FAULTY_COPY = "FAULTY_COPY"
+UNSUPPORTED_LANGUAGE = "UNSUPPORTED_LANGUAGE"
 MUTING_OFF = "MUTING_OFF"
 
 # Notification channels.

@@ -13,6 +13,8 @@ from callveil.plans.ingest import ingest_transcript_folder
 from callveil.session import run_together, shared_folder
 from callveil.settings import Settings
 from callveil.sinks import tables
+from callveil.sinks.files import write_objects
+from callveil.sources import folders
 from callveil.sources.buckets import FolderBucket, TableBucket
 from callveil.sources.folders import read_recordings
 from tests.awkward import ODD_KEYS
@@ -20,14 +22,35 @@ from tests.builders import transcript, word
 from tests.compare import files_in, rows
 
 
-def test_every_key_gets_its_own_file_inside_the_folder(tmp_path):
+def test_every_key_is_stored_at_its_key_or_quarantined(spark, tmp_path, outputs):
     folder = ObjectFolder(str(tmp_path / "deep" / "root"))
-    names = [*ODD_KEYS, "a/./top.wav", "a/", "x" * 300, "nul\0.wav"]
-    for name in names:
-        folder.write(name, name.encode())
-    assert [folder.read(name) for name in names] == [name.encode() for name in names]
-    assert len(files_in(folder)) == len(files_in(ObjectFolder(str(tmp_path)))) == len(names)
-    assert folder.read("absent") is None and folder.read("a") is None and folder.read("top.wav/below") is None
+    refused = {
+        **dict.fromkeys(["a//double.wav", "../outside.wav", "/absolute.wav", "a/../../climb.wav", ""], "NOT_A_PATH"),
+        **dict.fromkeys(["a/./top.wav", "a/", "nul\0.wav"], "NOT_A_PATH"),
+        **dict.fromkeys(["x" * 256, "é" * 128, "/".join(["y" * 250] * 20)], "KEY_TOO_LONG"),
+        **dict.fromkeys(["old", "old/file/below", "old/file/far/below"], "KEY_CLASH"),
+    }
+    long_key = "/".join(["z" * 250] * 6) + ".wav"
+    names = {*ODD_KEYS, *refused, long_key}
+    folder.write("old/file", b"old/file")
+    table = spark.createDataFrame([(name, name) for name in names], "name string, body string")
+    for _ in range(2):
+        write_objects(table, folder, "name", "body", outputs)
+    stored = {name: name.encode() for name in {*names, "old/file"} - refused.keys()}
+    assert files_in(folder) == stored and len(files_in(ObjectFolder(str(tmp_path / "deep")))) == len(stored)
+    assert rows(outputs.table("file_quarantine").read(), "key", "reason") == sorted(refused.items(), key=repr)
+    assert all(folder.read(name) == stored.get(name) for name in [*names, "absent"])
+    assert (long_key,) in rows(read_recordings(spark, folder.root), "audio_key")
+
+
+def test_folder_scans_get_more_tasks_for_more_bytes(spark, tmp_path, monkeypatch):
+    session, folder = spark.newSession(), ObjectFolder(str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    for number in range(100):
+        folder.write(f"{number}.wav", bytes(100))
+    few = read_recordings(session, folder.root).rdd.getNumPartitions()
+    monkeypatch.setattr(folders, "BYTES_PER_TASK", 200)
+    assert few < read_recordings(session, folder.root).rdd.getNumPartitions() == 50
 
 
 def test_an_interrupted_write_leaves_the_previous_file_and_no_litter(tmp_path, monkeypatch):
