@@ -8,6 +8,9 @@ call, which spreads a hot key over as many groups as it has runs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callveil.functions.arrays import running_totals
+from callveil.scale.joins import in_files_holding, probably_among
+
 CALL_KEY = ("job_id", "audio_key")
 
 
@@ -41,19 +44,36 @@ def _with_words(calls: DataFrame, rows: Column) -> DataFrame:
     return spoken.withColumn("text", F.array_join("words.content", " "))
 
 
+def placed_words() -> Column:
+    """A call's `words`, each with its `place` among them and its `span_start` and `span_end` in the call's text."""
+    ends = running_totals(F.transform("words", lambda word: F.length(word["content"]) + 1))
+
+    def place(end: Column, at: Column) -> Column:
+        word = F.col("words")[at].withField("place", at)
+        return word.withField("span_start", end - 1 - F.length(word["content"])).withField("span_end", end - 1)
+
+    return F.transform(ends, place)
+
+
 def newest_calls(spoken_words: DataFrame) -> DataFrame:
     """The call of each key that emitted last, ties going to the larger job id. Ids are not in time order."""
-    newest = F.max(F.struct("emitted_at", "job_id"))["job_id"]
-    return spoken_words.groupBy("audio_key").agg(newest.alias("job_id")).select(*CALL_KEY)
+    endings = spoken_words.groupBy(*CALL_KEY).agg(F.max("emitted_at").alias("ended_at"))
+    newest = F.max(F.struct("ended_at", "job_id"))["job_id"]
+    return endings.groupBy("audio_key").agg(newest.alias("job_id")).select(*CALL_KEY)
+
+
+def gather_chosen_calls(spoken_words: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`gather_calls` for the calls in `chosen`. The words of other calls are dropped before the shuffle."""
+    return gather_calls(probably_among(spoken_words, chosen, "job_id")).join(chosen, list(CALL_KEY), "left_semi")
 
 
 def gather_newest_calls(spoken_words: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """`gather_calls` for the newest call of each key, or of just the `audio_key`s in `keys`."""
-    newest = newest_calls(spoken_words)
+    """`gather_calls` for the newest call of each key, or of just the `audio_key`s in the materialized `keys`."""
     if keys is None:
-        return gather_calls(spoken_words).join(newest, list(CALL_KEY), "left_semi")
-    wanted = newest.join(keys, "audio_key", "left_semi")
-    return gather_calls(spoken_words.join(wanted, list(CALL_KEY), "left_semi"))
+        return gather_chosen_calls(spoken_words, newest_calls(spoken_words))
+    nearby = in_files_holding(spoken_words, keys, "audio_key")
+    newest = newest_calls(probably_among(nearby, keys, "audio_key"))
+    return gather_chosen_calls(nearby, newest.join(keys, "audio_key", "left_semi"))
 
 
 def assemble_transcripts(spoken_words: DataFrame) -> DataFrame:

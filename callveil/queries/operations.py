@@ -64,7 +64,7 @@ def transcription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audio time sent for transcription each day, and how much of it was a repeat."""
     tables = Warehouse(spark, data_dir)
     records = event_records(tables.deliveries())
-    return traffic.transcription_usage(records, tables.table("transcribe_requests"), tables.table("recordings"))
+    return traffic.transcription_usage(records, tables.table("transcribe_requests"), tables.audio_bucket())
 
 
 def approx_distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from callveil.operators.notifications import succeeded
 from callveil.operators.transcripts import by_recording, read_transcripts
 from callveil.scale.joins import flag_matches
 from callveil.scale.running import Ordering
+from callveil.session import materialize
 from callveil.settings import DEFAULTS, Settings
+from callveil.sources.buckets import Bucket
 
 
 def intake_funnel(
@@ -32,7 +34,7 @@ def intake_funnel(
     """
     key = F.col("audio_key")
     listing = recordings.select("audio_key")
-    statuses = classify(read_transcripts(by_recording(files, settings))).select("audio_key", "status")
+    statuses = classify(read_transcripts(by_recording(files, settings)), settings).select("audio_key", "status")
     delivered = attempts.where(succeeded()).select("transcript_key").distinct()
     keys = (
         records.where(is_upload(settings) & ~is_self_written(settings))
@@ -72,22 +74,23 @@ def transcription_latency(records: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def transcription_usage(
-    records: DataFrame, requests: DataFrame, recordings: DataFrame, settings: Settings = DEFAULTS
+    records: DataFrame, requests: DataFrame, recordings: Bucket, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Jobs and audio time per day and origin, and how much of them repeats an earlier job for the same key.
 
     Jobs are counted per key, day and origin first. The earliest such group holds the one job of its key that is
-    no repeat, so individual jobs are never ranked.
+    no repeat, so individual jobs are never ranked. Only recordings that have a job are opened.
     """
     uploads = each_once(screen_uploads(records, settings).where(F.isnull("skip_reason")))
     automatic = uploads.select("audio_key", "received_at", F.lit("auto").alias("origin"))
     requested = expand_requests(requests).select("audio_key", "received_at", F.lit("backfill").alias("origin"))
-    started = (
+    counted = materialize(
         automatic.unionByName(requested)
         .groupBy("audio_key", F.col("received_at").cast("date").alias("usage_day"), "origin")
         .agg(F.count("*").alias("jobs"), F.min("received_at").alias("first_at"))
-        .join(recording_durations(recordings.select("audio_key", "content")), "audio_key")
     )
+    with_jobs = recordings.scan(counted.select("audio_key").distinct(), "audio_key")
+    started = counted.join(recording_durations(with_jobs), "audio_key")
     is_earliest = F.row_number().over(Window.partitionBy("audio_key").orderBy("first_at", "origin")) == 1
     repeated = started.withColumn("repeats", F.col("jobs") - is_earliest.cast("int"))
     length = F.zeroifnull("duration_ms")

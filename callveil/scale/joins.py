@@ -1,7 +1,8 @@
 """Joins for lopsided data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -10,6 +11,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SHARD = 2000
 MAX_SHARDS = 4096
 MAX_HOT_KEYS = 10_000
+FILTER_WORDS = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
 _SLOT_BYTES = 8
@@ -33,26 +35,67 @@ def lookup(
     `key` has the same type on both sides. `rows` is read twice and should be cheap or materialized; `hint` is a
     join hint for that side.
     """
-    fingerprint = F.xxhash64(key).alias("_fingerprint")
-    # Two numbers for each of at most MAX_HOT_KEYS keys, whatever the input: safe to broadcast.
-    hot = (
-        rows.groupBy(fingerprint)
+    hot = _hot_keys(rows, key, rows_per_shard)
+    dealt = _salted(rows, key, hot, lambda shards: F.pmod(F.xxhash64(*spread_by), shards))
+    copied = _salted(table, key, hot, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
+    joined = (dealt.hint(hint) if hint else dealt).join(copied, [key, "_shard"], how)
+    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
+
+
+def bundle(rows: DataFrame, key: str, spread_by: Sequence[str], rows_per_shard: int) -> DataFrame:
+    """One row for each `key` and `shard`, with its other columns as the list `members`. Only a hot key has several."""
+    hot = _hot_keys(rows, key, rows_per_shard, max_shards=None)
+    dealt = _salted(rows, key, hot, lambda shards: F.pmod(F.xxhash64(*spread_by), shards))
+    member = F.struct(*(name for name in rows.columns if name != key))
+    return dealt.groupBy(key, F.col("_shard").alias("shard")).agg(F.collect_list(member).alias("members"))
+
+
+def _hot_keys(rows: DataFrame, key: str, rows_per_shard: int, max_shards: int | None = MAX_SHARDS) -> DataFrame:
+    """Two numbers for each of at most `MAX_HOT_KEYS` keys, whatever the input: safe to broadcast."""
+    return (
+        rows.groupBy(F.xxhash64(key).alias("_fingerprint"))
         .count()
         .where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), "_fingerprint")
         .limit(MAX_HOT_KEYS)
-        .select("_fingerprint", F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS)).alias("_n"))
+        .select("_fingerprint", F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(max_shards)).alias("_n"))
     )
-    shards = F.coalesce("_n", F.lit(1))
 
-    def salted(side: DataFrame, shard: Column) -> DataFrame:
-        marked = side.select("*", fingerprint).join(F.broadcast(hot), "_fingerprint", "left")
-        return marked.select(*side.columns, shard.alias("_shard"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), shards))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), shards - 1)))
-    joined = (dealt.hint(hint) if hint else dealt).join(copied, [key, "_shard"], how)
-    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
+def _salted(rows: DataFrame, key: str, hot: DataFrame, shard_of: Callable[[Column], Column]) -> DataFrame:
+    marked = rows.select("*", F.xxhash64(key).alias("_fingerprint")).join(F.broadcast(hot), "_fingerprint", "left")
+    return marked.select(*rows.columns, shard_of(F.coalesce("_n", F.lit(1))).alias("_shard"))
+
+
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `keys`, and possibly a few others, without a shuffle of `rows`.
+
+    This is a Bloom filter of at most `FILTER_WORDS` numbers, so it can be broadcast however many keys there are. It
+    lets about one unwanted row in a hundred pass at five million keys. `key` has the same type on both sides.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def in_files_holding(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Narrow a scan to the files that hold one of the `keys`. Finding them reads just the key column.
+
+    The paths pass through the coordinating process, which has already listed all files of the table. Anything other
+    than a scan of several files is returned as it is.
+    """
+    if len(table.inputFiles()) < 2:
+        return table
+    try:
+        path = table.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return table
+    holding = probably_among(table.select(key, path.alias("_path")), keys, key).select("_path").distinct()
+    return table.where(path.isin(holding.toArrow().column(0).to_pylist()))
 
 
 def flag_matches(rows: DataFrame, key: Column, listing: DataFrame, name: str) -> DataFrame:

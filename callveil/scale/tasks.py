@@ -22,6 +22,15 @@ def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*columns))
 
 
+def on_all_cores(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Deal out, by their first column, the rows of a table `like` that has too few splits to occupy the cluster.
+
+    The rows of a large table are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * like.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
+
+
 def extend_rows(
     rows: DataFrame,
     compute: Callable[..., dict],

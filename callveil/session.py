@@ -3,8 +3,9 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -69,15 +70,24 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, name)
-    releases = spark.conf.get(RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
-    try:
+    with conf_defaults(spark, {RELEASE_SHUFFLES_SETTING: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES_SETTING, releases)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def conf_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the options that the session leaves unset, for the length of a block."""
+    unset = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks occupy the cluster: one per core, or more if the session asks for that or can still grow."""
     cores = spark.sparkContext.defaultParallelism

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.objects import ObjectFolder
-from callveil.scale.joins import fits_broadcast, lookup
-from callveil.scale.tasks import deal_out, extend_rows
+from callveil.scale.joins import fits_broadcast, in_files_holding, lookup, probably_among
+from callveil.scale.tasks import deal_out, extend_rows, on_all_cores
 
 # Each row that asks for an object costs a pass over the whole file, so a key turns hot early.
 _FETCHES_PER_SHARD = 64
@@ -27,38 +27,52 @@ class Bucket(Protocol):
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
         """Keep the rows whose object exists, and add its `content`."""
 
+    def scan(self, keys: DataFrame, key: str) -> DataFrame:
+        """The key and `content` of the objects named in `keys`, which are distinct, and possibly of a few others.
+
+        No content is joined, so reduce it to findings first and join those.
+        """
+
 
 class TableBucket:
-    """Objects as the rows of a table with unique keys.
+    """Objects as the rows of a table with unique keys. Content is read only from the files that hold a wanted key.
 
-    Give a stream a function that reads the table, so that each micro-batch sees the newest objects.
+    Give a stream a function that reads the table, so that each micro-batch sees the newest objects. Objects that are
+    `slow_to_process` are dealt out to all cores after a scan, if their table is too small to occupy them.
     """
 
-    def __init__(self, objects: DataFrame | Callable[[], DataFrame], key: str, content: str):
-        self._objects, self._key, self._content = objects, key, content
+    def __init__(
+        self, objects: DataFrame | Callable[[], DataFrame], key: str, content: str, slow_to_process: bool = False
+    ):
+        self._read = (lambda: objects) if isinstance(objects, DataFrame) else objects
+        self._key, self._content, self._slow_to_process = key, content, slow_to_process
 
     def mark_stored(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        listing = self._read(key).select(key, F.lit(True).alias("stored"))
+        listing = self._read().select(F.col(self._key).alias(key), F.lit(True).alias("stored"))
         marked = lookup(rows, listing, key, spread_by) if spread_by else rows.join(listing, key, "left")
         return marked.withColumn("stored", F.col("stored").isNotNull())
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Bring the rows to the files while the rows fit a broadcast; beyond that, shuffle the files once.
+        """Bring the rows to the objects while the rows fit a broadcast; beyond that, shuffle the wanted objects once.
 
-        Every join names its build side. Left alone, Spark might broadcast the files, whose size on disk
+        Every join names its build side. Left alone, Spark might broadcast the objects, whose size on disk
         understates their size in memory many times over.
         """
-        files = self._read(key)
-        if not spread_by:
-            light_side = F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
-            return files.join(light_side, key).select(*rows.columns, "content")
-        keys = rows.select(key).distinct()
-        wanted = files.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else files
-        return lookup(rows, wanted, key, spread_by, "inner", _FETCHES_PER_SHARD, hint="shuffle_hash")
+        objects = self._in_wanted_files(self._read(), rows, key)
+        wanted = probably_among(objects, rows, key)
+        if spread_by:
+            return lookup(rows, wanted, key, spread_by, "inner", _FETCHES_PER_SHARD, hint="shuffle_hash")
+        heavy, light = (objects, F.broadcast(rows)) if fits_broadcast(rows) else (wanted, rows.hint("shuffle_hash"))
+        return heavy.join(light, key).select(*rows.columns, "content")
 
-    def _read(self, key: str) -> DataFrame:
-        objects = self._objects if isinstance(self._objects, DataFrame) else self._objects()
-        return objects.select(F.col(self._key).alias(key), F.col(self._content).alias("content"))
+    def scan(self, keys: DataFrame, key: str) -> DataFrame:
+        table = self._read()
+        wanted = probably_among(self._in_wanted_files(table, keys, key), keys, key)
+        return on_all_cores(wanted, like=table) if self._slow_to_process else wanted
+
+    def _in_wanted_files(self, table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        narrowed = in_files_holding(table, rows.select(F.col(key).alias(self._key)), self._key)
+        return narrowed.select(F.col(self._key).alias(key), F.col(self._content).alias("content"))
 
 
 class FolderBucket:
@@ -77,3 +91,6 @@ class FolderBucket:
         named = deal_out(rows.where(F.isnotnull(key)), key, *spread_by)
         read = extend_rows(named, lambda name: {"content": self.folder.read(name)}, [key], "content binary")
         return read.where(F.col("content").isNotNull())
+
+    def scan(self, keys: DataFrame, key: str) -> DataFrame:
+        return self.fetch(keys.select(key), key)

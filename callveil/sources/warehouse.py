@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callveil import schemas
 from callveil.rules import Rule, load_rules
+from callveil.scale.tasks import on_all_cores
 from callveil.sources.buckets import TableBucket
 
 
@@ -23,7 +24,7 @@ class Warehouse:
     def spread(self, name: str) -> DataFrame:
         """A table whose rows take far longer to process than to read, ready for work on all cores."""
         rows = self.table(name)
-        return self._on_all_cores(rows, like=rows)
+        return on_all_cores(rows, like=rows)
 
     def transcript_files(self) -> DataFrame:
         """The transcript files, ready for parsing."""
@@ -38,7 +39,7 @@ class Warehouse:
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**limits)
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        return self._on_all_cores(rows, like=self.table(name)) if spread else rows
+        return on_all_cores(rows, like=self.table(name)) if spread else rows
 
     def rules(self) -> tuple[Rule, ...]:
         """The detection rules."""
@@ -50,9 +51,4 @@ class Warehouse:
 
     def transcript_bucket(self) -> TableBucket:
         """The transcript files, by key."""
-        return TableBucket(self.transcript_files, "transcript_key", "body")
-
-    def _on_all_cores(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Deal out, by its id, a table with too few splits to occupy the cluster. A large one is not shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if 2 * like.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
+        return TableBucket(lambda: self.table("transcript_files"), "transcript_key", "body", slow_to_process=True)

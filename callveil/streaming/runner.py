@@ -1,14 +1,13 @@
 """Run a stream so that all tables it feeds get each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callveil.objects import ObjectFolder
-from callveil.session import PARTITIONS_SETTING, parallelism
+from callveil.session import PARTITIONS_SETTING, conf_defaults, parallelism
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable, Table
 
@@ -54,7 +53,8 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     spark = rows.sparkSession
-    with _defaults(spark, {**STATE_DEFAULTS, PARTITIONS_SETTING: str(parallelism(spark))}):
+    # A starting query copies the session, and keeps these options for itself.
+    with conf_defaults(spark, {**STATE_DEFAULTS, PARTITIONS_SETTING: str(parallelism(spark))}):
         return writer.start()
 
 
@@ -66,16 +66,3 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     """
     sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
     return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset options for as long as it takes a starting query to copy the session."""
-    unset = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, conf[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

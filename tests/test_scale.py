@@ -2,15 +2,22 @@
 
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from callveil.operators.analysis import lookup_transcripts
+from callveil.operators.calls import gather_newest_calls
+from callveil.operators.muting import REQUESTS_PER_BUNDLE, attach_audio
 from callveil.queries.catalog import QUERIES
 from callveil.scale import joins, tasks
 from callveil.scale.components import connected_components
 from callveil.scale.running import Ordering
+from callveil.sources.warehouse import Warehouse
+from tests.builders import hum, land, recording, spoken, stored, transcript, word
 from tests.compare import assert_same_rows, plan_of, rows
 
 
@@ -49,11 +56,64 @@ def test_keys_too_many_to_broadcast_fetch_the_same_audio(sample, monkeypatch, sp
 
     with_broadcast = fetched()
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    assert "BroadcastHashJoin [audio_key" in plan_of(with_broadcast)
+    # So small a filter lets nearly everything pass, which must not show in the result.
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    assert ("BroadcastHashJoin [audio_key" in plan_of(with_broadcast)) == (not spread_by)
     assert "BroadcastHashJoin [audio_key" not in plan_of(fetched())
     assert_same_rows(fetched(), with_broadcast)
 
 
+def test_the_key_filter_loses_nothing_and_lets_little_else_pass(spread_spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 200)
+    numbers = spread_spark.range(50_000)
+    passed = joins.probably_among(numbers, numbers.where("id < 1000"), "id")
+    assert passed.where("id < 1000").count() == 1000 and passed.count() < 2000
+
+
+@pytest.fixture
+def scattered(spread_spark, warehouse):
+    """Six calls, each in files of its own, and a micro-batch that wants one of them."""
+    folder = warehouse().folder
+    for n in range(6):
+        land(folder, "recordings", [recording(f"{n}.wav", hum(1))])
+        land(folder, "transcript_files", [stored(f"{n}.wav", transcript([word("hello")]))])
+        land(folder, "spoken_words", spoken(n, f"{n}.wav", "old words") + spoken(10 + n, f"{n}.wav", "new words", 5))
+    batch = spread_spark.createDataFrame([("3.wav", "redacted-3.wav.json")], "audio_key string, transcript_key string")
+    return Warehouse(spread_spark, folder), batch
+
+
+@pytest.mark.parametrize(
+    ("payload", "read"),
+    [
+        ("content", lambda tables, batch: tables.audio_bucket().fetch(batch, "audio_key")),
+        ("content", lambda tables, batch: tables.audio_bucket().fetch(batch, "audio_key", ["transcript_key"])),
+        ("body", lambda tables, batch: lookup_transcripts(batch, tables.transcript_bucket())),
+        ("content", lambda tables, batch: gather_newest_calls(tables.table("spoken_words"), batch)),
+    ],
+    ids=["audio", "hot audio", "bodies", "words"],
+)
+def test_a_micro_batch_costs_what_its_keys_cost(scattered, monkeypatch, payload, read):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    found = read(*scattered)
+    lines = plan_of(found).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if "FileScan" in line and f"{payload}#" in line)
+    first_join_or_shuffle = next(line for line in reversed(lines[:scan]) if re.search("Join|Exchange", line))
+    assert re.search("BroadcastHashJoin .*LeftSemi", first_join_or_shuffle)
+
+    # Once the wanted files are known, no other is opened.
+    for path in Path(scattered[0].folder).glob("*.parquet/*.parquet"):
+        if "3.wav" not in str(pq.read_table(path).to_pylist()):
+            path.write_bytes(b"made unreadable")
+    assert len(found.collect()) == 1
+
+
+def test_a_hot_recording_reaches_python_once_per_bundle_of_requests(spread_spark, warehouse):
+    bucket = Warehouse(spread_spark, warehouse(recordings=[recording("hot.wav", hum(1))]).folder).audio_bucket()
+    requests = spread_spark.range(10 * REQUESTS_PER_BUNDLE).withColumn("audio_key", F.lit("hot.wav"))
+    sizes = [size for (size,) in rows(attach_audio(requests, bucket, ["id"]), F.size("members"))]
+    assert len(sizes) == 10 and sum(sizes) == requests.count()
+
+
 def test_running_aggregates_equal_windows_and_spread_a_hot_group(lopsided):
     grouped, value = lopsided.fillna({"key": "other"}), F.col("value")
     ordering = Ordering("key", ["id"])
