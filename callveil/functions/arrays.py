@@ -37,12 +37,21 @@ def total(numbers: Column) -> Column:
 
 
 def running_totals(numbers: Column) -> Column:
-    """For each integer in an array, the sum up to and including it."""
-    return F.aggregate(
-        numbers,
-        F.array().cast("array<int>"),
-        lambda sums, n: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + n)),
-    )
+    """For each integer in an array, the sum up to and including it.
+
+    Each pass adds the partial sum twice as far back as the last one did. Appending to an array instead would copy it
+    for every element.
+    """
+
+    def widen(sums: Column, doublings: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - back), F.lit(0)))
+
+    def scan(bound: Column) -> Column:
+        last_pass = F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_pass), bound, widen)
+
+    return bind(numbers, scan)
 
 
 def sorted_set(values: Column) -> Column:

@@ -4,8 +4,11 @@
 pick by a substring test first and parse just those.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from callveil import schemas
 from callveil.functions.arrays import bind, or_empty
@@ -16,6 +19,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "irregular",
 }
+_ENTRIES, _SEAL = (f"{name}_{secrets.token_hex(12)}" for name in ("values", "seal"))
 _NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _BARE_CONFIDENCE = r'"confidence"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
@@ -24,18 +28,21 @@ def parse_object(body: Column, schema: str) -> Column:
     """`body` as a struct of `schema`, or null unless it is exactly one JSON object.
 
     On its own, `from_json` ignores text after the object and returns the leading fields of a cut-off one,
-    so a broken transcript could pass for a clean one. The body is therefore parsed inside an envelope whose
-    last field is reached only if the body ends where it should. The rare body that the parser flags gets a
+    so a broken transcript could pass for a clean one. The body is therefore parsed as the first of two list
+    entries, of which the second is a seal. The names of the list and the seal are secret, so a body that closes
+    the list can neither forge the seal nor open the list again. The rare body that the parser flags gets a
     second look, to tell broken syntax from a field of another type, which just reads as null.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
+    envelope = F.concat(F.lit(f'{{"{_ENTRIES}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["complete"] & (F.array_size(parsed["values"]) == 1)
+        entries = parsed[_ENTRIES]
+        sealed = (F.array_size(entries) == 2) & F.get(entries, 1)[_SEAL]
         well_formed = parsed["irregular"].isNull() | F.try_parse_json(parsed["irregular"]).isNotNull()
-        return F.when(whole & well_formed, parsed["values"][0])
+        return F.when(sealed & well_formed, F.get(entries, 0).dropFields(_SEAL))
 
-    fields = f"values array<{schema}>, complete boolean, irregular string"
+    entry = StructType.fromDDL(schema).add(_SEAL, "boolean")
+    fields = StructType().add(_ENTRIES, ArrayType(entry)).add("irregular", "string")
     return bind(F.from_json(envelope, fields, _STRICT), only_value)
 
 
@@ -44,9 +51,9 @@ def quote_confidences(body: Column) -> Column:
     return F.regexp_replace(body, _BARE_CONFIDENCE, '"confidence":"$1"')
 
 
-def may_hold_tag(body: Column) -> Column:
+def may_hold_tag(body: Column, tag: str = TAG) -> Column:
     """A test that spares parsing: JSON spells the tag either literally or with an escaped character."""
-    return body.contains(TAG) | body.contains("\\u00")
+    return body.contains(tag) | body.contains("\\u00")
 
 
 def to_number(text: Column) -> Column:
@@ -64,9 +71,9 @@ def parse_item(item_json: Column) -> Column:
     return F.from_json(item_json, schemas.TRANSCRIPT_ITEM)
 
 
-def is_tag_item(item: Column) -> Column:
+def is_tag_item(item: Column, tag: str = TAG) -> Column:
     """Whether any alternative of a parsed item is exactly the tag; never null."""
-    return F.array_contains(item["alternatives"]["content"], TAG).eqNullSafe(True)
+    return F.array_contains(item["alternatives"]["content"], tag).eqNullSafe(True)
 
 
 def content_of(item: Column) -> Column:
@@ -79,7 +86,7 @@ def first_type_of(alternative: Column) -> Column:
     return F.get(alternative["redactions"], 0)["type"]
 
 
-def tag_items(items: Column) -> Column:
+def tag_items(items: Column, tag: str = TAG) -> Column:
     """The items with a tag: their `place` from 0, their raw times, and the alternatives that are `tags`."""
 
     def describe(item: Column, place: Column) -> Column:
@@ -87,30 +94,30 @@ def tag_items(items: Column) -> Column:
             place.alias("place"),
             item["start_time"].alias("start_time"),
             item["end_time"].alias("end_time"),
-            F.filter(item["alternatives"], lambda alternative: alternative["content"] == TAG).alias("tags"),
+            F.filter(item["alternatives"], lambda alternative: alternative["content"] == tag).alias("tags"),
         )
 
     def candidate(item_json: Column, place: Column) -> Column:
-        return F.when(may_hold_tag(item_json), bind(parse_item(item_json), lambda item: describe(item, place)))
+        return F.when(may_hold_tag(item_json, tag), bind(parse_item(item_json), lambda item: describe(item, place)))
 
     return or_empty(F.filter(F.transform(items, candidate), lambda item: F.array_size(item["tags"]) > 0))
 
 
-def detections_in(items: Column) -> Column:
+def detections_in(items: Column, tag: str = TAG) -> Column:
     """One detection per tagged alternative, in order and with repeats, holding its item's raw times."""
 
     def of_item(item: Column) -> Column:
         return F.transform(
             item["tags"],
-            lambda tag: F.struct(
-                tag["content"].alias("type"),
+            lambda tagged: F.struct(
+                tagged["content"].alias("type"),
                 item["start_time"].alias("start_time"),
                 item["end_time"].alias("end_time"),
-                tag["redactions"].alias("redactions"),
+                tagged["redactions"].alias("redactions"),
             ),
         )
 
-    return F.flatten(F.transform(tag_items(items), of_item))
+    return F.flatten(F.transform(tag_items(items, tag), of_item))
 
 
 def has_holes(items: Column) -> Column:

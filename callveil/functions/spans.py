@@ -1,6 +1,6 @@
 """Where the rules match in a text, and the text with those places hidden."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,6 +19,11 @@ _MARK_STAND_IN = "\ufffe"
 _CERTAIN = 1.0
 _DOUBTFUL = 0.5
 
+_BLOCK_CHARS = 256
+
+# Takes a start, counted from 1, and a length.
+Substring = Callable[[Column, Column], Column]
+
 
 def find_spans(text: Column, rules: Sequence[Rule]) -> Column:
     """The leftmost non-overlapping matches of each rule, as ranges `(first, last, entity_type, value)`.
@@ -78,12 +83,29 @@ def labelled_spans(pii_spans: Column) -> Column:
 def given_spans(text: Column, pii_spans: Column) -> Column:
     """Spans that were found elsewhere, cut to the text and shaped like those of `find_spans`."""
 
-    def with_value(span: Column) -> Column:
-        first, last = F.greatest(span["first"], F.lit(0)), F.least(span["last"], F.length(text) - 1)
-        value = text.substr(first + 1, last - first + 1)
-        return closed_range(first, last, span["entity_type"].alias("entity_type"), value.alias("value"))
+    def with_values(substring: Substring, length: Column) -> Column:
+        def with_value(span: Column) -> Column:
+            first, last = F.greatest(span["first"], F.lit(0)), F.least(span["last"], length - 1)
+            value = F.when(first <= last, substring(first + 1, last - first + 1))
+            return closed_range(first, last, span["entity_type"].alias("entity_type"), value.alias("value"))
+
+        return F.filter(F.transform(labelled_spans(pii_spans), with_value), lambda span: span["value"] != "")
+
+    return or_empty(bind(F.length(text), lambda length: _indexed(text, lambda part: with_values(part, length))))
+
 
-    return or_empty(F.filter(F.transform(labelled_spans(pii_spans), with_value), lambda span: span["value"] != ""))
+def _indexed(text: Column, body: Callable[[Substring], Column]) -> Column:
+    """Hand `body` a substring function whose cost does not grow with the offset, as that of `substr` does."""
+
+    def with_blocks(blocks: Column) -> Column:
+        def substring(start: Column, length: Column) -> Column:
+            skipped, within = ((start - 1) / _BLOCK_CHARS).cast("int"), (start - 1) % _BLOCK_CHARS
+            touched = F.slice(blocks, skipped + 1, ((within + length) / _BLOCK_CHARS).cast("int") + 1)
+            return F.array_join(touched, "").substr(within + 1, length)
+
+        return body(substring)
+
+    return bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0), with_blocks)
 
 
 def digits_of(value: Column) -> Column:
@@ -98,7 +120,10 @@ def span_confidence(span: Column) -> Column:
     return F.when(is_card & fails_check, _DOUBTFUL).otherwise(_CERTAIN)
 
 
-def replace_with_tags(text: Column, disjoint: Column) -> Column:
+def replace_with_tags(text: Column, disjoint: Column, tag: str = TAG) -> Column:
     """The text with one tag in place of each of the ordered, disjoint ranges."""
-    kept = F.transform(gaps(disjoint, F.length(text)), lambda gap: text.substr(gap["start"], gap["length"]))
-    return F.when(F.size(disjoint) > 0, F.array_join(kept, TAG)).otherwise(text)
+
+    def kept(substring: Substring) -> Column:
+        return F.transform(gaps(disjoint, F.length(text)), lambda gap: substring(gap["start"], gap["length"]))
+
+    return F.when(F.size(disjoint) > 0, F.array_join(_indexed(text, kept), tag)).otherwise(text)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from callveil.functions.arrays import closed_range
 
 _SECONDS = r"\A[0-9]{1,9}(?:\.[0-9]+)?\z"
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_UTC = r"(?:Z|\+00:00)\z"
+_ANY_OFFSET = r"(?:Z|[+-]\d\d:\d\d)\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -23,6 +25,15 @@ def to_seconds_text(millis: Column) -> Column:
     return (millis.cast("decimal(19,0)") * F.expr("0.001BD")).cast("string")
 
 
+def time_stamps(starts_ms: Column, ends_ms: Column) -> Column:
+    """Two lists of milliseconds as the `mute_time_stamps` of a request."""
+    return F.zip_with(
+        starts_ms,
+        ends_ms,
+        lambda start, end: F.struct(to_seconds_text(start).alias("start_time"), to_seconds_text(end).alias("end_time")),
+    )
+
+
 def length_ms(start_ms: Column, end_ms: Column) -> Column:
     """The length of an interval; null if a time is missing or it ends before it starts."""
     return F.when(start_ms <= end_ms, end_ms - start_ms)
@@ -39,9 +50,9 @@ def in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
-def parse_instant(text: Column) -> Column:
-    """An ISO-8601 instant in UTC; null for anything else, such as a time without a zone."""
-    return F.when(text.rlike(_INSTANT), in_utc(text.try_cast("timestamp_ltz")))
+def parse_instant(text: Column, any_offset: bool = False) -> Column:
+    """An ISO-8601 instant that is written in UTC, or with `any_offset` converted to it; null for anything else."""
+    return F.when(text.rlike(_INSTANT + (_ANY_OFFSET if any_offset else _UTC)), in_utc(text.try_cast("timestamp_ltz")))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

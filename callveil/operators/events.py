@@ -17,10 +17,11 @@ EVENT_KEY = ("bucket_name", "object_key", "event_name", "event_time")
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
 
-def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
+def unpack_deliveries(deliveries: DataFrame, any_offset: bool = False) -> DataFrame:
     """One typed row per record of each body, without a shuffle; repeated deliveries stay repeated.
 
-    A body that holds no record gives one row with a null `record_pos` and the reason in `body_problem`.
+    A body that holds no record gives one row with a null `record_pos` and the reason in `body_problem`. The store
+    writes times in UTC, so one with another offset is no `event_time`, unless `any_offset` is set.
     """
     parsed = deliveries.select(
         "delivery_id",
@@ -38,7 +39,7 @@ def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
     return records.select(
         *RECORD_KEY,
         "received_at",
-        parse_instant(F.col("record.eventTime")).alias("event_time"),
+        parse_instant(F.col("record.eventTime"), any_offset).alias("event_time"),
         F.col("record.eventSource").alias("event_source"),
         F.col("record.eventName").alias("event_name"),
         F.col("record.userIdentity.principalId").alias("principal_id"),
@@ -66,8 +67,8 @@ def each_once(records: DataFrame) -> DataFrame:
 
 
 def read_object_events(deliveries: DataFrame) -> DataFrame:
-    """One row per record of each distinct delivery, whatever its source, bucket or name."""
-    return each_once(event_records(deliveries))
+    """One row per record of each distinct delivery, whatever its source, bucket, name or time offset."""
+    return each_once(only_records(unpack_deliveries(deliveries, any_offset=True)))
 
 
 def is_from_storage() -> Column:

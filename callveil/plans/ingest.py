@@ -14,7 +14,7 @@ from callveil.vocabulary import BAD_JSON
 
 def ingest_object_events(deliveries: DataFrame, outputs: Outputs) -> DataFrame:
     """Add new records to the table `records`, and bodies without any to `quarantine`. Returns all records."""
-    unpacked = materialize(each_once(unpack_deliveries(deliveries)))
+    unpacked = materialize(each_once(unpack_deliveries(deliveries, any_offset=True)))
     records, table = only_records(unpacked), outputs.table("records")
     rejected = rejected_records(unpacked, F.col("body_problem"))
     run_together(

@@ -11,8 +11,9 @@ SELECT
     delivery_id,
     record_pos::INT AS record_pos,
     received_at,
-    try_cast(regexp_extract(entry ->> 'eventTime', '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?)Z$', 1) AS TIMESTAMP)
-        AS event_time,
+    try_cast(
+        regexp_extract(entry ->> 'eventTime', '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?)(Z|\+00:00)$', 1) AS TIMESTAMP
+    ) AS event_time,
     entry ->> 'eventSource' AS event_source,
     entry ->> 'eventName' AS event_name,
     entry ->> '$.userIdentity.principalId' AS principal_id,

@@ -127,6 +127,9 @@ def _transcript_files(dice):
         f"[{good}]",
         good + " trailing",
         good + good,
+        good + '],"x":[1',
+        good + '],"complete":true} junk',
+        '1],"values":[' + good,
         good[:-2],
         good.replace('"', "'"),
         good.replace("[PII]", "\\u005bPII]"),

@@ -4,7 +4,7 @@ import posixpath
 import random
 import re
 from datetime import datetime
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
@@ -66,7 +66,14 @@ def test_instants_are_read_in_utc_whatever_the_session_zone(apply):
         "2025-03-09T02:30:00": None,
         "2025-13-09T02:30:00Z": None,
     }
-    assert apply(times.parse_instant, expected) == list(expected.values())
+    assert apply(lambda text: times.parse_instant(text, any_offset=True), expected) == list(expected.values())
+    only_utc = ["2025-03-09T04:30:00+02:00", "2025-03-09T02:30:00+00:00"]
+    assert apply(times.parse_instant, only_utc) == [None, datetime(2025, 3, 9, 2, 30)]
+
+
+def test_running_totals_of_any_length(apply):
+    lists = [list(range(3, 3 + length)) for length in range(35)]
+    assert apply(arrays.running_totals, lists, "array<int>") == [list(accumulate(numbers)) for numbers in lists]
 
 
 def test_merged_ranges_cover_the_same_points(apply):
@@ -89,10 +96,11 @@ def test_spans_are_those_of_a_plain_regex_search(apply, rules):
         assert sorted(tuple(span.values()) for span in spans) == sorted(expected)
 
 
-def test_a_long_text_is_redacted_to_its_end(spark, rules):
-    text = "réf 000-12-3456, then some words. " * 3000
+def test_a_text_with_fifty_thousand_spans_is_redacted_to_its_end(spark, rules):
+    filler = "🎵 no numbers here " * 100
+    text = filler + "réf 000-12-3456, then some words. " * 50_000 + filler
     redacted = redact_text(spark.createDataFrame([(text,)], "text string"), rules).first()
-    assert redacted == ("réf [PII], then some words. " * 3000, 3000, ["SSN"])
+    assert redacted == (filler + "réf [PII], then some words. " * 50_000 + filler, 50_000, ["SSN"])
 
 
 def test_spans_of_another_detector_are_hidden_with_those_of_the_builtin_rules(warehouse):
@@ -111,6 +119,12 @@ def test_a_field_of_another_type_does_not_break_its_document(apply):
     assert parsed == [{"results": {"transcripts": [{"transcript": "a"}], "items": None}}, {"results": None}, None]
 
 
+@pytest.mark.parametrize("form", ['%s],"x":[1', '%s],"complete":true} junk', '1],"values":[%s', '%s,{}],"x":[1'])
+def test_no_body_can_close_the_envelope_that_it_is_parsed_in(apply, form):
+    body = form % '{"results":{"transcripts":[{"transcript":"clean"}]}}'
+    assert apply(lambda text: documents.parse_object(text, schemas.TRANSCRIPT_TEXT), [body]) == [None]
+
+
 def test_samples_have_the_right_size_and_are_nested(spark):
     key = F.format_string("folder/call-%d.wav", "id")
     kept = spark.range(20_000).select(*(is_sampled(key, p, 42).alias(f"p{p}") for p in (0, 10, 30, 100)))
