@@ -21,7 +21,6 @@ from callveil.sinks.outputs import Outputs
 
 logger = logging.getLogger(__name__)
 
-MAX_LABELS = 256
 HELD_OUT_DAYS = 7
 
 # Sums over partitions differ in their last digits from run to run. Rounding keeps that from flipping a tie.
@@ -51,9 +50,7 @@ class Classifier:
         Equal examples are counted first and then weighted, which shrinks every pass over repetitive speech.
         """
         counted = materialize(examples.groupBy("features", "label").count())
-        labels = tuple(sorted(row.label for row in counted.select("label").distinct().take(MAX_LABELS + 1)))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
+        labels = tuple(sorted(counted.select("label").distinct().toArrow().column(0).to_pylist()))
         if len(labels) < 2:
             return cls(labels or (fallback,))
         indexed = counted.withColumn("label", F.array_position(F.lit(list(labels)), F.col("label")) - 1)

@@ -5,14 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.scale.joins import lookup
-from callveil.session import materialize
+from callveil.scale.joins import attach
 
 SCORE_COLUMNS = ("score_mixed", "score_negative", "score_neutral", "score_positive")
 
-# A word list up to this size becomes part of the plan, and scoring needs no shuffle. A longer one is joined.
-MAX_INLINE_TERMS = 1000
-
 # Takes `(transcript_key, transcript_text)` and returns `transcript_key`, `sentiment` and the `SCORE_COLUMNS`.
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -45,27 +41,12 @@ def intelligence() -> Column:
 
 
 def _count_hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    letters = F.regexp_extract_all("transcript_text", F.lit(r"\p{L}+"), 0)
-    tokenized = texts.withColumn("tokens", F.transform(letters, lambda token: F.lower(token)))
-    terms = lexicon.select("term", "polarity").take(MAX_INLINE_TERMS + 1)
-    if len(terms) > MAX_INLINE_TERMS:
-        return _count_hits_by_join(materialize(tokenized.drop("transcript_text")), lexicon)
-
-    def hits(sign: int) -> Column:
-        wanted = [term for term, polarity in terms if polarity * sign > 0]
-        return F.size(F.filter("tokens", lambda token: token.isin(wanted)))
-
-    return tokenized.withColumns({"positive_hits": hits(1), "negative_hits": hits(-1)})
-
-
-def _count_hits_by_join(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
-    tokens = tokenized.select("transcript_key", F.explode("tokens").alias("term"))
-    hits = (
-        lookup(tokens, lexicon, "term", ["transcript_key"], "inner")
-        .groupBy("transcript_key")
-        .agg(
-            F.count_if(F.col("polarity") > 0).cast("int").alias("positive_hits"),
-            F.count_if(F.col("polarity") < 0).cast("int").alias("negative_hits"),
-        )
+    """Words meet the lexicon where they are and are counted there, so only two numbers per text are shuffled."""
+    others = [name for name in texts.columns if name != "transcript_text"]
+    words = texts.select(*others, F.explode_outer(F.regexp_extract_all("transcript_text", F.lit(r"\p{L}+"), 0)))
+    terms = words.select(*others, F.lower("col").alias("term"))
+    rated = attach(terms, lexicon.select("term", "polarity"), "term", ["transcript_key"])
+    return rated.groupBy(*others).agg(
+        F.count_if(F.col("polarity") > 0).cast("int").alias("positive_hits"),
+        F.count_if(F.col("polarity") < 0).cast("int").alias("negative_hits"),
     )
-    return tokenized.join(hits, "transcript_key", "left").fillna(0, ["positive_hits", "negative_hits"])

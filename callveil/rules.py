@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame
 from callveil.settings import resolve_entity_types
 from callveil.vocabulary import ENTITY_TYPES
 
-# Rules are configuration: they become literals of the query plan, so their number is checked.
-MAX_RULES = 256
-
 _ASCII_BOUNDARY = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
 
 # An escape, a character class, the opening of a group or of a repeat from zero, or any other single character.
@@ -88,11 +85,15 @@ class Rule:
 
 
 def load_rules(table: DataFrame) -> tuple[Rule, ...]:
-    """Read a table of `(entity_type, regex)`, in order of entity type."""
-    rows = table.select("entity_type", "regex").take(MAX_RULES + 1)
-    if not 0 < len(rows) <= MAX_RULES:
-        raise ValueError(f"a rule table must hold from 1 to {MAX_RULES} rules")
-    return tuple(Rule(*row) for row in sorted(rows))
+    """Read a table of `(entity_type, regex)`, in order of entity type.
+
+    Rules are configuration and become part of the plan. They are interpreted, so their number meets no limit on the
+    size of generated code.
+    """
+    entries = table.select("entity_type", "regex").toArrow().to_pydict()
+    if not entries["regex"]:
+        raise ValueError("the rule table is empty, so every call would look clean")
+    return tuple(Rule(*entry) for entry in sorted(zip(*entries.values())))
 
 
 def select_rules(rules: Sequence[Rule], entity_types: str | Iterable[str]) -> tuple[Rule, ...]:

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callveil.rules import DIGIT, MAX_RULES, Rule, load_rules, select_rules
+from callveil.operators.redaction import redact_text
+from callveil.rules import DIGIT, Rule, load_rules, select_rules
 from callveil.settings import Settings
 from callveil.vocabulary import ENTITY_TYPES
 
@@ -50,9 +51,18 @@ def test_a_rule_whose_value_cannot_be_placed_is_refused(regex):
         Rule("PIN", regex)
 
 
-def test_an_oversized_rule_table_is_refused(spark):
-    with pytest.raises(ValueError):
-        load_rules(spark.range(MAX_RULES + 1).selectExpr("string(id) AS entity_type", "'()(a)' AS regex"))
+def test_hundreds_of_rules_all_apply_and_an_empty_table_is_refused(spark):
+    table = spark.range(300).selectExpr("string(id) AS entity_type", "printf('(code )(x%dx)', id) AS regex")
+    texts = spark.createDataFrame([("code x0x, code x299x, code x300x",)], "text string")
+    assert redact_text(texts, load_rules(table)).first() == ("code [PII], code [PII], code x300x", 2, ["0", "299"])
+    with pytest.raises(ValueError, match="empty"):
+        load_rules(table.limit(0))
+
+
+@pytest.mark.parametrize("tag", ["", "a b", 'a"', "a/b", "a\\b", "█"])
+def test_a_tag_that_json_may_respell_is_refused(tag):
+    with pytest.raises(ValueError, match="redaction_tag"):
+        Settings(redaction_tag=tag)
 
 
 @pytest.mark.parametrize(
