@@ -22,12 +22,13 @@ def is_analyzed() -> Column:
     return F.col("status").isin(v.PII, v.CLEAN)
 
 
-def classify(transcripts: DataFrame) -> DataFrame:
+def classify(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce parsed transcripts to their `status`, with `transcript_text` and `pii_detections` if it is PII.
 
     The text alone decides between PII and clean. Broken items are an error only where they are needed, since
-    muting from them could leave part of the personal data audible.
+    muting from them could leave part of the personal data audible. `stray_tags` marks a clean text over tagged items.
     """
+    tag = settings.redaction_tag
     status = (
         F.when(~F.col("parsed"), v.BAD_JSON)
         .when(F.isnull("transcript_text"), v.NO_TRANSCRIPT)
@@ -37,20 +38,21 @@ def classify(transcripts: DataFrame) -> DataFrame:
     )
     findings = {
         "transcript_text": F.when(is_pii(), F.col("transcript_text")),
-        "pii_detections": F.when(is_pii(), documents.detections_in(F.col("items"))),
+        "pii_detections": F.when(is_pii(), documents.detections_in(F.col("items"), tag)),
+        "stray_tags": (F.col("status") == v.CLEAN) & (F.size(documents.tag_items(F.col("items"), tag)) > 0),
     }
-    classified = flag_pii(transcripts).select("*", once(status).alias("status")).withColumns(findings)
+    classified = flag_pii(transcripts, tag).select("*", once(status).alias("status")).withColumns(findings)
     return classified.drop("parsed", "items", "contains_pii")
 
 
-def lookup_transcripts(keys: DataFrame, transcripts: Bucket) -> DataFrame:
+def lookup_transcripts(keys: DataFrame, transcripts: Bucket, settings: Settings = DEFAULTS) -> DataFrame:
     """`classify` the file of each row's distinct `transcript_key`. A missing file has status `NOT_FOUND`.
 
     Only the requested files are parsed, and only their findings are joined.
     """
-    files = transcripts.fetch(keys.select("transcript_key"), "transcript_key")
+    files = transcripts.scan(keys, "transcript_key")
     bodies = files.select("transcript_key", F.col("content").cast("string").alias("body"))
-    found = keys.join(classify(read_transcripts(bodies, verbatim=True)), "transcript_key", "left")
+    found = keys.join(classify(read_transcripts(bodies, verbatim=True), settings), "transcript_key", "left")
     return found.withColumn("status", F.coalesce("status", F.lit(v.NOT_FOUND)))
 
 
@@ -76,20 +78,20 @@ def analysis_report(classified: DataFrame, settings: Settings = DEFAULTS, on_dem
 
 def analyze_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The report of every file with the transcript suffix, without a shuffle. Works on streams too."""
-    return analysis_report(classify(read_transcripts(with_suffix(files, settings), verbatim=True)), settings)
+    return analysis_report(classify(read_transcripts(with_suffix(files, settings), verbatim=True), settings), settings)
 
 
 def pii_reports(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Just the reports with status PII, found without parsing the files that hold no tag."""
-    classified = classify(read_tagged_transcripts(with_suffix(files, settings), verbatim=True))
-    return analysis_report(classified.where(is_pii()), settings)
+    tagged = read_tagged_transcripts(with_suffix(files, settings), settings.redaction_tag, verbatim=True)
+    return analysis_report(classify(tagged, settings).where(is_pii()), settings)
 
 
 def requested_reports(requests: DataFrame, transcripts: Bucket, settings: Settings = DEFAULTS) -> DataFrame:
     """The on-demand report of each distinct `audio_key` in `requests`."""
     keys = requests.select("audio_key").distinct()
     named = keys.withColumn("transcript_key", transcript_key_of(F.col("audio_key"), settings))
-    return analysis_report(lookup_transcripts(named, transcripts), settings, on_demand=True)
+    return analysis_report(lookup_transcripts(named, transcripts, settings), settings, on_demand=True)
 
 
 def analysis_errors(reports: DataFrame, *identity: str) -> DataFrame:
@@ -98,6 +100,13 @@ def analysis_errors(reports: DataFrame, *identity: str) -> DataFrame:
     return failed.select(*identity, "transcript_key", "audio_key", "message", F.col("status").alias("reason"))
 
 
+def doubtful_reports(reports: DataFrame, *identity: str) -> DataFrame:
+    """Review rows for reports that say clean although an item is tagged, since nothing is muted or sent for them."""
+    return reports.where("stray_tags").select(
+        *identity, "transcript_key", "audio_key", F.lit(v.ITEMS_ONLY).alias("reason")
+    )
+
+
 def report_document(*further_fields: Column) -> Column:
     """A report under the field names, and in the order, that its receivers expect."""
     return F.struct(

@@ -16,6 +16,7 @@ from callveil.functions.arrays import (
     once,
     or_empty,
     overlapping_groups,
+    runs,
     sorted_set,
     total,
 )
@@ -40,7 +41,7 @@ def with_spans(texts: DataFrame, rules: Sequence[Rule], text: str = "text") -> D
     return texts.select("*", once(spans).alias("spans"))
 
 
-def redact_text(texts: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
+def redact_text(texts: DataFrame, rules: Sequence[Rule], text: str = "text", tag: str = TAG) -> DataFrame:
     """Replace the text column by `redacted_text`, its number of `tags` and the `entity_types` found.
 
     Spans that share a character become one tag; spans that only touch stay apart.
@@ -48,14 +49,14 @@ def redact_text(texts: DataFrame, rules: Sequence[Rule], text: str = "text") ->
     found = with_spans(texts, rules, text).select("*", once(merge_ranges(F.col("spans"))).alias("merged"))
     return found.select(
         *(name for name in texts.columns if name != text),
-        replace_with_tags(F.col(text), F.col("merged")).alias("redacted_text"),
+        replace_with_tags(F.col(text), F.col("merged"), tag).alias("redacted_text"),
         F.size("merged").alias("tags"),
         sorted_set(F.col("spans.entity_type")).alias("entity_types"),
     )
 
 
-def _hidden_stretches(words: Column, spans: Column) -> Column:
-    """The ordered, disjoint ranges of words that spans touch, with their times and `findings`."""
+def touched_words(words: Column, spans: Column) -> Column:
+    """For each span of the words' joined text, the range of words that it touches, with its type and confidence."""
     # For each character of the call's text, the word it belongs to. A space belongs to the word before it.
     owners = F.flatten(F.transform(words, lambda word, at: F.array_repeat(at, F.length(word["content"]) + 1)))
 
@@ -71,6 +72,12 @@ def _hidden_stretches(words: Column, spans: Column) -> Column:
         )
         return F.filter(ranges, lambda touched: touched["first"] <= touched["last"])
 
+    return bind(owners, to_word_ranges)
+
+
+def _hidden_stretches(words: Column, spans: Column) -> Column:
+    """The ordered, disjoint ranges of words that spans touch, with their times and `findings`."""
+
     def stretch(findings: Column) -> Column:
         first, last = findings[0]["first"], F.array_max(findings["last"])
         covered = F.slice(words, first + 1, last - first + 1)
@@ -83,7 +90,7 @@ def _hidden_stretches(words: Column, spans: Column) -> Column:
             findings.alias("findings"),
         )
 
-    stretches = F.transform(overlapping_groups(bind(owners, to_word_ranges)), stretch)
+    stretches = F.transform(overlapping_groups(touched_words(words, spans)), stretch)
     return or_empty(F.when(F.size(spans) > 0, stretches))
 
 
@@ -102,15 +109,15 @@ def _items(of_word: Callable[[Column], Column], of_stretch: Callable[[Column], C
     return F.flatten(F.zip_with(gaps(F.col("hidden"), F.size("words")), "hidden", gap_then_stretch))
 
 
-def _redacted_call_text() -> Column:
-    return F.array_join(_items(lambda word: word["content"], lambda _: F.lit(TAG)), " ")
+def _redacted_call_text(tag: str = TAG) -> Column:
+    return F.array_join(_items(lambda word: word["content"], lambda _: F.lit(tag)), " ")
 
 
 def _word_count(stretch: Column) -> Column:
     return stretch["last"] - stretch["first"] + 1
 
 
-def redact_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def redact_words(calls: DataFrame, rules: Sequence[Rule], tag: str = TAG) -> DataFrame:
     """One row per item of each call: a readable word, or one timed tag for the words of a span.
 
     A word is hidden whole if a span covers any part of it, and spans that share a word become one item.
@@ -127,7 +134,7 @@ def redact_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     items = _items(
         lambda word: item(word["content"], word, F.array(), F.lit(1)),
-        lambda stretch: item(F.lit(TAG), stretch, stretch["entity_types"], _word_count(stretch)),
+        lambda stretch: item(F.lit(tag), stretch, stretch["entity_types"], _word_count(stretch)),
     )
     rows = _with_hidden(calls, rules).select(*CALL_KEY, F.posexplode(items).alias("item_pos", "item"))
     return rows.select(*CALL_KEY, "item_pos", "item.*")
@@ -147,6 +154,20 @@ def hidden_items(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _with_hidden(calls, rules).select(*CALL_KEY, items.alias("hidden_items"))
 
 
+def hidden_runs() -> Column:
+    """A detail for `redacted_documents`: the maximal runs of consecutive hidden words, and when they were said."""
+    words = F.col("words")
+    return F.transform(
+        runs(F.col("hidden"), lambda previous, stretch: stretch["first"] == previous["last"] + 1),
+        lambda run: F.struct(
+            words[run[0]["first"]]["pos"].alias("first_pos"),
+            words[F.array_max(run["last"])]["pos"].alias("last_pos"),
+            F.array_min(run["start_ms"]).alias("start_ms"),
+            F.array_max(run["end_ms"]).alias("end_ms"),
+        ),
+    )
+
+
 def mark_hidden_words(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per word, still readable, with its `place` among the call's words and whether it `is_hidden`."""
     flags = _items(lambda _: F.lit([False]), lambda stretch: F.array_repeat(F.lit(True), _word_count(stretch)))
@@ -183,7 +204,9 @@ def compare_profiles(calls: DataFrame, rules: Sequence[Rule], profiles: Mapping[
     )
 
 
-def redacted_documents(calls: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS) -> DataFrame:
+def redacted_documents(
+    calls: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS, details: Sequence[Column] = ()
+) -> DataFrame:
     """One transcript document per call, as JSON in `body`, hiding the entity types that the settings select."""
 
     def item(timed: Column, content: Column, confidence: Column, redactions: Column) -> Column:
@@ -207,14 +230,15 @@ def redacted_documents(calls: DataFrame, rules: Sequence[Rule], settings: Settin
 
     def tag_item(stretch: Column) -> Column:
         redactions = F.transform(stretch["entity_types"], lambda entity_type: redaction(stretch, entity_type))
-        return item(stretch, F.lit(TAG), F.lit(None), redactions)
+        return item(stretch, F.lit(settings.redaction_tag), F.lit(None), redactions)
 
     results = F.struct(
-        F.array(F.struct(_redacted_call_text().alias("transcript"))).alias("transcripts"),
+        F.array(F.struct(_redacted_call_text(settings.redaction_tag).alias("transcript"))).alias("transcripts"),
         _items(lambda word: item(word, word["content"], word["confidence"], F.lit(None)), tag_item).alias("items"),
     )
     return _with_hidden(calls, select_rules(rules, settings.entity_types)).select(
         transcript_key_of(F.col("audio_key"), settings).alias("transcript_key"),
         *CALL_KEY,
         F.to_json(F.struct(results.alias("results")), {"ignoreNullFields": "true"}).alias("body"),
+        *details,
     )

@@ -40,9 +40,9 @@ def read_texts(files: DataFrame) -> DataFrame:
     return _parse(files, F.col("body"), schemas.TRANSCRIPT_TEXT).drop("document")
 
 
-def read_tagged_transcripts(files: DataFrame, verbatim: bool = False) -> DataFrame:
+def read_tagged_transcripts(files: DataFrame, tag: str = TAG, verbatim: bool = False) -> DataFrame:
     """`read_transcripts` for jobs that look only at tags: files that cannot hold one are not parsed."""
-    return read_transcripts(files.where(documents.may_hold_tag(F.col("body"))), verbatim)
+    return read_transcripts(files.where(documents.may_hold_tag(F.col("body"), tag)), verbatim)
 
 
 def having_text(transcripts: DataFrame) -> DataFrame:
@@ -61,9 +61,9 @@ def by_recording(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return keyed.where(F.col("transcript_key") == transcript_key_of(F.col("audio_key"), settings))
 
 
-def flag_pii(transcripts: DataFrame) -> DataFrame:
+def flag_pii(transcripts: DataFrame, tag: str = TAG) -> DataFrame:
     """Add `contains_pii`, whether the text holds the tag. It is null, not false, without a text."""
-    return transcripts.withColumn("contains_pii", F.col("transcript_text").contains(TAG))
+    return transcripts.withColumn("contains_pii", F.col("transcript_text").contains(tag))
 
 
 def resolve_keys(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +83,7 @@ def resolve_keys(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def flatten_items(files: DataFrame) -> DataFrame:
+def flatten_items(files: DataFrame, tag: str = TAG) -> DataFrame:
     """One row per item of each transcript, with its times in milliseconds and its first alternative."""
     parsed_items = documents.parse_object(F.col("body"), schemas.TRANSCRIPT)["results"]["items"]
     items = files.select("transcript_key", F.posexplode(parsed_items).alias("item_pos", "item"))
@@ -97,11 +97,11 @@ def flatten_items(files: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size(item["alternatives"])).alias("alternatives"),
         documents.content_of(item).alias("content"),
         documents.to_number(F.get(item["alternatives"], 0)["confidence"]).alias("confidence"),
-        documents.is_tag_item(item).alias("is_pii"),
+        documents.is_tag_item(item, tag).alias("is_pii"),
     )
 
 
-def redactions_in(items: Column) -> Column:
+def redactions_in(items: Column, tag: str = TAG) -> Column:
     """One typed entry per detection and redaction. A detection without redactions keeps one untyped entry."""
 
     def entries(detection: Column, detection_pos: Column) -> Column:
@@ -119,31 +119,32 @@ def redactions_in(items: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(documents.detections_in(items), entries))
+    return F.flatten(F.transform(documents.detections_in(items, tag), entries))
 
 
 def pii_detections(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What kind of personal data was said and when, one row per redaction. No confidence threshold applies."""
     keyed = files.withColumn("audio_key", audio_key_of(F.col("transcript_key"), settings))
-    return read_tagged_transcripts(keyed).select("transcript_key", "audio_key", F.inline(redactions_in(F.col("items"))))
+    redactions = F.inline(redactions_in(F.col("items"), settings.redaction_tag))
+    return read_tagged_transcripts(keyed, settings.redaction_tag).select("transcript_key", "audio_key", redactions)
 
 
-def redactions_by_type(files: DataFrame) -> DataFrame:
+def redactions_by_type(files: DataFrame, tag: str = TAG) -> DataFrame:
     """One row per file and `entity_type` (`UNKNOWN` if null) with the list of its `redactions` and their `total_ms`.
 
     Grouping inside the row lets later aggregates count files without a distinct count, also on a stream.
     """
     typed = F.transform(
-        redactions_in(F.col("items")),
+        redactions_in(F.col("items"), tag),
         lambda entry: entry.withField("entity_type", F.coalesce(entry["entity_type"], F.lit(UNKNOWN_TYPE))),
     )
     groups = F.explode(group_by_field(typed, "entity_type")).alias("redactions")
     lengths = F.transform("redactions", lambda entry: length_ms(entry["start_ms"], entry["end_ms"]))
-    grouped = read_tagged_transcripts(files).select(*(name for name in files.columns if name != "body"), groups)
+    grouped = read_tagged_transcripts(files, tag).select(*(name for name in files.columns if name != "body"), groups)
     return grouped.withColumns({"entity_type": F.col("redactions")[0]["entity_type"], "total_ms": total(lengths)})
 
 
-def mentions_in(items: Column) -> Column:
+def mentions_in(items: Column, tag: str = TAG) -> Column:
     """The runs of directly consecutive tag items of one entity type: one spoken value each."""
 
     def describe(item: Column) -> Column:
@@ -154,11 +155,11 @@ def mentions_in(items: Column) -> Column:
             to_millis(item["end_time"]).alias("end_ms"),
         )
 
-    def continues(previous: Column, tag: Column) -> Column:
-        return (tag["place"] == previous["place"] + 1) & (tag["entity_type"] == previous["entity_type"])
+    def continues(previous: Column, item: Column) -> Column:
+        return (item["place"] == previous["place"] + 1) & (item["entity_type"] == previous["entity_type"])
 
     return F.transform(
-        runs(F.transform(documents.tag_items(items), describe), continues),
+        runs(F.transform(documents.tag_items(items, tag), describe), continues),
         lambda run: F.struct(
             run[0]["place"].alias("first_item_pos"),
             run[0]["entity_type"].alias("entity_type"),
@@ -169,6 +170,6 @@ def mentions_in(items: Column) -> Column:
     )
 
 
-def merge_split_detections(files: DataFrame) -> DataFrame:
+def merge_split_detections(files: DataFrame, tag: str = TAG) -> DataFrame:
     """One row per mention, so that a card number split over several tags counts once."""
-    return read_tagged_transcripts(files).select("transcript_key", F.inline(mentions_in(F.col("items"))))
+    return read_tagged_transcripts(files, tag).select("transcript_key", F.inline(mentions_in(F.col("items"), tag)))

@@ -18,19 +18,20 @@ from callveil.operators.transcripts import (
 )
 from callveil.scale.running import top_per_group
 from callveil.session import materialize
+from callveil.vocabulary import TAG
 
 LOW_CONFIDENCE = 0.8
 THRESHOLD_PERCENTS = (50, 60, 70, 80, 90, 95, 99)
 
 
-def _types_held(items: Column) -> Column:
+def _types_held(items: Column, tag: str) -> Column:
     """The distinct entity types of a transcript's redactions, ascending."""
-    return sorted_set(F.flatten(F.array_compact(detections_in(items)["redactions"]))["type"])
+    return sorted_set(F.flatten(F.array_compact(detections_in(items, tag)["redactions"]))["type"])
 
 
-def entity_type_summary(files: DataFrame) -> DataFrame:
+def entity_type_summary(files: DataFrame, tag: str = TAG) -> DataFrame:
     """How often and how long each entity type is spoken, and how sure the speech service is of it."""
-    per_file = redactions_by_type(files).withColumn("confidences", F.array_compact("redactions.confidence"))
+    per_file = redactions_by_type(files, tag).withColumn("confidences", F.array_compact("redactions.confidence"))
     confidence_sum = F.aggregate("confidences", F.lit(0.0), lambda so_far, confidence: so_far + confidence)
     low = F.filter("confidences", lambda confidence: confidence < LOW_CONFIDENCE)
     return per_file.groupBy("entity_type").agg(
@@ -43,12 +44,12 @@ def entity_type_summary(files: DataFrame) -> DataFrame:
     )
 
 
-def entity_cooccurrence(files: DataFrame) -> DataFrame:
+def entity_cooccurrence(files: DataFrame, tag: str = TAG) -> DataFrame:
     """For each two entity types given in one call: how many files hold them, and the lift over chance.
 
     Files are first counted by their set of types. Pairs come from those few distinct sets, not from files.
     """
-    held = read_tagged_transcripts(files).select(once(_types_held(F.col("items"))).alias("types"))
+    held = read_tagged_transcripts(files, tag).select(once(_types_held(F.col("items"), tag)).alias("types"))
     sets = materialize(held.where(F.size("types") > 0).groupBy("types").count())
     singles = sets.select("*", F.posexplode("types").alias("place", "type_a"))
     later_types = F.explode(F.slice("types", F.col("place") + 2, F.size("types"))).alias("type_b")
@@ -63,13 +64,15 @@ def entity_cooccurrence(files: DataFrame) -> DataFrame:
     )
 
 
-def confidence_threshold_sweep(files: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
+def confidence_threshold_sweep(
+    files: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, tag: str = TAG
+) -> DataFrame:
     """What would stay audible if detections below each confidence were not muted, all in one aggregation.
 
     A detection counts with its greatest confidence, and one without any is always kept.
     """
     detections = F.transform(
-        detections_in(F.col("items")),
+        detections_in(F.col("items"), tag),
         lambda detection: F.struct(
             F.array_max(F.transform(detection["redactions"]["confidence"], to_number)).alias("confidence"),
             length_ms(to_millis(detection["start_time"]), to_millis(detection["end_time"])).alias("length"),
@@ -88,31 +91,32 @@ def confidence_threshold_sweep(files: DataFrame, percents: Sequence[int] = THRES
             F.count_if((lost > 0) & (kept == 0)).alias("files_missed"),
         )
 
-    per_file = read_tagged_transcripts(files).select(once(detections).alias("detections"))
+    per_file = read_tagged_transcripts(files, tag).select(once(detections).alias("detections"))
     return per_file.agg(F.array(*map(outcome, percents)).alias("sweep")).select(F.inline("sweep"))
 
 
-def pii_cue_phrases(files: DataFrame, places: int = 10) -> DataFrame:
+def pii_cue_phrases(files: DataFrame, places: int = 10, tag: str = TAG) -> DataFrame:
     """The two-word phrases that most often come right before each entity type: candidates for new rules."""
 
     def readable_word(place: Column) -> Column:
-        return bind(parse_item(F.get("items", place)), lambda it: F.when(~is_tag_item(it), F.lower(content_of(it))))
+        parsed = parse_item(F.get("items", place))
+        return bind(parsed, lambda item: F.when(~is_tag_item(item, tag), F.lower(content_of(item))))
 
     def cued(mention: Column) -> Column:
         first = mention["first_item_pos"]
         cue = F.concat(readable_word(first - 2), F.lit(" "), readable_word(first - 1))
         return F.struct(mention["entity_type"].alias("entity_type"), cue.alias("cue"))
 
-    cues = read_tagged_transcripts(files).select(F.inline(F.transform(mentions_in(F.col("items")), cued)))
+    cues = read_tagged_transcripts(files, tag).select(F.inline(F.transform(mentions_in(F.col("items"), tag), cued)))
     counted = cues.where(F.isnotnull("cue")).groupBy("entity_type", "cue").agg(F.count("*").alias("mentions"))
     ranked = top_per_group(counted, "entity_type", [F.desc("mentions"), F.asc("cue")], places)
     return ranked.select("entity_type", "place", "cue", "mentions")
 
 
-def sentiment_by_entity_type(files: DataFrame, lexicon: DataFrame) -> DataFrame:
+def sentiment_by_entity_type(files: DataFrame, lexicon: DataFrame, tag: str = TAG) -> DataFrame:
     """The mood of the calls that hold each entity type; calls without any count under `NONE`."""
     texts = having_text(read_transcripts(files)).select(
-        "transcript_key", "transcript_text", _types_held(F.col("items")).alias("types")
+        "transcript_key", "transcript_text", _types_held(F.col("items"), tag).alias("types")
     )
     types = F.when(F.size("types") > 0, F.col("types")).otherwise(F.array(F.lit("NONE")))
     scored = score_sentiment(texts, lexicon).select("*", F.explode(types).alias("entity_type"))

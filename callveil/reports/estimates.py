@@ -66,7 +66,8 @@ def sampled_pii_rate(files: DataFrame, percent: float = 30, settings: Settings =
     """Each folder's share of calls with personal data, from a repeatable sample. Only the sample is parsed."""
     key = F.col("transcript_key")
     drawn = with_suffix(files, settings).withColumn("chosen", is_sampled(key, percent, settings.sample_seed))
-    texts = flag_pii(read_texts(drawn.withColumn("body", F.when(F.col("chosen"), F.col("body")))))
+    sample = drawn.withColumn("body", F.when(F.col("chosen"), F.col("body")))
+    texts = flag_pii(read_texts(sample), settings.redaction_tag)
     return texts.groupBy(folder_of(audio_key_of(key, settings)).alias("folder")).agg(
         F.count("*").alias("files"),
         F.count_if("chosen").alias("sampled"),

@@ -72,10 +72,10 @@ def pii_rate_spikes(reports: DataFrame) -> DataFrame:
 
 def top_exposed_recordings(files: DataFrame, places: int = 10, settings: Settings = DEFAULTS) -> DataFrame:
     """The calls of each folder with the most time spent on personal data; overlaps count once."""
-    stretches = merge_ranges(valid_intervals(detections_in(F.col("items"))))
+    stretches = merge_ranges(valid_intervals(detections_in(F.col("items"), settings.redaction_tag)))
     pii_ms = total(F.transform(stretches, lambda stretch: stretch["last"] - stretch["first"]))
     exposed = (
-        read_tagged_transcripts(files)
+        read_tagged_transcripts(files, settings.redaction_tag)
         .select("transcript_key", once(pii_ms).alias("pii_ms"))
         .where(F.col("pii_ms") > 0)
         .withColumn("audio_key", audio_key_of(F.col("transcript_key"), settings))
@@ -97,8 +97,8 @@ def card_data_disclosures(
         return F.exists("redactions.type", lambda named: named.isin(*entity_types)).eqNullSafe(True)
 
     detections = (
-        read_tagged_transcripts(files)
-        .select("transcript_key", F.inline(detections_in(F.col("items"))))
+        read_tagged_transcripts(files, settings.redaction_tag)
+        .select("transcript_key", F.inline(detections_in(F.col("items"), settings.redaction_tag)))
         .select(
             "transcript_key",
             to_millis(F.col("start_time")).alias("start_ms"),

@@ -21,7 +21,7 @@ def reconcile_buckets(recordings: DataFrame, files: DataFrame, settings: Setting
     key = F.col("audio_key")
     listing = recordings.select("audio_key")
     originals = listing.where(is_original(key, settings)).withColumn("stored", F.lit(True))
-    transcripts = classify(read_transcripts(by_recording(files, settings).where(is_original(key, settings))))
+    transcripts = classify(read_transcripts(by_recording(files, settings).where(is_original(key, settings))), settings)
     both = originals.join(transcripts.select("audio_key", "status"), "audio_key", "full")
     state = (
         F.when(F.isnull("stored"), "ORPHAN_TRANSCRIPT")
@@ -58,8 +58,8 @@ def unmuted_duplicates(recordings: DataFrame, files: DataFrame, settings: Settin
 
     Files are compared by SHA-256, taken in the scan, so no audio is shuffled and no pairs are formed.
     """
-    tagged = by_recording(files, settings).where(may_hold_tag(F.col("body")))
-    with_pii = flag_pii(read_texts(tagged)).where("contains_pii").select("audio_key")
+    tagged = by_recording(files, settings).where(may_hold_tag(F.col("body"), settings.redaction_tag))
+    with_pii = flag_pii(read_texts(tagged), settings.redaction_tag).where("contains_pii").select("audio_key")
     digests = recordings.where(F.octet_length("content") > 0).select(
         "audio_key",
         F.sha2("content", 256).alias("digest"),

@@ -59,7 +59,7 @@ def word_error_rate(spoken_words: DataFrame, files: DataFrame, settings: Setting
     def tokens(text: str) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), lambda token: F.lower(token))
 
-    stored = flag_pii(read_texts(by_recording(files, settings))).where(~F.col("contains_pii"))
+    stored = flag_pii(read_texts(by_recording(files, settings)), settings.redaction_tag).where(~F.col("contains_pii"))
     texts = gather_newest_calls(spoken_words).join(stored.select("audio_key", "transcript_text"), "audio_key")
     pairs = texts.select("audio_key", tokens("transcript_text").alias("service"), tokens("text").alias("recognizer"))
     sides = ["service", "recognizer"]
@@ -77,7 +77,8 @@ def compare_detectors(
     side has already started and reaches past its own start. A running maximum answers that without pairs.
     """
     stored = having_text(read_transcripts(by_recording(files, settings)))
-    service = stored.select("audio_key", valid_intervals(detections_in(F.col("items"))).alias("service"))
+    tagged = valid_intervals(detections_in(F.col("items"), settings.redaction_tag))
+    service = stored.select("audio_key", tagged.alias("service"))
     timed = F.filter("hidden_items", lambda item: item["start_ms"] <= item["end_ms"])
     rule = hidden_items(gather_newest_calls(spoken_words), rules).select(
         "audio_key", F.transform(timed, lambda item: closed_range(item["start_ms"], item["end_ms"])).alias("rule")

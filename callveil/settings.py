@@ -1,10 +1,11 @@
 """The settings of one deployment, checked once when they are created."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field, fields
 from numbers import Real
 
-from callveil.vocabulary import ALL_TYPES, ENTITY_TYPES, MEDIA_FORMATS
+from callveil.vocabulary import ALL_TYPES, ENTITY_TYPES, MEDIA_FORMATS, TAG
 
 
 def check_percentage(percent: float) -> None:
@@ -50,9 +51,9 @@ class Settings:
         decode_event_keys: URL-decode the keys of events instead of using them verbatim.
         legacy_keys: Recover recording keys by the older first-match rule.
         entity_types: The kinds of personal data to hide, or `ALL`.
+        redaction_tag: What stands in a transcript in place of personal data.
         redact_audio: Whether recordings with personal data are muted.
         overwrite_original: Replace a recording instead of storing a muted copy.
-        ffmpeg: Path of FFmpeg on the executors, for muting compressed formats; empty mutes only WAV.
         sentiment: Whether on-demand reports carry a sentiment.
         webhook_url: Receiver of whole reports; empty switches the channel off.
         chat_url: Receiver of short chat alerts; empty switches the channel off.
@@ -70,9 +71,9 @@ class Settings:
     decode_event_keys: bool = False
     legacy_keys: bool = False
     entity_types: tuple[str, ...] = ENTITY_TYPES
+    redaction_tag: str = TAG
     redact_audio: bool = True
     overwrite_original: bool = False
-    ffmpeg: str = ""
     sentiment: bool = True
     # Such addresses often carry a token, so they stay out of logs.
     webhook_url: str = field(default="", repr=False)
@@ -90,6 +91,9 @@ class Settings:
         for name in names:
             if not getattr(self, name):
                 raise ValueError(f"{name} must not be empty")
+        # Transcripts are screened for the tag before they are parsed, so JSON must spell it as it is.
+        if not re.fullmatch("[!-~]+", self.redaction_tag) or set(self.redaction_tag) & set('"/\\'):
+            raise ValueError("redaction_tag must be visible ASCII characters other than quotes and slashes")
         if self.audio_bucket == self.transcripts_bucket:
             raise ValueError("recordings and transcripts need separate buckets")
 
