@@ -1,7 +1,7 @@
 """Inspect recordings, and silence stretches of them.
 
-Audio goes into Python once per row and does not come back: tasks store their results themselves and return
-only counts and digests.
+Audio goes into Python once for many requests and does not come back: tasks store their results themselves and
+return only counts and digests.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.audio.codecs import SIGNATURE_BYTES, SIGNATURES, WAV_ONLY, Codec, CodecMissing
 from callveil.audio.wav import NotPlayable, Wav
-from callveil.functions.arrays import once
-from callveil.objects import ObjectFolder
+from callveil.objects import ObjectFolder, RefusedKey
+from callveil.scale.joins import bundle
 from callveil.scale.tasks import extend_rows
 from callveil.sources.buckets import Bucket
-from callveil.vocabulary import MUTED, NO_CODEC, OK, UNSUPPORTED_FORMAT
+from callveil.vocabulary import FAULTY_COPY, MUTED, OK, REFUSED_KEY, UNSUPPORTED_FORMAT
+
+REQUESTS_PER_BUNDLE = 64
 
 MUTE_RESULT = ("output_key", "muted_frames", "pcm_sha256")
 
+_MUTED = "status string, muted_frames bigint, pcm_sha256 string"
 _PROBED = """
     status string, sample_rate int, channels int, bits int,
     frames bigint, duration_ms bigint, silent_frames bigint"""
@@ -45,9 +47,9 @@ def probe_recordings(recordings: DataFrame) -> DataFrame:
     return extend_rows(recordings, probe, ["content"], _PROBED, drop=["content"])
 
 
-def recording_durations(recordings: DataFrame, codec: Codec = WAV_ONLY) -> DataFrame:
+def recording_durations(recordings: DataFrame) -> DataFrame:
     """Replace `content` by `duration_ms`, null unless playable."""
-    return _measure(recordings, "duration_ms", "bigint", lambda content: codec.decode(content).duration_ms)
+    return _measure(recordings, "duration_ms", "bigint", lambda content: Wav.parse(content).duration_ms)
 
 
 def sample_digests(recordings: DataFrame) -> DataFrame:
@@ -61,13 +63,6 @@ def file_digests(recordings: DataFrame) -> DataFrame:
     return recordings.select("audio_key", length.alias("file_bytes"), F.sha2("content", 256).alias("sha256"))
 
 
-def compressed_recordings(recordings: DataFrame) -> DataFrame:
-    """The `audio_key` and `media_format` of the recordings whose first bytes announce a compressed format."""
-    start = F.hex(F.substring("content", 1, SIGNATURE_BYTES))
-    media_format = F.coalesce(*(F.when(start.rlike(signature), name) for name, signature in SIGNATURES.items()))
-    return recordings.select("audio_key", once(media_format).alias("media_format")).where(F.isnotnull("media_format"))
-
-
 def _measure(recordings: DataFrame, name: str, data_type: str, measure: Callable[[bytes], object]) -> DataFrame:
     def compute(content: bytes) -> dict:
         try:
@@ -79,31 +74,70 @@ def _measure(recordings: DataFrame, name: str, data_type: str, measure: Callable
 
 
 def attach_audio(requests: DataFrame, recordings: Bucket, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Add each request's recording as `content`; requests for a missing recording drop out."""
-    return recordings.fetch(requests, "audio_key", spread_by)
+    """Each requested recording as `content`, with its requests as the list `members`. Missing recordings drop out.
+
+    If requests can share a recording, `spread_by` tells them apart, and a much-requested one gets several rows.
+    """
+    if spread_by:
+        return recordings.fetch(bundle(requests, "audio_key", spread_by, REQUESTS_PER_BUNDLE), "audio_key", ["shard"])
+    member = F.struct(*(name for name in requests.columns if name != "audio_key"))
+    return recordings.fetch(requests.select("audio_key", F.array(member).alias("members")), "audio_key")
 
 
-def mute_audio(
-    work: DataFrame, target: ObjectFolder, codec: Codec = WAV_ONLY, keep_existing: bool = False
-) -> DataFrame:
-    """Silence each row's `intervals` in its `content`, and store the file under `output_key` if `store` is set.
+def mute_audio(work: DataFrame, target: ObjectFolder) -> DataFrame:
+    """Carry out the requests of `attach_audio`: silence their `intervals`, and `store` the file at `output_key`.
 
-    Adds `status`, `muted_frames` and `pcm_sha256`. A recording that is not playable gets no file. With
-    `keep_existing`, a file that is already there stays as it is. Files are written when the result is
-    computed, so store the result rather than computing it twice.
+    Returns `request_id`, `status`, `muted_frames` and `pcm_sha256`. A row's recording is parsed once, and equal
+    intervals are applied once. A recording that is not playable, or a key that the target refuses, gets no file. Files
+    are written when the result is computed, so store the result rather than computing it twice.
     """
 
-    def mute(content: bytes, intervals: list[dict], output_key: str, store: bool) -> dict:
+    def mute(content: bytes, members: list[dict]) -> dict:
         try:
-            wav = codec.decode(content)
-            mask = wav.covered(intervals)
-            muted = wav.silenced(mask)
-            if store and not (keep_existing and target.exists(output_key)):
-                target.write(output_key, codec.encode(muted, content))
-        except NotPlayable as problem:
-            return {"status": NO_CODEC if isinstance(problem, CodecMissing) else UNSUPPORTED_FORMAT}
-        return {"status": MUTED, "muted_frames": mask.sum(), "pcm_sha256": muted.sample_digest()}
+            wav = Wav.parse(content)
+        except NotPlayable:
+            return {"results": [{"status": UNSUPPORTED_FORMAT}] * len(members)}
+        results = {}
+        for request in sorted(members, key=lambda member: not member["store"]):
+            if (asked := _interval_set(request)) not in results:
+                results[asked] = _mute_once(wav, request, target)
+        return {"results": [results[_interval_set(request)] for request in members]}
+
+    inputs = ["content", "members"]
+    muted = extend_rows(work.select(*inputs), mute, inputs, f"results array<struct<{_MUTED}>>", drop=["content"])
+    return muted.select(F.inline(F.arrays_zip("members", "results"))).select("members.request_id", "results.*")
+
+
+def inspect_copies(copies: DataFrame) -> DataFrame:
+    """Replace the `content` and `intervals` of a copy that exists already by what `mute_audio` says of a new one.
+
+    The `status` is `FAULTY_COPY` unless the file is playable and silent throughout the intervals.
+    """
+
+    def inspect(content: bytes, intervals: list[dict]) -> dict:
+        try:
+            wav = Wav.parse(content)
+        except NotPlayable:
+            return {"status": FAULTY_COPY}
+        due = wav.covered(intervals)
+        if (due & wav.audible()).any():
+            return {"status": FAULTY_COPY}
+        return {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": wav.sample_digest()}
+
+    return extend_rows(copies, inspect, ["content", "intervals"], _MUTED, drop=["content", "intervals"])
+
+
+def _interval_set(request: dict) -> frozenset[tuple[int, int]]:
+    return frozenset((interval["first"], interval["last"]) for interval in request["intervals"])
+
 
-    inputs = ["content", "intervals", "output_key", "store"]
-    added = "status string, muted_frames bigint, pcm_sha256 string"
-    return extend_rows(work, mute, inputs, added, drop=["content", "intervals"])
+def _mute_once(wav: Wav, request: dict, target: ObjectFolder) -> dict:
+    due = wav.covered(request["intervals"])
+    muted = wav.silenced(due)
+    try:
+        target.check(request["output_key"])
+        if request["store"]:
+            target.write(request["output_key"], muted.content)
+    except RefusedKey:
+        return {"status": REFUSED_KEY}
+    return {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": muted.sample_digest()}

@@ -5,15 +5,14 @@ Every job here writes `mute_outcomes` (one row per request), `manifest` (one row
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
-from callveil.audio.codecs import Codec
 from callveil.functions.arrays import closed_range, or_empty
-from callveil.functions.keys import copy_key_of, is_original
+from callveil.functions.keys import copy_key_of, is_original, transcript_key_of
+from callveil.functions.times import time_stamps
 from callveil.objects import ObjectFolder
 from callveil.operators.analysis import classify, redaction_requests
 from callveil.operators.mute_requests import (
@@ -26,19 +25,19 @@ from callveil.operators.mute_requests import (
 from callveil.operators.muting import (
     MUTE_RESULT,
     attach_audio,
-    compressed_recordings,
+    inspect_copies,
     mute_audio,
     recording_durations,
     sample_digests,
 )
 from callveil.operators.transcripts import by_recording, read_tagged_transcripts
-from callveil.reports.assurance import verify_muted_copies
+from callveil.reports.assurance import copies_to_verify, judge_copies
 from callveil.scale.joins import flag_matches, lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable
-from callveil.sources.buckets import Bucket, FolderBucket, TableBucket
+from callveil.sources.buckets import Bucket, FolderBucket
 
 _REQUEST = ("request_id", "received_at", "audio_key")
 
@@ -52,26 +51,14 @@ def mute_recordings(
     the same file. The requests of a much-requested recording are spread over tasks.
     """
     validated = _store_latest(validate_mute_requests(distinct_requests(requests)), outputs)
-    return _mute_copies(validated, recordings, outputs, settings, spread_by=["request_id"])
-
-
-def mute_compressed_recordings(
-    requests: DataFrame, recordings: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """`mute_recordings` for just the requests that name a compressed recording; outcomes carry its `media_format`.
-
-    Converting costs far more than muting WAV and needs FFmpeg, so it can pay to run this as a job of its own. On
-    executors without that program, the requests end as `NO_CODEC` and no file is written.
-    """
-    named = lookup(requests, compressed_recordings(recordings), "audio_key", ["request_id"], "inner")
-    converting = replace(settings, ffmpeg=settings.ffmpeg or "ffmpeg")
-    return mute_recordings(materialize(named), TableBucket(recordings, "audio_key", "content"), outputs, converting)
+    return _mute_copies(validated, recordings, outputs, spread_by=["request_id"])
 
 
 def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Mute the recordings whose transcript shows personal data but which have no copy; return the outcomes.
 
-    Recordings in the manifest of an earlier run are left out, and no existing file is written again.
+    Recordings in the manifest of an earlier run are left out, and no existing file is written again. One that is
+    found at an output key is described from its own bytes, and is quarantined as a `FAULTY_COPY` if it leaks.
     """
     due = _requests_for_originals(files, settings)
     present = recordings.mark_stored(due, "audio_key").where("stored").drop("stored")
@@ -79,19 +66,48 @@ def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, setting
     backlog = checked.where(~F.col("stored")).select(*due.columns, F.size("mute_time_stamps").alias("detections"))
     if _manifest(outputs).exists():
         backlog = backlog.join(_manifest(outputs).read(), "audio_key", "left_anti")
-    return _mute_copies(_store_all(validate_mute_requests(backlog)), recordings, outputs, settings, keep_existing=True)
+    planned = _planned(_store_all(validate_mute_requests(backlog)))
+    return _carry_out(planned, recordings, outputs, finished=_existing_copies(accepted(planned), outputs))
+
+
+def mute_or_resume(requests: DataFrame, recordings: Bucket, outputs: Outputs) -> DataFrame:
+    """Carry out one request per recording, whose id follows from its content, and return the outcomes.
+
+    A copy that an earlier run made for the same request stays, once its own bytes show it to be silent where it
+    must be. Any other file at an output key is replaced.
+    """
+    planned = _planned(_store_all(validate_mute_requests(requests)))
+    resumable = accepted(planned)
+    if _manifest(outputs).exists():
+        owners = _manifest(outputs).read().select("output_key", F.col("request_id").alias("owner"))
+        known = resumable.join(owners, "output_key", "left")
+        resumable = known.where(F.coalesce("owner", "request_id") == F.col("request_id"))
+    sound = _existing_copies(resumable, outputs).where(F.col("status") == v.MUTED)
+    return _carry_out(planned, recordings, outputs, finished=sound)
 
 
 def repair_muted_copies(
     recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Mute again, from the original, each recording with personal data whose copy leaks or cannot be checked.
+    """Mute again, from the original, each recording whose copy leaks or cannot be checked: one row for each.
 
-    The outcomes carry the `verdict` on the old copy.
+    What is muted is what the copy was checked against, whatever the transcript's text says. The outcomes carry the
+    `verdict` on the old copy and the number of `untimed` detections. Those cannot be muted, so they go to `review`.
     """
-    faulty = verify_muted_copies(recordings, files, settings).where(F.col("verdict") != v.OK)
-    due = _requests_for_originals(files, settings).join(faulty.select("audio_key", "verdict"), "audio_key")
-    return _mute_copies(_store_all(validate_mute_requests(due)), recordings, outputs, settings)
+    due = copies_to_verify(recordings, files, settings)
+    faulty = judge_copies(due, recordings).where(F.col("verdict") != v.OK).join(due, "audio_key")
+    requests = faulty.select(
+        transcript_key_of(F.col("audio_key"), settings).alias("request_id"),
+        F.col("modified_at").alias("received_at"),
+        "audio_key",
+        time_stamps(F.col("intervals.first"), F.col("intervals.last")).alias("mute_time_stamps"),
+        "verdict",
+        "untimed",
+    )
+    outcomes = _mute_copies(_store_all(validate_mute_requests(requests)), recordings, outputs)
+    incomplete = outcomes.where(F.col("untimed") > 0).select("audio_key", "untimed", F.lit("BAD_TIMES").alias("reason"))
+    outputs.table("review").refresh(incomplete)
+    return outcomes
 
 
 def mute_recordings_in_place(
@@ -106,7 +122,7 @@ def mute_recordings_in_place(
     if not settings.overwrite_original:
         raise ValueError("muting in place destroys the originals; switch overwrite_original on to allow it")
     check_mutable(recordings, settings)
-    return _mute_in_place(validate_mute_requests(distinct_requests(requests)), recordings, outputs, settings)
+    return _mute_in_place(validate_mute_requests(distinct_requests(requests)), recordings, outputs)
 
 
 def describe_store(keys: DataFrame, recordings: Bucket, outcomes: DataFrame) -> DataFrame:
@@ -134,9 +150,9 @@ def mute_reported(
     """
     validated = validate_mute_requests(_requests_of(reports, settings))
     if settings.redact_audio and settings.overwrite_original:
-        outcomes = _mute_in_place(validated, recordings, outputs, settings, load)
+        outcomes = _mute_in_place(validated, recordings, outputs, load)
     else:
-        outcomes = _mute_copies(_store_latest(validated, outputs, load), recordings, outputs, settings, load)
+        outcomes = _mute_copies(_store_latest(validated, outputs, load), recordings, outputs, load)
     names = {"request_id": "transcript_key", "status": "mute_status"}
     return outcomes.select(*names, *MUTE_RESULT).withColumnsRenamed(names)
 
@@ -148,7 +164,7 @@ def _requests_of(reports: DataFrame, settings: Settings) -> DataFrame:
 
 def _requests_for_originals(files: DataFrame, settings: Settings) -> DataFrame:
     of_originals = by_recording(files, settings).where(is_original(F.col("audio_key"), settings))
-    reports = classify(read_tagged_transcripts(of_originals))
+    reports = classify(read_tagged_transcripts(of_originals, settings.redaction_tag), settings)
     return _requests_of(reports.withColumnRenamed("modified_at", "received_at"), settings)
 
 
@@ -175,33 +191,48 @@ def _store_latest(validated: DataFrame, outputs: Outputs, load: int | None = Non
     return flag_matches(validated, F.col("request_id"), winners, "store")
 
 
+def _planned(validated: DataFrame) -> DataFrame:
+    return materialize(validated.withColumn("output_key", copy_key_of(F.col("audio_key"))))
+
+
+def _existing_copies(work: DataFrame, outputs: Outputs) -> DataFrame:
+    """The result of each request that already has a file at its output key. No original is read."""
+    asked = work.select("request_id", "output_key", "intervals")
+    return materialize(inspect_copies(FolderBucket(outputs.muted_audio).fetch(asked, "output_key")).drop("output_key"))
+
+
 def _mute_copies(
-    validated: DataFrame,
+    validated: DataFrame, recordings: Bucket, outputs: Outputs, load: int | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Carry out each accepted request on its own copy of the original, and write those marked `store`."""
+    return _carry_out(_planned(validated), recordings, outputs, load, spread_by)
+
+
+def _carry_out(
+    planned: DataFrame,
     recordings: Bucket,
     outputs: Outputs,
-    settings: Settings,
     load: int | None = None,
     spread_by: Sequence[str] = (),
-    keep_existing: bool = False,
+    finished: DataFrame | None = None,
 ) -> DataFrame:
-    """Carry out each accepted request on its own copy of the original, and write those marked `store`."""
-    planned = materialize(validated.withColumn("output_key", copy_key_of(F.col("audio_key"))))
+    """Mute for the planned requests, except those whose result is already in `finished`, and record them all."""
     work = accepted(planned).select("request_id", "audio_key", "intervals", "output_key", "store")
-    target, codec = outputs.muted_audio, Codec(settings.ffmpeg)
-    muted = mute_audio(attach_audio(work, recordings, spread_by), target, codec, keep_existing)
-    results = planned.join(muted.drop("audio_key", "output_key", "store"), "request_id", "left")
-    return _record(results, target, outputs, load)
+    if finished is not None:
+        work = materialize(work.join(finished, "request_id", "left_anti"))
+    muted = mute_audio(attach_audio(work, recordings, spread_by), outputs.muted_audio)
+    results = muted if finished is None else muted.unionByName(finished)
+    return _record(planned.join(results, "request_id", "left"), outputs.muted_audio, outputs, load)
 
 
 def _mute_in_place(
-    validated: DataFrame, recordings: FolderBucket, outputs: Outputs, settings: Settings, load: int | None = None
+    validated: DataFrame, recordings: FolderBucket, outputs: Outputs, load: int | None = None
 ) -> DataFrame:
     """Rewrite each recording once, with the intervals of all its accepted requests."""
-    codec = Codec(settings.ffmpeg)
     validated = materialize(validated)
     newest = F.max(F.struct("received_at", "request_id"))["request_id"].alias("latest_id")
     keys = accepted(validated).groupBy("audio_key").agg(newest)
-    found = materialize(recording_durations(attach_audio(keys, recordings), codec))
+    found = materialize(recording_durations(recordings.fetch(keys, "audio_key")))
 
     # Merged and cut off at the end of the recording, a key's stretches are fewer than its milliseconds,
     # however many requests name it. Only then are they collected into one row.
@@ -214,12 +245,13 @@ def _mute_in_place(
     )
     work = found.join(intervals, "audio_key", "left").select(
         "audio_key",
-        "latest_id",
+        F.struct("audio_key", "latest_id").alias("request_id"),
         or_empty(F.col("intervals")).alias("intervals"),
         F.col("audio_key").alias("output_key"),
         F.lit(True).alias("store"),
     )
-    results = mute_audio(attach_audio(work, recordings), recordings.folder, codec)
+    muted = mute_audio(attach_audio(work, recordings), recordings.folder)
+    results = muted.select("request_id.*", "*").drop("request_id").withColumn("output_key", F.col("audio_key"))
     applied = lookup(validated.drop("intervals"), results, "audio_key", ["request_id"])
     is_latest = F.col("request_id").eqNullSafe(F.col("latest_id"))
     return _record(applied.withColumn("store", is_latest).drop("latest_id"), recordings.folder, outputs, load)

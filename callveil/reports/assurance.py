@@ -25,51 +25,78 @@ from callveil.scale.tasks import extend_rows
 from callveil.session import materialize
 from callveil.settings import DEFAULTS, Settings
 from callveil.sources.buckets import Bucket
-from callveil.vocabulary import OK, TAG
+from callveil.vocabulary import ITEMS_ONLY, OK, TEXT_ONLY
 
-_VERDICT = "verdict string, due_frames bigint, audible_frames bigint, extra_frames bigint"
+_SIDE = "layout array<bigint>, due bigint, audible bigint, rest string"
 
 
-def verify_muted_copies(recordings: Bucket, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Prove from the samples that each muted copy is silent wherever its transcript has a detection.
+def copies_to_verify(recordings: Bucket, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The keys that have a transcript and a copy: their valid `intervals`, and how many detections are `untimed`."""
+    detections = once(detections_in(F.col("items"), settings.redaction_tag)).alias("detections")
+    found = read_transcripts(by_recording(files, settings)).select("audio_key", "modified_at", detections)
+    timed = found.withColumn("intervals", valid_intervals(F.col("detections"))).withColumns(
+        {"untimed": F.size("detections") - F.size("intervals"), "copy_key": copy_key_of(F.col("audio_key"))}
+    )
+    return materialize(recordings.mark_stored(timed.drop("detections"), "copy_key").where("stored").drop("stored"))
+
+
+def judge_copies(due: DataFrame, recordings: Bucket) -> DataFrame:
+    """The `verdict` on each of the `copies_to_verify` whose original exists, and whether it `differs` elsewhere.
 
-    Originals and copies are fetched in one scan, and only recordings that have a copy are shuffled, once, to
-    meet it. `extra_frames` counts what the copy changed beyond the due frames.
+    Originals and copies are each reduced to counts and a digest where they are read, so no audio is shuffled.
     """
-    transcripts = read_transcripts(by_recording(files, settings)).select(
-        "audio_key",
-        copy_key_of(F.col("audio_key")).alias("copy_key"),
-        valid_intervals(detections_in(F.col("items"))).alias("intervals"),
-    )
-    due = materialize(recordings.mark_stored(transcripts, "copy_key").where("stored"))
     wanted = due.select("audio_key", "intervals", F.explode(F.array("audio_key", "copy_key")).alias("key"))
-    is_copy = F.col("key") != F.col("audio_key")
-    pairs = recordings.fetch(wanted, "key").groupBy("audio_key").agg(
-        F.first(F.when(~is_copy, F.col("content")), ignorenulls=True).alias("original"),
-        F.first(F.when(is_copy, F.col("content")), ignorenulls=True).alias("copy"),
-        F.first("intervals").alias("intervals"),
+    inputs = ["content", "intervals"]
+    sides = extend_rows(recordings.fetch(wanted, "key"), _measure_side, inputs, _SIDE, drop=inputs)
+    is_copy, side = F.col("key") != F.col("audio_key"), F.struct("layout", "due", "audible", "rest")
+    pairs = sides.groupBy("audio_key").agg(
+        F.max(F.when(~is_copy, side)).alias("original"), F.max(F.when(is_copy, side)).alias("copy")
     )
-    inputs = ["original", "copy", "intervals"]
-    return extend_rows(pairs.where(F.isnotnull("original")), _verify, inputs, _VERDICT, drop=inputs)
+    obstacle = (
+        F.when(F.isnull("original.layout") | F.isnull("copy.layout"), "UNREADABLE")
+        .when(F.col("original.layout") != F.col("copy.layout"), "FORMAT_CHANGED")
+        .when(F.isnull("copy.due"), "UNVERIFIABLE")
+    )
+    return pairs.where(F.isnotnull("original")).select(
+        "audio_key",
+        obstacle.when(F.col("copy.audible") > 0, "LEAK").otherwise(OK).alias("verdict"),
+        *(F.when(obstacle.isNull(), F.col(f"copy.{name}")).alias(f"{name}_frames") for name in ("due", "audible")),
+        F.when(obstacle.isNull(), F.col("original.rest") != F.col("copy.rest")).alias("differs"),
+    )
+
 
+def verify_muted_copies(recordings: Bucket, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Prove from the samples that each muted copy is silent wherever its transcript has a detection.
 
-def _verify(original_content: bytes, copy_content: bytes, intervals: list[dict]) -> dict:
+    `extra_frames` counts what the copy changed beyond the due frames. Only a copy that did so has to meet the
+    bytes of its original.
+    """
+    due = copies_to_verify(recordings, files, settings)
+    judged = materialize(judge_copies(due, recordings))
+    changed = materialize(due.join(judged.where("differs"), "audio_key", "left_semi"))
+    originals = recordings.fetch(changed.select("audio_key", "intervals"), "audio_key")
+    copies = recordings.fetch(changed.select("audio_key", "copy_key"), "copy_key").withColumnRenamed("content", "copy")
+    inputs, pairs = ["content", "copy", "intervals"], originals.join(copies.drop("copy_key").hint("merge"), "audio_key")
+    counted = extend_rows(pairs, _count_extra, inputs, "extra bigint", drop=inputs)
+    extra = F.when(F.isnotnull("differs"), F.zeroifnull("extra"))
+    return judged.join(counted, "audio_key", "left").withColumn("extra_frames", extra).drop("differs", "extra")
+
+
+def _measure_side(content: bytes, intervals: list[dict]) -> dict:
     try:
-        original, copy = Wav.parse(original_content), Wav.parse(copy_content)
+        wav = Wav.parse(content)
     except NotPlayable:
-        return {"verdict": "UNREADABLE"}
-    if original.layout != copy.layout:
-        return {"verdict": "FORMAT_CHANGED"}
+        return {}
     if not intervals:
-        return {"verdict": "UNVERIFIABLE"}
-    due = copy.covered(intervals)
-    audible = (due & copy.audible()).sum()
-    return {
-        "verdict": "LEAK" if audible else OK,
-        "due_frames": due.sum(),
-        "audible_frames": audible,
-        "extra_frames": (~due & (original.frames != copy.frames).any(axis=1)).sum(),
-    }
+        return {"layout": wav.layout}
+    due = wav.covered(intervals)
+    rest = wav.silenced(due).sample_digest()
+    return {"layout": wav.layout, "due": due.sum(), "audible": (due & wav.audible()).sum(), "rest": rest}
+
+
+def _count_extra(original_content: bytes, copy_content: bytes, intervals: list[dict]) -> dict:
+    original, copy = Wav.parse(original_content), Wav.parse(copy_content)
+    return {"extra": (~copy.covered(intervals) & (original.frames != copy.frames).any(axis=1)).sum()}
 
 
 def consistency_findings(files: DataFrame, recordings: Bucket, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,14 +105,15 @@ def consistency_findings(files: DataFrame, recordings: Bucket, settings: Setting
     def untyped(detection: Column) -> Column:
         return F.zeroifnull(F.array_size(F.array_compact(detection["redactions"]["type"]))) == 0
 
-    parsed = having_text(read_tagged_transcripts(files))
-    found = parsed.select("transcript_key", "transcript_text", once(detections_in(F.col("items"))).alias("found"))
-    without_tags = F.replace("transcript_text", F.lit(TAG))
+    tag = settings.redaction_tag
+    parsed = having_text(read_tagged_transcripts(files, tag))
+    found = parsed.select("transcript_key", "transcript_text", once(detections_in(F.col("items"), tag)).alias("found"))
+    without_tags = F.replace("transcript_text", F.lit(tag))
     facts = materialize(
         found.withColumn("intervals", valid_intervals(F.col("found"))).select(
             "transcript_key",
             audio_key_of(F.col("transcript_key"), settings).alias("audio_key"),
-            ((F.length("transcript_text") - F.length(without_tags)) / len(TAG)).cast("int").alias("text_tags"),
+            ((F.length("transcript_text") - F.length(without_tags)) / len(tag)).cast("int").alias("text_tags"),
             F.size("found").alias("detections"),
             F.size("intervals").alias("timed"),
             F.exists("found", untyped).alias("untyped"),
@@ -96,8 +124,8 @@ def consistency_findings(files: DataFrame, recordings: Bucket, settings: Setting
     durations = recording_durations(recordings.fetch(timed_keys, "audio_key")).drop("audio_key")
     tags, detections = F.col("text_tags"), F.col("detections")
     checks = {
-        "TEXT_ONLY": (tags > 0) & (detections == 0),
-        "ITEMS_ONLY": (tags == 0) & (detections > 0),
+        TEXT_ONLY: (tags > 0) & (detections == 0),
+        ITEMS_ONLY: (tags == 0) & (detections > 0),
         "COUNT_DIFFERS": (tags > 0) & (detections > 0) & (tags != detections),
         "BAD_TIMES": F.col("timed") < detections,
         "UNTYPED": F.col("untyped"),
@@ -108,13 +136,13 @@ def consistency_findings(files: DataFrame, recordings: Bucket, settings: Setting
     return measured.select("transcript_key", F.explode(findings).alias("finding"), tags, detections)
 
 
-def residual_pii(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def residual_pii(files: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS) -> DataFrame:
     """Personal data that is still readable in supposedly redacted transcripts, by file and entity type.
 
     `reported_clean` marks the worst case: a call without any tag was neither muted nor announced.
     """
     by_type = group_by_field(find_spans(F.col("transcript_text"), rules), "entity_type")
-    texts = flag_pii(read_texts(files))
+    texts = flag_pii(read_texts(files), settings.redaction_tag)
     return texts.select("transcript_key", "contains_pii", F.explode(by_type).alias("spans")).select(
         "transcript_key",
         F.col("spans")[0]["entity_type"].alias("entity_type"),

@@ -28,8 +28,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample warehouses sf0.01 and sf0.1.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def large_sample(spark, samples_root):
+    return Warehouse(spark, os.path.join(samples_root, "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root):
+    return os.path.join(samples_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

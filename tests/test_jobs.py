@@ -5,6 +5,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 
@@ -18,13 +19,16 @@ from callveil.operators import analysis, notifications, sentiment
 from callveil.operators.calls import gather_newest_calls
 from callveil.operators.events import event_records
 from callveil.operators.identifiers import find_calls
+from callveil.operators.transcripts import by_recording
 from callveil.plans import analyzing, auditing, delivering, indexing, ingest, merging, muting, protecting, transcribing
 from callveil.queries import BOTH_CHANNELS
 from callveil.queries.catalog import QUERIES
 from callveil.queries.sql import statement
+from callveil.reports.assurance import verify_muted_copies
+from callveil.scale import joins
 from callveil.settings import Settings
 from callveil.sinks.transports import FileTransport, HttpTransport, Notification
-from callveil.sources.buckets import FolderBucket
+from callveil.sources.buckets import FolderBucket, TableBucket
 from callveil.sources.warehouse import Warehouse
 from tests.builders import at, delivery, hum, recording, spoken, stored, tag, transcript, upload, wav, word
 from tests.compare import ask_duckdb, assert_same_rows, files_in, rows
@@ -94,8 +98,8 @@ def test_reports_survive_without_sentiment(warehouse, outputs, settings):
     assert rows(answers, "status", "transcript_text", "sentiment") == [("PII", "Great [PII]", None)]
 
 
-def test_a_long_word_list_scores_like_a_short_one(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(sentiment, "MAX_INLINE_TERMS", 5)
+def test_a_word_list_too_long_to_broadcast_scores_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     expected = ask_duckdb(awkward_dir, statement("score_sentiment"))
     assert_same_rows(QUERIES["score_sentiment"](spark, awkward_dir), expected)
 
@@ -125,10 +129,12 @@ def test_loading_twice_adds_no_rows(warehouse, outputs):
 
 
 def test_analyzing_the_store_twice_adds_no_rows(warehouse, outputs):
-    tables = warehouse(transcript_files=[stored("a.wav", PIN_CALL), stored("b.wav", "{}")])
+    stray = transcript([tag("1", "2", "SSN")], "no tag here")
+    tables = warehouse(transcript_files=[stored("a.wav", PIN_CALL), stored("b.wav", "{}"), stored("c.wav", stray)])
     for _ in range(2):
         analyzing.analyze_transcript_store(tables.transcript_files(), outputs)
-    assert rows(outputs.table("reports").read(), "status") == [("NO_TRANSCRIPT",), ("PII",)]
+    assert rows(outputs.table("reports").read(), "status") == [("CLEAN",), ("NO_TRANSCRIPT",), ("PII",)]
+    assert rows(outputs.table("review").read(), "audio_key", "reason") == [("c.wav", "ITEMS_ONLY")]
     assert rows(outputs.table("quarantine").read(), "audio_key", "reason") == [("b.wav", "NO_TRANSCRIPT")]
 
 
@@ -182,6 +188,16 @@ def test_the_latest_request_owns_the_copy_even_if_an_older_one_comes_later(wareh
     assert reasons == [(3, "NO_INTERVALS"), (4, "UNSUPPORTED_FORMAT"), (5, "BAD_KEY")]
 
 
+def test_a_copy_that_cannot_lie_at_its_key_is_never_reported_muted(warehouse, outputs):
+    key = "x" * 250 + ".wav"
+    tables = warehouse(
+        recordings=[recording(key, wav([5, 5]))], mute_requests=[(n, at(n), key, [("0", str(n))]) for n in range(2)]
+    )
+    outcomes = muting.mute_recordings(tables.table("mute_requests"), tables.audio_bucket(), outputs)
+    assert rows(outcomes, "status", "output_key") == [("REFUSED_KEY", None)] * 2
+    assert outputs.table("mute_quarantine").read().count() == 2 and not files_in(outputs.muted_audio)
+
+
 def test_a_task_that_dies_after_writing_leaves_no_trace_in_the_result(warehouse, outputs):
     class DiesOnce(ObjectFolder):
         def write(self, key, content):
@@ -215,18 +231,43 @@ def test_muting_in_place_is_opt_in_and_accumulates(warehouse, outputs, tmp_path)
     assert rows(outputs.keyed_table("manifest", "output_key").read(), "output_key") == [("a.wav",)]
 
 
-def test_the_backlog_keeps_finished_copies_and_then_lists_only_failures(warehouse, outputs):
-    contents = {"a.wav": wav([5] * 4), "finished.wav": wav([5] * 4), "broken.wav": b"?"}
+def test_the_backlog_judges_existing_copies_by_their_own_bytes_and_then_lists_only_failures(warehouse, outputs):
+    # The finished copy differs from what muting would give, and its original cannot even be opened any more.
+    found = {"finished": wav([7, 0, 0, 7]), "unmuted": wav([5] * 4), "junk": b"from before the stop"}
+    contents = {"a": wav([5] * 4), "unmuted": wav([5] * 4), "junk": wav([5] * 4), "finished": b"?", "broken": b"?"}
     tables = warehouse(
-        recordings=[recording(*entry) for entry in contents.items()],
-        transcript_files=[stored(key, PIN_CALL) for key in contents],
+        recordings=[recording(f"{name}.wav", content) for name, content in contents.items()],
+        transcript_files=[stored(f"{name}.wav", PIN_CALL) for name in contents],
     )
-    outputs.muted_audio.write("finished-redacted.wav", b"from before the stop")
-    assert muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs).count() == 3
+    existing = {f"{name}-redacted.wav": content for name, content in found.items()}
+    for key, content in existing.items():
+        outputs.muted_audio.write(key, content)
+    failures = [("broken.wav", "UNSUPPORTED_FORMAT"), ("junk.wav", "FAULTY_COPY"), ("unmuted.wav", "FAULTY_COPY")]
+    first = muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs)
+    assert rows(first, "audio_key", "status") == sorted([*failures, ("a.wav", "MUTED"), ("finished.wav", "MUTED")])
+    described = rows(outputs.keyed_table("manifest", "output_key").read(), "audio_key", "muted_frames", "pcm_sha256")
+    assert described[1:] == [("finished.wav", 2, Wav.parse(found["finished"]).sample_digest())]
     again = muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs)
-    assert rows(again, "audio_key", "status") == [("broken.wav", "UNSUPPORTED_FORMAT")]
-    expected = {"a-redacted.wav": wav([5, 0, 0, 5]), "finished-redacted.wav": b"from before the stop"}
-    assert files_in(outputs.muted_audio) == expected
+    assert rows(again, "audio_key", "status") == failures
+    assert rows(outputs.table("mute_quarantine").read(), "audio_key", "reason") == failures
+    assert files_in(outputs.muted_audio) == {"a-redacted.wav": wav([5, 0, 0, 5]), **existing}
+
+
+def test_every_faulty_copy_gets_a_row_and_no_repaired_one_leaks(spark, large_sample, outputs):
+    bucket, files = large_sample.audio_bucket(), large_sample.transcript_files()
+    faulty = rows(verify_muted_copies(bucket, files).where("verdict <> 'OK'"), "audio_key", "verdict")
+    repairs = muting.repair_muted_copies(bucket, files, outputs)
+    assert rows(repairs, "audio_key", "verdict") == faulty
+    assert repairs.where("verdict = 'LEAK' AND status <> 'MUTED'").isEmpty()
+
+    # A copy can itself be the original of another, so each pair gets a folder of its own.
+    made, originals = files_in(outputs.muted_audio), repairs.where("status = 'MUTED'").select("audio_key", "output_key")
+    pairs = bucket.fetch(originals, "audio_key").join(by_recording(files), "audio_key").collect()
+    objects = [(f"{n}/a.wav", pair.content) for n, pair in enumerate(pairs)]
+    objects += [(f"{n}/a-redacted.wav", made[pair.output_key]) for n, pair in enumerate(pairs)]
+    repaired = TableBucket(spark.createDataFrame(objects, "key string, content binary"), "key", "content")
+    bodies = spark.createDataFrame([stored(f"{n}/a.wav", pair.body) for n, pair in enumerate(pairs)], files.schema)
+    assert rows(verify_muted_copies(repaired, bodies), "verdict", "extra_frames") == [("OK", 0)] * len(made)
 
 
 def test_a_backfill_runs_from_audio_to_alerts_with_a_recognizer_of_ones_own(warehouse, outputs, rules):
@@ -289,6 +330,20 @@ def test_delivery_retries_only_what_failed(warehouse, outputs):
     assert receipts == [(200, None), (204, None), (None, "TimeoutError: made-up outage")]
 
 
+def test_a_stop_during_delivery_keeps_the_receipts_of_finished_loads(warehouse, outputs, monkeypatch):
+    files = warehouse(transcript_files=[stored(f"{n}.wav", PIN_CALL) for n in range(12)]).transcript_files()
+    due, transport = notifications.outbox(analysis.pii_reports(files), BOTH_CHANNELS), lambda _: 200
+    monkeypatch.setattr(delivering, "SENDS_PER_TASK", 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(
+            delivering, "send", lambda *lot: 1 / 0 if outputs.table("receipts").holds(1) else notifications.send(*lot)
+        )
+        delivering.deliver_notifications(due, transport, outputs)
+    outcomes = Counter(rows(delivering.deliver_notifications(due, transport, outputs), "outcome"))
+    assert outcomes.keys() == {("SENT",), ("ALREADY_SENT",)}
+    assert rows(outputs.table("receipts").read(), "notification_id") == rows(due, "notification_id")
+
+
 def test_the_http_transport_posts_json_and_reports_refusals(monkeypatch):
     posted = []
 
