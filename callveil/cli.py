@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from callveil.objects import ObjectFolder
 from callveil.operators.sentiment import score_sentiment
 from callveil.plans import analyzing, delivering, muting, protecting
@@ -15,10 +17,10 @@ from callveil.queries.catalog import QUERIES
 from callveil.session import build_session, qualify
 from callveil.settings import Settings
 from callveil.sinks.outputs import Outputs
-from callveil.sinks.transports import HttpTransport
+from callveil.sinks.transports import HttpTransport, Transport
 from callveil.sources.buckets import Bucket, FolderBucket
 from callveil.sources.warehouse import Warehouse
-from callveil.streaming import automatic
+from callveil.streaming import automatic, folders
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,33 @@ class Deployment:
     outputs: Outputs
     settings: Settings
     every: str | None
+    files_per_batch: int | None
+    transport: Transport | None
 
     def protect_uploads(self) -> None:
         """Stream: take every announced upload from transcription to muting and the outbox."""
-        deliveries = self.tables.stream("object_events")
-        automatic.start_protecting_uploads(deliveries, self._protection(), self.every).awaitTermination()
+        automatic.start_protecting_uploads(self._deliveries(), self._protection(), self.every).awaitTermination()
 
     def auto_transcribe(self) -> None:
         """Stream: start a job for a speech service for every announced upload."""
         automatic.start_auto_transcribe(
-            self.tables.stream("object_events"), self.recordings, self.outputs, self.settings, self.every
+            self._deliveries(), self.recordings, self.outputs, self.settings, self.every
         ).awaitTermination()
 
     def auto_analyze(self) -> None:
         """Stream: analyze every announced transcript, mute, and fill the outbox."""
-        deliveries = self.tables.stream("object_events")
+        buckets = self.transcripts, self.recordings
         automatic.start_auto_analyze(
-            deliveries, self.transcripts, self.recordings, self.outputs, self.settings, self.every
+            self._deliveries(), *buckets, self.outputs, self.settings, self.every, self.transport
+        ).awaitTermination()
+
+    def protect_folder(self) -> None:
+        """Stream: put a muted copy beside every recording that is dropped into the --audio folder."""
+        if not isinstance(self.recordings, FolderBucket):
+            raise ValueError("name the folder to watch with --audio")
+        flow, pace = self._protection(), (self.every, self.files_per_batch)
+        folders.start_protecting_folder(
+            self.recordings.folder.root, flow.calls, flow.rules, self.transport, self.outputs, self.settings, *pace
         ).awaitTermination()
 
     def backfill(self) -> None:
@@ -70,9 +82,13 @@ class Deployment:
         outbox = self.outputs.table("outbox").read()
         delivering.deliver_notifications(outbox, HttpTransport(self.settings), self.outputs)
 
+    def _deliveries(self) -> DataFrame:
+        return self.tables.stream("object_events", self.files_per_batch)
+
     def _protection(self) -> protecting.Protection:
         calls = protecting.calls_from_table(lambda: self.tables.table("spoken_words"))
-        return protecting.Protection(self.recordings, calls, self.tables.rules(), self.outputs, self.settings)
+        rules = self.tables.rules()
+        return protecting.Protection(self.recordings, calls, rules, self.outputs, self.settings, self.transport)
 
 
 JOBS: dict[str, Callable[[Deployment], None]] = {
@@ -106,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--transcripts", help="folder of transcripts, in place of the table")
     run.add_argument("--muted-audio", help="folder for muted copies, in place of files/audio in the output folder")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    run.add_argument("--files-per-batch", type=int, help="the most input files that one micro-batch takes")
+    run.add_argument("--send", action="store_true", help="post notifications at once, instead of by a later deliver")
     run.set_defaults(command=_run)
     return parser
 
@@ -136,4 +154,5 @@ def _run(options: argparse.Namespace) -> None:
     recordings = bucket(options.audio, tables.audio_bucket())
     transcripts = bucket(options.transcripts, tables.transcript_bucket())
     outputs = Outputs(spark, options.out, options.muted_audio)
-    JOBS[options.name](Deployment(tables, recordings, transcripts, outputs, settings, options.every))
+    pace, transport = (options.every, options.files_per_batch), HttpTransport(settings) if options.send else None
+    JOBS[options.name](Deployment(tables, recordings, transcripts, outputs, settings, *pace, transport))

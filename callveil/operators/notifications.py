@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callveil.functions.keys import stable_id
 from callveil.functions.times import in_utc
 from callveil.operators.analysis import is_pii, report_document
-from callveil.scale.tasks import extend_rows
+from callveil.scale.tasks import deal_out, extend_rows
 from callveil.settings import Settings
 from callveil.sinks.transports import Notification, Transport
 from callveil.vocabulary import CHAT, CHAT_ALERT_FORMAT, WEBHOOK
@@ -54,10 +54,11 @@ def chat_alerts(reports: DataFrame, settings: Settings) -> DataFrame:
 def outbox(reports: DataFrame, settings: Settings, occasion: Sequence[str] = ()) -> DataFrame:
     """The notifications of all open channels, in one pass over the reports.
 
-    Reports that differ in their `occasion` columns are announced separately, even with the same findings.
+    Reports that differ in their `occasion` columns are announced separately, even with the same findings, and the
+    notifications carry those columns.
     """
     messages = [F.struct(F.lit(c).alias("channel"), *_message(c, settings, occasion)) for c in (WEBHOOK, CHAT)]
-    rows = reports.where(is_pii()).select("transcript_key", "audio_key", F.inline(F.array(*messages)))
+    rows = reports.where(is_pii()).select(*occasion, "transcript_key", "audio_key", F.inline(F.array(*messages)))
     return rows.where(F.col("channel").isin(open_channels(settings)))
 
 
@@ -66,11 +67,17 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
+def delivery_outcome() -> Column:
+    """`SENT` or `FAILED`, by a receipt's `http_status`."""
+    return F.when(succeeded(), "SENT").otherwise("FAILED")
+
+
 def send(notifications: DataFrame, transport: Transport) -> DataFrame:
     """Hand each notification to the transport, and replace its `body` by a receipt.
 
-    A failure becomes the receipt's `failure` and stops nothing. Sending happens when the result is computed, so
-    store the result rather than computing it twice.
+    Notifications are spread over the cluster, but those of one report go out from one task, the webhook first. A
+    receipt has the `body_sha256` of what was accepted. A failure becomes its `failure` and stops nothing. Sending
+    happens when the result is computed, so store the result rather than computing it twice.
     """
 
     def attempt(notification_id: str, channel: str, body: str) -> dict:
@@ -79,5 +86,9 @@ def send(notifications: DataFrame, transport: Transport) -> DataFrame:
         except Exception as failure:
             return {"failure": f"{type(failure).__name__}: {failure}"}
 
-    receipts = extend_rows(notifications, attempt, Notification._fields, "http_status int, failure string", ["body"])
-    return receipts.withColumn("attempted_at", in_utc(F.current_timestamp()))
+    report = [name for name in notifications.columns if name not in Notification._fields]
+    queued = deal_out(notifications, *report).sortWithinPartitions(*report, F.col("channel") != WEBHOOK)
+    signed = queued.withColumn("body_sha256", F.sha2("body", 256))
+    receipts = extend_rows(signed, attempt, Notification._fields, "http_status int, failure string", ["body"])
+    accepted = F.when(succeeded(), F.col("body_sha256"))
+    return receipts.withColumns({"body_sha256": accepted, "attempted_at": in_utc(F.current_timestamp())})

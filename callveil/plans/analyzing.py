@@ -1,30 +1,70 @@
 """Write reports: for the whole transcript store, or as answers to requests."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.operators.analysis import analysis_errors, analyze_files, report_document, requested_reports
+from callveil.operators.analysis import (
+    analysis_errors,
+    analyze_files,
+    doubtful_reports,
+    report_document,
+    requested_reports,
+)
 from callveil.operators.audit import LOG_KEY, analysis_entries
+from callveil.operators.notifications import outbox
 from callveil.operators.sentiment import SCORE_COLUMNS, Scorer, intelligence
+from callveil.plans.delivering import send_at_once
 from callveil.reports.assurance import consistency_findings
 from callveil.scale.joins import lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
+from callveil.sinks.transports import Transport
 from callveil.sources.buckets import Bucket
 
 logger = logging.getLogger(__name__)
 
 
 def analyze_transcript_store(files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild the table `reports` from every stored transcript, list the errors in `quarantine`, and return it."""
+    """Rebuild and return the table `reports`. Errors go to `quarantine`, and doubtful clean reports to `review`."""
     reports = outputs.table("reports").refresh(analyze_files(files, settings))
-    outputs.table("quarantine").refresh(analysis_errors(reports))
+    run_together(
+        outputs.spark,
+        lambda: outputs.table("quarantine").refresh(analysis_errors(reports)),
+        lambda: outputs.table("review").refresh(doubtful_reports(reports)),
+    )
     return reports
 
 
+def follow_up(
+    reports: DataFrame,
+    outputs: Outputs,
+    settings: Settings,
+    transport: Transport | None,
+    load: int,
+    occasion: Sequence[str] = (),
+) -> None:
+    """Tell people about one stored batch of reports, which the `occasion` columns tell apart.
+
+    Personal data goes to the `outbox`, and from there to the `transport` if there is one. Missing and unreadable
+    transcripts go to `quarantine`, and doubtful clean ones to `review`.
+    """
+
+    def notify() -> None:
+        queued = outputs.table("outbox").append(outbox(reports, settings, occasion), load)
+        send_at_once(queued, transport, outputs, load)
+
+    run_together(
+        outputs.spark,
+        notify,
+        lambda: outputs.table("quarantine").append(analysis_errors(reports, *occasion), load),
+        lambda: outputs.table("review").append(doubtful_reports(reports, *occasion), load),
+    )
+
+
 def analyze_on_demand(
     requests: DataFrame, transcripts: Bucket, scorer: Scorer, outputs: Outputs, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,9 +5,19 @@ returns its result table. To choose settings and output folders, call `plans`, `
 """
 
 from callveil.settings import Settings
+from callveil.sinks.outputs import Outputs
+from callveil.sinks.transports import FileTransport
 
 # Switches both channels on. The addresses are placeholders: the queries fill outboxes and post nothing.
 BOTH_CHANNELS = Settings(webhook_url="https://webhook.invalid/", chat_url="https://chat.invalid/")
 
 # In how many loads a history is replayed into a state table.
 CATCH_UP_LOADS = 3
+
+# The longest transcript text that the receiver of a dry run accepts.
+RECEIVER_TEXT_LIMIT = 500
+
+
+def dry_run_transport(outputs: Outputs) -> FileTransport:
+    """Delivers to `files/sent` instead of the network."""
+    return FileTransport(outputs.files("sent"), RECEIVER_TEXT_LIMIT)

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from callveil.operators import analysis, notifications, sentiment, transcripts
 from callveil.plans import analyzing, delivering, ingest, merging
-from callveil.queries import BOTH_CHANNELS, CATCH_UP_LOADS
+from callveil.queries import BOTH_CHANNELS, CATCH_UP_LOADS, dry_run_transport
 from callveil.sinks.outputs import Outputs
-from callveil.sinks.transports import FileTransport
 from callveil.sources.warehouse import Warehouse
 
-# The longest transcript text that the receiver of the delivery dry run accepts.
-RECEIVER_TEXT_LIMIT = 500
-
 
 def resolve_transcript_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript's recording key and muted-copy key, beside what the older first-match rule gives."""
@@ -118,5 +114,4 @@ def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the notifications that no earlier attempt got through, to files instead of the network."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "delivery")
     due = notifications.outbox(analysis.pii_reports(tables.transcript_files()), BOTH_CHANNELS)
-    transport = FileTransport(outputs.files("sent"), RECEIVER_TEXT_LIMIT)
-    return delivering.deliver_notifications(due, transport, outputs, tables.table("delivery_attempts"))
+    return delivering.deliver_notifications(due, dry_run_transport(outputs), outputs, tables.table("delivery_attempts"))

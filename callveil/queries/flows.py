@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from callveil.operators.calls import CALL_KEY
 from callveil.operators.events import RECORD_KEY
 from callveil.operators.muting import MUTE_RESULT
-from callveil.plans import protecting
-from callveil.queries import BOTH_CHANNELS
+from callveil.operators.notifications import delivery_outcome
+from callveil.plans import delivering, protecting
+from callveil.queries import BOTH_CHANNELS, dry_run_transport
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
 from callveil.streaming import automatic, events, live
@@ -31,6 +32,16 @@ def auto_analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select(*RECORD_KEY, "transcript_key", "audio_key", "status", "mute_status", *MUTE_RESULT, "notified")
 
 
+def stream_send_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send both alerts for every announced transcript with personal data, to files, and list the receipts."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "send-alerts")
+    automatic.start_sending_alerts(
+        tables.stream("object_events"), tables.transcript_bucket(), dry_run_transport(outputs), outputs, BOTH_CHANNELS
+    ).awaitTermination()
+    receipts = delivering.stream_receipts(outputs).read().withColumn("outcome", delivery_outcome())
+    return receipts.select(*RECORD_KEY, "channel", "transcript_key", "notification_id", "outcome", "body_sha256")
+
+
 def protect_uploads_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every announced recording from upload to muted copy and notifications."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "protect-uploads")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callveil.operators.analysis import analysis_errors, analysis_report, is_analyzed, lookup_transcripts
+from callveil.operators.analysis import analysis_report, is_analyzed, lookup_transcripts
 from callveil.operators.audit import intake_entries, log_entries
 from callveil.operators.events import (
     RECORD_KEY,
@@ -20,16 +20,18 @@ from callveil.operators.events import (
     unpack_deliveries,
 )
 from callveil.operators.intake import JOB_COLUMNS, jobs_for_uploads, screen_uploads
-from callveil.operators.notifications import is_notified, outbox
+from callveil.operators.notifications import is_notified
+from callveil.plans.analyzing import follow_up
 from callveil.plans.muting import check_mutable, mute_reported
-from callveil.plans.protecting import Protection
+from callveil.plans.protecting import Protection, is_failure
 from callveil.scale.joins import lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
+from callveil.sinks.transports import Transport
 from callveil.sources.buckets import Bucket
 from callveil.streaming.runner import start_stream
-from callveil.vocabulary import CLEAN, MUTED, MUTING_OFF, STARTED
+from callveil.vocabulary import MUTED, STARTED
 
 
 def _on_records(
@@ -81,20 +83,18 @@ def start_auto_analyze(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     every: str | None = None,
+    transport: Transport | None = None,
 ) -> StreamingQuery:
     """Analyze every announced transcript; mute and notify where it holds personal data.
 
     A transcript is read, and its recording muted, once per batch however many records announce it. Writes
-    `reports` (one row per record), `outbox`, `quarantine`, `audit_log` and the muted files with their tables.
+    `reports` (one row per record), `audit_log`, the tables of `follow_up`, and the muted files with their tables.
     Notifications go out even if muting fails, since that is when somebody must act.
     """
     check_mutable(recordings, settings)
 
     def handle(records: DataFrame, number: int) -> None:
-        key = announced_key(settings).alias("transcript_key")
-        arrivals = records.where(is_arrival(settings)).select(*RECORD_KEY, "received_at", key)
-        keys = arrivals.groupBy("transcript_key").agg(F.max("received_at").alias("received_at"))
-        analyzed = materialize(analysis_report(lookup_transcripts(keys, transcripts), settings))
+        arrivals, analyzed = _analyze_arrivals(records, transcripts, settings)
         muted = mute_reported(analyzed, recordings, outputs, settings, number)
         handled = analyzed.drop("received_at").join(muted, "transcript_key", "left")
         per_record = lookup(arrivals, handled, "transcript_key", RECORD_KEY, "inner")
@@ -104,14 +104,42 @@ def start_auto_analyze(
         unmuted = log_entries(reports.where(F.col("mute_status") != MUTED), "mute", "mute_status", *RECORD_KEY)
         run_together(
             outputs.spark,
-            lambda: outputs.table("outbox").append(outbox(reports, settings, occasion=RECORD_KEY), number),
-            lambda: outputs.table("quarantine").append(analysis_errors(reports, *RECORD_KEY), number),
+            lambda: follow_up(reports, outputs, settings, transport, number, RECORD_KEY),
             lambda: outputs.table("audit_log").append(unreadable.unionByName(unmuted), number),
         )
 
     return _on_records(deliveries, outputs, handle, every)
 
 
+def start_sending_alerts(
+    deliveries: DataFrame,
+    transcripts: Bucket,
+    transport: Transport,
+    outputs: Outputs,
+    settings: Settings,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Send the notifications of every announced transcript with personal data, without touching any audio.
+
+    Writes the tables of `follow_up`. A refused notification is not tried again; `deliver_notifications` does that.
+    """
+
+    def handle(records: DataFrame, number: int) -> None:
+        arrivals, analyzed = _analyze_arrivals(records, transcripts, settings)
+        reports = lookup(arrivals, analyzed.drop("received_at"), "transcript_key", RECORD_KEY, "inner")
+        follow_up(materialize(reports), outputs, settings, transport, number, RECORD_KEY)
+
+    return _on_records(deliveries, outputs, handle, every)
+
+
+def _analyze_arrivals(records: DataFrame, transcripts: Bucket, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The records that announce a transcript, and one materialized report for each transcript that they name."""
+    key = announced_key(settings).alias("transcript_key")
+    arrivals = records.where(is_arrival(settings)).select(*RECORD_KEY, "received_at", key)
+    keys = arrivals.groupBy("transcript_key").agg(F.max("received_at").alias("received_at"))
+    return arrivals, materialize(analysis_report(lookup_transcripts(keys, transcripts, settings), settings))
+
+
 def start_protecting_uploads(deliveries: DataFrame, protection: Protection, every: str | None = None) -> StreamingQuery:
     """Take every upload through the whole flow of `protection`, and log each skip and failure in `audit_log`.
 
@@ -126,7 +154,7 @@ def start_protecting_uploads(deliveries: DataFrame, protection: Protection, ever
             F.lit(settings.default_language).alias("language_code"), F.max("received_at").alias("received_at")
         )
         outcomes = protection.run(keys, number)
-        failures = outcomes.where(~F.col("outcome").isin(CLEAN, MUTED, MUTING_OFF)).select("audio_key", "outcome")
+        failures = outcomes.where(is_failure()).select("audio_key", "outcome")
         matched = lookup(uploads, failures, "audio_key", RECORD_KEY)
         noteworthy = matched.withColumn("outcome", F.coalesce("skip_reason", "outcome")).where(F.isnotnull("outcome"))
         outputs.table("audit_log").append(intake_entries(noteworthy), number)

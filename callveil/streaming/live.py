@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callveil.functions.times import hour_of
-from callveil.operators.calls import CALL_KEY, gather_calls
+from callveil.operators.calls import CALL_KEY, gather_chosen_calls
 from callveil.operators.mute_requests import (
     distinct_requests,
     merge_stretches,
@@ -17,10 +17,12 @@ from callveil.operators.mute_requests import (
 from callveil.operators.redaction import hidden_items
 from callveil.operators.transcripts import redactions_by_type
 from callveil.rules import Rule
+from callveil.scale.joins import in_files_holding
 from callveil.session import materialize, run_together
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable
 from callveil.streaming.runner import start_stream
+from callveil.vocabulary import TAG
 
 
 def hourly_counts_table(outputs: Outputs) -> KeyedTable:
@@ -38,9 +40,10 @@ def coverage_table(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("coverage", "audio_key")
 
 
-def start_hourly_counts(files: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+def start_hourly_counts(files: DataFrame, outputs: Outputs, every: str | None = None, tag: str = TAG) -> StreamingQuery:
     """Keep the `hourly_counts_table` up to date. A late file counts in the hour in which it was stored."""
-    counts = redactions_by_type(files).groupBy(hour_of(F.col("modified_at")).alias("hour_start"), "entity_type").agg(
+    hour = hour_of(F.col("modified_at")).alias("hour_start")
+    counts = redactions_by_type(files, tag).groupBy(hour, "entity_type").agg(
         F.sum(F.size("redactions")).alias("redactions"),
         F.count("*").alias("transcripts"),
         F.sum("total_ms").alias("total_ms"),
@@ -53,12 +56,18 @@ def start_live_redaction(
 ) -> StreamingQuery:
     """Keep the `hidden_items_table` up to date while words are still coming in.
 
-    The state store holds each call's words. When more arrive, the whole call is searched again and its row
-    replaced, so a number split over batches is found, and a late word can also withdraw an item. The table
-    holds no content, but the checkpoint does: guard it like the recognizer's output.
+    The stream keeps no state. Words land in the table `words`, and each batch searches the calls that it touches
+    again, reading only the files that hold them. So a number split over batches is found, and a late word can also
+    withdraw an item. `words` is unredacted: guard it like the recognizer's output.
     """
-    updates = hidden_items(gather_calls(spoken_words), rules)
-    return start_stream(updates, hidden_items_table(outputs), outputs, every=every)
+    words = outputs.table("words")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        touched = materialize(batch.select(*CALL_KEY).distinct())
+        calls = gather_chosen_calls(in_files_holding(words.read(batch.schema), touched, "job_id"), touched)
+        hidden_items_table(outputs).upsert(hidden_items(calls, rules), number)
+
+    return start_stream(spoken_words, words, outputs, handle, every)
 
 
 def start_mute_coverage(requests: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:

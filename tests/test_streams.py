@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, repeated, reordered or interrupted."""
 
+import hashlib
 import os
 from dataclasses import replace
 from pathlib import Path
@@ -9,11 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from callveil.audio.recognizers import find_sound_bursts
+from callveil.audio.wav import Wav
 from callveil.objects import ObjectFolder
+from callveil.operators.notifications import delivery_outcome
 from callveil.operators.transcription import speech_summary
+from callveil.plans import protecting
+from callveil.plans.delivering import stream_receipts
 from callveil.plans.muting import mute_recordings
-from callveil.plans.protecting import Protection
-from callveil.queries import BOTH_CHANNELS
+from callveil.plans.protecting import Protection, calls_from_audio, describe_protected
+from callveil.queries import BOTH_CHANNELS, dry_run_transport
 from callveil.queries.sql import statement
 from callveil.settings import Settings
 from callveil.sinks.tables import KeyedTable, Table
@@ -93,11 +98,34 @@ def test_auto_analyze(in_waves, static, outputs):
     assert_matches(reports, static.folder, "auto_analyze_stream")
     ids = rows(outputs.table("outbox").read(), "notification_id")
     assert len(ids) == len(set(ids)) == 2 * reports.where("notified").count()
-    copies = {ObjectFolder.relative_path(key) for (key,) in rows(reports, "output_key") if key}
+    copies = {key for (key,) in rows(reports, "output_key") if key}
     assert set(files_in(outputs.muted_audio)) == copies
     assert outputs.table("quarantine").read().count() == reports.where("contains_pii IS NULL").count()
 
 
+def test_alerts_are_sent_from_the_stream_once(in_waves, static, outputs):
+    def start(new):
+        transport = dry_run_transport(outputs)
+        return automatic.start_sending_alerts(new, static.transcript_bucket(), transport, outputs, BOTH_CHANNELS)
+
+    in_waves("object_events", start, "review")
+    receipts = stream_receipts(outputs).read().withColumn("outcome", delivery_outcome())
+    assert_matches(receipts, static.folder, "stream_send_alerts")
+    sent = sorted(hashlib.sha256(body).hexdigest() for body in files_in(outputs.files("sent")).values())
+    assert sent == [digest for (digest,) in rows(receipts.where("outcome = 'SENT'"), "body_sha256")]
+
+
+def test_a_tag_that_is_only_in_the_items_reaches_review(warehouse, outputs):
+    tables = warehouse(
+        object_events=[delivery(1, arrival("a.wav"))],
+        transcript_files=[stored("a.wav", transcript([tag("1", "2", "SSN")], "no tag here"))],
+    )
+    buckets = tables.transcript_bucket(), tables.audio_bucket()
+    automatic.start_auto_analyze(tables.stream("object_events"), *buckets, outputs).awaitTermination()
+    assert rows(outputs.table("reports").read(), "status") == [("CLEAN",)]
+    assert rows(outputs.table("review").read(), "delivery_id", "audio_key", "reason") == [(1, "a.wav", "ITEMS_ONLY")]
+
+
 def test_protecting_uploads(in_waves, static, outputs):
     protection = Protection.over(static, outputs, BOTH_CHANNELS)
     in_waves("object_events", lambda new: automatic.start_protecting_uploads(new, protection), "manifest")
@@ -251,3 +279,57 @@ def test_a_watched_folder_of_transcripts_feeds_the_muting_job(spark, tmp_path, o
     assert rows(outputs.table("outbox").read(), "channel") == [("chat",), ("webhook",)]
     mute_recordings(outputs.table("mute_requests").read(), FolderBucket(folder), outputs)
     assert files_in(outputs.muted_audio) == {"a b-redacted.wav": wav([0, 0, 5])}
+
+
+def test_a_watched_folder_of_transcripts_can_mute_and_send_by_itself(spark, tmp_path, outputs):
+    folder = ObjectFolder(str(tmp_path / "bucket"))
+    folder.write("a.wav", wav([5, 5, 5]))
+    folder.write("redacted-a.wav.json", transcript([tag("0", "0.001", "PIN")]).encode())
+    parts = {"recordings": FolderBucket(folder), "transport": dry_run_transport(outputs)}
+    new_files = watch_transcript_files(spark, folder.root)
+    folders.stream_transcripts(new_files, outputs, BOTH_CHANNELS, **parts).awaitTermination()
+    assert files_in(outputs.muted_audio) == {"a-redacted.wav": wav([0, 0, 5])}
+    assert rows(stream_receipts(outputs).read(), "channel", "http_status") == [("chat", 200), ("webhook", 200)]
+
+
+def test_a_dropped_recording_gets_one_copy_and_one_receipt_per_channel_across_a_crash(
+    tmp_path, outputs, rules, monkeypatch
+):
+    folder, log = ObjectFolder(str(tmp_path / "dropbox")), tmp_path / "sent.log"
+    settings = replace(BOTH_CHANNELS, redaction_tag="<hidden>")
+
+    def recognizer(content, language_code, media_format):
+        # Made-up speech.
+        return [(0, 0, "pin"), (1, 2, "4821" if len(Wav.parse(content).frames) > 1 else "[PII]")]
+
+    def transport(notification):
+        with log.open("a") as lines:
+            print(notification.channel, file=lines)
+        if notification.channel == "webhook":
+            raise TimeoutError("made-up outage")
+        return 200
+
+    def run():
+        calls = calls_from_audio(FolderBucket(folder), recognizer)
+        folders.start_protecting_folder(folder.root, calls, rules, transport, outputs, settings).awaitTermination()
+
+    dropped = {"in/a.wav": wav([5] * 4), "in/a-redacted.wav": b"an older copy", "broken.wav": b"?"}
+    for key, content in dropped.items():
+        folder.write(key, content)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(protecting, "mute_reported", lambda *_: 1 / 0)
+        run()
+    folder.write("clean.wav", wav([5]))
+    run()
+
+    muted = wav([5, 0, 0, 5])
+    assert files_in(folder) == {**dropped, "in/a-redacted.wav": muted, "clean.wav": wav([5])}
+    assert log.read_text().split() == ["webhook", "chat"] and stream_receipts(outputs).read().count() == 2
+    assert rows(describe_protected(outputs, FolderBucket(folder))) == [
+        ("broken.wav", "NOT_TRANSCRIBED", *[None] * 6),
+        ("clean.wav", "CLEAN", 0, *[None] * 5),
+        ("in/a.wav", "MUTED", 1, "in/a-redacted.wav", 2, Wav.parse(muted).sample_digest(), "FAILED", "SENT"),
+    ]
+    assert b'"pin <hidden>"' in outputs.files("transcripts").read("redacted-in/a.wav.json")
+    logged = [("broken.wav", "NOT_TRANSCRIBED"), ("in/a-redacted.wav", "SKIPPED_TRANSCRIPTION_S3_EVENT")]
+    assert rows(outputs.table("audit_log").read(), "audio_key", "event") == logged
