@@ -36,6 +36,7 @@ class Language:
         digits: The digits, spelled out.
         streets: Words for a street, which stand before or after its name.
         cues: Per entity type, the phrases that announce a value.
+        capitalizes_nouns: Whether all nouns start with a capital, so that capitals do not give a name away.
     """
 
     markers: str
@@ -43,6 +44,7 @@ class Language:
     digits: str
     streets: str
     cues: Mapping[str, str]
+    capitalizes_nouns: bool = False
 
     def rules(self) -> tuple[Rule, ...]:
         """One rule per cued entity type, and one for addresses that name a street."""
@@ -111,6 +113,22 @@ LANGUAGES = {
             "PIN": "nip|pin|code secret",
         },
     ),
+    "de": Language(
+        markers="ist|ich|mein|meine|und|bitte|danke|guten",
+        links="ist|lautet|in|der|am",
+        digits="null|eins|zwei|zwo|drei|vier|fünf|sechs|sieben|acht|neun",
+        streets="straße|strasse|weg|gasse|platz|allee",
+        cues={
+            "ADDRESS": "wohne|adresse|anschrift",
+            "BANK_ACCOUNT_NUMBER": "konto|kontonummer",
+            "BANK_ROUTING": "bankleitzahl",
+            "CREDIT_DEBIT_CVV": "cvv|prüfnummer|prüfziffer|sicherheitscode",
+            "CREDIT_DEBIT_EXPIRY": "gültig bis|ablaufdatum",
+            "NAME": "mein name ist|ich heiße|ich heisse|herrn?|frau",
+            "PIN": "pin|geheimzahl",
+        },
+        capitalizes_nouns=True,
+    ),
 }
 
 

@@ -2,21 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import once
 from callveil.functions.spans import labelled_spans
 from callveil.learning.classifier import Classifier, Training, feature, publish
-from callveil.operators.calls import CALL_KEY
+from callveil.operators.calls import CALL_KEY, gather_calls, placed_words
 from callveil.operators.detection import is_digit_word
 from callveil.operators.redaction import mark_hidden_words
 from callveil.rules import Rule
+from callveil.scale.joins import probably_among
 from callveil.session import materialize
 from callveil.sinks.outputs import Outputs
 
 NOT_PII = "NONE"
 TRAINING = Training(buckets=1 << 14, iterations=20, penalty=1e-6)
+CALL_TRAINING = Training(buckets=1 << 15, iterations=30, penalty=1e-6)
 
 
 def _shape(token: Column) -> Column:
@@ -84,21 +86,59 @@ def _labelled_tokens(reviews: DataFrame) -> DataFrame:
     return tokens.join(marks, "review_id").withColumn("label", label).drop("pos", "spans")
 
 
+def _call_tokens(calls: DataFrame, *keep: str) -> DataFrame:
+    """The `placed_words` of the calls as rows, with features in place of their content."""
+    words = calls.select(*CALL_KEY, *keep, F.inline(placed_words()))
+    return with_features(words.withColumn("token", F.trim("content")).drop("content"), *CALL_KEY)
+
+
+def _reviewed_words(spoken_words: DataFrame, job_reviews: DataFrame) -> DataFrame:
+    """The words of the calls that have a finished review, with their features and `label`."""
+    reviews = job_reviews.where(F.isnotnull("pii_spans")).select("job_id", "pii_spans")
+    calls = gather_calls(probably_among(spoken_words, reviews, "job_id")).join(reviews, "job_id")
+
+    def labelled(word: Column) -> Column:
+        covering = F.filter("pii_spans", lambda span: word["pos"].between(span["first_pos"], span["last_pos"]))
+        return word.withField("label", F.coalesce(F.array_min(covering["entity_type"]), F.lit(NOT_PII)))
+
+    return _call_tokens(calls.withColumn("words", F.transform("words", labelled)))
+
+
 def train_tagger(reviews: DataFrame, training: Training = TRAINING) -> Classifier:
     """Train on all marked excerpts, for use on other calls."""
     return Classifier.fit(_labelled_tokens(reviews.where(F.isnotnull("pii_spans"))), training, NOT_PII)
 
 
+def train_call_tagger(
+    spoken_words: DataFrame, job_reviews: DataFrame, reviews: DataFrame, training: Training = CALL_TRAINING
+) -> Classifier:
+    """Train one tagger for all languages on reviewed calls and marked excerpts, leaving out those that are held out."""
+    heard = _reviewed_words(spoken_words, job_reviews.where(~F.col("held_out")))
+    read = _labelled_tokens(reviews.where(F.isnotnull("pii_spans") & ~F.col("held_out")))
+    return Classifier.fit(heard.select("features", "label").union(read.select("features", "label")), training, NOT_PII)
+
+
+def _tagged_runs(tokens: DataFrame, classifier: Classifier, *keep: str) -> GroupedData:
+    """The runs of consecutive words to which the tagger gives one `entity_type`."""
+    tagged = tag_tokens(tokens, classifier).where(F.col("predicted_type") != NOT_PII)
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*CALL_KEY, "predicted_type").orderBy("place"))
+    return tagged.withColumn("run", run).groupBy(*CALL_KEY, *keep, F.col("predicted_type").alias("entity_type"), "run")
+
+
+def tag_calls(calls: DataFrame, classifier: Classifier) -> DataFrame:
+    """The tagger's spans in calls that have a `language`, shaped like those of `detect_in_any_language`."""
+    runs = _tagged_runs(_call_tokens(calls, "language"), classifier, "language")
+    spans = runs.agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
+    return spans.withColumn("evidence", F.lit("tagger")).drop("run")
+
+
 def find_missed_pii(calls: DataFrame, rules: Sequence[Rule], classifier: Classifier) -> DataFrame:
     """Timed runs of words that the tagger takes for personal data although the rules leave them readable.
 
     They show where rules are missing, and can be muted as they are. No word is output.
     """
     words = mark_hidden_words(calls, rules).withColumn("token", F.trim("content")).drop("content")
-    featured = with_features(words, *CALL_KEY)
-    missed = tag_tokens(featured.where(~F.col("is_hidden")), classifier).where(F.col("predicted_type") != NOT_PII)
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*CALL_KEY, "predicted_type").orderBy("place"))
-    runs = missed.withColumn("run", run).groupBy(*CALL_KEY, F.col("predicted_type").alias("entity_type"), "run")
+    runs = _tagged_runs(with_features(words, *CALL_KEY).where(~F.col("is_hidden")), classifier)
     return runs.agg(
         F.min("pos").alias("first_pos"),
         F.max("pos").alias("last_pos"),

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.functions.arrays import runs
+from callveil.functions.arrays import or_empty, runs
 from callveil.functions.spans import find_spans, span_confidence
-from callveil.operators.calls import CALL_KEY
+from callveil.operators.calls import CALL_KEY, placed_words
 from callveil.rules import Rule
 
 # The digits as a recognizer spells them.
@@ -36,13 +36,17 @@ def is_digit_word(content: Column) -> Column:
     return content.rlike(_DIGIT_WORD)
 
 
+def spelled_codes(min_digits: int = 3) -> Column:
+    """The runs of digit words among a call's `placed_words`."""
+    digits = F.filter(placed_words(), lambda word: is_digit_word(word["content"]))
+    unbroken = runs(digits, lambda previous, word: word["place"] == previous["place"] + 1)
+    enough = F.size(F.filter("words", lambda word: is_digit_word(word["content"]))) >= min_digits
+    return or_empty(F.when(enough, F.filter(unbroken, lambda run: F.size(run) >= min_digits)))
+
+
 def detect_spelled_digits(calls: DataFrame, min_digits: int = 3) -> DataFrame:
     """Codes that callers read out digit by digit, which no pattern over numerals can see."""
-    placed = F.transform("words", lambda word, place: word.withField("place", place))
-    digits = F.filter(placed, lambda word: is_digit_word(word["content"]))
-    unbroken = runs(digits, lambda previous, word: word["place"] == previous["place"] + 1)
-    codes = F.filter(unbroken, lambda run: F.size(run) >= min_digits)
-    return calls.select(*CALL_KEY, F.explode(codes).alias("code")).select(
+    return calls.select(*CALL_KEY, F.explode(spelled_codes(min_digits)).alias("code")).select(
         *CALL_KEY,
         F.array_min("code.pos").alias("first_pos"),
         F.array_max("code.pos").alias("last_pos"),

@@ -1,12 +1,14 @@
 """Detect personal data in each call's own languages, including names that no cue announces."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.functions.arrays import closed_range, extent, group_by_field, once, or_empty, overlapping_groups
+from callveil.functions.arrays import bind, closed_range, extent, group_by_field, once, or_empty, overlapping_groups
 from callveil.functions.spans import find_spans
 from callveil.languages import CAPITALIZED, LANGUAGES, SHAPE_RULES, Language
 from callveil.operators.calls import CALL_KEY
@@ -20,33 +22,59 @@ from callveil.settings import DEFAULTS, Settings
 MIN_ANNOUNCEMENTS = 2
 MIN_ANNOUNCED_SHARE = 0.5
 
+SPAN_COLUMNS = (*CALL_KEY, "language", "entity_type", "span_start", "span_end", "evidence")
+
 _CAPITALIZED_RUN = Rule("NAME", rf"([\p{{Ll}},] +)({CAPITALIZED}(?: +{CAPITALIZED})*)")
 
 
+def language_of(code: Column) -> Column:
+    """The language of a code such as ` FR-ca`, as `fr`; null if the code is null or blank."""
+    return F.nullif(F.lower(F.trim(F.substring_index(code, "-", 1))), F.lit(""))
+
+
 def requested_languages(requests: DataFrame) -> DataFrame:
-    """The `language` of each key, such as `es`, from the latest request that names one for it."""
-    language = F.lower(F.substring_index(F.trim("language_code"), "-", 1))
-    named = expand_requests(requests).withColumn("language", language).where(F.col("language") != "")
+    """The `language` of each key from the latest request that names one for it."""
+    named = expand_requests(requests).withColumn("language", language_of(F.col("language_code")))
     latest = F.max(F.struct("received_at", "request_id", "language"))
-    return named.groupBy("audio_key").agg(latest["language"].alias("language"))
+    return named.where(F.isnotnull("language")).groupBy("audio_key").agg(latest["language"].alias("language"))
+
+
+def call_languages(
+    spoken_words: DataFrame,
+    requests: DataFrame,
+    settings: Settings = DEFAULTS,
+    languages: Mapping[str, Language] = LANGUAGES,
+) -> DataFrame:
+    """Each call's `language`, and whether that is `supported`.
+
+    It is that of the words' own `language_code` if they have one, else the one last requested for the key, else the
+    default.
+    """
+    own = language_of(F.col("language_code")) if "language_code" in spoken_words.columns else F.lit(None).cast("string")
+    calls = spoken_words.groupBy(*CALL_KEY).agg(F.max(own).alias("own"))
+    asked = lookup(calls, requested_languages(requests), "audio_key", ["job_id"])
+    language = F.coalesce("own", "language", language_of(F.lit(settings.default_language)))
+    return asked.select(*CALL_KEY, language.alias("language"), language.isin(*languages).alias("supported"))
 
 
 def detect_in_any_language(
     calls: DataFrame,
-    requests: DataFrame,
     settings: Settings = DEFAULTS,
     languages: Mapping[str, Language] = LANGUAGES,
+    further_spans: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per span of each call: its `language`, `entity_type`, offsets and `evidence`.
+    """One row per span of each call, given with its `call_languages`: `entity_type`, offsets and `evidence`.
 
-    A call is searched in the language that was requested for it and in any other that is heard in it, since
-    callers switch and requests can be wrong. Capitalized words that no `pattern` claims are names if several
-    stand together (`capitals`), or if callers have mostly introduced themselves by that word (`known_name`).
+    A call is searched in its own language and in any other that is heard in it, since callers switch and requests can
+    be wrong. A span's `language` is the one whose cue matched, or else the call's. Capitalized words that no `pattern`
+    claims are names if several stand together (`capitals`), or if callers have mostly introduced themselves by that
+    word (`known_name`). `further_spans` are another detector's rows of the same shape.
+
+    A call in a language without rules may hold more than is found. So that it never looks clean, it also gets a row
+    with the evidence `unsupported_language` and no span.
     """
-    asked = lookup(calls.select(*CALL_KEY, "text"), requested_languages(requests), "audio_key", ["job_id"])
-    spoken = asked.fillna({"language": settings.default_language.partition("-")[0].lower()})
-    candidates = spoken.select("*", once(_patterns(languages)).alias("patterns")).select(
-        *CALL_KEY, "language", F.inline(F.concat("patterns", _unclaimed_capitals(F.col("patterns"))))
+    candidates = calls.select("*", once(_patterns(languages)).alias("patterns")).select(
+        *CALL_KEY, F.inline(F.concat("patterns", _unclaimed_capitals(F.col("patterns"), languages), _warning()))
     )
     # Names are compared by hash, so that nothing readable reaches the shared folder.
     words = F.transform(F.split("value", " +"), lambda word: F.xxhash64(F.lit(secrets.token_hex(16)), word))
@@ -55,44 +83,59 @@ def detect_in_any_language(
     undecided = found.where(is_undecided).withColumn("word", F.col("words")[0])
     recognized = lookup(undecided, _known_names(found), "word", ["job_id"], "inner").drop("word")
     spans = found.where(~is_undecided).unionByName(recognized.fillna({"evidence": "known_name"}))
-    return spans.where(F.col("entity_type").isin(*settings.entity_types)).select(
-        *CALL_KEY,
-        "language",
-        "entity_type",
-        F.col("first").alias("span_start"),
-        (F.col("last") + 1).alias("span_end"),
-        "evidence",
-    )
+    spans = spans.withColumns({"span_start": F.col("first"), "span_end": F.col("last") + 1}).select(*SPAN_COLUMNS)
+    if further_spans is not None:
+        spans = spans.union(further_spans.select(*SPAN_COLUMNS))
+    return spans.where(F.isnull("entity_type") | F.col("entity_type").isin(*settings.entity_types))
+
+
+def _is_spoken(code: str, language: Language) -> Column:
+    return (F.col("language") == code) | F.col("text").rlike(rf"(?iu)(?<!\p{{L}})(?:{language.markers})(?!\p{{L}})")
 
 
 def _patterns(languages: Mapping[str, Language]) -> Column:
     """The matches of the shape rules and of the rules of the row's languages, joined where one type overlaps."""
-    text = F.col("text")
+    own = F.col("language")
+
+    def matches(rules: Sequence[Rule], language: Column) -> Column:
+        return F.transform(find_spans(F.col("text"), rules), lambda span: span.withField("language", language))
 
     def in_language(code: str, language: Language) -> Column:
-        heard = text.rlike(rf"(?iu)(?<!\p{{L}})(?:{language.markers})(?!\p{{L}})")
-        return or_empty(F.when((F.col("language") == code) | heard, find_spans(text, language.rules())))
+        return or_empty(F.when(_is_spoken(code, language), matches(language.rules(), F.lit(code))))
 
     def joined(group: Column) -> Column:
         whole, entity_type = extent(group), group[0]["entity_type"]
-        name = F.when(entity_type == "NAME", group[0]["value"])
-        details = entity_type.alias("entity_type"), name.alias("value"), F.lit("pattern").alias("evidence")
+        name = F.when(entity_type == "NAME", group[0]["value"]).alias("value")
+        language = F.when(F.array_contains(group["language"], own), own).otherwise(group[0]["language"])
+        details = entity_type.alias("entity_type"), name, language.alias("language"), F.lit("pattern").alias("evidence")
         return closed_range(whole["first"], whole["last"], *details)
 
-    spans = F.concat(find_spans(text, SHAPE_RULES), *(in_language(*entry) for entry in languages.items()))
+    spans = F.concat(matches(SHAPE_RULES, own), *(in_language(*entry) for entry in languages.items()))
     return F.transform(F.flatten(F.transform(group_by_field(spans, "entity_type"), overlapping_groups)), joined)
 
 
-def _unclaimed_capitals(patterns: Column) -> Column:
+def _unclaimed_capitals(patterns: Column, languages: Mapping[str, Language]) -> Column:
     """Runs of capitalized words inside a sentence that overlap no pattern. A single word has no evidence yet."""
-    candidates = F.transform(
-        find_spans(F.col("text"), [_CAPITALIZED_RUN]),
-        lambda run: run.withField("evidence", F.when(run["value"].contains(" "), "capitals")),
-    )
+    misleading = (_is_spoken(code, language) for code, language in languages.items() if language.capitalizes_nouns)
+
+    def weighed(telling: Column) -> Column:
+        def weigh(run: Column) -> Column:
+            evidence = F.when(telling & run["value"].contains(" "), "capitals")
+            return run.withField("language", F.col("language")).withField("evidence", evidence)
+
+        return F.transform(find_spans(F.col("text"), [_CAPITALIZED_RUN]), weigh)
+
+    candidates = bind(~reduce(or_, misleading, F.lit(False)), weighed)
     alone = F.flatten(F.filter(overlapping_groups(F.concat(patterns, candidates)), lambda group: F.size(group) == 1))
     return F.filter(alone, lambda span: ~span["evidence"].eqNullSafe("pattern"))
 
 
+def _warning() -> Column:
+    blanks = (F.lit(None).alias(name) for name in ("first", "last", "entity_type", "value"))
+    warning = F.struct(*blanks, "language", F.lit("unsupported_language").alias("evidence"))
+    return or_empty(F.when(~F.col("supported"), F.array(warning)))
+
+
 def _known_names(found: DataFrame) -> DataFrame:
     """The words that, over all calls, mostly stand behind a cue for a name."""
     announced = F.count_if(F.col("evidence") == "pattern")

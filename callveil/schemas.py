@@ -6,6 +6,12 @@ TABLES = {
     "spoken_words": """
         job_id bigint, audio_key string, pos int, start_ms bigint, end_ms bigint,
         content string, confidence double, emitted_at timestamp_ntz""",
+    "regional_words": """
+        job_id bigint, audio_key string, pos int, start_ms bigint, end_ms bigint,
+        content string, confidence double, emitted_at timestamp_ntz, language_code string""",
+    "job_reviews": """
+        job_id bigint, heard_language string, held_out boolean,
+        pii_spans array<struct<first_pos: int, last_pos: int, entity_type: string>>""",
     "object_events": "delivery_id bigint, received_at timestamp_ntz, body string",
     "transcribe_requests": """
         request_id bigint, received_at timestamp_ntz, object_keys array<string>, language_code string""",

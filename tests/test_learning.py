@@ -1,19 +1,18 @@
 """The models reach their quality on held-out rows, never see those labels, and can be loaded again."""
 
-import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from callveil.learning import entity_types, risk, sentiment, tagger
-from callveil.learning.classifier import Classifier
+from callveil.learning.classifier import Classifier, Training
 from callveil.operators.calls import gather_calls
+from callveil.operators.redaction import mark_hidden_words
 from callveil.queries.catalog import QUERIES
 from callveil.queries.sql import statement
 from callveil.sinks.outputs import Outputs
-from callveil.sources.warehouse import Warehouse
-from tests.builders import spoken
+from tests.builders import spoken, stored, tag, transcript, word
 from tests.compare import ask_duckdb, rows
 
 
@@ -50,7 +49,7 @@ def test_sentiment_with_fewer_than_two_labels(sample, outputs, known, expected):
     assert Classifier.load(outputs) == Classifier((expected,))
 
 
-def test_tagger(sample, outputs, warehouse, rules):
+def test_tagger(spark, sample, outputs, warehouse, rules):
     reviews = sample.table("reviewed_calls")
     predicted = {row[:3]: row[3] for row in tagger.learn_pii_tagger(reviews, outputs).collect()}
     tokens, pairs = [], []
@@ -64,6 +63,10 @@ def test_tagger(sample, outputs, warehouse, rules):
     assert sorted(predicted) == sorted(tokens)
     assert reported(outputs) == pytest.approx(f1) and f1 >= 0.88
 
+    erased = reviews.withColumn("pii_spans", F.when(F.col("held_out"), F.array()).otherwise(F.col("pii_spans")))
+    again = tagger.learn_pii_tagger(erased, Outputs.fresh(spark, "again"))
+    assert {row[:3]: row[3] for row in again.collect()} == predicted
+
     # A made-up call: the rules hide the number but have no cue for the name.
     call = spoken(1, "a.wav", "My social is 000-12-3456. It is filed under Ada Quill. Okay.")
     calls = gather_calls(warehouse(spoken_words=call).table("spoken_words"))
@@ -71,13 +74,41 @@ def test_tagger(sample, outputs, warehouse, rules):
     assert rows(missed) == [(1, "a.wav", "NAME", 8, 9, 3200, 3900)]
 
 
-def test_entity_types(sample, outputs):
+def test_what_the_rules_miss_is_mostly_what_people_marked_in_held_out_calls(spark, large_sample, rules):
+    missed = QUERIES["find_missed_pii"](spark, large_sample.folder)
+    flagged = {(run.job_id, pos) for run in missed.collect() for pos in range(run.first_pos, run.last_pos + 1)}
+    reviews = large_sample.table("job_reviews").where("held_out AND pii_spans IS NOT NULL")
+    spans = reviews.select("job_id", F.inline("pii_spans")).dropna().collect()
+    marked = {(span.job_id, pos) for span in spans for pos in range(span.first_pos, span.last_pos + 1)}
+    calls = gather_calls(large_sample.table("spoken_words").join(reviews, "job_id", "left_semi"))
+    readable = set(rows(mark_hidden_words(calls, rules).where("NOT is_hidden"), "job_id", "pos"))
+    hits = len(readable & flagged & marked)
+    assert hits >= 0.85 * len(readable & flagged) and hits >= 0.85 * len(readable & marked) > 0
+
+
+def test_hundreds_of_entity_types_can_be_learned(warehouse, outputs):
+    calls = [transcript([word(f"cue{n}"), tag("0", "1", f"MADE_UP_{n}")]) for n in range(260)]
+    files = [stored(f"{n}.wav", body) for n, body in enumerate(calls)]
+    files.append(stored("late.wav", calls[259], minutes=20_000))
+    table = warehouse(transcript_files=files).table("transcript_files")
+    predictions = entity_types.learn_entity_types(table, outputs, Training(1 << 10, 3, 1e-4))
+    assert predictions.count() == 261 and rows(predictions.where("held_out"), "predicted_type") == [("MADE_UP_259",)]
+
+
+def test_entity_types(spark, sample, outputs):
     predictions = entity_types.learn_entity_types(sample.transcript_files(), outputs).collect()
     tested = [row for row in predictions if row.held_out and row.known_type]
     accuracy = sum(row.predicted_type == row.known_type for row in tested) / len(tested)
     assert reported(outputs) == pytest.approx(accuracy) and accuracy >= 0.9
     assert {row.predicted_type for row in predictions} <= {row.known_type for row in predictions if not row.held_out}
 
+    is_held_out = F.col("transcript_key").isin([row.transcript_key for row in tested])
+    forged = F.when(is_held_out, F.replace("body", F.lit('"NAME"'), F.lit('"FORGED"'))).otherwise(F.col("body"))
+    falsified = sample.transcript_files().withColumn("body", forged)
+    again = entity_types.learn_entity_types(falsified, Outputs.fresh(spark, "again")).collect()
+    assert "FORGED" in {row.known_type for row in again}
+    assert {row[:2]: row.predicted_type for row in again} == {row[:2]: row.predicted_type for row in predictions}
+
 
 def test_entity_types_are_predicted_for_every_detection_of_awkward_files(spark, awkward_dir):
     expected = ask_duckdb(awkward_dir, statement("pii_detections") + " WHERE redaction_pos = 0").to_pylist()
@@ -88,10 +119,15 @@ def test_entity_types_are_predicted_for_every_detection_of_awkward_files(spark,
     )
 
 
-def test_recording_risk(spark, outputs):
-    tables = Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
-    scored = risk.learn_recording_risk(tables.table("recordings"), tables.transcript_files(), outputs).collect()
+def test_recording_risk(spark, large_sample, outputs):
+    recordings, files = large_sample.table("recordings"), large_sample.transcript_files()
+    scored = sorted(risk.learn_recording_risk(recordings, files, outputs).collect())
     hits, misses = ([row.risk for row in scored if row.held_out and row.contains_pii is side] for side in (True, False))
     area = sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) / len(hits) / len(misses)
     assert all(0 <= row.risk <= 1 for row in scored)
     assert reported(outputs) == pytest.approx(area) and area >= 0.72
+
+    is_held_out = F.col("transcript_key").isin([f"redacted-{row.audio_key}.json" for row in scored if row.held_out])
+    falsified = files.withColumn("body", F.when(is_held_out, transcript([], "[PII]")).otherwise(F.col("body")))
+    again = sorted(risk.learn_recording_risk(recordings, falsified, Outputs.fresh(spark, "again")).collect())
+    assert [row.risk for row in again] == pytest.approx([row.risk for row in scored], abs=1e-6)

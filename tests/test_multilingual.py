@@ -1,10 +1,17 @@
 """Detection in several languages. The calls written out here are made up."""
 
-from callveil.operators.calls import gather_calls
-from callveil.operators.multilingual import detect_in_any_language
+from pyspark.sql import functions as F
+
+from callveil.audio.wav import Wav
+from callveil.learning.classifier import Training
+from callveil.learning.tagger import train_call_tagger
+from callveil.operators.calls import CALL_KEY, gather_calls
+from callveil.operators.multilingual import call_languages, detect_in_any_language
+from callveil.plans.multilingual import mute_in_job_language
+from callveil.queries.catalog import QUERIES
 from callveil.settings import Settings
-from tests.builders import at, spoken
-from tests.compare import rows
+from tests.builders import at, hum, recording, spoken
+from tests.compare import files_in, rows
 
 CALLS = {
     "es.wav": "Me llamo Inés Ruiz y vivo en Calle Mayor 12, clave cuatro dos cero uno.",
@@ -16,16 +23,21 @@ CALLS = {
 }
 
 
+def with_languages(tables, name):
+    words = tables.table(name)
+    return gather_calls(words).join(call_languages(words, tables.table("transcribe_requests")), list(CALL_KEY))
+
+
 def test_calls_are_searched_in_their_requested_and_spoken_languages(warehouse):
     requests = [(1, at(0), ["fr.wav"], "es-US"), (2, at(1), ["fr.wav"], "FR-ca"), (3, at(2), ["fr.wav"], " ")]
     tables = warehouse(
         spoken_words=[row for n, (key, text) in enumerate(CALLS.items()) for row in spoken(n, key, text)],
         transcribe_requests=[*requests, (4, at(0), ["es.wav", None], "es-US")],
     )
-    calls, asked = gather_calls(tables.table("spoken_words")), tables.table("transcribe_requests")
+    calls = with_languages(tables, "spoken_words")
     found = [
         (key, language, entity_type, CALLS[key][start:end], evidence)
-        for _, key, language, entity_type, start, end, evidence in detect_in_any_language(calls, asked).collect()
+        for _, key, language, entity_type, start, end, evidence in detect_in_any_language(calls).collect()
     ]
     assert sorted(found) == [
         ("cued.wav", "en", "NAME", "Zelda", "pattern"),
@@ -36,20 +48,94 @@ def test_calls_are_searched_in_their_requested_and_spoken_languages(warehouse):
         ("fr.wav", "fr", "ADDRESS", "12 rue de la Paix", "pattern"),
         ("fr.wav", "fr", "CREDIT_DEBIT_CVV", "123", "pattern"),
         ("fr.wav", "fr", "NAME", "Côté-Roy", "pattern"),
-        ("switches.wav", "en", "BANK_ACCOUNT_NUMBER", "000123456789", "pattern"),
         ("switches.wav", "en", "PIN", "4821", "pattern"),
+        ("switches.wav", "es", "BANK_ACCOUNT_NUMBER", "000123456789", "pattern"),
         ("uncued.wav", "en", "EMAIL", "ada@example.com", "pattern"),
         ("uncued.wav", "en", "NAME", "Ada Quill", "capitals"),
         ("uncued.wav", "en", "NAME", "Zelda", "known_name"),
     ]
-    only_pins = detect_in_any_language(calls, asked, Settings(entity_types="PIN"))
+    only_pins = detect_in_any_language(calls, Settings(entity_types="PIN"))
     assert rows(only_pins, "audio_key") == [("es.wav",), ("switches.wav",)]
 
 
 def test_most_hand_marked_spans_are_found_exactly(sample):
     reviews = sample.table("reviewed_calls").where("held_out AND excerpt IS NOT NULL AND pii_spans IS NOT NULL")
     calls = reviews.selectExpr("review_id AS job_id", "'review' AS audio_key", "excerpt AS text")
-    spans = detect_in_any_language(calls, sample.table("transcribe_requests"))
+    spans = detect_in_any_language(calls.withColumns({"language": F.lit("en"), "supported": F.lit(True)}))
     found = set(rows(spans, "job_id", "span_start", "span_end", "entity_type"))
     marked = {(review.review_id, *span) for review in reviews.collect() for span in review.pii_spans}
     assert len(found & marked) >= 0.8 * max(len(found), len(marked))
+
+
+def test_a_call_in_an_unsupported_language_never_looks_clean(warehouse):
+    said = [(" DE-de ", "Die Geheimzahl lautet 4821 für das Neue Konto"), ("pt-BR", "A senha é 4821"), (" ", "hello")]
+    words = [(*row, code) for n, (code, text) in enumerate(said) for row in spoken(n, "a.wav", text)]
+    found = detect_in_any_language(with_languages(warehouse(regional_words=words), "regional_words"))
+    assert rows(found.drop("audio_key")) == [
+        (0, "de", "PIN", 22, 26, "pattern"),
+        (1, "pt", None, None, None, "unsupported_language"),
+    ]
+
+
+def test_a_spanish_pin_and_a_spelled_code_end_up_silent(warehouse, outputs, rules):
+    said = {
+        "es.wav": "Mi clave es 4821 gracias one two three 000-12-3456 adiós",
+        "clean.wav": "Hola",
+        "pt.wav": "A senha é 000-12-3456",
+        "gone.wav": "clave 4821",
+    }
+    tables = warehouse(
+        spoken_words=[row for n, (key, text) in enumerate(said.items()) for row in spoken(n, key, text, minutes=5)]
+        + spoken(9, "clean.wav", "an older call with pin 4821"),
+        recordings=[recording(key, hum(4, rate=10)) for key in said if key != "gone.wav"],
+        transcribe_requests=[(1, at(0), ["pt.wav"], "pt-BR")],
+    )
+
+    def run():
+        inputs = tables.table("spoken_words"), tables.table("transcribe_requests"), tables.audio_bucket()
+        return mute_in_job_language(*inputs, rules, None, outputs, Settings(default_language="es-US"))
+
+    outputs.muted_audio.write("es-redacted.wav", hum(4, rate=10))
+    assert rows(run(), "audio_key", "language", "stretches", "outcome", "muted_frames") == [
+        ("clean.wav", "es", [], "CLEAN", None),
+        ("es.wav", "es", [(3, 3, 1200, 1500), (5, 8, 2000, 3500)], "MUTED", 20),
+        ("gone.wav", "es", [(1, 1, 400, 700)], "NOT_FOUND", None),
+        ("pt.wav", "pt", [(3, 3, 1200, 1500)], "UNSUPPORTED_LANGUAGE", None),
+    ]
+    ((key, copy),) = files_in(outputs.muted_audio).items()
+    silent = [frame for frame, audible in enumerate(Wav.parse(copy).audible()) if not audible]
+    assert silent == [*range(12, 16), *range(20, 36)]
+    transcripts = files_in(outputs.files("transcripts"))
+    assert b"Mi clave es [PII] gracias [PII] [PII]" in transcripts["redacted-es.wav.json"]
+    assert len(transcripts) == 3 and "redacted-pt.wav.json" not in transcripts
+    reviewed = [("gone.wav", "NOT_FOUND"), ("pt.wav", "UNSUPPORTED_LANGUAGE")]
+    assert rows(outputs.table("review").read(), "audio_key", "reason") == reviewed
+
+    # Bytes after the samples would be lost if the finished copy were made again.
+    outputs.muted_audio.write(key, copy + b"marked")
+    assert run().where("outcome = 'MUTED'").count() == 1 and outputs.muted_audio.read(key).endswith(b"marked")
+
+
+def test_held_out_reviews_do_not_reach_the_tagger(sample):
+    def weights(*reviews):
+        tagger = train_call_tagger(sample.table("spoken_words"), *reviews, Training(1 << 10, 2, 1e-6))
+        return tagger.labels, tagger.model.coefficientMatrix.toArray().round(6).tolist()
+
+    forged = F.transform("pii_spans", lambda span: span.withField("entity_type", F.lit("FORGED")))
+    falsified = F.when(F.col("held_out"), forged).otherwise(F.col("pii_spans"))
+    reviews = [sample.table("job_reviews"), sample.table("reviewed_calls")]
+    assert weights(*(table.withColumn("pii_spans", falsified) for table in reviews)) == weights(*reviews)
+
+
+def test_nearly_all_words_that_people_marked_in_held_out_calls_are_muted(spark, large_sample):
+    outcomes = QUERIES["mute_in_job_language"](spark, large_sample.folder)
+    reviews = large_sample.table("job_reviews").where("held_out AND pii_spans IS NOT NULL")
+    words = large_sample.table("spoken_words").where("content <> ''").select("job_id", "pos").distinct()
+
+    def inside(spans):
+        return F.exists(spans, lambda span: F.col("pos").between(span["first_pos"], span["last_pos"])).eqNullSafe(True)
+
+    hidden, marked = inside("stretches"), inside(F.filter("pii_spans", lambda span: span["entity_type"].isNotNull()))
+    scored = words.join(outcomes, "job_id").join(reviews, "job_id")
+    both, n_hidden, n_marked = scored.agg(*map(F.count_if, (hidden & marked, hidden, marked))).first()
+    assert both >= 0.93 * n_marked and both >= 0.75 * n_hidden
