@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callveil.operators import analysis, mute_requests
 from callveil.operators import muting as audio
-from callveil.plans import muting
+from callveil.plans import muting, releasing
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
 
@@ -39,13 +39,6 @@ def mute_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("request_id", "audio_key", "status", *audio.MUTE_RESULT)
 
 
-def mute_compressed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the mute requests for compressed recordings, keeping their format. Needs FFmpeg on the executors."""
-    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "muted-compressed")
-    outcomes = muting.mute_compressed_recordings(tables.table("mute_requests"), tables.table("recordings"), outputs)
-    return outcomes.select("request_id", "audio_key", "media_format", "status", *audio.MUTE_RESULT)
-
-
 def mute_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mute every recording whose transcript shows personal data but which has no muted copy."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "backlog")
@@ -57,4 +50,12 @@ def repair_muted_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mute again every recording whose existing copy leaks personal data or cannot be checked."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "repair")
     outcomes = muting.repair_muted_copies(tables.audio_bucket(), tables.transcript_files(), outputs)
-    return outcomes.select("audio_key", "verdict", "status", *audio.MUTE_RESULT)
+    return outcomes.select("audio_key", "verdict", "untimed", "status", *audio.MUTE_RESULT)
+
+
+def release_safe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean originals and verified muted copies, and give the reason for every call held back."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "release")
+    return releasing.release_safe_recordings(
+        tables.table("recordings"), tables.transcript_files(), tables.rules(), outputs.files("release"), outputs
+    )
