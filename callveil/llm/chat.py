@@ -53,7 +53,10 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
+    conversations: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Rows `(conv_id, perspective, part, n_turns, text, mask)`: each dialogue as each of its participants sees it.
 
@@ -81,7 +84,8 @@ def rotate_perspectives(
     order = Ordering("dialogue", ["place"])
     sizes = store(turns.select("place.dialogue", "place", F.length("text").alias("chars")).distinct(), "chat-turns")
     placed = order.sum_before(order.arrange(sizes), F.col("chars") + _MARKUP_CHARS, "before")
-    placed = store(placed.select("dialogue", "place", F.floor(F.col("before") / part_chars).alias("part")), "chat-parts")
+    part = F.floor(F.col("before") / part_chars).alias("part")
+    placed = store(placed.select("dialogue", "place", part), "chat-parts")
     speakers = placed.select("dialogue", F.col("place.speaker").alias("perspective"))
     participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
     views = lookup(placed.select("dialogue", "part").distinct(), participants, "dialogue", ["part"], "inner")

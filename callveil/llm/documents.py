@@ -1,6 +1,6 @@
 """How the operators tell documents apart, so that they can decide on slim rows and leave the texts where they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callveil.scale.joins import broadcast_if_small
@@ -27,3 +27,14 @@ def join_documents(docs: DataFrame, decisions: DataFrame, how: str = "inner") ->
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `key` is not in `rejected`."""
     return join_documents(docs, rejected.select("key").distinct(), "left_anti")
+
+
+def each_once(docs: DataFrame, repeated: DataFrame, *also_equal: str) -> DataFrame:
+    """`docs` with one row for each `key` in `repeated` and value of `also_equal`. Only those rows are shuffled."""
+    repeated = materialize(repeated.select("key").distinct())
+    if repeated.isEmpty():
+        return docs
+    copies = join_documents(docs, repeated, "left_semi").select(document_key(), F.struct("*").alias("row"))
+    alike = Window.partitionBy("key", *(f"row.{name}" for name in also_equal)).orderBy(F.col("row").cast("string"))
+    firsts = copies.withColumn("number", F.row_number().over(alike)).where(F.col("number") == 1)
+    return drop_documents(docs, repeated).union(firsts.select("row.*"))

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.llm.texts import SPACE, Texts, map_texts, offsets_of, text_lots, window_hashes
+from callveil.llm.texts import SPACE, Texts, map_texts, text_lots, window_hashes
 from callveil.scale.joins import attach
 from callveil.scale.running import top_per_group
 from callveil.session import materialize, store
@@ -174,7 +174,7 @@ def _entries(values: np.ndarray) -> pa.RecordBatch:
 
 
 def _draw_sample(usable: DataFrame, per_language: int) -> tuple[tuple[str, ...], DataFrame]:
-    """The languages in order, and the texts of least hash in each with its number as `label`. Only hashes are ranked."""
+    """The languages in order, and the texts of least hash in each, labelled by number. Only hashes are ranked."""
     drawn = usable.withColumn("draw", F.xxhash64("lang", "text"))
     chosen = materialize(top_per_group(drawn.select("lang", "draw").distinct(), "lang", [F.col("draw")], per_language))
     languages = tuple(sorted(chosen.where(F.col("place") == 1).toArrow().column("lang").to_pylist()))

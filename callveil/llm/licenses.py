@@ -112,7 +112,8 @@ def _band_keys(rows: DataFrame, width: int, stride: int, banding: Banding) -> Da
     hashed = rows.withColumn("hashes", _shingles(banding, _hashed))
     count = F.size("hashes")
     starts = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - width + stride - 1, F.lit(0)), F.lit(stride)))
-    members = {f"member_{n}": F.zeroifnull(F.get("hashes", F.least(F.col("start") + n, count - 1))) for n in range(width)}
+    places = (F.least(F.col("start") + shift, count - 1) for shift in range(width))
+    members = {f"member_{shift}": F.zeroifnull(F.get("hashes", place)) for shift, place in enumerate(places)}
     windows = hashed.withColumn("start", F.explode(starts)).withColumns(members)
 
     dice = random.Random(banding.seed)

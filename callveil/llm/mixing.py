@@ -38,7 +38,7 @@ class Recipe:
 class MixPlan:
     """What a mix takes, without the texts.
 
-    - `documents`: `key`, `source_key` and `size` in words, for every document.
+    - `documents`: `key`, `source_key`, `size` in words and the `count` of its rows, for every document.
     - `sources`: `source_key`, `source`, `weight`, `source_size` and `target` in words.
     - `draws`: `key`, `source_key`, `size`, `epoch`, `block`, `shard` and `position` in it, for every copy in the mix.
     """
@@ -57,13 +57,13 @@ class MixPlan:
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "source", shards)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, with all their columns, once per draw. Each shard is consecutive rows of one partition."""
+        """The rows of `docs`, with all their columns, once per draw. A shard lies in order in one partition."""
+        distinct = each_once(docs, self.documents.where(F.col("count") > 1), "source")
         slot = F.struct("shard", "position", "source_key")
-        joined = join_documents(docs, self.draws.groupBy("key").agg(F.collect_list(slot).alias("slots")))
-        copies = joined.select(F.struct("docs.*").alias("row"), F.inline("decisions.slots"))
-        dealt = copies.where(_source_key(F.col("row.source")) == F.col("source_key")).repartition("shard")
-        once = F.lag("position").over(Window.partitionBy("shard").orderBy("position")).eqNullSafe(F.col("position"))
-        return dealt.withColumn("repeated", once).where(~F.col("repeated")).select("row.*")
+        slots = self.draws.groupBy("key").agg(F.collect_list(slot).alias("slots"))
+        copies = join_documents(distinct, slots).select(F.struct("docs.*").alias("row"), F.inline("decisions.slots"))
+        own = copies.where(_source_key(F.col("row.source")) == F.col("source_key"))
+        return own.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
 
 
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixPlan:
@@ -79,7 +79,7 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixP
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size")
     slim = docs.select(document_key(), _source_key(F.col("source")).alias("source_key"), size)
-    documents = store(slim.distinct(), "mix-sizes")
+    documents = store(slim.groupBy(*slim.columns).count(), "mix-sizes")
     sources = materialize(_targets(_weighted_sources(documents, weight), recipe))
     copies = store(_take_copies(documents, sources, recipe), "mix-copies")
     return MixPlan(documents, sources, _deal_into_shards(copies, recipe))
@@ -119,7 +119,7 @@ def _take_copies(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> Da
     """
     size, before, source_size = F.col("size"), F.col("before"), F.col("source_size")
     order = Ordering("source_key", ["draw", "key"])
-    drawn = documents.where(size > 0).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
+    drawn = documents.where(size > 0).drop("count").withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
     placed = attach(order.sum_before(order.arrange(drawn), size, "before"), sources, "source_key", ["key"])
     placed = store(placed.withColumn("epochs", F.floor(F.col("target") / source_size)), "mix-order")
 

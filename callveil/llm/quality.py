@@ -88,7 +88,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps. Rows equal in id and text go together if one of them is rejected."""
+    """The rows of `docs` that `judge_quality` keeps. Rows equal in id and text all go if one of them is rejected."""
     return drop_documents(docs, judge_quality(docs, labels, stratum, guarantee).where(~F.col("kept")))
 
 

@@ -5,10 +5,10 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.llm.documents import document_key, drop_documents
+from callveil.llm.documents import document_key, drop_documents, each_once
 from callveil.llm.gray_index import PAGE_SIZE, hamming_links
 from callveil.llm.texts import Texts, map_texts
 from callveil.scale.components import connected_components
@@ -56,11 +56,10 @@ def simhash_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of `docs`, with all its columns, for each of the `simhash_groups`: that of its leader."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    leaders = drop_documents(docs, groups.where(F.col("key") != F.col("leader")))
-    rows = leaders.select(document_key(), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string"))) == 1
-    return rows.withColumn("first", first).where("first").select("row.*")
+    groups = materialize(simhash_groups(docs, shingle_words, max_distance))
+    leads = F.col("key") == F.col("leader")
+    repeated = groups.where(leads).groupBy("key").count().where(F.col("count") > 1)
+    return each_once(drop_documents(docs, groups.where(~leads)), repeated)
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> dict:

@@ -67,8 +67,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), settings: Genera
     from the first `://` to the next `/`, `?` or `#`, with A to Z in lower case, and the path from there to `?` or `#`.
     Both are empty for a null URL or one without `://`; those form a tree of their own. Paths of any length count whole.
 
-    The longest rule that fits decides, and blocking wins a tie. Otherwise the template does. Repeated rows each count as
-    evidence and each get a verdict. A host without any label has no purity and is allowed.
+    The longest rule that fits decides, and blocking wins a tie. Otherwise the template does. Repeated rows each count
+    as evidence and each get a verdict. A host without any label has no purity and is allowed.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
@@ -139,7 +139,7 @@ def _smoothed(prior: Column, settings: Generalising) -> Column:
 
 
 def _grow(shapes: DataFrame, nodes: DataFrame, level: int, settings: Generalising) -> tuple[DataFrame, DataFrame]:
-    """Move every shape down one level, and return the nodes there. Paths that have ended stay in a leaf of their own."""
+    """Move every shape down one level, and return the nodes there. Paths that have ended form their own leaf."""
     urls, labelled, bad = map(F.col, _COUNTS)
     stepping = shapes.withColumn("branch", F.struct("template", F.get("segments", level).alias("segment")))
     branches = stepping.groupBy("branch", "template").agg(*_sums())
