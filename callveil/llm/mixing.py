@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callveil.llm.documents import WORD, document_key, join_documents
+from callveil.llm.documents import WORD, document_key, each_once, join_documents
 from callveil.llm.splitting_tree import split_quotas
 from callveil.scale.joins import attach
 from callveil.scale.running import Ordering
