@@ -2,8 +2,8 @@
 
 A store is a folder. `manifest` is a Parquet table that lists the files below `files`, each with the place of its first
 token in the whole corpus. A file is `MAGIC` followed by sections, each a byte count of 8 bytes and that many bytes,
-padded to a multiple of 8. All numbers are little-endian. The sections are the documents' ids (int64), whether each id is
-null (one byte), where each document starts and the last one ends (int64), and those of `dac.DirectCodes`.
+padded to a multiple of 8. All numbers are little-endian. The sections are the documents' ids (int64), whether each id
+is null (one byte), where each document starts and the last one ends (int64), and those of `dac.DirectCodes`.
 """
 
 import hashlib
@@ -33,7 +33,6 @@ FILE_TOKENS = 1 << 22
 
 _MANIFEST = "file string, first_token bigint, n_tokens bigint, n_documents bigint"
 _WRITTEN = "file string, n_tokens bigint, n_documents bigint, task bigint, sequence bigint"
-_TEXT_BYTES_PER_LOT = 1 << 22
 _TOKENS_PER_LOT = 1 << 17
 
 
@@ -123,7 +122,7 @@ def _write_files(
     def shares() -> Iterator[tuple[int, pa.Array, Texts]]:
         """Encoded documents, divided by the number of the file in which they start."""
         done = 0
-        for lot, texts in text_lots(batches, _TEXT_BYTES_PER_LOT):
+        for lot, texts in text_lots(batches):
             ids = encoder().encode(texts)
             ids = Texts(np.insert(ids.data, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
             numbers, firsts = np.unique((done + ids.offsets[:-1]) // file_tokens, return_index=True)

@@ -1,95 +1,129 @@
 """Token ids exactly as the tokenizers library gives them, without asking it about the same word twice."""
 
+import codecs
 import json
+import re
 import string
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 from callveil.llm.texts import IS_WHITE_SPACE, Texts, offsets_of, ragged_range
 
-REMEMBERED_PIECES = 500_000
+CACHE_BITS = 20
 
-_PIECES_PER_CALL = 1 << 12
-_PIECES_PER_STEP = 1 << 16
-_REMEMBERED_BYTES = 1 << 24
+# A remembered piece is its bytes, padded with zeros, and its length in the last byte.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(255)
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_IDS_PER_SLOT = 12
+
+# Letters of ASCII and Latin-1 in UTF-8, after at most one space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# A byte-level model spells a visible byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 _OTHER, _WHITE, _NEWLINE, _ALPHANUMERIC, _PUNCTUATION = range(5)
 _KIND = np.where(IS_WHITE_SPACE, _WHITE, _OTHER).astype(np.uint8)
 _KIND[ord("\n")] = _NEWLINE
 _KIND[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 _KIND[list(string.punctuation.encode())] = _PUNCTUATION
+# Brackets, bars and underscores are left out, since special tokens are spelled with them.
+_ENDS_WORD = (_KIND == _PUNCTUATION) & ~np.isin(np.arange(256), list(b"<>[]|_"))
 
 
 class PieceEncoder:
     """Encodes texts with the tokenizer whose JSON is `definition`, adding no special tokens.
 
     A byte-level tokenizer splits a text by a pattern before it merges anything. So texts are cut where that pattern
-    is certain to split, and only pieces not met lately go to the library. Other tokenizers get whole texts.
+    is certain to split, and the library is asked only about the pieces that are not in a table of `2 ** cache_bits`
+    recent ones. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, remembered_pieces: int = REMEMBERED_PIECES):
+    def __init__(self, definition: str, cache_bits: int = CACHE_BITS):
+        self._may_cut = _splits_like_byte_level(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut, self._capacity = _splits_like_byte_level(json.loads(definition)), remembered_pieces
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = Texts(np.empty(0, np.uint32), offsets_of([]))
+        self._merge = self._tokenizer.model.tokenize
+        self._shift = np.uint64(64 - cache_bits)
+        self._keys = np.zeros((1 << cache_bits, len(_KEY_MIXERS)), np.uint64)
+        self._counts = np.zeros(len(self._keys), np.uint8)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids = np.zeros((len(self._keys), _IDS_PER_SLOT), id_type)
 
     def encode(self, texts: Texts) -> Texts:
         """The ids of each text, laid end to end."""
         is_cut = _certain_splits(texts.data) if self._may_cut else np.zeros(len(texts.data) + 1, bool)
         is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers = self._number(Texts(texts.data, cuts).to_arrow())
-        counts = self._ids.lengths[numbers]
-        steps = (slice(first, first + _PIECES_PER_STEP) for first in range(0, len(numbers) + 1, _PIECES_PER_STEP))
-        ids = [self._ids.data[ragged_range(self._ids.offsets[numbers[step]], counts[step])] for step in steps]
-        self._forget_latest()
-        return Texts(np.concatenate(ids), offsets_of(counts)[np.searchsorted(cuts, texts.offsets)])
-
-    def _number(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each piece among the remembered ones, to which the new ones are added."""
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, ids, counts = encoded.dictionary, [self._ids.data], [self._ids.lengths]
-        for first in range(known, len(self._pieces), _PIECES_PER_CALL):
-            new = [piece.decode(errors="replace") for piece in self._pieces.slice(first, _PIECES_PER_CALL).to_pylist()]
-            answers = [answer.ids for answer in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(answers), np.uint32))
-            counts.append(np.fromiter(map(len, answers), np.int64))
-        self._ids = Texts(np.concatenate(ids), offsets_of(np.concatenate(counts)))
-        return encoded.indices.to_numpy()[known:]
-
-    def _forget_latest(self) -> None:
-        """Bound the memory. The pieces that were met first are the frequent ones."""
-        fitting = int(np.searchsorted(Texts.of(self._pieces).offsets, _REMEMBERED_BYTES, side="right")) - 1
-        count = min(fitting, self._capacity)
-        self._pieces, self._ids = self._pieces[:count], self._ids.slice(0, count)
+        pieces = Texts(texts.data, np.flatnonzero(is_cut))
+        keys = _keys_of(pieces)
+        slots = ((keys @ _KEY_MIXERS) >> self._shift).view(np.int64)
+        remembered, counts = self._ids.take(slots, axis=0).ravel(), self._counts[slots].astype(np.int64)
+        firsts = np.arange(len(pieces)) * _IDS_PER_SLOT
+
+        differing = reduce(or_, (self._keys.take(slots, axis=0) ^ keys).T)
+        missed = np.flatnonzero(differing)
+        numbers, new = self._ask_library(pieces, missed)
+        firsts[missed], counts[missed] = len(remembered) + new.offsets[numbers], new.lengths[numbers]
+        known = np.concatenate([remembered, new.data])
+
+        fitting = missed[(pieces.lengths[missed] < _KEY_BYTES) & (counts[missed] <= _IDS_PER_SLOT)]
+        taken, winners = np.unique(slots[fitting], return_index=True)
+        self._keys[taken], self._counts[taken] = keys[fitting[winners]], counts[fitting[winners]]
+        self._ids[taken] = known.take(firsts[fitting[winners], None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        offsets = offsets_of(counts)[np.searchsorted(pieces.offsets, texts.offsets)]
+        return Texts(known[ragged_range(firsts, counts)], offsets)
+
+    def _ask_library(self, pieces: Texts, wanted: np.ndarray) -> tuple[np.ndarray, Texts]:
+        """The ids of the distinct wanted pieces, and before them each wanted piece's number among those."""
+        content, distinct = pieces.data.tobytes(), {}
+        bounds = zip(pieces.offsets[wanted].tolist(), pieces.offsets[wanted + 1].tolist())
+        numbers = [distinct.setdefault(content[start:end], len(distinct)) for start, end in bounds]
+        answers = list(map(self._encode_piece, distinct))
+        ids = np.fromiter(chain.from_iterable(answers), np.uint32)
+        return np.array(numbers, np.int64), Texts(ids, offsets_of(list(map(len, answers))))
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        """A plain word needs no splitting, so it goes straight to the model, which is three times as fast."""
+        if self._may_cut and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._merge(codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)[0])]
+        return self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+
+
+def _keys_of(pieces: Texts) -> np.ndarray:
+    """Three numbers that spell out each piece. Longer pieces get a length that no remembered one has."""
+    sizes = np.minimum(pieces.lengths, _KEY_BYTES)
+    windows = np.ndarray(len(pieces.data), f"V{_KEY_BYTES}", np.pad(pieces.data, (0, _KEY_BYTES)), strides=(1,))
+    keys = windows[pieces.offsets[:-1]].view(np.uint8).reshape(-1, _KEY_BYTES) & _KEY_MASKS.take(sizes, axis=0)
+    keys[:, -1] = sizes
+    return keys.view(np.uint64)
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
-    """Whether nothing but the byte-level pattern decides where a text is split, and no added token spans a cut."""
+    """Whether nothing but the byte-level pattern decides where a text is split."""
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    reaching = any(
-        token["lstrip"]
-        or token["rstrip"]
-        or token["single_word"]
-        or not token["content"].isascii()
-        or "\n" in token["content"]
-        or _certain_splits(np.frombuffer(token["content"].encode(), np.uint8)).any()
-        for token in definition.get("added_tokens") or []
-    )
-    return plain and not reaching and not definition.get("normalizer") and not definition["model"].get("dropout")
+    altering = definition.get("normalizer") or definition["model"].get("dropout")
+    return plain and not altering and not any(map(_may_interfere, definition.get("added_tokens") or []))
+
+
+def _may_interfere(added_token: dict) -> bool:
+    """Whether an added token could reach over a cut or hide in a plain word."""
+    content = added_token["content"].encode()
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    spans_cut = b"\n" in content or _certain_splits(np.frombuffer(content, np.uint8)).any()
+    return bool(looks_around or spans_cut or _PLAIN_WORD.fullmatch(content))
 
 
 def _certain_splits(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level pattern is certain to split before each byte, with one more entry for the end.
 
-    It splits before white space that follows anything else, between a letter or digit and a comma or full stop, and
+    It splits before white space that follows anything else, between a letter or digit and punctuation, and
     after a single line break. Characters beyond Latin-1 are left to the library.
     """
     kinds = _KIND.take(data)
@@ -97,9 +131,9 @@ def _certain_splits(data: np.ndarray) -> np.ndarray:
     leads = np.flatnonzero(data[:-1] == 0xC3)
     leads = leads[(data[leads + 1] & 0xC0 == 0x80) & (data[leads + 1] & 0xDF != 0x97)]
     kinds[leads] = kinds[leads + 1] = _ALPHANUMERIC
-    visible, following = kinds >= _ALPHANUMERIC, data[1:]
+    visible = kinds >= _ALPHANUMERIC
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & ((kinds[1:] == _WHITE) | (kinds[1:] == _NEWLINE))
-    is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & ((following == ord(",")) | (following == ord(".")))
+    is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & _ENDS_WORD.take(data[1:])
     is_cut[2:-1] |= visible[:-2] & (kinds[1:-1] == _NEWLINE) & visible[2:]
     return is_cut
