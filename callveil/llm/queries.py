@@ -15,7 +15,7 @@ from callveil.llm.quality import judge_quality
 from callveil.llm.simhash import simhash_groups
 from callveil.llm.suffix_dedup import remove_repeats
 from callveil.llm.token_store import TokenStore
-from callveil.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, label_by_content
+from callveil.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, label_pages
 from callveil.session import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -38,8 +38,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or else by the content of the pages that share its template."""
-    return judge_urls(label_by_content(read_table(spark, data_dir, "pages")), URL_RULES)
+    """Allow or block every page's URL, by the rules or else by the weak labels of the pages that share its template."""
+    return judge_urls(label_pages(read_table(spark, data_dir, "pages")), URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ WILDCARDS = {
     "{num}": r"\d+",
 }
 
+# Words by which a URL announces gambling, pornography, drug sales or advertising.
+UNWANTED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
 _NOT_CONTENT = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 _COUNTS = ("urls", "labelled", "bad")
 
@@ -102,16 +105,21 @@ def path_templates(parsed: DataFrame, settings: Generalising) -> DataFrame:
     return store(leaves, "url-templates")
 
 
-def label_by_content(pages: DataFrame, min_words: int = 30, min_letter_share: float = 0.8) -> DataFrame:
-    """Label crawled pages (`page_id`, `url`, `html`) as `bad` if their visible text is thin or is not mostly letters.
+def label_pages(
+    pages: DataFrame, min_words: int = 30, min_letter_share: float = 0.8, unwanted: Sequence[str] = UNWANTED_WORDS
+) -> DataFrame:
+    """Weak labels for crawled pages (`page_id`, `url`, `html`), from which the next crawl learns what not to fetch.
 
-    Judging URLs by these labels tells the next crawl what not to fetch. A page with null HTML stays unlabelled.
+    A page is `bad` if its visible text is thin or not mostly letters, or if its URL holds an `unwanted` word. One such
+    page condemns nothing; a template full of them does. A page with null HTML and no such word stays unlabelled.
     """
     visible = pages.select("page_id", "url", F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"))
     characters = F.length(F.translate("text", " \t\n\v\f\r", ""))
     others = F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\s]"))
     bad = (F.regexp_count("text", F.lit(WORD)) < min_words) | (characters - others < min_letter_share * characters)
-    return visible.select("page_id", "url", bad.alias("bad"))
+    url_words = F.split(F.lower(F.coalesce("url", F.lit(""))), "[^a-z]+")
+    announced = F.arrays_overlap(url_words, F.lit(list(unwanted)).cast("array<string>"))
+    return visible.select("page_id", "url", (bad | announced).alias("bad"))
 
 
 def _with_wildcards(path: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from callveil.llm.queries import URL_RULES, url_verdicts
-from callveil.llm.urls import Generalising, UrlRule, judge_urls, label_by_content
+from callveil.llm.urls import Generalising, UrlRule, judge_urls, label_pages
 from tests.compare import rows
 from tests.llm.corpus import prose, sample_rows, with_clashes
 
@@ -63,12 +63,15 @@ def test_similar_branches_merge_and_pool_the_evidence_below_them(spread_spark):
     assert results[0][3] == pytest.approx((24 + weight * host) / (24 + weight))
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_pages_are_labelled_by_their_visible_text_and_the_words_of_their_url(spark):
     text = prose(1, 60)
     pages = [f"<p>{text}</p>", f"<script>{text}</script><!-- {text} -->", text.replace(" ", "### "), "", None]
     pages += [f"<P>{text}" * 2000 + "<script>never closed"]
     frame = spark.createDataFrame(enumerate(pages), "page_id int, html string").selectExpr("*", "'u' AS url")
-    assert [bad for _, bad in rows(label_by_content(frame), "page_id", "bad")] == [False, True, True, True, None, False]
+    assert [bad for _, bad in rows(label_pages(frame), "page_id", "bad")] == [False, True, True, True, None, False]
+    urls = [(0, "http://Casino-7.test/", None), (1, "http://roads.test/", None), (2, None, text)]
+    named = spark.createDataFrame(urls, "page_id int, url string, html string")
+    assert rows(label_pages(named), "page_id", "bad") == [(0, True), (1, None), (2, False)]
 
 
 def test_the_query_judges_every_page_of_the_sample(spark, sample_dir):
