@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callveil.llm.texts import SPACE, Texts, map_texts, text_lots, window_hashes
 from callveil.scale.joins import attach
-from callveil.scale.running import top_per_group
+from callveil.scale.running import Ordering
 from callveil.session import materialize, store
 
 UNDETERMINED = "und"
@@ -176,11 +176,13 @@ def _entries(values: np.ndarray) -> pa.RecordBatch:
 def _draw_sample(usable: DataFrame, per_language: int) -> tuple[tuple[str, ...], DataFrame]:
     """The languages in order, and the texts of least hash in each, labelled by number. Only hashes are ranked."""
     drawn = usable.withColumn("draw", F.xxhash64("lang", "text"))
-    chosen = materialize(top_per_group(drawn.select("lang", "draw").distinct(), "lang", [F.col("draw")], per_language))
-    languages = tuple(sorted(chosen.where(F.col("place") == 1).toArrow().column("lang").to_pylist()))
+    order = Ordering("lang", ["draw"])
+    ranked = order.sum_before(order.arrange(drawn.select("lang", "draw").distinct()), F.lit(1), "place")
+    chosen = materialize(ranked.where(F.col("place") < per_language).select("lang", "draw", "place"))
+    languages = tuple(sorted(chosen.where(F.col("place") == 0).toArrow().column("lang").to_pylist()))
     label = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     examples = attach(drawn, chosen.drop("lang"), "draw", ["text"], "inner").distinct()
-    aside = F.col("place") % _CALIBRATION_ONE_IN == 0
+    aside = (F.col("place") + 1) % _CALIBRATION_ONE_IN == 0
     columns = [F.xxhash64("draw").alias("turn"), label.alias("label"), aside.alias("aside"), "text"]
     return languages, store(examples.select(*columns), "language-sample")
 
