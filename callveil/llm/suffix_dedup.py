@@ -65,10 +65,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_stretches: int
     return _cut_out(_with_unique_suffixes(corpus, _by_document(reduce(DataFrame.unionByName, unique))), min_bytes)
 
 
+def _sections(regions: DataFrame, min_bytes: int) -> DataFrame:
+    """Share out the suffixes of a long text among overlapping sections, which bounds the memory of a task."""
+    last, skipped = F.length("text") - min_bytes, F.col("skipped")
+    cuts = regions.withColumn("skipped", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(LOT_BYTES)))))
+    section = _bytes_in(skipped, skipped + LOT_BYTES + min_bytes - 1)
+    return cuts.withColumns({"start": F.col("start") + skipped, "text": section}).drop("skipped")
+
+
 def _lone_suffixes(corpus: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
     """The ranges of suffixes whose anchor occurs only once in the corpus."""
     compute = partial(_count_anchors, min_bytes=min_bytes, anchor=anchor)
-    runs = map_texts(corpus, compute, "bucket bigint, start int, end int, copies bigint")
+    sections = _sections(corpus.withColumn("start", F.lit(0)), min_bytes)
+    runs = map_texts(sections, compute, "bucket bigint, offset int, count int, copies bigint")
+    runs = runs.withColumn("start", F.col("start") + F.col("offset")).withColumn("end", F.col("start") + F.col("count"))
     # The least of each column is that of the only row, in the groups that matter.
     sole = [F.min(name).alias(name) for name in (*_DOCUMENT, "start", "end")]
     return runs.groupBy("bucket").agg(F.sum("copies").alias("copies"), *sole).where(F.col("copies") == 1)
@@ -97,9 +107,8 @@ def _open_regions(corpus: DataFrame, min_bytes: int) -> DataFrame:
 def _distinct_stretches(regions: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
     """Cut regions into stretches of one bucket each. A stretch with a single copy knows where it came from."""
     compute = partial(_cut_stretches, min_bytes=min_bytes, anchor=anchor)
-    pieces = map_texts(
-        regions.select(*_DOCUMENT, "start", "copies", "text"), compute, "bucket bigint, offset int, text binary"
-    )
+    sections = _sections(regions.select(*_DOCUMENT, "start", "copies", "text"), min_bytes)
+    pieces = map_texts(sections, compute, "bucket bigint, offset int, text binary")
     return pieces.groupBy("bucket", "text").agg(
         *(F.min(name).alias(name) for name in _DOCUMENT),
         F.min(F.col("start") + F.col("offset")).alias("start"),
@@ -178,7 +187,7 @@ def _count_anchors(texts: Texts, min_bytes: int, anchor: int) -> dict:
     reach = counts + min_bytes - anchor
     sightings = np.flatnonzero(hashes[ragged_range(firsts, reach)] == np.repeat(buckets, reach))
     copies, starts = np.diff(np.searchsorted(sightings, offsets_of(reach))), firsts - texts.offsets[owners]
-    return {"row": owners, "bucket": buckets.view(np.int64), "start": starts, "end": starts + counts, "copies": copies}
+    return {"row": owners, "bucket": buckets.view(np.int64), "offset": starts, "count": counts, "copies": copies}
 
 
 def _cut_stretches(texts: Texts, min_bytes: int, anchor: int) -> dict:
