@@ -24,6 +24,9 @@ from callveil.session import materialize, store
 
 UNDETERMINED = "und"
 
+# Bounds what is broadcast. With very many languages, more n-grams share a weight.
+MAX_WEIGHTS = 1 << 23
+
 _LETTER = r"\p{L}"
 _LETTERS_AND_MARKS = "LM"
 _EXAMPLES_PER_SHARD = 800
@@ -33,7 +36,7 @@ _TEMPERATURES = 2 ** np.linspace(-4, 4, 129)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is learned. It has `2 ** feature_bits` weights per language, which bounds what is broadcast.
+    """How a model is learned. It has `2 ** feature_bits` weights per language, and `MAX_WEIGHTS` at most in all.
 
     The weights are fitted on at most `examples_per_language` distinct whole texts of each language, drawn by hash; a
     fifth of them is kept aside for the temperature. Document frequencies come from all labelled texts.
@@ -98,6 +101,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select("lang", "text")
     languages, sample = _draw_sample(usable, training.examples_per_language)
+    affordable_bits = (MAX_WEIGHTS // max(1, len(languages))).bit_length() - 1
+    training = replace(training, feature_bits=min(training.feature_bits, affordable_bits))
     weights = np.zeros((len(languages), 1 << training.feature_bits), np.float32)
     model = LanguageModel(languages, training, _inverse_document_frequencies(usable, training), weights)
     if len(languages) < 2:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callveil.llm import language_id
 from callveil.llm.language_id import Training, identify_languages, train_language_model
 from callveil.llm.queries import document_languages, read_table
 from tests.compare import rows
@@ -14,12 +15,13 @@ from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 QUICK = Training(feature_bits=12, epochs=2)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_WEIGHTS", 7000)
     alphabets = {"latin": ("ka", "lo", "mi"), "greek": ("κα", "λο", "μι"), "han": ("中", "文", "字")}
     entries = [(n, prose(n, 9, syllables), lang) for lang, syllables in alphabets.items() for n in range(30)] * 2
     entries += [(1, None, "none"), (2, "123", "digits"), (3, "ka lo", None)]
     model = train_language_model(with_clashes(documents(spark, entries)), QUICK)
-    assert model.languages == ("greek", "han", "latin")
+    assert model.languages == ("greek", "han", "latin") and model.weights.shape == (3, 2048)
 
     long_text = prose(1, 20, alphabets["latin"]) + prose(2, 60_000, alphabets["greek"])
     asked = [(0, None), (1, ""), (2, "12 ?! 🎵"), (3, "KALO\0"), (4, long_text), (None, "文字"), (None, "文字")]
