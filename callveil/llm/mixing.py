@@ -56,14 +56,18 @@ class MixPlan:
         taken, shards = F.zeroifnull("taken").alias("taken"), F.coalesce("shards", F.array()).alias("shards")
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "source", shards)
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, with all their columns, once per draw. A shard lies in order in one partition."""
+    def apply(self, docs: DataFrame, place: str | None = None) -> DataFrame:
+        """The rows of `docs`, with all their columns, once per draw. A shard lies in order in one partition.
+
+        If `place` is given, a column of that name holds each row's `shard` and `position`.
+        """
         distinct = each_once(docs, self.documents.where(F.col("count") > 1), "source")
         slot = F.struct("shard", "position", "source_key")
         slots = self.draws.groupBy("key").agg(F.collect_list(slot).alias("slots"))
         copies = join_documents(distinct, slots).select(F.struct("docs.*").alias("row"), F.inline("decisions.slots"))
         own = copies.where(_source_key(F.col("row.source")) == F.col("source_key"))
-        return own.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        places = [F.struct("shard", "position").alias(place)] if place else []
+        return own.repartition("shard").sortWithinPartitions("shard", "position").select("row.*", *places)
 
 
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixPlan:

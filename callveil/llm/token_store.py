@@ -73,18 +73,25 @@ class TokenStore:
         self._spark, self._folder = spark, qualify(spark, folder)
         self._files = ObjectFolder(f"{self._folder}/files")
 
-    def write(self, docs: DataFrame, tokenizer_file: str, end_id: int = 0, file_tokens: int = FILE_TOKENS) -> None:
-        """Fill a new store with the whole `text` of every row of `docs`, each followed by `end_id`, by rising `doc_id`.
-
-        A null or empty text is `end_id` alone. Repeated rows are written as often as they occur. Null ids come last,
-        and a hash of the text orders equal ids. A file holds about `file_tokens`; a longer document is not split.
-        Files are named by their content and count only once the manifest lists them, so tasks can be retried.
+    def write(
+        self,
+        docs: DataFrame,
+        tokenizer_file: str,
+        end_id: int = 0,
+        order_by: str = "doc_id",
+        file_tokens: int = FILE_TOKENS,
+    ) -> None:
+        """Fill a new store with the whole `text` of each row of `docs`, then `end_id`, in rising order of `order_by`.
+
+        A null or empty text is `end_id` alone. Repeated rows are written as often as they occur. Nulls come last, and
+        a hash of the text breaks ties. A file holds about `file_tokens`; a longer document is not split. Files are
+        named by their content and count only once the manifest lists them, so tasks can be retried.
         """
         encoder = per_worker(self._spark, PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
-        rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "text")
-        order = [F.asc_nulls_last("doc_id"), "tie"]
+        place = F.struct(F.col(order_by).isNull(), F.col(order_by), F.xxhash64("text")).alias("place")
+        rows = docs.select(place, F.col("doc_id").cast("bigint"), "text").repartitionByRange("place")
         task = partial(_write_files, files=self._files, encoder=encoder, end_id=end_id, file_tokens=file_tokens)
-        written = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie").mapInArrow(task, _WRITTEN)
+        written = rows.sortWithinPartitions("place").drop("place").mapInArrow(task, _WRITTEN)
         in_order = Ordering("all", ["task", "sequence"])
         arranged = in_order.arrange(materialize(written).withColumn("all", F.lit(0)))
         listed = in_order.sum_before(arranged, F.col("n_tokens"), "first_token")

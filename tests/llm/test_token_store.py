@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callveil.llm import token_store
 from callveil.llm.dac import DirectCodes
+from callveil.llm.mixing import Recipe, plan_mix
 from callveil.llm.queries import TOKENIZER_FILE, token_checksums
 from callveil.llm.texts import Texts
 from callveil.llm.token_store import TokenFile, TokenStore
@@ -88,6 +90,14 @@ def test_a_store_of_odd_rows_survives_tasks_that_die_after_writing(spread_spark,
     assert sorted(rows(store.tokens_at(positions))) == sorted((at, stream[at]) for at in wanted)
 
 
+def test_a_store_can_keep_the_order_of_a_mix(spark, tmp_path):
+    docs = documents(spark, [prose(n, 10) for n in range(40)])
+    plan, store = plan_mix(docs, F.lit(1), Recipe(2, block_words=20, shard_blocks=8)), TokenStore(spark, str(tmp_path))
+    store.write(plan.apply(docs, place="place"), vocabulary(), order_by="place")
+    drawn = plan.draws.orderBy("shard", "position").select("key.doc_id")
+    assert store.documents().orderBy("start").select("doc_id").collect() == drawn.collect()
+
+
 def test_an_empty_table(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), vocabulary())
