@@ -1,5 +1,7 @@
 """Turn transcripts into reports: personal data found, clean, or an error that never looks clean."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,14 @@ def classify(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     The text alone decides between PII and clean. Broken items are an error only where they are needed, since
     muting from them could leave part of the personal data audible. `stray_tags` marks a clean text over tagged items.
     """
-    tag = settings.redaction_tag
+    status, findings = _classification(settings.redaction_tag)
+    classified = flag_pii(transcripts, settings.redaction_tag).select("*", status).withColumns(findings)
+    return classified.drop("parsed", "items", "contains_pii")
+
+
+@cache
+def _classification(tag: str) -> tuple[Column, dict[str, Column]]:
+    """Built once, as that takes longer than running it on a small micro-batch."""
     status = (
         F.when(~F.col("parsed"), v.BAD_JSON)
         .when(F.isnull("transcript_text"), v.NO_TRANSCRIPT)
@@ -41,8 +50,7 @@ def classify(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         "pii_detections": F.when(is_pii(), documents.detections_in(F.col("items"), tag)),
         "stray_tags": (F.col("status") == v.CLEAN) & (F.size(documents.tag_items(F.col("items"), tag)) > 0),
     }
-    classified = flag_pii(transcripts, tag).select("*", once(status).alias("status")).withColumns(findings)
-    return classified.drop("parsed", "items", "contains_pii")
+    return once(status).alias("status"), findings
 
 
 def lookup_transcripts(keys: DataFrame, transcripts: Bucket, settings: Settings = DEFAULTS) -> DataFrame:

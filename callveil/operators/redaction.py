@@ -4,6 +4,7 @@ Everything here works within one row, so it adds no shuffle to `gather_calls`.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,18 @@ def with_spans(texts: DataFrame, rules: Sequence[Rule], text: str = "text") -> D
     That column is how another detector, or a person, has a say in every kind of redaction here. It holds
     `(span_start, span_end, entity_type)` in code points from 0, end exclusive.
     """
-    spans = find_spans(F.col(text), rules)
+    spans = _rule_spans(text, tuple(rules))
     if "pii_spans" in texts.columns:
         spans = F.concat(spans, given_spans(F.col(text), F.col("pii_spans")))
     return texts.select("*", once(spans).alias("spans"))
 
 
+@lru_cache(maxsize=16)
+def _rule_spans(text: str, rules: tuple[Rule, ...]) -> Column:
+    """Built once, as that takes longer than running it on a small micro-batch."""
+    return find_spans(F.col(text), rules)
+
+
 def redact_text(texts: DataFrame, rules: Sequence[Rule], text: str = "text", tag: str = TAG) -> DataFrame:
     """Replace the text column by `redacted_text`, its number of `tags` and the `entity_types` found.
 
@@ -95,8 +102,12 @@ def _hidden_stretches(words: Column, spans: Column) -> Column:
 
 
 def _with_hidden(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    hidden = _hidden_stretches(F.col("words"), F.col("spans"))
-    return with_spans(calls, rules).select(*CALL_KEY, "words", once(hidden).alias("hidden"))
+    return with_spans(calls, rules).select(*CALL_KEY, "words", _hidden())
+
+
+@cache
+def _hidden() -> Column:
+    return once(_hidden_stretches(F.col("words"), F.col("spans"))).alias("hidden")
 
 
 def _items(of_word: Callable[[Column], Column], of_stretch: Callable[[Column], Column]) -> Column:

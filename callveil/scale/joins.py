@@ -15,6 +15,7 @@ FILTER_WORDS = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
 _SLOT_BYTES = 8
+_FILE_ID = "xxhash64(_metadata.file_path)"
 
 
 def lookup(
@@ -73,11 +74,9 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     This is a Bloom filter of at most `FILTER_WORDS` numbers, so it can be broadcast however many keys there are. It
     lets about one unwanted row in a hundred pass at five million keys. `key` has the same type on both sides.
     """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({hashed} >> 18, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return rows.join(F.broadcast(words), (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
@@ -85,17 +84,17 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def in_files_holding(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Narrow a scan to the files that hold one of the `keys`. Finding them reads just the key column.
 
-    The paths pass through the coordinating process, which has already listed all files of the table. Anything other
-    than a scan of several files is returned as it is.
+    One number per such file becomes part of the plan, which lists all files of the table anyway. Anything other than
+    a scan of several files is returned as it is.
     """
     if len(table.inputFiles()) < 2:
         return table
     try:
-        path = table.metadataColumn("_metadata")["file_path"]
+        located = table.select(key, F.expr(_FILE_ID).alias("_file"))
     except AnalysisException:
         return table
-    holding = probably_among(table.select(key, path.alias("_path")), keys, key).select("_path").distinct()
-    return table.where(path.isin(holding.toArrow().column(0).to_pylist()))
+    holding = probably_among(located, keys, key).select("_file").distinct().toArrow().column(0).to_pylist()
+    return table.where(f"{_FILE_ID} IN ({', '.join(map(str, holding))})" if holding else "false")
 
 
 def flag_matches(rows: DataFrame, key: Column, listing: DataFrame, name: str) -> DataFrame:

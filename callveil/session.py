@@ -27,6 +27,12 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. Isolated copies would each compile their code and start workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One micro-batch of a flow uses more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A plan is described again after each of its stages, which is slow for the long expressions of the rules.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -16,7 +16,6 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # The clocks go forward in this zone within the sample data, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
