@@ -9,6 +9,7 @@ WITH masked AS (
             WHEN len(list_filter(intervals, lambda t: t[1] BETWEEN 0 AND t[2])) < len(intervals) THEN 'BAD_INTERVAL'
             WHEN audio_key NOT IN (SELECT audio_key FROM recordings) THEN 'NOT_FOUND'
             WHEN frames IS NULL THEN 'UNSUPPORTED_FORMAT'
+            WHEN kind = 'key' THEN 'MUTED'
             WHEN list_bool_or([part IN ('', '.') OR strlen(part) > 255 FOR part IN string_split(copy_key, '/')])
                 THEN 'REFUSED_KEY'
             ELSE 'MUTED'
