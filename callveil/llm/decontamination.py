@@ -73,7 +73,7 @@ def find_leaks(
 
     def search(block: int) -> DataFrame:
         wanted = numbered.where(F.floor(F.col("number") / passages_per_pass) == block).select("item_id", "passage")
-        index = per_worker(docs.sparkSession, partial(_PassageIndex, matching=matching), wanted.toArrow().to_pydict())
+        index = per_worker(docs.sparkSession, partial(_PassageIndex, wanted.toArrow().to_pydict(), matching))
         return map_texts(corpus, lambda texts: index().search(texts), "item_id bigint, edits int, start int, end int")
 
     blocks = range(max(1, math.ceil(numbered.count() / passages_per_pass)))

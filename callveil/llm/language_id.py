@@ -13,11 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.llm.texts import SPACE, Texts, map_texts, text_lots, window_hashes
+from callveil.llm.texts import SPACE, Texts, map_texts, per_worker, text_lots, window_hashes
 from callveil.scale.joins import attach
 from callveil.scale.running import Ordering
 from callveil.session import materialize, store
@@ -117,9 +116,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The whole text counts, however long. A null text or one without a letter is `und` with score 0, and so is every
     text for a model without languages. Ties go to the language that sorts first. Repeated rows are each answered.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = per_worker(docs.sparkSession, lambda: model)
     texts = docs.select("doc_id", F.when(F.col("text").rlike(_LETTER), F.col("text")).alias("text"))
-    return map_texts(texts, lambda lot: _predict(lot, shared.value), "lang_pred string, score double")
+    return map_texts(texts, lambda lot: _predict(lot, shared()), "lang_pred string, score double")
 
 
 def _predict(texts: Texts, model: LanguageModel) -> dict:
@@ -198,10 +197,9 @@ def _fit_weights(examples: DataFrame, model: LanguageModel) -> LanguageModel:
     dealt = materialize(examples.repartitionById(shards, shard).sortWithinPartitions("turn"))
     state = np.zeros((2, *model.weights.shape), np.float32)
     for _ in range(model.training.epochs):
-        start = examples.sparkSession.sparkContext.broadcast((model, state))
+        start = per_worker(examples.sparkSession, partial(tuple, (model, state)))
         progress = _sum_arrays(dealt, partial(_train_shard, start=start), state.shape)
         state = state + (progress / shards).astype(np.float32)
-        start.destroy()
     return replace(model, weights=_leading_weights(*state, model.training))
 
 
@@ -211,9 +209,9 @@ def _leading_weights(pull: np.ndarray, squares: np.ndarray, training: Training)
     return -np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0) / stiffness
 
 
-def _train_shard(batches: Iterator[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
+def _train_shard(batches: Iterator[pa.RecordBatch], start: Callable[[], tuple]) -> Iterator[pa.RecordBatch]:
     """One pass of FTRL-Proximal over a shard. Yields how far that moved the state."""
-    model, before = start.value
+    model, before = start()
     pull, squares = state = before.copy()
     for lot, texts in text_lots(batches):
         vectors = model.vectors(texts)
@@ -237,11 +235,11 @@ def _fit_temperature(aside: DataFrame, model: LanguageModel) -> float:
     """
     if not (count := aside.count()):
         return 1.0
-    shared, doubt = aside.sparkSession.sparkContext.broadcast(model), 1 / (count + 2)
+    shared, doubt = per_worker(aside.sparkSession, lambda: model), 1 / (count + 2)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, texts in text_lots(batches):
-            logits = shared.value.logits(texts)
+            logits = shared().logits(texts)
             is_label = lot.column("label").to_numpy()[:, None] == np.arange(logits.shape[1])
             targets = np.where(is_label, 1 - doubt, doubt / (logits.shape[1] - 1))
             yield _entries(np.array([-(targets * _log_softmax(logits / heat)).sum() for heat in _TEMPERATURES]))

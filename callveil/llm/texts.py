@@ -1,13 +1,15 @@
 """Texts as NumPy arrays, a bounded lot at a time, for the work inside tasks."""
 
+import pickle
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,8 @@ IS_WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -146,13 +150,17 @@ def map_texts(rows: DataFrame, compute: Callable[[Texts], Mapping[str, Any]], ad
     return rows.mapInArrow(run, schema)
 
 
-def per_worker(spark: SparkSession, build: Callable[[Any], Any], data: Any) -> Callable[[], Any]:
-    """Broadcast `data`, whose size the caller bounds. The result gives tasks `build(data)`, built once per worker."""
-    shared = spark.sparkContext.broadcast({"data": data})
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives the result of `build`, which runs once in each Python worker.
+
+    `build` is broadcast with the data that it holds, whose size the caller bounds. Unlike a plain broadcast of this
+    package's objects, it needs no copy of the package on the executors.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
-    def built() -> Any:
+    def built() -> T:
         if "built" not in shared.value:
-            shared.value["built"] = build(shared.value["data"])
+            shared.value["built"] = pickle.loads(shared.value["build"])()
         return shared.value["built"]
 
     return built

@@ -87,7 +87,7 @@ class TokenStore:
         a hash of the text breaks ties. A file holds about `file_tokens`; a longer document is not split. Files are
         named by their content and count only once the manifest lists them, so tasks can be retried.
         """
-        encoder = per_worker(self._spark, PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+        encoder = per_worker(self._spark, partial(PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
         place = F.struct(F.col(order_by).isNull(), F.col(order_by), F.xxhash64("text")).alias("place")
         rows = docs.select(place, F.col("doc_id").cast("bigint"), "text").repartitionByRange("place")
         task = partial(_write_files, files=self._files, encoder=encoder, end_id=end_id, file_tokens=file_tokens)

@@ -1,7 +1,11 @@
 """The corpus pipeline, on a made-up corpus with planted junk, copies and benchmark text."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import corpus_pipeline
 from callveil.session import store
@@ -41,3 +45,18 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, lay_out(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_executors_need_no_copy_of_the_package(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from callveil.llm import queries
+from callveil.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+for query in (queries.document_languages, queries.benchmark_leaks, queries.token_checksums):
+    assert query(spark, {sample_dir!r}).toArrow().num_rows
+"""
+    elsewhere = {"cwd": tmp_path, "env": {**os.environ, "PYTHONPATH": ""}}
+    ended = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, **elsewhere)
+    assert ended.returncode == 0, ended.stderr[-2000:]
