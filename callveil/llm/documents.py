@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callveil.scale.joins import broadcast_if_small
-from callveil.session import materialize
+from callveil.session import store
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,18 +20,18 @@ def document_key(table: str = "") -> Column:
 
 def join_documents(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with slim rows that hold their `key`. The two sides are named `docs` and `decisions`."""
-    slim = broadcast_if_small(materialize(decisions)).alias("decisions")
+    slim = broadcast_if_small(store(decisions, "decisions")).alias("decisions")
     return docs.alias("docs").join(slim, document_key("docs") == F.col("decisions.key"), how)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `key` is not in `rejected`."""
-    return join_documents(docs, rejected.select("key").distinct(), "left_anti")
+    return join_documents(docs, rejected.select("key"), "left_anti")
 
 
 def each_once(docs: DataFrame, repeated: DataFrame, *also_equal: str) -> DataFrame:
     """`docs` with one row for each `key` in `repeated` and value of `also_equal`. Only those rows are shuffled."""
-    repeated = materialize(repeated.select("key").distinct())
+    repeated = store(repeated.select("key"), "repeated-rows")
     if repeated.isEmpty():
         return docs
     copies = join_documents(docs, repeated, "left_semi").select(document_key(), F.struct("*").alias("row"))

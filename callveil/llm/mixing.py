@@ -16,7 +16,7 @@ from callveil.llm.documents import WORD, document_key, each_once, join_documents
 from callveil.llm.splitting_tree import split_quotas
 from callveil.scale.joins import attach
 from callveil.scale.running import Ordering
-from callveil.session import materialize, store
+from callveil.session import parallelism, store
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ class MixPlan:
     documents: DataFrame
     sources: DataFrame
     draws: DataFrame
+    shards: int
 
     def report(self) -> DataFrame:
         """For every document, the words `taken` from it, repeats included, and the `shards` that hold its copies."""
@@ -67,7 +68,9 @@ class MixPlan:
         copies = join_documents(distinct, slots).select(F.struct("docs.*").alias("row"), F.inline("decisions.slots"))
         own = copies.where(_source_key(F.col("row.source")) == F.col("source_key"))
         places = [F.struct("shard", "position").alias(place)] if place else []
-        return own.repartition("shard").sortWithinPartitions("shard", "position").select("row.*", *places)
+        # Shards are equally large, so dealing them out in turn is more even than hashing them.
+        dealt = own.repartitionById(min(self.shards, parallelism(docs.sparkSession)), F.col("shard").cast("int"))
+        return dealt.sortWithinPartitions("shard", "position").select("row.*", *places)
 
 
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixPlan:
@@ -84,9 +87,9 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixP
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size")
     slim = docs.select(document_key(), _source_key(F.col("source")).alias("source_key"), size)
     documents = store(slim.groupBy(*slim.columns).count(), "mix-sizes")
-    sources = materialize(_targets(_weighted_sources(documents, weight), recipe))
+    sources = store(_targets(_weighted_sources(documents, weight), recipe), "mix-sources")
     copies = store(_take_copies(documents, sources, recipe), "mix-copies")
-    return MixPlan(documents, sources, _deal_into_shards(copies, recipe))
+    return MixPlan(documents, sources, *_deal_into_shards(copies, recipe))
 
 
 def _source_key(source: Column) -> Column:
@@ -96,10 +99,11 @@ def _source_key(source: Column) -> Column:
 
 def _weighted_sources(documents: DataFrame, weight: Column) -> DataFrame:
     key, order = F.col("source_key"), Ordering("all", ["source_key"])
-    sizes = materialize(documents.groupBy(key).agg(F.sum("size").alias("source_size"), F.lit(0).alias("all")))
+    sizes = store(documents.groupBy(key).agg(F.sum("size").alias("source_size"), F.lit(0).alias("all")), "mix-sources")
     ranked = order.sum_before(order.arrange(sizes), F.lit(1), "source_rank")
     named = ranked.withColumn("source", F.when(key != "1", F.substr(key, F.lit(2))))
-    return materialize(named.select(key, "source", F.greatest(weight, F.lit(0.0)).alias("weight"), "source_size"))
+    weighted = named.select(key, "source", F.greatest(weight, F.lit(0.0)).alias("weight"), "source_size")
+    return store(weighted, "mix-sources")
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -129,11 +133,11 @@ def _take_copies(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> Da
 
     wanted = F.col("target") - F.col("epochs") * source_size
     left_over = placed.where(before + size > wanted)
-    ends = materialize(left_over.groupBy("source_key").agg(F.min(before).alias("filled")))
+    ends = store(left_over.groupBy("source_key").agg(F.min(before).alias("filled")), "mix-ends")
     gap = wanted - F.col("filled")
     helpful = attach(left_over, ends, "source_key", ["key"]).where(size < 2 * gap)
     closest = F.min(F.struct(F.abs(size - gap), "before", "filled")).alias("closer")
-    closers = materialize(helpful.groupBy("source_key").agg(closest))
+    closers = store(helpful.groupBy("source_key").agg(closest), "mix-ends")
 
     closes = F.col("closer.before").eqNullSafe(before)
     repeats = F.col("epochs") + ((before + size <= wanted) | closes).cast("int")
@@ -144,7 +148,8 @@ def _take_copies(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> Da
     return copies.select("key", "source_key", "size", "epoch", block.alias("block"))
 
 
-def _deal_into_shards(copies: DataFrame, recipe: Recipe) -> DataFrame:
+def _deal_into_shards(copies: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
+    """The copies with their shard and their position in it, and the number of shards."""
     seed, order = F.lit(recipe.seed), Ordering("source_key", ["draw", "block"])
     blocks = store(copies.select("source_key", "block").distinct(), "mix-blocks")
     permuted = order.arrange(blocks.withColumn("draw", F.xxhash64(seed, "source_key", "block")))
@@ -154,4 +159,4 @@ def _deal_into_shards(copies: DataFrame, recipe: Recipe) -> DataFrame:
     homes = order.sum_before(permuted, F.lit(1), "slot").join(slots.hint("merge"), ["source_key", "slot"])
     dealt = copies.join(homes.select("source_key", "block", "shard"), ["source_key", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "epoch", "key"), "key", "source_key", "epoch")
-    return dealt.select(*copies.columns, "shard", (F.row_number().over(shuffled) - 1).alias("position"))
+    return dealt.select(*copies.columns, "shard", (F.row_number().over(shuffled) - 1).alias("position")), shards

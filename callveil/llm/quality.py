@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callveil.llm.documents import document_key, drop_documents
 from callveil.llm.texts import IS_WHITE_SPACE, Texts, map_texts
 from callveil.scale.joins import attach
-from callveil.session import materialize, store
+from callveil.session import store
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -112,7 +112,7 @@ def select_cutoffs(signals: DataFrame, labels: DataFrame, guarantee: Guarantee =
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
     passing = signals.where(~F.col("base_failed")).select("key.*", "stratum", "steps")
     trials = passing.join(known, "doc_id").groupBy("stratum", F.col("text_hash").alias("key"), "steps")
-    holdout = materialize(trials.agg(F.max("good").alias("good")))
+    holdout = store(trials.agg(F.max("good").alias("good")), "quality-holdout")
     hypotheses = max(1, holdout.select("stratum").distinct().count()) * len(RULES) * len(_STEPS)
 
     def next_cutoff(histogram: pd.DataFrame) -> pd.DataFrame:
@@ -161,7 +161,7 @@ def _with_failed_rules(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
     exceeded = F.filter("cutoffs", lambda cutoff: _steps_by_rule()[cutoff["rule"]] > cutoff["step"])
     failed = F.coalesce(F.sort_array(F.array_distinct(exceeded["rule"])), F.array())
-    joined = attach(rows, materialize(by_stratum), "stratum", ["key"])
+    joined = attach(rows, store(by_stratum, "quality-cutoffs"), "stratum", ["key"])
     return joined.select(*rows.columns, failed.alias("failed_rules"), F.zeroifnull("spent").alias("spent"))
 
 

@@ -13,7 +13,7 @@ from callveil.llm.gray_index import PAGE_SIZE, hamming_links
 from callveil.llm.texts import Texts, map_texts
 from callveil.scale.components import connected_components
 from callveil.scale.joins import lookup
-from callveil.session import materialize, store
+from callveil.session import store
 
 SEED = 42
 
@@ -46,7 +46,7 @@ def simhash_groups(
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = store(members.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "fingerprints")
     links = hamming_links(distinct.select("fingerprint"), max_distance, page_size)
-    roots = connected_components(store(links, "fingerprint-links")).toDF("fingerprint", "root")
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = store(rooted, "fingerprint-groups")
     leaders = rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"))
@@ -56,7 +56,7 @@ def simhash_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of `docs`, with all its columns, for each of the `simhash_groups`: that of its leader."""
-    groups = materialize(simhash_groups(docs, shingle_words, max_distance))
+    groups = store(simhash_groups(docs, shingle_words, max_distance), "near-duplicates")
     leads = F.col("key") == F.col("leader")
     repeated = groups.where(leads).groupBy("key").count().where(F.col("count") > 1)
     return each_once(drop_documents(docs, groups.where(~leads)), repeated)

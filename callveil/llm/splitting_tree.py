@@ -5,13 +5,18 @@ multivariate hypergeometric draw, and the rest to the right half. All randomness
 any task can be repeated.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callveil.functions.arrays import bind, total
 from callveil.scale.tasks import deal_out
 from callveil.session import materialize
 
 _LEVELS_PER_STAGE = 6
+_KINDS_PER_PASS = 128
 # By Hoeffding's bound, a draw strays further than sqrt(20 * n) from its mean less often than a double can express.
 _TAIL_FACTOR = 20
 
@@ -25,8 +30,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     whole = F.struct("source_key", F.lit(0).cast("bigint").alias("first"), F.col("quota").cast("bigint").alias("count"))
     nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("slots"))
     nodes = nodes.select(F.lit(0).cast("bigint").alias("shard"), F.lit(shards).cast("bigint").alias("shards"), "slots")
+    sources = quotas.count()
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _children(nodes, seed)
+        nodes = _children(nodes, sources, seed)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = materialize(deal_out(nodes, "shard"))
     return nodes.select("shard", F.inline("slots")).where(F.col("count") > 0)
@@ -55,29 +61,53 @@ def hypergeometric(good: Column, bad: Column, draws: Column, salt: Column) -> Co
     return F.aggregate(F.sequence(lowest, highest), start, visit)["best"]["outcome"]
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    """Split every node in two. A leaf passes everything to its right child, which is the same leaf."""
-    shard, shards, left_shards = F.col("shard"), F.col("shards"), F.shiftright("shards", 1)
-    total = F.aggregate("slots", F.lit(0).cast("bigint"), lambda so_far, slots: so_far + slots["count"])
-    left_total = F.call_function("div", total.cast("decimal(19)") * left_shards, shards)
+def multivariate_hypergeometric(counts: Column, draws: Column, salt: Column, kinds: int) -> Column:
+    """How many of each of up to `kinds` kinds of items, of which there are `counts`, are among `draws` of them.
+
+    Many kinds are drawn by groups first and then within each group, so that no long list is built by appending.
+    """
+    if kinds <= _KINDS_PER_PASS:
+        return _draw_in_turn(counts, draws, salt)
+    size = math.ceil(kinds / _KINDS_PER_PASS)
+
+    def by_groups(groups: Column) -> Column:
+        shares = _draw_in_turn(F.transform(groups, total), draws, salt)
+        return F.transform(
+            shares, lambda share, n: multivariate_hypergeometric(groups[n], share, F.xxhash64(n, salt), size)
+        )
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(counts), F.lit(1)), F.lit(size))
+    return F.flatten(bind(F.transform(starts, lambda start: F.slice(counts, start, size)), by_groups))
 
-    def urn(items: Column, draws: Column, drawn: Column) -> Column:
-        return F.struct(items.alias("items"), draws.alias("draws"), drawn.alias("drawn"))
 
-    def draw(state: Column, slots: Column) -> Column:
-        """The multivariate draw is one univariate draw per source, against the sources after it."""
-        others, salt = state["items"] - slots["count"], F.xxhash64(F.lit(seed), shard, shards, slots["source_key"])
-        count = F.array(hypergeometric(slots["count"], others, state["draws"], salt))
-        return F.transform(count, lambda n: urn(others, state["draws"] - n, F.array_append(state["drawn"], n)))[0]
+def _draw_in_turn(counts: Column, draws: Column, salt: Column) -> Column:
+    """One univariate draw for each kind, against the kinds after it."""
+
+    def urn(items: Column, left_to_draw: Column, drawn: Column) -> Column:
+        return F.struct(items.alias("items"), left_to_draw.alias("draws"), drawn.alias("drawn"))
+
+    def draw(state: Column, count: Column) -> Column:
+        others = state["items"] - count
+        outcome = hypergeometric(count, others, state["draws"], F.xxhash64(salt, F.size(state["drawn"])))
+        return bind(outcome, lambda n: urn(others, state["draws"] - n, F.array_append(state["drawn"], n)))
+
+    return F.aggregate(counts, urn(total(counts), draws, F.array().cast("array<bigint>")), draw)["drawn"]
+
+
+def _children(nodes: DataFrame, sources: int, seed: int) -> DataFrame:
+    """Split every node in two. A leaf passes everything to its right child, which is the same leaf."""
+    shard, shards, left_shards = F.col("shard"), F.col("shards"), F.shiftright("shards", 1)
+    counts, salt = F.col("slots.count"), F.xxhash64(F.lit(seed), shard, shards)
+    left_total = F.call_function("div", total(counts).cast("decimal(19)") * left_shards, shards)
 
-    def child(first_shard: Column, count: Column, share) -> Column:
+    def child(first_shard: Column, count: Column, share: Callable[[Column, Column], Column]) -> Column:
         slots = F.filter(F.zip_with("slots", "drawn", share), lambda own: own["count"] > 0)
         return F.struct(first_shard.alias("shard"), count.alias("shards"), slots.alias("slots"))
 
     def rest(slots: Column, drawn: Column) -> Column:
         return slots.withField("first", slots["first"] + drawn).withField("count", slots["count"] - drawn)
 
-    drawn = F.aggregate("slots", urn(total, left_total, F.array().cast("array<bigint>")), draw)["drawn"]
-    left = child(shard, left_shards, lambda slots, count: slots.withField("count", count))
+    left = child(shard, left_shards, lambda slots, drawn: slots.withField("count", drawn))
     right = child(shard + left_shards, shards - left_shards, rest)
-    return nodes.withColumn("drawn", drawn).select(F.inline(F.array(left, right))).where(shards > 0)
+    split = nodes.withColumn("drawn", multivariate_hypergeometric(counts, left_total, salt, sources))
+    return split.select(F.inline(F.array(left, right))).where(shards > 0)

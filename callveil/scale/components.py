@@ -5,6 +5,7 @@ with the logarithm of the longest chain, and the number of edges never grows. No
 of a node, so a hub with a third of all edges costs no more than any other node.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from callveil.scale.joins import lookup
 from callveil.session import store
 
+EDGES_PER_TASK = 1_000_000
+
 _EDGES = "node bigint, parent bigint"
 _BATCHES_PER_CONTRACTION = 200
 
@@ -25,13 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` holds the undirected edges in its two bigint columns.
     """
-    links = edges.toDF("node", "parent")
+    # Tables cut the lineage here. A checkpoint would keep the size estimates, which each join inflates.
+    links = store(edges.toDF("node", "parent"), "components")
     while True:
-        # A checkpoint would keep the size estimates, which each join inflates.
-        links = store(links.mapInArrow(_contract_locally, _EDGES), "components")
+        # The fuller the tasks, the more chains are flattened inside them.
+        packed = links.coalesce(max(1, math.ceil(links.count() / EDGES_PER_TASK)))
+        links = store(packed.mapInArrow(_contract_locally, _EDGES), "components")
         if _forms_stars(links):
             return links
-        links = _small_star(store(_large_star(links), "components"))
+        links = store(_small_star(store(_large_star(links), "components")), "components")
 
 
 def spanning_stars(edges: np.ndarray) -> np.ndarray:

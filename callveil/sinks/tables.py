@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from callveil.objects import ObjectFolder
-from callveil.scale.joins import lookup
+from callveil.scale.joins import lookup, probably_among
 
 LOADS_PER_MERGE = 16
 
@@ -186,6 +186,7 @@ class KeyedTable(_LoadedTable):
         return _visible(self._condense(versions) if len(parts) > 1 else versions)
 
     def _narrow(self, versions: DataFrame, among: DataFrame) -> DataFrame:
+        versions = probably_among(versions, among, among.columns[-1])
         if among.columns == self.key:
             return versions.join(among, self.key, "left_semi").select(*versions.columns)
         return lookup(versions, among, among.columns[0], self.key, "inner")

@@ -59,9 +59,9 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
             assert abs(counts[drawn] - 6000 * chance) <= 4 * math.sqrt(6000 * chance * (1 - chance))
 
 
-@pytest.mark.parametrize("shards", [1, 77])
-def test_the_tree_gives_out_every_slot_once_and_fills_shards_evenly(spark, shards):
-    quotas = {"a": 1000, "b": 1, "c": 333, "d": 0}
+@pytest.mark.parametrize(("shards", "small_sources"), [(1, 0), (77, 0), (5, 30_000)])
+def test_the_tree_gives_out_every_slot_once_and_fills_shards_evenly(spark, shards, small_sources):
+    quotas = {"a": 1000, "b": 1, "c": 333, "d": 0} | {str(n): n % 4 for n in range(small_sources)}
     shares = split_quotas(spark.createDataFrame(list(quotas.items()), "source_key string, quota int"), shards, 0)
     slots, totals = defaultdict(list), Counter()
     for shard, source, first, count in shares.collect():

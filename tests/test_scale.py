@@ -13,7 +13,7 @@ from callveil.operators.analysis import lookup_transcripts
 from callveil.operators.calls import gather_newest_calls
 from callveil.operators.muting import REQUESTS_PER_BUNDLE, attach_audio
 from callveil.queries.catalog import QUERIES
-from callveil.scale import joins, tasks
+from callveil.scale import components, joins, tasks
 from callveil.scale.components import connected_components
 from callveil.scale.running import Ordering
 from callveil.sources.warehouse import Warehouse
@@ -131,7 +131,8 @@ def test_running_aggregates_equal_windows_and_spread_a_hot_group(lopsided):
     assert_same_rows(scanned.select(*expected.columns), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spread_spark):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spread_spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 50)
     dice = random.Random(3)
     nodes = dice.sample(range(-500, 500), 600)
     chain, star, ring = nodes[:300], nodes[300:550], nodes[550:]
