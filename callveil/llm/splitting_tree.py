@@ -1,8 +1,11 @@
 """Share out exact quotas among shards as a uniform shuffle would, without ranking the items themselves.
 
-The root holds every source's quota. A node hands the left half of its shards their exact share of its items by a
+The root holds the sources' quotas. A node hands the left half of its shards as many items as they have room for, by a
 multivariate hypergeometric draw, and the rest to the right half. All randomness is a hash of the seed and the node, so
 any task can be repeated.
+
+A tree serves one small group of sources. The room that each shard has for each group comes from splitting the groups'
+totals in the same way, which leaves the distribution as it is.
 """
 
 import math
@@ -13,28 +16,43 @@ from pyspark.sql import functions as F
 
 from callveil.functions.arrays import bind, total
 from callveil.scale.tasks import deal_out
-from callveil.session import materialize
+from callveil.session import store
+
+SOURCES_PER_TREE = 128
 
 _LEVELS_PER_STAGE = 6
-_KINDS_PER_PASS = 128
 # By Hoeffding's bound, a draw strays further than sqrt(20 * n) from its mean less often than a double can express.
 _TAIL_FACTOR = 20
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def split_quotas(quotas: DataFrame, shards: int, seed: int, sources_per_tree: int = SOURCES_PER_TREE) -> DataFrame:
     """Rows `(shard, source_key, first, count)`: the shard gets `count` of the source's slots, from number `first`.
 
     `quotas` holds `source_key` and `quota`. Each source's slots are given out exactly once, and the shards' totals
-    differ by at most one. A node of the tree is a row with two counters per source, whatever the quotas are.
+    differ by at most one. A node is a row with two counters for each of about `sources_per_tree` sources, however
+    many sources, shards and items there are.
     """
-    whole = F.struct("source_key", F.lit(0).cast("bigint").alias("first"), F.col("quota").cast("bigint").alias("count"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("slots"))
-    nodes = nodes.select(F.lit(0).cast("bigint").alias("shard"), F.lit(shards).cast("bigint").alias("shards"), "slots")
-    sources = quotas.count()
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _children(nodes, sources, seed)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = materialize(deal_out(nodes, "shard"))
+    if shards < 1 or sources_per_tree < 2:
+        raise ValueError("need at least one shard, and two sources per tree")
+    sources, items = quotas.agg(F.count("*"), F.zeroifnull(F.sum("quota"))).first()
+    trees = max(1, math.ceil(sources / sources_per_tree))
+    groups = quotas.groupBy(F.pmod(F.xxhash64("source_key"), F.lit(trees)).alias("tree"))
+    if trees > 1:
+        pooled = groups.agg(F.sum("quota")).toDF("source_key", "quota")
+        shares = split_quotas(pooled, shards, seed, sources_per_tree)
+        room = store(shares.withColumnRenamed("source_key", "tree"), "mix-room")
+    else:
+        least, larger = divmod(items, shards)
+        count = least + (F.col("shard") < larger).cast("bigint")
+        room = quotas.sparkSession.range(shards).toDF("shard").withColumns({"tree": F.lit(0), "count": count})
+
+    zero = F.lit(0).cast("bigint")
+    whole = F.struct("source_key", zero.alias("first"), F.col("quota").cast("bigint").alias("count"))
+    nodes = groups.agg(zero.alias("shard"), F.sort_array(F.collect_list(whole)).alias("slots"))
+    for level in reversed(range((shards - 1).bit_length())):
+        nodes = _children(nodes, room, 1 << level, F.xxhash64(F.lit(seed), F.lit(trees), F.lit(level), "tree", "shard"))
+        if level and level % _LEVELS_PER_STAGE == 0:
+            nodes = deal_out(store(nodes, "mix-nodes"), "tree", "shard")
     return nodes.select("shard", F.inline("slots")).where(F.col("count") > 0)
 
 
@@ -61,27 +79,8 @@ def hypergeometric(good: Column, bad: Column, draws: Column, salt: Column) -> Co
     return F.aggregate(F.sequence(lowest, highest), start, visit)["best"]["outcome"]
 
 
-def multivariate_hypergeometric(counts: Column, draws: Column, salt: Column, kinds: int) -> Column:
-    """How many of each of up to `kinds` kinds of items, of which there are `counts`, are among `draws` of them.
-
-    Many kinds are drawn by groups first and then within each group, so that no long list is built by appending.
-    """
-    if kinds <= _KINDS_PER_PASS:
-        return _draw_in_turn(counts, draws, salt)
-    size = math.ceil(kinds / _KINDS_PER_PASS)
-
-    def by_groups(groups: Column) -> Column:
-        shares = _draw_in_turn(F.transform(groups, total), draws, salt)
-        return F.transform(
-            shares, lambda share, n: multivariate_hypergeometric(groups[n], share, F.xxhash64(n, salt), size)
-        )
-
-    starts = F.sequence(F.lit(1), F.greatest(F.size(counts), F.lit(1)), F.lit(size))
-    return F.flatten(bind(F.transform(starts, lambda start: F.slice(counts, start, size)), by_groups))
-
-
-def _draw_in_turn(counts: Column, draws: Column, salt: Column) -> Column:
-    """One univariate draw for each kind, against the kinds after it."""
+def multivariate_hypergeometric(counts: Column, draws: Column, salt: Column) -> Column:
+    """How many of each kind of item, of which there are `counts`, are among `draws`: each against those after it."""
 
     def urn(items: Column, left_to_draw: Column, drawn: Column) -> Column:
         return F.struct(items.alias("items"), left_to_draw.alias("draws"), drawn.alias("drawn"))
@@ -94,20 +93,20 @@ def _draw_in_turn(counts: Column, draws: Column, salt: Column) -> Column:
     return F.aggregate(counts, urn(total(counts), draws, F.array().cast("array<bigint>")), draw)["drawn"]
 
 
-def _children(nodes: DataFrame, sources: int, seed: int) -> DataFrame:
-    """Split every node in two. A leaf passes everything to its right child, which is the same leaf."""
-    shard, shards, left_shards = F.col("shard"), F.col("shards"), F.shiftright("shards", 1)
-    counts, salt = F.col("slots.count"), F.xxhash64(F.lit(seed), shard, shards)
-    left_total = F.call_function("div", total(counts).cast("decimal(19)") * left_shards, shards)
+def _children(nodes: DataFrame, room: DataFrame, half: int, salt: Column) -> DataFrame:
+    """Split every node, which stands for `2 * half` shards from `shard` on. A child without items has no row."""
+    shard = F.col("shard")
+    left_halves = room.where(shard % (2 * half) < half).groupBy("tree", (shard - shard % half).alias("shard"))
+    sized = nodes.join(left_halves.agg(F.sum("count").alias("left_room")), ["tree", "shard"], "left")
 
-    def child(first_shard: Column, count: Column, share: Callable[[Column, Column], Column]) -> Column:
+    def child(first_shard: Column, share: Callable[[Column, Column], Column]) -> Column:
         slots = F.filter(F.zip_with("slots", "drawn", share), lambda own: own["count"] > 0)
-        return F.struct(first_shard.alias("shard"), count.alias("shards"), slots.alias("slots"))
+        return F.struct(first_shard.alias("shard"), slots.alias("slots"))
 
     def rest(slots: Column, drawn: Column) -> Column:
         return slots.withField("first", slots["first"] + drawn).withField("count", slots["count"] - drawn)
 
-    left = child(shard, left_shards, lambda slots, drawn: slots.withField("count", drawn))
-    right = child(shard + left_shards, shards - left_shards, rest)
-    split = nodes.withColumn("drawn", multivariate_hypergeometric(counts, left_total, salt, sources))
-    return split.select(F.inline(F.array(left, right))).where(shards > 0)
+    left = child(shard, lambda slots, drawn: slots.withField("count", drawn))
+    drawn = multivariate_hypergeometric(F.col("slots.count"), F.zeroifnull("left_room"), salt)
+    children = sized.withColumn("drawn", drawn).select("tree", F.inline(F.array(left, child(shard + half, rest))))
+    return children.where(F.size("slots") > 0)

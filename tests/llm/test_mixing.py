@@ -71,6 +71,17 @@ def test_the_tree_gives_out_every_slot_once_and_fills_shards_evenly(spark, shard
     assert sorted(totals) == list(range(shards)) and max(totals.values()) - min(totals.values()) <= 1
 
 
+def test_sources_in_many_small_trees_spread_as_under_one_uniform_shuffle(spark):
+    sources, quota, shards = 1500, 6, 3
+    quotas = spark.range(sources).select(F.col("id").cast("string").alias("source_key"), F.lit(quota).alias("quota"))
+    seen = Counter(rows(split_quotas(quotas, shards, 0, sources_per_tree=12), "shard", "count"))
+    items, room = sources * quota, sources * quota // shards
+    for count in range(1, quota + 1):
+        chance = math.comb(room, count) * math.comb(items - room, quota - count) / math.comb(items, quota)
+        for shard in range(shards):
+            assert abs(seen[shard, count] - sources * chance) <= 4 * math.sqrt(sources * chance * (1 - chance))
+
+
 def test_a_mix_of_a_hot_source_and_odd_rows(spread_spark):
     sources = ["hot"] * 5 + ["", "Z", "é", None, "\uffff", "🎵"]
     entries = [(n, prose(n, 5 + n % 20), "en", sources[n % 11]) for n in range(400)]
