@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.scale.joins import lookup
+from callveil.scale.joins import attach, lookup
 from callveil.scale.running import Ordering
 from callveil.scale.tasks import extend_rows
 from callveil.session import store
@@ -70,34 +70,51 @@ def rotate_perspectives(
     are one dialogue. Repeated rows count once. Null turn numbers come last, and equal ones are ordered by speaker and
     then by the MD5 of the text.
     """
-    text = F.coalesce("text", F.lit(""))
-    place = F.struct(
-        F.struct("conv_id").alias("dialogue"),
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.col(speaker).cast("string").alias("speaker"),
-        F.unhex(F.md5(text)).alias("digest"),
-    )
-    turns = conversations.select(place.alias("place"), text.alias("text"))
-
-    # Parts are worked out on rows without text, so that a dialogue of any length stays spread over the cluster.
-    order = Ordering("dialogue", ["place"])
-    sizes = store(turns.select("place.dialogue", "place", F.length("text").alias("chars")).distinct(), "chat-turns")
-    placed = order.sum_before(order.arrange(sizes), F.col("chars") + _MARKUP_CHARS, "before")
-    part = F.floor(F.col("before") / part_chars).alias("part")
-    placed = store(placed.select("dialogue", "place", part), "chat-parts")
-    speakers = placed.select("dialogue", F.col("place.speaker").alias("perspective"))
-    participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
-    views = lookup(placed.select("dialogue", "part").distinct(), participants, "dialogue", ["part"], "inner")
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    spoken = F.transform(in_order, lambda turn: F.struct(turn["place"]["speaker"].alias("speaker"), turn["text"]))
-    texts = turns.dropDuplicates(["place"]).join(placed, "place")
-    parts = texts.groupBy("dialogue", "part").agg(spoken.alias("turns")).join(views, ["dialogue", "part"])
+    if part_chars < 1:
+        raise ValueError("part_chars must be positive")
+    said = F.struct("turn", F.col(speaker).cast("string").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = conversations.select(F.struct("conv_id").alias("dialogue"), said.alias("said"))
+    turns = turns.withColumn("chars", F.length("said.text") + _MARKUP_CHARS)
+
+    # A dialogue that fits one part is gathered by a single shuffle. Only the others need their turns placed first.
+    totals = turns.groupBy("dialogue").agg(F.sum("chars").alias("total"))
+    marked = attach(turns, store(totals.where(F.col("total") > part_chars), "long-chats"), "dialogue", ["said"])
+    whole = _gather(marked.where(F.col("total").isNull()).withColumn("part", F.lit(0).cast("bigint")))
+    views = whole.withColumn("perspective", F.explode(F.array_distinct("turns.speaker")))
+    views = views.unionByName(_views_in_parts(marked.where(F.col("total").isNotNull()), part_chars))
     return extend_rows(
-        parts.select("dialogue.conv_id", "perspective", "part", "turns"),
+        views.where(F.col("perspective") != SYSTEM).select("dialogue.conv_id", "perspective", "part", "turns"),
         template.render,
         ["turns", "perspective"],
         "n_turns int, text string, mask array<struct<start int, end int>>",
         drop=["turns"],
     )
+
+
+def _place(said: Column) -> Column:
+    """What orders the turns of a dialogue and tells them apart, without their text."""
+    fields = {
+        "unnumbered": said["turn"].isNull(),
+        "turn": said["turn"],
+        "speaker": said["speaker"],
+        "digest": F.unhex(F.md5(said["text"])),
+    }
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("place")
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    """One row for each `dialogue` and `part`, with its distinct `turns` in order."""
+    placed = F.transform(F.collect_set("said"), lambda said: F.struct(_place(said), said.alias("said")))
+    return turns.groupBy("dialogue", "part").agg(F.sort_array(placed)["said"].alias("turns"))
+
+
+def _views_in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Every part of long dialogues, once for each speaker. No task holds more of a dialogue than a few parts."""
+    distinct = store(turns.select("dialogue", "said", "chars").distinct().select("*", _place(F.col("said"))), "turns")
+    order = Ordering("dialogue", ["place"])
+    placed = order.sum_before(order.arrange(distinct.drop("said")), F.col("chars"), "before")
+    part = F.floor(F.col("before") / part_chars).alias("part")
+    placed = store(placed.select("dialogue", "place", part), "chat-parts")
+    speakers = placed.select("dialogue", F.col("place.speaker").alias("perspective")).distinct()
+    views = lookup(placed.select("dialogue", "part").distinct(), speakers, "dialogue", ["part"], "inner")
+    return _gather(distinct.join(placed, ["dialogue", "place"])).join(views, ["dialogue", "part"])
