@@ -2,8 +2,8 @@
 
 Each rule is a score that grows as a text gets worse, with a fixed grid of possible cutoffs. On a labelled holdout,
 every stratum, rule and cutoff gets an exact binomial (Clopper-Pearson) upper bound on its false rejection rate. A
-Bonferroni correction makes all these bounds hold together, so cutoffs may be chosen freely as long as their bounds add
-up to no more than the allowed rate. See Angelopoulos et al., "Learn then Test" (2021).
+weighted Bonferroni correction makes all these bounds hold together, so cutoffs may be chosen freely as long as their
+bounds add up to no more than the allowed rate. See Angelopoulos et al., "Learn then Test" (2021).
 """
 
 import math
@@ -37,7 +37,7 @@ _BYTE_CLASSES = {
     "n_capitals": list(string.ascii_uppercase.encode()),
     "n_non_letters": list((string.punctuation + string.digits).encode()),
 }
-COUNTS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")
 
 # A rule's score is one count divided by another.
 RULES = {
@@ -46,6 +46,7 @@ RULES = {
     "non_letter_share": ("n_non_letters", "word_chars"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "long_words": ("word_chars", "n_words"),
     "short_words": ("n_words", "word_chars"),
 }
@@ -113,10 +114,10 @@ def select_cutoffs(signals: DataFrame, labels: DataFrame, guarantee: Guarantee =
     passing = signals.where(~F.col("base_failed")).select("key.*", "stratum", "steps")
     trials = passing.join(known, "doc_id").groupBy("stratum", F.col("text_hash").alias("key"), "steps")
     holdout = store(trials.agg(F.max("good").alias("good")), "quality-holdout")
-    hypotheses = max(1, holdout.select("stratum").distinct().count()) * len(RULES) * len(_STEPS)
+    families = max(1, holdout.select("stratum").distinct().count()) * len(RULES)
 
     def next_cutoff(histogram: pd.DataFrame) -> pd.DataFrame:
-        return _best_certified_cutoff(histogram, guarantee, (1 - guarantee.confidence) / hypotheses)
+        return _best_certified_cutoff(histogram, guarantee, (1 - guarantee.confidence) / families)
 
     chosen = None
     judged = holdout.withColumns({"failed_rules": F.array(), "spent": F.lit(0.0)})
@@ -129,6 +130,15 @@ def select_cutoffs(signals: DataFrame, labels: DataFrame, guarantee: Guarantee =
     return chosen
 
 
+def nested_upper_bound(lost: int, trials: int, level: float) -> float:
+    """A bound on a cutoff's false rejection that fails for any cutoff of its rule with chance `level` at most.
+
+    Half of `level` is shared evenly among the grid. The other half is shared among the possible numbers of lost
+    documents, the small ones first: cutoffs are nested, so all that lose equally many are a single hypothesis.
+    """
+    return binomial_upper_bound(lost, trials, level / 2 / min(len(_STEPS), (lost + 1) * (lost + 2)))
+
+
 def binomial_upper_bound(events: int, trials: int, level: float) -> float:
     """The largest rate under which at most `events` in `trials` still has probability `level` (at most one half)."""
     if events >= trials:
@@ -189,7 +199,7 @@ def _best_certified_cutoff(histogram: pd.DataFrame, guarantee: Guarantee, level:
             if gain > 0 and lost < allowed * n_good:
                 options.append((gain, -place, step, rule, int(lost)))
     for _, _, step, rule, lost in sorted(options, reverse=True):
-        if (bound := binomial_upper_bound(lost, n_good, level)) <= allowed:
+        if (bound := nested_upper_bound(lost, n_good, level)) <= allowed:
             return pd.DataFrame([(stratum, rule, step, 2 ** (step / _STEPS_PER_DOUBLING), n_good, lost, bound)])
     return pd.DataFrame()
 
@@ -199,12 +209,14 @@ def _count(texts: Texts) -> dict:
     byte_counts = np.stack([np.bincount(texts.data[start:end], minlength=256) for start, end in bounds])
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts]
     owners, words = _numbered_words(texts)
+    like_next = (words[:-1] == words[1:]) & (owners[:-1] == owners[1:])
     return {
         **{name: byte_counts[:, members].sum(axis=1) for name, members in _BYTE_CLASSES.items()},
         "n_lines": [len(own) for own in lines],
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_words": np.bincount(owners, minlength=len(texts)),
         "n_repeat_words": np.bincount(owners[_in_repeated_window(owners, words)], minlength=len(texts)),
+        "n_stutters": np.bincount(owners[:-1][like_next], minlength=len(texts)),
     }
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from callveil.llm.quality import (
     binomial_upper_bound,
     drop_low_quality,
     judge_quality,
+    nested_upper_bound,
     quality_signals,
     select_cutoffs,
 )
@@ -47,6 +49,22 @@ def test_the_binomial_bound_is_exact(events, trials):
     assert chance == pytest.approx(0.001) and binomial_upper_bound(trials, trials, 0.001) == 1
 
 
+def test_the_bounds_of_all_cutoffs_of_a_rule_hold_together():
+    trials, level, rates = 200, 0.2, np.geomspace(0.002, 0.6, 57)
+    bounds = np.array([nested_upper_bound(lost, trials, level) for lost in range(trials + 1)])
+    lost = (np.random.default_rng(0).random((3000, trials, 1)) < rates).sum(axis=1)
+    assert 0 < (bounds[lost] < rates).any(axis=1).mean() <= level
+    assert bounds[0] < binomial_upper_bound(0, trials, level / len(rates))
+
+
+def test_each_kind_of_junk_gets_a_cutoff_of_its_own(spark):
+    stuttering = [" ".join(f"{word} {word}" for word in prose(-n, 20).split()) for n in range(1, 11)]
+    texts = [*stuttering, *(with_symbols(n, 60) for n in range(10)), *(prose(n, 40) for n in range(280))]
+    labels = spark.createDataFrame([(n, int(n >= 20)) for n in range(len(texts)) if n >= 20 or n % 2], LABELS)
+    failed = dict(judge_quality(documents(spark, texts), labels).select("doc_id", "failed_rules").collect())
+    assert [failed[n] for n in range(len(texts))] == [["stutter_share"]] * 10 + [["symbols_per_word"]] * 10 + [[]] * 280
+
+
 def test_counts_of_odd_rows(spark):
     dice, twice = random.Random(1), "a b c d e " * 2
     texts = [*ODD_TEXTS, twice + prose(1, 40), twice + prose(1, 39), "a b c d e", "a b c d e", prose(2, 70_000)]
