@@ -1,5 +1,6 @@
 """How the operators tell documents apart, so that they can decide on slim rows and leave the texts where they are."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,18 @@ def document_key(table: str = "") -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("key")
 
 
+def stored_order(docs: DataFrame) -> Column:
+    """What sorts the rows of a Parquet table as they were written. Rows from anywhere else sort by `doc_id`."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+        # Spark numbers the files of a table, and a longer name holds a larger number.
+        place = F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
+        docs.select(place)
+    except AnalysisException:
+        return F.col("doc_id")
+    return place
+
+
 def join_documents(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with slim rows that hold their `key`. The two sides are named `docs` and `decisions`."""
     slim = broadcast_if_small(store(decisions, "decisions")).alias("decisions")

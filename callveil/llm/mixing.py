@@ -18,6 +18,8 @@ from callveil.scale.joins import attach
 from callveil.scale.running import Ordering
 from callveil.session import parallelism, store
 
+_SHARDS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -58,7 +60,7 @@ class MixPlan:
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "source", shards)
 
     def apply(self, docs: DataFrame, place: str | None = None) -> DataFrame:
-        """The rows of `docs`, with all their columns, once per draw. A shard lies in order in one partition.
+        """The rows of `docs`, with all their columns, once per draw, in the order of shard and position.
 
         If `place` is given, a column of that name holds each row's `shard` and `position`.
         """
@@ -68,8 +70,9 @@ class MixPlan:
         copies = join_documents(distinct, slots).select(F.struct("docs.*").alias("row"), F.inline("decisions.slots"))
         own = copies.where(_source_key(F.col("row.source")) == F.col("source_key"))
         places = [F.struct("shard", "position").alias(place)] if place else []
-        # Shards are equally large, so dealing them out in turn is more even than hashing them.
-        dealt = own.repartitionById(min(self.shards, parallelism(docs.sparkSession)), F.col("shard").cast("int"))
+        # Shards are equally large, so even ranges of them need no sampling.
+        tasks = min(self.shards, max(parallelism(docs.sparkSession), self.shards // _SHARDS_PER_TASK))
+        dealt = own.repartitionById(tasks, F.floor(F.col("shard") * tasks / self.shards).cast("int"))
         return dealt.sortWithinPartitions("shard", "position").select("row.*", *places)
 
 

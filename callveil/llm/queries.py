@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callveil.llm.chat import rotate_perspectives
@@ -100,12 +100,15 @@ def plan_standard_mix(docs: DataFrame) -> MixPlan:
     return plan_mix(docs, F.col("source_rank") % 3 + 1)
 
 
-def write_and_check_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def write_and_check_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None, order_by: Column | str = "doc_id"
+) -> DataFrame:
     """Write a token store and read back each document's `start`, `n_tokens` and `ids_crc32`.
 
     By default the store is new in the shared folder, and the variable `TOKENIZER_DIR` says where the vocabulary is.
     """
     folder = folder or fresh_folder(docs.sparkSession, "tokens")
     tokens = TokenStore(docs.sparkSession, folder)
-    tokens.write(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id=0)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokens.write(docs, vocabulary, end_id=0, order_by=order_by)
     return tokens.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -1,6 +1,6 @@
 """Token ids in binary files from which any token can be read without decoding its neighbours.
 
-A store is a folder. `manifest` is a Parquet table that lists the files below `files`, each with the place of its first
+A store is a folder. `manifest` is a Parquet `Table` that lists the files below `files` with the place of their first
 token in the whole corpus. A file is `MAGIC` followed by sections, each a byte count of 8 bytes and that many bytes,
 padded to a multiple of 8. All numbers are little-endian. The sections are the documents' ids (int64), whether each id
 is null (one byte), where each document starts and the last one ends (int64), and those of `dac.DirectCodes`.
@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callveil.llm.dac import DirectCodes
@@ -27,11 +27,11 @@ from callveil.scale.joins import lookup
 from callveil.scale.running import Ordering
 from callveil.scale.tasks import deal_out
 from callveil.session import materialize, qualify
+from callveil.sinks.tables import Table
 
 MAGIC = b"DACTOK01"
 FILE_TOKENS = 1 << 22
 
-_MANIFEST = "file string, first_token bigint, n_tokens bigint, n_documents bigint"
 _WRITTEN = "file string, n_tokens bigint, n_documents bigint, task bigint, sequence bigint"
 _TOKENS_PER_LOT = 1 << 17
 
@@ -70,36 +70,36 @@ class TokenStore:
     """The tokenized corpus in `folder`, which all executors can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, qualify(spark, folder)
-        self._files = ObjectFolder(f"{self._folder}/files")
+        self._spark, folder = spark, qualify(spark, folder)
+        self._files, self._manifest = ObjectFolder(f"{folder}/files"), Table(spark, f"{folder}/manifest")
 
     def write(
         self,
         docs: DataFrame,
         tokenizer_file: str,
         end_id: int = 0,
-        order_by: str = "doc_id",
+        order_by: Column | str = "doc_id",
         file_tokens: int = FILE_TOKENS,
     ) -> None:
-        """Fill a new store with the whole `text` of each row of `docs`, then `end_id`, in rising order of `order_by`.
+        """Fill the store with the whole `text` of each row of `docs`, then `end_id`, in rising order of `order_by`.
 
         A null or empty text is `end_id` alone. Repeated rows are written as often as they occur. Nulls come last, and
         a hash of the text breaks ties. A file holds about `file_tokens`; a longer document is not split. Files are
-        named by their content and count only once the manifest lists them, so tasks can be retried.
+        named by their content and count only once the manifest lists them, so a task or a whole write can be repeated.
         """
         encoder = per_worker(self._spark, partial(PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
-        place = F.struct(F.col(order_by).isNull(), F.col(order_by), F.xxhash64("text")).alias("place")
+        place = F.struct(F.isnull(order_by), order_by, F.xxhash64("text")).alias("place")
         rows = docs.select(place, F.col("doc_id").cast("bigint"), "text").repartitionByRange("place")
         task = partial(_write_files, files=self._files, encoder=encoder, end_id=end_id, file_tokens=file_tokens)
         written = rows.sortWithinPartitions("place").drop("place").mapInArrow(task, _WRITTEN)
         in_order = Ordering("all", ["task", "sequence"])
         arranged = in_order.arrange(materialize(written).withColumn("all", F.lit(0)))
         listed = in_order.sum_before(arranged, F.col("n_tokens"), "first_token")
-        listed.select("file", "first_token", "n_tokens", "n_documents").write.parquet(f"{self._folder}/manifest")
+        self._manifest.refresh(listed.select("file", "first_token", "n_tokens", "n_documents"))
 
     def manifest(self) -> DataFrame:
         """One row for each file."""
-        return self._spark.read.schema(_MANIFEST).parquet(f"{self._folder}/manifest")
+        return self._manifest.read()
 
     def documents(self) -> DataFrame:
         """Read the files: `doc_id`, `start` in the corpus, `n_tokens`, and `ids` as little-endian 32-bit numbers."""

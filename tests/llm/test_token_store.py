@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from callveil.llm import token_store
 from callveil.llm.dac import DirectCodes
+from callveil.llm.documents import stored_order
 from callveil.llm.mixing import Recipe, plan_mix
 from callveil.llm.queries import TOKENIZER_FILE, token_checksums
 from callveil.llm.texts import Texts
@@ -92,10 +93,15 @@ def test_a_store_of_odd_rows_survives_tasks_that_die_after_writing(spread_spark,
 
 def test_a_store_can_keep_the_order_of_a_mix(spark, tmp_path):
     docs = documents(spark, [prose(n, 10) for n in range(40)])
-    plan, store = plan_mix(docs, F.lit(1), Recipe(2, block_words=20, shard_blocks=8)), TokenStore(spark, str(tmp_path))
-    store.write(plan.apply(docs, place="place"), vocabulary(), order_by="place")
-    drawn = plan.draws.orderBy("shard", "position").select("key.doc_id")
-    assert store.documents().orderBy("start").select("doc_id").collect() == drawn.collect()
+    plan, store = plan_mix(docs, F.lit(1), Recipe(2, block_words=20, shard_blocks=3)), TokenStore(spark, str(tmp_path))
+    plan.apply(docs, place="place").withColumn("_metadata", F.lit(0)).write.parquet(f"{tmp_path}/mix")
+    mixed = spark.read.parquet(f"{tmp_path}/mix")
+    drawn = plan.draws.orderBy("shard", "position").select("key.doc_id").collect()
+    unstored = spark.createDataFrame(mixed.toArrow())
+    cases = [(mixed, "place", drawn), (mixed, stored_order(mixed), drawn)]
+    for table, order, expected in [*cases, (unstored, stored_order(unstored), sorted(drawn))]:
+        store.write(table, vocabulary(), order_by=order)
+        assert store.documents().orderBy("start").select("doc_id").collect() == expected
 
 
 def test_an_empty_table(spark, tmp_path):
