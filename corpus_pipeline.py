@@ -1,12 +1,18 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize."""
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callveil.llm.decontamination import drop_contaminated
+from callveil.llm.documents import stored_order
 from callveil.llm.quality import drop_low_quality
 from callveil.llm.queries import plan_standard_mix, read_table, write_and_check_tokens
 from callveil.llm.simhash import drop_near_duplicates
-from callveil.session import store
+from callveil.session import build_session, store
+from callveil.sinks.outputs import Outputs
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_standard_mix(docs).apply(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return the place and checksum of every document in them."""
-    return write_and_check_tokens(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token files in the shuffled order of the mix, and return every document's place and checksum."""
+    return write_and_check_tokens(docs, folder, order_by=stored_order(docs))
 
 
 STAGES = [
@@ -49,3 +55,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, outputs: Outputs) -> dict[str, int]:
+    """Like `run`, but into a job's output folder, and return how many documents each stage has passed on.
+
+    Each result is a table named for its stage, and the token store is the subfolder `tokens`. After a stop, a run
+    with the same folder goes on behind the last complete stage.
+    """
+    stages = dict(STAGES, token_output=partial(write_tokens, folder=f"{outputs.root}/tokens"))
+    docs, counts = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in stages.items():
+        table = outputs.table(name)
+        docs = table.read() if table.exists() else table.append(stage(spark, docs, sf_dir))
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="output folder; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, count in build(spark, options.corpus, Outputs(spark, options.out)).items():
+        print(f"{name}: {count} documents")
+
+
+if __name__ == "__main__":
+    main()
