@@ -7,7 +7,10 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
+from callveil.llm.token_store import TokenStore
 from callveil.session import store
 from tests.compare import rows
 from tests.llm.corpus import documents, prose, with_clashes
@@ -30,17 +33,35 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     folder = lay_out(spark, tmp_path, clean + junk + copies + leaks, labels, [(1, item)])
 
     first = docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = []
+    orders = []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == first.columns
         docs = store(stage(spark, docs, folder), name)
-        ids.append(Counter(doc_id for (doc_id,) in rows(docs, "doc_id")))
+        orders.append([row.doc_id for file in sorted(docs.inputFiles()) for row in spark.read.parquet(file).collect()])
+    ids = list(map(Counter, orders))
     for found, expected in zip(ids, [clean + copies + leaks, clean + leaks, clean]):
         assert found == Counter(entry[0] for entry in expected)
     # The big source weighs 1 and the null source 2, so half of the first is taken, and the second twice.
     assert Counter((doc_id % 3 > 0, count) for doc_id, count in ids[3].items()) == {(True, 1): 200, (False, 2): 200}
-    written = sorted(rows(docs, "doc_id", "start", "n_tokens"))
-    assert ids[4] == ids[3] and [row[1] for row in written] == [0, *accumulate(row[2] for row in written)][:-1]
+    starts, sizes, written = map(list, zip(*sorted(rows(docs, "start", "n_tokens", "doc_id"))))
+    assert written == orders[3] != sorted(written) and starts == [0, *accumulate(sizes)][:-1]
+
+
+def test_a_stopped_build_resumes_behind_its_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    arguments = [lay_out(spark, tmp_path, [None, *(prose(n % 30, 40) for n in range(33))], [], []), f"{tmp_path}/out"]
+    write_tokens = corpus_pipeline.write_tokens
+
+    def stop_after_writing(*inputs, folder):
+        write_tokens(*inputs, folder=folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "write_tokens", stop_after_writing)
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    corpus_pipeline.main(arguments)
+    assert [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()] == [33, 30, 30, 30, 30]
+    assert sorted(rows(TokenStore(spark, f"{tmp_path}/out/tokens").documents(), "doc_id")) == [*zip(range(1, 31))]
 
 
 def test_an_empty_corpus(spark, tmp_path):
