@@ -7,12 +7,13 @@ from callveil import vocabulary as v
 from callveil.functions.arrays import once
 from callveil.functions.keys import escapes_root
 from callveil.functions.times import valid_intervals
+from callveil.scale.repeats import drop_repeats
 from callveil.scale.running import Ordering
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a request. Works on streams too."""
-    return requests.dropDuplicates(["request_id"])
+    return drop_repeats(requests, "request_id")
 
 
 def validate_mute_requests(requests: DataFrame) -> DataFrame:

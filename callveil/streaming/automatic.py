@@ -25,6 +25,7 @@ from callveil.plans.analyzing import follow_up
 from callveil.plans.muting import check_mutable, mute_reported
 from callveil.plans.protecting import Protection, is_failure
 from callveil.scale.joins import lookup
+from callveil.scale.repeats import drop_repeats
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
@@ -47,7 +48,7 @@ def _on_records(
             lambda: outputs.table("event_quarantine").append(rejected, number),
         )
 
-    records = unpack_deliveries(deliveries.dropDuplicates(["delivery_id"]))
+    records = unpack_deliveries(drop_repeats(deliveries, "delivery_id"))
     return start_stream(records, outputs.table("records"), outputs, on_batch, every)
 
 

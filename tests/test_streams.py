@@ -20,12 +20,14 @@ from callveil.plans.muting import mute_recordings
 from callveil.plans.protecting import Protection, calls_from_audio, describe_protected
 from callveil.queries import BOTH_CHANNELS, dry_run_transport
 from callveil.queries.sql import statement
+from callveil.scale.repeats import drop_repeats
 from callveil.settings import Settings
 from callveil.sinks.tables import KeyedTable, Table
 from callveil.sources.buckets import FolderBucket
 from callveil.sources.folders import watch_recordings, watch_transcript_files
 from callveil.sources.warehouse import Warehouse
 from callveil.streaming import automatic, events, folders, live
+from callveil.streaming.runner import start_stream
 from tests import awkward
 from tests.builders import arrival, at, delivery, hum, land, recording, spoken, stored, tag, transcript, upload, wav
 from tests.compare import ask_duckdb, assert_same_rows, files_in, rows
@@ -76,6 +78,18 @@ def assert_matches(frame, data_dir, name):
     assert_same_rows(frame.select(*expected.column_names), expected)
 
 
+def test_a_flood_of_one_delivery_is_thinned_before_it_reaches_the_state(spark, tmp_path, outputs):
+    flood, others = delivery(1, upload("a.wav")), [delivery(2, upload("b.wav")), (None, at(0), None)]
+    landing = outputs.table("deliveries")
+    for wave in ([flood] * 30_000 + others * 2, [flood, (3, at(5), "")]):
+        land(tmp_path / "feed", "object_events", wave)
+        deliveries = Warehouse(spark, str(tmp_path / "feed")).stream("object_events")
+        stream = start_stream(drop_repeats(deliveries, "delivery_id"), landing, outputs)
+        stream.awaitTermination()
+        assert 0 < stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows(landing.read()) == sorted([flood, *others, (3, at(5), "")], key=repr)
+
+
 def test_auto_transcribe(in_waves, static, outputs):
     in_waves("object_events", lambda new: automatic.start_auto_transcribe(new, static.audio_bucket(), outputs), "jobs")
     outcomes = outputs.table("upload_outcomes").read()
