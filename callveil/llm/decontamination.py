@@ -2,11 +2,11 @@
 
 By the q-gram lemma, a passage of `n` characters and a copy of it with `k` edits share at least `n + 1 - q * (k + 1)`
 substrings of length `q`, all on `k + 1` neighbouring diagonals. So shared q-grams are counted in overlapping bands of
-diagonals, and only the bands that reach the bound are aligned. No match within the edit budget is lost. See Rasmussen,
-Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
+diagonals, over a window that slides along each band, and only the passages that reach the bound are aligned. No match
+within the edit budget is lost. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all
+epsilon-matches over a given length" (2006).
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.llm.documents import document_key, drop_documents
-from callveil.llm.texts import Texts, lot_bounds, map_texts, offsets_of, per_worker, ragged_range, window_hashes
+from callveil.llm.texts import SPACE, Texts, lot_bounds, map_texts, offsets_of, per_worker, ragged_range, window_hashes
 from callveil.scale.running import Ordering
 from callveil.session import materialize
 
-PASSAGES_PER_PASS = 30_000
+# About one passage starts at each character of the benchmark.
+PASSAGES_PER_PASS = 1_000_000
 
 _LETTERS_MARKS_AND_NUMBERS = "LMN"
+_SYMBOL_BYTES = 4
+_STARTS_PER_SECTION = 1 << 12
 _FILTER_BITS = 24
 _HITS_PER_STEP = 1 << 20
 _ALIGNMENTS_PER_STEP = 1 << 12
@@ -32,20 +35,22 @@ _ALIGNMENTS_PER_STEP = 1 << 12
 class Matching:
     """What counts as a leak: a passage of a benchmark item, with at most `max_edit_rate` edits per character.
 
-    Passages have `passage_chars` characters and start every `stride`, with one more at the item's end. A shorter item
-    is one passage. An item under `min_chars` would match by chance and is not searched for. A passage of `n`
-    characters is allowed fewer than `n / q` edits, beyond which no q-gram need survive.
+    Any `passage_chars` consecutive characters are a passage, and so are any `passage_words` consecutive words that take
+    fewer characters. A shorter item is a passage too. An item under `min_chars` would match by chance and is not
+    searched for. A passage of `n` characters is allowed fewer than `n / q` edits, beyond which no q-gram need survive.
     """
 
     passage_chars: int = 80
-    stride: int = 20
+    passage_words: int = 13
     max_edit_rate: float = 0.075
     q: int = 10
     min_chars: int = 30
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.stride >= 1 and self.max_edit_rate >= 0):
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars, a positive stride and no negative edit rate")
+        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.max_edit_rate >= 0):
+            raise ValueError("need 1 <= q <= min_chars <= passage_chars and no negative edit rate")
+        if self.q >= 2 * self.passage_words:
+            raise ValueError("need q < 2 * passage_words, so that a passage of one-letter words holds a q-gram")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths."""
@@ -63,20 +68,21 @@ def find_leaks(
     in code points and exact to within the edit budget.
 
     Null and empty texts match nothing. Null ids are ids like any other, and repeated rows on either side count once.
-    The benchmark is broadcast in blocks of `passages_per_pass`, each one scan of the documents, which never move.
+    The benchmark is broadcast in blocks of about `passages_per_pass`, each one scan of the documents, which never move.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
-    passages = map_texts(items, partial(_cut_passages, matching=matching), "passage binary").distinct()
-    order = Ordering("all", ["item_id", "passage"])
-    numbered = materialize(order.sum_before(order.arrange(passages.withColumn("all", F.lit(0))), F.lit(1), "number"))
+    sections = map_texts(items, partial(_cut_sections, matching=matching), "section binary").distinct()
+    order, size = Ordering("all", ["item_id", "section"]), F.floor(F.length("section") / _SYMBOL_BYTES)
+    numbered = order.sum_before(order.arrange(sections.withColumn("all", F.lit(0))), size, "number")
+    numbered = materialize(numbered.withColumn("block", F.floor(F.col("number") / passages_per_pass)))
     corpus = docs.select(document_key(), "text")
 
     def search(block: int) -> DataFrame:
-        wanted = numbered.where(F.floor(F.col("number") / passages_per_pass) == block).select("item_id", "passage")
+        wanted = numbered.where(F.col("block") == block).select("item_id", "section")
         index = per_worker(docs.sparkSession, partial(_PassageIndex, wanted.toArrow().to_pydict(), matching))
         return map_texts(corpus, lambda texts: index().search(texts), "item_id bigint, edits int, start int, end int")
 
-    blocks = range(max(1, math.ceil(numbered.count() / passages_per_pass)))
+    blocks = sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]
     leaks = (
         reduce(DataFrame.union, map(search, blocks))
         .groupBy("key", "item_id")
@@ -90,38 +96,60 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return drop_documents(docs, find_leaks(docs, benchmark, matching))
 
 
-def _cut_passages(items: Texts, matching: Matching) -> dict:
+def _cut_sections(items: Texts, matching: Matching) -> dict:
+    """The folded items in sections of bounded length, which overlap so that every passage lies within one.
+
+    A section has one more symbol on either side, which tells whether it starts and ends with a whole word.
+    """
     folded, _ = items.fold(_LETTERS_MARKS_AND_NUMBERS)
-    rows, passages = [], []
+    rows, sections = [], []
     for row in np.flatnonzero(folded.lengths - 2 >= matching.min_chars):
-        symbols = folded.slice(row, row + 1).data[1:-1]
-        last = max(0, len(symbols) - matching.passage_chars)
-        for start in (*range(0, last, matching.stride), last):
+        symbols = folded.slice(row, row + 1).data
+        last = max(0, len(symbols) - 2 - matching.passage_chars)
+        for start in range(0, last + 1, _STARTS_PER_SECTION):
             rows.append(row)
-            passages.append(symbols[start : start + matching.passage_chars].tobytes())
-    return {"row": np.array(rows, np.int64), "passage": passages}
+            sections.append(symbols[start : start + _STARTS_PER_SECTION + matching.passage_chars + 1].tobytes())
+    return {"row": np.array(rows, np.int64), "section": sections}
+
+
+def _list_passages(sections: Texts, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The start in `sections.data` and the length of every passage, ordered by start."""
+    widths = np.minimum(sections.lengths - 2, matching.passage_chars)
+    counts = sections.lengths - 1 - widths
+    spaces = np.flatnonzero(sections.data == SPACE)
+    before, after = spaces[: -matching.passage_words], spaces[matching.passage_words :]
+    spans = after - before - 1
+    shorter = (sections.owners(before) == sections.owners(after)) & (spans < widths[sections.owners(before)])
+    starts = np.concatenate([ragged_range(sections.offsets[:-1] + 1, counts), before[shorter] + 1])
+    lengths = np.concatenate([np.repeat(widths, counts), spans[shorter]])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], lengths[order]
 
 
 class _PassageIndex:
-    """The q-grams of one block of benchmark passages."""
+    """The q-grams of one block of benchmark sections, each once, by its place."""
 
     def __init__(self, block: dict[str, list], matching: Matching):
-        symbols = np.frombuffer(b"".join(block["passage"]), np.uint32)
-        self._passages = Texts(symbols, offsets_of([len(passage) for passage in block["passage"]]) // symbols.itemsize)
-        self._items, self._lengths, self._q = np.array(block["item_id"], object), self._passages.lengths, matching.q
+        symbols = np.frombuffer(b"".join(block["section"]), np.uint32)
+        sections = Texts(symbols, offsets_of(np.fromiter(map(len, block["section"]), np.int64)) // _SYMBOL_BYTES)
+        self._sections, self._items, self._q = sections, np.array(block["item_id"], object), matching.q
+        self._starts, self._lengths = _list_passages(sections, matching)
         self._budgets = matching.budget(self._lengths)
         self._needed = self._lengths + 1 - matching.q * (self._budgets + 1)
+        self._least_needed = np.minimum.reduceat(self._needed, np.searchsorted(self._starts, sections.offsets[:-1]))
         # A band is two neighbouring strips of diagonals, so the diagonals of any one match lie within a band.
         self._strip = int(self._budgets.max(initial=0)) + 1
+        self._window = matching.passage_chars - matching.q
         self._reach = matching.passage_chars + 2 * self._strip
+        self._gap = int(sections.lengths.max(initial=0)) + 2 * self._strip
 
-        places = ragged_range(self._passages.offsets[:-1], self._lengths - matching.q + 1)
+        places = ragged_range(sections.offsets[:-1] + 1, sections.lengths - 1 - matching.q)
         hashes = window_hashes(symbols, matching.q)[places]
         places = places[np.argsort(hashes)]
         self._grams, counts = np.unique(hashes, return_counts=True)
         self._postings = offsets_of(counts)
-        self._passage_of = self._passages.owners(places).astype(np.int32)
-        self._offset_of = (places - self._passages.offsets[self._passage_of]).astype(np.int32)
+        self._section_of = sections.owners(places).astype(np.int32)
+        self._offset_of = (places - sections.offsets[self._section_of]).astype(np.int32)
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[_top_bits(self._grams)] = True
 
@@ -129,19 +157,16 @@ class _PassageIndex:
         """The verified matches in a lot of documents."""
         folded, origins = texts.fold(_LETTERS_MARKS_AND_NUMBERS)
         verified = [
-            self._align(folded, *bands[:, first : first + _ALIGNMENTS_PER_STEP])
-            for bands in self._promising_bands(folded)
-            for first in range(0, bands.shape[1], _ALIGNMENTS_PER_STEP)
+            _merge_matches(self._align(folded, *candidates[:, first : first + _ALIGNMENTS_PER_STEP]))
+            for candidates in self._candidates(folded)
+            for first in range(0, candidates.shape[1], _ALIGNMENTS_PER_STEP)
         ]
-        rows, passages, edits, ends = np.hstack([np.empty((4, 0), np.int64), *verified])
-        start, end = (
-            origins[np.clip(place, folded.offsets[rows] + 1, folded.offsets[rows + 1] - 1)]
-            for place in (ends - self._lengths[passages], ends)
-        )
-        return {"row": rows, "item_id": self._items[passages], "edits": edits, "start": start, "end": end}
-
-    def _promising_bands(self, folded: Texts) -> Iterator[np.ndarray]:
-        """The document, passage and lowest diagonal of each band with as many shared q-grams as the lemma asks."""
+        rows, sections, edits, *bounds = np.hstack([np.empty((5, 0), np.int64), *verified])
+        start, end = origins[np.clip(bounds, folded.offsets[rows] + 1, folded.offsets[rows + 1] - 1)]
+        return {"row": rows, "item_id": self._items[sections], "edits": edits, "start": start, "end": end}
+
+    def _candidates(self, folded: Texts) -> Iterator[np.ndarray]:
+        """The document, passage and lowest diagonal wherever a band has as many shared q-grams as the lemma asks."""
         hashes = window_hashes(folded.data, self._q)
         places = np.flatnonzero(self._filter.take(_top_bits(hashes)))
         grams = np.searchsorted(self._grams, hashes[places]).clip(max=len(self._grams) - 1)
@@ -149,37 +174,74 @@ class _PassageIndex:
         places, grams = places[shared], grams[shared]
         counts = self._postings[grams + 1] - self._postings[grams]
         # Documents are moved apart, so that no band holds diagonals of two of them.
-        gaps = self._reach * np.arange(1, len(folded) + 1)
+        gaps = self._gap * np.arange(1, len(folded) + 1)
         spaced = places + gaps[folded.owners(places)]
         for first, stop in lot_bounds(offsets_of(counts), _HITS_PER_STEP):
             step = slice(first, np.searchsorted(places, places[stop - 1] + self._reach))
             hits = ragged_range(self._postings[grams[step]], counts[step])
             diagonals = np.repeat(spaced[step], counts[step]) - self._offset_of[hits]
-            strips = self._passage_of[hits].astype(np.int64) << 32 | diagonals // self._strip
-            strips, totals = np.unique(strips, return_counts=True)
-            totals[:-1] += np.where(np.diff(strips) == 1, totals[1:], 0)
-            passages, lowest = np.divmod(strips[totals >= self._needed[strips >> 32]], 1 << 32)
-            rows = np.searchsorted(folded.offsets[:-1] + gaps - self._reach, lowest * self._strip, side="right") - 1
-            yield np.stack([rows, passages, lowest * self._strip - gaps[rows]])
+            lowest, marks = self._promising_bands(hits, diagonals)
+            rows = np.searchsorted(folded.offsets[:-1] + gaps - self._gap, lowest, side="right") - 1
+            for bands, passages in self._promising_passages(marks):
+                yield np.stack([rows[bands], passages, lowest[bands] - gaps[rows[bands]]])
+
+    def _promising_bands(self, hits: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest diagonal of each band with enough hits for some passage, and those hits as sorted marks.
+
+        A mark holds the number of the band in its high half, and the place in the sections in its low half.
+        """
+        strip_of = self._section_of[hits].astype(np.int64) << 32 | diagonals // self._strip
+        hits = hits[np.argsort(strip_of)]
+        strips, totals = np.unique(strip_of, return_counts=True)
+        firsts = offsets_of(totals)[:-1]
+        totals[:-1] += np.where(np.diff(strips) == 1, totals[1:], 0)
+        enough = totals >= self._least_needed[strips >> 32]
+        hits = hits[ragged_range(firsts[enough], totals[enough])]
+        bands = np.repeat(np.arange(enough.sum()), totals[enough])
+        places = self._sections.offsets[self._section_of[hits]] + self._offset_of[hits]
+        return strips[enough] % (1 << 32) * self._strip, np.unique(bands << 32 | places)
+
+    def _promising_passages(self, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slide along the bands: each band and passage such that enough of the band's marks lie within the passage."""
+        bands, places = np.divmod(marks, 1 << 32)
+        # A passage is counted from the first mark at or behind its start.
+        back = np.minimum(np.diff(marks, prepend=-1) - 1, self._window)
+        firsts = np.searchsorted(self._starts, places - back)
+        counts = np.searchsorted(self._starts, places, side="right") - firsts
+        for first, stop in lot_bounds(offsets_of(counts), _HITS_PER_STEP):
+            passages = ragged_range(firsts[first:stop], counts[first:stop])
+            opening = np.repeat(np.arange(first, stop), counts[first:stop])
+            last_grams = self._starts[passages] + self._lengths[passages] - self._q
+            closing = np.searchsorted(marks, bands[opening] << 32 | last_grams, side="right")
+            enough = closing - opening >= self._needed[passages]
+            yield bands[opening[enough]], passages[enough]
 
     def _align(self, folded: Texts, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align many passages at once, each within its band: the document, passage, edits and end of those that fit.
+        """Align many passages at once, each in its band: document, section, edits, start and end of those that fit.
 
         The lowest hit of a match lies in the first strip of some band, and the match strays from it by its edits.
         """
         slack, lengths = self._strip - 1, self._lengths[passages]
+        firsts = self._starts[passages]
+        sections = self._sections.owners(firsts)
+        diagonals = diagonals + firsts - self._sections.offsets[sections]
         lanes = np.arange(self._strip + 2 * slack, dtype=np.int32)[:, None]
         places = diagonals - slack + np.arange(lengths.max() + len(lanes))[:, None]
         inside = (places >= folded.offsets[rows]) & (places < folded.offsets[rows + 1])
         text = np.where(inside, folded.data.take(places, mode="clip"), 0)
-        firsts = self._passages.offsets[passages]
         costs = np.zeros((len(lanes), len(rows)), np.int32)
         for done in range(lengths.max()):
-            moved = costs + (text[done : done + len(lanes)] != self._passages.data.take(firsts + done, mode="clip"))
+            moved = costs + (text[done : done + len(lanes)] != self._sections.data.take(firsts + done, mode="clip"))
             np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
             costs = np.where(done < lengths, np.minimum.accumulate(moved - lanes) + lanes, costs)
         edits, ends = costs.min(axis=0), diagonals - slack + costs.argmin(axis=0) + lengths
-        return np.stack([rows, passages, edits, ends])[:, edits <= self._budgets[passages]]
+        return np.stack([rows, sections, edits, ends - lengths, ends])[:, edits <= self._budgets[passages]]
+
+
+def _merge_matches(matches: np.ndarray) -> np.ndarray:
+    """One match for each run of matches of the same document and section, since a copy matches at every offset."""
+    firsts = np.flatnonzero(np.diff(matches[:2], prepend=-1).any(axis=0))
+    return np.vstack([np.minimum.reduceat(matches[:4], firsts, axis=1), np.maximum.reduceat(matches[4], firsts)])
 
 
 def _top_bits(hashes: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -19,14 +20,27 @@ def folded(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage, text):
-    """The least edit distance from the passage to any substring of the text."""
+def fewest_edits_of_each(passages, text):
+    """The least edit distance from each passage to any substring of the text."""
     symbols, steps = np.array(list(f" {text} ")), np.arange(len(text) + 3)
-    row = np.zeros(len(steps), int)
-    for symbol in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (symbols != symbol), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    table = np.zeros((len(passages), len(steps)), int)
+    for column in np.array(list(zip_longest(*passages, fillvalue="")))[:, :, None]:
+        moved = np.hstack([table[:, :1] + 1, np.minimum(table[:, :-1] + (symbols != column), table[:, 1:] + 1)])
+        table = np.where(column != "", np.minimum.accumulate(moved - steps, axis=1) + steps, table)
+    return table.min(axis=1)
+
+
+def fewest_edits(passage, text):
+    return int(fewest_edits_of_each([passage], text)[0])
+
+
+def runs(sequence, length):
+    return [sequence[at : at + length] for at in range(len(sequence) - length + 1)]
+
+
+def passages_of(item, matching):
+    phrases = [" ".join(words) for words in runs(item.split(), matching.passage_words)]
+    return runs(item, matching.passage_chars) + [p for p in (item, *phrases) if len(p) < matching.passage_chars]
 
 
 def corrupted(dice, text, edits):
@@ -50,18 +64,34 @@ def test_the_filter_loses_no_match_within_the_budget(spark, monkeypatch, matchin
     ]
     expected = []
     for item_id, item in enumerate(items):
-        last = max(0, len(item) - matching.passage_chars)
-        passages = [item[at : at + matching.passage_chars] for at in (*range(0, last, matching.stride), last)]
+        passages = passages_of(item, matching)
+        budgets = matching.budget(np.array([len(passage) for passage in passages]))
         for doc_id, text in enumerate(texts):
-            edits = min(fewest_edits(passage, folded(text)) for passage in passages)
-            if len(item) >= matching.min_chars and edits <= matching.budget(np.array(len(passages[0]))):
-                expected.append((doc_id, item_id, edits))
+            edits = fewest_edits_of_each(passages, folded(text))
+            if len(item) >= matching.min_chars and any(edits <= budgets):
+                expected.append((doc_id, item_id, int(edits[edits <= budgets].min())))
     benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
     found = find_leaks(documents(spark, texts), benchmark, matching, passages_per_pass=7)
     assert rows(found, "doc_id", "item_id", "edits") == sorted(expected, key=repr)
     assert 30 < len({doc_id for doc_id, _, _ in expected}) < len(texts)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_its_item(spark):
+    item = prose(3, 50, ("ka", "lo", "mi", "é", "ren", "tu"))
+    excerpts = [*runs(item, 80), *runs(item, 74), *map(" ".join, runs(item.split(), 13))]
+    too_short = list(map(" ".join, runs(item.split(), 8)))
+    docs = documents(spark, [f"xxx xxxx {excerpt} xxxx xxx" for excerpt in excerpts + too_short])
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], BENCHMARK))
+    assert sorted(row.doc_id for row in found.collect()) == list(range(len(excerpts)))
+
+
+def test_no_excerpt_is_lost_between_the_sections_of_a_long_item(spark):
+    item = prose(5, 1300)
+    excerpts = [*runs(item, 80), *map(" ".join, runs(item.split(), 13))]
+    found = find_leaks(documents(spark, excerpts), spark.createDataFrame([(1, item)], BENCHMARK), Matching(), 5000)
+    assert sorted(rows(found, "doc_id", "edits")) == [(doc_id, 0) for doc_id in range(len(excerpts))]
+
+
 def test_odd_rows_and_the_place_of_a_leak(spark):
     item, lead = prose(1, 30), "🎵 ... " + prose(2, 60_000) + "\n\n"
     shouted = item.replace("ka", "KA").replace(" ", " -- ")
