@@ -1,13 +1,16 @@
 """The usual wordings by which a text declares its license, under SPDX identifiers."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Short declarations, and the sentences of each license's own notice that tell it from its relatives.
+# Words in square brackets must be there as they stand, since a relative would pass on the other words alone.
 NOTICES = {
     "AGPL-3.0": (
-        "GNU Affero General Public License, version 3",
-        "GNU Affero General Public License as published by the Free Software Foundation",
+        "GNU [Affero General Public License, version 3]",
+        "GNU [Affero General Public License as published] by the Free Software Foundation",
     ),
     "Apache-2.0": (
         "Apache License, Version 2.0",
@@ -15,6 +18,7 @@ NOTICES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is"
         ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
+    "BSD-2-Clause": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
@@ -27,12 +31,15 @@ NOTICES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2", "Free Software Foundation; either version 2 of the License"),
-    "GPL-3.0": ("GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
+    "GPL-2.0": ("[GNU General Public License, version 2]", "SPDX-License-Identifier: GPL-2.0"),
+    "GPL-3.0": ("[GNU General Public License, version 3]", "SPDX-License-Identifier: GPL-3.0"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted",
     ),
+    "LGPL-2.0": ("[Library General Public License, version 2]", "SPDX-License-Identifier: LGPL-2.0"),
+    "LGPL-2.1": ("[Lesser General Public License, version 2.1]", "SPDX-License-Identifier: LGPL-2.1"),
+    "LGPL-3.0": ("[Lesser General Public License, version 3]", "SPDX-License-Identifier: LGPL-3.0"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (
         "under the MIT License",
@@ -44,12 +51,48 @@ NOTICES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 
+_PUBLISHED = "General Public License as published by the Free Software Foundation"
+
+# The standard headers of licenses that differ from a relative by a word, a version or a missing clause.
+HEADERS = {
+    "AGPL-3.0": ("under the [terms of the GNU Affero General Public License]",),
+    "BSD-2-Clause": (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+        " following disclaimer in the documentation and/or other materials [provided with the distribution. THIS"
+        " SOFTWARE IS PROVIDED]",
+    ),
+    "GPL-2.0": (
+        f"[GNU {_PUBLISHED}; either version 2] of the License",
+        f"[GNU {_PUBLISHED}; version 2]",
+        "[terms of the GNU General Public License] as published by the Free Software"
+        " [Foundation; either version 2 of the License]",
+    ),
+    "GPL-3.0": (f"[GNU {_PUBLISHED}, either version 3] of the License", f"[GNU {_PUBLISHED}, version 3]"),
+    "LGPL-2.0": (
+        f"GNU [Library {_PUBLISHED}; either version 2] of the License",
+        f"GNU [Library {_PUBLISHED}; version 2]",
+        f"GNU [Lesser {_PUBLISHED}; either version 2 of] the License",
+    ),
+    "LGPL-2.1": (
+        f"GNU [Lesser {_PUBLISHED}; either version 2.1] of the License",
+        f"GNU [Lesser {_PUBLISHED}; version 2.1]",
+    ),
+    "LGPL-3.0": (
+        f"GNU [Lesser {_PUBLISHED}, either version 3] of the License",
+        f"GNU [Lesser {_PUBLISHED}, version 3]",
+    ),
+}
+
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
-    """`NOTICES` as rows `(license, text)`."""
+    """`NOTICES` and `HEADERS` as rows `(license, text, required)`."""
     rows = (
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for name, texts in NOTICES.items()
+        F.struct(
+            F.lit(name).alias("license"),
+            F.lit(re.sub(r"[\[\]]", "", text)).alias("text"),
+            F.lit(re.findall(r"\[(.*?)\]", text)).cast("array<string>").alias("required"),
+        )
+        for name, texts in (*NOTICES.items(), *HEADERS.items())
         for text in texts
     )
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

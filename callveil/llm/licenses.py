@@ -62,11 +62,16 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
     letters and digits in lower case. The result has `key`, `doc_id`, `license`, the best `containment` of one of its
     templates, and `near_word`, the number of the word at which the first window that retrieved one starts.
 
+    Related licenses share most of their wording, so `templates` may also hold `required`, an array of phrases. Such a
+    template matches only documents that hold each of its phrases word for word.
+
     A containment equal to the threshold matches. A null or empty text, or one shorter than a shingle, matches nothing,
     whether document or template. Null ids and licenses are values like any other. Repeated rows count once.
     """
-    known = _with_words(templates.select("license", "text").distinct())
-    known = materialize(known.withColumn("template", F.xxhash64(F.to_json(F.array("license", "text")))))
+    phrases = F.col("required") if "required" in templates.columns else F.lit(None).cast("array<string>")
+    required = F.transform(F.filter(F.transform(phrases, _words), lambda words: F.size(words) > 0), _wording)
+    known = _with_words(templates.select("license", "text", required.alias("required")).distinct())
+    known = materialize(known.withColumn("template", F.xxhash64(F.to_json(F.struct("license", "text", "required")))))
     pieces = _band_keys(known.select("template", "words"), banding.piece, banding.piece, banding)
     index = materialize(pieces.select("band_key", "template").distinct())
 
@@ -76,17 +81,29 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
     by_document = retrieved.groupBy("key").agg(F.collect_list(F.struct("template", "start")).alias("retrieved"))
 
     suspects = _with_words(join_documents(docs, by_document).select("decisions.*", "docs.text"))
-    suspects = suspects.select("key", "retrieved", _shingles(banding, _spelled).alias("present"))
-    wanted = known.select("template", "license", F.array_distinct(_shingles(banding, _spelled)).alias("wanted"))
-    pairs = attach(suspects.select("key", "present", F.inline("retrieved")), materialize(wanted), "template", ["key"])
+    present, wording = _shingles(banding, _spelled).alias("present"), _wording(F.col("words")).alias("wording")
+    suspects = suspects.select("key", "retrieved", present, wording)
+    wanted = F.array_distinct(_shingles(banding, _spelled)).alias("wanted")
+    wanted = materialize(known.select("template", "license", "required", wanted))
+    pairs = attach(suspects.select("key", "present", "wording", F.inline("retrieved")), wanted, "template", ["key"])
     containment = F.size(F.array_intersect("present", "wanted")) / F.size("wanted")
     matches = pairs.withColumn("containment", containment).where(F.col("containment") >= banding.min_containment)
+    matches = matches.where(F.isnull("required") | F.forall("required", lambda phrase: F.contains("wording", phrase)))
     best = matches.groupBy("key", "license").agg(F.max("containment").alias("containment"), F.min("start").alias("at"))
     return best.select("key", "key.doc_id", "license", "containment", F.col("at").alias("near_word"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("words", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0))
+    return rows.withColumn("words", _words(F.col("text")))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+
+
+def _wording(words: Column) -> Column:
+    """The words with a space around each, so that one wording holds another only as whole words."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _spelled(words: list[Column]) -> Column:

@@ -35,6 +35,49 @@ def test_every_notice_is_found_at_every_offset_of_a_window(spark):
     assert rows(found, "doc_id", "license", "containment") == by_comparing(enumerate(texts), BUILTIN)
 
 
+def gnu_header(name, version):
+    return f"""
+        # This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+        # Public License as published by the Free Software Foundation, either version {version} of the License, or (at
+        # your option) any later version.
+        # This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        # implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License
+        # for more details."""
+
+
+def bsd_header(third_clause=""):
+    return f"""
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+           following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+           following disclaimer in the documentation and/or other materials provided with the distribution.
+        {third_clause}
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED"""
+
+
+def test_a_standard_header_declares_its_own_license_and_no_relative(spark):
+    endorsing = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission."""
+    cases = [
+        (gnu_header("General", "3"), ["GPL-3.0"]),
+        (gnu_header("General", "2"), ["GPL-2.0"]),
+        (gnu_header("General", "2").replace("License as", "License (GPL) as"), ["GPL-2.0"]),
+        (gnu_header("Affero General", "3"), ["AGPL-3.0"]),
+        (gnu_header("Lesser General", "3"), ["LGPL-3.0"]),
+        (gnu_header("Lesser General", "2.1"), ["LGPL-2.1"]),
+        (gnu_header("Library General", "2"), ["LGPL-2.0"]),
+        (gnu_header("General", "3") + gnu_header("Lesser General", "2.1"), ["GPL-3.0", "LGPL-2.1"]),
+        (bsd_header(), ["BSD-2-Clause"]),
+        (bsd_header(endorsing), ["BSD-3-Clause"]),
+    ]
+    cases = [(f"{prose(n, n)} {text}", names) for text, names in cases for n in range(8)]
+    found = scan_licenses(documents(spark, [text for text, _ in cases]), builtin_templates(spark))
+    expected = [(doc_id, name) for doc_id, (_, names) in enumerate(cases) for name in names]
+    assert rows(found, "doc_id", "license") == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_thresholds_and_odd_rows(spread_spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
