@@ -7,11 +7,14 @@ within the edit budget is lost. See Rasmussen, Stoye and Myers, "Efficient q-gra
 epsilon-matches over a given length" (2006).
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ _STARTS_PER_SECTION = 1 << 12
 _FILTER_BITS = 24
 _HITS_PER_STEP = 1 << 20
 _ALIGNMENTS_PER_STEP = 1 << 12
+_PHRASES_PER_STEP = 1 << 16
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,9 @@ class Matching:
     """What counts as a leak: a passage of a benchmark item, with at most `max_edit_rate` edits per character.
 
     Any `passage_chars` consecutive characters are a passage, and so are any `passage_words` consecutive words that take
-    fewer characters. A shorter item is a passage too. An item under `min_chars` would match by chance and is not
-    searched for. A passage of `n` characters is allowed fewer than `n / q` edits, beyond which no q-gram need survive.
+    fewer characters. A shorter item is a passage too. A passage of `n` characters is allowed fewer than `n / q` edits,
+    beyond which no q-gram need survive. An item under `min_chars` would match by chance if it were allowed edits, so it
+    must occur exactly, as whole words.
     """
 
     passage_chars: int = 80
@@ -68,6 +75,7 @@ def find_leaks(
     in code points and exact to within the edit budget.
 
     Null and empty texts match nothing. Null ids are ids like any other, and repeated rows on either side count once.
+    An item without any letter or digit cannot be searched for, and the ids of such items are logged as a warning.
     The benchmark is broadcast in blocks of about `passages_per_pass`, each one scan of the documents, which never move.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
@@ -78,8 +86,10 @@ def find_leaks(
     corpus = docs.select(document_key(), "text")
 
     def search(block: int) -> DataFrame:
-        wanted = numbered.where(F.col("block") == block).select("item_id", "section")
-        index = per_worker(docs.sparkSession, partial(_PassageIndex, wanted.toArrow().to_pydict(), matching))
+        wanted = numbered.where(F.col("block") == block).select("item_id", "section").toArrow().to_pydict()
+        if blank := [item for item, section in zip(wanted["item_id"], wanted["section"]) if not _chars_of(section)]:
+            logger.warning("Benchmark items without letters or digits cannot be searched for: %s", blank)
+        index = per_worker(docs.sparkSession, partial(_BlockIndex, wanted, matching))
         return map_texts(corpus, lambda texts: index().search(texts), "item_id bigint, edits int, start int, end int")
 
     blocks = sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]
@@ -103,7 +113,7 @@ def _cut_sections(items: Texts, matching: Matching) -> dict:
     """
     folded, _ = items.fold(_LETTERS_MARKS_AND_NUMBERS)
     rows, sections = [], []
-    for row in np.flatnonzero(folded.lengths - 2 >= matching.min_chars):
+    for row in range(len(folded)):
         symbols = folded.slice(row, row + 1).data
         last = max(0, len(symbols) - 2 - matching.passage_chars)
         for start in range(0, last + 1, _STARTS_PER_SECTION):
@@ -112,6 +122,10 @@ def _cut_sections(items: Texts, matching: Matching) -> dict:
     return {"row": np.array(rows, np.int64), "section": sections}
 
 
+def _chars_of(section: bytes) -> int:
+    return max(0, len(section) // _SYMBOL_BYTES - 2)
+
+
 def _list_passages(sections: Texts, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
     """The start in `sections.data` and the length of every passage, ordered by start."""
     widths = np.minimum(sections.lengths - 2, matching.passage_chars)
@@ -126,13 +140,60 @@ def _list_passages(sections: Texts, matching: Matching) -> tuple[np.ndarray, np.
     return starts[order], lengths[order]
 
 
-class _PassageIndex:
-    """The q-grams of one block of benchmark sections, each once, by its place."""
+class _BlockIndex:
+    """One block of the benchmark: short items are looked up exactly, and the others by their passages."""
 
     def __init__(self, block: dict[str, list], matching: Matching):
-        symbols = np.frombuffer(b"".join(block["section"]), np.uint32)
-        sections = Texts(symbols, offsets_of(np.fromiter(map(len, block["section"]), np.int64)) // _SYMBOL_BYTES)
-        self._sections, self._items, self._q = sections, np.array(block["item_id"], object), matching.q
+        self._items = np.array(block["item_id"], object)
+        chars = np.fromiter(map(_chars_of, block["section"]), np.int64)
+        long = chars >= matching.min_chars
+        kinds = [(long, partial(_PassageIndex, matching=matching))]
+        kinds += [(chars == length, _PhraseIndex) for length in np.unique(chars[~long]) if length]
+        self._parts = [(np.flatnonzero(own), index(list(compress(block["section"], own)))) for own, index in kinds]
+
+    def search(self, texts: Texts) -> dict:
+        """The verified matches in a lot of documents."""
+        folded, origins = texts.fold(_LETTERS_MARKS_AND_NUMBERS)
+        verified = [np.empty((5, 0), np.int64)]
+        for numbers, index in self._parts:
+            for matches in index.matches(folded):
+                matches[1] = numbers[matches[1]]
+                verified.append(_merge_matches(matches))
+        rows, sections, edits, *bounds = np.hstack(verified)
+        start, end = origins[np.clip(bounds, folded.offsets[rows] + 1, folded.offsets[rows + 1] - 1)]
+        return {"row": rows, "item_id": self._items[sections], "edits": edits, "start": start, "end": end}
+
+
+class _PhraseIndex:
+    """Short items of one length, each with the spaces around it, so that only whole words match."""
+
+    def __init__(self, encoded: list[bytes]):
+        phrases = np.frombuffer(b"".join(encoded), f"S{len(encoded[0])}")
+        self._numbers, self._width = np.argsort(phrases), len(encoded[0]) // _SYMBOL_BYTES
+        self._phrases = phrases[self._numbers]
+
+    def matches(self, folded: Texts) -> Iterator[np.ndarray]:
+        """The document, section, edits, start and end of the items that occur."""
+        if len(folded.data) < self._width:
+            return
+        windows = sliding_window_view(folded.data, self._width)
+        places = np.flatnonzero((windows[:, 0] == SPACE) & (windows[:, -1] == SPACE))
+        for first in range(0, len(places), _PHRASES_PER_STEP):
+            starts = places[first : first + _PHRASES_PER_STEP]
+            written = windows[starts].view(self._phrases.dtype).ravel()
+            firsts, stops = (np.searchsorted(self._phrases, written, side) for side in ("left", "right"))
+            sections, starts = self._numbers[ragged_range(firsts, stops - firsts)], np.repeat(starts, stops - firsts)
+            found = [folded.owners(starts), sections, np.zeros_like(starts), starts + 1, starts + self._width - 1]
+            yield np.stack(found)[:, np.argsort(sections, kind="stable")]
+
+
+class _PassageIndex:
+    """The q-grams of benchmark sections, each once, by its place."""
+
+    def __init__(self, encoded: list[bytes], matching: Matching):
+        symbols = np.frombuffer(b"".join(encoded), np.uint32)
+        sections = Texts(symbols, offsets_of(np.fromiter(map(len, encoded), np.int64)) // _SYMBOL_BYTES)
+        self._sections, self._q = sections, matching.q
         self._starts, self._lengths = _list_passages(sections, matching)
         self._budgets = matching.budget(self._lengths)
         self._needed = self._lengths + 1 - matching.q * (self._budgets + 1)
@@ -153,17 +214,11 @@ class _PassageIndex:
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[_top_bits(self._grams)] = True
 
-    def search(self, texts: Texts) -> dict:
-        """The verified matches in a lot of documents."""
-        folded, origins = texts.fold(_LETTERS_MARKS_AND_NUMBERS)
-        verified = [
-            _merge_matches(self._align(folded, *candidates[:, first : first + _ALIGNMENTS_PER_STEP]))
-            for candidates in self._candidates(folded)
-            for first in range(0, candidates.shape[1], _ALIGNMENTS_PER_STEP)
-        ]
-        rows, sections, edits, *bounds = np.hstack([np.empty((5, 0), np.int64), *verified])
-        start, end = origins[np.clip(bounds, folded.offsets[rows] + 1, folded.offsets[rows + 1] - 1)]
-        return {"row": rows, "item_id": self._items[sections], "edits": edits, "start": start, "end": end}
+    def matches(self, folded: Texts) -> Iterator[np.ndarray]:
+        """The document, section, edits, start and end of the passages that occur within their budget."""
+        for candidates in self._candidates(folded):
+            for first in range(0, candidates.shape[1], _ALIGNMENTS_PER_STEP):
+                yield self._align(folded, *candidates[:, first : first + _ALIGNMENTS_PER_STEP])
 
     def _candidates(self, folded: Texts) -> Iterator[np.ndarray]:
         """The document, passage and lowest diagonal wherever a band has as many shared q-grams as the lemma asks."""

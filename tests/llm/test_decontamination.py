@@ -70,6 +70,8 @@ def test_the_filter_loses_no_match_within_the_budget(spark, monkeypatch, matchin
             edits = fewest_edits_of_each(passages, folded(text))
             if len(item) >= matching.min_chars and any(edits <= budgets):
                 expected.append((doc_id, item_id, int(edits[edits <= budgets].min())))
+            elif f" {item} " in f" {folded(text)} ":
+                expected.append((doc_id, item_id, 0))
     benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
     found = find_leaks(documents(spark, texts), benchmark, matching, passages_per_pass=7)
     assert rows(found, "doc_id", "item_id", "edits") == sorted(expected, key=repr)
@@ -101,10 +103,28 @@ def test_odd_rows_and_the_place_of_a_leak(spark):
     benchmark = with_clashes(spark.createDataFrame(items, BENCHMARK))
     places = {20: (len(lead), len(lead + shouted)), 23: (0, len(item)), None: (0, len(item))}
     expected = [(doc_id, item_id, 0, *place) for doc_id, place in places.items() for item_id in (1, None)]
-    assert rows(find_leaks(docs, benchmark).drop("key")) == expected
+    short = ODD_TEXTS.index("one two three")
+    assert rows(find_leaks(docs, benchmark).drop("key")) == sorted([*expected, (short, 4, 0, 0, 13)], key=repr)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(ODD_TEXTS)), 21, 22, 23]
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({*range(len(ODD_TEXTS)), 21, 22, 23} - {short})
+
+
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = [(1, "Who wrote Kalomi?"), (2, "who wrote kalomi"), (3, "Who wrote Mirenu?"), (4, "É"), (5, "7 + 35")]
+    holding = ["Quiz: WHO  wrote Kalomi", "é, 7+35 é", "who wrote mirenu"]
+    near = ["who wrote kalomis", "who wrote kalami", "café 17 35", "who wrote", "kalomi"]
+    docs, benchmark = documents(spark, holding + near).coalesce(1), spark.createDataFrame(items, BENCHMARK)
+    expected = [(0, 1, 0, 6, 23), (0, 2, 0, 6, 23), (1, 4, 0, 0, 9), (1, 5, 0, 3, 7), (2, 3, 0, 0, 16)]
+    assert rows(find_leaks(docs, benchmark).drop("key")) == expected
+    assert sorted(row.text for row in drop_contaminated(docs, benchmark).collect()) == sorted(near)
+
+
+def test_items_that_cannot_be_searched_for_are_named(spark, caplog):
+    benchmark = spark.createDataFrame([(11, None), (12, ""), (13, "?!"), (14, "x"), (15, prose(1, 30))], BENCHMARK)
+    assert find_leaks(documents(spark, [None, "", "?!"]), benchmark).isEmpty()
+    named = [item for record in caplog.records if record.name == decontamination.__name__ for item in record.args[0]]
+    assert sorted(named) == [11, 12, 13]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, prose(1, 30))]), ([prose(1, 30)], [])])
