@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callveil.llm.byte_bpe import ByteLevelBpe
 from callveil.llm.chat import rotate_perspectives
 from callveil.llm.decontamination import find_leaks
 from callveil.llm.language_id import identify_languages, train_language_model
@@ -19,6 +20,7 @@ from callveil.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, label_pages
 from callveil.session import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
     UrlRule("net", "/", BLOCK),
     UrlRule("example.net", "/en/", ALLOW),
@@ -28,7 +30,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `pages` and `conversations`."""
+    """One of `documents`, `labels`, `benchmark`, `pages`, `conversations` and `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -95,6 +97,20 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"), builtin_templates(spark)).drop("key")
 
 
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual vocabulary and decode it again, with a digest of both results."""
+    tokenizer = ByteLevelBpe(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    encoded = tokenizer.encode(read_table(spark, data_dir, "documents"), packed=True)
+    counted = encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ends").cast("bigint").alias("n_tokens"),
+        F.zeroifnull(F.try_element_at("ends", F.lit(-1))).alias("n_chars"),
+    )
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256")
+    return tokenizer.decode(counted).select("doc_id", "n_tokens", *digests, "n_chars")
+
+
 def plan_standard_mix(docs: DataFrame) -> MixPlan:
     """A mix as large as the corpus, in which the sources in order weigh 1, 2, 3, 1, 2, 3 and so on."""
     return plan_mix(docs, F.col("source_rank") % 3 + 1)
