@@ -3,10 +3,11 @@
 import errno
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 _LOCAL_SCHEME = re.compile(r"^file:(//(?=/))?")
 _HADOOP_S3_SCHEME = re.compile(r"^s3[an]://")
@@ -30,6 +31,22 @@ class RefusedKey(ValueError):
     """No file can lie at this key. The message is `KEY_TOO_LONG`, `KEY_CLASH` with a folder, or `NOT_A_PATH`."""
 
 
+# The failures to open a file that a retry will not cure.
+CANNOT_OPEN = (FileNotFoundError, PermissionError, RefusedKey)
+
+
+class Entry(NamedTuple):
+    """One version of a file. A folder has neither size nor time."""
+
+    key: str
+    size_bytes: int | None
+    modified_ns: int | None
+
+    @property
+    def is_folder(self) -> bool:
+        return self.size_bytes is None
+
+
 class ObjectFolder:
     """Reads and writes the files below `root`. It can be sent to tasks, which must be able to reach it."""
 
@@ -55,25 +72,45 @@ class ObjectFolder:
         if self._files.type_name in _FILE_SYSTEMS and max(map(len, names)) > _FILE_NAME_BYTES:
             raise RefusedKey("KEY_TOO_LONG")
 
-    def exists(self, key: str) -> bool:
-        """Whether a file is stored under `key`."""
+    def stat(self, key: str) -> Entry | None:
+        """The version of the file that is stored under `key`, if there is one."""
         try:
             with _naming_refusals():
-                return self._files.get_file_info(self._path(key)).is_file
+                info = self._files.get_file_info(self._path(key))
         except RefusedKey:
-            return False
+            return None
+        return Entry(key, info.size, info.mtime_ns) if info.is_file else None
+
+    def exists(self, key: str) -> bool:
+        """Whether a file is stored under `key`."""
+        return self.stat(key) is not None
+
+    def create(self) -> None:
+        """Make the root, if it is not there yet."""
+        self._files.create_dir(self._base)
+
+    def has_folder(self, prefix: str = "") -> bool:
+        """Whether the root, or its subfolder `prefix`, exists."""
+        return self._files.get_file_info(f"{self._base}/{prefix}".rstrip("/")).type == fs.FileType.Directory
+
+    def open(self, key: str) -> NativeFile:
+        """The file, for reading any range of its bytes."""
+        return self._files.open_input_file(self._path(key))
 
     def read(self, key: str) -> bytes | None:
         """The file's bytes, or None if there is no such file."""
         if not self.exists(key):
             return None
-        with self._files.open_input_file(self._path(key)) as file:
+        with self.open(key) as file:
             return file.read()
 
-    def write(self, key: str, content: bytes | bytearray) -> None:
-        """Store a file at exactly its key, or raise `RefusedKey`. Readers see the previous or the new file, whole."""
+    def write(self, key: str, content: bytes | bytearray | Iterable[bytes]) -> None:
+        """Store a file at exactly its key, or raise `RefusedKey`. Readers see the previous or the new file, whole.
+
+        `content` may come in blocks. If making one of them fails, the previous file stays.
+        """
         path = self._path(key)
-        if self._files.type_name in _OBJECT_STORES:
+        if self._files.type_name in _OBJECT_STORES and isinstance(content, bytes | bytearray):
             self._put(path, content)
             return
         folder = path.rpartition("/")[0]
@@ -83,23 +120,47 @@ class ObjectFolder:
             try:
                 self._put(unfinished, content)
                 self._files.move(unfinished, path)
-            except OSError:
+            except Exception:
                 if self._files.get_file_info(unfinished).is_file:
                     self._files.delete_file(unfinished)
                 raise
 
-    def children(self) -> list[str]:
-        """The names directly below the root; none if the root does not exist yet."""
-        entries = self._files.get_file_info(fs.FileSelector(self._base, allow_not_found=True))
-        return sorted(entry.base_name for entry in entries)
+    def children(self, prefix: str = "") -> list[str]:
+        """The names directly below the root, or below its subfolder `prefix`; none if that does not exist yet."""
+        return sorted(entry.key.rpartition("/")[2] for entry in self.entries(prefix))
+
+    def entries(self, prefix: str = "") -> Iterator[Entry]:
+        """The files and folders directly below `prefix`, or the file of that name. Hidden and empty ones count."""
+        if file := self.stat(prefix):
+            yield file
+            return
+        parent = prefix.rstrip("/") + "/" if prefix else ""
+        for info in self._files.get_file_info(fs.FileSelector(f"{self._base}/{parent}"[:-1], allow_not_found=True)):
+            if info.is_file:
+                yield Entry(parent + _name_of(info), info.size, info.mtime_ns)
+            elif info.type == fs.FileType.Directory:
+                yield Entry(parent + info.base_name, None, None)
+
+    def bytes_below(self, prefix: str) -> int:
+        """The size of all files in the subfolder `prefix`."""
+        below = self._files.get_file_info(fs.FileSelector(self._path(prefix), recursive=True))
+        return sum(info.size for info in below if info.is_file)
 
     def _path(self, key: str) -> str:
         self.check(key)
         return f"{self._base}/{key}"
 
-    def _put(self, path: str, content: bytes | bytearray) -> None:
+    def _put(self, path: str, content: bytes | bytearray | Iterable[bytes]) -> None:
         with self._files.open_output_stream(path, compression=None) as file:
-            file.write(content)
+            file.writelines([content] if isinstance(content, bytes | bytearray) else content)
+
+
+def _name_of(file: fs.FileInfo) -> str:
+    """A name that is not UTF-8 is spelled with escapes. Its file is then listed, although it cannot be opened."""
+    try:
+        return file.base_name
+    except UnicodeDecodeError as failure:
+        return failure.object.decode(errors="backslashreplace")
 
 
 @contextmanager

@@ -27,7 +27,10 @@ def audit_log(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Append the entries that the table `audit_log` does not hold yet, and return the whole log."""
+    """Append the entries that the table `audit_log` does not hold yet, and return the whole log.
+
+    To tell which are new, only the stages and days of these entries are read.
+    """
     uploads = materialize(each_once(screen_uploads(records, settings)))
     statuses = requested_reports(analyze_requests, transcripts, settings).select("audio_key", "status")
     stages = [
@@ -36,5 +39,5 @@ def audit_log(
         audit.analysis_entries(lookup(analyze_requests, statuses, "audio_key", ["request_id"], "inner")),
         audit.mute_entries(validate_mute_requests(mute_requests)).distinct(),
     ]
-    log = outputs.table("audit_log")
+    log = outputs.audit_log
     return log.read(log.append_new(reduce(DataFrame.unionByName, stages), audit.LOG_KEY).schema)

@@ -95,7 +95,7 @@ def upsert_report_table(files: DataFrame, outputs: Outputs, settings: Settings =
         F.array("transcript_key").alias("file_keys"),
     )
     touched = with_suffix(files, settings).select(audio_key_of(F.col("transcript_key"), settings).alias("audio_key"))
-    table = outputs.keyed_table("current_reports", "audio_key")
+    table = outputs.keyed_table("current_reports", "audio_key").hashed_by("audio_key")
     contenders = reports.unionByName(table.read(reports.schema, among=touched))
     rank = F.struct(is_analyzed().alias("analyzed"), "modified_at", "transcript_key", "status", "detections")
     merged = (

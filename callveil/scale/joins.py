@@ -12,10 +12,11 @@ ROWS_PER_SHARD = 2000
 MAX_SHARDS = 4096
 MAX_HOT_KEYS = 10_000
 FILTER_WORDS = 1 << 20
+FILE_SLOTS = 1 << 16
 
 _ROW_OVERHEAD_BYTES = 64
 _SLOT_BYTES = 8
-_FILE_ID = "xxhash64(_metadata.file_path)"
+_FILE_ID = f"pmod(xxhash64(_metadata.file_path), {FILE_SLOTS})"
 
 
 def lookup(
@@ -68,13 +69,13 @@ def _salted(rows: DataFrame, key: str, hot: DataFrame, shard_of: Callable[[Colum
     return marked.select(*rows.columns, shard_of(F.coalesce("_n", F.lit(1))).alias("_shard"))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` occurs in `keys`, and possibly a few others, without a shuffle of `rows`.
+def probably_among(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The `rows` whose `key` columns occur in `keys`, and possibly a few others, without a shuffle of `rows`.
 
     This is a Bloom filter of at most `FILTER_WORDS` numbers, so it can be broadcast however many keys there are. It
     lets about one unwanted row in a hundred pass at five million keys. `key` has the same type on both sides.
     """
-    hashed = f"xxhash64(`{key}`)"
+    hashed = f"xxhash64(`{'`, `'.join(key)}`)"
     word = F.expr(f"pmod({hashed} >> 18, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -84,8 +85,8 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def in_files_holding(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Narrow a scan to the files that hold one of the `keys`. Finding them reads just the key column.
 
-    One number per such file becomes part of the plan, which lists all files of the table anyway. Anything other than
-    a scan of several files is returned as it is.
+    Files are hashed to `FILE_SLOTS` numbers, which bounds what the driver gets. Anything other than a scan of several
+    files is returned as it is. For frequent small lookups, a `KeyIndex` spares even the key column.
     """
     if len(table.inputFiles()) < 2:
         return table

@@ -1,6 +1,7 @@
 """The bridge to Python for what Spark has no functions for: audio bytes, object stores and transports."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from callveil.session import parallelism
 
 # Results that hold whole files are handed back as soon as they reach this size.
 FLUSH_BYTES = 32 * 1024 * 1024
+ROWS_PER_BATCH = 1024
 
 
 def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
@@ -31,6 +33,31 @@ def on_all_cores(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows if 2 * like.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
 
 
+def to_batches(rows: Iterable[tuple | dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand any number of slim rows back to Spark, holding only a few at a time."""
+    rows = iter(rows)
+    while held := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(schema)))
+
+
+def map_groups(
+    rows: DataFrame, group: str, compute: Callable[[Iterator[dict]], Iterable[dict]], result: str
+) -> DataFrame:
+    """The rows `result` (DDL) that `compute` gives for each series of consecutive rows with one value of `group`.
+
+    The caller brings a group together and in order. `compute` sees its rows one by one, so it need not fit in memory.
+    """
+    schema = StructType.fromDDL(result)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_row = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        groups = groupby(each_row, lambda row: row[group])
+        return to_batches((row for _, members in groups for row in compute(members)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def extend_rows(
     rows: DataFrame,
     compute: Callable[..., dict],

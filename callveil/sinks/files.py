@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil.objects import ObjectFolder, RefusedKey
-from callveil.scale.tasks import extend_rows
+from callveil.scale.tasks import deal_out, extend_rows
 from callveil.sinks.outputs import Outputs
+from callveil.sinks.tables import KeyedTable, Table
 
 
 def write_objects(
@@ -27,9 +28,17 @@ def write_objects(
     files = rows.select(F.col(key).alias("key"), F.col(content).cast("binary").alias("content"))
     written = extend_rows(files, store, ["key", "content"], "reason string", drop=["content"])
     refused = written.where(F.isnotnull("reason")).withColumn("folder", F.lit(folder.root))
-    outputs.table("file_quarantine").append_new(refused, refused.columns, load)
+    outputs.table("file_quarantine").hashed_by("key").append_new(refused, refused.columns, load)
 
 
 def write_transcripts(documents: DataFrame, outputs: Outputs, load: int | None = None) -> None:
     """Export each transcript document to `files/transcripts`, as a JSON file named by its `transcript_key`."""
     write_objects(documents, outputs.files("transcripts"), "transcript_key", "body", outputs, load)
+
+
+def withdraw_files(table: KeyedTable, keys: DataFrame, folder: ObjectFolder, withdrawals: Table) -> None:
+    """Drop the `keys` from the `table` that vouches for their files, and list the remaining files in `withdrawals`."""
+    (key,) = table.key
+    table.upsert(table.read(among=keys), removed=F.lit(True))
+    checked = extend_rows(deal_out(keys, key), lambda name: {"remains": folder.exists(name)}, [key], "remains boolean")
+    withdrawals.refresh(checked.where("remains").select(key, F.lit(folder.root).alias("folder")))

@@ -1,14 +1,16 @@
 """The layout of a job's output folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from callveil.objects import ObjectFolder
 from callveil.session import fresh_folder, qualify
+from callveil.sinks.partitions import Partitions
 from callveil.sinks.tables import KeyedTable, Table
 
 
 class Outputs:
-    """Everything one job writes: `tables/<name>`, `files/<name>` and a stream's `checkpoint`.
+    """Everything one job writes: `tables/<name>`, `files/<name>`, `indexes` and a stream's `checkpoint`.
 
     Run a job again with the same folder to resume it. Different jobs need different folders. Muted copies go to
     `files/audio`, or to `audio_root`, which may be the folder of the originals.
@@ -28,6 +30,17 @@ class Outputs:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/checkpoint"
 
+    @property
+    def indexes(self) -> str:
+        """Where a job keeps its own key indexes of the input tables."""
+        return f"{self.root}/indexes"
+
+    @property
+    def audit_log(self) -> Table:
+        """The table `audit_log`, partitioned by `stage` and by the `day` of `logged_at`."""
+        levels = {"stage": F.col("stage"), "day": F.col("logged_at").cast("date")}
+        return self.table("audit_log").partitioned(Partitions(levels))
+
     def table(self, name: str, file_format: str = "parquet") -> Table:
         """A table that grows, or is replaced as a whole."""
         return Table(self.spark, f"{self.root}/tables/{name}", file_format)

@@ -6,34 +6,44 @@ previous state readable. A stream uses its batch id as the load number, which ma
 
 So that a long-running stream does not leave readers thousands of small folders, every 16 loads are merged into
 one, every 16 of those into one, and so on. A table has one writer at a time.
+
+A table that every batch looks into is `partitioned` or `hashed_by` a key. A batch then reads only its own partitions
+of each load. Readers of the whole table need not know about that.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from copy import copy
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from callveil.objects import ObjectFolder
 from callveil.scale.joins import lookup, probably_among
+from callveil.session import materialize
+from callveil.sinks.partitions import HASH_LEVELS, Partitions, by_key_hash, existing_folders
 
 LOADS_PER_MERGE = 16
 
-_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+(?:-depth(\d+))?")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Schema = StructType | str
+AnyTable = TypeVar("AnyTable", bound="_LoadedTable")
 
 
 class _Part(NamedTuple):
-    """One output folder, which stands for the loads from `first` to `last`."""
+    """One output folder, for the loads from `first` to `last`, with `depth` levels of partitions."""
 
     first: int
     last: int
     name: str
+    depth: int
 
 
 class _LoadedTable:
@@ -41,13 +51,23 @@ class _LoadedTable:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark, self.path = spark, path
-        self._format, self._folder = file_format, ObjectFolder(path)
+        self._format, self._folder, self._partitions = file_format, ObjectFolder(path), Partitions({})
+
+    def partitioned(self: AnyTable, partitions: Partitions) -> AnyTable:
+        """The same table, written and searched by `partitions`, which must stay the same for all its life."""
+        table = copy(self)
+        table._partitions = partitions
+        return table
+
+    def hashed_by(self: AnyTable, key: str) -> AnyTable:
+        """The same table, with its large loads partitioned by the hash of column `key`."""
+        return self.partitioned(by_key_hash(key))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any load is complete, optionally among those numbered below `before`."""
         return any(self._live_parts(before))
 
-    def holds(self, load: int) -> bool:
+    def holds(self, load: int | None) -> bool:
         """Whether load number `load` is complete."""
         return self._part_of(load) is not None
 
@@ -60,10 +80,10 @@ class _LoadedTable:
         return sorted(f"{self.path}/{part.name}" for part in set(self._parts()) - set(self._live_parts()))
 
     def _parts(self) -> list[_Part]:
-        """All folders, complete or not: the newest first, and of those the widest first."""
+        """All folders, complete or not: the newest first, and of those the widest and most finely partitioned."""
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.children()))
-        parts = (_Part(int(match[1]), int(match[2]), match[0]) for match in matches)
-        return sorted(parts, key=lambda part: (-part.last, part.first))
+        parts = (_Part(int(match[1]), int(match[2]), match[0], int(match[3] or 0)) for match in matches)
+        return sorted(parts, key=lambda part: (-part.last, part.first, -part.depth))
 
     def _is_complete(self, part: _Part) -> bool:
         return self._folder.exists(f"{part.name}/_SUCCESS")
@@ -93,21 +113,47 @@ class _LoadedTable:
         if block > 1 and self._format == "parquet":
             parts = [part for part in self._live_parts(load) if part.last >= load - block]
             if len(parts) > 1:
-                self._write(self._condense(self._scan(parts, schema)), parts[-1].first, parts[0].last)
+                merged = self._condense(self._scan(parts, schema))
+                self._save(merged, parts[-1].first, parts[0].last, self._depth_for(parts))
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
-        part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid.uuid4().hex}")
-        rows.write.format(self._format).option(_MARK_SUCCESS, True).save(f"{self.path}/{part.name}")
-        return part
-
-    def _scan(self, parts: Sequence[_Part], schema: Schema | None) -> DataFrame:
-        if parts:
-            return self.spark.read.load([f"{self.path}/{part.name}" for part in parts], self._format, schema)
+        """Store rows of unknown size. If they turn out to need more partitions, they are written once more."""
+        part = self._save(rows, first, last, self._depth_for([]))
+        depth = self._depth_for([part])
+        return part if depth == part.depth else self._save(self._scan([part], rows.schema), first, last, depth)
+
+    def _depth_for(self, parts: Sequence[_Part]) -> int:
+        measured = parts if self._partitions.by_size else ()
+        return self._partitions.depth_for(sum(self._folder.bytes_below(part.name) for part in measured))
+
+    def _save(self, rows: DataFrame, first: int, last: int, depth: int) -> _Part:
+        name, writer = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}", rows.write
+        if levels := dict(islice(self._partitions.levels.items(), depth)):
+            # Rebalancing gives a small partition one file, and spreads a large one over tasks.
+            writer = rows.withColumns(levels).hint("rebalance", *levels).write.partitionBy(*levels)
+            name += f"-depth{depth}"
+        writer.format(self._format).option(_MARK_SUCCESS, True).save(f"{self.path}/{name}")
+        return _Part(first, last, name, depth)
+
+    def _scan(self, parts: Sequence[_Part], schema: Schema | None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of `parts`. Partitions in which no row of `near` belongs are neither listed nor read."""
+        plain = [f"{self.path}/{part.name}" for part in parts if not part.depth]
+        scans = [self.spark.read.load(plain, self._format, schema)] if plain else []
+        prunes = near is not None and self._partitions.levels and len(plain) < len(parts)
+        wanted = self._partitions.touched_by(near) if prunes else None
+        for part in parts:
+            base = f"{self.path}/{part.name}"
+            if part.depth and (folders := existing_folders(ObjectFolder(base), part.depth, wanted)):
+                paths = [f"{base}/{folder}" for folder in folders]
+                scan = self.spark.read.load(paths, self._format, schema, basePath=base).drop(*HASH_LEVELS)
+                scans.append(scan if schema is None else scan.select(*(field.name for field in _fields(schema))))
+        if scans:
+            return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), scans)
         if schema is None:
-            raise FileNotFoundError(f"no complete load in {self.path}")
+            raise FileNotFoundError(f"no complete load with a schema in {self.path}")
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _fields(schema))
         return self.spark.range(0).select(*nulls).limit(0)
 
@@ -124,22 +170,27 @@ class Table(_LoadedTable):
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load: int | None = None) -> DataFrame:
         """`append` only the rows whose `key` no earlier load holds."""
-        return self.append(self.unseen(rows, key, load), load)
+        return self.append(rows if self.holds(load) else self.unseen(rows, key, load), load)
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of everything before, which stays readable until they are complete."""
         return self._scan([self._write(rows, 0, self.next_load())], rows.schema)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows whose `key` the table does not hold. Null equals null here."""
+        """The rows whose `key` the table does not hold. Null equals null here, and equal keys share a partition."""
         if not self.exists(before):
             return rows
-        seen = self.read(rows.select(*key).schema, before)
-        return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in key], "left_anti")
+        rows = materialize(rows)
+        seen = probably_among(self.read(rows.select(*key).schema, before, near=rows), rows, *key)
+        seen = seen.toDF(*(f"_seen_{name}" for name in key))
+        return rows.join(seen, [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in key], "left_anti")
+
+    def read(self, schema: Schema | None = None, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those before load `before`. With a `schema`, a table without loads reads as empty.
 
-    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or those before load `before`. With a `schema`, a table without loads reads as empty."""
-        return self._scan(list(self._live_parts(before)), schema)
+        `near` leaves out the partitions in which none of its rows would lie.
+        """
+        return self._scan(list(self._live_parts(before)), schema, near)
 
 
 class KeyedTable(_LoadedTable):
@@ -153,14 +204,14 @@ class KeyedTable(_LoadedTable):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, load: int | None = None, removed: DataFrame | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, load: int | None = None, removed: DataFrame | Column | None = None) -> DataFrame:
         """Insert or replace `rows`, which have unique keys, and drop the keys in `removed`, as one load.
 
-        Returns `rows` as stored.
+        As a condition, `removed` picks those keys from `rows`. Returns the other rows as stored.
         """
         load = self.next_load() if load is None else load
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
+        changes = rows.withColumn("_removed", removed if isinstance(removed, Column) else F.lit(False))
+        if isinstance(removed, DataFrame):
             marks = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         return _visible(self._store(changes.withColumn("_load", F.lit(load).cast("bigint")), load))
@@ -180,7 +231,7 @@ class KeyedTable(_LoadedTable):
         if schema is not None:
             schema = StructType(_fields(schema)).add("_removed", "boolean").add("_load", "long")
         parts = list(self._live_parts(before))
-        versions = self._scan(parts, schema)
+        versions = self._scan(parts, schema, near=among)
         if among is not None and parts:
             versions = self._narrow(versions, among)
         return _visible(self._condense(versions) if len(parts) > 1 else versions)

@@ -71,7 +71,7 @@ def start_auto_transcribe(
         run_together(
             outputs.spark,
             lambda: outputs.table("jobs").append(started, number),
-            lambda: outputs.table("audit_log").append(intake_entries(outcomes), number),
+            lambda: outputs.audit_log.append(intake_entries(outcomes), number),
         )
 
     return _on_records(deliveries, outputs, handle, every)
@@ -106,7 +106,7 @@ def start_auto_analyze(
         run_together(
             outputs.spark,
             lambda: follow_up(reports, outputs, settings, transport, number, RECORD_KEY),
-            lambda: outputs.table("audit_log").append(unreadable.unionByName(unmuted), number),
+            lambda: outputs.audit_log.append(unreadable.unionByName(unmuted), number),
         )
 
     return _on_records(deliveries, outputs, handle, every)
@@ -158,6 +158,6 @@ def start_protecting_uploads(deliveries: DataFrame, protection: Protection, ever
         failures = outcomes.where(is_failure()).select("audio_key", "outcome")
         matched = lookup(uploads, failures, "audio_key", RECORD_KEY)
         noteworthy = matched.withColumn("outcome", F.coalesce("skip_reason", "outcome")).where(F.isnotnull("outcome"))
-        outputs.table("audit_log").append(intake_entries(noteworthy), number)
+        outputs.audit_log.append(intake_entries(noteworthy), number)
 
     return _on_records(deliveries, outputs, handle, every)

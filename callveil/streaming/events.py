@@ -61,7 +61,7 @@ def start_overdue_watch(
     received late withdraws the alerts it answers. Read the table with `overdue_uploads`.
     """
     timeline = outputs.table("timeline")
-    alerts = outputs.keyed_table("open_alerts", "transcript_key", "uploaded_at")
+    alerts = outputs.keyed_table("open_alerts", "transcript_key", "uploaded_at").hashed_by("transcript_key")
 
     def handle(batch: DataFrame, number: int) -> None:
         time = F.col("event_time")
@@ -118,7 +118,7 @@ def start_burst_watch(
     Instead, new writes are counted per slot as long as the gap, since a slot cannot straddle two series, and
     those pieces are merged with the stored series. A key has a few rows per slot, however often it is written.
     """
-    series = outputs.keyed_table("series", "audio_key", "first_at")
+    series = outputs.keyed_table("series", "audio_key", "first_at").hashed_by("audio_key")
 
     def handle(writes: DataFrame, number: int) -> None:
         slot = time_slot(F.col("event_time"), int(gap.total_seconds())).alias("slot")

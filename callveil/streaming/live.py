@@ -17,7 +17,6 @@ from callveil.operators.mute_requests import (
 from callveil.operators.redaction import hidden_items
 from callveil.operators.transcripts import redactions_by_type
 from callveil.rules import Rule
-from callveil.scale.joins import in_files_holding
 from callveil.session import materialize, run_together
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable
@@ -37,7 +36,7 @@ def hidden_items_table(outputs: Outputs) -> KeyedTable:
 
 def coverage_table(outputs: Outputs) -> KeyedTable:
     """Per recording, its mute requests and the silence that they ask for together."""
-    return outputs.keyed_table("coverage", "audio_key")
+    return outputs.keyed_table("coverage", "audio_key").hashed_by("audio_key")
 
 
 def start_hourly_counts(files: DataFrame, outputs: Outputs, every: str | None = None, tag: str = TAG) -> StreamingQuery:
@@ -57,14 +56,14 @@ def start_live_redaction(
     """Keep the `hidden_items_table` up to date while words are still coming in.
 
     The stream keeps no state. Words land in the table `words`, and each batch searches the calls that it touches
-    again, reading only the files that hold them. So a number split over batches is found, and a late word can also
+    again, reading only their partitions. So a number split over batches is found, and a late word can also
     withdraw an item. `words` is unredacted: guard it like the recognizer's output.
     """
-    words = outputs.table("words")
+    words = outputs.table("words").hashed_by("job_id")
 
     def handle(batch: DataFrame, number: int) -> None:
         touched = materialize(batch.select(*CALL_KEY).distinct())
-        calls = gather_chosen_calls(in_files_holding(words.read(batch.schema), touched, "job_id"), touched)
+        calls = gather_chosen_calls(words.read(batch.schema, near=touched), touched)
         hidden_items_table(outputs).upsert(hidden_items(calls, rules), number)
 
     return start_stream(spoken_words, words, outputs, handle, every)
@@ -76,7 +75,8 @@ def start_mute_coverage(requests: DataFrame, outputs: Outputs, every: str | None
     New intervals are merged with the rows that the table `stretches` holds for their keys. No key's intervals
     are gathered in one state value or task.
     """
-    coverage, stretches = coverage_table(outputs), outputs.keyed_table("stretches", "audio_key", "start_ms")
+    coverage = coverage_table(outputs)
+    stretches = outputs.keyed_table("stretches", "audio_key", "start_ms").hashed_by("audio_key")
 
     def handle(validated: DataFrame, number: int) -> None:
         is_rejected = F.isnotnull("error_code")
