@@ -1,20 +1,24 @@
 """Folder trees of recordings and transcripts as tables or streams, one row per file.
 
-Spark's file scan passes over empty files and names that start with `.` or `_`. A `FolderBucket` reaches those
-too, by key.
+The tables have every file, since the executors list the tree. The streams use Spark's file source, which sees a path
+once and passes over empty files and names that start with `.` or `_`; `sources.versions` has a stream without those
+limits.
 """
 
 import math
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from callveil.functions.times import in_utc
+from callveil.objects import CANNOT_OPEN, ObjectFolder
+from callveil.scale.tasks import extend_rows
 from callveil.session import parallelism, qualify
 from callveil.settings import DEFAULTS, Settings
+from callveil.sources.listing import list_files, modified_at
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -26,6 +30,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 BYTES_PER_TASK = 128 * 1024 * 1024
 _TASKS_PER_CORE = 4
 
+# A row cannot pass 2 GiB.
+LARGEST_CONTENT = 2000 * 1024 * 1024
+
 # A file stream normally ignores files more than a week older than the newest one.
 _ANY_AGE = "100000d"
 
@@ -57,11 +64,39 @@ def watch_transcript_files(
     return _as_transcript_files(_watch(spark, root, settings.transcript_suffix, files_per_batch))
 
 
+def deal_by_size(listed: DataFrame) -> DataFrame:
+    """Spread the rows of `list_files` over tasks that each get about `BYTES_PER_TASK` to read."""
+    size = listed.agg(F.sum("size_bytes")).first()[0] or 0
+    return listed.repartition(max(parallelism(listed.sparkSession), math.ceil(size / BYTES_PER_TASK)), "key")
+
+
+def with_content(listed: DataFrame, folder: ObjectFolder, key: str = "key") -> DataFrame:
+    """Add each listed file's `content`. It is null if the file cannot be opened, or is too large for a row."""
+
+    def read(name: str, size_bytes: int) -> dict:
+        try:
+            return {"content": folder.read(name)} if size_bytes <= LARGEST_CONTENT else {}
+        except CANNOT_OPEN:
+            return {}
+
+    return extend_rows(listed, read, [key, "size_bytes"], "content binary")
+
+
+def with_bodies(listed: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """Add the `modified_at` and `body` of each listed `transcript_key`."""
+    files = with_content(listed, folder, "transcript_key")
+    return files.withColumns({"modified_at": modified_at(), "body": as_text(F.col("content"))}).drop("content")
+
+
+def as_text(content: Column) -> Column:
+    """A file's bytes as UTF-8, with U+FFFD for those that are not."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def _read(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    files = _scan(spark, spark.read, root, suffix)
-    fewest = _TASKS_PER_CORE * parallelism(spark)
-    size = files.coalesce(fewest).agg(F.sum("length")).first()[0] or 0
-    return files.coalesce(max(fewest, math.ceil(size / BYTES_PER_TASK)))
+    folder = ObjectFolder(qualify(spark, root))
+    listed = deal_by_size(list_files(spark, folder).where(F.col("key").endswith(suffix)))
+    return with_content(listed, folder).select("key", modified_at().alias("modified_at"), "size_bytes", "content")
 
 
 def _watch(spark: SparkSession, root: str, suffix: str, files_per_batch: int | None) -> DataFrame:
@@ -78,7 +113,7 @@ def _watch(spark: SparkSession, root: str, suffix: str, files_per_batch: int | N
     return _scan(spark, reader, root, suffix).coalesce(tasks)
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
+def _scan(spark: SparkSession, reader: DataStreamReader, root: str, suffix: str) -> DataFrame:
     """Scan by suffix. Keys come from the file metadata, so a filter on them drops files before they are read."""
     root = qualify(spark, root)
     base = posixpath.normpath(re.sub(_SCHEME_AND_HOST, "", root) or "/").rstrip("/")
@@ -88,7 +123,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root:
     return scan.load(_literal(root)).select(
         F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(base) + 2)).alias("key"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
-        "length",
+        F.col("length").alias("size_bytes"),
         "content",
     )
 
@@ -98,9 +133,8 @@ def _literal(text: str) -> str:
 
 
 def _as_recordings(files: DataFrame) -> DataFrame:
-    return files.withColumnsRenamed({"key": "audio_key", "length": "size_bytes"})
+    return files.withColumnRenamed("key", "audio_key")
 
 
 def _as_transcript_files(files: DataFrame) -> DataFrame:
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(F.col("key").alias("transcript_key"), "modified_at", body.alias("body"))
+    return files.select(F.col("key").alias("transcript_key"), "modified_at", as_text(F.col("content")).alias("body"))
