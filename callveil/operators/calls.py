@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from callveil.functions.arrays import running_totals
 from callveil.scale.joins import in_files_holding, probably_among
+from callveil.session import materialize
+from callveil.sources.key_index import KeyIndex
 
 CALL_KEY = ("job_id", "audio_key")
 
@@ -76,6 +78,14 @@ def gather_newest_calls(spoken_words: DataFrame, keys: DataFrame | None = None)
     return gather_chosen_calls(nearby, newest.join(keys, "audio_key", "left_semi"))
 
 
+def gather_indexed_calls(index: KeyIndex, keys: DataFrame) -> DataFrame:
+    """`gather_newest_calls` through an index of when each call ended. Older calls of a key are not read."""
+    entries = index.locate(keys)
+    newest = materialize(newest_calls(entries).join(keys, "audio_key", "left_semi"))
+    words = index.rows_at(entries.join(newest, list(CALL_KEY), "left_semi"), "job_id")
+    return gather_calls(words).join(newest, list(CALL_KEY), "left_semi")
+
+
 def assemble_transcripts(spoken_words: DataFrame) -> DataFrame:
     """The unredacted text of every call, with its extent, what is missing, and whether it is the newest."""
     newest = newest_calls(spoken_words).withColumn("newest", F.lit(True))

@@ -1,4 +1,4 @@
-"""An index from identifiers to the calls that mention them, for access and erasure requests."""
+"""Indexes: from identifiers to the calls that mention them, and from keys to their rows in the large tables."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from callveil.operators.calls import gather_calls
 from callveil.operators.identifiers import IDENTIFIER_KEY, identifier_mentions
 from callveil.rules import Rule
+from callveil.session import run_together
 from callveil.sinks.outputs import Outputs
+from callveil.sources.warehouse import INDEXED_TABLES, Warehouse
 
 
 def index_identifiers(spoken_words: DataFrame, rules: Sequence[Rule], secret: str, outputs: Outputs) -> DataFrame:
@@ -18,3 +20,8 @@ def index_identifiers(spoken_words: DataFrame, rules: Sequence[Rule], secret: st
     """
     mentions = identifier_mentions(gather_calls(spoken_words), rules, secret)
     return outputs.table("identifiers").refresh(mentions.sortWithinPartitions(*IDENTIFIER_KEY))
+
+
+def index_tables(tables: Warehouse) -> None:
+    """Bring the key indexes of a warehouse up to date, for the jobs that share them without following the tables."""
+    run_together(tables.spark, *(tables.index(name).refresh for name in INDEXED_TABLES))

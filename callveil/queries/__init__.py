@@ -4,9 +4,12 @@
 returns its result table. To choose settings and output folders, call `plans`, `streaming` and `reports` directly.
 """
 
+from pyspark.sql import SparkSession
+
 from callveil.settings import Settings
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.transports import FileTransport
+from callveil.sources.warehouse import Warehouse
 
 # Switches both channels on. The addresses are placeholders: the queries fill outboxes and post nothing.
 BOTH_CHANNELS = Settings(webhook_url="https://webhook.invalid/", chat_url="https://chat.invalid/")
@@ -21,3 +24,9 @@ RECEIVER_TEXT_LIMIT = 500
 def dry_run_transport(outputs: Outputs) -> FileTransport:
     """Delivers to `files/sent` instead of the network."""
     return FileTransport(outputs.files("sent"), RECEIVER_TEXT_LIMIT)
+
+
+def indexed_job(spark: SparkSession, data_dir: str, name: str) -> tuple[Warehouse, Outputs]:
+    """The tables and a new output folder for a job that looks up keys batch after batch, through its own indexes."""
+    outputs = Outputs.fresh(spark, name)
+    return Warehouse(spark, data_dir, outputs.indexes), outputs

@@ -8,7 +8,7 @@ from callveil.operators.events import RECORD_KEY
 from callveil.operators.muting import MUTE_RESULT
 from callveil.operators.notifications import delivery_outcome
 from callveil.plans import delivering, protecting
-from callveil.queries import BOTH_CHANNELS, dry_run_transport
+from callveil.queries import BOTH_CHANNELS, dry_run_transport, indexed_job
 from callveil.sinks.outputs import Outputs
 from callveil.sources.warehouse import Warehouse
 from callveil.streaming import automatic, events, live
@@ -16,7 +16,7 @@ from callveil.streaming import automatic, events, live
 
 def auto_transcribe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a transcription job for every announced recording, except the muting step's own."""
-    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "auto-transcribe")
+    tables, outputs = indexed_job(spark, data_dir, "auto-transcribe")
     automatic.start_auto_transcribe(tables.stream("object_events"), tables.audio_bucket(), outputs).awaitTermination()
     outcomes = outputs.table("upload_outcomes").read()
     return outcomes.select(*RECORD_KEY, "audio_key", "outcome", "job_id", "media_uri", "output_key", "language_code")
@@ -24,7 +24,7 @@ def auto_transcribe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyze every announced transcript, and mute and notify where it holds personal data."""
-    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "auto-analyze")
+    tables, outputs = indexed_job(spark, data_dir, "auto-analyze")
     automatic.start_auto_analyze(
         tables.stream("object_events"), tables.transcript_bucket(), tables.audio_bucket(), outputs, BOTH_CHANNELS
     ).awaitTermination()
@@ -34,7 +34,7 @@ def auto_analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_send_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send both alerts for every announced transcript with personal data, to files, and list the receipts."""
-    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "send-alerts")
+    tables, outputs = indexed_job(spark, data_dir, "send-alerts")
     automatic.start_sending_alerts(
         tables.stream("object_events"), tables.transcript_bucket(), dry_run_transport(outputs), outputs, BOTH_CHANNELS
     ).awaitTermination()
@@ -44,7 +44,7 @@ def stream_send_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def protect_uploads_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every announced recording from upload to muted copy and notifications."""
-    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "protect-uploads")
+    tables, outputs = indexed_job(spark, data_dir, "protect-uploads")
     protection = protecting.Protection.over(tables, outputs, BOTH_CHANNELS)
     automatic.start_protecting_uploads(tables.stream("object_events"), protection).awaitTermination()
     return protection.outcomes.read()

@@ -37,7 +37,8 @@ def copies_to_verify(recordings: Bucket, files: DataFrame, settings: Settings =
     timed = found.withColumn("intervals", valid_intervals(F.col("detections"))).withColumns(
         {"untimed": F.size("detections") - F.size("intervals"), "copy_key": copy_key_of(F.col("audio_key"))}
     )
-    return materialize(recordings.mark_stored(timed.drop("detections"), "copy_key").where("stored").drop("stored"))
+    checked = recordings.mark_stored(materialize(timed.drop("detections")), "copy_key")
+    return materialize(checked.where("stored").drop("stored"))
 
 
 def judge_copies(due: DataFrame, recordings: Bucket) -> DataFrame:

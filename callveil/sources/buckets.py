@@ -1,4 +1,4 @@
-"""Look objects up by key, whether they are rows of a table or files in a folder."""
+"""Look objects up by key, whether they are rows of a table, with or without an index, or files in a folder."""
 
 from collections.abc import Callable, Sequence
 from typing import Protocol
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callveil.objects import ObjectFolder
 from callveil.scale.joins import fits_broadcast, in_files_holding, lookup, probably_among
 from callveil.scale.tasks import deal_out, extend_rows, on_all_cores
+from callveil.sources.key_index import KeyIndex
 
 # Each row that asks for an object costs a pass over the whole file, so a key turns hot early.
 _FETCHES_PER_SHARD = 64
@@ -37,8 +38,9 @@ class Bucket(Protocol):
 class TableBucket:
     """Objects as the rows of a table with unique keys. Content is read only from the files that hold a wanted key.
 
-    Give a stream a function that reads the table, so that each micro-batch sees the newest objects. Objects that are
-    `slow_to_process` are dealt out to all cores after a scan, if their table is too small to occupy them.
+    Every lookup reads the whole key column, which suits batch jobs; streams are better served by an `IndexedBucket`.
+    With a function that reads the table, each lookup sees the newest objects. Objects that are `slow_to_process` are
+    dealt out to all cores after a scan, if their table is too small to occupy them.
     """
 
     def __init__(
@@ -48,9 +50,10 @@ class TableBucket:
         self._key, self._content, self._slow_to_process = key, content, slow_to_process
 
     def mark_stored(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        listing = self._read().select(F.col(self._key).alias(key), F.lit(True).alias("stored"))
-        marked = lookup(rows, listing, key, spread_by) if spread_by else rows.join(listing, key, "left")
-        return marked.withColumn("stored", F.col("stored").isNotNull())
+        table = self._read()
+        listing = table.select(F.col(self._key).alias(key))
+        is_one_file = len(table.inputFiles()) == 1
+        return _mark_listed(rows, listing if is_one_file else probably_among(listing, rows, key), key, spread_by)
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
         """Bring the rows to the objects while the rows fit a broadcast; beyond that, shuffle the wanted objects once.
@@ -75,6 +78,27 @@ class TableBucket:
         return narrowed.select(F.col(self._key).alias(key), F.col(self._content).alias("content"))
 
 
+class IndexedBucket:
+    """Objects as the rows of a table with a `KeyIndex`. Nothing is scanned, and no content is shuffled."""
+
+    def __init__(self, index: KeyIndex, content: str):
+        self._index, self._content = index, content
+
+    def mark_stored(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        return _mark_listed(rows, self._entries(rows, key).select(key), key, spread_by)
+
+    def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        located = _join(rows, self._entries(rows, key), key, spread_by, "inner")
+        return self._index.attach(located, key, self._content, spread_by).select(*rows.columns, "content")
+
+    def scan(self, keys: DataFrame, key: str) -> DataFrame:
+        return self.fetch(keys.select(key), key)
+
+    def _entries(self, rows: DataFrame, key: str) -> DataFrame:
+        indexed = self._index.key
+        return self._index.locate(rows.select(F.col(key).alias(indexed))).withColumnRenamed(indexed, key)
+
+
 class FolderBucket:
     """Objects as files. Tasks open just the keys they are given: nothing is listed, and no file is shuffled."""
 
@@ -89,8 +113,20 @@ class FolderBucket:
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
         named = deal_out(rows.where(F.isnotnull(key)), key, *spread_by)
-        read = extend_rows(named, lambda name: {"content": self.folder.read(name)}, [key], "content binary")
-        return read.where(F.col("content").isNotNull())
+        return self.with_content(named, key).where(F.isnotnull("content"))
 
     def scan(self, keys: DataFrame, key: str) -> DataFrame:
         return self.fetch(keys.select(key), key)
+
+    def with_content(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add each file's `content`, null if it is missing, in the tasks and the order that the rows have now."""
+        return extend_rows(rows, lambda name: {"content": self.folder.read(name)}, [key], "content binary")
+
+
+def _join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
+    return lookup(rows, table, key, spread_by, how) if spread_by else rows.join(table, key, how)
+
+
+def _mark_listed(rows: DataFrame, listing: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    marked = _join(rows, listing.withColumn("stored", F.lit(True)), key, spread_by, "left")
+    return marked.withColumn("stored", F.isnotnull("stored"))

@@ -5,17 +5,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from callveil import schemas
+from callveil.objects import ObjectFolder
+from callveil.operators.calls import gather_indexed_calls, gather_newest_calls
 from callveil.rules import Rule, load_rules
 from callveil.scale.tasks import on_all_cores
-from callveil.sources.buckets import TableBucket
+from callveil.session import qualify
+from callveil.sources.buckets import Bucket, IndexedBucket, TableBucket
+from callveil.sources.key_index import KeyIndex
+
+# The tables that are looked up by key, with the arguments of their `KeyIndex`.
+INDEXED_TABLES = {
+    "recordings": {"key": "audio_key"},
+    "transcript_files": {"key": "transcript_key"},
+    "spoken_words": {"key": "audio_key", "runs": ["job_id"], "latest": ["emitted_at"]},
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads the tables of `schemas.TABLES`."""
+    """Reads the tables of `schemas.TABLES`.
+
+    With a folder for `indexes`, lookups by key go through a `KeyIndex`, except in a table that is a single file. They
+    keep the indexes up to date themselves unless `follow` is off, for indexes that another job refreshes.
+    """
 
     spark: SparkSession
     folder: str
+    indexes: str | None = None
+    follow: bool = True
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
@@ -45,10 +62,30 @@ class Warehouse:
         """The detection rules."""
         return load_rules(self.table("pii_rules"))
 
-    def audio_bucket(self) -> TableBucket:
+    def index(self, name: str) -> KeyIndex:
+        """The index of one of the `INDEXED_TABLES`."""
+        if not self.indexes:
+            raise ValueError("name a folder for the indexes")
+        table, options = f"{self.folder}/{name}.parquet", {"folder": f"{self.indexes}/{name}", "follow": self.follow}
+        return KeyIndex(self.spark, table, schemas.TABLES[name], **INDEXED_TABLES[name], **options)
+
+    def audio_bucket(self) -> Bucket:
         """The recordings, by key."""
+        if self._is_indexed("recordings"):
+            return IndexedBucket(self.index("recordings"), "content")
         return TableBucket(lambda: self.table("recordings"), "audio_key", "content")
 
-    def transcript_bucket(self) -> TableBucket:
+    def transcript_bucket(self) -> Bucket:
         """The transcript files, by key."""
+        if self._is_indexed("transcript_files"):
+            return IndexedBucket(self.index("transcript_files"), "body")
         return TableBucket(lambda: self.table("transcript_files"), "transcript_key", "body", slow_to_process=True)
+
+    def newest_calls(self, keys: DataFrame) -> DataFrame:
+        """The newest call of each `audio_key` in the materialized `keys`."""
+        if self._is_indexed("spoken_words"):
+            return gather_indexed_calls(self.index("spoken_words"), keys)
+        return gather_newest_calls(self.table("spoken_words"), keys)
+
+    def _is_indexed(self, name: str) -> bool:
+        return bool(self.indexes) and not ObjectFolder(qualify(self.spark, self.folder)).exists(f"{name}.parquet")
