@@ -4,6 +4,7 @@ Audio goes into Python once for many requests and does not come back: tasks stor
 return only counts and digests.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,11 @@ from callveil.vocabulary import FAULTY_COPY, MUTED, OK, REFUSED_KEY, UNSUPPORTED
 REQUESTS_PER_BUNDLE = 64
 
 MUTE_RESULT = ("output_key", "muted_frames", "pcm_sha256")
+# The digests of the whole original and of the whole file that was made from it.
+LINEAGE = ("source_sha256", "output_sha256")
 
-_MUTED = "status string, muted_frames bigint, pcm_sha256 string"
+_MUTED = "status string, muted_frames bigint, pcm_sha256 string, source_sha256 string, output_sha256 string"
+_FOUND = "found struct<sha256: string, layout: array<bigint>, pcm_sha256: string>"
 _PROBED = """
     status string, sample_rate int, channels int, bits int,
     frames bigint, duration_ms bigint, silent_frames bigint"""
@@ -87,9 +91,12 @@ def attach_audio(requests: DataFrame, recordings: Bucket, spread_by: Sequence[st
 def mute_audio(work: DataFrame, target: ObjectFolder) -> DataFrame:
     """Carry out the requests of `attach_audio`: silence their `intervals`, and `store` the file at `output_key`.
 
-    Returns `request_id`, `status`, `muted_frames` and `pcm_sha256`. A row's recording is parsed once, and equal
-    intervals are applied once. A recording that is not playable, or a key that the target refuses, gets no file. Files
-    are written when the result is computed, so store the result rather than computing it twice.
+    Returns `request_id`, `status`, `muted_frames`, `pcm_sha256` and, for a stored file, its `LINEAGE`. A recording is
+    parsed once per row, and equal intervals are applied once. A recording that is not playable, or a key that the
+    target refuses, gets no file. Files are written when the result is computed, so store it and compute it only once.
+
+    A request may bring what `inspect_copies` `found` at its output key. That file stays if it has just the format and
+    samples that are due. Otherwise it is written anew if the request may `replace` it, and else is a `FAULTY_COPY`.
     """
 
     def mute(content: bytes, members: list[dict]) -> dict:
@@ -109,22 +116,17 @@ def mute_audio(work: DataFrame, target: ObjectFolder) -> DataFrame:
 
 
 def inspect_copies(copies: DataFrame) -> DataFrame:
-    """Replace the `content` and `intervals` of a copy that exists already by what `mute_audio` says of a new one.
-
-    The `status` is `FAULTY_COPY` unless the file is playable and silent throughout the intervals.
-    """
+    """Replace the `content` of a file at an output key by what is `found` in it, for `mute_audio` to compare."""
 
-    def inspect(content: bytes, intervals: list[dict]) -> dict:
+    def inspect(content: bytes) -> dict:
+        found = {"sha256": hashlib.sha256(content).hexdigest()}
         try:
             wav = Wav.parse(content)
         except NotPlayable:
-            return {"status": FAULTY_COPY}
-        due = wav.covered(intervals)
-        if (due & wav.audible()).any():
-            return {"status": FAULTY_COPY}
-        return {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": wav.sample_digest()}
+            return {"found": found}
+        return {"found": {**found, "layout": wav.layout, "pcm_sha256": wav.sample_digest()}}
 
-    return extend_rows(copies, inspect, ["content", "intervals"], _MUTED, drop=["content", "intervals"])
+    return extend_rows(copies, inspect, ["content"], _FOUND, drop=["content"])
 
 
 def _interval_set(request: dict) -> frozenset[tuple[int, int]]:
@@ -133,11 +135,18 @@ def _interval_set(request: dict) -> frozenset[tuple[int, int]]:
 
 def _mute_once(wav: Wav, request: dict, target: ObjectFolder) -> dict:
     due = wav.covered(request["intervals"])
-    muted = wav.silenced(due)
+    muted, found = wav.silenced(due), request.get("found")
+    result = {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": muted.sample_digest()}
+    is_finished = found and (found["layout"], found["pcm_sha256"]) == (list(wav.layout), result["pcm_sha256"])
+    if found and not is_finished and not request["replace"]:
+        return {"status": FAULTY_COPY}
     try:
         target.check(request["output_key"])
-        if request["store"]:
+        if request["store"] and not is_finished:
             target.write(request["output_key"], muted.content)
     except RefusedKey:
         return {"status": REFUSED_KEY}
-    return {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": muted.sample_digest()}
+    if request["store"]:
+        result["source_sha256"] = hashlib.sha256(wav.content).hexdigest()
+        result["output_sha256"] = found["sha256"] if is_finished else hashlib.sha256(muted.content).hexdigest()
+    return result

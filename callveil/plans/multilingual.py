@@ -16,13 +16,13 @@ from callveil.operators.detection import spelled_codes
 from callveil.operators.multilingual import call_languages, detect_in_any_language
 from callveil.operators.muting import MUTE_RESULT
 from callveil.operators.redaction import hidden_runs, redacted_documents
-from callveil.plans.muting import mute_or_resume
+from callveil.plans.muting import mute_or_resume, withdraw_outdated
 from callveil.plans.protecting import is_failure
 from callveil.plans.transcribing import transcript_table
 from callveil.rules import Rule
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
-from callveil.sinks.files import write_transcripts
+from callveil.sinks.files import withdraw_files, write_transcripts
 from callveil.sinks.outputs import Outputs
 from callveil.sources.buckets import Bucket
 
@@ -48,12 +48,13 @@ def mute_in_job_language(
 
     Returns one row per key with its call, `language`, hidden `stretches`, `outcome` and mute result, also stored in
     `outcomes`. Writes `transcripts` and the muted copies with their tables. A call in a language without rules gets
-    neither, since they would pass for safe ones; it goes to `review`, as every failure does.
+    neither, since they would pass for safe ones; it goes to `review`, as every failure does. What an earlier run stored
+    for such a key leaves the tables, and its files are listed in `withdrawals` and `transcript_withdrawals`.
     """
     languages = materialize(call_languages(spoken_words, requests, settings))
     spans = detect_with_all_means(spoken_words, languages, tagger, settings)
     documents = _redact_newest_calls(spoken_words, spans, rules, settings).join(languages, list(CALL_KEY))
-    calls = materialize(recordings.mark_stored(documents, "audio_key"))
+    calls = materialize(recordings.mark_stored(materialize(documents), "audio_key"))
     stopped = (
         F.when(~F.col("stored"), v.NOT_FOUND)
         .when(~F.col("supported"), v.UNSUPPORTED_LANGUAGE)
@@ -69,7 +70,9 @@ def mute_in_job_language(
 
     def store_transcripts() -> None:
         trusted = calls.where("supported").select("transcript_key", *CALL_KEY, "body")
-        write_transcripts(transcript_table(outputs).upsert(trusted), outputs)
+        table, untrusted = transcript_table(outputs), calls.where(~F.col("supported")).select("transcript_key")
+        write_transcripts(table.upsert(trusted), outputs)
+        withdraw_files(table, untrusted, outputs.files("transcripts"), outputs.table("transcript_withdrawals"))
 
     muted, _ = run_together(outputs.spark, lambda: mute_or_resume(due, recordings, outputs), store_transcripts)
     handled = calls.join(muted.select("audio_key", "status", *MUTE_RESULT), "audio_key", "left")
@@ -79,6 +82,7 @@ def mute_in_job_language(
     )
     failures = outcomes.where(is_failure()).select(*CALL_KEY, "language", F.col("outcome").alias("reason"))
     outputs.table("review").refresh(failures)
+    withdraw_outdated(outcomes.where(F.col("outcome") != v.MUTED), outputs)
     return outcomes
 
 

@@ -23,6 +23,7 @@ from callveil.operators.mute_requests import (
     validate_mute_requests,
 )
 from callveil.operators.muting import (
+    LINEAGE,
     MUTE_RESULT,
     attach_audio,
     inspect_copies,
@@ -35,6 +36,7 @@ from callveil.reports.assurance import copies_to_verify, judge_copies
 from callveil.scale.joins import flag_matches, lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
+from callveil.sinks.files import withdraw_files
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.tables import KeyedTable
 from callveil.sources.buckets import Bucket, FolderBucket
@@ -57,33 +59,48 @@ def mute_recordings(
 def mute_backlog(recordings: Bucket, files: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Mute the recordings whose transcript shows personal data but which have no copy; return the outcomes.
 
-    Recordings in the manifest of an earlier run are left out, and no existing file is written again. One that is
-    found at an output key is described from its own bytes, and is quarantined as a `FAULTY_COPY` if it leaks.
+    No existing file is written again. One that is found at an output key counts only if it is the present original,
+    muted as is due now. Any other is quarantined as a `FAULTY_COPY` and leaves the manifest. Copies that an earlier run
+    has put into the manifest, and that still count, give no outcome.
     """
-    due = _requests_for_originals(files, settings)
+    due = materialize(_requests_for_originals(files, settings))
     present = recordings.mark_stored(due, "audio_key").where("stored").drop("stored")
     checked = recordings.mark_stored(present.withColumn("copy_key", copy_key_of(F.col("audio_key"))), "copy_key")
     backlog = checked.where(~F.col("stored")).select(*due.columns, F.size("mute_time_stamps").alias("detections"))
-    if _manifest(outputs).exists():
-        backlog = backlog.join(_manifest(outputs).read(), "audio_key", "left_anti")
-    planned = _planned(_store_all(validate_mute_requests(backlog)))
-    return _carry_out(planned, recordings, outputs, finished=_existing_copies(accepted(planned), outputs))
+    listed = manifest_table(outputs).read("output_key string, output_sha256 string")
+    planned = _resumed(backlog, outputs, replace=False)
+    intact = planned.select("output_key", F.col("found.sha256").alias("output_sha256")).join(listed, listed.columns)
+    outcomes = _carry_out(planned, recordings, outputs)
+    withdraw_outdated(outcomes.where(F.col("status") != v.MUTED), outputs)
+    return outcomes.join(intact, "output_key", "left_anti").select(*outcomes.columns)
 
 
 def mute_or_resume(requests: DataFrame, recordings: Bucket, outputs: Outputs) -> DataFrame:
-    """Carry out one request per recording, whose id follows from its content, and return the outcomes.
+    """Carry out one request per recording, and return the outcomes.
 
-    A copy that an earlier run made for the same request stays, once its own bytes show it to be silent where it
-    must be. Any other file at an output key is replaced.
+    A file at an output key stays if it is the present original, muted as is due now. Any other is replaced.
     """
-    planned = _planned(_store_all(validate_mute_requests(requests)))
-    resumable = accepted(planned)
-    if _manifest(outputs).exists():
-        owners = _manifest(outputs).read().select("output_key", F.col("request_id").alias("owner"))
-        known = resumable.join(owners, "output_key", "left")
-        resumable = known.where(F.coalesce("owner", "request_id") == F.col("request_id"))
-    sound = _existing_copies(resumable, outputs).where(F.col("status") == v.MUTED)
-    return _carry_out(planned, recordings, outputs, finished=sound)
+    return _carry_out(_resumed(requests, outputs, replace=True), recordings, outputs)
+
+
+def withdraw_outdated(unmuted: DataFrame, outputs: Outputs) -> None:
+    """Take the copies of the stored `audio_key`s that are no longer muted off the manifest.
+
+    This library deletes nothing, so each file that still lies at one of their output keys is listed in `withdrawals`.
+    """
+    keys = unmuted.select(copy_key_of(F.col("audio_key")).alias("output_key"))
+    withdraw_files(manifest_table(outputs), keys, outputs.muted_audio, outputs.table("withdrawals"))
+
+
+def manifest_table(outputs: Outputs) -> KeyedTable:
+    """One row per stored muted file, with the digests that tie it to the bytes it was made from."""
+    return outputs.keyed_table("manifest", "output_key").hashed_by("output_key")
+
+
+def manifest_rows(written: DataFrame, target: ObjectFolder, *identity: str) -> DataFrame:
+    """The rows of the `manifest_table` for files that were stored in `target`."""
+    constants = F.lit(target.root).alias("folder"), F.lit(v.MUTED_MESSAGE).alias("message")
+    return written.select(*identity, *MUTE_RESULT, *LINEAGE, *constants)
 
 
 def repair_muted_copies(
@@ -168,10 +185,6 @@ def _requests_for_originals(files: DataFrame, settings: Settings) -> DataFrame:
     return _requests_of(reports.withColumnRenamed("modified_at", "received_at"), settings)
 
 
-def _manifest(outputs: Outputs) -> KeyedTable:
-    return outputs.keyed_table("manifest", "output_key")
-
-
 def _store_all(validated: DataFrame) -> DataFrame:
     """For requests of which no two name the same recording."""
     return validated.withColumn("store", F.lit(True))
@@ -183,9 +196,10 @@ def _store_latest(validated: DataFrame, outputs: Outputs, load: int | None = Non
     The requests behind earlier copies compete too, so that a late request does not undo a newer one.
     """
     contenders = accepted(validated).select(*_REQUEST)
-    if _manifest(outputs).exists(load):
+    if manifest_table(outputs).exists(load):
         touched = contenders.select(copy_key_of(F.col("audio_key")).alias("output_key")).distinct()
-        contenders = contenders.unionByName(_manifest(outputs).read(before=load, among=touched).select(*_REQUEST))
+        earlier = manifest_table(outputs).read(before=load, among=touched)
+        contenders = contenders.unionByName(earlier.select(*_REQUEST))
     latest = contenders.groupBy("audio_key").agg(F.max(F.struct("received_at", "request_id")).alias("latest"))
     winners = latest.select("latest.request_id")
     return flag_matches(validated, F.col("request_id"), winners, "store")
@@ -195,10 +209,11 @@ def _planned(validated: DataFrame) -> DataFrame:
     return materialize(validated.withColumn("output_key", copy_key_of(F.col("audio_key"))))
 
 
-def _existing_copies(work: DataFrame, outputs: Outputs) -> DataFrame:
-    """The result of each request that already has a file at its output key. No original is read."""
-    asked = work.select("request_id", "output_key", "intervals")
-    return materialize(inspect_copies(FolderBucket(outputs.muted_audio).fetch(asked, "output_key")).drop("output_key"))
+def _resumed(requests: DataFrame, outputs: Outputs, replace: bool) -> DataFrame:
+    """Plan one request per recording, each with what is `found` at its output key."""
+    planned = _planned(_store_all(validate_mute_requests(requests)))
+    copies = FolderBucket(outputs.muted_audio).fetch(accepted(planned).select("output_key"), "output_key")
+    return materialize(planned.join(inspect_copies(copies), "output_key", "left").withColumn("replace", F.lit(replace)))
 
 
 def _mute_copies(
@@ -209,20 +224,13 @@ def _mute_copies(
 
 
 def _carry_out(
-    planned: DataFrame,
-    recordings: Bucket,
-    outputs: Outputs,
-    load: int | None = None,
-    spread_by: Sequence[str] = (),
-    finished: DataFrame | None = None,
+    planned: DataFrame, recordings: Bucket, outputs: Outputs, load: int | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Mute for the planned requests, except those whose result is already in `finished`, and record them all."""
-    work = accepted(planned).select("request_id", "audio_key", "intervals", "output_key", "store")
-    if finished is not None:
-        work = materialize(work.join(finished, "request_id", "left_anti"))
+    """Mute for the accepted ones of the planned requests, and record them all."""
+    resuming = [name for name in ("found", "replace") if name in planned.columns]
+    work = accepted(planned).select("request_id", "audio_key", "intervals", "output_key", "store", *resuming)
     muted = mute_audio(attach_audio(work, recordings, spread_by), outputs.muted_audio)
-    results = muted if finished is None else muted.unionByName(finished)
-    return _record(planned.join(results, "request_id", "left"), outputs.muted_audio, outputs, load)
+    return _record(planned.drop(*resuming).join(muted, "request_id", "left"), outputs.muted_audio, outputs, load)
 
 
 def _mute_in_place(
@@ -266,13 +274,12 @@ def _record(results: DataFrame, target: ObjectFolder, outputs: Outputs, load: in
         .drop("error_code", "intervals")
     )
     stored = outputs.keyed_table("mute_outcomes", "request_id").upsert(outcomes, load)
-    written = stored.where(is_muted & F.col("store")).select(
-        *_REQUEST, *MUTE_RESULT, F.lit(target.root).alias("folder"), F.lit(v.MUTED_MESSAGE).alias("message")
-    )
+    written = manifest_rows(stored.where(is_muted & F.col("store")), target, *_REQUEST)
     failed = stored.where(~is_muted).select(*_REQUEST, F.col("status").alias("reason"))
+    quarantine = outputs.table("mute_quarantine").hashed_by("request_id")
     run_together(
         outputs.spark,
-        lambda: _manifest(outputs).upsert(written, load),
-        lambda: outputs.table("mute_quarantine").append_new(failed, ["request_id", "reason"], load),
+        lambda: manifest_table(outputs).upsert(written, load),
+        lambda: quarantine.append_new(failed, ["request_id", "reason"], load),
     )
     return stored.drop("store")
