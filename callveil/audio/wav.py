@@ -37,13 +37,7 @@ class Wav:
         if content[:4] != b"RIFF" or content[8:12] != b"WAVE":
             raise NotPlayable("NOT_WAV")
         chunks = _find_chunks(content, {b"fmt ", b"data"})
-        header = content[chunks[b"fmt "]]
-        if len(header) < 16:
-            raise NotPlayable("BAD_WAV")
-        encoding, channels, rate, _, _, bits = struct.unpack_from("<HHiIHH", header)
-        if encoding != _INTEGER_PCM or bits not in _SAMPLE_BITS or rate <= 0 or channels == 0:
-            raise NotPlayable("BAD_WAV")
-        return cls(content, rate, channels, bits, chunks[b"data"])
+        return cls(content, *pcm_format(content[chunks[b"fmt "]]), chunks[b"data"])
 
     @property
     def frames(self) -> np.ndarray:
@@ -64,8 +58,8 @@ class Wav:
 
     @property
     def silence(self) -> int:
-        """The byte that silent samples consist of. Only 8-bit samples are unsigned."""
-        return 128 if self.bits == 8 else 0
+        """The byte that silent samples consist of."""
+        return silence_of(self.bits)
 
     def sample_digest(self) -> str:
         """The SHA-256 of the sample bytes alone, so that headers and padding do not affect it."""
@@ -88,7 +82,7 @@ class Wav:
         """For each frame, whether it lies in one of the closed ranges of milliseconds. The test is exact."""
         mask = np.zeros(len(self.frames), bool)
         for interval in intervals:
-            mask[-(-interval["first"] * self.rate // 1000) : interval["last"] * self.rate // 1000 + 1] = True
+            mask[frames_within(interval["first"], interval["last"], self.rate)] = True
         return mask
 
     def silenced(self, mask: np.ndarray) -> "Wav":
@@ -98,6 +92,26 @@ class Wav:
         return copy
 
 
+def pcm_format(header: bytes) -> tuple[int, int, int]:
+    """The rate, channels and bits in a chunk `fmt `. Anything but integer PCM raises `NotPlayable`."""
+    if len(header) < 16:
+        raise NotPlayable("BAD_WAV")
+    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHiIHH", header)
+    if encoding != _INTEGER_PCM or bits not in _SAMPLE_BITS or rate <= 0 or channels == 0:
+        raise NotPlayable("BAD_WAV")
+    return rate, channels, bits
+
+
+def silence_of(bits: int) -> int:
+    """The byte that silent samples consist of. Only 8-bit samples are unsigned."""
+    return 128 if bits == 8 else 0
+
+
+def frames_within(first_ms: int, last_ms: int, rate: int) -> slice:
+    """The frames that lie in a closed range of milliseconds."""
+    return slice(max(-(-first_ms * rate // 1000), 0), max(last_ms * rate // 1000 + 1, 0))
+
+
 def _find_chunks(content: bytes, wanted: set[bytes]) -> dict[bytes, slice]:
     """Where the first chunk of each wanted name lies. They must all be there in full."""
     found, position = {}, 12

@@ -72,6 +72,12 @@ REFUSED_KEY = "REFUSED_KEY"
 FAULTY_COPY = "FAULTY_COPY"
 UNSUPPORTED_LANGUAGE = "UNSUPPORTED_LANGUAGE"
 MUTING_OFF = "MUTING_OFF"
+KEY_TAKEN = "KEY_TAKEN"
+
+# What can become of a listed file before or instead of its analysis.
+IGNORED = "IGNORED"
+SUPERSEDED = "SUPERSEDED"
+UNREADABLE = "UNREADABLE"
 
 # Notification channels.
 WEBHOOK = "webhook"
