@@ -44,6 +44,17 @@ def skip_self_writes(sampled: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return sampled.withColumn("skip_reason", F.coalesce("skip_reason", own))
 
 
+def skip_own_files(files: DataFrame, writes: DataFrame) -> DataFrame:
+    """`skip_self_writes` for a folder scan, which names no writer: add `skip_reason` by lineage, whatever the name.
+
+    A file is the muting step's own if its `audio_key`, `sha256` and `modified_ns` are the `output_key`, `output_sha256`
+    and `written_ns` of one of the distinct `writes`. The time tells a later upload of the very same bytes apart.
+    """
+    identity = ["audio_key", "sha256", "modified_ns"]
+    own = writes.select("output_key", "output_sha256", "written_ns", F.lit(v.SKIPPED_AS_SELF_WRITTEN))
+    return files.join(own.toDF(*identity, "skip_reason"), identity, "left")
+
+
 def screen_uploads(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The records routed to transcription, with `audio_key` and `skip_reason`. Sampling is tested first."""
     uploads = route_events(records, settings).where(F.col("route") == "transcribe")

@@ -46,6 +46,13 @@ def start_stream(
         if handle:
             handle(stored, number)
 
+    return start_batches(rows, on_batch, outputs, every)
+
+
+def start_batches(
+    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], outputs: Outputs, every: str | None = None
+) -> StreamingQuery:
+    """Call `on_batch` for each micro-batch, at the interval `every` or else until the stream has caught up."""
     writer = (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode("update")
