@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callveil.functions.arrays import or_empty, runs
+from callveil.functions.numbers import ONES
 from callveil.functions.spans import find_spans, span_confidence
 from callveil.operators.calls import CALL_KEY, placed_words
 from callveil.rules import Rule
 
-# The digits as a recognizer spells them.
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-
-_DIGIT_WORD = rf"(?i)\A[ .,?!]*(?:{'|'.join(DIGIT_WORDS)})[ .,?!]*\z"
+_DIGIT_WORD = rf"(?i)\A[ .,?!]*(?:{'|'.join(ONES)})[ .,?!]*\z"
 
 
 def detect_pii(texts: DataFrame, rules: Sequence[Rule], keep: Sequence[str], text: str = "text") -> DataFrame:

@@ -22,6 +22,7 @@ from callveil.functions.arrays import (
     total,
 )
 from callveil.functions.keys import transcript_key_of
+from callveil.functions.numbers import written_words
 from callveil.functions.spans import find_spans, given_spans, replace_with_tags, span_confidence
 from callveil.functions.times import length_ms, to_seconds_text
 from callveil.operators.calls import CALL_KEY
@@ -84,7 +85,10 @@ def touched_words(words: Column, spans: Column) -> Column:
 
 def _hidden_stretches(words: Column, spans: Column) -> Column:
     """The ordered, disjoint ranges of words that spans touch, with their times and `findings`."""
+    return or_empty(F.when(F.size(spans) > 0, _stretches_over(words, touched_words(words, spans))))
 
+
+def _stretches_over(words: Column, touched: Column) -> Column:
     def stretch(findings: Column) -> Column:
         first, last = findings[0]["first"], F.array_max(findings["last"])
         covered = F.slice(words, first + 1, last - first + 1)
@@ -97,8 +101,7 @@ def _hidden_stretches(words: Column, spans: Column) -> Column:
             findings.alias("findings"),
         )
 
-    stretches = F.transform(overlapping_groups(touched_words(words, spans)), stretch)
-    return or_empty(F.when(F.size(spans) > 0, stretches))
+    return F.transform(overlapping_groups(touched), stretch)
 
 
 def _with_hidden(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -110,6 +113,27 @@ def _hidden() -> Column:
     return once(_hidden_stretches(F.col("words"), F.col("spans"))).alias("hidden")
 
 
+def _with_hidden_numbers(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`_with_hidden` with the rules run over the `written` words. What they find is mapped back to the spoken ones."""
+    words, written = F.col("words"), F.col("written")
+    has_marks = "pii_spans" in calls.columns
+    marked = touched_words(words, given_spans(F.col("text"), F.col("pii_spans"))) if has_marks else F.array()
+    read = calls.select(*CALL_KEY, "words", marked.alias("marked"), once(written_words(words)).alias("written"))
+    found = with_spans(read.withColumn("text", F.array_join("written.content", " ")), rules)
+
+    def as_spoken(hit: Column) -> Column:
+        return hit.withField("first", written[hit["first"]]["first"]).withField("last", written[hit["last"]]["last"])
+
+    ruled = F.transform(touched_words(written, F.col("spans")), as_spoken)
+    hidden = _stretches_over(words, F.concat(ruled, "marked"))
+    return found.select(*CALL_KEY, "words", "written", once(hidden).alias("hidden"))
+
+
+def number_runs() -> Column:
+    """A detail for `redacted_documents` under the setting `spoken_numbers`: how many numbers were said in words."""
+    return F.size(F.filter("written", lambda word: word["is_number"])).alias("number_runs")
+
+
 def _items(of_word: Callable[[Column], Column], of_stretch: Callable[[Column], Column]) -> Column:
     """Walk a row's `words` and `hidden` in order: one element per readable word and per hidden stretch."""
 
@@ -247,7 +271,8 @@ def redacted_documents(
         F.array(F.struct(_redacted_call_text(settings.redaction_tag).alias("transcript"))).alias("transcripts"),
         _items(lambda word: item(word, word["content"], word["confidence"], F.lit(None)), tag_item).alias("items"),
     )
-    return _with_hidden(calls, select_rules(rules, settings.entity_types)).select(
+    hide = _with_hidden_numbers if settings.spoken_numbers else _with_hidden
+    return hide(calls, select_rules(rules, settings.entity_types)).select(
         transcript_key_of(F.col("audio_key"), settings).alias("transcript_key"),
         *CALL_KEY,
         F.to_json(F.struct(results.alias("results")), {"ignoreNullFields": "true"}).alias("body"),
