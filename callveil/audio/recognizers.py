@@ -1,6 +1,6 @@
 """The interface for speech recognizers, and a simple one that finds bursts of sound."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,23 @@ class Word(NamedTuple):
 # gets its own copy, so a callable object can load its model on first use and keep it for the whole task.
 Recognizer = Callable[[bytes, str, str], Iterable[Word]]
 
+# The same for many recordings of one language in one call. It answers each of them, in order, with its words or with
+# the exception that says why there are none.
+BatchRecognizer = Callable[[Sequence[bytes], str, str], Iterable[Iterable[Word] | Exception]]
+
+
+def one_by_one(recognizer: Recognizer) -> BatchRecognizer:
+    """Let a recognizer of single recordings take batches."""
+
+    def recognize(contents: Sequence[bytes], language_code: str, media_format: str) -> Iterator[list[Word] | Exception]:
+        for content in contents:
+            try:
+                yield list(recognizer(content, language_code, media_format))
+            except Exception as failure:
+                yield failure
+
+    return recognize
+
 
 def find_sound_bursts(content: bytes, language_code: str, media_format: str) -> list[Word]:
     """Report each burst of loud frames as a word. It tells when somebody speaks, not what is said.

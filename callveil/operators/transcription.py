@@ -1,14 +1,16 @@
 """Apply a speech recognizer of the caller's to a table of recordings."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callveil.audio.recognizers import Recognizer, Word
+from callveil.audio.recognizers import Recognizer, Word, one_by_one
 from callveil.scale.tasks import extend_rows
 from callveil.settings import DEFAULTS, Settings
 from callveil.vocabulary import ERROR, TRANSCRIBED
 
-_RECOGNIZED = """
+RECOGNIZED = """
     words array<struct<start_ms: bigint, end_ms: bigint, content: string, confidence: double>>, error string"""
 
 
@@ -23,12 +25,19 @@ def transcribe(recordings: DataFrame, recognizer: Recognizer, settings: Settings
     media_format = settings.media_format
 
     def recognize(content: bytes, language_code: str) -> dict:
-        try:
-            return {"words": [_checked(*word) for word in recognizer(content, language_code, media_format)]}
-        except Exception as failure:
-            return {"error": f"{type(failure).__name__}: {failure}"}
+        return recognition_result(*one_by_one(recognizer)([content], language_code, media_format))
+
+    return extend_rows(recordings, recognize, ["content", "language_code"], RECOGNIZED, drop=["content"])
+
 
-    return extend_rows(recordings, recognize, ["content", "language_code"], _RECOGNIZED, drop=["content"])
+def recognition_result(answer: Iterable[Word] | Exception) -> dict:
+    """A recognizer's answer for one recording as its `words` or its `error`."""
+    if isinstance(answer, Exception):
+        return {"error": f"{type(answer).__name__}: {answer}"}
+    try:
+        return {"words": [_checked(*word) for word in answer]}
+    except Exception as failure:
+        return recognition_result(failure)
 
 
 def _checked(start_ms: float, end_ms: float, content: str, confidence: float | None = None) -> Word:
