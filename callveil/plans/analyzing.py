@@ -18,6 +18,7 @@ from callveil.operators.notifications import outbox
 from callveil.operators.sentiment import SCORE_COLUMNS, Scorer, intelligence
 from callveil.plans.delivering import send_at_once
 from callveil.reports.assurance import consistency_findings
+from callveil.reports.audibility import NO_AUDIO, SILENT, audible_pii
 from callveil.scale.joins import lookup
 from callveil.session import materialize, run_together
 from callveil.settings import DEFAULTS, Settings
@@ -80,7 +81,7 @@ def analyze_on_demand(
     run_together(
         outputs.spark,
         lambda: outputs.table("responses", "json").append_new(responses, ["request_id"]),
-        lambda: outputs.table("audit_log").append_new(analysis_entries(answers), LOG_KEY),
+        lambda: outputs.audit_log.append_new(analysis_entries(answers), LOG_KEY),
     )
     return answers
 
@@ -103,3 +104,17 @@ def audit_transcript_consistency(
 ) -> DataFrame:
     """Rebuild the table `review` of transcripts that contradict themselves or their audio, and return it."""
     return outputs.table("review").refresh(consistency_findings(files, recordings, settings))
+
+
+def trace_audible_pii(
+    reviews: DataFrame,
+    spoken_words: DataFrame,
+    recordings: Bucket,
+    transcripts: Bucket,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Rebuild and return the table `findings` of `audible_pii`. What may still be heard also goes to `review`."""
+    findings = outputs.table("findings").refresh(audible_pii(reviews, spoken_words, recordings, transcripts, settings))
+    outputs.table("review").refresh(findings.where(~F.col("finding").isin(NO_AUDIO, SILENT)))
+    return findings
