@@ -22,6 +22,9 @@ _STRICT = {
 _ENTRIES, _SEAL = (f"{name}_{secrets.token_hex(12)}" for name in ("values", "seal"))
 _NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _BARE_CONFIDENCE = r'"confidence"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# Most items have one alternative, and neither an escape nor any other bracket. Those need no parsing to be whole.
+_FLAT = r"[^{}\[\]\\]*+"
+_PLAIN_ITEM = rf'\A\{{{_FLAT}(?<=[{{,]"alternatives":)\[\{{{_FLAT}\}}\](?!(?s:.*)alternatives){_FLAT}\}}\z'
 
 
 def parse_object(body: Column, schema: str) -> Column:
@@ -124,8 +127,7 @@ def has_holes(items: Column) -> Column:
     """Whether the list, an item, its alternatives or one of them is missing."""
 
     def incomplete(item_json: Column) -> Column:
-        plainly_whole = item_json.contains('"alternatives":[{') & ~item_json.contains("null")
         lacks_one = F.exists(parse_item(item_json)["alternatives"], lambda alternative: alternative.isNull())
-        return F.when(plainly_whole, False).otherwise(F.coalesce(lacks_one, F.lit(True)))
+        return F.when(item_json.rlike(_PLAIN_ITEM), False).otherwise(F.coalesce(lacks_one, F.lit(True)))
 
     return items.isNull() | F.exists(items, incomplete)

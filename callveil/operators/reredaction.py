@@ -66,12 +66,12 @@ def apply_corrections(corrections: DataFrame, tag: str = TAG) -> DataFrame:
     return extend_rows(due, partial(_rewrite, tag=tag), inputs, "body string", drop=["old_body"])
 
 
-class _Number(str):
-    """A JSON number as it was spelled."""
+class _Verbatim(str):
+    """JSON that is written as it is, such as a number as it was spelled."""
 
 
 def _rewrite(body: str, versions: list[dict], hits: list[dict], tag: str) -> dict:
-    document = json.loads(body, parse_int=_Number, parse_float=_Number)
+    document = json.loads(body, parse_int=_Verbatim, parse_float=_Verbatim)
     for stored, version in zip(document["results"]["transcripts"], versions):
         if version["tags"]:
             stored["transcript"] = version["text"]
@@ -84,9 +84,18 @@ def _rewrite(body: str, versions: list[dict], hits: list[dict], tag: str) -> dic
     return {"body": _spell(document)}
 
 
-def _spell(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(name)}:{_spell(field)}" for name, field in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_spell, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value)
+def _spell(document: dict) -> str:
+    """Write JSON without recursion, so that no depth of nesting that Spark has accepted fails here."""
+    pieces, waiting = [], [document]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, dict | list):
+            is_object = isinstance(value, dict)
+            pieces.append("{" if is_object else "[")
+            waiting.append(_Verbatim("}" if is_object else "]"))
+            for place, entry in reversed(list(enumerate(value))):
+                lead = ("," if place else "") + (f"{json.dumps(entry)}:" if is_object else "")
+                waiting += [value[entry] if is_object else entry, _Verbatim(lead)]
+        else:
+            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value))
+    return "".join(pieces)
