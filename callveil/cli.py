@@ -11,16 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from callveil.objects import ObjectFolder
+from callveil.operators.mute_requests import distinct_requests, requested_intervals, validate_mute_requests
 from callveil.operators.sentiment import score_sentiment
-from callveil.plans import analyzing, delivering, muting, protecting
+from callveil.plans import analyzing, delivering, indexing, inventory, long_recordings, muting, protecting
 from callveil.queries.catalog import QUERIES
 from callveil.session import build_session, qualify
 from callveil.settings import Settings
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.transports import HttpTransport, Transport
 from callveil.sources.buckets import Bucket, FolderBucket
+from callveil.sources.versions import Watch
 from callveil.sources.warehouse import Warehouse
-from callveil.streaming import automatic, folders
+from callveil.streaming import automatic, folders, versions
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,33 @@ class Deployment:
 
     def protect_folder(self) -> None:
         """Stream: put a muted copy beside every recording that is dropped into the --audio folder."""
-        if not isinstance(self.recordings, FolderBucket):
-            raise ValueError("name the folder to watch with --audio")
-        flow, pace = self._protection(), (self.every, self.files_per_batch)
+        root, flow, pace = self._audio_folder().root, self._protection(), (self.every, self.files_per_batch)
         folders.start_protecting_folder(
-            self.recordings.folder.root, flow.calls, flow.rules, self.transport, self.outputs, self.settings, *pace
+            root, flow.calls, flow.rules, self.transport, self.outputs, self.settings, *pace
         ).awaitTermination()
 
+    def protect_versions(self) -> None:
+        """Stream: mute every upload to the --audio folder, also under an old key; with overwrite_original, in place."""
+        root, flow = self._audio_folder().root, self._protection()
+        versions.start_protecting_versions(
+            root, flow.calls, flow.rules, self.outputs, self.settings, self.transport, self._watch()
+        ).awaitTermination()
+
+    def analyze_versions(self) -> None:
+        """Stream: analyze every new or rewritten file in the --transcripts folder, mute, and fill the outbox."""
+        versions.start_analyzing_versions(
+            self._transcript_folder().root, self.outputs, self.settings, self.recordings, self.transport, self._watch()
+        ).awaitTermination()
+
+    def take_inventory(self) -> None:
+        """Account for every file in the --audio and --transcripts folders."""
+        roots = self._audio_folder().root, self._transcript_folder().root
+        inventory.inventory_bucket_folders(*roots, self.outputs, self.settings)
+
+    def index_tables(self) -> None:
+        """Bring the key indexes in the --indexes folder up to date, for the jobs that share them."""
+        indexing.index_tables(self.tables)
+
     def backfill(self) -> None:
         """Take the keys of all unanswered backfill requests from transcription to muting and the outbox."""
         protecting.backfill_end_to_end(self.tables.table("transcribe_requests"), self._protection())
@@ -77,6 +99,11 @@ class Deployment:
         job = muting.mute_recordings_in_place if self.settings.overwrite_original else muting.mute_recordings
         job(self.tables.table("mute_requests"), self.recordings, self.outputs, self.settings)
 
+    def mute_long(self) -> None:
+        """Give each requested file in the --audio folder, of any length, one copy with all its accepted requests."""
+        intervals = requested_intervals(validate_mute_requests(distinct_requests(self.tables.table("mute_requests"))))
+        long_recordings.mute_long_recordings(intervals, intervals, self._audio_folder(), self.outputs)
+
     def deliver(self) -> None:
         """Post what is still undelivered in the outbox of the output folder."""
         outbox = self.outputs.table("outbox").read()
@@ -86,10 +113,24 @@ class Deployment:
         return self.tables.stream("object_events", self.files_per_batch)
 
     def _protection(self) -> protecting.Protection:
-        calls = protecting.calls_from_table(lambda: self.tables.table("spoken_words"))
-        rules = self.tables.rules()
+        calls, rules = self.tables.newest_calls, self.tables.rules()
         return protecting.Protection(self.recordings, calls, rules, self.outputs, self.settings, self.transport)
 
+    def _watch(self) -> Watch:
+        return Watch(self.every, self.files_per_batch or Watch.files_per_load)
+
+    def _audio_folder(self) -> ObjectFolder:
+        return _folder_of(self.recordings, "--audio")
+
+    def _transcript_folder(self) -> ObjectFolder:
+        return _folder_of(self.transcripts, "--transcripts")
+
+
+def _folder_of(bucket: Bucket, option: str) -> ObjectFolder:
+    if not isinstance(bucket, FolderBucket):
+        raise ValueError(f"this job works on files; name their folder with {option}")
+    return bucket.folder
+
 
 JOBS: dict[str, Callable[[Deployment], None]] = {
     name: job for name, job in vars(Deployment).items() if inspect.isfunction(job) and not name.startswith("_")
@@ -121,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--audio", help="folder of recordings, in place of the table")
     run.add_argument("--transcripts", help="folder of transcripts, in place of the table")
     run.add_argument("--muted-audio", help="folder for muted copies, in place of files/audio in the output folder")
+    run.add_argument("--indexes", help="folder of key indexes that index_tables keeps, in place of the job's own")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument("--files-per-batch", type=int, help="the most input files that one micro-batch takes")
     run.add_argument("--send", action="store_true", help="post notifications at once, instead of by a later deliver")
@@ -146,13 +188,13 @@ def _query(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     settings = Settings(**json.loads(options.settings.read_text())) if options.settings else Settings()
     spark = build_session()
-    tables = Warehouse(spark, options.tables)
+    outputs = Outputs(spark, options.out, options.muted_audio)
+    tables = Warehouse(spark, options.tables, options.indexes or outputs.indexes, follow=not options.indexes)
 
     def bucket(root: str | None, table: Bucket) -> Bucket:
         return FolderBucket(ObjectFolder(qualify(spark, root))) if root else table
 
     recordings = bucket(options.audio, tables.audio_bucket())
     transcripts = bucket(options.transcripts, tables.transcript_bucket())
-    outputs = Outputs(spark, options.out, options.muted_audio)
     pace, transport = (options.every, options.files_per_batch), HttpTransport(settings) if options.send else None
     JOBS[options.name](Deployment(tables, recordings, transcripts, outputs, settings, *pace, transport))

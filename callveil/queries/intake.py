@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callveil.audio.recognizers import find_sound_bursts
-from callveil.operators import events, intake
-from callveil.plans import auditing, ingest, merging, transcribing
+from callveil.audio.recognizers import find_sound_bursts, one_by_one
+from callveil.operators import audit, events, intake
+from callveil.plans import auditing, batching, ingest, merging, transcribing
 from callveil.queries import CATCH_UP_LOADS
 from callveil.settings import DEFAULTS
 from callveil.sinks.outputs import Outputs
@@ -88,6 +88,14 @@ def transcribe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.select("audio_key", "pos", "status", "start_ms", "end_ms", "content")
 
 
+def transcribe_backfill_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the bursts of sound in all requested recordings, in batches of one language and similar length."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "batched-backfill")
+    return batching.transcribe_backfill_in_batches(
+        tables.table("transcribe_requests"), tables.audio_bucket(), one_by_one(find_sound_bursts), outputs
+    )
+
+
 def merge_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event history, load by load, into a table of the objects in each bucket."""
     outputs = Outputs.fresh(spark, "bucket-state")
@@ -99,7 +107,17 @@ def merge_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of skips, job outcomes and failures of all stages."""
-    tables = Warehouse(spark, data_dir)
+    return _write_log(Warehouse(spark, data_dir), Outputs.fresh(spark, "audit-log"))
+
+
+def daily_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skips, job outcomes and failures of each stage and day, counted from the partitions of the log."""
+    outputs = Outputs.fresh(spark, "audit-summary")
+    _write_log(Warehouse(spark, data_dir), outputs)
+    return audit.daily_summary(outputs.audit_log.read(audit.LOG_ENTRY))
+
+
+def _write_log(tables: Warehouse, outputs: Outputs) -> DataFrame:
     return auditing.audit_log(
         records=events.event_records(tables.deliveries()),
         transcribe_requests=tables.table("transcribe_requests"),
@@ -107,5 +125,5 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
         mute_requests=tables.table("mute_requests"),
         recordings=tables.audio_bucket(),
         transcripts=tables.transcript_bucket(),
-        outputs=Outputs.fresh(spark, "audit-log"),
+        outputs=outputs,
     )

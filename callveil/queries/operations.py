@@ -1,11 +1,15 @@
 """Whether the pipeline does its job: progress, leaks, cost, delivery and quality."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from callveil.operators.calls import gather_indexed_calls
 from callveil.operators.events import event_records
-from callveil.plans import analyzing
-from callveil.reports import assurance, delivery, estimates, inventory, quality, traffic
+from callveil.plans import analyzing, indexing
+from callveil.reports import assurance, delivery, dossiers, estimates, inventory, quality, traffic
 from callveil.sinks.outputs import Outputs
+from callveil.sources.buckets import IndexedBucket
 from callveil.sources.warehouse import Warehouse
 
 
@@ -15,6 +19,18 @@ def reconcile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reconcile_buckets(tables.table("recordings"), tables.transcript_files())
 
 
+def recording_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the large tables by key, and fetch through the indexes what is stored about each requested recording."""
+    tables = Warehouse(spark, data_dir, Outputs.fresh(spark, "dossiers").indexes, follow=False)
+    indexing.index_tables(tables)
+    return dossiers.recording_dossiers(
+        tables.table("analyze_requests"),
+        IndexedBucket(tables.index("recordings"), "content"),
+        IndexedBucket(tables.index("transcript_files"), "body"),
+        partial(gather_indexed_calls, tables.index("spoken_words")),
+    )
+
+
 def find_unmuted_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other objects with the very same audio as a recording with personal data."""
     tables = Warehouse(spark, data_dir)
@@ -32,6 +48,13 @@ def verify_muted_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.verify_muted_copies(tables.audio_bucket(), tables.transcript_files())
 
 
+def trace_audible_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each span that people marked in a call can still be heard, and which stage is to blame."""
+    tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "audible-pii")
+    buckets = tables.audio_bucket(), tables.transcript_bucket()
+    return analyzing.trace_audible_pii(tables.table("job_reviews"), tables.table("spoken_words"), *buckets, outputs)
+
+
 def audit_transcript_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcripts whose text, tags and times disagree."""
     tables, outputs = Warehouse(spark, data_dir), Outputs.fresh(spark, "consistency")
