@@ -27,6 +27,10 @@ RELEASED_ORIGINAL, RELEASED_COPY = "RELEASED_ORIGINAL", "RELEASED_COPY"
 Withdraw = Callable[[str], object]
 
 
+class NotWithdrawn(RuntimeError):
+    """The release folder holds files that are no longer proven safe."""
+
+
 def release_decisions(
     recordings: DataFrame, files: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -78,7 +82,8 @@ def release_safe_recordings(
 
     Rebuilds `manifest` (the released files) and `review` (the calls held back, with the reason). A file of an earlier
     run that no longer qualifies leaves the manifest and is handed to `withdraw`. This library deletes nothing itself,
-    so every such file that is still in the folder afterwards is listed in `withdrawals`: act on that table.
+    so every such file that is still in the folder afterwards is listed in `withdrawals`, and the job then ends in
+    `NotWithdrawn`, once all its tables are written.
     """
     decisions = materialize(release_decisions(recordings, files, rules, settings))
     chosen, archive = decisions.where(F.isnotnull("released_key")).drop("decision"), FolderBucket(release)
@@ -102,6 +107,8 @@ def release_safe_recordings(
         lambda: outputs.table("manifest").refresh(result.where(F.isnotnull("released_key"))),
         lambda: outputs.table("review").refresh(held_back),
     )
+    if remaining := outputs.table("withdrawals").read().count():
+        raise NotWithdrawn(f"{remaining} files in {release.root} no longer qualify; see the table withdrawals")
     return result
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from callveil.objects import ObjectFolder
-from callveil.plans.releasing import release_safe_recordings
+from callveil.plans.releasing import NotWithdrawn, release_safe_recordings
 from callveil.plans.reredacting import reredact_stored_transcripts
 from callveil.sinks.tables import KeyedTable
 from tests.builders import recording, stored, tag, transcript, wav, word
@@ -46,7 +46,8 @@ def test_only_proven_recordings_are_released_and_later_withdrawn(warehouse, outp
     assert outputs.table("review").read().count() == len(calls) - 2
 
     later = recordings.where("audio_key <> 'clean.wav'"), files, rules, release, outputs
-    release_safe_recordings(*later)
+    with pytest.raises(NotWithdrawn):
+        release_safe_recordings(*later)
     assert rows(outputs.table("withdrawals").read()) == [("clean.wav",)]
     assert rows(outputs.table("manifest").read(), "released_key") == [("muted-redacted.wav",)]
     release_safe_recordings(*later, withdraw=lambda key: (archive / key).unlink())
@@ -99,6 +100,14 @@ def test_missed_values_are_hidden_once_across_a_stop(warehouse, outputs, rules,
     assert rows(outputs.table("quarantine").read()) == [("redacted-cut.json", "BAD_JSON")]
 
 
+def test_a_deeply_nested_field_is_kept_and_stops_nothing(warehouse, outputs, rules):
+    nested = '[{"a":' * 450 + "[]" + "}]" * 450
+    body = transcript([word("000-12-3456", "5", "6")])[:-1] + f',"extra":{nested}}}'
+    table = writable(warehouse(transcript_files=[stored("deep", body)]).transcript_files(), outputs)
+    assert rows(reredact_stored_transcripts(table, rules, outputs), "transcript_text", "hidden_items") == [("[PII]", 1)]
+    assert table.read().first().body.endswith(f"{nested}}}")
+
+
 def test_the_sample_is_redacted_as_a_plain_search_would(sample, outputs, rules):
     def spans(text):
         return [match.span(2) for rule in rules for match in re.finditer(rule.regex, text, re.ASCII)]
