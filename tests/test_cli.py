@@ -5,7 +5,8 @@ import json
 from callveil.cli import JOBS, main
 from callveil.objects import ObjectFolder
 from callveil.queries.catalog import QUERIES
-from tests.builders import delivery, recording, spoken, upload, wav
+from callveil.sinks.outputs import Outputs
+from tests.builders import at, delivery, recording, spoken, upload, wav
 from tests.compare import files_in, rows
 
 
@@ -31,3 +32,22 @@ def test_a_job_runs_on_a_folder_of_recordings_with_a_settings_file(warehouse, ou
     places = {"tables": tables.folder, "out": outputs.root, "audio": audio.root, "muted-audio": audio.root}
     main(["run", "protect_uploads", f"--settings={settings}", *(f"--{name}={path}" for name, path in places.items())])
     assert files_in(audio) == {"a.wav": wav([5] * 5, rate=5), "a-redacted.wav": wav([5, 5, 0, 0, 5], rate=5)}
+
+
+def test_the_jobs_over_files_and_shared_indexes(warehouse, tmp_path):
+    tables = warehouse(
+        recordings=[recording("a.wav", wav([5] * 4))], mute_requests=[(1, at(0), "a.wav", [("0.001", "0.002")])]
+    )
+    audio = ObjectFolder(str(tmp_path / "audio"))
+    audio.write("a.wav", wav([5] * 4))
+
+    def run(job, **places):
+        places |= {"tables": tables.folder, "out": tmp_path / job}
+        main(["run", job, *(f"--{name}={path}" for name, path in places.items())])
+        return Outputs(tables.spark, str(places["out"]))
+
+    run("index_tables", indexes=tmp_path / "shared")
+    for outputs in (run("mute", indexes=tmp_path / "shared"), run("mute_long", audio=audio.root)):
+        assert files_in(outputs.muted_audio) == {"a-redacted.wav": wav([5, 0, 0, 5])}
+    inventory = run("take_inventory", audio=audio.root, transcripts=audio.root).table("inventory").read()
+    assert rows(inventory, "status") == [("IGNORED",), ("OK",)]

@@ -231,10 +231,11 @@ def test_muting_in_place_is_opt_in_and_accumulates(warehouse, outputs, tmp_path)
     assert rows(outputs.keyed_table("manifest", "output_key").read(), "output_key") == [("a.wav",)]
 
 
-def test_the_backlog_judges_existing_copies_by_their_own_bytes_and_then_lists_only_failures(warehouse, outputs):
-    # The finished copy differs from what muting would give, and its original cannot even be opened any more.
-    found = {"finished": wav([7, 0, 0, 7]), "unmuted": wav([5] * 4), "junk": b"from before the stop"}
-    contents = {"a": wav([5] * 4), "unmuted": wav([5] * 4), "junk": wav([5] * 4), "finished": b"?", "broken": b"?"}
+def test_the_backlog_accepts_only_copies_of_the_present_original_and_then_lists_only_failures(warehouse, outputs):
+    # Bytes after the samples would be lost if the finished copy were made again.
+    found = {"finished": wav([5, 0, 0, 5]) + b"marked", "unmuted": wav([5] * 4), "junk": b"from before the stop"}
+    found |= {"frameless": wav([]), "shortened": wav([5, 0, 0]), "foreign": wav([7, 0, 0, 7])}
+    contents = {"a": wav([5] * 4), "b": wav([5] * 4), **dict.fromkeys(found, wav([5] * 4)), "broken": b"?"}
     tables = warehouse(
         recordings=[recording(f"{name}.wav", content) for name, content in contents.items()],
         transcript_files=[stored(f"{name}.wav", PIN_CALL) for name in contents],
@@ -242,15 +243,22 @@ def test_the_backlog_judges_existing_copies_by_their_own_bytes_and_then_lists_on
     existing = {f"{name}-redacted.wav": content for name, content in found.items()}
     for key, content in existing.items():
         outputs.muted_audio.write(key, content)
-    failures = [("broken.wav", "UNSUPPORTED_FORMAT"), ("junk.wav", "FAULTY_COPY"), ("unmuted.wav", "FAULTY_COPY")]
+    failures = [("broken.wav", "UNSUPPORTED_FORMAT"), *((f"{name}.wav", "FAULTY_COPY") for name in sorted(found)[1:])]
     first = muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs)
-    assert rows(first, "audio_key", "status") == sorted([*failures, ("a.wav", "MUTED"), ("finished.wav", "MUTED")])
-    described = rows(outputs.keyed_table("manifest", "output_key").read(), "audio_key", "muted_frames", "pcm_sha256")
-    assert described[1:] == [("finished.wav", 2, Wav.parse(found["finished"]).sample_digest())]
-    again = muting.mute_backlog(tables.audio_bucket(), tables.transcript_files(), outputs)
+    muted = [(f"{name}.wav", "MUTED") for name in ("a", "b", "finished")]
+    assert rows(first, "audio_key", "status") == sorted(failures + muted)
+    described = rows(muting.manifest_table(outputs).read(), "audio_key", "muted_frames", "pcm_sha256")
+    assert described[2:] == [("finished.wav", 2, Wav.parse(found["finished"]).sample_digest())]
+
+    newer = F.when(F.col("audio_key") == "b.wav", F.lit(wav([6] * 4))).otherwise(F.col("content"))
+    overwritten = TableBucket(tables.table("recordings").withColumn("content", newer), "audio_key", "content")
+    again = muting.mute_backlog(overwritten, tables.transcript_files(), outputs)
+    failures.insert(0, ("b.wav", "FAULTY_COPY"))
     assert rows(again, "audio_key", "status") == failures
     assert rows(outputs.table("mute_quarantine").read(), "audio_key", "reason") == failures
-    assert files_in(outputs.muted_audio) == {"a-redacted.wav": wav([5, 0, 0, 5]), **existing}
+    assert rows(muting.manifest_table(outputs).read(), "audio_key") == [("a.wav",), ("finished.wav",)]
+    made = dict.fromkeys(["a-redacted.wav", "b-redacted.wav"], wav([5, 0, 0, 5]))
+    assert files_in(outputs.muted_audio) == made | existing
 
 
 def test_every_faulty_copy_gets_a_row_and_no_repaired_one_leaks(spark, large_sample, outputs):

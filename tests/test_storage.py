@@ -15,8 +15,9 @@ from callveil.settings import Settings
 from callveil.sinks import tables
 from callveil.sinks.files import write_objects
 from callveil.sources import folders
-from callveil.sources.buckets import FolderBucket, TableBucket
+from callveil.sources.buckets import FolderBucket, IndexedBucket, TableBucket
 from callveil.sources.folders import read_recordings
+from callveil.sources.key_index import KeyIndex
 from tests.awkward import ODD_KEYS
 from tests.builders import transcript, word
 from tests.compare import files_in, rows
@@ -93,13 +94,15 @@ def test_unreadable_transcript_files_stay_visible(spark, tmp_path, outputs):
 @pytest.mark.parametrize("spread_by", [(), ["id"]])
 def test_tables_and_folders_are_the_same_bucket(spark, tmp_path, spread_by):
     objects = {"a/_hidden.wav": b"1", "empty.wav": b"", "unasked.wav": b"2"}
-    folder = ObjectFolder(str(tmp_path))
+    folder = ObjectFolder(str(tmp_path / "files"))
     for name, content in objects.items():
         folder.write(name, content)
     table = spark.createDataFrame(list(objects.items()), "name string, bytes binary")
     names = ["a/_hidden.wav", "a/_hidden.wav", "empty.wav", "absent.wav", None]
     asked = spark.createDataFrame(list(enumerate(names)), "id int, key string")
-    for bucket in (FolderBucket(folder), TableBucket(table, "name", "bytes")):
+    table.write.parquet(str(tmp_path / "table"))
+    index = KeyIndex(spark, str(tmp_path / "table"), "name string, bytes binary", "name", str(tmp_path / "index"))
+    for bucket in (FolderBucket(folder), TableBucket(table, "name", "bytes"), IndexedBucket(index, "bytes")):
         assert rows(bucket.fetch(asked, "key", spread_by), "id", "content") == [(0, b"1"), (1, b"1"), (2, b"")]
         assert rows(bucket.mark_stored(asked, "key", spread_by), "id", "stored") == [(n, n < 3) for n in range(5)]
 
