@@ -69,17 +69,18 @@ def _salted(rows: DataFrame, key: str, hot: DataFrame, shard_of: Callable[[Colum
     return marked.select(*rows.columns, shard_of(F.coalesce("_n", F.lit(1))).alias("_shard"))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, *key: str, how: str = "semi") -> DataFrame:
     """The `rows` whose `key` columns occur in `keys`, and possibly a few others, without a shuffle of `rows`.
 
     This is a Bloom filter of at most `FILTER_WORDS` numbers, so it can be broadcast however many keys there are. It
-    lets about one unwanted row in a hundred pass at five million keys. `key` has the same type on both sides.
+    lets about one unwanted row in a hundred pass at five million keys. `key` has the same type on both sides. With
+    `how="anti"` it gives the other rows, whose key is certain not to occur.
     """
     hashed = f"xxhash64(`{'`, `'.join(key)}`)"
     word = F.expr(f"pmod({hashed} >> 18, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    return rows.join(F.broadcast(words), (F.col("_word") == word) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
 
 
 def in_files_holding(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
