@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callveil.scale.joins import attach, lookup
+from callveil.functions.arrays import once, running_totals
+from callveil.scale.joins import lookup
 from callveil.scale.running import Ordering
-from callveil.scale.tasks import extend_rows
 from callveil.session import store
 
 SYSTEM = "system"
 UNNAMED = "unknown"
-PART_CHARS = 1 << 20
+# Speakers who are known only by their role get a neutral name, since the roles change hands.
+NEUTRAL_NAMES = {"user": "speaker-1", "assistant": "speaker-2"}
 
 # Counted for each turn besides its text, so that a part holds a bounded number of empty turns too.
 _MARKUP_CHARS = 32
@@ -31,63 +32,66 @@ class ChatTemplate:
         if min(len(self.opening), len(self.closing)) < 2:
             raise ValueError("a marker needs at least two characters, so that it can be broken up inside a text")
 
-    def defuse(self, text: str) -> str:
+    def defuse(self, text: Column) -> Column:
         """Break up markers with a zero-width space, so that no text or name can open or close a turn."""
         for marker in (self.opening, self.closing):
-            text = text.replace(marker, f"{marker[0]}\N{ZERO WIDTH SPACE}{marker[1:]}")
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\N{ZERO WIDTH SPACE}{marker[1:]}"))
         return text
 
-    def render(self, turns: list[dict], perspective: str) -> dict:
-        """The `text` of `turns` as `perspective` sees them, and the `mask` of that speaker's texts and closings."""
-        pieces, mask, length = [], [], 0
-        for turn in turns:
-            speaker = turn["speaker"]
-            name = self.defuse(" ".join((speaker or "").split())) or UNNAMED
-            role = {perspective: self.assistant, SYSTEM: SYSTEM}.get(speaker) or self.user.format(name=name)
-            header, body = f"{self.opening}{role}\n", self.defuse(turn["text"]) + self.closing
-            if speaker == perspective:
-                mask.append({"start": length + len(header), "end": length + len(header) + len(body)})
-            pieces.append(f"{header}{body}\n")
-            length += len(pieces[-1])
-        return {"n_turns": len(turns), "text": "".join(pieces), "mask": mask}
+    def render(self, turn: Column, perspective: Column) -> Column:
+        """A turn's `text` as `perspective` sees it, and for that speaker's own turn, the length `trained` on."""
+        speaker = turn["speaker"]
+        neutral = (F.when(speaker == role, name) for role, name in NEUTRAL_NAMES.items())
+        given = self.defuse(F.trim(F.regexp_replace(speaker, r"(?U)\s+", " ")))
+        name = F.coalesce(*neutral, F.when(given != "", given), F.lit(UNNAMED))
+        other = F.replace(F.lit(self.user), F.lit("{name}"), name)
+        role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == perspective, self.assistant).otherwise(other)
+        body = F.concat(self.defuse(turn["text"]), F.lit(self.closing))
+        text = F.concat(F.lit(self.opening), role, F.lit("\n"), body, F.lit("\n"))
+        return F.struct(text.alias("text"), F.when(speaker == perspective, F.length(body)).alias("trained"))
 
 
 def rotate_perspectives(
     conversations: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    part_chars: int = PART_CHARS,
+    part_chars: int | None = None,
 ) -> DataFrame:
     """Rows `(conv_id, perspective, part, n_turns, text, mask)`: each dialogue as each of its participants sees it.
 
     `conversations` holds `conv_id`, `turn`, `text` and the column `speaker`. The participant named in `perspective` is
     the assistant, and the others are users under their names. `mask` lists the spans `(start, end)` of `text` to train
-    on, in code points. A dialogue comes in consecutive parts of about `part_chars`, nearly always just part 0, which
-    joined in order give all of it. A turn is never split or shortened.
+    on, in code points.
+
+    A dialogue of any length is one row per participant, with `part` 0, so it must fit in a task. Where it may not, give
+    `part_chars`. A dialogue then comes in parts of about that length, each with a row for those who speak in it, and
+    the later ones start with its first system turn again. A turn is never split or shortened.
 
     The speaker `system` keeps that role and has no perspective. Neither has a null speaker, who appears as the user
     `unknown`; a dialogue with only such turns gives no row. A null text is empty, and the rows with a null `conv_id`
     are one dialogue. Repeated rows count once. Null turn numbers come last, and equal ones are ordered by speaker and
-    then by the MD5 of the text.
+    then by the MD5 of the text. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
-    if part_chars < 1:
+    if part_chars is not None and part_chars < 1:
         raise ValueError("part_chars must be positive")
     said = F.struct("turn", F.col(speaker).cast("string").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     turns = conversations.select(F.struct("conv_id").alias("dialogue"), said.alias("said"))
-    turns = turns.withColumn("chars", F.length("said.text") + _MARKUP_CHARS)
-
-    # A dialogue that fits one part is gathered by a single shuffle. Only the others need their turns placed first.
-    totals = turns.groupBy("dialogue").agg(F.sum("chars").alias("total"))
-    marked = attach(turns, store(totals.where(F.col("total") > part_chars), "long-chats"), "dialogue", ["said"])
-    whole = _gather(marked.where(F.col("total").isNull()).withColumn("part", F.lit(0).cast("bigint")))
-    views = whole.withColumn("perspective", F.explode(F.array_distinct("turns.speaker")))
-    views = views.unionByName(_views_in_parts(marked.where(F.col("total").isNotNull()), part_chars))
-    return extend_rows(
-        views.where(F.col("perspective") != SYSTEM).select("dialogue.conv_id", "perspective", "part", "turns"),
-        template.render,
-        ["turns", "perspective"],
-        "n_turns int, text string, mask array<struct<start int, end int>>",
-        drop=["turns"],
+    parts = _in_parts(turns, part_chars) if part_chars else _gather(turns.withColumn("part", F.lit(0).cast("bigint")))
+    views = parts.withColumn("perspective", F.explode(F.array_distinct("turns.speaker")))
+    perspective = F.col("perspective")
+    rendered = once(F.transform("turns", lambda turn: template.render(turn, perspective))).alias("rendered")
+
+    def span(turn: Column, end: Column) -> Column:
+        return F.struct((end - 1 - turn["trained"]).alias("start"), (end - 1).alias("end"))
+
+    spans = F.zip_with("rendered", running_totals(F.transform("rendered", lambda turn: F.length(turn["text"]))), span)
+    return views.where(perspective != SYSTEM).select("*", rendered).select(
+        "dialogue.conv_id",
+        "perspective",
+        "part",
+        F.size("rendered").alias("n_turns"),
+        F.array_join("rendered.text", "").alias("text"),
+        F.filter(spans, lambda own: own["start"].isNotNull()).alias("mask"),
     )
 
 
@@ -108,13 +112,15 @@ def _gather(turns: DataFrame) -> DataFrame:
     return turns.groupBy("dialogue", "part").agg(F.sort_array(placed)["said"].alias("turns"))
 
 
-def _views_in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Every part of long dialogues, once for each speaker. No task holds more of a dialogue than a few parts."""
-    distinct = store(turns.select("dialogue", "said", "chars").distinct().select("*", _place(F.col("said"))), "turns")
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """`_gather` in parts of bounded length. No task holds more of a dialogue than a few of them."""
+    distinct = store(turns.distinct().select("*", _place(F.col("said"))), "turns")
+    sized = distinct.select("dialogue", "place", (F.length("said.text") + _MARKUP_CHARS).alias("chars"))
     order = Ordering("dialogue", ["place"])
-    placed = order.sum_before(order.arrange(distinct.drop("said")), F.col("chars"), "before")
-    part = F.floor(F.col("before") / part_chars).alias("part")
-    placed = store(placed.select("dialogue", "place", part), "chat-parts")
-    speakers = placed.select("dialogue", F.col("place.speaker").alias("perspective")).distinct()
-    views = lookup(placed.select("dialogue", "part").distinct(), speakers, "dialogue", ["part"], "inner")
-    return _gather(distinct.join(placed, ["dialogue", "place"])).join(views, ["dialogue", "part"])
+    placed = order.sum_before(order.arrange(sized), F.col("chars"), "before")
+    numbered = distinct.join(placed.withColumn("part", F.floor(F.col("before") / part_chars)), ["dialogue", "place"])
+    first = F.min(F.struct("place", "part", "said")).alias("prompt")
+    prompts = numbered.where(F.col("said.speaker") == SYSTEM).groupBy("dialogue").agg(first)
+    parts = lookup(store(_gather(numbered), "chat-parts"), prompts, "dialogue", ["part"])
+    prompted = F.when(F.col("prompt.part") < F.col("part"), F.concat(F.array("prompt.said"), "turns"))
+    return parts.select("dialogue", "part", F.coalesce(prompted, "turns").alias("turns"))
