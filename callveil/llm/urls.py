@@ -28,11 +28,8 @@ WILDCARDS = {
     "{num}": r"\d+",
 }
 
-# Words by which a URL announces gambling, pornography, drug sales or advertising.
-UNWANTED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
 _NOT_CONTENT = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
-_COUNTS = ("urls", "labelled", "bad")
+_COUNTS = ("urls", "labelled", "bad", "shapes")
 
 
 class UrlRule(NamedTuple):
@@ -48,19 +45,19 @@ class Generalising:
     """How trees grow, and when a template is rejected.
 
     A branch keeps its name if it has `min_urls` and its share of bad labels is `min_z` standard errors from that of its
-    siblings, or if it has no siblings. A parent's purity counts as `smoothing` labels of its child. The last of the
-    `levels` takes the whole rest of a longer path as one segment. A purity of `max_purity` or more is rejected.
+    siblings, or if it has no siblings. A parent's purity counts as `smoothing` labels of its child. A tree grows to
+    any depth, as long as a node has enough URLs, of both labels, for a branch to stand out; below that, the rest of a
+    path is one segment. A purity of `max_purity` or more is rejected.
     """
 
-    levels: int = 4
     min_urls: int = 5
     min_z: float = 2.58
     smoothing: float = 4.0
     max_purity: float = 0.6
 
     def __post_init__(self):
-        if self.levels < 1 or self.smoothing <= 0:
-            raise ValueError("levels and smoothing must be positive")
+        if self.smoothing <= 0:
+            raise ValueError("smoothing must be positive")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), settings: Generalising = Generalising()) -> DataFrame:
@@ -71,7 +68,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), settings: Genera
     Both are empty for a null URL or one without `://`; those form a tree of their own. Paths of any length count whole.
 
     The longest rule that fits decides, and blocking wins a tie. Otherwise the template does. Repeated rows each count
-    as evidence and each get a verdict. A host without any label has no purity and is allowed.
+    as evidence and each get a verdict. A host without any label has no purity and is allowed. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
@@ -90,36 +88,33 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), settings: Genera
 
 def path_templates(parsed: DataFrame, settings: Generalising) -> DataFrame:
     """The `template` and `purity` of each `shape`. Only the first step sees single URLs; the rest works on counts."""
-    segments = F.slice(F.split("shape", "/", settings.levels + 1), 2, settings.levels)
     counts = [F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
-    shapes = parsed.groupBy("shape", F.col("host").alias("template")).agg(*counts)
-    shapes = store(shapes.withColumn("segments", F.array_remove(segments, "")), "url-shapes")
-    overall, depth = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled")), F.max(F.size("segments"))).first()
+    shapes = parsed.groupBy("shape", F.col("host").alias("template")).agg(*counts, F.lit(1).alias("shapes"))
+    shapes = store(shapes.withColumn("rest", F.substr("shape", F.length("template") + 2)), "url-shapes")
+    overall = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0]
 
     roots = shapes.groupBy("template").agg(*_sums())
     purity = F.when(F.col("labelled") > 0, _smoothed(F.lit(overall).cast("double"), settings))
-    nodes = store(roots.withColumn("purity", purity), "url-nodes")
-    for level in range(depth or 0):
-        shapes, nodes = _grow(shapes, nodes, level, settings)
-    leaves = attach(shapes.select("shape", "template"), nodes.select("template", "purity"), "template", ["shape"])
-    return store(leaves, "url-templates")
+    nodes, leaves = store(roots.withColumn("purity", purity), "url-nodes"), []
+    while not leaves or not shapes.isEmpty():
+        moved, nodes = _grow(shapes, nodes, settings)
+        leaves.append(moved.where(F.isnull("rest")).select("shape", "template", "purity"))
+        shapes = moved.where(F.isnotnull("rest")).drop("purity")
+    return reduce(DataFrame.union, leaves)
 
 
-def label_pages(
-    pages: DataFrame, min_words: int = 30, min_letter_share: float = 0.8, unwanted: Sequence[str] = UNWANTED_WORDS
-) -> DataFrame:
+def label_pages(pages: DataFrame, min_words: int = 30, min_letter_share: float = 0.8) -> DataFrame:
     """Weak labels for crawled pages (`page_id`, `url`, `html`), from which the next crawl learns what not to fetch.
 
-    A page is `bad` if its visible text is thin or not mostly letters, or if its URL holds an `unwanted` word. One such
-    page condemns nothing; a template full of them does. A page with null HTML and no such word stays unlabelled.
+    A page is `bad` if its whole visible text is thin or not mostly letters; its URL has no say. One such page condemns
+    nothing; a template full of them does. A page with null HTML stays unlabelled, and one with empty HTML is bad. Every
+    row is labelled by itself, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     visible = pages.select("page_id", "url", F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"))
     characters = F.length(F.translate("text", " \t\n\v\f\r", ""))
     others = F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\s]"))
     bad = (F.regexp_count("text", F.lit(WORD)) < min_words) | (characters - others < min_letter_share * characters)
-    url_words = F.split(F.lower(F.coalesce("url", F.lit(""))), "[^a-z]+")
-    announced = F.arrays_overlap(url_words, F.lit(list(unwanted)).cast("array<string>"))
-    return visible.select("page_id", "url", (bad | announced).alias("bad"))
+    return visible.select("page_id", "url", bad.alias("bad"))
 
 
 def _with_wildcards(path: Column) -> Column:
@@ -146,26 +141,31 @@ def _smoothed(prior: Column, settings: Generalising) -> Column:
     return (F.col("bad") + settings.smoothing * prior) / (F.col("labelled") + settings.smoothing)
 
 
-def _grow(shapes: DataFrame, nodes: DataFrame, level: int, settings: Generalising) -> tuple[DataFrame, DataFrame]:
-    """Move every shape down one level, and return the nodes there. Paths that have ended form their own leaf."""
-    urls, labelled, bad = map(F.col, _COUNTS)
-    stepping = shapes.withColumn("branch", F.struct("template", F.get("segments", level).alias("segment")))
-    branches = stepping.groupBy("branch", "template").agg(*_sums())
-    parents = nodes.select("template", F.struct(*_COUNTS, "purity").alias("parent"))
+def _grow(shapes: DataFrame, nodes: DataFrame, settings: Generalising) -> tuple[DataFrame, DataFrame]:
+    """Move every shape down one level, and return the nodes there. A shape that has reached its leaf has no `rest`.
+
+    Paths that have ended form a leaf of their own.
+    """
+    urls, labelled, bad, rest = map(F.col, ("urls", "labelled", "bad", "rest"))
+    has_evidence = (urls > settings.min_urls) & (labelled >= settings.min_z**2) & bad.between(1, labelled - 1)
+    splits = (has_evidence & (F.col("shapes") > 1)).alias("splits")
+    parents = nodes.select("template", F.struct(*_COUNTS, "purity", splits).alias("parent"))
+    goes_on = F.col("parent.splits") & (rest != "")
+    segment = F.when(goes_on, F.substring_index(rest, "/", 1)).when(rest != "", rest).alias("segment")
+    step = {"branch": F.struct("template", segment), "rest": F.when(goes_on, F.substr(rest, F.length(segment) + 2))}
+    stepping = attach(shapes, parents, "template", ["shape"]).withColumns(step).drop("template")
 
     pooled, others = F.try_divide("parent.bad", "parent.labelled"), F.col("parent.labelled") - labelled
     gap = F.try_divide(bad, labelled) - F.try_divide(F.col("parent.bad") - bad, others)
     variance = pooled * (1 - pooled) * F.try_divide("parent.labelled", labelled.cast("double") * others)
     stands_out = (urls >= settings.min_urls) & (F.try_divide(gap * gap, variance) >= settings.min_z**2)
     name = F.when(stands_out | (urls == F.col("parent.urls")), F.col("branch.segment")).otherwise("*")
-    child = F.concat_ws("/", "template", F.when(F.col("branch.segment").isNotNull(), name))
-    merged = store(attach(branches, parents, "template", ["branch"]).withColumn("child", child), "url-branches")
+    child = F.concat_ws("/", "branch.template", F.when(F.col("branch.segment").isNotNull(), name))
+    merged = store(stepping.groupBy("branch", "parent").agg(*_sums()).withColumn("template", child), "url-branches")
 
-    children = merged.groupBy(F.col("child").alias("template"), "parent").agg(*_sums())
     # A child with all of its parent's labels has no new evidence, and must not count the old twice.
     purity = F.when(others == 0, F.col("parent.purity")).otherwise(_smoothed(F.col("parent.purity"), settings))
-    moved = attach(stepping, merged.select("branch", "child"), "branch", ["shape"])
-    return (
-        store(moved.withColumn("template", F.col("child")).select(*shapes.columns), "url-shapes"),
-        store(children.select("template", *_COUNTS, purity.alias("purity")), "url-nodes"),
-    )
+    children = merged.groupBy("template", "parent").agg(*_sums())
+    children = store(children.select("template", *_COUNTS, purity.alias("purity")), "url-nodes")
+    moved = attach(stepping.drop("parent"), merged.select("branch", "template"), "branch", ["shape"]).drop("branch")
+    return store(attach(moved, children.select("template", "purity"), "template", ["shape"]), "url-shapes"), children

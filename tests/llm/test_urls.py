@@ -1,6 +1,8 @@
 """URL rules and path templates. All hosts and pages are made up."""
 
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -23,6 +25,36 @@ def by_rules(url):
     return host, path, rule and rule.host + rule.path, rule.verdict if rule else "allow"
 
 
+def plain_leaves(template, pages, purity, settings=Generalising()):
+    """Grow a tree by recursion over `(page_id, segments, bad)`, and give each page its template and purity."""
+
+    def labels(members):
+        return [bad for *_, bad in members if bad is not None]
+
+    def stands_out(members):
+        own, others = labels(members), labels(page for page in pages if page not in members)
+        if len(members) < settings.min_urls or not (own and others and len(set(known)) == 2):
+            return False
+        share = sum(known) / len(known)
+        error = (share * (1 - share) * (1 / len(own) + 1 / len(others))) ** 0.5
+        return abs(sum(own) / len(own) - sum(others) / len(others)) >= settings.min_z * error
+
+    known, depth, branches, children = labels(pages), template.count("/"), defaultdict(list), defaultdict(list)
+    splits = len(pages) > settings.min_urls and len(known) >= settings.min_z**2 and len(set(known)) == 2
+    splits &= len({tuple(page[1]) for page in pages}) > 1
+    for page in pages:
+        branches["/".join(page[1][depth : depth + 1 if splits else None])].append(page)
+    for name, members in branches.items():
+        children[name if not name or members == pages or stands_out(members) else "*"] += members
+    for name, members in children.items():
+        own, weight = labels(members), settings.smoothing
+        smoothed = purity if len(own) == len(known) else (sum(own) + weight * purity) / (len(own) + weight)
+        if name and splits:
+            yield from plain_leaves(f"{template}/{name}", members, smoothed)
+        else:
+            yield from ((page[0], f"{template}/{name}".rstrip("/"), pytest.approx(smoothed)) for page in members)
+
+
 def test_hosts_paths_and_rules_of_odd_urls(spark):
     urls = [None, "", "a.net/x", "://", "http://a.net", "http://NET/", "http://É.Example.NET/en/X?q=/de/#y"]
     urls += ["x://anet/", "http://example.net/en", "http://u@example.com:80/de/", "http://a.org?/fr/", "a://b://c.net/"]
@@ -63,15 +95,34 @@ def test_similar_branches_merge_and_pool_the_evidence_below_them(spread_spark):
     assert results[0][3] == pytest.approx((24 + weight * host) / (24 + weight))
 
 
-def test_pages_are_labelled_by_their_visible_text_and_the_words_of_their_url(spark):
+def test_random_hosts_get_the_trees_of_plain_recursion_at_any_depth(spark):
+    dice, hosts = random.Random(8), defaultdict(list)
+    for page_id in range(900):
+        host = dice.choice([0, 2, 5, 5, 5, 9 + page_id % 40])
+        path = dice.choices("abc", k=7 if host == 5 else dice.randint(0, 4))
+        is_bad = dice.random() < (0.95 if path[host : host + 1] == ["a"] else 0.05)
+        hosts[f"h{host}.test"].append((page_id, path, dice.choice([is_bad] * 5 + [None])))
+    pages = [(page_id, f"http://{host}/{'/'.join(path)}", bad) for host in hosts for page_id, path, bad in hosts[host]]
+    labels, weight, expected = [bad for *_, bad in pages if bad is not None], Generalising().smoothing, []
+    for host, members in hosts.items():
+        own = [bad for *_, bad in members if bad is not None]
+        purity = (sum(own) + weight * sum(labels) / len(labels)) / (len(own) + weight) if own else None
+        expected += plain_leaves(host, members, purity)
+    found = sorted(rows(judged(spark, pages), "page_id", "template", "purity", "verdict"))
+    assert [row[:3] for row in found] == sorted(expected)
+    assert all((found[page_id][3] == "block") == (path[5] == "a") for page_id, path, _ in hosts["h5.test"])
+
+
+def test_pages_are_labelled_by_their_visible_text_alone(spark):
     text = prose(1, 60)
     pages = [f"<p>{text}</p>", f"<script>{text}</script><!-- {text} -->", text.replace(" ", "### "), "", None]
     pages += [f"<P>{text}" * 2000 + "<script>never closed"]
     frame = spark.createDataFrame(enumerate(pages), "page_id int, html string").selectExpr("*", "'u' AS url")
     assert [bad for _, bad in rows(label_pages(frame), "page_id", "bad")] == [False, True, True, True, None, False]
-    urls = [(0, "http://Casino-7.test/", None), (1, "http://roads.test/", None), (2, None, text)]
-    named = spark.createDataFrame(urls, "page_id int, url string, html string")
-    assert rows(label_pages(named), "page_id", "bad") == [(0, True), (1, None), (2, False)]
+    urls = [(0, "http://Casino-7.test/", text), (1, "http://Casino-7.test/", None), (2, None, text)]
+    named = with_clashes(spark.createDataFrame(urls, "page_id int, url string, html string"))
+    assert rows(label_pages(named), "page_id", "bad") == [(0, False), (1, None), (2, False)]
+    assert label_pages(named.limit(0)).isEmpty()
 
 
 def test_the_query_judges_every_page_of_the_sample(spark, sample_dir):
