@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from callveil.llm.documents import document_key, drop_documents
 from callveil.llm.texts import SPACE, Texts, lot_bounds, map_texts, offsets_of, per_worker, ragged_range, window_hashes
 from callveil.scale.running import Ordering
-from callveil.session import materialize
+from callveil.session import materialize, store
 
 # About one passage starts at each character of the benchmark.
 PASSAGES_PER_PASS = 1_000_000
 
+# An item that is shorter than a passage is ordinary language if more than this share, and number, of documents hold it.
+ORDINARY_SHARE = 0.001
+ORDINARY_DOCUMENTS = 20
+
 _LETTERS_MARKS_AND_NUMBERS = "LMN"
 _SYMBOL_BYTES = 4
 _STARTS_PER_SECTION = 1 << 12
@@ -37,31 +41,34 @@ _PHRASES_PER_STEP = 1 << 16
 logger = logging.getLogger(__name__)
 
 
+class OrdinaryLanguage(ValueError):
+    """A benchmark item is a common phrase, so dropping the documents that hold it would drop clean ones."""
+
+
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak: a passage of a benchmark item, with at most `max_edit_rate` edits per character.
 
     Any `passage_chars` consecutive characters are a passage, and so are any `passage_words` consecutive words that take
     fewer characters. A shorter item is a passage too. A passage of `n` characters is allowed fewer than `n / q` edits,
-    beyond which no q-gram need survive. An item under `min_chars` would match by chance if it were allowed edits, so it
-    must occur exactly, as whole words.
+    beyond which no q-gram need survive. So an item under `2 * q` characters is allowed none. It is its own only q-gram,
+    with the spaces around it, and must occur as whole words.
     """
 
     passage_chars: int = 80
     passage_words: int = 13
     max_edit_rate: float = 0.075
     q: int = 10
-    min_chars: int = 30
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.max_edit_rate >= 0):
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars and no negative edit rate")
+        if not (2 <= 2 * self.q <= self.passage_chars and self.max_edit_rate >= 0):
+            raise ValueError("need 2 <= 2 * q <= passage_chars and no negative edit rate")
         if self.q >= 2 * self.passage_words:
             raise ValueError("need q < 2 * passage_words, so that a passage of one-letter words holds a q-gram")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths."""
-        return np.minimum((lengths * self.max_edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        return np.minimum((lengths * self.max_edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1).clip(0)
 
 
 def find_leaks(
@@ -76,6 +83,7 @@ def find_leaks(
 
     Null and empty texts match nothing. Null ids are ids like any other, and repeated rows on either side count once.
     An item without any letter or digit cannot be searched for, and the ids of such items are logged as a warning.
+    Other columns are ignored, whatever their names, and an empty table on either side gives no rows.
     The benchmark is broadcast in blocks of about `passages_per_pass`, each one scan of the documents, which never move.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
@@ -101,9 +109,23 @@ def find_leaks(
     return leaks.select("key", "key.doc_id", "item_id", "edits", "start", "end")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    return drop_documents(docs, find_leaks(docs, benchmark, matching))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), ordinary_share: float = ORDINARY_SHARE
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing.
+
+    Rather than drop more than `ordinary_share` of the documents for an item as short as `The`, this raises
+    `OrdinaryLanguage` with the item's id. Take the item out of the benchmark, or raise the share to drop them anyway.
+    """
+    leaks = store(find_leaks(docs, benchmark, matching), "leaks")
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    is_short = (F.size(words) < matching.passage_words) & (F.length(F.array_join(words, " ")) < matching.passage_chars)
+    short = benchmark.where(is_short).select(F.col("item_id").alias("short_id"))
+    counts = leaks.groupBy("item_id").count().where(F.col("count") > ORDINARY_DOCUMENTS)
+    common = counts.join(short, F.col("item_id").eqNullSafe(F.col("short_id")), "semi").orderBy(F.desc("count")).first()
+    if common and common["count"] > ordinary_share * docs.count():
+        raise OrdinaryLanguage(f"the short benchmark item {common['item_id']} occurs in {common['count']} documents")
+    return drop_documents(docs, leaks)
 
 
 def _cut_sections(items: Texts, matching: Matching) -> dict:
@@ -146,7 +168,7 @@ class _BlockIndex:
     def __init__(self, block: dict[str, list], matching: Matching):
         self._items = np.array(block["item_id"], object)
         chars = np.fromiter(map(_chars_of, block["section"]), np.int64)
-        long = chars >= matching.min_chars
+        long = chars >= 2 * matching.q
         kinds = [(long, partial(_PassageIndex, matching=matching))]
         kinds += [(chars == length, _PhraseIndex) for length in np.unique(chars[~long]) if length]
         self._parts = [(np.flatnonzero(own), index(list(compress(block["section"], own)))) for own, index in kinds]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from callveil.llm import decontamination
-from callveil.llm.decontamination import Matching, drop_contaminated, find_leaks
+from callveil.llm.decontamination import Matching, OrdinaryLanguage, drop_contaminated, find_leaks
 from callveil.llm.queries import benchmark_leaks
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
@@ -52,7 +52,7 @@ def corrupted(dice, text, edits):
 
 @pytest.mark.parametrize(
     ("matching", "syllables"),
-    [(Matching(), ("ka", "lo", "mi", "é", "ren")), (Matching(24, 9, 0.2, 3, 12), ("a", "b", "ab"))],
+    [(Matching(), ("ka", "lo", "mi", "é", "ren")), (Matching(24, 9, 0.2, 3), ("a", "b", "ab"))],
 )
 def test_the_filter_loses_no_match_within_the_budget(spark, monkeypatch, matching, syllables):
     monkeypatch.setattr(decontamination, "_HITS_PER_STEP", 500)
@@ -68,7 +68,7 @@ def test_the_filter_loses_no_match_within_the_budget(spark, monkeypatch, matchin
         budgets = matching.budget(np.array([len(passage) for passage in passages]))
         for doc_id, text in enumerate(texts):
             edits = fewest_edits_of_each(passages, folded(text))
-            if len(item) >= matching.min_chars and any(edits <= budgets):
+            if len(item) >= 2 * matching.q and any(edits <= budgets):
                 expected.append((doc_id, item_id, int(edits[edits <= budgets].min())))
             elif f" {item} " in f" {folded(text)} ":
                 expected.append((doc_id, item_id, 0))
@@ -120,6 +120,16 @@ def test_short_items_are_found_exactly_and_as_whole_words(spark):
     assert sorted(row.text for row in drop_contaminated(docs, benchmark).collect()) == sorted(near)
 
 
+def test_a_common_phrase_is_reported_but_drops_nothing_silently(spark):
+    items = [(1, "who painted kalomi rentu"), (77, "The")]
+    docs = documents(spark, ["So who paimted Kalomi Rentu?", "clean", *(f"the {prose(n, 5)}" for n in range(30))])
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    assert rows(find_leaks(docs, benchmark).groupBy("item_id", "edits").count()) == [(1, 1, 1), (77, 0, 30)]
+    with pytest.raises(OrdinaryLanguage, match="item 77 occurs in 30 documents"):
+        drop_contaminated(docs, benchmark)
+    assert rows(drop_contaminated(docs, benchmark, ordinary_share=1), "text") == [("clean",)]
+
+
 def test_items_that_cannot_be_searched_for_are_named(spark, caplog):
     benchmark = spark.createDataFrame([(11, None), (12, ""), (13, "?!"), (14, "x"), (15, prose(1, 30))], BENCHMARK)
     assert find_leaks(documents(spark, [None, "", "?!"]), benchmark).isEmpty()
