@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from callveil.session import materialize, store
 
 UNDETERMINED = "und"
 
-# Bounds what is broadcast. With very many languages, more n-grams share a weight.
-MAX_WEIGHTS = 1 << 23
+# Training broadcasts eight bytes for each language and n-gram that occurs. This suffices for 512 languages at 17 bits.
+MAX_STATE_BYTES = 1 << 29
 
 _LETTER = r"\p{L}"
 _LETTERS_AND_MARKS = "LM"
@@ -35,7 +36,7 @@ _TEMPERATURES = 2 ** np.linspace(-4, 4, 129)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is learned. It has `2 ** feature_bits` weights per language, and `MAX_WEIGHTS` at most in all.
+    """How a model is learned. N-grams are hashed to `2 ** feature_bits` features, however many languages there are.
 
     The weights are fitted on at most `examples_per_language` distinct whole texts of each language, drawn by hash; a
     fifth of them is kept aside for the temperature. Document frequencies come from all labelled texts.
@@ -63,6 +64,12 @@ class _Vectors:
     features: np.ndarray
     values: np.ndarray
 
+    def dense_rows(self, width: int) -> Iterator[np.ndarray]:
+        for first, stop in pairwise(self.offsets):
+            row = np.zeros(width, self.values.dtype)
+            row[self.features[first:stop]] = self.values[first:stop]
+            yield row
+
     def row_sums(self, entries: np.ndarray) -> np.ndarray:
         sums, filled = np.zeros(len(self.offsets) - 1), np.diff(self.offsets) > 0
         sums[filled] = np.add.reduceat(entries, self.offsets[:-1][filled], dtype=np.float64)
@@ -71,12 +78,12 @@ class _Vectors:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained classifier, with one row of `weights` for each of its `languages`."""
+    """A trained classifier, with one row of non-zero `weights` for each of its `languages`."""
 
     languages: tuple[str, ...]
     training: Training
     idf: np.ndarray
-    weights: np.ndarray
+    weights: _Vectors
     temperature: float = 1.0
 
     def vectors(self, texts: Texts) -> _Vectors:
@@ -88,25 +95,27 @@ class LanguageModel:
 
     def logits(self, texts: Texts) -> np.ndarray:
         """One row per text and one column per language, before the temperature."""
-        vectors = self.vectors(texts)
-        return np.stack([vectors.row_sums(row.take(vectors.features) * vectors.values) for row in self.weights], axis=1)
+        vectors, rows = self.vectors(texts), self.weights.dense_rows(len(self.idf))
+        return np.stack([vectors.row_sums(row.take(vectors.features) * vectors.values) for row in rows], axis=1)
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the columns `text` and `lang`.
 
     Rows with a null language, and texts that are null or have no letter, teach nothing. Repeated texts count each time
-    in the document frequencies but are one example. Without any example the model knows no language.
+    in the document frequencies but are one example. Without any example the model knows no language. Other columns are
+    ignored, whatever their names. More languages and features than `MAX_STATE_BYTES` allows are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select("lang", "text")
     languages, sample = _draw_sample(usable, training.examples_per_language)
-    affordable_bits = (MAX_WEIGHTS // max(1, len(languages))).bit_length() - 1
-    training = replace(training, feature_bits=min(training.feature_bits, affordable_bits))
-    weights = np.zeros((len(languages), 1 << training.feature_bits), np.float32)
-    model = LanguageModel(languages, training, _inverse_document_frequencies(usable, training), weights)
+    frequencies, rows = _document_frequencies(usable, training)
+    seen, idf = np.flatnonzero(frequencies), (1 + np.log((1 + rows) / (1 + frequencies))).astype(np.float32)
+    if 8 * len(languages) * len(seen) > MAX_STATE_BYTES:
+        raise ValueError(f"{len(languages)} languages and {len(seen)} features are too many; lower feature_bits")
+    model = LanguageModel(languages, training, idf, _non_zero(np.zeros((len(languages), 0), np.float32), seen))
     if len(languages) < 2:
         return model
-    model = _fit_weights(sample.where(~F.col("aside")), model)
+    model = _fit_weights(sample.where(~F.col("aside")), model, seen)
     return replace(model, temperature=_fit_temperature(sample.where("aside"), model))
 
 
@@ -115,6 +124,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The whole text counts, however long. A null text or one without a letter is `und` with score 0, and so is every
     text for a model without languages. Ties go to the language that sorts first. Repeated rows are each answered.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
     texts = docs.select("doc_id", F.when(F.col("text").rlike(_LETTER), F.col("text")).alias("text"))
@@ -151,8 +161,8 @@ def _count_ngrams(texts: Texts, training: Training) -> _Vectors:
     return _Vectors(np.searchsorted(distinct, row_keys), features, counts.astype(np.float32))
 
 
-def _inverse_document_frequencies(usable: DataFrame, training: Training) -> np.ndarray:
-    """Smoothed, over all rows. The place after the last feature counts the rows themselves."""
+def _document_frequencies(usable: DataFrame, training: Training) -> tuple[np.ndarray, float]:
+    """In how many rows each feature occurs, and the number of rows, which the place after the last feature counts."""
     slots = (1 << training.feature_bits) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +173,7 @@ def _inverse_document_frequencies(usable: DataFrame, training: Training) -> np.n
         yield _entries(totals)
 
     frequencies = _sum_arrays(usable.select("text"), count, (slots,))
-    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
+    return frequencies[:-1], frequencies[-1]
 
 
 def _sum_arrays(rows: DataFrame, task: Callable, shape: tuple[int, ...]) -> np.ndarray:
@@ -191,16 +201,22 @@ def _draw_sample(usable: DataFrame, per_language: int) -> tuple[tuple[str, ...],
     return languages, store(examples.select(*columns), "language-sample")
 
 
-def _fit_weights(examples: DataFrame, model: LanguageModel) -> LanguageModel:
+def _fit_weights(examples: DataFrame, model: LanguageModel, seen: np.ndarray) -> LanguageModel:
+    """The state has a column for each of the `seen` features, since no other can ever get a weight."""
     shards = math.ceil(examples.count() / _EXAMPLES_PER_SHARD)
     shard = F.pmod("turn", F.lit(shards)).cast("int")
     dealt = materialize(examples.repartitionById(shards, shard).sortWithinPartitions("turn"))
-    state = np.zeros((2, *model.weights.shape), np.float32)
+    state = np.zeros((2, len(model.languages), len(seen)), np.float32)
     for _ in range(model.training.epochs):
-        start = per_worker(examples.sparkSession, partial(tuple, (model, state)))
+        start = per_worker(examples.sparkSession, partial(tuple, (model, seen, state)))
         progress = _sum_arrays(dealt, partial(_train_shard, start=start), state.shape)
         state = state + (progress / shards).astype(np.float32)
-    return replace(model, weights=_leading_weights(*state, model.training))
+    return replace(model, weights=_non_zero(_leading_weights(*state, model.training), seen))
+
+
+def _non_zero(weights: np.ndarray, features: np.ndarray) -> _Vectors:
+    rows, columns = np.nonzero(weights)
+    return _Vectors(np.searchsorted(rows, np.arange(len(weights) + 1)), features[columns], weights[rows, columns])
 
 
 def _leading_weights(pull: np.ndarray, squares: np.ndarray, training: Training) -> np.ndarray:
@@ -211,12 +227,12 @@ def _leading_weights(pull: np.ndarray, squares: np.ndarray, training: Training)
 
 def _train_shard(batches: Iterator[pa.RecordBatch], start: Callable[[], tuple]) -> Iterator[pa.RecordBatch]:
     """One pass of FTRL-Proximal over a shard. Yields how far that moved the state."""
-    model, before = start()
+    model, seen, before = start()
     pull, squares = state = before.copy()
     for lot, texts in text_lots(batches):
         vectors = model.vectors(texts)
         for label, first, stop in zip(lot.column("label").to_pylist(), vectors.offsets, vectors.offsets[1:]):
-            features, values = vectors.features[first:stop], vectors.values[first:stop]
+            features, values = np.searchsorted(seen, vectors.features[first:stop]), vectors.values[first:stop]
             earlier = squares[:, features]
             weights = _leading_weights(pull[:, features], earlier, model.training)
             errors = np.exp(_log_softmax(weights @ values))

@@ -1,12 +1,13 @@
 """Held-out accuracy and calibration. The languages that the tests build are made up."""
 
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callveil.llm import language_id
 from callveil.llm.language_id import Training, identify_languages, train_language_model
 from callveil.llm.queries import document_languages, read_table
 from tests.compare import rows
@@ -15,13 +16,42 @@ from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 QUICK = Training(feature_bits=12, epochs=2)
 
 
-def test_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_WEIGHTS", 7000)
+def test_the_scores_are_those_of_dense_tf_idf_and_textbook_ftrl(spark):
+    training = Training(ngram_sizes=(1, 2), feature_bits=19, epochs=3)
+    docs = documents(spark, [(0, "kalo ka", "a"), (1, "lo mi mi", "b"), (2, "tu ka", "c"), (3, "kaka", "a")])
+    examples = docs.orderBy(F.xxhash64(F.xxhash64("lang", "text"))).collect()
+    counted = [Counter([*row.text.replace(" ", ""), *map("".join, pairwise(f" {row.text} "))]) for row in examples]
+    counts = np.array([[count[gram] for gram in sum(counted, Counter())] for count in counted])
+    vectors = (counts > 0) * (1 + np.log(counts.clip(1))) * (1 + np.log(5 / (1 + (counts > 0).sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def chances(vector):
+        return np.exp(weights @ vector) / np.exp(weights @ vector).sum()
+
+    weights, z, n = np.zeros((3, 3, counts.shape[1]))
+    for row, vector in list(zip(examples, vectors)) * training.epochs:
+        gradient = np.outer(chances(vector) - np.eye(3)["abc".index(row.lang)], vector)
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / training.learning_rate * weights
+        n += gradient**2
+        scale = (training.damping + np.sqrt(n)) / training.learning_rate + training.l2
+        weights = np.where(np.abs(z) > training.l1, (np.sign(z) * training.l1 - z) / scale, 0)
+    scores = dict(rows(identify_languages(docs, train_language_model(docs, training)), "doc_id", "score"))
+    assert [scores[row.doc_id] for row in examples] == pytest.approx([chances(x).max() for x in vectors], abs=1e-5)
+
+
+def test_200_languages_keep_the_features_asked_for_and_only_non_zero_weights(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 3, f"l{n}") for n in range(200)])
+    model = train_language_model(docs, Training(epochs=1, l1=0.01))
+    assert len(model.idf) == 1 << Training().feature_bits and len(model.weights.values) < 5000
+    assert rows(identify_languages(docs, model), "doc_id", "lang_pred") == rows(docs, "doc_id", "lang")
+
+
+def test_odd_rows(spark):
     alphabets = {"latin": ("ka", "lo", "mi"), "greek": ("κα", "λο", "μι"), "han": ("中", "文", "字")}
     entries = [(n, prose(n, 9, syllables), lang) for lang, syllables in alphabets.items() for n in range(30)] * 2
     entries += [(1, None, "none"), (2, "123", "digits"), (3, "ka lo", None)]
     model = train_language_model(with_clashes(documents(spark, entries)), QUICK)
-    assert model.languages == ("greek", "han", "latin") and model.weights.shape == (3, 2048)
+    assert model.languages == ("greek", "han", "latin") and len(model.idf) == 4096
 
     long_text = prose(1, 20, alphabets["latin"]) + prose(2, 60_000, alphabets["greek"])
     asked = [(0, None), (1, ""), (2, "12 ?! 🎵"), (3, "KALO\0"), (4, long_text), (None, "文字"), (None, "文字")]
@@ -41,7 +71,7 @@ def test_fewer_than_two_languages(spark, entries, expected):
 def test_a_strong_l1_penalty_zeroes_all_weights_and_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(0, "ka", "b"), (1, "lo", "a")])
     model = train_language_model(docs, Training(feature_bits=8, epochs=1, l1=5))
-    assert not model.weights.any() and rows(identify_languages(docs, model)) == [(0, "a", 0.5), (1, "a", 0.5)]
+    assert not len(model.weights.values) and rows(identify_languages(docs, model)) == [(0, "a", 0.5), (1, "a", 0.5)]
 
 
 def test_scores_are_calibrated_where_languages_are_hard_to_tell_apart(spread_spark):
