@@ -1,6 +1,8 @@
 """The usual wordings by which a text declares its license, under SPDX identifiers."""
 
+import json
 import re
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +16,32 @@ NOTICES = {
     ),
     "Apache-2.0": (
         "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is"
         ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
         "nor the names of its contributors may be used to endorse or promote products derived from this software"
         " without specific prior written permission",
     ),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("[GNU General Public License, version 2]", "SPDX-License-Identifier: GPL-2.0"),
-    "GPL-3.0": ("[GNU General Public License, version 3]", "SPDX-License-Identifier: GPL-3.0"),
+    "GPL-2.0": ("[GNU General Public License, version 2]",),
+    "GPL-3.0": ("[GNU General Public License, version 3]",),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted",
     ),
-    "LGPL-2.0": ("[Library General Public License, version 2]", "SPDX-License-Identifier: LGPL-2.0"),
-    "LGPL-2.1": ("[Lesser General Public License, version 2.1]", "SPDX-License-Identifier: LGPL-2.1"),
-    "LGPL-3.0": ("[Lesser General Public License, version 3]", "SPDX-License-Identifier: LGPL-3.0"),
+    "LGPL-2.0": ("[Library General Public License, version 2]",),
+    "LGPL-2.1": ("[Lesser General Public License, version 2.1]",),
+    "LGPL-3.0": ("[Lesser General Public License, version 3]",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    "MIT-0": ("MIT No Attribution",),
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
@@ -83,16 +78,41 @@ HEADERS = {
     ),
 }
 
+# The terms and versions of the Creative Commons licenses.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_VARIANTS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
-def builtin_templates(spark: SparkSession) -> DataFrame:
-    """`NOTICES` and `HEADERS` as rows `(license, text, required)`."""
-    rows = (
-        F.struct(
-            F.lit(name).alias("license"),
-            F.lit(re.sub(r"[\[\]]", "", text)).alias("text"),
-            F.lit(re.findall(r"\[(.*?)\]", text)).cast("array<string>").alias("required"),
-        )
-        for name, texts in (*NOTICES.items(), *HEADERS.items())
+TAG_LABEL = "SPDX-License-Identifier"
+
+# Passages of one license's own text that name another license without declaring it.
+MENTIONS = (
+    "refer to the ordinary GNU General Public License, version 2",
+    "means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, the"
+    " GNU Affero General Public License, Version 3.0",
+)
+
+
+def _creative_commons(variant: str, version: str) -> list[str]:
+    """The abbreviation, the address and the name, in which `NoDerivs` is the older spelling."""
+    name = f"Creative Commons {'-'.join(map(_CC_TERMS.get, variant.split('-')))} {version}"
+    address = f"creativecommons.org/licenses/{variant}/{version}"
+    wordings = {f"CC {variant} {version}", address, name, name.replace("NoDerivatives", "NoDerivs")}
+    return [f"[{wording}]" for wording in sorted(wordings)]
+
+
+def builtin_rows() -> list[dict]:
+    """Every wording as its `license`, `text` and `required` phrases, and a template for every license's `tag`."""
+    commons = {"-".join(("CC", *kind)): _creative_commons(*kind) for kind in product(_CC_VARIANTS, _CC_VERSIONS)}
+    worded = [
+        {"license": name, "text": re.sub(r"[\[\]]", "", text), "required": re.findall(r"\[(.*?)\]", text)}
+        for name, texts in (*NOTICES.items(), *HEADERS.items(), *commons.items())
         for text in texts
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    ]
+    return worded + [{"license": name, "text": TAG_LABEL, "tag": name} for name in (*NOTICES, *commons)]
+
+
+def builtin_templates(spark: SparkSession) -> DataFrame:
+    """The `builtin_rows` as a table."""
+    schema = "array<struct<license string, text string, required array<string>, tag string>>"
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(builtin_rows())), schema)))

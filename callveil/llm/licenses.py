@@ -7,17 +7,21 @@ retrieves the template, and exact shingle containment then decides.
 
 import math
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callveil.llm.documents import document_key, join_documents
-from callveil.scale.joins import attach
+from callveil.llm.license_notices import MENTIONS, TAG_LABEL
+from callveil.scale.joins import attach, fits_broadcast, probably_among
 from callveil.session import materialize
 
 _WORD = r"[\p{L}\p{N}]+"
+# A tag names one license, or several that are joined by operators.
+_TAG = rf"(?i){TAG_LABEL}:?((?:[ \t(]*+[\w.+-]++[ \t)]++(?:or|and|with)(?=[ (]))*+[\s(]*+[\w.+-]++)"
+_BETWEEN_IDS = r"(?:-only|-or-later)?[+.]*(?:[\s()]+|$)"
 # Hashes are cut to 31 bits so that their products fit a long.
 _HASH_MASK = (1 << 31) - 1
 
@@ -55,7 +59,9 @@ class Banding:
         return math.ceil(math.log1p(-self.collision) / math.log1p(-(least_similarity**self.rows_per_band)))
 
 
-def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Banding()) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: DataFrame, banding: Banding = Banding(), mentions: Sequence[str] = MENTIONS
+) -> DataFrame:
     """One row for each document and license that it declares.
 
     `docs` holds `doc_id` and `text`, `templates` holds `license` and `text`. Texts are compared whole, as runs of
@@ -63,32 +69,42 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, banding: Banding = Band
     templates, and `near_word`, the number of the word at which the first window that retrieved one starts.
 
     Related licenses share most of their wording, so `templates` may also hold `required`, an array of phrases. Such a
-    template matches only documents that hold each of its phrases word for word.
+    template matches only documents that hold each of its phrases word for word, and outside of the `mentions`. And a
+    template with a `tag` matches only if an SPDX tag names just that id, with or without `-only` or `-or-later`.
 
     A containment equal to the threshold matches. A null or empty text, or one shorter than a shingle, matches nothing,
-    whether document or template. Null ids and licenses are values like any other. Repeated rows count once.
+    whether document or template. Null ids and licenses are values like any other. Repeated rows count once. Other
+    columns are ignored, whatever their names, and an empty table on either side gives no rows.
     """
     phrases = F.col("required") if "required" in templates.columns else F.lit(None).cast("array<string>")
     required = F.transform(F.filter(F.transform(phrases, _words), lambda words: F.size(words) > 0), _wording)
-    known = _with_words(templates.select("license", "text", required.alias("required")).distinct())
-    known = materialize(known.withColumn("template", F.xxhash64(F.to_json(F.struct("license", "text", "required")))))
+    tag = F.lower("tag" if "tag" in templates.columns else F.lit(None)).alias("tag")
+    known = _with_words(templates.select("license", "text", required.alias("required"), tag).distinct())
+    known = materialize(known.withColumn("template", F.xxhash64("text")))
     pieces = _band_keys(known.select("template", "words"), banding.piece, banding.piece, banding)
     index = materialize(pieces.select("band_key", "template").distinct())
 
     windows = _band_keys(_with_words(docs.select(document_key(), "text")), banding.window, banding.stride, banding)
-    collisions = attach(windows.select("key", "start", "band_key"), index, "band_key", ["key"], "inner")
+    bands = windows.select("key", "start", "band_key")
+    bands = bands if fits_broadcast(index) else materialize(probably_among(bands, index, "band_key"))
+    collisions = attach(bands, index, "band_key", ["key"], "inner")
     retrieved = collisions.groupBy("key", "template").agg(F.min("start").alias("start"))
     by_document = retrieved.groupBy("key").agg(F.collect_list(F.struct("template", "start")).alias("retrieved"))
 
     suspects = _with_words(join_documents(docs, by_document).select("decisions.*", "docs.text"))
-    present, wording = _shingles(banding, _spelled).alias("present"), _wording(F.col("words")).alias("wording")
-    suspects = suspects.select("key", "retrieved", present, wording)
+    wording = _wording(F.col("words"))
+    for mention in mentions:
+        wording = F.replace(wording, _wording(_words(F.lit(mention))), F.lit(" - "))
+    tags = F.split(F.lower(F.array_join(F.regexp_extract_all("text", F.lit(_TAG)), " ")), _BETWEEN_IDS)
+    described = _shingles(banding, _spelled).alias("present"), wording.alias("wording"), tags.alias("tags")
+    candidates = suspects.select("key", "retrieved", *described).select("*", F.inline("retrieved")).drop("retrieved")
     wanted = F.array_distinct(_shingles(banding, _spelled)).alias("wanted")
-    wanted = materialize(known.select("template", "license", "required", wanted))
-    pairs = attach(suspects.select("key", "present", "wording", F.inline("retrieved")), wanted, "template", ["key"])
-    containment = F.size(F.array_intersect("present", "wanted")) / F.size("wanted")
-    matches = pairs.withColumn("containment", containment).where(F.col("containment") >= banding.min_containment)
-    matches = matches.where(F.isnull("required") | F.forall("required", lambda phrase: F.contains("wording", phrase)))
+    wanted = materialize(known.select("template", "license", "required", "tag", wanted))
+    is_tagged = F.isnull("tag") | F.array_contains("tags", F.col("tag"))
+    is_worded = F.isnull("required") | F.forall("required", lambda phrase: F.contains("wording", phrase))
+    containment = F.when(is_tagged & is_worded, F.size(F.array_intersect("present", "wanted")) / F.size("wanted"))
+    pairs = attach(candidates, wanted, "template", ["key"]).withColumn("containment", containment)
+    matches = pairs.where(F.col("containment") >= banding.min_containment)
     best = matches.groupBy("key", "license").agg(F.max("containment").alias("containment"), F.min("start").alias("at"))
     return best.select("key", "key.doc_id", "license", "containment", F.col("at").alias("near_word"))
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from callveil.llm.license_notices import NOTICES, builtin_templates
+from callveil.llm.license_notices import MENTIONS, builtin_rows, builtin_templates
 from callveil.llm.licenses import Banding, scan_licenses
 from callveil.llm.queries import declared_licenses
 from callveil.scale import joins
@@ -12,27 +12,53 @@ from tests.compare import plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 
 TEMPLATES = "license string, text string"
-BUILTIN = [(name, text) for name, texts in NOTICES.items() for text in texts]
+BUILTIN = builtin_rows()
+
+
+def wording(text):
+    return " " + " ".join(re.findall(r"[^\W_]+", (text or "").lower())) + " "
 
 
 def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = wording(text).split()
     return set(zip(words, words[1:], words[2:]))
 
 
 def by_comparing(entries, templates):
-    best, wanted = {}, [(name, shingles(text)) for name, text in templates if shingles(text)]
+    best, wanted = {}, [(template, shingles(template["text"])) for template in templates if shingles(template["text"])]
     for doc_id, text in entries:
-        present = shingles(text)
-        for name, own in wanted:
-            best[doc_id, text, name] = max(best.get((doc_id, text, name), 0), len(own & present) / len(own))
-    return sorted(((doc_id, name, share) for (doc_id, _, name), share in best.items() if share >= 0.8), key=repr)
+        present, tags = shingles(text), re.findall(r"spdx-license-identifier: (\S+)", (text or "").lower())
+        tags = {re.sub("-only|-or-later", "", tag) for tag in tags}
+        for template, own in wanted:
+            share, match = len(own & present) / len(own), (doc_id, text, template["license"])
+            if share >= 0.8 and all(wording(phrase) in wording(text) for phrase in template.get("required", ())):
+                if "tag" not in template or template["tag"].lower() in tags:
+                    best[match] = max(best.get(match, 0), share)
+    return sorted(((doc_id, name, share) for (doc_id, _, name), share in best.items()), key=repr)
 
 
 def test_every_notice_is_found_at_every_offset_of_a_window(spark):
-    texts = [f"{prose(n, n)} {text.upper()} {prose(-n, n % 3)}" for _, text in BUILTIN for n in range(8)]
-    found = scan_licenses(documents(spark, texts), builtin_templates(spark))
-    assert rows(found, "doc_id", "license", "containment") == by_comparing(enumerate(texts), BUILTIN)
+    notices = [f"{template['text']}: {template.get('tag', '')}" for template in BUILTIN]
+    texts = [f"{prose(n, n)} {text.upper()} {prose(-n, n % 3)}" for text in notices for n in range(8)]
+    found = rows(scan_licenses(documents(spark, texts), builtin_templates(spark)), "doc_id", "license", "containment")
+    assert found == by_comparing(enumerate(texts), BUILTIN)
+    assert {(n, BUILTIN[n // 8]["license"], 1.0) for n in range(len(texts))} <= set(found)
+
+
+def test_tags_variants_and_mentions_give_exactly_their_own_licenses(spark):
+    tagged = {name: [name] for name in ("MPL-2.0", "ISC", "CC0-1.0", "Unlicense", "MIT-0")}
+    tagged |= {"AGPL-3.0-only": ["AGPL-3.0"], "GPL-2.0+ WITH Made-Up-note": ["GPL-2.0"], "MIT-Made-Up": []}
+    tagged |= {"(Apache-2.0 OR MIT).": ["Apache-2.0", "MIT"], "ISC\nMIT is a school": ["ISC"]}
+    cases = {f"// SPDX-License-Identifier: {expression}": names for expression, names in tagged.items()} | {
+        "CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": ["CC-BY-NC-ND-4.0"],
+        "under CC BY-SA 3.0, see https://creativecommons.org/licenses/by-sa/3.0/": ["CC-BY-SA-3.0"],
+        f"GNU Lesser General Public License, Version 2.1. They {MENTIONS[0]} instead.": ["LGPL-2.1"],
+        f"Mozilla Public License Version 2.0. Secondary License {MENTIONS[1]}.": ["MPL-2.0"],
+    }
+    found = scan_licenses(documents(spark, cases), builtin_templates(spark))
+    expected = [(doc_id, name) for doc_id, names in enumerate(cases.values()) for name in names]
+    assert rows(found, "doc_id", "license") == sorted(expected, key=repr)
 
 
 def gnu_header(name, version):
@@ -89,7 +115,8 @@ def test_thresholds_and_odd_rows(spread_spark, monkeypatch, broadcast_bytes):
     entries = [*enumerate(texts), (None, terms), (None, terms), (0, terms)]
     known = with_clashes(spread_spark.createDataFrame(templates, TEMPLATES))
     found = scan_licenses(with_clashes(documents(spread_spark, entries)), known).collect()
-    assert sorted((row[1:4] for row in found), key=repr) == by_comparing(entries, templates)
+    expected = by_comparing(entries, [{"license": name, "text": text} for name, text in templates])
+    assert sorted((row[1:4] for row in found), key=repr) == expected
     assert 0.8 in [row.containment for row in found] and 59_992 < max(row.near_word for row in found) <= 60_000
 
 
@@ -102,7 +129,7 @@ def test_windows_collide_as_often_as_the_bands_promise(spark):
     assert 1 - 0.9 ** Banding().bands >= Banding().collision
 
 
-@pytest.mark.parametrize(("texts", "templates"), [([], BUILTIN), (["All rights reserved"], [])])
+@pytest.mark.parametrize(("texts", "templates"), [([], [("MIT", "under the MIT")]), (["All rights reserved"], [])])
 def test_empty_tables(spark, texts, templates):
     assert scan_licenses(documents(spark, texts), spark.createDataFrame(templates, TEMPLATES)).isEmpty()
 
