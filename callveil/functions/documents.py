@@ -74,6 +74,18 @@ def parse_item(item_json: Column) -> Column:
     return F.from_json(item_json, schemas.TRANSCRIPT_ITEM)
 
 
+def salvage_item(item_json: Column) -> Column:
+    """`parse_item`, but an alternative that is not an object does not take the whole list with it."""
+
+    def alone(alternative_json: Column) -> Column:
+        return F.get(parse_item(F.concat(F.lit('{"alternatives":['), alternative_json, F.lit("]}")))["alternatives"], 0)
+
+    one_by_one = F.transform(F.from_json(item_json, "alternatives array<string>")["alternatives"], alone)
+    return bind(
+        parse_item(item_json), lambda item: item.withField("alternatives", F.coalesce(item["alternatives"], one_by_one))
+    )
+
+
 def is_tag_item(item: Column, tag: str = TAG) -> Column:
     """Whether any alternative of a parsed item is exactly the tag; never null."""
     return F.array_contains(item["alternatives"]["content"], tag).eqNullSafe(True)

@@ -84,9 +84,12 @@ def resolve_keys(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def flatten_items(files: DataFrame, tag: str = TAG) -> DataFrame:
-    """One row per item of each transcript, with its times in milliseconds and its first alternative."""
-    parsed_items = documents.parse_object(F.col("body"), schemas.TRANSCRIPT)["results"]["items"]
-    items = files.select("transcript_key", F.posexplode(parsed_items).alias("item_pos", "item"))
+    """One row per item of each transcript, with its times in milliseconds and its first alternative.
+
+    An item or alternative that is not an object reads as null, and leaves the others as they are.
+    """
+    parsed_items = F.transform("items", documents.salvage_item)
+    items = read_transcripts(files).select("transcript_key", F.posexplode(parsed_items).alias("item_pos", "item"))
     item = F.col("item")
     return items.select(
         "transcript_key",

@@ -50,6 +50,12 @@ SAYINGS = [
 ]
 TYPES = ["NAME", "PIN", "CREDIT_DEBIT_NUMBER", "CREDIT_DEBIT_NUMBER", "CREDIT_DEBIT_CVV", "CREDIT_DEBIT_EXPIRY", "pin"]
 BAD_TIMES = [None, "", "-1", "1.", ".5", "1e1", " 1", "1\n", "1,5", "1234567890", "١"]
+LOOKALIKE_ITEMS = [
+    {"x": {"alternatives": [{"content": "nested"}]}},
+    {'x,"alternatives': [{"content": "under another name"}]},
+    {"alternatives": [{"content": "beside a number"}, 5]},
+    [{"alternatives": [{"content": "in a list"}]}],
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -64,6 +70,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "mute_requests": _with_repeats(dice, _mute_requests(dice)),
         "delivery_attempts": _with_repeats(dice, _delivery_attempts(dice)),
         "reviewed_calls": _reviewed_calls(),
+        "job_reviews": _job_reviews(dice),
         "documents": list(enumerate([None, "", "pin 1234(202) 555-0143", "\n".join(SAYINGS), *SAYINGS])),
     }
 
@@ -147,6 +154,7 @@ def _transcript_files(dice):
         transcript([{}, tag("1", "2", "SSN")], "[PII]"),
         transcript([{"alternatives": [None]}, tag("1", "2", "SSN")], "[PII]"),
         transcript([{"alternatives": []}, {"alternatives": [{"content": "[PII]", "redactions": [None, {}]}]}], "[PII]"),
+        *(transcript([lookalike, tag("1", "2", "SSN")], "[PII]") for lookalike in LOOKALIKE_ITEMS),
     ]
     files = [stored(key, transcript(_items(dice)), dice.choice([70, 1500, 1501, 11600])) for key in KEYS[1:]]
     files += [stored(f"queue/{n}.wav", body) for n, body in enumerate(odd_bodies)]
@@ -232,6 +240,16 @@ def _delivery_attempts(dice):
     return [attempt(n) for n in range(260)]
 
 
+def _job_reviews(dice):
+    def span():
+        first = dice.randrange(8)
+        return first, first + dice.choice([0, 0, 1, 3, -1]), dice.choice(["NAME", "PIN"])
+
+    odd = [None, (None, 3, "PIN"), (0, 2, None), (0, 0, "NAME"), (0, 0, "NAME"), (90, 99, "SSN")]
+    marks = [None, [], *([span(), span(), span(), *dice.sample(odd, 3)] for _ in range(110))]
+    return [(job_id, "en", job_id % 2 == 0, spans) for job_id, spans in enumerate(marks, start=-5)]
+
+
 def _reviewed_calls():
     name, cut_off = (11, 20, "NAME"), (11, 14, "NAME")
     marks = cycle([[name, name], [cut_off, None, (None, 3, "PIN"), (0, 2, "NICKNAME")], [], None])
