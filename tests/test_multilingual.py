@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from callveil.audio.wav import Wav
 from callveil.learning.classifier import Training
 from callveil.learning.tagger import train_call_tagger
-from callveil.operators.calls import CALL_KEY, gather_calls
+from callveil.operators.calls import CALL_KEY, gather_calls, placed_words
 from callveil.operators.multilingual import call_languages, detect_in_any_language
 from callveil.plans.multilingual import mute_in_job_language
+from callveil.plans.muting import manifest_table
+from callveil.plans.transcribing import transcript_table
 from callveil.queries.catalog import QUERIES
 from callveil.settings import Settings
 from tests.builders import at, hum, recording, spoken
@@ -91,9 +93,9 @@ def test_a_spanish_pin_and_a_spelled_code_end_up_silent(warehouse, outputs, rule
         transcribe_requests=[(1, at(0), ["pt.wav"], "pt-BR")],
     )
 
-    def run():
+    def run(language="es-US"):
         inputs = tables.table("spoken_words"), tables.table("transcribe_requests"), tables.audio_bucket()
-        return mute_in_job_language(*inputs, rules, None, outputs, Settings(default_language="es-US"))
+        return mute_in_job_language(*inputs, rules, None, outputs, Settings(default_language=language))
 
     outputs.muted_audio.write("es-redacted.wav", hum(4, rate=10))
     assert rows(run(), "audio_key", "language", "stretches", "outcome", "muted_frames") == [
@@ -114,6 +116,13 @@ def test_a_spanish_pin_and_a_spelled_code_end_up_silent(warehouse, outputs, rule
     # Bytes after the samples would be lost if the finished copy were made again.
     outputs.muted_audio.write(key, copy + b"marked")
     assert run().where("outcome = 'MUTED'").count() == 1 and outputs.muted_audio.read(key).endswith(b"marked")
+    outputs.muted_audio.write(key, hum(0, rate=10))
+    assert run().where("muted_frames = 20").count() == 1 and outputs.muted_audio.read(key) == copy
+
+    assert run("pt-PT").where("outcome = 'UNSUPPORTED_LANGUAGE'").count() == 3
+    assert manifest_table(outputs).read().isEmpty() and transcript_table(outputs).read().isEmpty()
+    assert rows(outputs.table("withdrawals").read(), "output_key") == [(key,)]
+    assert rows(outputs.table("transcript_withdrawals").read(), "transcript_key") == sorted(zip(transcripts))
 
 
 def test_held_out_reviews_do_not_reach_the_tagger(sample):
@@ -139,3 +148,18 @@ def test_nearly_all_words_that_people_marked_in_held_out_calls_are_muted(spark,
     scored = words.join(outcomes, "job_id").join(reviews, "job_id")
     both, n_hidden, n_marked = scored.agg(*map(F.count_if, (hidden & marked, hidden, marked))).first()
     assert both >= 0.93 * n_marked and both >= 0.75 * n_hidden
+
+
+def test_four_in_five_marked_words_of_held_out_regional_calls_are_found_in_every_language(spark, large_sample):
+    spans = QUERIES["detect_regional_pii"](spark, large_sample.folder).where("span_start IS NOT NULL")
+    found = spans.groupBy("job_id").agg(F.collect_list(F.struct("span_start", "span_end")).alias("found"))
+    reviews = large_sample.table("job_reviews").where("held_out AND pii_spans IS NOT NULL")
+    words = gather_calls(large_sample.table("regional_words")).select("job_id", F.inline(placed_words()))
+    start, end, pos = map(F.col, ("span_start", "span_end", "pos"))
+    hidden = F.exists("found", lambda span: (span["span_start"] < end) & (start < span["span_end"]))
+    marked = F.exists("pii_spans", lambda s: pos.between(s["first_pos"], s["last_pos"]) & s["entity_type"].isNotNull())
+    scored = words.join(reviews, "job_id").join(found, "job_id", "left").where("heard_language IN ('de', 'es', 'fr')")
+    counts = rows(scored.groupBy("heard_language").agg(*map(F.count_if, (hidden & marked, hidden, marked))))
+    quality = {language: (both / n_marked, both / n_hidden) for language, both, n_hidden, n_marked in counts}
+    assert len(quality) == 3
+    assert all(recall >= 0.8 and precision >= 0.75 for recall, precision in quality.values()), quality
