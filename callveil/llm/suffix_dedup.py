@@ -12,7 +12,7 @@ text instead of a row for each byte.
 4. A byte stays if all windows over it are unique.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callveil.functions.arrays import bind
 from callveil.llm.difference_cover import SuffixSorter
 from callveil.llm.texts import LOT_BYTES, Texts, lot_bounds, map_texts, offsets_of, ragged_range, window_hashes
 from callveil.scale.joins import attach
@@ -42,7 +43,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_stretches: int
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Repeated rows are copies of each other.
     Rows with null or equal ids are separate documents. Texts of any length are searched whole. `bucket_stretches`
-    bounds the size of a bucket that one task sorts, and has no effect on the result.
+    bounds the size of a bucket that one task sorts, and has no effect on the result. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     if min_bytes < 1 or bucket_stretches < 1:
         raise ValueError("min_bytes and bucket_stretches must be positive")
@@ -69,7 +71,7 @@ def _sections(regions: DataFrame, min_bytes: int) -> DataFrame:
     """Share out the suffixes of a long text among overlapping sections, which bounds the memory of a task."""
     last, skipped = F.length("text") - min_bytes, F.col("skipped")
     cuts = regions.withColumn("skipped", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(LOT_BYTES)))))
-    section = _bytes_in(skipped, skipped + LOT_BYTES + min_bytes - 1)
+    section = F.col("text").substr(skipped + 1, F.lit(LOT_BYTES + min_bytes - 1))
     return cuts.withColumns({"start": F.col("start") + skipped, "text": section}).drop("skipped")
 
 
@@ -99,9 +101,12 @@ def _with_unique_suffixes(corpus: DataFrame, known: DataFrame) -> DataFrame:
 
 def _open_regions(corpus: DataFrame, min_bytes: int) -> DataFrame:
     """The pieces of text that hold the suffixes not yet known to be unique."""
-    gaps = corpus.select("*", F.inline(_gaps(F.col("unique"), F.length("text") - min_bytes + 1)))
-    text = _bytes_in(F.col("start"), F.col("end") + min_bytes - 1)
-    return gaps.select(*_DOCUMENT, "start", F.lit(1).alias("copies"), text.alias("text"))
+
+    def region(gap: Column, text: Column) -> Column:
+        return F.struct(gap["start"].alias("start"), F.lit(1).alias("copies"), text.alias("text"))
+
+    gaps = _gaps(F.col("unique"), F.length("text") - min_bytes + 1)
+    return corpus.select(*_DOCUMENT, F.inline(_map_pieces(gaps, region, further=min_bytes - 1)))
 
 
 def _distinct_stretches(regions: DataFrame, min_bytes: int, anchor: int) -> DataFrame:
@@ -133,7 +138,7 @@ def _cut_out(corpus: DataFrame, min_bytes: int) -> DataFrame:
         return _span(start, F.when(run["end"] < size - reach, run["end"]).otherwise(size))
 
     staying = F.when(size < min_bytes, F.array(_span(F.lit(0), size))).otherwise(F.transform("unique", uncovered))
-    pieces = F.transform("staying", lambda span: _bytes_in(span["start"], span["end"]).cast("string"))
+    pieces = _map_pieces(F.col("staying"), lambda _, piece: piece.cast("string"))
     return corpus.withColumn("staying", _not_empty(staying)).select(
         "doc_id",
         size.cast("bigint").alias("n_bytes"),
@@ -155,8 +160,13 @@ def _gaps(spans: Column, size: Column) -> Column:
     return _not_empty(F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size), _span))
 
 
-def _bytes_in(start: Column, end: Column) -> Column:
-    return F.col("text").substr(start + 1, end - start)
+def _map_pieces(spans: Column, convert: Callable[[Column, Column], Column], further: int = 0) -> Column:
+    """`convert` each span with its bytes of `text`. Every mention of a binary column copies it, so it is bound once."""
+
+    def piece(text: Column, span: Column) -> Column:
+        return convert(span, text.substr(span["start"] + 1, span["end"] - span["start"] + further))
+
+    return bind(F.col("text"), lambda text: F.transform(spans, lambda span: piece(text, span)))
 
 
 def _runs(texts: Texts, hashes: np.ndarray, min_bytes: int, anchor: int) -> tuple[np.ndarray, ...]:
