@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callveil.scale.joins import broadcast_if_small
+from callveil.scale.joins import broadcast_if_small, fits_broadcast, probably_among
 from callveil.session import store
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,27 +19,41 @@ def document_key(table: str = "") -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("key")
 
 
-def stored_order(docs: DataFrame) -> Column:
-    """What sorts the rows of a Parquet table as they were written. Rows from anywhere else sort by `doc_id`."""
+def with_row_order(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """`docs` as a scan of a Parquet table, which they are stored as if need be, and what sorts them as they are now."""
     try:
-        origin = docs.metadataColumn("_metadata")
-        # Spark numbers the files of a table, and a longer name holds a larger number.
-        place = F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
-        docs.select(place)
+        docs.select(_place_in_files(docs))
     except AnalysisException:
-        return F.col("doc_id")
-    return place
+        docs = store(docs, "ordered-documents")
+    return docs, _place_in_files(docs)
+
+
+def _place_in_files(docs: DataFrame) -> Column:
+    # Spark numbers the files of a table, and a longer name holds a larger number.
+    origin = docs.metadataColumn("_metadata")
+    return F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
 
 
 def join_documents(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with slim rows that hold their `key`. The two sides are named `docs` and `decisions`."""
-    slim = broadcast_if_small(store(decisions, "decisions")).alias("decisions")
-    return docs.alias("docs").join(slim, document_key("docs") == F.col("decisions.key"), how)
+    return _join(docs, broadcast_if_small(store(decisions, "decisions")), how)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `key` is not in `rejected`."""
-    return join_documents(docs, rejected.select("key"), "left_anti")
+    """The rows of `docs`, with all their columns, whose `key` is not in `rejected`.
+
+    If the keys are too many to broadcast, only the rows that a Bloom filter of them cannot clear are shuffled.
+    """
+    keys = store(rejected.select("key"), "decisions")
+    if fits_broadcast(keys):
+        return _join(docs, F.broadcast(keys), "left_anti")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    suspects = probably_among(keyed, keys, "key").join(keys, "key", "left_anti")
+    return probably_among(keyed, keys, "key", how="anti").union(suspects).select("row.*")
+
+
+def _join(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    return docs.alias("docs").join(decisions.alias("decisions"), document_key("docs") == F.col("decisions.key"), how)
 
 
 def each_once(docs: DataFrame, repeated: DataFrame, *also_equal: str) -> DataFrame:

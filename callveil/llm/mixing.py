@@ -62,7 +62,7 @@ class MixPlan:
     def apply(self, docs: DataFrame, place: str | None = None) -> DataFrame:
         """The rows of `docs`, with all their columns, once per draw, in the order of shard and position.
 
-        If `place` is given, a column of that name holds each row's `shard` and `position`.
+        If `place` is given, a column of that name holds each row's `shard` and `position`, in place of any other.
         """
         distinct = each_once(docs, self.documents.where(F.col("count") > 1), "source")
         slot = F.struct("shard", "position", "source_key")
@@ -73,7 +73,8 @@ class MixPlan:
         # Shards are equally large, so even ranges of them need no sampling.
         tasks = min(self.shards, max(parallelism(docs.sparkSession), self.shards // _SHARDS_PER_TASK))
         dealt = own.repartitionById(tasks, F.floor(F.col("shard") * tasks / self.shards).cast("int"))
-        return dealt.sortWithinPartitions("shard", "position").select("row.*", *places)
+        others = (F.col("row")[name].alias(name) for name in docs.columns if name != place)
+        return dealt.sortWithinPartitions("shard", "position").select(*others, *places)
 
 
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixPlan:
@@ -85,7 +86,8 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> MixP
     source's words miss its target by at most half of one document.
 
     A null or empty text has size 0 and is never drawn. Rows equal in id, text and source are one document; others are
-    separate even if their ids are equal or null. The plan depends only on the rows and the seed.
+    separate even if their ids are equal or null. The plan depends only on the rows and the seed. Other columns are
+    ignored, whatever their names, and an empty table gives an empty mix.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size")
     slim = docs.select(document_key(), _source_key(F.col("source")).alias("source_key"), size)

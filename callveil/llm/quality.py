@@ -79,6 +79,7 @@ def judge_quality(
     bad. The base rules reject texts of under 10 words, null and empty ones among them, and texts with more than a
     fifth of their words in repeated 5-word windows. Texts of any length are measured whole. A null stratum is a
     stratum of its own. A stratum with too few labels to certify any cutoff is judged by the base rules alone.
+    Repeated rows are each judged. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     signals = store(quality_signals(docs, stratum), "quality-signals")
     judged = _with_failed_rules(signals, select_cutoffs(signals, labels, guarantee))

@@ -40,7 +40,8 @@ def simhash_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and a group is all that links
     connect. So all texts without words are in one group. The leader has the least `doc_id`; null ids come last, and
-    a hash of the text decides between equal ids. Repeated rows get the same result.
+    a hash of the text decides between equal ids. Repeated rows get the same result. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     members = store(simhash_fingerprints(docs, shingle_words), "fingerprints")
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")

@@ -86,6 +86,7 @@ class TokenStore:
         A null or empty text is `end_id` alone. Repeated rows are written as often as they occur. Nulls come last, and
         a hash of the text breaks ties. A file holds about `file_tokens`; a longer document is not split. Files are
         named by their content and count only once the manifest lists them, so a task or a whole write can be repeated.
+        Other columns are ignored, whatever their names, and an empty table gives an empty store.
         """
         encoder = per_worker(self._spark, partial(PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
         place = F.struct(F.isnull(order_by), order_by, F.xxhash64("text")).alias("place")

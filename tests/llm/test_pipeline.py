@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from callveil.llm.documents import document_key, drop_documents
 from callveil.llm.token_store import TokenStore
+from callveil.scale import joins
 from callveil.session import store
-from tests.compare import rows
+from tests.compare import rows, shuffled_rows
 from tests.llm.corpus import documents, prose, with_clashes
 
 
@@ -27,6 +29,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     item = prose("item", 30)
     clean = [(n, prose(n, 40), "en", "big" if n % 3 else None) for n in range(600)]
     junk = [(1000 + n, prose(-n, 40).replace(" ", "### ")) for n in range(1, 11)] + [(1020, None), (1021, "go " * 50)]
+    junk += [(1022, ""), (8, "the id of a clean document")]
     copies = [(2000 + n, clean[n][1].replace(" ", "\n")) for n in range(5)] + [clean[7]]
     leaks = [(3000, f"{prose('a', 60_000)} {item}")]
     labels = [(n, 1) for n in range(500)] + [(1000 + n, 0) for n in range(1, 6)]
@@ -64,6 +67,21 @@ def test_a_stopped_build_resumes_behind_its_last_complete_stage(spark, tmp_path,
     assert sorted(rows(TokenStore(spark, f"{tmp_path}/out/tokens").documents(), "doc_id")) == [*zip(range(1, 31))]
 
 
+def test_tokens_keep_the_order_of_rows_that_are_not_read_from_a_table(spark):
+    order = [20, 17, 22, 7, 17, 0, 3, 5, 1, 9]
+    written = corpus_pipeline.write_tokens(spark, documents(spark, [(n, prose(n, n)) for n in order]), "")
+    assert [doc_id for _, doc_id in sorted(rows(written, "start", "doc_id"))] == order
+
+
+def test_beyond_a_broadcast_a_filter_shuffles_only_suspect_rows(spread_spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    docs = with_clashes(documents(spread_spark, [(None, None), *((n % 400, str(n)) for n in range(500))]))
+    kept = drop_documents(docs, docs.where("length(text) = 1").select(document_key()))
+    assert rows(kept) == rows(docs.where("text IS NULL OR length(text) > 1"))
+    # Each of the ten rejections moves its key, its word of the Bloom filter and its document.
+    assert shuffled_rows(kept) == 3 * 10
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, lay_out(spark, tmp_path, [], [], [])).isEmpty()
 
