@@ -1,4 +1,8 @@
-"""From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize."""
+"""From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
+
+Every stage reads texts whole, however long, and gives no rows for an empty table. All but the last pass other columns
+on unchanged, whatever their names. Rows with a null or equal `doc_id` are told apart by their text.
+"""
 
 import argparse
 from collections.abc import Sequence
@@ -7,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from callveil.llm.decontamination import drop_contaminated
-from callveil.llm.documents import stored_order
+from callveil.llm.documents import with_row_order
 from callveil.llm.quality import drop_low_quality
 from callveil.llm.queries import plan_standard_mix, read_table, write_and_check_tokens
 from callveil.llm.simhash import drop_near_duplicates
@@ -16,28 +20,45 @@ from callveil.sinks.outputs import Outputs
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules or the cutoffs that the labels certify for its language."""
+    """Drop what fails the base rules or the cutoffs that the labels certify for its language.
+
+    A null or empty text fails the base rules. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group."""
+    """Keep one document of each SimHash group: that with the least id, and of repeated rows one.
+
+    Null and empty texts have the same fingerprint, so they are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows share their verdict. A benchmark item that is a common short phrase
+    stops the stage with its id, rather than take clean documents with it.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of the words."""
+    """Repeat or leave out documents until every source has its share of the words.
+
+    The null source is a source like any other. Null and empty texts have no words to give.
+    """
     return plan_standard_mix(docs).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token files in the shuffled order of the mix, and return every document's place and checksum."""
-    return write_and_check_tokens(docs, folder, order_by=stored_order(docs))
+    """Write the token files in the shuffled order of the mix, and return every document's place and checksum.
+
+    A null or empty text is just the end id, and a repeated row is written again.
+    """
+    stored, order = with_row_order(docs)
+    return write_and_check_tokens(stored, folder, order_by=order)
 
 
 STAGES = [
