@@ -15,7 +15,7 @@ from callveil.operators.mute_requests import distinct_requests, requested_interv
 from callveil.operators.sentiment import score_sentiment
 from callveil.plans import analyzing, delivering, indexing, inventory, long_recordings, muting, protecting
 from callveil.queries.catalog import QUERIES
-from callveil.session import build_session, qualify
+from callveil.session import build_session, qualify, scratch_folder
 from callveil.settings import Settings
 from callveil.sinks.outputs import Outputs
 from callveil.sinks.transports import HttpTransport, Transport
@@ -198,3 +198,4 @@ def _run(options: argparse.Namespace) -> None:
     transcripts = bucket(options.transcripts, tables.transcript_bucket())
     pace, transport = (options.every, options.files_per_batch), HttpTransport(settings) if options.send else None
     JOBS[options.name](Deployment(tables, recordings, transcripts, outputs, settings, *pace, transport))
+    print(f"Any intermediate tables of this run are in {scratch_folder(spark)}")

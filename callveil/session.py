@@ -63,6 +63,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Where `store` puts all tables of this application. They can hold input text: remove it once that has ended."""
+    return f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -75,7 +80,7 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     The table has true size statistics, and the shuffle files behind it are released as soon as it is written.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, name)
+    path = f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
     with conf_defaults(spark, {RELEASE_SHUFFLES_SETTING: "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
