@@ -4,7 +4,8 @@ Beyond 4 GiB a WAV file is RF64 (EBU Tech 3306): the size of its samples then st
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,10 @@ class Layout:
         described = chunks[b"fmt "][:16]
         return cls(*pcm_format(file.read_at(len(described), described.start)), chunks[b"data"])
 
+    @property
+    def format(self) -> tuple[int, int, int]:
+        return self.rate, self.channels, self.bits
+
     @property
     def frame_bytes(self) -> int:
         return self.channels * self.bits // 8
@@ -58,19 +63,20 @@ class Layout:
 
 
 class Muting:
-    """One pass over a file that gives its blocks with some stretches silenced, exactly as `Wav.silenced` would.
+    """Iterating is one pass over a file, which gives its blocks with some stretches silenced as `Wav.silenced` would.
 
     `stretches` are closed ranges of milliseconds, in the order of their starts; they may overlap, and are consumed one
-    by one. After the pass, `muted_frames` and the digests of the `source`, the `output` and its `samples` are complete.
+    by one. After a pass, `result` has the `muted_frames`, the `pcm_sha256` of the new samples and, with `whole_files`,
+    the `source_sha256` and `output_sha256`.
     """
 
-    def __init__(self, file: NativeFile, stretches: Iterable[tuple[int, int]]):
-        self._file, self._stretches, self.layout = file, stretches, Layout.read(file)
-        self.muted_frames = 0
-        self.source, self.output, self.samples = hashlib.sha256(), hashlib.sha256(), hashlib.sha256()
+    def __init__(self, file: NativeFile, stretches: Iterable[tuple[int, int]], whole_files: bool = True):
+        self._file, self._stretches, self._whole_files = file, stretches, whole_files
+        self.layout, self.result = Layout.read(file), {}
 
     def __iter__(self) -> Iterator[memoryview]:
-        silent, samples, offset = self._silent_bytes(), self.layout.samples, 0
+        self.result, digests = {"muted_frames": 0}, defaultdict(hashlib.sha256)
+        silent, offset = self._silent_bytes(), 0
         due = next(silent, None)
         for original in read_blocks(self._file):
             block = np.frombuffer(original, np.uint8).copy()
@@ -79,11 +85,18 @@ class Muting:
                 if due.stop > offset + len(block):
                     break
                 due = next(silent, None)
-            self.source.update(original)
-            self.output.update(block)
-            self.samples.update(block[_within_block(samples, offset)])
+            digests["pcm_sha256"].update(block[_within_block(self.layout.samples, offset)])
+            if self._whole_files:
+                digests["source_sha256"].update(original)
+                digests["output_sha256"].update(block)
             offset += len(block)
             yield block.data
+        self.result |= {name: digest.hexdigest() for name, digest in digests.items()}
+
+    def rehearse(self) -> dict:
+        """Make a pass just for its `result`."""
+        deque(self, maxlen=0)
+        return self.result
 
     def _silent_bytes(self) -> Iterator[range]:
         layout, reached = self.layout, 0
@@ -91,10 +104,16 @@ class Muting:
             frames = frames_within(first_ms, last_ms, layout.rate)
             start, stop = max(frames.start, reached), min(frames.stop, layout.frames)
             if start < stop:
-                self.muted_frames, reached = self.muted_frames + stop - start, stop
+                self.result["muted_frames"] += stop - start
+                reached = stop
                 yield layout.samples[start * layout.frame_bytes : stop * layout.frame_bytes]
 
 
+def in_order(intervals: Iterable[Mapping[str, int]]) -> tuple[tuple[int, int], ...]:
+    """A request's ranges as the stretches of a `Muting`."""
+    return tuple(sorted({(interval["first"], interval["last"]) for interval in intervals}))
+
+
 def read_blocks(file: NativeFile, part: range | None = None) -> Iterator[bytes]:
     """The bytes of a file, or of a part of it, in blocks."""
     part = range(file.size()) if part is None else part

@@ -85,7 +85,7 @@ def transcribe_batches(
         return (member | result for member, result in zip(members, results))
 
     if isinstance(recordings, FolderBucket):
-        audio = recordings.with_content(by_batch(jobs), "audio_key").where(F.isnotnull("content"))
+        audio = recordings.with_content(by_batch(jobs), "audio_key")
     else:
         audio = by_batch(recordings.fetch(jobs, "audio_key"))
     result = f"audio_key string, language_code string, batch_id string, {RECOGNIZED}"

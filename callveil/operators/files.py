@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
-from callveil.audio.blocks import LARGEST_RIFF_SIZE, Layout, Muting, digest_of
+from callveil.audio.blocks import LARGEST_RIFF_SIZE, Layout, Muting, digest_of, in_order
 from callveil.audio.wav import NotPlayable
 from callveil.functions.keys import copy_key_of
 from callveil.objects import CANNOT_OPEN, ObjectFolder, RefusedKey
@@ -103,9 +103,9 @@ def _mute_file(
         except RefusedKey:
             return {**found, "status": v.REFUSED_KEY}
     with target.open(output_key) as copy:
-        if digest_of(copy, Layout.read(copy).samples) != muting.samples.hexdigest():
+        if digest_of(copy, Layout.read(copy).samples) != muting.result["pcm_sha256"]:
             raise OSError(f"{output_key} does not hold the samples that were written")
-    return {**found, **_lineage_of(muting), "status": v.MUTED, "output_key": output_key}
+    return {**found, **muting.result, "status": v.MUTED, "output_key": output_key}
 
 
 def plan_rewrites(requests: DataFrame, folder: ObjectFolder) -> DataFrame:
@@ -117,10 +117,10 @@ def plan_rewrites(requests: DataFrame, folder: ObjectFolder) -> DataFrame:
     def plan(key: str, sha256: str, intervals: list[dict]) -> dict:
         try:
             with folder.open(key) as file:
-                deque(muting := Muting(file, _in_order(intervals)), maxlen=0)
+                result = Muting(file, in_order(intervals)).rehearse()
         except (NotPlayable, *CANNOT_OPEN):
             return {}
-        return _lineage_of(muting) if muting.source.hexdigest() == sha256 else {}
+        return result if result["source_sha256"] == sha256 else {}
 
     return extend_rows(deal_out(requests, "audio_key"), plan, ["audio_key", "sha256", "intervals"], _LINEAGE)
 
@@ -138,7 +138,7 @@ def apply_rewrites(plans: DataFrame, folder: ObjectFolder) -> DataFrame:
 
         def checked(muting: Muting) -> Iterator[memoryview]:
             yield from muting
-            if muting.output.hexdigest() != digest or folder.stat(output_key) != before:
+            if muting.result["output_sha256"] != digest or folder.stat(output_key) != before:
                 raise _Overtaken
 
         try:
@@ -148,7 +148,7 @@ def apply_rewrites(plans: DataFrame, folder: ObjectFolder) -> DataFrame:
                         return {"status": v.SUPERSEDED if output_key == key else v.KEY_TAKEN}
             else:
                 with folder.open(key) as file:
-                    folder.write(output_key, checked(Muting(file, _in_order(intervals))))
+                    folder.write(output_key, checked(Muting(file, in_order(intervals))))
         except RefusedKey:
             return {"status": v.REFUSED_KEY}
         except (_Overtaken, NotPlayable, FileNotFoundError):
@@ -159,12 +159,3 @@ def apply_rewrites(plans: DataFrame, folder: ObjectFolder) -> DataFrame:
     inputs = ["audio_key", "intervals", "output_key", "output_sha256", "replaces_ns"]
     added = "status string, written_ns bigint"
     return extend_rows(deal_out(plans, "audio_key"), rewrite, inputs, added, drop=["intervals", "replaces_ns"])
-
-
-def _in_order(intervals: list[dict]) -> list[tuple[int, int]]:
-    return sorted((interval["first"], interval["last"]) for interval in intervals)
-
-
-def _lineage_of(muting: Muting) -> dict:
-    digests = {"pcm_sha256": muting.samples, "source_sha256": muting.source, "output_sha256": muting.output}
-    return {"muted_frames": muting.muted_frames, **{name: digest.hexdigest() for name, digest in digests.items()}}

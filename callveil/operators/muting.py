@@ -4,17 +4,19 @@ Audio goes into Python once for many requests and does not come back: tasks stor
 return only counts and digests.
 """
 
-import hashlib
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callveil.audio.blocks import Layout, Muting, digest_of, in_order
 from callveil.audio.wav import NotPlayable, Wav
 from callveil.objects import ObjectFolder, RefusedKey
 from callveil.scale.joins import bundle
-from callveil.scale.tasks import extend_rows
-from callveil.sources.buckets import Bucket
+from callveil.scale.tasks import deal_out, extend_rows
+from callveil.sources.buckets import Bucket, FolderBucket
 from callveil.vocabulary import FAULTY_COPY, MUTED, OK, REFUSED_KEY, UNSUPPORTED_FORMAT
 
 REQUESTS_PER_BUNDLE = 64
@@ -24,7 +26,7 @@ MUTE_RESULT = ("output_key", "muted_frames", "pcm_sha256")
 LINEAGE = ("source_sha256", "output_sha256")
 
 _MUTED = "status string, muted_frames bigint, pcm_sha256 string, source_sha256 string, output_sha256 string"
-_FOUND = "found struct<sha256: string, layout: array<bigint>, pcm_sha256: string>"
+_FOUND = "found struct<sha256: string, format: array<bigint>, pcm_sha256: string>"
 _PROBED = """
     status string, sample_rate int, channels int, bits int,
     frames bigint, duration_ms bigint, silent_frames bigint"""
@@ -77,76 +79,116 @@ def _measure(recordings: DataFrame, name: str, data_type: str, measure: Callable
     return extend_rows(recordings, compute, ["content"], f"{name} {data_type}", drop=["content"])
 
 
+def stored_durations(keys: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """`recording_durations` of the files `audio_key`, from their headers alone. Missing files drop out."""
+
+    def measure(key: str) -> dict:
+        if not folder.exists(key):
+            return {"stored": False}
+        try:
+            with folder.open(key) as file:
+                layout = Layout.read(file)
+        except NotPlayable:
+            return {"stored": True}
+        return {"stored": True, "duration_ms": layout.frames * 1000 // layout.rate}
+
+    measured = extend_rows(deal_out(keys, "audio_key"), measure, ["audio_key"], "stored boolean, duration_ms bigint")
+    return measured.where("stored").drop("stored")
+
+
 def attach_audio(requests: DataFrame, recordings: Bucket, spread_by: Sequence[str] = ()) -> DataFrame:
     """Each requested recording as `content`, with its requests as the list `members`. Missing recordings drop out.
 
     If requests can share a recording, `spread_by` tells them apart, and a much-requested one gets several rows.
     """
+    bundles, shard = _bundles(requests, spread_by)
+    return recordings.fetch(bundles, "audio_key", shard)
+
+
+def _bundles(requests: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The requests as lists of `members`, and the columns that tell the lists of one recording apart."""
     if spread_by:
-        return recordings.fetch(bundle(requests, "audio_key", spread_by, REQUESTS_PER_BUNDLE), "audio_key", ["shard"])
+        return bundle(requests, "audio_key", spread_by, REQUESTS_PER_BUNDLE), ["shard"]
     member = F.struct(*(name for name in requests.columns if name != "audio_key"))
-    return recordings.fetch(requests.select("audio_key", F.array(member).alias("members")), "audio_key")
+    return requests.select("audio_key", F.array(member).alias("members")), []
+
+
+def mute_requested(
+    requests: DataFrame, recordings: Bucket, target: ObjectFolder, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """`attach_audio` and `mute_audio`. Files never become rows: tasks stream them, so they may be of any length."""
+    if not isinstance(recordings, FolderBucket):
+        return mute_audio(attach_audio(requests, recordings, spread_by), target)
+    (bundles, shard), folder = _bundles(requests, spread_by), recordings.folder
+    work = deal_out(bundles, "audio_key", *shard)
+    return _mute_bundles(work, "audio_key", lambda key: folder.open(key) if folder.exists(key) else None, target)
 
 
 def mute_audio(work: DataFrame, target: ObjectFolder) -> DataFrame:
     """Carry out the requests of `attach_audio`: silence their `intervals`, and `store` the file at `output_key`.
 
-    Returns `request_id`, `status`, `muted_frames`, `pcm_sha256` and, for a stored file, its `LINEAGE`. A recording is
-    parsed once per row, and equal intervals are applied once. A recording that is not playable, or a key that the
-    target refuses, gets no file. Files are written when the result is computed, so store it and compute it only once.
+    Returns `request_id`, `status`, `muted_frames`, `pcm_sha256` and, for a stored file, its `LINEAGE`. Equal intervals
+    in one row are applied once. A recording that is not playable, or a key that the target refuses, gets no file. Files
+    are written when the result is computed, so store the result rather than computing it twice.
 
     A request may bring what `inspect_copies` `found` at its output key. That file stays if it has just the format and
     samples that are due. Otherwise it is written anew if the request may `replace` it, and else is a `FAULTY_COPY`.
     """
+    return _mute_bundles(work, "content", pa.BufferReader, target)
 
-    def mute(content: bytes, members: list[dict]) -> dict:
-        try:
-            wav = Wav.parse(content)
-        except NotPlayable:
-            return {"results": [{"status": UNSUPPORTED_FORMAT}] * len(members)}
-        results = {}
-        for request in sorted(members, key=lambda member: not member["store"]):
-            if (asked := _interval_set(request)) not in results:
-                results[asked] = _mute_once(wav, request, target)
-        return {"results": [results[_interval_set(request)] for request in members]}
 
-    inputs = ["content", "members"]
-    muted = extend_rows(work.select(*inputs), mute, inputs, f"results array<struct<{_MUTED}>>", drop=["content"])
-    return muted.select(F.inline(F.arrays_zip("members", "results"))).select("members.request_id", "results.*")
+def inspect_copies(keys: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """Add what is `found` in the file at each `output_key`, for `mute_audio` to compare; null if there is none."""
 
+    def inspect(key: str) -> dict:
+        if not folder.exists(key):
+            return {}
+        with folder.open(key) as file:
+            found = {"sha256": digest_of(file)}
+            with suppress(NotPlayable):
+                layout = Layout.read(file)
+                found |= {"format": layout.format, "pcm_sha256": digest_of(file, layout.samples)}
+        return {"found": found}
 
-def inspect_copies(copies: DataFrame) -> DataFrame:
-    """Replace the `content` of a file at an output key by what is `found` in it, for `mute_audio` to compare."""
+    return extend_rows(deal_out(keys, "output_key"), inspect, ["output_key"], _FOUND)
 
-    def inspect(content: bytes) -> dict:
-        found = {"sha256": hashlib.sha256(content).hexdigest()}
-        try:
-            wav = Wav.parse(content)
-        except NotPlayable:
-            return {"found": found}
-        return {"found": {**found, "layout": wav.layout, "pcm_sha256": wav.sample_digest()}}
 
-    return extend_rows(copies, inspect, ["content"], _FOUND, drop=["content"])
+def _mute_bundles(
+    work: DataFrame, audio: str, open_audio: Callable[..., pa.NativeFile | None], target: ObjectFolder
+) -> DataFrame:
+    def mute(recording: bytes | str, members: list[dict]) -> dict:
+        if (file := open_audio(recording)) is None:
+            return {}
+        results = {}
+        with file:
+            for request in sorted(members, key=lambda member: not member["store"]):
+                if (asked := _stretches(request)) not in results:
+                    results[asked] = _mute_once(file, request, target)
+        return {"results": [results[_stretches(request)] for request in members]}
+
+    inputs = [audio, "members"]
+    muted = extend_rows(work.select(*inputs), mute, inputs, f"results array<struct<{_MUTED}>>", drop=[audio])
+    return muted.select(F.inline(F.arrays_zip("members", "results"))).select("members.request_id", "results.*")
 
 
-def _interval_set(request: dict) -> frozenset[tuple[int, int]]:
-    return frozenset((interval["first"], interval["last"]) for interval in request["intervals"])
+def _stretches(request: dict) -> tuple[tuple[int, int], ...]:
+    return in_order(request["intervals"])
 
 
-def _mute_once(wav: Wav, request: dict, target: ObjectFolder) -> dict:
-    due = wav.covered(request["intervals"])
-    muted, found = wav.silenced(due), request.get("found")
-    result = {"status": MUTED, "muted_frames": due.sum(), "pcm_sha256": muted.sample_digest()}
-    is_finished = found and (found["layout"], found["pcm_sha256"]) == (list(wav.layout), result["pcm_sha256"])
-    if found and not is_finished and not request["replace"]:
-        return {"status": FAULTY_COPY}
+def _mute_once(file: pa.NativeFile, request: dict, target: ObjectFolder) -> dict:
+    found, stores, is_finished = request.get("found"), request["store"], False
     try:
+        muting = Muting(file, _stretches(request), whole_files=stores)
         target.check(request["output_key"])
-        if request["store"] and not is_finished:
-            target.write(request["output_key"], muted.content)
+        if found or not stores:
+            due = list(muting.layout.format), muting.rehearse()["pcm_sha256"]
+            is_finished = not stores or (found["format"], found["pcm_sha256"]) == due
+        if not is_finished:
+            if found and not request["replace"]:
+                return {"status": FAULTY_COPY}
+            target.write(request["output_key"], muting)
+    except NotPlayable:
+        return {"status": UNSUPPORTED_FORMAT}
     except RefusedKey:
         return {"status": REFUSED_KEY}
-    if request["store"]:
-        result["source_sha256"] = hashlib.sha256(wav.content).hexdigest()
-        result["output_sha256"] = found["sha256"] if is_finished else hashlib.sha256(muted.content).hexdigest()
-    return result
+    return {"status": MUTED, **muting.result, **({"output_sha256": found["sha256"]} if found and is_finished else {})}

@@ -25,11 +25,10 @@ from callveil.operators.mute_requests import (
 from callveil.operators.muting import (
     LINEAGE,
     MUTE_RESULT,
-    attach_audio,
     inspect_copies,
-    mute_audio,
-    recording_durations,
+    mute_requested,
     sample_digests,
+    stored_durations,
 )
 from callveil.operators.transcripts import by_recording, read_tagged_transcripts
 from callveil.reports.assurance import copies_to_verify, judge_copies
@@ -212,8 +211,8 @@ def _planned(validated: DataFrame) -> DataFrame:
 def _resumed(requests: DataFrame, outputs: Outputs, replace: bool) -> DataFrame:
     """Plan one request per recording, each with what is `found` at its output key."""
     planned = _planned(_store_all(validate_mute_requests(requests)))
-    copies = FolderBucket(outputs.muted_audio).fetch(accepted(planned).select("output_key"), "output_key")
-    return materialize(planned.join(inspect_copies(copies), "output_key", "left").withColumn("replace", F.lit(replace)))
+    copies = inspect_copies(accepted(planned).select("output_key"), outputs.muted_audio)
+    return materialize(planned.join(copies, "output_key", "left").withColumn("replace", F.lit(replace)))
 
 
 def _mute_copies(
@@ -229,7 +228,7 @@ def _carry_out(
     """Mute for the accepted ones of the planned requests, and record them all."""
     resuming = [name for name in ("found", "replace") if name in planned.columns]
     work = accepted(planned).select("request_id", "audio_key", "intervals", "output_key", "store", *resuming)
-    muted = mute_audio(attach_audio(work, recordings, spread_by), outputs.muted_audio)
+    muted = mute_requested(work, recordings, outputs.muted_audio, spread_by)
     return _record(planned.drop(*resuming).join(muted, "request_id", "left"), outputs.muted_audio, outputs, load)
 
 
@@ -240,7 +239,7 @@ def _mute_in_place(
     validated = materialize(validated)
     newest = F.max(F.struct("received_at", "request_id"))["request_id"].alias("latest_id")
     keys = accepted(validated).groupBy("audio_key").agg(newest)
-    found = materialize(recording_durations(recordings.fetch(keys, "audio_key")))
+    found = materialize(stored_durations(keys, recordings.folder))
 
     # Merged and cut off at the end of the recording, a key's stretches are fewer than its milliseconds,
     # however many requests name it. Only then are they collected into one row.
@@ -258,7 +257,7 @@ def _mute_in_place(
         F.col("audio_key").alias("output_key"),
         F.lit(True).alias("store"),
     )
-    muted = mute_audio(attach_audio(work, recordings), recordings.folder)
+    muted = mute_requested(work, recordings, recordings.folder)
     results = muted.select("request_id.*", "*").drop("request_id").withColumn("output_key", F.col("audio_key"))
     applied = lookup(validated.drop("intervals"), results, "audio_key", ["request_id"])
     is_latest = F.col("request_id").eqNullSafe(F.col("latest_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callveil.objects import ObjectFolder
 from callveil.scale.joins import fits_broadcast, in_files_holding, lookup, probably_among
 from callveil.scale.tasks import deal_out, extend_rows, on_all_cores
+from callveil.sources.folders import LARGEST_CONTENT
 from callveil.sources.key_index import KeyIndex
 
 # Each row that asks for an object costs a pass over the whole file, so a key turns hot early.
@@ -113,14 +114,20 @@ class FolderBucket:
 
     def fetch(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
         named = deal_out(rows.where(F.isnotnull(key)), key, *spread_by)
-        return self.with_content(named, key).where(F.isnotnull("content"))
+        return self.with_content(named, key)
 
     def scan(self, keys: DataFrame, key: str) -> DataFrame:
         return self.fetch(keys.select(key), key)
 
     def with_content(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add each file's `content`, null if it is missing, in the tasks and the order that the rows have now."""
-        return extend_rows(rows, lambda name: {"content": self.folder.read(name)}, [key], "content binary")
+        """`fetch` in the tasks and the order that the rows have now. A file too large for a row has null content."""
+
+        def read(name: str) -> dict:
+            file = self.folder.stat(name)
+            fits = file is not None and file.size_bytes <= LARGEST_CONTENT
+            return {"_stored": file is not None, "content": self.folder.read(name) if fits else None}
+
+        return extend_rows(rows, read, [key], "_stored boolean, content binary").where("_stored").drop("_stored")
 
 
 def _join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:

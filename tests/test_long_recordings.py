@@ -46,10 +46,12 @@ def test_blocks_of_any_size_give_the_bytes_of_the_whole_file(samples, layout, st
     expected, muting = muted_whole(content, stretches), Muting(pa.BufferReader(content), stretches)
     with patch.object(blocks, "BLOCK_BYTES", block_bytes):
         assert b"".join(muting) == expected.content
-    assert muting.muted_frames == expected.covered({"first": first, "last": last} for first, last in stretches).sum()
-    assert muting.samples.hexdigest() == expected.sample_digest()
-    assert muting.source.digest() == hashlib.sha256(content).digest()
-    assert muting.output.digest() == hashlib.sha256(expected.content).digest()
+    assert muting.result == {
+        "muted_frames": expected.covered({"first": first, "last": last} for first, last in stretches).sum(),
+        "pcm_sha256": expected.sample_digest(),
+        "source_sha256": hashlib.sha256(content).hexdigest(),
+        "output_sha256": hashlib.sha256(expected.content).hexdigest(),
+    }
 
 
 @settings(deadline=None, max_examples=500)
@@ -88,7 +90,7 @@ def test_memory_does_not_grow_with_the_file_or_its_intervals(tmp_path, monkeypat
             folder.write("copy.wav", muting)
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
-        assert muting.muted_frames == 81 * seconds
+        assert muting.result["muted_frames"] == 81 * seconds
     assert peaks[1] < 1.2 * peaks[0] < 1 << 20
 
 
