@@ -1,4 +1,4 @@
-"""Turn documents, web pages and dialogues into training data for language models.
+"""Turn documents, web pages, dialogues and embeddings into training data for language models.
 
 Every operator takes DataFrames, reads only the columns that it names and ignores all others, whatever they are
 called. An empty input gives an empty result. One document must fit in the memory of a task; no group of them has to.

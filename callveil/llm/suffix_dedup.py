@@ -131,7 +131,8 @@ def _sort_buckets(stretches: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut_out(corpus: DataFrame, min_bytes: int) -> DataFrame:
-    size, reach = F.length("text"), min_bytes - 1
+    # Measuring a binary column copies it too, which must not happen once per span.
+    measured, size, reach = corpus.withColumn("size", F.length("text")), F.col("size"), min_bytes - 1
 
     def uncovered(run: Column) -> Column:
         start = F.when(run["start"] > 0, run["start"] + reach).otherwise(0)
@@ -139,7 +140,7 @@ def _cut_out(corpus: DataFrame, min_bytes: int) -> DataFrame:
 
     staying = F.when(size < min_bytes, F.array(_span(F.lit(0), size))).otherwise(F.transform("unique", uncovered))
     pieces = _map_pieces(F.col("staying"), lambda _, piece: piece.cast("string"))
-    return corpus.withColumn("staying", _not_empty(staying)).select(
+    return measured.withColumn("staying", _not_empty(staying)).select(
         "doc_id",
         size.cast("bigint").alias("n_bytes"),
         _gaps(F.col("staying"), size).alias("removed"),
