@@ -15,6 +15,8 @@ from callveil.audio.wav import NotPlayable, frames_within, pcm_format, silence_o
 
 BLOCK_BYTES = 4 * 1024 * 1024
 LARGEST_RIFF_SIZE = 0xFFFFFFFF
+# Some recorders switch to RF64 at 2 GiB already. A smaller file could be a row, and is judged as `Wav.parse` would.
+RF64_FROM_BYTES = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,13 @@ class Layout:
     samples: range
 
     @classmethod
-    def read(cls, file: NativeFile, rf64: bool = True) -> "Layout":
+    def read(cls, file: NativeFile) -> "Layout":
         """Read just the headers of the chunks, or raise `NotPlayable` like `Wav.parse`."""
         size = file.size()
         if not size:
             raise NotPlayable("EMPTY")
         opening = file.read_at(12, 0)
-        is_rf64 = rf64 and opening[:4] == b"RF64"
+        is_rf64 = size > RF64_FROM_BYTES and opening[:4] == b"RF64"
         if not (is_rf64 or opening[:4] == b"RIFF") or opening[8:] != b"WAVE":
             raise NotPlayable("NOT_WAV")
         chunks, position = {}, 12

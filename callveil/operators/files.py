@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
-from callveil.audio.blocks import LARGEST_RIFF_SIZE, Layout, Muting, digest_of, in_order
+from callveil.audio.blocks import Layout, Muting, digest_of, in_order
 from callveil.audio.wav import NotPlayable
 from callveil.functions.keys import copy_key_of
 from callveil.objects import CANNOT_OPEN, ObjectFolder, RefusedKey
@@ -34,7 +34,7 @@ def inspect_files(listed: DataFrame, folder: ObjectFolder) -> DataFrame:
         try:
             with folder.open(key) as file:
                 found = {"sha256": digest_of(file), "status": v.OK}
-                Layout.read(file, rf64=size_bytes > LARGEST_RIFF_SIZE)
+                Layout.read(file)
         except NotPlayable as problem:
             found["status"] = str(problem)
         except CANNOT_OPEN:

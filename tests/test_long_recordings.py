@@ -83,7 +83,8 @@ def test_memory_does_not_grow_with_the_file_or_its_intervals(tmp_path, monkeypat
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 16)
     folder, peaks = ObjectFolder(str(tmp_path)), []
     for seconds in (20, 2000):
-        folder.write("line.wav", [rf64_header(16_000 * seconds), *[b"\1" * 16_000] * seconds])
+        header = wav([], rate=8000)[:-4] + struct.pack("<I", 16_000 * seconds)
+        folder.write("line.wav", [header, *[b"\1" * 16_000] * seconds])
         tracemalloc.start()
         with folder.open("line.wav") as file:
             muting = Muting(file, ((1000 * second, 1000 * second + 10) for second in range(seconds)))
