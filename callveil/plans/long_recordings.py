@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callveil import vocabulary as v
 from callveil.objects import ObjectFolder
 from callveil.operators.files import mute_files
-from callveil.plans.muting import manifest_rows, manifest_table
+from callveil.plans.muting import manifest_rows, manifest_table, withdraw_outdated
 from callveil.session import run_together
 from callveil.sinks.outputs import Outputs
 
@@ -16,7 +16,8 @@ def mute_long_recordings(files: DataFrame, intervals: DataFrame, folder: ObjectF
 
     Returns the rows of `mute_files`, which are also the table `mute_outcomes`. Stored copies go to the `manifest`, and
     failures to `mute_quarantine`. The originals are only read. A copy appears whole or not at all, and depends on
-    nothing but its original and intervals, so a run that was stopped is simply repeated.
+    nothing but its original and intervals, so a run that was stopped is simply repeated. The earlier copy of a
+    file that now fails leaves the manifest, and is listed in `withdrawals`.
     """
     muted = mute_files(files, intervals, folder, outputs.muted_audio)
     outcomes, status = outputs.keyed_table("mute_outcomes", "audio_key").upsert(muted), F.col("status")
@@ -27,4 +28,5 @@ def mute_long_recordings(files: DataFrame, intervals: DataFrame, folder: ObjectF
         lambda: manifest_table(outputs).upsert(written),
         lambda: outputs.table("mute_quarantine").append_new(failed, failed.columns),
     )
+    withdraw_outdated(failed.where(F.isnotnull("audio_key")), outputs)
     return outcomes

@@ -131,3 +131,8 @@ def test_every_file_ends_as_a_whole_copy_or_with_a_reason_also_in_a_rerun(spark,
     digests = tuple(hashlib.sha256(content).hexdigest() for content in (originals["a.wav"], expected.content))
     assert rows(manifest_table(outputs).read(), "source_sha256", "output_sha256") == [digests]
     assert outputs.table("mute_quarantine").read().count() == 4
+
+    folder.write("a.wav", b"overwritten")
+    mute_long_recordings(files, intervals, folder, outputs)
+    assert manifest_table(outputs).read().isEmpty()
+    assert rows(outputs.table("withdrawals").read(), "output_key") == [("a-redacted.wav",)]
