@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from callveil.llm import token_store
 from callveil.llm.dac import DirectCodes
-from callveil.llm.documents import stored_order
+from callveil.llm.documents import with_row_order
 from callveil.llm.mixing import Recipe, plan_mix
 from callveil.llm.queries import TOKENIZER_FILE, token_checksums
 from callveil.llm.texts import Texts
@@ -97,9 +97,9 @@ def test_a_store_can_keep_the_order_of_a_mix(spark, tmp_path):
     plan.apply(docs, place="place").withColumn("_metadata", F.lit(0)).write.parquet(f"{tmp_path}/mix")
     mixed = spark.read.parquet(f"{tmp_path}/mix")
     drawn = plan.draws.orderBy("shard", "position").select("key.doc_id").collect()
-    unstored = spark.createDataFrame(mixed.toArrow())
-    cases = [(mixed, "place", drawn), (mixed, stored_order(mixed), drawn)]
-    for table, order, expected in [*cases, (unstored, stored_order(unstored), sorted(drawn))]:
+    unstored = spark.createDataFrame(mixed.orderBy("place").toArrow())
+    cases = [(mixed, "place", drawn), (*with_row_order(mixed), drawn)]
+    for table, order, expected in [*cases, (*with_row_order(unstored), drawn)]:
         store.write(table, vocabulary(), order_by=order)
         assert store.documents().orderBy("start").select("doc_id").collect() == expected
 
