@@ -20,20 +20,23 @@ from pyspark.sql import functions as F
 
 from callveil.llm.documents import document_key, drop_documents
 from callveil.llm.texts import SPACE, Texts, lot_bounds, map_texts, offsets_of, per_worker, ragged_range, window_hashes
+from callveil.scale.joins import BROADCAST_BYTES
 from callveil.scale.running import Ordering
 from callveil.session import materialize, store
 
-# About one passage starts at each character of the benchmark.
-PASSAGES_PER_PASS = 1_000_000
+_SYMBOL_BYTES = 4
+
+# About one passage starts at each character of the benchmark, and a pass takes as many as fit a broadcast.
+PASSAGES_PER_PASS = BROADCAST_BYTES // _SYMBOL_BYTES
 
 # An item that is shorter than a passage is ordinary language if more than this share, and number, of documents hold it.
 ORDINARY_SHARE = 0.001
 ORDINARY_DOCUMENTS = 20
 
 _LETTERS_MARKS_AND_NUMBERS = "LMN"
-_SYMBOL_BYTES = 4
 _STARTS_PER_SECTION = 1 << 12
 _FILTER_BITS = 24
+_SYMBOLS_PER_STEP = 1 << 18
 _HITS_PER_STEP = 1 << 20
 _ALIGNMENTS_PER_STEP = 1 << 12
 _PHRASES_PER_STEP = 1 << 16
@@ -84,7 +87,9 @@ def find_leaks(
     Null and empty texts match nothing. Null ids are ids like any other, and repeated rows on either side count once.
     An item without any letter or digit cannot be searched for, and the ids of such items are logged as a warning.
     Other columns are ignored, whatever their names, and an empty table on either side gives no rows.
-    The benchmark is broadcast in blocks of about `passages_per_pass`, each one scan of the documents, which never move.
+
+    The documents never move, and are scanned once for every `passages_per_pass` characters of the benchmark: by
+    default 16 million, whose index takes about 400 MB in each Python worker. Lower it for smaller workers.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
     sections = map_texts(items, partial(_cut_sections, matching=matching), "section binary").distinct()
@@ -169,7 +174,7 @@ class _BlockIndex:
         self._items = np.array(block["item_id"], object)
         chars = np.fromiter(map(_chars_of, block["section"]), np.int64)
         long = chars >= 2 * matching.q
-        kinds = [(long, partial(_PassageIndex, matching=matching))]
+        kinds = [(long, partial(_PassageIndex, matching=matching))] if long.any() else []
         kinds += [(chars == length, _PhraseIndex) for length in np.unique(chars[~long]) if length]
         self._parts = [(np.flatnonzero(own), index(list(compress(block["section"], own)))) for own, index in kinds]
 
@@ -210,31 +215,55 @@ class _PhraseIndex:
 
 
 class _PassageIndex:
-    """The q-grams of benchmark sections, each once, by its place."""
+    """The q-grams of benchmark sections, as one sorted array.
+
+    An entry holds the leading bits of a q-gram's hash, then its section, then its offset there. Hashes that agree by
+    chance only add hits, which the alignment rejects. What follows from a passage's length is looked up by length.
+    """
 
     def __init__(self, encoded: list[bytes], matching: Matching):
         symbols = np.frombuffer(b"".join(encoded), np.uint32)
         sections = Texts(symbols, offsets_of(np.fromiter(map(len, encoded), np.int64)) // _SYMBOL_BYTES)
         self._sections, self._q = sections, matching.q
-        self._starts, self._lengths = _list_passages(sections, matching)
-        self._budgets = matching.budget(self._lengths)
-        self._needed = self._lengths + 1 - matching.q * (self._budgets + 1)
-        self._least_needed = np.minimum.reduceat(self._needed, np.searchsorted(self._starts, sections.offsets[:-1]))
+        every_length = np.arange(matching.passage_chars + 1)
+        self._budgets = matching.budget(every_length)
+        self._needed = every_length + 1 - matching.q * (self._budgets + 1)
+        self._starts, self._lengths, self._least_needed = map(np.concatenate, zip(*self._passages_by_lot(matching)))
         # A band is two neighbouring strips of diagonals, so the diagonals of any one match lie within a band.
-        self._strip = int(self._budgets.max(initial=0)) + 1
+        self._strip = int(self._budgets[self._lengths.max()]) + 1
         self._window = matching.passage_chars - matching.q
         self._reach = matching.passage_chars + 2 * self._strip
-        self._gap = int(sections.lengths.max(initial=0)) + 2 * self._strip
-
-        places = ragged_range(sections.offsets[:-1] + 1, sections.lengths - 1 - matching.q)
-        hashes = window_hashes(symbols, matching.q)[places]
-        places = places[np.argsort(hashes)]
-        self._grams, counts = np.unique(hashes, return_counts=True)
-        self._postings = offsets_of(counts)
-        self._section_of = sections.owners(places).astype(np.int32)
-        self._offset_of = (places - sections.offsets[self._section_of]).astype(np.int32)
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[_top_bits(self._grams)] = True
+        self._gap = int(sections.lengths.max()) + 2 * self._strip
+
+        self._offset_bits = int(sections.lengths.max()).bit_length()
+        self._place_mask = (1 << self._offset_bits + len(sections).bit_length()) - 1
+        self._entries, self._filter = self._index_grams()
+
+    def _passages_by_lot(self, matching: Matching) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts and lengths of the passages, and the fewest shared q-grams that one of each section needs."""
+        start_type, length_type = map(np.min_scalar_type, (len(self._sections.data), matching.passage_chars))
+        for first, stop in lot_bounds(self._sections.offsets, _SYMBOLS_PER_STEP):
+            lot = self._sections.slice(first, stop)
+            starts, lengths = _list_passages(lot, matching)
+            least_needed = np.minimum.reduceat(self._needed[lengths], np.searchsorted(starts, lot.offsets[:-1]))
+            yield (starts + self._sections.offsets[first]).astype(start_type), lengths.astype(length_type), least_needed
+
+    def _index_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted entries, and for each value of a hash's top bits whether any entry has it."""
+        counts = self._sections.lengths - 1 - self._q
+        bounds = offsets_of(counts)
+        entries, occurring = np.empty(bounds[-1], np.int64), np.zeros(1 << _FILTER_BITS, bool)
+        for first, stop in lot_bounds(self._sections.offsets, _SYMBOLS_PER_STEP):
+            lot, offsets = self._sections.slice(first, stop), ragged_range(1, counts[first:stop])
+            owners = np.repeat(np.arange(first, stop), counts[first:stop])
+            hashes = window_hashes(lot.data, self._q)[lot.offsets[owners - first] + offsets]
+            occurring[_top_bits(hashes)] = True
+            entries[bounds[first] : bounds[stop]] = self._leading_bits(hashes) | owners << self._offset_bits | offsets
+        entries.sort()
+        return entries, occurring
+
+    def _leading_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & ~self._place_mask
 
     def matches(self, folded: Texts) -> Iterator[np.ndarray]:
         """The document, section, edits, start and end of the passages that occur within their budget."""
@@ -244,38 +273,45 @@ class _PassageIndex:
 
     def _candidates(self, folded: Texts) -> Iterator[np.ndarray]:
         """The document, passage and lowest diagonal wherever a band has as many shared q-grams as the lemma asks."""
-        hashes = window_hashes(folded.data, self._q)
-        places = np.flatnonzero(self._filter.take(_top_bits(hashes)))
-        grams = np.searchsorted(self._grams, hashes[places]).clip(max=len(self._grams) - 1)
-        shared = self._grams[grams] == hashes[places]
-        places, grams = places[shared], grams[shared]
-        counts = self._postings[grams + 1] - self._postings[grams]
+        places, firsts, counts = self._shared_grams(folded)
         # Documents are moved apart, so that no band holds diagonals of two of them.
         gaps = self._gap * np.arange(1, len(folded) + 1)
         spaced = places + gaps[folded.owners(places)]
         for first, stop in lot_bounds(offsets_of(counts), _HITS_PER_STEP):
             step = slice(first, np.searchsorted(places, places[stop - 1] + self._reach))
-            hits = ragged_range(self._postings[grams[step]], counts[step])
-            diagonals = np.repeat(spaced[step], counts[step]) - self._offset_of[hits]
-            lowest, marks = self._promising_bands(hits, diagonals)
+            hits = self._entries[ragged_range(firsts[step], counts[step])] & self._place_mask
+            sections, offsets = hits >> self._offset_bits, hits & (1 << self._offset_bits) - 1
+            lowest, marks = self._promising_bands(sections, offsets, np.repeat(spaced[step], counts[step]) - offsets)
             rows = np.searchsorted(folded.offsets[:-1] + gaps - self._gap, lowest, side="right") - 1
             for bands, passages in self._promising_passages(marks):
                 yield np.stack([rows[bands], passages, lowest[bands] - gaps[rows[bands]]])
 
-    def _promising_bands(self, hits: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shared_grams(self, folded: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in the documents whose q-gram has entries, with the first of those and their number."""
+        hashes = window_hashes(folded.data, self._q)
+        places = np.flatnonzero(self._filter.take(_top_bits(hashes)))
+        # Searched in order, the q-grams walk through a large index once instead of jumping about in it.
+        grams, gram_of = np.unique(self._leading_bits(hashes[places]), return_inverse=True)
+        firsts = np.searchsorted(self._entries, grams)
+        counts = np.searchsorted(self._entries, grams | self._place_mask, side="right") - firsts
+        shared = counts[gram_of] > 0
+        return places[shared], firsts[gram_of[shared]], counts[gram_of[shared]]
+
+    def _promising_bands(
+        self, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The lowest diagonal of each band with enough hits for some passage, and those hits as sorted marks.
 
         A mark holds the number of the band in its high half, and the place in the sections in its low half.
         """
-        strip_of = self._section_of[hits].astype(np.int64) << 32 | diagonals // self._strip
-        hits = hits[np.argsort(strip_of)]
+        strip_of = sections << 32 | diagonals // self._strip
         strips, totals = np.unique(strip_of, return_counts=True)
         firsts = offsets_of(totals)[:-1]
         totals[:-1] += np.where(np.diff(strips) == 1, totals[1:], 0)
         enough = totals >= self._least_needed[strips >> 32]
-        hits = hits[ragged_range(firsts[enough], totals[enough])]
+        hits = np.argsort(strip_of)[ragged_range(firsts[enough], totals[enough])]
         bands = np.repeat(np.arange(enough.sum()), totals[enough])
-        places = self._sections.offsets[self._section_of[hits]] + self._offset_of[hits]
+        places = self._sections.offsets[sections[hits]] + offsets[hits]
         return strips[enough] % (1 << 32) * self._strip, np.unique(bands << 32 | places)
 
     def _promising_passages(self, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -283,24 +319,29 @@ class _PassageIndex:
         bands, places = np.divmod(marks, 1 << 32)
         # A passage is counted from the first mark at or behind its start.
         back = np.minimum(np.diff(marks, prepend=-1) - 1, self._window)
-        firsts = np.searchsorted(self._starts, places - back)
-        counts = np.searchsorted(self._starts, places, side="right") - firsts
+        earliest, latest = np.stack([places - back, places]).clip(0).astype(self._starts.dtype)
+        firsts = np.searchsorted(self._starts, earliest)
+        counts = np.searchsorted(self._starts, latest, side="right") - firsts
         for first, stop in lot_bounds(offsets_of(counts), _HITS_PER_STEP):
             passages = ragged_range(firsts[first:stop], counts[first:stop])
             opening = np.repeat(np.arange(first, stop), counts[first:stop])
-            last_grams = self._starts[passages] + self._lengths[passages] - self._q
+            starts, lengths = self._extents(passages)
+            last_grams = starts + lengths - self._q
             closing = np.searchsorted(marks, bands[opening] << 32 | last_grams, side="right")
-            enough = closing - opening >= self._needed[passages]
+            enough = closing - opening >= self._needed[lengths]
             yield bands[opening[enough]], passages[enough]
 
+    def _extents(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of `passages`, wide enough to compute with."""
+        return self._starts[passages].astype(np.int64), self._lengths[passages].astype(np.int64)
+
     def _align(self, folded: Texts, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align many passages at once, each in its band: document, section, edits, start and end of those that fit.
 
         The lowest hit of a match lies in the first strip of some band, and the match strays from it by its edits.
         """
-        slack, lengths = self._strip - 1, self._lengths[passages]
-        firsts = self._starts[passages]
-        sections = self._sections.owners(firsts)
+        firsts, lengths = self._extents(passages)
+        slack, sections = self._strip - 1, self._sections.owners(firsts)
         diagonals = diagonals + firsts - self._sections.offsets[sections]
         lanes = np.arange(self._strip + 2 * slack, dtype=np.int32)[:, None]
         places = diagonals - slack + np.arange(lengths.max() + len(lanes))[:, None]
@@ -312,7 +353,7 @@ class _PassageIndex:
             np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
             costs = np.where(done < lengths, np.minimum.accumulate(moved - lanes) + lanes, costs)
         edits, ends = costs.min(axis=0), diagonals - slack + costs.argmin(axis=0) + lengths
-        return np.stack([rows, sections, edits, ends - lengths, ends])[:, edits <= self._budgets[passages]]
+        return np.stack([rows, sections, edits, ends - lengths, ends])[:, edits <= self._budgets[lengths]]
 
 
 def _merge_matches(matches: np.ndarray) -> np.ndarray:

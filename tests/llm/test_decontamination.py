@@ -6,6 +6,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callveil.llm import decontamination
 from callveil.llm.decontamination import Matching, OrdinaryLanguage, drop_contaminated, find_leaks
@@ -94,6 +95,25 @@ def test_no_excerpt_is_lost_between_the_sections_of_a_long_item(spark):
     assert sorted(rows(found, "doc_id", "edits")) == [(doc_id, 0) for doc_id in range(len(excerpts))]
 
 
+def test_ten_million_characters_of_benchmark_take_one_scan(spark, tmp_path):
+    digits = F.concat(F.sha2(F.col("id").cast("string"), 512), F.md5(F.col("id").cast("string")))
+    benchmark = spark.range(50_000).select("id", F.regexp_replace(digits, "(.{4})", "$1 ")).toDF("item_id", "text")
+    assert benchmark.agg(F.sum(F.length("text"))).first()[0] == 10_000_000
+    dice, leaked = random.Random(6), benchmark.where("item_id % 499 = 0").collect()
+    entries = [(item, f"{prose(item, 20)} {corrupted(dice, text[item % 100 :][:100], 4)}") for item, text in leaked]
+    documents(spark, [*entries, *((-n, prose(n, 200)) for n in range(1, 50))]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+
+    def scans(leaks):
+        return leaks._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
+
+    whole, in_blocks = find_leaks(docs, benchmark), find_leaks(docs, benchmark, passages_per_pass=4_000_000)
+    assert (scans(whole), scans(in_blocks)) == (1, 3)
+    found = rows(whole, "doc_id", "item_id", "edits")
+    assert found == rows(in_blocks, "doc_id", "item_id", "edits")
+    assert sorted(row[:2] for row in found) == sorted((item, item) for item, _ in leaked)
+
+
 def test_odd_rows_and_the_place_of_a_leak(spark):
     item, lead = prose(1, 30), "🎵 ... " + prose(2, 60_000) + "\n\n"
     shouted = item.replace("ka", "KA").replace(" ", " -- ")
