@@ -4,12 +4,15 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from callveil.llm.quality import (
+    RULES,
     Guarantee,
     binomial_upper_bound,
     drop_low_quality,
@@ -38,6 +41,36 @@ def base_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+@cache
+def plain_bound(lost, trials, level):
+    """Bisection on the binomial sum, term by term."""
+    low, high = 0.0, 1.0
+    for _ in range(45):
+        rate = (low + high) / 2
+        chance = sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(lost + 1))
+        low, high = (rate, high) if chance > level else (low, rate)
+    return high
+
+
+def plain_cutoffs(holdout, strata, guarantee):
+    """Try every rule and cutoff on every (steps, good) of one stratum, and take the best until none is left."""
+    grid, level = range(-28, 29), (1 - guarantee.confidence) / (strata * len(RULES))
+    n_good, left, allowed = sum(good for _, good in holdout), holdout, guarantee.max_false_rejection
+    for _ in RULES:
+        options = []
+        for rule, cutoff in product(range(len(RULES)), grid):
+            lost = sum(good for steps, good in holdout if steps[rule] > cutoff)
+            gain = sum(-guarantee.good_document_cost if good else 1 for steps, good in left if steps[rule] > cutoff)
+            share = level / 2 / min(len(grid), (lost + 1) * (lost + 2))
+            if gain > 0 and 2 * lost < n_good and (bound := plain_bound(lost, n_good, share)) <= allowed:
+                options.append((-gain, rule, -cutoff, lost, bound))
+        if not options:
+            return
+        _, rule, negated, lost, bound = min(options)
+        left, allowed = [trial for trial in left if trial[0][rule] <= -negated], allowed - bound
+        yield list(RULES)[rule], -negated, n_good, lost, pytest.approx(bound)
+
+
 def with_symbols(seed, count):
     return " ".join(word + "#" * (at < count) for at, word in enumerate(prose(seed, 60).split()))
 
@@ -65,6 +98,25 @@ def test_each_kind_of_junk_gets_a_cutoff_of_its_own(spark):
     assert [failed[n] for n in range(len(texts))] == [["stutter_share"]] * 10 + [["symbols_per_word"]] * 10 + [[]] * 280
 
 
+@pytest.mark.parametrize("guarantee", [Guarantee(), Guarantee(0.2, 0.8, 1)])
+def test_the_chosen_cutoffs_are_those_of_a_search_through_all(spark, guarantee):
+    dice, holdouts = random.Random(8), {"large": [], "medium": [], "small": []}
+    for holdout, size in zip(holdouts.values(), (1100, 450, 30)):
+        for _ in range(size):
+            good, flaw = dice.random() < 0.8, dice.randrange(len(RULES))
+            steps = [round(dice.gauss(-2 if rule == flaw and not good else -12, 3)) for rule in range(len(RULES))]
+            holdout.append((steps, good))
+    trials = list(enumerate((stratum, *trial) for stratum, holdout in holdouts.items() for trial in holdout))
+    signals = spark.createDataFrame(
+        [((n, n), stratum, steps, False) for n, (stratum, steps, _) in trials],
+        "key struct<doc_id: bigint, text_hash: bigint>, stratum string, steps array<int>, base_failed boolean",
+    )
+    labels = spark.createDataFrame([(n, int(good)) for n, (_, _, good) in trials], LABELS)
+    expected = [(name, *cutoff) for name, own in holdouts.items() for cutoff in plain_cutoffs(own, 3, guarantee)]
+    found = rows(select_cutoffs(signals, labels, guarantee), "stratum", "rule", "step", "n_good", "n_lost", "bound")
+    assert sorted(found) == sorted(expected) and len(found) >= 4
+
+
 def test_counts_of_odd_rows(spark):
     dice, twice = random.Random(1), "a b c d e " * 2
     texts = [*ODD_TEXTS, twice + prose(1, 40), twice + prose(1, 39), "a b c d e", "a b c d e", prose(2, 70_000)]
