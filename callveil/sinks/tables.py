@@ -5,12 +5,14 @@ marked it with `_SUCCESS`. A load is never rewritten and nothing is deleted, so
 previous state readable. A stream uses its batch id as the load number, which makes a replayed batch a no-op.
 
 So that a long-running stream does not leave readers thousands of small folders, every 16 loads are merged into
-one, every 16 of those into one, and so on. A table has one writer at a time.
+one, every 16 of those into one, and so on. From the second block on, its loads lie in a folder of their own, which
+nobody lists once they are merged. A table has one writer at a time.
 
 A table that every batch looks into is `partitioned` or `hashed_by` a key. A batch then reads only its own partitions
 of each load. Readers of the whole table need not know about that.
 """
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -29,8 +31,10 @@ from callveil.session import materialize
 from callveil.sinks.partitions import HASH_LEVELS, Partitions, by_key_hash, existing_folders
 
 LOADS_PER_MERGE = 16
+LOADS_PER_FOLDER = LOADS_PER_MERGE
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+(?:-depth(\d+))?")
+_BLOCK_NAME = re.compile(r"loads-(\d+)-(\d+)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Schema = StructType | str
@@ -46,6 +50,14 @@ class _Part(NamedTuple):
     depth: int
 
 
+class _Block(NamedTuple):
+    """A folder of the parts, and narrower blocks, that hold some of the loads from `first` to `last`."""
+
+    first: int
+    last: int
+    name: str
+
+
 class _LoadedTable:
     """What both kinds of table share: listing, writing, merging and reading loads."""
 
@@ -69,7 +81,7 @@ class _LoadedTable:
 
     def holds(self, load: int | None) -> bool:
         """Whether load number `load` is complete."""
-        return self._part_of(load) is not None
+        return load is not None and self._part_of(load) is not None
 
     def next_load(self) -> int:
         """The number after that of the last complete load."""
@@ -77,25 +89,40 @@ class _LoadedTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that are no longer read: merged, replaced or never finished. Remove them between runs."""
-        return sorted(f"{self.path}/{part.name}" for part in set(self._parts()) - set(self._live_parts()))
-
-    def _parts(self) -> list[_Part]:
-        """All folders, complete or not: the newest first, and of those the widest and most finely partitioned."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.children()))
-        parts = (_Part(int(match[1]), int(match[2]), match[0], int(match[3] or 0)) for match in matches)
-        return sorted(parts, key=lambda part: (-part.last, part.first, -part.depth))
+        return sorted(f"{self.path}/{part.name}" for part in set(self._all_parts()) - set(self._live_parts()))
+
+    def _list(self, folder: str = "") -> Iterator[_Part | _Block]:
+        """What lies directly in `folder`, complete or not."""
+        for name in self._folder.children(folder):
+            if match := _PART_NAME.fullmatch(name):
+                yield _Part(int(match[1]), int(match[2]), posixpath.join(folder, name), int(match[3] or 0))
+            elif match := _BLOCK_NAME.fullmatch(name):
+                yield _Block(int(match[1]), int(match[2]), posixpath.join(folder, name))
+
+    def _all_parts(self, folder: str = "", load: int | None = None) -> Iterator[_Part]:
+        """The parts at any depth below `folder`, or just those that hold load number `load`."""
+        for entry in self._list(folder):
+            if load is None or entry.first <= load <= entry.last:
+                yield from self._all_parts(entry.name, load) if isinstance(entry, _Block) else [entry]
 
     def _is_complete(self, part: _Part) -> bool:
         return self._folder.exists(f"{part.name}/_SUCCESS")
 
     def _part_of(self, load: int) -> _Part | None:
-        return next((p for p in self._parts() if p.first == p.last == load and self._is_complete(p)), None)
+        alone = (part for part in self._all_parts(load=load) if part.first == part.last)
+        return max(filter(self._is_complete, alone), key=_precedence, default=None)
 
     def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
-        for part in self._parts():
-            if (before is None or part.last < before) and self._is_complete(part):
-                before = part.first
-                yield part
+        """The parts that make up the table, the newest first. A block that one of them covers is not listed."""
+        pending = sorted(self._list(), key=_precedence)
+        while pending:
+            entry = pending.pop()
+            if isinstance(entry, _Block):
+                if before is None or entry.first < before:
+                    pending = sorted([*pending, *self._list(entry.name)], key=_precedence)
+            elif (before is None or entry.last < before) and self._is_complete(entry):
+                before = entry.first
+                yield entry
 
     def _store(self, rows: DataFrame, load: int) -> DataFrame:
         """Write a load unless it is there, and read it back."""
@@ -130,7 +157,7 @@ class _LoadedTable:
         return self._partitions.depth_for(sum(self._folder.bytes_below(part.name) for part in measured))
 
     def _save(self, rows: DataFrame, first: int, last: int, depth: int) -> _Part:
-        name, writer = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}", rows.write
+        name, writer = _new_part_name(first, last), rows.write
         if levels := dict(islice(self._partitions.levels.items(), depth)):
             # Rebalancing gives a small partition one file, and spreads a large one over tasks.
             writer = rows.withColumns(levels).hint("rebalance", *levels).write.partitionBy(*levels)
@@ -247,6 +274,22 @@ class KeyedTable(_LoadedTable):
         return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
 
 
+def _new_part_name(first: int, last: int) -> str:
+    """An unused name for the loads from `first` to `last`, below each wider block that holds them and not load 0."""
+    name, width = f"{first:08d}-{last:08d}-{uuid.uuid4().hex}", LOADS_PER_FOLDER
+    while width <= first:
+        start = first - first % width
+        if last < start + width and last - first + 1 < width:
+            name = f"loads-{start:08d}-{start + width - 1:08d}/{name}"
+        width *= LOADS_PER_FOLDER
+    return name
+
+
+def _precedence(entry: _Part | _Block) -> tuple[int, int, int]:
+    """Greatest for the newest, then the widest, then the most finely partitioned. A merge outranks its block."""
+    return entry.last, -entry.first, entry.depth if isinstance(entry, _Part) else -1
+
+
 def _visible(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("_removed")).drop("_removed", "_load")
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from callveil.objects import ObjectFolder
 from callveil.operators.audit import LOG_ENTRY, LOG_KEY, daily_summary
 from callveil.sinks import partitions, tables
 from callveil.sinks.partitions import by_key_hash
@@ -72,3 +73,63 @@ def test_a_hashed_table_keeps_its_rows_while_loads_are_merged_and_partitioned(sp
     assert any("depth" in file for file in table.read().inputFiles())
     assert rows(outputs.keyed_table("state", "id").read()) == current
     assert rows(table.read(among=spark.range(0, 70, 7))) == [row for row in current if row[0] % 7 == 0]
+
+
+class FoldersOnly(tables.Table):
+    """A table whose loads are folders without rows, so that thousands of them take seconds."""
+
+    def _save(self, rows, first, last, depth):
+        part = tables._Part(first, last, tables._new_part_name(first, last), depth)
+        self._folder.write(f"{part.name}/_SUCCESS", b"")
+        return part
+
+    def _scan(self, parts, schema, near=None):
+        return [load for part in parts for load in range(part.last, part.first - 1, -1)]
+
+
+def test_a_batch_lists_few_folders_however_many_loads_were_written(spark, tmp_path, monkeypatch):
+    children, listed, costs = ObjectFolder.children, [], []
+
+    def counted(folder, prefix=""):
+        listed.extend(names := children(folder, prefix))
+        return names
+
+    monkeypatch.setattr(ObjectFolder, "children", counted)
+    table, batch = FoldersOnly(spark, str(tmp_path)), spark.range(1)
+    for load in range(1100):
+        assert not table.holds(load) and table.next_load() == load
+        table.append(batch, load)
+        listed.clear()
+        assert table.read() == list(range(load, -1, -1))
+        costs.append(len(listed))
+    assert max(costs) < 100 and costs[1024 + 26] <= costs[256 + 26] + 6
+    assert all(table.read(before=load) == list(range(load - 1, -1, -1)) for load in range(0, 1100, 37))
+    # Each of the four merges of 256 loads replaces 15 earlier merges, and takes its last 16 loads as they are.
+    assert len(table.obsolete_folders()) == 1088 + 4 * 15
+
+
+def test_loads_in_nested_folders_survive_gaps_stops_replays_and_a_refresh(spark, outputs, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
+    table = outputs.table("log")
+
+    def append(*loads):
+        for load in loads:
+            table.append(spark.range(load, load + 1, numPartitions=1), load)
+
+    def ids(before=None):
+        return sorted(row.id for row in table.read("id bigint", before).collect())
+
+    append(0, 1, 2, 3, 4)
+    assert not any(name.startswith("loads-") for name in ObjectFolder(table.path).children())
+    monkeypatch.setattr(tables, "LOADS_PER_FOLDER", 2)
+    append(5, 8, 9)
+    unfinished = tables._new_part_name(8, 9)
+    ObjectFolder(table.path).write(f"{unfinished}/part-0.parquet", b"made up: a merge that was cut off")
+    append(10)
+    assert rows(table.append(spark.range(50, 60), 9)) == [(9,)]
+    assert ids() == [0, 1, 2, 3, 4, 5, 8, 9, 10] and ids(before=9) == [0, 1, 2, 3, 4, 5, 8]
+    assert f"{table.path}/{unfinished}" in table.obsolete_folders()
+    append(11, 12)
+    table.refresh(spark.range(100, 101))
+    append(14, 15, 16)
+    assert ids() == [14, 15, 16, 100] and ids(before=15) == [14, 100] and ids(before=13)[-2:] == [11, 12]
