@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -45,11 +45,18 @@ def lookup(
 
 
 def bundle(rows: DataFrame, key: str, spread_by: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """One row for each `key` and `shard`, with its other columns as the list `members`. Only a hot key has several."""
+    """One row for each `key` and `shard`, with its other columns as the list `members`. Only a hot key has several.
+
+    The hottest keys are salted, which spreads them over tasks. Behind that shuffle every group is cut as it streams
+    past, so no list has more than twice `rows_per_shard` members, however many keys are hot.
+    """
     hot = _hot_keys(rows, key, rows_per_shard, max_shards=None)
     dealt = _salted(rows, key, hot, lambda shards: F.pmod(F.xxhash64(*spread_by), shards))
+    place = F.row_number().over(Window.partitionBy(key, "_shard").orderBy(*spread_by)) - 1
     member = F.struct(*(name for name in rows.columns if name != key))
-    return dealt.groupBy(key, F.col("_shard").alias("shard")).agg(F.collect_list(member).alias("members"))
+    cut = dealt.withColumn("_cut", F.floor(place / (2 * rows_per_shard))).groupBy(key, "_shard", "_cut")
+    shard = F.shiftleft("_cut", 32) + F.col("_shard")
+    return cut.agg(F.collect_list(member).alias("members")).select(key, shard.alias("shard"), "members")
 
 
 def _hot_keys(rows: DataFrame, key: str, rows_per_shard: int, max_shards: int | None = MAX_SHARDS) -> DataFrame:

@@ -48,6 +48,15 @@ def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(lopsided, monkeypa
     assert_same_rows(joined, lopsided.join(table, "key", "left").select(*joined.columns))
 
 
+def test_no_bundle_grows_with_its_key_however_many_keys_are_hot(lopsided, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    bundles = joins.bundle(lopsided, "key", ["id"], rows_per_shard=20)
+    assert bundles.agg(F.max(F.size("members"))).first()[0] == 40
+    assert bundles.select("key", "shard").distinct().count() == bundles.count()
+    assert_same_rows(bundles.select("key", F.inline("members")).select(*lopsided.columns), lopsided)
+    assert plan_of(bundles).count("Exchange hashpartitioning(key") == 1
+
+
 @pytest.mark.parametrize("spread_by", [(), ["request_id"]])
 def test_keys_too_many_to_broadcast_fetch_the_same_audio(sample, monkeypatch, spread_by):
     def fetched():
