@@ -25,6 +25,7 @@ _BARE_CONFIDENCE = r'"confidence"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE]
 # Most items have one alternative, and neither an escape nor any other bracket. Those need no parsing to be whole.
 _FLAT = r"[^{}\[\]\\]*+"
 _PLAIN_ITEM = rf'\A\{{{_FLAT}(?<=[{{,]"alternatives":)\[\{{{_FLAT}\}}\](?!(?s:.*)alternatives){_FLAT}\}}\z'
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
 
 def parse_object(body: Column, schema: str) -> Column:
@@ -49,6 +50,28 @@ def parse_object(body: Column, schema: str) -> Column:
     return bind(F.from_json(envelope, fields, _STRICT), only_value)
 
 
+def parse_outline(body: Column, verbatim: bool = False) -> Column:
+    """`parse_object` for a transcript, with each item as text. With `verbatim`, confidences keep their spelling.
+
+    The parser hands over a string's content and an object's JSON alike, so an item that is a string loses its quotes,
+    lest it pass for an object. It needs escapes to hold any, and only bodies with those are parsed a second time
+    without them. An item that has a quote even then is no string.
+    """
+    has_escaped_quote = body.contains('\\"') | body.contains("\\u0022")
+    bare = F.from_json(F.regexp_replace(body, _ESCAPED_QUOTE_OR_BACKSLASH, "_"), schemas.TRANSCRIPT_OUTLINE, _STRICT)
+
+    def unless_string(item: Column, bare_item: Column) -> Column:
+        return F.when(bare_item.contains('"'), item).otherwise(bare_item)
+
+    def without_lookalikes(document: Column) -> Column:
+        items = document["results"]["items"]
+        checked = F.when(has_escaped_quote, F.zip_with(items, bare["results"]["items"], unless_string))
+        return document.withField("results.items", F.coalesce(checked, items))
+
+    document = parse_object(quote_confidences(body) if verbatim else body, schemas.TRANSCRIPT_OUTLINE)
+    return bind(document, without_lookalikes)
+
+
 def quote_confidences(body: Column) -> Column:
     """Put quotes around numeric confidences, which the parser would respell (0.90 as 0.9)."""
     return F.regexp_replace(body, _BARE_CONFIDENCE, '"confidence":"$1"')

@@ -17,8 +17,8 @@ from callveil.settings import DEFAULTS, Settings
 from callveil.vocabulary import TAG, UNKNOWN_TYPE
 
 
-def _parse(files: DataFrame, body: Column, schema: str) -> DataFrame:
-    parsed = files.select("*", once(documents.parse_object(body, schema)).alias("document")).drop("body")
+def _parse(files: DataFrame, document: Column) -> DataFrame:
+    parsed = files.select("*", once(document).alias("document")).drop("body")
     return parsed.withColumns(
         {"parsed": F.isnotnull("document"), "transcript_text": documents.text_of(F.col("document"))}
     )
@@ -30,14 +30,13 @@ def read_transcripts(files: DataFrame, verbatim: bool = False) -> DataFrame:
     A body that is not a JSON object has neither text nor items. With `verbatim`, a confidence written as a JSON
     number keeps its spelling and not just its value, which costs a further pass and matters only to reports.
     """
-    body = documents.quote_confidences(F.col("body")) if verbatim else F.col("body")
-    parsed = _parse(files, body, schemas.TRANSCRIPT_OUTLINE)
+    parsed = _parse(files, documents.parse_outline(F.col("body"), verbatim))
     return parsed.withColumn("items", F.col("document.results.items")).drop("document")
 
 
 def read_texts(files: DataFrame) -> DataFrame:
     """`read_transcripts` without the items, at a fraction of the cost."""
-    return _parse(files, F.col("body"), schemas.TRANSCRIPT_TEXT).drop("document")
+    return _parse(files, documents.parse_object(F.col("body"), schemas.TRANSCRIPT_TEXT)).drop("document")
 
 
 def read_tagged_transcripts(files: DataFrame, tag: str = TAG, verbatim: bool = False) -> DataFrame:

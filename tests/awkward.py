@@ -55,6 +55,8 @@ LOOKALIKE_ITEMS = [
     {'x,"alternatives': [{"content": "under another name"}]},
     {"alternatives": [{"content": "beside a number"}, 5]},
     [{"alternatives": [{"content": "in a list"}]}],
+    '{"alternatives":[{"content":"in a string"}]}',
+    json.dumps(tag("3", "4", "PIN")),
 ]
 
 
@@ -155,6 +157,8 @@ def _transcript_files(dice):
         transcript([{"alternatives": [None]}, tag("1", "2", "SSN")], "[PII]"),
         transcript([{"alternatives": []}, {"alternatives": [{"content": "[PII]", "redactions": [None, {}]}]}], "[PII]"),
         *(transcript([lookalike, tag("1", "2", "SSN")], "[PII]") for lookalike in LOOKALIKE_ITEMS),
+        transcript([json.dumps(word("escaped")), tag("1", "2", "SSN")], "[PII]").replace('\\"', "\\u0022"),
+        transcript([word('"quoted"'), word("back\\"), word("\\u0022"), tag("1", "2", "SSN")]),
     ]
     files = [stored(key, transcript(_items(dice)), dice.choice([70, 1500, 1501, 11600])) for key in KEYS[1:]]
     files += [stored(f"queue/{n}.wav", body) for n, body in enumerate(odd_bodies)]
