@@ -34,6 +34,20 @@ def _place_in_files(docs: DataFrame) -> Column:
     return F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
 
 
+def split_label(docs: DataFrame) -> Column:
+    """For a scan of a Parquet table, a text that names the piece of a file that a row is in, and sorts like it."""
+    origin = docs.metadataColumn("_metadata")
+    name, path = origin["file_name"], F.xxhash64(origin["file_path"])
+    return F.format_string("%05d%s %016x%020d", F.length(name), name, path, origin["file_block_start"])
+
+
+def is_in_file_order(docs: DataFrame) -> bool:
+    """Whether every piece of the files behind `docs` reaches one task whole and in order. No column is read."""
+    drift = F.monotonically_increasing_id() - docs.metadataColumn("_metadata")["row_index"]
+    pieces = docs.select(split_label(docs).alias("split"), drift.alias("drift")).groupBy("split")
+    return pieces.agg((F.min("drift") < F.max("drift")).alias("broken")).where("broken").isEmpty()
+
+
 def join_documents(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with slim rows that hold their `key`. The two sides are named `docs` and `decisions`."""
     return _join(docs, broadcast_if_small(store(decisions, "decisions")), how)

@@ -117,7 +117,10 @@ def plan_standard_mix(docs: DataFrame) -> MixPlan:
 
 
 def write_and_check_tokens(
-    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None, order_by: Column | str = "doc_id"
+    docs: DataFrame,
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
+    order_by: Column | str | None = "doc_id",
 ) -> DataFrame:
     """Write a token store and read back each document's `start`, `n_tokens` and `ids_crc32`.
 

@@ -10,16 +10,18 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callveil.llm.dac import DirectCodes
+from callveil.llm.documents import is_in_file_order, split_label, with_row_order
 from callveil.llm.texts import Texts, lot_bounds, offsets_of, per_worker, text_lots
 from callveil.llm.tokenizing import PieceEncoder
 from callveil.objects import ObjectFolder
@@ -32,7 +34,7 @@ from callveil.sinks.tables import Table
 MAGIC = b"DACTOK01"
 FILE_TOKENS = 1 << 22
 
-_WRITTEN = "file string, n_tokens bigint, n_documents bigint, task bigint, sequence bigint"
+_WRITTEN = "file string, n_tokens bigint, n_documents bigint, run string, sequence bigint"
 _TOKENS_PER_LOT = 1 << 17
 
 
@@ -78,7 +80,7 @@ class TokenStore:
         docs: DataFrame,
         tokenizer_file: str,
         end_id: int = 0,
-        order_by: Column | str = "doc_id",
+        order_by: Column | str | None = "doc_id",
         file_tokens: int = FILE_TOKENS,
     ) -> None:
         """Fill the store with the whole `text` of each row of `docs`, then `end_id`, in rising order of `order_by`.
@@ -87,13 +89,14 @@ class TokenStore:
         a hash of the text breaks ties. A file holds about `file_tokens`; a longer document is not split. Files are
         named by their content and count only once the manifest lists them, so a task or a whole write can be repeated.
         Other columns are ignored, whatever their names, and an empty table gives an empty store.
+
+        Without `order_by`, the rows keep the order that they have. Those of a Parquet table are then encoded where
+        they are read, and only the list of the written files is sorted.
         """
         encoder = per_worker(self._spark, partial(PieceEncoder, Path(tokenizer_file).read_text(encoding="utf-8")))
-        place = F.struct(F.isnull(order_by), order_by, F.xxhash64("text")).alias("place")
-        rows = docs.select(place, F.col("doc_id").cast("bigint"), "text").repartitionByRange("place")
         task = partial(_write_files, files=self._files, encoder=encoder, end_id=end_id, file_tokens=file_tokens)
-        written = rows.sortWithinPartitions("place").drop("place").mapInArrow(task, _WRITTEN)
-        in_order = Ordering("all", ["task", "sequence"])
+        written = _in_runs(docs, order_by).mapInArrow(task, _WRITTEN)
+        in_order = Ordering("all", ["run", "sequence"])
         arranged = in_order.arrange(materialize(written).withColumn("all", F.lit(0)))
         listed = in_order.sum_before(arranged, F.col("n_tokens"), "first_token")
         self._manifest.refresh(listed.select("file", "first_token", "n_tokens", "n_documents"))
@@ -120,7 +123,30 @@ class TokenStore:
         return placed.sortWithinPartitions("file").mapInArrow(task, "position bigint, token_id bigint")
 
 
-def _write_files(
+def _in_runs(docs: DataFrame, order_by: Column | str | None) -> DataFrame:
+    """`doc_id` and `text` in runs, each of which one task gets in order. The labels in `run` sort the runs."""
+    content = F.col("doc_id").cast("bigint"), "text"
+    if order_by is None:
+        docs, order_by = with_row_order(docs)
+        if is_in_file_order(docs):
+            return docs.select(split_label(docs).alias("run"), *content)
+    place = F.struct(F.isnull(order_by), order_by, F.xxhash64("text")).alias("place")
+    ranges = docs.select(place, *content).repartitionByRange("place").sortWithinPartitions("place")
+    return ranges.select(F.format_string("%010d", F.spark_partition_id()).alias("run"), "doc_id", "text")
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch.column("run")).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    for run, own in groupby(pieces(), key=lambda piece: piece.column("run")[0].as_py()):
+        yield from _write_run(run, own, **options)
+
+
+def _write_run(
+    run: str,
     batches: Iterator[pa.RecordBatch],
     files: ObjectFolder,
     encoder: Callable[[], PieceEncoder],
@@ -147,7 +173,7 @@ def _write_files(
         name = f"{task:06d}-{sequence:05d}-{hashlib.sha256(content).hexdigest()[:16]}.dac"
         files.write(name, content)
         counts = {"n_tokens": [offsets[-1]], "n_documents": [len(offsets) - 1]}
-        yield pa.record_batch({"file": [name], **counts, "task": [task], "sequence": [sequence]})
+        yield pa.record_batch({"file": [name], **counts, "run": [run], "sequence": [sequence]})
 
 
 def _open(files: ObjectFolder, name: str) -> TokenFile:

@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from callveil.llm.decontamination import drop_contaminated
-from callveil.llm.documents import with_row_order
 from callveil.llm.quality import drop_low_quality
 from callveil.llm.queries import plan_standard_mix, read_table, write_and_check_tokens
 from callveil.llm.simhash import drop_near_duplicates
@@ -57,8 +56,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str
 
     A null or empty text is just the end id, and a repeated row is written again.
     """
-    stored, order = with_row_order(docs)
-    return write_and_check_tokens(stored, folder, order_by=order)
+    return write_and_check_tokens(docs, folder, order_by=None)
 
 
 STAGES = [

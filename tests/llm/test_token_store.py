@@ -3,11 +3,12 @@
 import os
 import random
 import zlib
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from callveil.llm.texts import Texts
 from callveil.llm.token_store import TokenFile, TokenStore
 from callveil.llm.tokenizing import PieceEncoder
 from callveil.objects import ObjectFolder
-from tests.compare import rows
+from tests.compare import rows, shuffled_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 
 
@@ -104,6 +105,22 @@ def test_a_store_can_keep_the_order_of_a_mix(spark, tmp_path):
         assert store.documents().orderBy("start").select("doc_id").collect() == expected
 
 
+def test_a_table_keeps_its_order_without_a_shuffle_however_its_files_are_split(spark, tmp_path):
+    session, order = spark.newSession(), random.Random(5).sample(range(900), 900)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "12000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    table = pa.table({"doc_id": order, "text": [prose(n, 30) for n in order]})
+    (tmp_path / "docs").mkdir()
+    # Spark reads the largest pieces first, and packs small ones into one task.
+    for number, (start, stop) in enumerate(pairwise([0, 5, 700, 700, 712, 890, 900]), start=8):
+        pq.write_table(table[start:stop], tmp_path / "docs" / f"part-{number}.parquet", row_group_size=40)
+    docs, store = with_clashes(session.read.parquet(f"{tmp_path}/docs")), TokenStore(session, str(tmp_path))
+    assert docs.rdd.getNumPartitions() > 6 and shuffled_rows(token_store._in_runs(docs, None)) == 0
+    for given in (docs, docs.repartition(3, "doc_id"), docs.sortWithinPartitions("doc_id")):
+        store.write(given, vocabulary(), order_by=None, file_tokens=3000)
+        assert [row.doc_id for row in store.documents().orderBy("start").collect()] == order
+
+
 def test_an_empty_table(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), vocabulary())
