@@ -7,6 +7,7 @@ without groups, separated by `|`.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from callveil.numerals import ENGLISH, FRENCH, GERMAN, SPANISH, Numerals
 from callveil.rules import Rule
 
 CAPITALIZED = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
@@ -37,6 +38,7 @@ class Language:
         streets: Words for a street, which stand before or after its name.
         cues: Per entity type, the phrases that announce a value.
         capitalizes_nouns: Whether all nouns start with a capital, so that capitals do not give a name away.
+        numerals: How numbers beyond single digits are said, if they are to be read.
     """
 
     markers: str
@@ -45,6 +47,7 @@ class Language:
     streets: str
     cues: Mapping[str, str]
     capitalizes_nouns: bool = False
+    numerals: Numerals | None = None
 
     def rules(self) -> tuple[Rule, ...]:
         """One rule per cued entity type, and one for addresses that name a street."""
@@ -82,6 +85,7 @@ LANGUAGES = {
             "NAME": r"name is|name's|speaking with|mr\.?|mrs\.?|ms\.?",
             "PIN": "pin|passcode",
         },
+        numerals=ENGLISH,
     ),
     "es": Language(
         markers="el|es|mi|por|muy|hola|gracias|llamo|tengo|vivo",
@@ -97,6 +101,7 @@ LANGUAGES = {
             "NAME": "me llamo|mi nombre es|soy|señora?",
             "PIN": "pin|nip|clave",
         },
+        numerals=SPANISH,
     ),
     "fr": Language(
         markers="est|je|mon|vous|les|bonjour|merci|appelle|habite",
@@ -112,6 +117,7 @@ LANGUAGES = {
             "NAME": "m['’]appelle|mon nom est|monsieur|madame",
             "PIN": "nip|pin|code secret",
         },
+        numerals=FRENCH,
     ),
     "de": Language(
         markers="ist|ich|mein|meine|und|bitte|danke|guten",
@@ -128,6 +134,7 @@ LANGUAGES = {
             "PIN": "pin|geheimzahl",
         },
         capitalizes_nouns=True,
+        numerals=GERMAN,
     ),
 }
 

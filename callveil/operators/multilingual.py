@@ -89,7 +89,8 @@ def detect_in_any_language(
     return spans.where(F.isnull("entity_type") | F.col("entity_type").isin(*settings.entity_types))
 
 
-def _is_spoken(code: str, language: Language) -> Column:
+def is_spoken(code: str, language: Language) -> Column:
+    """Whether a language is the call's own, or is heard in its text."""
     return (F.col("language") == code) | F.col("text").rlike(rf"(?iu)(?<!\p{{L}})(?:{language.markers})(?!\p{{L}})")
 
 
@@ -101,7 +102,7 @@ def _patterns(languages: Mapping[str, Language]) -> Column:
         return F.transform(find_spans(F.col("text"), rules), lambda span: span.withField("language", language))
 
     def in_language(code: str, language: Language) -> Column:
-        return or_empty(F.when(_is_spoken(code, language), matches(language.rules(), F.lit(code))))
+        return or_empty(F.when(is_spoken(code, language), matches(language.rules(), F.lit(code))))
 
     def joined(group: Column) -> Column:
         whole, entity_type = extent(group), group[0]["entity_type"]
@@ -116,7 +117,7 @@ def _patterns(languages: Mapping[str, Language]) -> Column:
 
 def _unclaimed_capitals(patterns: Column, languages: Mapping[str, Language]) -> Column:
     """Runs of capitalized words inside a sentence that overlap no pattern. A single word has no evidence yet."""
-    misleading = (_is_spoken(code, language) for code, language in languages.items() if language.capitalizes_nouns)
+    misleading = (is_spoken(code, language) for code, language in languages.items() if language.capitalizes_nouns)
 
     def weighed(telling: Column) -> Column:
         def weigh(run: Column) -> Column:

@@ -13,9 +13,10 @@ from callveil.learning.classifier import Classifier
 from callveil.learning.tagger import tag_calls
 from callveil.operators.calls import CALL_KEY, gather_calls, gather_newest_calls
 from callveil.operators.detection import spelled_codes
-from callveil.operators.multilingual import call_languages, detect_in_any_language
+from callveil.operators.multilingual import SPAN_COLUMNS, call_languages, detect_in_any_language
 from callveil.operators.muting import MUTE_RESULT
 from callveil.operators.redaction import hidden_runs, redacted_documents
+from callveil.operators.spoken_numbers import detect_spoken_numbers
 from callveil.plans.muting import mute_or_resume, withdraw_outdated
 from callveil.plans.protecting import is_failure
 from callveil.plans.transcribing import transcript_table
@@ -30,9 +31,16 @@ from callveil.sources.buckets import Bucket
 def detect_with_all_means(
     spoken_words: DataFrame, languages: DataFrame, tagger: Classifier | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The spans of `detect_in_any_language` in all calls, and those of a trained `tagger` if there is one."""
+    """The spans of `detect_in_any_language` in all calls, and those of a trained `tagger` if there is one.
+
+    The setting `spoken_numbers` adds those of `detect_spoken_numbers`.
+    """
     calls = gather_calls(spoken_words).join(languages, list(CALL_KEY))
-    return detect_in_any_language(calls, settings, further_spans=tag_calls(calls, tagger) if tagger else None)
+    spans = detect_in_any_language(calls, settings, further_spans=tag_calls(calls, tagger) if tagger else None)
+    if not settings.spoken_numbers:
+        return spans
+    numbers = detect_spoken_numbers(calls, settings).withColumn("evidence", F.lit("spoken_number"))
+    return spans.union(numbers.select(*SPAN_COLUMNS))
 
 
 def mute_in_job_language(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callveil.learning.classifier import Classifier
 from callveil.learning.tagger import train_call_tagger
+from callveil.operators import spoken_numbers
+from callveil.operators.calls import CALL_KEY, gather_calls
 from callveil.operators.multilingual import call_languages
 from callveil.plans import multilingual
 from callveil.session import materialize
@@ -21,6 +23,14 @@ def detect_regional_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detect(Warehouse(spark, data_dir), "regional_words")
 
 
+def detect_spoken_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes, cards and addresses whose numbers are said in words, in four languages, in the calls to all desks."""
+    tables = Warehouse(spark, data_dir)
+    words = tables.table("regional_words").unionByName(tables.table("spoken_words"), allowMissingColumns=True)
+    languages = call_languages(words, tables.table("transcribe_requests"))
+    return spoken_numbers.detect_spoken_numbers(gather_calls(words).join(languages, list(CALL_KEY)))
+
+
 def mute_in_job_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mute foreign cues, uncued names and spelled-out codes in every recording, along with what the rules find."""
     tables = Warehouse(spark, data_dir)

@@ -51,7 +51,8 @@ class Settings:
         decode_event_keys: URL-decode the keys of events instead of using them verbatim.
         legacy_keys: Recover recording keys by the older first-match rule.
         entity_types: The kinds of personal data to hide, or `ALL`.
-        spoken_numbers: Whether the rules also see numbers that are said in English words.
+        spoken_numbers: Whether the rules also see numbers that are said in words: English ones up to ninety-nine, and
+            in the multilingual jobs those below a million in every supported language.
         redaction_tag: What stands in a transcript in place of personal data.
         redact_audio: Whether recordings with personal data are muted.
         overwrite_original: Replace a recording instead of storing a muted copy.
