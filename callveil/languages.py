@@ -5,9 +5,9 @@ without groups, separated by `|`.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from callveil.numerals import ENGLISH, FRENCH, GERMAN, SPANISH, Numerals
+from callveil.numerals import ENGLISH, FRENCH, GERMAN, HESITATIONS, SPANISH, Numerals
 from callveil.rules import Rule
 
 CAPITALIZED = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
@@ -37,6 +37,8 @@ class Language:
         digits: The digits, spelled out.
         streets: Words for a street, which stand before or after its name.
         cues: Per entity type, the phrases that announce a value.
+        closing_cues: Per entity type, the phrases that follow a value and give it away.
+        addresses: Further forms of an address, over `{street}`, `{name}` and `{number}`.
         capitalizes_nouns: Whether all nouns start with a capital, so that capitals do not give a name away.
         numerals: How numbers beyond single digits are said, if they are to be read.
     """
@@ -46,24 +48,34 @@ class Language:
     digits: str
     streets: str
     cues: Mapping[str, str]
+    closing_cues: Mapping[str, str] = field(default_factory=dict)
+    addresses: tuple[str, ...] = ()
     capitalizes_nouns: bool = False
     numerals: Numerals | None = None
 
     def rules(self) -> tuple[Rule, ...]:
-        """One rule per cued entity type, and one for addresses that name a street."""
+        """One rule per entity type and kind of cue, and one for addresses that name a street."""
         street, number = f"(?iu:{self.streets})", "[0-9]{1,5}"
         named_street = rf"(?:{_NAME} {street}|{street}(?: \p{{Ll}}{{2,3}}){{0,2}} {_NAME})"
         values = {
             "ADDRESS": f"{number},? {_NAME}|{_NAME},? {number}",
             "CREDIT_DEBIT_EXPIRY": _EXPIRY,
             "NAME": _NAME,
+            "PHONE": self._code(7, 11),
             **{entity_type: self._code(*lengths) for entity_type, lengths in _CODE_LENGTHS.items()},
         }
+        links = f"(?: +(?:{self.links}|{HESITATIONS})){{0,2}}"
         cued = (
-            Rule(entity_type, rf"(\b(?iu:(?:{cue})(?: (?:{self.links})){{0,2}}):? +)({values[entity_type]})")
+            Rule(entity_type, rf"(\b(?iu:(?:{cue}){links}):? +)({values[entity_type]})")
             for entity_type, cue in self.cues.items()
         )
-        return (*cued, Rule("ADDRESS", rf"()(\b{number},? {named_street}|\b{street} {_NAME},? {number}\b)"))
+        closed = (
+            Rule(entity_type, f"(^| )({values[entity_type]}) +(?iu:{cue})")
+            for entity_type, cue in self.closing_cues.items()
+        )
+        local = (form.format(street=street, name=_NAME, number=rf"\b{number}\b") for form in self.addresses)
+        addresses = "|".join([*local, rf"\b{number},? {named_street}", rf"\b{street} {_NAME},? {number}\b"])
+        return (*cued, *closed, Rule("ADDRESS", f"()({addresses})"))
 
     def _code(self, shortest: int, longest: int) -> str:
         digit = f"(?iu:{self.digits})"
@@ -95,12 +107,17 @@ LANGUAGES = {
         cues={
             "ADDRESS": "vivo en|dirección|domicilio",
             "BANK_ACCOUNT_NUMBER": "cuenta",
-            "BANK_ROUTING": "ruta(?: bancaria)?",
-            "CREDIT_DEBIT_CVV": "cvv|código de seguridad",
+            "BANK_ROUTING": "ruta(?: bancaria)?|código del banco",
+            "CREDIT_DEBIT_CVV": "cvv|código de seguridad|(?:detrás|al dorso)(?: dice| pone)?",
             "CREDIT_DEBIT_EXPIRY": "vence|caduca|vencimiento|válida hasta",
-            "NAME": "me llamo|mi nombre es|soy|señora?",
-            "PIN": "pin|nip|clave",
+            "NAME": "me llamo|mi nombre es|soy|señora?|pregunte por",
+            "PHONE": "teléfono|celular|móvil|llámeme al",
+            "PIN": "pin|nip|clave|(?:número|código) secreto|marqué|tecleé",
         },
+        closing_cues={"NAME": "al habla"},
+        addresses=(
+            r"\b{street}(?: del?(?: las?| los)?)? {name},?(?: número)? {number}(?:,? (?:colonia|barrio) {name})?",
+        ),
         numerals=SPANISH,
     ),
     "fr": Language(
@@ -111,12 +128,18 @@ LANGUAGES = {
         cues={
             "ADDRESS": "habite|adresse",
             "BANK_ACCOUNT_NUMBER": "compte",
-            "BANK_ROUTING": "acheminement|transit",
-            "CREDIT_DEBIT_CVV": "cvv|cryptogramme|code de sécurité",
+            "BANK_ROUTING": "acheminement|transit|code banque",
+            "CREDIT_DEBIT_CVV": "cvv|cryptogramme|code de sécurité|au dos(?: je lis| il y a)?",
             "CREDIT_DEBIT_EXPIRY": "expire|expiration|valable jusqu['’]en",
-            "NAME": "m['’]appelle|mon nom est|monsieur|madame",
-            "PIN": "nip|pin|code secret",
+            "NAME": "m['’]appelle|mon nom est|monsieur|madame|demandez",
+            "PHONE": "téléphone|portable|r?appelez-moi",
+            "PIN": "nip|pin|code secret|j['’]ai (?:tapé|saisi)",
         },
+        closing_cues={"NAME": "à l['’]appareil"},
+        addresses=(
+            "{number} (?:bis|ter),? {street}(?: du| des| de(?: la)?)? {name}",
+            r"\b{street}(?: du| des| de(?: la)?)? {name},? (?:appartement|numéro) {number}",
+        ),
         numerals=FRENCH,
     ),
     "de": Language(
@@ -127,12 +150,15 @@ LANGUAGES = {
         cues={
             "ADDRESS": "wohne|adresse|anschrift",
             "BANK_ACCOUNT_NUMBER": "konto|kontonummer",
-            "BANK_ROUTING": "bankleitzahl",
-            "CREDIT_DEBIT_CVV": "cvv|prüfnummer|prüfziffer|sicherheitscode",
-            "CREDIT_DEBIT_EXPIRY": "gültig bis|ablaufdatum",
-            "NAME": "mein name ist|ich heiße|ich heisse|herrn?|frau",
+            "BANK_ROUTING": "bankleitzahl|bankcode",
+            "CREDIT_DEBIT_CVV": "cvv|prüfnummer|prüfziffer|sicherheitscode|(?:hinten|rückseite) steht",
+            "CREDIT_DEBIT_EXPIRY": "gültig bis|ablaufdatum|läuft",
+            "NAME": "mein name ist|ich heiße|ich heisse|herrn?|frau|fragen sie nach",
+            "PHONE": "telefonnummer|rufnummer|meine nummer",
             "PIN": "pin|geheimzahl",
         },
+        closing_cues={"NAME": "am apparat", "PIN": "eingetippt|eingegeben"},
+        addresses=("{name}[ -]?{street} {number}(?: in {name})?",),
         capitalizes_nouns=True,
         numerals=GERMAN,
     ),

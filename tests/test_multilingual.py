@@ -60,6 +60,26 @@ def test_calls_are_searched_in_their_requested_and_spoken_languages(warehouse):
     assert rows(only_pins, "audio_key") == [("es.wav",), ("switches.wav",)]
 
 
+def test_local_forms_of_addresses_and_cues_behind_a_value(warehouse):
+    said = [
+        ("de", "Ada Quill am Apparat. Ich habe 4821 eingetippt, zu Hause im Lindenweg 4 in Altdorf."),
+        ("es", "Queda por avenida de la Paz número 35, colonia Norte. Teléfono eh 0005550100"),
+        ("fr", "C'est 12 bis chemin des Lilas, pas place Neuve, appartement 3."),
+    ]
+    words = [(*row, code) for n, (code, text) in enumerate(said) for row in spoken(n, "a.wav", text)]
+    found = detect_in_any_language(with_languages(warehouse(regional_words=words), "regional_words"))
+    spans = sorted(rows(found, "job_id", "span_start", "span_end", "entity_type"))
+    assert [(entity_type, said[n][1][start:end]) for n, start, end, entity_type in spans] == [
+        ("NAME", "Ada Quill"),
+        ("PIN", "4821"),
+        ("ADDRESS", "Lindenweg 4 in Altdorf"),
+        ("ADDRESS", "avenida de la Paz número 35, colonia Norte"),
+        ("PHONE", "0005550100"),
+        ("ADDRESS", "12 bis chemin des Lilas"),
+        ("ADDRESS", "place Neuve, appartement 3"),
+    ]
+
+
 def test_most_hand_marked_spans_are_found_exactly(sample):
     reviews = sample.table("reviewed_calls").where("held_out AND excerpt IS NOT NULL AND pii_spans IS NOT NULL")
     calls = reviews.selectExpr("review_id AS job_id", "'review' AS audio_key", "excerpt AS text")
@@ -150,7 +170,7 @@ def test_nearly_all_words_that_people_marked_in_held_out_calls_are_muted(spark,
     assert both >= 0.93 * n_marked and both >= 0.75 * n_hidden
 
 
-def test_four_in_five_marked_words_of_held_out_regional_calls_are_found_in_every_language(spark, large_sample):
+def test_nearly_all_marked_words_of_held_out_regional_calls_are_found_in_every_language(spark, large_sample):
     spans = QUERIES["detect_regional_pii"](spark, large_sample.folder).where("span_start IS NOT NULL")
     found = spans.groupBy("job_id").agg(F.collect_list(F.struct("span_start", "span_end")).alias("found"))
     reviews = large_sample.table("job_reviews").where("held_out AND pii_spans IS NOT NULL")
@@ -162,4 +182,4 @@ def test_four_in_five_marked_words_of_held_out_regional_calls_are_found_in_every
     counts = rows(scored.groupBy("heard_language").agg(*map(F.count_if, (hidden & marked, hidden, marked))))
     quality = {language: (both / n_marked, both / n_hidden) for language, both, n_hidden, n_marked in counts}
     assert len(quality) == 3
-    assert all(recall >= 0.8 and precision >= 0.75 for recall, precision in quality.values()), quality
+    assert all(recall >= 0.93 and precision >= 0.75 for recall, precision in quality.values()), quality
