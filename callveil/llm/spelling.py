@@ -2,11 +2,13 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callveil.functions.arrays import bind, closed_range, gaps
+from callveil.llm.documents import document_key, drop_documents, join_documents
 from callveil.llm.trie_frontier import near_pairs
-from callveil.scale.joins import lookup
+from callveil.scale.joins import attach, lookup, probably_among
 from callveil.session import store
 
 LATIN_LETTERS = r"A-Za-z\xC0-\xFF"
@@ -22,13 +24,15 @@ def words_of(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LATIN
     Other columns are ignored, whatever their names.
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{max(min_length, 1)},}}"), 0)
-    word = F.col("word")
-    lowered = (
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", _lowered(F.col("word")))
+
+
+def _lowered(word: Column) -> Column:
+    return (
         F.when(F.octet_length(word) == F.length(word), F.lower(word))
         .when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase))
         .otherwise(word)
     )
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def group_spellings(
@@ -66,6 +70,46 @@ def group_spellings(
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+    """`docs` with every variant in `text` replaced by its `root` in `groups`, the result of `group_spellings`.
+
+    A variant in capitals, or with a capital first, keeps them, and all other characters stay. Only the places of
+    variants are shuffled, and the texts that hold one if their corrections are too many to broadcast.
+
+    Every row stays, repeated ones too, with all its other columns whatever their names. A null or empty text is left
+    as it is, a very long one is corrected whole, and an empty table gives no rows.
+    """
+    roots = store(groups.where(F.col("word") != F.col("root")).select("word", "root"), "spelling-roots")
+    pieces = F.regexp_extract_all("text", F.lit(f"[{letters}]+|[^{letters}]+"), 0)
+    placed = docs.select(document_key(), "text").select("key", F.posexplode(pieces).alias("place", "written"))
+    suspects = probably_among(placed.withColumn("word", _lowered(F.col("written"))), roots, "word")
+    variants = attach(store(suspects, "variant-places"), roots, "word", ["key", "place"], "inner")
+    place, root = F.col("place"), _cased_like(F.col("written"), F.col("root"))
+    listed = F.sort_array(F.collect_set(closed_range(place, place, root.alias("root"))))
+    corrections = store(variants.groupBy("key").agg(listed.alias("corrections")), "corrections")
+
+    def rewrite(bound: Column) -> Column:
+        def gap_then_root(gap: Column, correction: Column) -> Column:
+            return F.concat_ws("", F.slice(bound, gap["start"], gap["length"]), correction["root"])
+
+        due = F.col("decisions.corrections")
+        return F.array_join(F.zip_with(gaps(due, F.size(bound)), due, gap_then_root), "")
+
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    touched = join_documents(probably_among(keyed, corrections, "key").select("row.*"), corrections)
+    corrected = touched.select(F.struct("docs.*").withField("text", bind(pieces, rewrite)).alias("row"))
+    return drop_documents(docs, corrections).union(corrected.select("row.*"))
+
+
+def _cased_like(written: Column, root: Column) -> Column:
+    capitals = F.translate(root, ascii_lowercase, ascii_uppercase)
+    return (
+        F.when(written.rlike("[A-Z]") & ~written.rlike("[a-z]"), capitals)
+        .when(written.rlike(r"\A[A-Z]"), F.overlay(root, F.left(capitals, F.lit(1)), 1))
+        .otherwise(root)
+    )
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The end of each word's chain of forms. Every pass doubles the steps taken, and counts rise along a chain."""
     roots = forms.toDF("word", "root")

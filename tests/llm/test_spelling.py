@@ -8,8 +8,9 @@ from itertools import combinations, product
 import pytest
 
 from callveil.llm import trie_frontier
-from callveil.llm.spelling import group_spellings, words_of
+from callveil.llm.spelling import group_spellings, respell, words_of
 from callveil.llm.trie_frontier import near_pairs
+from callveil.scale import joins
 from tests.compare import rows, table_distance
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -91,3 +92,22 @@ def test_an_empty_table_has_no_groups(spark):
 def test_forms_that_could_circle_are_refused(spark):
     with pytest.raises(ValueError, match="dominance"):
         group_spellings(occurrences(spark, []), dominance=1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_variants_become_their_roots_and_all_else_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    groups = spark.createDataFrame([("kalomren", "kalomiren"), ("kalomiren", "kalomiren")], "word string, root string")
+    corrected = {
+        "kalomren": "kalomiren",
+        "🎵Kalomren, KALOMREN-kalomrené\nkalomren7 KaloMiren": "🎵Kalomiren, KALOMIREN-kalomrené\nkalomiren7 KaloMiren",
+        "kalomren tu " * 20_000: "kalomiren tu " * 20_000,
+    }
+    entries = [*enumerate([*corrected, *ODD_TEXTS]), (0, "kalomren"), (0, "other"), (None, "kalomren")]
+    docs, expected = (
+        with_clashes(documents(spark, listed)).selectExpr("*", "1 AS word", "2 AS root", "3 AS corrections")
+        for listed in (entries, [(doc_id, corrected.get(text, text)) for doc_id, text in entries])
+    )
+    respelled = respell(docs, groups)
+    assert respelled.columns == docs.columns and rows(respelled) == rows(expected)
+    assert respell(docs.limit(0), groups).isEmpty()
