@@ -7,6 +7,7 @@ one more pass without a shuffle.
 A vector is *usable* unless it is null or empty or holds a null, an infinity or NaN.
 """
 
+import io
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from callveil.llm.jacobi import EPSILON, principal_axes
 from callveil.llm.texts import offsets_of
+from callveil.objects import ObjectFolder
+
+_FILE_NAME = "whitening.npz"
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,19 @@ class Whitening:
 
         return rows.mapInArrow(whiten, kept.add(output, ArrayType(DoubleType())))
 
+    def save(self, folder: ObjectFolder) -> None:
+        """Store the fit, bit for bit, so that later vectors can be brought into the same space."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self.centre), **{name: part for name, part in vars(self).items() if name != "centre"})
+        folder.write(_FILE_NAME, content.getvalue())
+
+    @classmethod
+    def load(cls, folder: ObjectFolder) -> "Whitening":
+        """The fit that was last saved to `folder`."""
+        with folder.open(_FILE_NAME) as file, np.load(io.BytesIO(file.read())) as saved:
+            count, centre = int(saved["count"]), Centre(saved["rough"], saved["rest"])
+            return cls(count, centre, saved["eigenvalues"], saved["components"], float(saved["total_variance"]))
+
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", components: int | None = None) -> Whitening:
     """Fit the first `components` principal components, or all, to every usable vector. Covariances divide by the count.

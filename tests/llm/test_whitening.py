@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from callveil.llm.jacobi import pivoted_cholesky, principal_axes
-from callveil.llm.whitening import fit_whitening, identity_error
+from callveil.llm.whitening import Whitening, fit_whitening, identity_error
+from callveil.objects import ObjectFolder
 from tests.compare import plan_of, rows
 from tests.llm.corpus import with_clashes
 
@@ -89,3 +90,12 @@ def test_without_variance_there_are_no_components(spark, vectors, expected):
     table = embeddings(spark, vectors)
     whitened = fit_whitening(table).apply(table)
     assert [value for (value,) in rows(whitened, "whitened")] == expected and identity_error(whitened) == 0
+
+
+@pytest.mark.parametrize("count", [40, 0])
+def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path, count):
+    fit, folder = fit_whitening(embeddings(spark, correlated(4, count, 5)), components=3), ObjectFolder(str(tmp_path))
+    fit.save(folder)
+    loaded, later = Whitening.load(folder), embeddings(spark, correlated(5, 9, 5))
+    assert rows(loaded.apply(later)) == rows(fit.apply(later))
+    assert loaded.count == count and loaded.explained.tolist() == fit.explained.tolist()
