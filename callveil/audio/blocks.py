@@ -4,6 +4,7 @@ Beyond 4 GiB a WAV file is RF64 (EBU Tech 3306): the size of its samples then st
 """
 
 import hashlib
+import struct
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -122,6 +123,21 @@ def read_blocks(file: NativeFile, part: range | None = None) -> Iterator[bytes]:
     return (file.read_at(min(BLOCK_BYTES, part.stop - start), start) for start in part[::BLOCK_BYTES])
 
 
+def read_clip(file: NativeFile, from_second: int, to_second: int, max_bytes: int) -> bytes:
+    """The frames between two whole seconds as a WAV file of the same format. No other sample is read."""
+    layout = Layout.read(file)
+    width, per_second = layout.frame_bytes, layout.frame_bytes * layout.rate
+    part = layout.samples[: layout.frames * width][from_second * per_second : to_second * per_second]
+    if len(part) > max_bytes:
+        raise NotPlayable("CLIP_TOO_LARGE")
+    described = struct.pack("<HHIIHH", 1, layout.channels, layout.rate, per_second % 2**32, width % 2**16, layout.bits)
+    padding = bytes(len(part) % 2)
+    header = struct.pack(
+        "<4sI8sI16s4sI", b"RIFF", 36 + len(part) + len(padding), b"WAVEfmt ", 16, described, b"data", len(part)
+    )
+    return b"".join([header, *read_blocks(file, part), padding])
+
+
 def digest_of(file: NativeFile, part: range | None = None) -> str:
     """The SHA-256 of a file, or of a part of it."""
     digest = hashlib.sha256()

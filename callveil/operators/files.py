@@ -44,6 +44,16 @@ def inspect_files(listed: DataFrame, folder: ObjectFolder) -> DataFrame:
     return extend_rows(listed, inspect, ["key", "size_bytes", "modified_ns"], "sha256 string, status string")
 
 
+def mark_superseded(versions: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """Add `superseded`: whether the file at `audio_key` no longer has the row's `size_bytes` and `modified_ns`."""
+
+    def compare(*version: str | int) -> dict:
+        return {"superseded": folder.stat(version[0]) != version}
+
+    described = ["audio_key", "size_bytes", "modified_ns"]
+    return extend_rows(deal_out(versions, "audio_key"), compare, described, "superseded boolean")
+
+
 def mute_files(files: DataFrame, intervals: DataFrame, source: ObjectFolder, target: ObjectFolder) -> DataFrame:
     """Store a copy of each recording in which all its `intervals`, `start_ms` to `end_ms` inclusive, are silent.
 

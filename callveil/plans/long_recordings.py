@@ -1,13 +1,29 @@
-"""Mute recordings that are too long to be a row or to fit in a worker's memory, such as a line recorded for days."""
+"""Transcribe and mute recordings that are too long for a row or a worker's memory, such as a line recorded for days."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callveil import vocabulary as v
+from callveil.audio.recognizers import Recognizer
 from callveil.objects import ObjectFolder
-from callveil.operators.files import mute_files
+from callveil.operators.files import mark_superseded, mute_files
+from callveil.operators.transcription import RECOGNIZED
+from callveil.operators.windows import (
+    DEFAULT_WINDOWS,
+    Windows,
+    intervals_to_mute,
+    numbered_words,
+    plan_windows,
+    recognize_windows,
+    stitch_windows,
+)
 from callveil.plans.muting import manifest_rows, manifest_table, withdraw_outdated
-from callveil.session import run_together
+from callveil.rules import Rule
+from callveil.scale.joins import attach
+from callveil.session import materialize, run_together
+from callveil.settings import DEFAULTS, Settings
 from callveil.sinks.outputs import Outputs
 
 
@@ -30,3 +46,86 @@ def mute_long_recordings(files: DataFrame, intervals: DataFrame, folder: ObjectF
     )
     withdraw_outdated(failed.where(F.isnotnull("audio_key")), outputs)
     return outcomes
+
+
+def transcribe_long_recordings(
+    files: DataFrame,
+    folder: ObjectFolder,
+    recognizer: Recognizer,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    windows: Windows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Recognize each `audio_key` in `folder` window by window. Returns the timed words, which are the table `words`.
+
+    `transcriptions` gets one row per key: its `status`, `windows`, `failed_windows`, first `error`, `word_count` and
+    version. A file with a failed window is an `ERROR` and has no words, since a transcript with a hole would pass for a
+    whole one. The answers are kept, unredacted, in `recognized`. So a rerun asks only for the windows that failed, and
+    for those of new or overwritten files.
+    """
+    stitched, _ = _transcribe(files, folder, recognizer, outputs, settings, windows)
+    return outputs.table("words").refresh(numbered_words(stitched))
+
+
+def protect_long_recordings(
+    files: DataFrame,
+    folder: ObjectFolder,
+    recognizer: Recognizer,
+    rules: Sequence[Rule],
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    windows: Windows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Transcribe each file as `transcribe_long_recordings` does, and silence in a copy what the `rules` find.
+
+    No step holds a whole recording or its whole text. Returns the table `outcomes`: each key's `outcome`, which is
+    `CLEAN`, `ERROR` or its mute status, with `error`, `output_key` and `muted_frames`. A file that is not transcribed
+    in full gets no copy, and one that is overwritten during the run is `SUPERSEDED`. Any copy of a file that is not
+    `MUTED` leaves the manifest and is listed in `withdrawals`.
+    """
+    if settings.overwrite_original or not settings.redact_audio:
+        raise ValueError("this job writes muted copies; it needs redact_audio without overwrite_original")
+    stitched, transcriptions = _transcribe(files, folder, recognizer, outputs, settings, windows)
+    intervals = materialize(intervals_to_mute(stitched, rules, settings))
+    muted = mute_long_recordings(intervals.select("audio_key").distinct(), intervals, folder, outputs)
+    results = muted.select("audio_key", F.col("status").alias("mute_status"), "output_key", "muted_frames")
+    outcome = (
+        F.when(F.isnotnull("error"), v.ERROR)
+        .when(F.col("superseded"), v.SUPERSEDED)
+        .otherwise(F.coalesce("mute_status", F.lit(v.CLEAN)))
+    )
+    copy = (F.when(outcome == v.MUTED, F.col(name)).alias(name) for name in ("output_key", "muted_frames"))
+    handled = mark_superseded(transcriptions, folder).join(results, "audio_key", "left")
+    outcomes = outputs.table("outcomes").refresh(handled.select("audio_key", outcome.alias("outcome"), "error", *copy))
+    withdraw_outdated(outcomes.where(F.col("outcome") != v.MUTED), outputs)
+    return outcomes
+
+
+def _transcribe(
+    files: DataFrame,
+    folder: ObjectFolder,
+    recognizer: Recognizer,
+    outputs: Outputs,
+    settings: Settings,
+    windows: Windows,
+) -> tuple[DataFrame, DataFrame]:
+    """The stitched windows of the files that were recognized in full, and the table `transcriptions`."""
+    planned = materialize(plan_windows(files, folder, windows, settings))
+    answers, schema = outputs.keyed_table("recognized", "window_id"), f"window_id string, {RECOGNIZED}"
+    pending = planned.join(answers.read(schema).where(F.isnull("error")), "window_id", "left_anti")
+    answers.upsert(recognize_windows(pending, folder, recognizer, windows))
+    heard = planned.join(answers.read(schema).withColumnRenamed("error", "failure"), "window_id", "left")
+    heard = heard.withColumn("error", F.coalesce("error", "failure")).drop("failure")
+    stitched = materialize(stitch_windows(heard, windows))
+    failures = F.count("error")
+    summary = stitched.groupBy("audio_key").agg(
+        F.when(failures == 0, v.TRANSCRIBED).otherwise(v.ERROR).alias("status"),
+        F.count("*").alias("windows"),
+        failures.alias("failed_windows"),
+        F.min_by("error", F.when(F.isnotnull("error"), F.col("window"))).alias("error"),
+        F.when(failures == 0, F.sum(F.size("words"))).alias("word_count"),
+        *(F.max(name).alias(name) for name in ("size_bytes", "modified_ns")),
+    )
+    transcriptions = outputs.table("transcriptions").refresh(summary)
+    complete = transcriptions.where(F.isnull("error")).select("audio_key")
+    return attach(stitched, complete, "audio_key", ["window"], "inner"), transcriptions
