@@ -120,7 +120,8 @@ class VersionProtection:
         jobs = playable.select("audio_key", F.lit(settings.default_language).alias("language_code"), "sha256")
         documents = redacted_documents(self.calls(jobs), self.rules, settings).drop("transcript_key")
         keys = uploads.select(transcript_key_of(F.col("audio_key"), settings).alias("transcript_key"), "audio_key")
-        latest = keys.join(documents, "audio_key", "left")
+        # Spark takes the documents to be as small as the keys that they are made from, and would broadcast them all.
+        latest = keys.hint("shuffle_hash").join(documents, "audio_key", "left")
         stored = transcript_table(self.outputs).upsert(latest, load, removed=F.isnull("body"))
         analyzed = analyze_files(stored.select("transcript_key", "body"), replace(settings, legacy_keys=False))
         identities = uploads.select("audio_key", "version", "received_at", "sha256", "modified_ns")

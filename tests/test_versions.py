@@ -13,13 +13,13 @@ from callveil.plans.muting import manifest_table
 from callveil.plans.protecting import calls_from_audio
 from callveil.plans.transcribing import transcript_table
 from callveil.queries import BOTH_CHANNELS
-from callveil.sinks.tables import Table
+from callveil.sinks.tables import KeyedTable, Table
 from callveil.sources.buckets import FolderBucket
 from callveil.sources.versions import Scanner, Watch
 from callveil.streaming.versions import on_new_versions, start_analyzing_versions, start_protecting_versions
 from callveil.vocabulary import SKIPPED_AS_SELF_WRITTEN
 from tests.builders import tag, transcript, wav
-from tests.compare import files_in, rows
+from tests.compare import files_in, plan_of, rows
 
 COPIES = replace(BOTH_CHANNELS, entity_types=["PIN"])
 IN_PLACE = replace(COPIES, overwrite_original=True)
@@ -163,3 +163,16 @@ def test_an_empty_transcript_is_an_error_until_it_is_filled(folder, outputs, tmp
     assert rows(outputs.table("quarantine").read(), "version", "reason") == [(1, "BAD_JSON")]
     assert rows(outputs.table("outbox").read(), "version", "channel") == [(2, "chat"), (2, "webhook")]
     assert files_in(outputs.muted_audio) == {"a-redacted.wav": call(5, muted=True)}
+
+
+def test_transcripts_are_stored_without_passing_through_the_driver(protect, outputs, monkeypatch):
+    plans, upsert = {}, KeyedTable.upsert
+
+    def noting_plan(table, changes, *arguments, **options):
+        plans[table.path] = plan_of(changes)
+        return upsert(table, changes, *arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting_plan)
+    protect(IN_PLACE, {"a.wav": call(5)})
+    assert "Broadcast" not in plans[transcript_table(outputs).path]
+    assert rows(transcript_table(outputs).read(), "audio_key") == [("a.wav",)]
