@@ -21,9 +21,7 @@ from callveil.sources.buckets import Bucket
 from callveil.sources.folders import with_bodies
 from callveil.sources.versions import Watch, watch_versions
 from callveil.streaming.folders import acting_on_reports
-from callveil.streaming.runner import start_batches
-
-_FINISHED = "finished_loads"
+from callveil.streaming.runner import FINISHED_LOADS, start_batches
 
 
 def on_new_versions(
@@ -39,10 +37,10 @@ def on_new_versions(
 
     def finish(versions: DataFrame, load: int) -> None:
         handle(arrivals.append(versions, load), load)
-        progress.write(_FINISHED, b"%d" % (load + 1))
+        progress.write(FINISHED_LOADS, b"%d" % (load + 1))
 
     def on_scan(listed: DataFrame, _: int) -> None:
-        for interrupted in range(int(progress.read(_FINISHED) or 0), arrivals.next_load()):
+        for interrupted in range(int(progress.read(FINISHED_LOADS) or 0), arrivals.next_load()):
             finish(listed.limit(0), interrupted)
         new = materialize(arrivals.unseen(listed, listed.columns))
         loads = math.ceil(new.count() / watch.files_per_load)
