@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--muted-audio", help="folder for muted copies, in place of files/audio in the output folder")
     run.add_argument("--indexes", help="folder of key indexes that index_tables keeps, in place of the job's own")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
-    run.add_argument("--files-per-batch", type=int, help="the most input files that one micro-batch takes")
+    run.add_argument("--files-per-batch", type=int, help="about how many input files are handled at a time")
     run.add_argument("--send", action="store_true", help="post notifications at once, instead of by a later deliver")
     run.set_defaults(command=_run)
     return parser

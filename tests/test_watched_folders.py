@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from callveil.objects import ObjectFolder
+from callveil.plans.protecting import Protection
+from callveil.queries import BOTH_CHANNELS
 from callveil.sources import folders as sources
 from callveil.streaming import folders
 from callveil.streaming.runner import start_file_stream
@@ -57,3 +59,16 @@ def test_a_watch_can_keep_to_a_number_of_files_per_batch(spark, folder, outputs)
         files, "transcript_key", outputs.table("files"), outputs, lambda stored, _: counts.append(stored.count())
     ).awaitTermination()
     assert counts == [2, 1]
+
+
+def test_a_backlog_is_protected_in_loads_without_the_driver_learning_its_names(folder, outputs, rules, monkeypatch):
+    keys = [f"call-{number}.wav" for number in range(8)]
+    for key in keys:
+        folder.write(key, b"?")
+    monkeypatch.setattr(Protection, "run", lambda _, taken, load: taken.selectExpr("audio_key", "'CLEAN' AS outcome"))
+    folders.start_protecting_folder(
+        folder.root, None, rules, None, outputs, BOTH_CHANNELS, files_per_batch=4
+    ).awaitTermination()
+    assert rows(outputs.table("arrivals").read(), "audio_key") == [(key,) for key in keys]
+    assert outputs.table("arrivals").next_load() == 2
+    assert b"call-" not in known_to_driver(outputs)
