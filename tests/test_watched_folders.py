@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from callveil.audio.recognizers import find_sound_bursts
 from callveil.objects import ObjectFolder
 from callveil.plans.protecting import Protection
 from callveil.queries import BOTH_CHANNELS
 from callveil.sources import folders as sources
 from callveil.streaming import folders
 from callveil.streaming.runner import start_file_stream
+from tests.builders import hum
 from tests.compare import files_in, rows
 
 
@@ -72,3 +74,22 @@ def test_a_backlog_is_protected_in_loads_without_the_driver_learning_its_names(f
     assert rows(outputs.table("arrivals").read(), "audio_key") == [(key,) for key in keys]
     assert outputs.table("arrivals").next_load() == 2
     assert b"call-" not in known_to_driver(outputs)
+
+
+def test_tasks_find_the_recordings_and_open_only_the_new_originals(spark, folder, outputs, tmp_path, monkeypatch):
+    log = tmp_path / "opened.log"
+
+    class LoggedFolder(ObjectFolder):
+        def open(self, key):
+            with log.open("a") as lines:
+                print(key, file=lines)
+            return super().open(key)
+
+    monkeypatch.setattr(sources, "ObjectFolder", LoggedFolder)
+    for name in ("first", "second"):
+        folder.write(f"{name}.wav", hum(1))
+        folder.write(f"{name}-redacted.wav", hum(1))
+        new_files = sources.watch_recordings(spark, folder.root)
+        folders.stream_recordings(new_files, find_sound_bursts, outputs).awaitTermination()
+    assert b"first.wav" not in known_to_driver(outputs)
+    assert log.read_text().split() == ["first.wav", "second.wav"]
