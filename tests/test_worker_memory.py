@@ -2,6 +2,7 @@
 
 import weakref
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from callveil.scale import tasks
@@ -30,3 +31,15 @@ def most_results_held(spark, count: int, make, kind: str) -> int:
 
 def test_long_lists_of_words_do_not_pile_up(spark):
     assert most_results_held(spark, 100, lambda: ["word"] * 10_000, "array<string>") <= 20
+
+
+def test_recordings_reach_a_worker_a_few_at_a_time(spark, monkeypatch):
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    content = F.repeat(F.lit("x"), MEGABYTE).cast("binary").alias("content")
+    recordings = spark.newSession().range(40, numPartitions=1).select(content)
+    map_in_arrow = type(recordings).mapInArrow
+    monkeypatch.setattr(type(recordings), "mapInArrow", lambda rows, *_: map_in_arrow(rows, count_rows, "rows bigint"))
+    sizes = [batch.rows for batch in tasks.extend_rows(recordings, dict, ["content"], "error string").collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 5
