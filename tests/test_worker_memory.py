@@ -43,3 +43,7 @@ def test_recordings_reach_a_worker_a_few_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(type(recordings), "mapInArrow", lambda rows, *_: map_in_arrow(rows, count_rows, "rows bigint"))
     sizes = [batch.rows for batch in tasks.extend_rows(recordings, dict, ["content"], "error string").collect()]
     assert sum(sizes) == 40 and max(sizes) <= 5
+
+
+def test_files_that_were_read_do_not_pile_up(spark):
+    assert most_results_held(spark, 40, lambda: bytes(MEGABYTE), "binary") <= 5
