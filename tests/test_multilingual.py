@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from callveil.audio.wav import Wav
-from callveil.learning.classifier import Training
-from callveil.learning.tagger import train_call_tagger
+from callveil.learning.classifier import Classifier, Training
+from callveil.learning.tagger import NOT_PII, tag_calls, train_call_tagger
 from callveil.operators.calls import CALL_KEY, gather_calls, placed_words
 from callveil.operators.multilingual import call_languages, detect_in_any_language
 from callveil.plans.multilingual import mute_in_job_language
@@ -183,3 +183,16 @@ def test_nearly_all_marked_words_of_held_out_regional_calls_are_found_in_every_l
     quality = {language: (both / n_marked, both / n_hidden) for language, both, n_hidden, n_marked in counts}
     assert len(quality) == 3
     assert all(recall >= 0.93 and precision >= 0.75 for recall, precision in quality.values()), quality
+
+
+def test_only_the_calls_that_are_muted_pass_the_tagger(warehouse, rules, outputs, monkeypatch):
+    tables, tagged = warehouse(spoken_words=spoken(1, "a.wav", "newer", minutes=5) + spoken(2, "a.wav", "older")), []
+
+    def noting_calls(calls, tagger):
+        tagged.extend(rows(calls, "job_id"))
+        return tag_calls(calls, tagger)
+
+    monkeypatch.setattr("callveil.plans.multilingual.tag_calls", noting_calls)
+    inputs = tables.table("spoken_words"), tables.table("transcribe_requests"), tables.audio_bucket()
+    outcomes = mute_in_job_language(*inputs, rules, Classifier((NOT_PII,)), outputs)
+    assert tagged == rows(outcomes, "job_id") == [(1,)]
