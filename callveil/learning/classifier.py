@@ -47,9 +47,11 @@ class Classifier:
     def fit(cls, examples: DataFrame, training: Training, fallback: str) -> "Classifier":
         """Learn from `(features, label)`; without examples, always predict `fallback`.
 
-        Equal examples are counted first and then weighted, which shrinks every pass over repetitive speech.
+        Equal examples are counted first and then weighted, which shrinks every pass over repetitive speech. They are
+        stored as vectors, so that no pass hashes their features again.
         """
-        counted = materialize(examples.groupBy("features", "label").count())
+        distinct = examples.groupBy("features", "label").count()
+        counted = materialize(_vectorize(distinct, training.buckets).drop("features"))
         labels = tuple(sorted(counted.select("label").distinct().toArrow().column(0).to_pylist()))
         if len(labels) < 2:
             return cls(labels or (fallback,))
@@ -61,7 +63,7 @@ class Classifier:
             regParam=training.penalty,
             standardization=False,
         )
-        return cls(labels, regression.fit(_vectorize(indexed, training.buckets)))
+        return cls(labels, regression.fit(indexed))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by `predicted` and `scores`, a map from each label to its probability."""

@@ -25,12 +25,15 @@ def _shape(token: Column) -> Column:
     """A token's look: `Xx` for a capitalized word, `999-99` for digits, `#` for a spelled digit."""
     lettered = F.regexp_replace(F.regexp_replace(token, r"[\p{L}&&\P{Lu}]+", "x"), r"\p{Lu}+", "X")
     looks = F.regexp_replace(lettered, "[0-9]", "9")
-    return F.when(token.contains("@"), "@").when(is_digit_word(token), "#").otherwise(looks)
+    special = F.when(token.contains("@"), "@").when(is_digit_word(token), "#")
+    # Most tokens are plain words, which one test settles.
+    return special.when(token.rlike(r"\A[a-z]++\z"), "x").otherwise(looks)
 
 
-def _word(token: Column) -> Column:
+def _word(token: Column, shape: Column) -> Column:
     """A token in lower case, with digits blanked so that the model learns no one's number."""
-    return F.when(is_digit_word(token), "#").otherwise(F.regexp_replace(F.lower(token), "[0-9]", "9"))
+    lower, may_have_digits = F.lower(token), shape.contains("9") | (shape == "@")
+    return F.when(shape == "#", "#").when(may_have_digits, F.regexp_replace(lower, "[0-9]", "9")).otherwise(lower)
 
 
 def tokenize(texts: DataFrame, text_id: str, text: str) -> DataFrame:
@@ -44,7 +47,8 @@ def tokenize(texts: DataFrame, text_id: str, text: str) -> DataFrame:
 def with_features(tokens: DataFrame, *text_key: str) -> DataFrame:
     """Replace each `token` by `features` of itself and of its neighbours by `pos` in the same text."""
     in_text = Window.partitionBy(*text_key).orderBy("pos")
-    described = tokens.withColumns({"word": _word(F.col("token")), "shape": _shape(F.col("token"))})
+    shaped = tokens.withColumn("shape", _shape(F.col("token")))
+    described = shaped.withColumn("word", _word(F.col("token"), F.col("shape")))
 
     def word(offset: int) -> Column:
         return F.lead("word", offset).over(in_text)
@@ -53,7 +57,7 @@ def with_features(tokens: DataFrame, *text_key: str) -> DataFrame:
         return F.lead("shape", offset).over(in_text)
 
     # The words that last came before a number, name or code: its cue, however many tokens the value has.
-    is_plain = F.col("shape").rlike(r"\A(?:x|X)\W?\z")
+    is_plain = (F.col("shape") == "x") | F.col("shape").rlike(r"\A(?:x|X)\W?\z")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     paired = described.withColumn("pair", F.when(is_plain, F.concat_ws(" ", word(-1), "word")))
     cue, own = F.last("pair", ignorenulls=True).over(earlier), F.col("shape")

@@ -13,7 +13,7 @@ from callveil.queries.catalog import QUERIES
 from callveil.queries.sql import statement
 from callveil.sinks.outputs import Outputs
 from tests.builders import spoken, stored, tag, transcript, word
-from tests.compare import ask_duckdb, rows
+from tests.compare import ask_duckdb, plan_of, rows
 
 
 def reported(outputs):
@@ -131,3 +131,21 @@ def test_recording_risk(spark, large_sample, outputs):
     falsified = files.withColumn("body", F.when(is_held_out, transcript([], "[PII]")).otherwise(F.col("body")))
     again = sorted(risk.learn_recording_risk(recordings, falsified, Outputs.fresh(spark, "again")).collect())
     assert [row.risk for row in again] == pytest.approx([row.risk for row in scored], abs=1e-6)
+
+
+def test_a_token_is_searched_for_spelled_digits_only_once(spark):
+    # Made-up tokens, each with its word and its shape.
+    expected = {
+        "plain": ("plain", "x"),
+        "nine": ("#", "#"),
+        "Two,": ("#", "#"),
+        "Émile": ("émile", "Xx"),
+        "B12": ("b99", "X99"),
+        "a1@example.com": ("a9@example.com", "@"),
+    }
+    tokens = spark.createDataFrame([(token, 0, token) for token in expected], "text string, pos int, token string")
+    described = tagger.with_features(tokens, "text")
+    assert {row.text: row.features[:2] for row in described.collect()} == {
+        token: [f"word|{lowered}", f"shape|{shape}"] for token, (lowered, shape) in expected.items()
+    }
+    assert plan_of(described.select("features")).count("zero|one") == 1
