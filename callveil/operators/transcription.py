@@ -40,9 +40,9 @@ def recognition_result(answer: Iterable[Word] | Exception) -> dict:
         return recognition_result(failure)
 
 
-def _checked(start_ms: float, end_ms: float, content: str, confidence: float | None = None) -> Word:
+def _checked(start_ms: float, end_ms: float, content: str, confidence: float | None = None) -> tuple:
     """Convert a word while a wrong value is still its own recording's error, and not its whole task's."""
-    return Word(int(start_ms), int(end_ms), str(content), None if confidence is None else float(confidence))
+    return int(start_ms), int(end_ms), str(content), None if confidence is None else float(confidence)
 
 
 def word_rows(transcribed: DataFrame) -> DataFrame:

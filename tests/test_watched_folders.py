@@ -1,5 +1,7 @@
 """Folders are watched by the executors, and each file is handled once. All files and words are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,10 +9,11 @@ from callveil.audio.recognizers import find_sound_bursts
 from callveil.objects import ObjectFolder
 from callveil.plans.protecting import Protection
 from callveil.queries import BOTH_CHANNELS
+from callveil.sinks.tables import Table
 from callveil.sources import folders as sources
 from callveil.streaming import folders
 from callveil.streaming.runner import start_file_stream
-from tests.builders import hum
+from tests.builders import hum, wav
 from tests.compare import files_in, rows
 
 
@@ -93,3 +96,50 @@ def test_tasks_find_the_recordings_and_open_only_the_new_originals(spark, folder
         folders.stream_recordings(new_files, find_sound_bursts, outputs).awaitTermination()
     assert b"first.wav" not in known_to_driver(outputs)
     assert log.read_text().split() == ["first.wav", "second.wav"]
+
+
+def test_a_scan_caches_one_row_per_recording_and_stores_one_per_word(spark, folder, outputs, monkeypatch):
+    frame, cached = type(spark.range(0)), []
+
+    def count_and_release(batch, unpersist=frame.unpersist):
+        cached.append(batch.count())
+        return unpersist(batch)
+
+    def say_fifty_words(*_):
+        return [(pos, pos + 1, "word") for pos in range(50)]
+
+    monkeypatch.setattr(frame, "unpersist", count_and_release)
+    for key in ("a.wav", "b.wav"):
+        folder.write(key, wav([1]))
+    folders.stream_recordings(sources.watch_recordings(spark, folder.root), say_fifty_words, outputs).awaitTermination()
+    said = [(key, pos, pos + 1) for key in ("a.wav", "b.wav") for pos in range(50)]
+    assert rows(outputs.table("words").read(), "audio_key", "pos", "end_ms") == sorted(said, key=repr)
+    assert cached == [2]
+
+
+def test_words_that_were_stored_just_before_a_crash_are_not_repeated(spark, folder, outputs, monkeypatch):
+    def land(key):
+        folder.write(key, wav([1]))
+        files = sources.watch_recordings(spark, folder.root)
+        folders.stream_recordings(files, lambda *_: [(0, 1, "one"), (2, 3, "two")], outputs).awaitTermination()
+
+    def crash_after_storing(table, words, load, append=Table.append):
+        append(table, words, load)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Table, "append", crash_after_storing)
+        land("a.wav")
+    land("b.wav")
+    said = [(key, content) for key in ("a.wav", "b.wav") for content in ("one", "two")]
+    assert rows(outputs.table("words").read(), "audio_key", "content") == said
+
+
+def test_a_file_is_stored_and_read_without_asking_about_it_or_its_folder(folder, monkeypatch):
+    folder.write("day/first.wav", b"first")
+    store = Mock(wraps=folder._files, type_name="local")
+    monkeypatch.setattr(folder, "_files", store)
+    folder.write("day/second.wav", b"second")
+    assert folder.read("day/second.wav") == b"second"
+    assert [name for name, *_ in store.method_calls] == ["open_output_stream", "move", "open_input_file"]
+    assert [folder.read(key) for key in ("day", "day/absent.wav", "day/first.wav/below", "../outside")] == [None] * 4
